@@ -1,0 +1,96 @@
+"""Find the spellings of one product that split its sales across the rankings."""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from stallbook.functions.text import plain_form
+from stallbook.operators.components import connected_components
+from stallbook.operators.frames import lookup, spread, with_computed, with_new_ids
+from stallbook.operators.tiling import bucket_mates
+from stallbook.sources.scratch import materialize
+
+HASHES_PER_BAND = 8
+
+
+def similar_item_names(sales: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """Pairs of item names whose three-character grams have a Jaccard similarity of ``threshold``.
+
+    MinHash bands propose pairs, and each is then measured exactly. There are enough bands to find
+    a pair right at the threshold with the probability ``recall``; closer pairs are safer still,
+    and names with equal grams are always found.
+    """
+    if not 0 < threshold < 1 or not 0 < recall < 1:
+        raise ValueError("The threshold and the recall must lie between 0 and 1.")
+    bands = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**HASHES_PER_BAND)))
+
+    names = with_new_ids(sales.select("item").distinct(), "name_id", ["item"], above=0)
+    names = materialize(names.withColumn("grams", _hashed_grams(F.lower("item"))))
+    buckets = materialize(_band_buckets(spread(names, "name_id"), bands))
+    candidates = bucket_mates(buckets, ["bucket"], "name_id").distinct()
+
+    for side in ("low", "high"):
+        candidates = candidates.join(names.toDF(f"{side}_item", side, f"{side}_grams"), side)
+    pairs = with_computed(candidates, shared=F.size(F.array_intersect("low_grams", "high_grams")))
+    either = F.size("low_grams") + F.size("high_grams") - F.col("shared")
+    return pairs.select(
+        F.least("low_item", "high_item").alias("item_a"),
+        F.greatest("low_item", "high_item").alias("item_b"),
+        (F.col("shared") / either).alias("similarity"),
+    ).where(F.col("similarity") >= threshold)
+
+
+def item_name_families(sales: DataFrame) -> DataFrame:
+    """Every item with its family: the names chained to it by case, spacing and single typos."""
+    items = materialize(
+        sales.groupBy("item").agg(F.count("*").alias("sold")).withColumn("node", plain_form("item"))
+    )
+    spellings = items.select("node").distinct()
+    spellings = materialize(with_new_ids(spellings, "name_id", ["node"], above=0))
+    components = connected_components(_one_edit_links(spread(spellings, "name_id")))
+
+    members = items.join(spellings, "node").join(
+        components.toDF("name_id", "family"), "name_id", "left"
+    )
+    members = members.select("item", "sold", F.coalesce("family", "name_id").alias("family"))
+    members = materialize(members)
+    families = members.groupBy("family").agg(
+        F.min_by("item", F.struct(-F.col("sold"), "item")).alias("main_name"),
+        F.count("*").alias("family_size"),
+        F.sum("sold").alias("family_sold"),
+    )
+    return lookup(members, families, ["family"]).drop("family")
+
+
+def _hashed_grams(text: Column) -> Column:
+    """The different runs of three code points, cut in three staggered passes over the text."""
+    passes = (F.regexp_extract_all(F.substr(text, F.lit(n)), F.lit("(?s)..."), 0) for n in (1, 2, 3))
+    return F.array_distinct(F.transform(F.concat(*passes), lambda gram: F.xxhash64(gram)))
+
+
+def _band_buckets(names: DataFrame, bands: int) -> DataFrame:
+    """One ``bucket`` per name and band, made of that band's minimum gram hashes."""
+    grams = names.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).withColumn(
+        "gram", F.explode("grams")
+    )
+    minima = (F.min(F.xxhash64("gram", "band", F.lit(n))) for n in range(HASHES_PER_BAND))
+    buckets = grams.groupBy("name_id", "band").agg(F.xxhash64(*minima).alias("bucket"))
+    return buckets.drop("band")
+
+
+def _one_edit_links(spellings: DataFrame) -> DataFrame:
+    """Links that connect exactly the spellings within one insertion, deletion or replacement.
+
+    A spelling is filed under the text before and after each of its characters and each gap.
+    Those filed together are all one edit apart, so it is enough to link each to the first, and
+    there can be no more of them than the alphabet has letters.
+    """
+    text, cut = F.col("node"), F.col("cut")
+    before = F.left(text, (cut / 2).cast("int"))
+    after = F.substr(text, ((cut + 1) / 2).cast("int") + 1)
+    cuts = spellings.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text) * 2)))
+    filed = cuts.select(
+        "name_id", F.xxhash64(before, after).alias("key"), F.xxhash64(after, before).alias("check")
+    )
+    return filed.select("name_id", F.min("name_id").over(Window.partitionBy("key", "check")))

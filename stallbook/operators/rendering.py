@@ -1,0 +1,41 @@
+"""Turn tables into lines of Markdown and CSV."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegralType, StructField
+
+# Quotes are doubled, as spreadsheets expect, and padding is part of a value.
+_CSV_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def csv_record(columns: Sequence[str]) -> Column:
+    """The named columns as one CSV record, with plain numbers."""
+    return F.to_csv(F.struct(*columns), _CSV_OPTIONS)
+
+
+def markdown_header(titles: Sequence[str]) -> str:
+    """The two lines that open a Markdown table."""
+    return f"| {' | '.join(titles)} |\n|{' --- |' * len(titles)}"
+
+
+def markdown_row(*cells: Column) -> Column:
+    return F.concat(F.lit("| "), F.concat_ws(" | ", *cells), F.lit(" |"))
+
+
+def markdown_cell(field: StructField) -> Column:
+    """A value for people to read: numbers with separators, text that can't break its table."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, IntegralType):
+        text = F.format_number(value, 0)
+    elif isinstance(field.dataType, DoubleType):
+        text = F.call_function("format_number", value, F.lit("#,##0.##"))
+    else:
+        text = F.regexp_replace(value.cast("string"), r"[\\|<]", r"\\$0")
+        text = F.regexp_replace(text, r"\r\n?|\n", "<br>")
+    return F.coalesce(text, F.lit("n/a"))
