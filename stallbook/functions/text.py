@@ -48,6 +48,12 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\w+"), 0)
 
 
+def phrases(text: Column | str) -> Column:
+    """A text's different :func:`words`, and the pairs of them that only a space separates."""
+    pairs = F.regexp_extract_all(F.lower(text), F.lit(r"(?U)(?=(\w++ \w++))\w++|\w++"), 1)
+    return F.array_remove(F.array_union(words(text), pairs), "")
+
+
 def regex_literal(text: str) -> str:
     """A Java regular expression that matches exactly ``text``."""
     return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.text import caseless, caseless_literal
-from stallbook.operators.frames import with_computed
+from stallbook.operators.frames import union_all, with_computed
 from stallbook.sources.scratch import materialize
 
 # Rule tables within these limits become one expression; larger ones are joined.
@@ -97,14 +97,12 @@ class RuleTable:
     def __init__(self, table: DataFrame):
         any_item = F.array(F.lit(""))
         keywords = F.when(F.size("item_keywords") > 0, F.col("item_keywords")).otherwise(any_item)
-        patterns = table.withColumn("item_keyword", F.explode(keywords)).select(
+        self._patterns = table.withColumn("item_keyword", F.explode(keywords)).select(
             "kind",
             caseless(F.coalesce("vendor_keyword", F.lit(""))).alias("vendor_keyword"),
             caseless("item_keyword").alias("item_keyword"),
             F.struct("priority", "profession", "category").alias("rule"),
         )
-        telling = F.coalesce(F.nullif(F.col("item_keyword"), F.lit("")), "vendor_keyword")
-        self._patterns = patterns.withColumn("anchor", F.left(telling, F.lit(_ANCHOR_LENGTH)))
 
     def with_first_match(self, trades: DataFrame) -> DataFrame:
         texts = _with_texts(trades)
@@ -117,21 +115,31 @@ class RuleTable:
         return texts.join(materialize(matches), _NAMES).select(*trades.columns, "priority")
 
     def _matches(self, texts: DataFrame) -> DataFrame:
-        both = F.concat("vendor_text", "item_text")
-        lengths = F.sequence(F.lit(0), F.lit(_ANCHOR_LENGTH))
-        substrings = F.transform(
-            F.sequence(F.lit(1), F.length(both) + 1),
-            lambda start: F.transform(lengths, lambda length: F.substr(both, start, length)),
-        )
-        anchors = F.explode(F.array_distinct(F.flatten(substrings)))
-        return (
-            texts.select(*_NAMES)
-            .distinct()
-            .withColumn("anchor", anchors)
-            .join(self._patterns, ["kind", "anchor"])
-            .where(F.contains("vendor_text", "vendor_keyword"))
-            .where(F.contains("item_text", "item_keyword"))
-        )
+        """Names with the patterns they fit, found by item keyword or else by vendor keyword."""
+        names = materialize(texts.select(*_NAMES).distinct())
+        any_item = F.col("item_keyword") == ""
+        found = [
+            names.join(materialize(_occurrences(names, patterns, field)), ["kind", f"{field}_text"])
+            for field, patterns in (
+                ("item", self._patterns.where(~any_item)),
+                ("vendor", self._patterns.where(any_item)),
+            )
+        ]
+        return union_all(found).where(F.contains("vendor_text", "vendor_keyword"))
+
+
+def _occurrences(names: DataFrame, patterns: DataFrame, field: str) -> DataFrame:
+    """Each different "item" or "vendor" text with the patterns whose keyword it contains."""
+    text, keyword = f"{field}_text", f"{field}_keyword"
+    anchors = (
+        names.select(text)
+        .distinct()
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(_ANCHOR_LENGTH))))
+        .select(text, F.substr(text, "start", "length").alias("anchor"))
+    )
+    filed = patterns.withColumn("anchor", F.left(keyword, F.lit(_ANCHOR_LENGTH)))
+    return anchors.join(filed, "anchor").where(F.contains(text, keyword)).distinct()
 
 
 def _with_texts(trades: DataFrame) -> DataFrame:
