@@ -19,8 +19,8 @@ YEAR_DAYS = 364
 SEASON_DOUBT = 200
 MAX_SEASON = 2.0
 
-# A day counts at most this many times its category's usual day, so one bulk order sets no trend.
-MAX_DAY_FACTOR = 5
+# A day this many times busier than usual counts as a usual one, so a bulk order sets no trend.
+SPIKE_FACTOR = 6
 
 
 def forecast_demand(sales: DataFrame, start: date, weeks: int = 4) -> DataFrame:
@@ -81,14 +81,20 @@ def _daily_sales(sales: DataFrame) -> DataFrame:
 
 
 def _aligned(history: DataFrame, start: date, first: int, last: int) -> DataFrame:
-    """The days near ``start`` in any year, as ``years_back`` and ``offset``, without spikes."""
-    since_start = F.datediff("day", F.lit(start))
+    """The days near ``start`` in any year, as ``years_back`` and ``offset``, without spikes.
+
+    An earlier year in which a category began within that span is left out, as its start would
+    pass for a steep season.
+    """
+    sold, since_start = F.col("sold"), F.datediff("day", F.lit(start))
     offset = F.pmod(since_start - first, YEAR_DAYS) + first
     usual = F.median("sold").over(Window.partitionBy("category", "years_back"))
     return (
         history.withColumns({"offset": offset, "years_back": (offset - since_start) / YEAR_DAYS})
+        .withColumn("age", F.datediff("day", F.min("day").over(Window.partitionBy("category"))))
         .where(F.col("offset") <= last)
-        .withColumn("sold", F.least("sold", usual * MAX_DAY_FACTOR))
+        .where((F.col("years_back") == 0) | (F.col("age") >= F.col("offset") - first))
+        .withColumn("sold", F.when(sold > usual * SPIKE_FACTOR, usual).otherwise(sold))
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.numbers import sum_or_zero
 from stallbook.functions.text import words
 from stallbook.operators.filters import dated
 from stallbook.sources.scratch import materialize, materialize_measured
@@ -36,7 +37,7 @@ class PriceModel:
 
     as_of: date
     yearly_drift: float
-    word_model: PipelineModel
+    word_model: PipelineModel | None
     items: DataFrame
     shops: DataFrame
 
@@ -53,21 +54,21 @@ class PriceModel:
         n, t, y, tt, ty = map(F.col, sums)
         items, within = materialize_measured(
             offers.groupBy("item").agg(*(F.sum(name).alias(name) for name in sums)),
-            covariation=F.sum(ty - t * y / n),
-            variation=F.sum(tt - t * t / n),
+            items=F.count("*"),
+            covariation=sum_or_zero(ty - t * y / n),
+            variation=sum_or_zero(tt - t * t / n),
         )
-        if within["variation"] is None:
-            raise ValueError(f"There are no priced sales before {as_of} to learn from.")
         drift = within["covariation"] / (within["variation"] + 1)
         items = items.select("item", n.alias("sold"), ((y - drift * t) / n).alias("level"))
 
         markup = F.sum(y - drift * t - n * F.col("level")) / (F.sum(n) + MARKUP_DOUBT)
         shops = offers.join(items, "item").groupBy("vendor").agg(markup.alias("markup"))
-        return cls(as_of, drift, _fit_words(items), items, materialize(shops))
+        word_model = _fit_words(items) if within["items"] else None
+        return cls(as_of, drift, word_model, items, materialize(shops))
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add ``new_item`` and the ``predicted`` price to rows with item, vendor and date."""
-        names = self.word_model.transform(_with_words(sales.select("item").distinct()))
+        names = self._with_name_levels(sales.select("item").distinct())
         own = F.col("sold") / (F.col("sold") + NAME_WEIGHT) * (F.col("level") - F.col("prediction"))
         levels = names.join(self.items, "item", "left").select(
             "item",
@@ -79,6 +80,12 @@ class PriceModel:
         priced = sales.join(materialize(levels), "item").join(self.shops, "vendor", "left")
         return priced.select(*sales.columns, "new_item", predicted.alias("predicted"))
 
+    def _with_name_levels(self, names: DataFrame) -> DataFrame:
+        """Add the word model's ``prediction``; that of one credit if there was nothing to learn."""
+        if self.word_model is None:
+            return names.withColumn("prediction", F.lit(0.0))
+        return self.word_model.transform(_with_words(names))
+
 
 def _years_from(as_of: date) -> Column:
     years = F.datediff(F.to_date("sale_date"), F.lit(as_of)) / 365.25

@@ -23,9 +23,9 @@ def suggest_rules(
     """New rules, in the order in which to add them, each with its evidence.
 
     A rule goes right before ``before_priority``, the rule without a category that now catches
-    its goods, or last if that is null. It agrees with ``support`` hand labels, which are the share
-    ``precision`` of those it would meet, and it labels at least ``gained`` sales that have no
-    category. No suggestion changes a label that the current rules give along with a category.
+    its goods, or last if that is null. Among the sales that it would newly categorise, it agrees
+    with ``support`` hand labels, the share ``precision`` of all, and at least ``gained`` have no
+    label yet. No suggestion changes the labels of a sale that the current rules categorise.
     """
     offers = _offers(sales, rule_table)
     candidates = materialize(_candidates(offers, rule_table, min_support, min_precision))
@@ -35,7 +35,8 @@ def suggest_rules(
     trials = RuleTable(candidates).with_each_match(offers).drop("kind")
     trials = materialize(trials.join(candidates, "priority").where(reached))
 
-    agrees = F.col("label") == F.col("category")
+    judged = F.isnull("rule.category") & F.isnotnull("label")
+    agrees = judged & (F.col("label") == F.col("category"))
     same_labels = (F.col("rule.category") == F.col("category")) & F.equal_null(
         "rule.profession", "profession"
     )
@@ -43,16 +44,14 @@ def suggest_rules(
         trials.groupBy("priority")
         .agg(
             _sales_where(agrees).alias("support"),
-            F.try_divide(_sales_where(agrees), _sales_where(F.isnotnull("label"))).alias("precision"),
+            F.try_divide(_sales_where(agrees), _sales_where(judged)).alias("precision"),
             F.bool_and(F.isnull("rule.category") | same_labels).alias("harmless"),
         )
         .where(F.col("harmless") & (F.col("precision") >= min_precision))
     )
 
     # Rules that only repeat earlier suggestions win nothing, and are left out.
-    fewer_letters = -F.length(F.coalesce("item_keyword", "vendor_keyword"))
-    order = [F.isnull("before_priority"), "before_priority", -F.col("support"), fewer_letters]
-    order += _CONDITION
+    order = _rule_order()
     rule = [name for name in Rule._fields if name != "priority"]
     needed = (
         first_per_key(lookup(trials, sound, ["priority"]), "offer", order)
@@ -72,6 +71,14 @@ def with_suggestions(rule_table: DataFrame, suggestions: DataFrame) -> DataFrame
     return merged.withColumn("priority", F.col("position") * PRIORITY_STEP).select(*Rule._fields)
 
 
+def _rule_order() -> list[Column | str]:
+    """By place, then support. Among equals, a long phrase without filler words reads best."""
+    keyword = F.coalesce("item_keyword", "vendor_keyword")
+    readability = [keyword.rlike(r"(?U)\b\w{1,3}\b"), -F.length(keyword)]
+    place = [F.isnull("before_priority"), "before_priority"]
+    return [*place, -F.col("support"), *readability, *_CONDITION]
+
+
 def _sales_where(condition: Column) -> Column:
     return sum_or_zero(F.when(condition, F.col("count")))
 

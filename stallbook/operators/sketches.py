@@ -77,7 +77,8 @@ def best_sellers(sales: DataFrame, share: float = 0.002) -> DataFrame:
         *(F.expr(f"approx_top_k_accumulate({v}, {tracked}) AS {d}") for d, v in dimensions.items()),
     )
     merged = "approx_top_k_estimate(approx_top_k_combine({0}, {1}), {2}) AS {0}"
-    leaders = lanes.agg(
+    # With a constant key, no sales give no group; merging no sketches at all would fail.
+    leaders = lanes.groupBy(F.lit("all")).agg(
         F.sum("sales").alias("total_sales"),
         *(F.expr(merged.format(name, tracked, math.ceil(2 / share))) for name in dimensions),
     )

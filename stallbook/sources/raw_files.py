@@ -44,17 +44,19 @@ def read_sheets(spark: SparkSession, *paths: str) -> DataFrame:
     """The sheets at ``paths``, as ``file_path`` and ``content``.
 
     Each path is a packed table (ending in ".parquet"), a folder tree of ".csv" files, or a file.
+    A sheet that several of the paths lead to is read once.
     """
     locations = {str(location): location for location in (Location(spark, p) for p in paths)}
     if missing := [name for name, location in locations.items() if not location.exists()]:
         raise FileNotFoundError(f"No such sheet: {', '.join(missing)}")
     text = F.make_valid_utf8("content").alias("content")
-    return union_all(
+    sheets = union_all(
         spark.read.schema(SHEET_FILES).parquet(name)
         if name.endswith(PACKED_SUFFIX)
         else _read_files(spark, location, SHEET_SUFFIX).select("file_path", text)
         for name, location in locations.items()
     )
+    return sheets if len(locations) == 1 else sheets.distinct()
 
 
 def pack(files: DataFrame, destination: str) -> DataFrame:
