@@ -54,6 +54,13 @@ def phrases(text: Column | str) -> Column:
     return F.array_remove(F.array_union(words(text), pairs), "")
 
 
+def grams(text: Column | str, size: int) -> Column:
+    """A text's different runs of ``size`` code points, cut in as many staggered, linear passes."""
+    run = F.lit(f"(?s).{{{size}}}")
+    passes = (F.regexp_extract_all(F.substr(text, F.lit(n + 1)), run, 0) for n in range(size))
+    return F.array_distinct(F.concat(*passes))
+
+
 def regex_literal(text: str) -> str:
     """A Java regular expression that matches exactly ``text``."""
     return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"

@@ -38,7 +38,8 @@ def suggest_categories(goods: DataFrame, clues: DataFrame) -> DataFrame:
         goods.select("*", _clues())
         .join(clues, "clue", "left")
         .groupBy(*goods.columns)
-        .agg(best["suggested"].alias("suggested"), F.zeroifnull(best["confidence"]).alias("confidence"))
+        .agg(best["suggested"].alias("suggested"), best["confidence"].alias("confidence"))
+        .fillna(0, "confidence")
     )
 
 
@@ -48,4 +49,5 @@ def _clues() -> Column:
     def clues_in(name):
         return F.transform(phrases(name), lambda phrase: F.concat(F.lit(f"{name}:"), phrase))
 
-    return F.explode(F.concat(F.array(F.lit("")), clues_in("item"), clues_in("vendor"))).alias("clue")
+    always = F.array(F.lit(""))
+    return F.explode(F.concat(always, clues_in("item"), clues_in("vendor"))).alias("clue")

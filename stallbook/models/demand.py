@@ -63,13 +63,15 @@ def forecast_demand(sales: DataFrame, start: date, weeks: int = 4) -> DataFrame:
 
 def backtest(sales: DataFrame, start: date, weeks: int = 4) -> DataFrame:
     """The forecast beside the ``actual`` sales, and the ``baseline`` of repeating the last week."""
-    observed = _daily_sales(dated(sales, start - timedelta(weeks=1), start + timedelta(weeks=weeks)))
+    span = start - timedelta(weeks=1), start + timedelta(weeks=weeks)
+    observed = _daily_sales(dated(sales, *span))
+    last_week = observed.toDF("category", "same_weekday", "baseline")
     a_week_before = F.date_add(F.lit(start), F.datediff("day", F.lit(start)) % 7 - 7)
     return (
         forecast_demand(sales, start, weeks)
         .withColumn("same_weekday", a_week_before)
         .join(observed.toDF("category", "day", "actual"), ["category", "day"], "left")
-        .join(observed.toDF("category", "same_weekday", "baseline"), ["category", "same_weekday"], "left")
+        .join(last_week, ["category", "same_weekday"], "left")
         .fillna(0, ["actual", "baseline"])
         .select("category", "day", "actual", "baseline", "forecast")
     )

@@ -45,9 +45,16 @@ class PriceModel:
     def fit(cls, sales: DataFrame, as_of: date) -> PriceModel:
         """Learn from the sales before ``as_of`` that have a positive amount, in one pass."""
         years, log_price = _years_from(as_of), F.log("amount")
-        sums = {"n": F.lit(1), "t": years, "y": log_price, "tt": years * years, "ty": years * log_price}
+        # The sums that a straight-line fit of log price (y) to time (t) needs.
+        sums = {
+            "n": F.count("*"),
+            "t": F.sum(years),
+            "y": F.sum(log_price),
+            "tt": F.sum(years * years),
+            "ty": F.sum(years * log_price),
+        }
         training = dated(sales, before=as_of).where(F.col("amount") > 0)
-        offers = training.groupBy("item", "vendor").agg(*(F.sum(v).alias(k) for k, v in sums.items()))
+        offers = training.groupBy("item", "vendor").agg(*(sums[name].alias(name) for name in sums))
         offers = materialize(offers)
 
         # Drift is the slope within items, so that a change in what is sold doesn't pass for one.

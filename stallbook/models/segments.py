@@ -21,7 +21,8 @@ def customer_segments(sales: DataFrame, as_of: date, count: int = 6, seed: int =
     ``count``, there are fewer segments.
     """
     customers, measured = materialize_measured(
-        recency_frequency_spend(sales, as_of), **{name: F.stddev_pop(_log(name)) for name in FIGURES}
+        recency_frequency_spend(sales, as_of),
+        **{name: F.stddev_pop(_log(name)) for name in FIGURES},
     )
     if not any(measured.values()):
         return customers.withColumn("segment", F.lit(1))

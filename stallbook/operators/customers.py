@@ -52,7 +52,10 @@ def with_lifetime(customers: DataFrame, sales: DataFrame) -> DataFrame:
 def customer_totals(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """The customer table with spend and purchase count recomputed from the sales."""
     return with_lifetime(customers, sales).select(
-        "id", "name", F.col("credits").alias("total_spent"), F.col("orders").alias("total_purchases")
+        "id",
+        "name",
+        F.col("credits").alias("total_spent"),
+        F.col("orders").alias("total_purchases"),
     )
 
 
@@ -134,7 +137,8 @@ def customer_rfm(sales: DataFrame, as_of: date) -> DataFrame:
     )
 
     def score(scale):
-        reached = (F.when(merits[scale] >= t.lowest, t.score) for t in thresholds if t.scale == scale)
+        steps = [step for step in thresholds if step.scale == scale]
+        reached = (F.when(merits[scale] >= step.lowest, step.score) for step in steps)
         return F.array_max(F.array(F.lit(1), *reached))
 
     return profiles.withColumns({scale: score(scale) for scale in merits})

@@ -5,7 +5,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 _ID_LANES = 1 << 16
 
@@ -23,9 +22,7 @@ def constant_frame(spark: SparkSession, columns: str, rows: Sequence[Sequence])
 
 def empty_frame(spark: SparkSession, columns: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions that use them."""
-    fields = StructType.fromDDL(columns)
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{columns}>>)) LIMIT 0")
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

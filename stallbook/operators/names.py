@@ -2,10 +2,10 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import plain_form
+from stallbook.functions.text import grams, plain_form
 from stallbook.operators.components import connected_components
 from stallbook.operators.frames import lookup, spread, with_computed, with_new_ids
 from stallbook.operators.tiling import bucket_mates
@@ -14,7 +14,9 @@ from stallbook.sources.scratch import materialize
 HASHES_PER_BAND = 8
 
 
-def similar_item_names(sales: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+def similar_item_names(
+    sales: DataFrame, threshold: float = 0.8, recall: float = 0.999
+) -> DataFrame:
     """Pairs of item names whose three-character grams have a Jaccard similarity of ``threshold``.
 
     MinHash bands propose pairs, and each is then measured exactly. There are enough bands to find
@@ -26,7 +28,8 @@ def similar_item_names(sales: DataFrame, threshold: float = 0.8, recall: float =
     bands = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**HASHES_PER_BAND)))
 
     names = with_new_ids(sales.select("item").distinct(), "name_id", ["item"], above=0)
-    names = materialize(names.withColumn("grams", _hashed_grams(F.lower("item"))))
+    hashed = F.transform(grams(F.lower("item"), 3), lambda gram: F.xxhash64(gram))
+    names = materialize(names.withColumn("grams", hashed))
     buckets = materialize(_band_buckets(spread(names, "name_id"), bands))
     candidates = bucket_mates(buckets, ["bucket"], "name_id").distinct()
 
@@ -48,7 +51,7 @@ def item_name_families(sales: DataFrame) -> DataFrame:
     )
     spellings = items.select("node").distinct()
     spellings = materialize(with_new_ids(spellings, "name_id", ["node"], above=0))
-    components = connected_components(_one_edit_links(spread(spellings, "name_id")))
+    components = connected_components(_one_edit_links(spellings))
 
     members = items.join(spellings, "node").join(
         components.toDF("name_id", "family"), "name_id", "left"
@@ -63,34 +66,51 @@ def item_name_families(sales: DataFrame) -> DataFrame:
     return lookup(members, families, ["family"]).drop("family")
 
 
-def _hashed_grams(text: Column) -> Column:
-    """The different runs of three code points, cut in three staggered passes over the text."""
-    passes = (F.regexp_extract_all(F.substr(text, F.lit(n)), F.lit("(?s)..."), 0) for n in (1, 2, 3))
-    return F.array_distinct(F.transform(F.concat(*passes), lambda gram: F.xxhash64(gram)))
-
-
 def _band_buckets(names: DataFrame, bands: int) -> DataFrame:
     """One ``bucket`` per name and band, made of that band's minimum gram hashes."""
-    grams = names.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).withColumn(
-        "gram", F.explode("grams")
-    )
+    banded = names.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    banded = banded.withColumn("gram", F.explode("grams"))
     minima = (F.min(F.xxhash64("gram", "band", F.lit(n))) for n in range(HASHES_PER_BAND))
-    buckets = grams.groupBy("name_id", "band").agg(F.xxhash64(*minima).alias("bucket"))
+    buckets = banded.groupBy("name_id", "band").agg(F.xxhash64(*minima).alias("bucket"))
     return buckets.drop("band")
 
 
 def _one_edit_links(spellings: DataFrame) -> DataFrame:
     """Links that connect exactly the spellings within one insertion, deletion or replacement.
 
-    A spelling is filed under the text before and after each of its characters and each gap.
-    Those filed together are all one edit apart, so it is enough to link each to the first, and
-    there can be no more of them than the alphabet has letters.
+    A spelling is filed under the text before and after a blank, which stands for one of its
+    characters or for one more. Those filed together are all one edit apart, so it is enough to
+    link each to the first, and there can be no more of them than the alphabet has letters.
     """
-    text, cut = F.col("node"), F.col("cut")
-    before = F.left(text, (cut / 2).cast("int"))
-    after = F.substr(text, ((cut + 1) / 2).cast("int") + 1)
-    cuts = spellings.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text) * 2)))
-    filed = cuts.select(
-        "name_id", F.xxhash64(before, after).alias("key"), F.xxhash64(after, before).alias("check")
+    text, blank = F.col("node"), F.col("blank")
+    before, after = F.left(text, blank), F.right(text, F.col("length") - blank - 1)
+    blanks = _editable_halves(spellings).withColumn("blank", F.explode(F.sequence("first", "last")))
+    filed = blanks.select(
+        "name_id",
+        F.xxhash64(before, after).alias("key"),
+        F.xxhash64(after, blank, before).alias("check"),
     )
     return filed.select("name_id", F.min("name_id").over(Window.partitionBy("key", "check")))
+
+
+def _editable_halves(spellings: DataFrame) -> DataFrame:
+    """The places, ``first`` to ``last`` of ``length``, where a blank could meet another spelling.
+
+    One edit leaves a half of the text as it is. If no other spelling has that half, the other
+    half needs no blanks, which spares nearly all the work on long names.
+    """
+    text, length = F.col("node"), F.col("length")
+    middle = (length / 2).cast("int")
+    either_half = F.stack(
+        F.lit(2),
+        *(F.lit(0), middle - 1, F.right(text, length - middle)),
+        *(middle, length - 1, F.left(text, middle)),
+    )
+    halves = (
+        spellings.withColumn("length", F.explode(F.array(F.length(text), F.length(text) + 1)))
+        .select("*", either_half.alias("first", "last", "intact"))
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("intact", F.xxhash64("length", "first", "intact"))
+    )
+    shared = halves.groupBy("intact").count().where(F.col("count") > 1)
+    return lookup(halves, shared, ["intact"], "semi")

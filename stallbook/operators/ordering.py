@@ -9,6 +9,10 @@ from stallbook.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+_LARGEST_GROUP_LIMIT = 1000
+_SALTS = 1024
+
 
 def descending(*figures: str, then: str) -> list[Column]:
     """Highest figures first; remaining ties go by the name in ``then``, so order is repeatable."""
@@ -29,11 +33,15 @@ def top(rows: DataFrame, count: int, order: Order, per: Sequence[str] = ()) -> D
     """The first ``count`` rows of each group, led by their ``position``.
 
     Spark plans a rank filter as a group limit: every task keeps only its own first rows of each
-    group, and only those are shuffled.
+    group, and only those are shuffled. For long lists it doesn't, so a salted pass comes first.
     """
     if count < 0:
         raise ValueError(f"The number of rows to keep can't be negative: {count}")
-    ranked = numbered(rows, order, per).where(F.col("position") <= count)
+    kept, ranked = F.col("position") <= count, rows
+    if count >= _LARGEST_GROUP_LIMIT:
+        salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+        ranked = numbered(salted, order, [*per, "salt"]).where(kept)
+    ranked = numbered(ranked, order, per).where(kept)
     return ranked.select(*per, "position", *(name for name in rows.columns if name not in per))
 
 

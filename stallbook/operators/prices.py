@@ -70,8 +70,8 @@ def price_index(sales: DataFrame) -> DataFrame:
     own = sorted((pair for pair in pairs if pair.month == pair.other), key=lambda pair: pair.month)
     levels = 100 * np.exp(_month_effects(own, pairs))
     index = {
-        "month": pa.array([f"{m.month // 12:04d}-{m.month % 12 + 1:02d}" for m in own], pa.string()),
-        "sales": pa.array([month.sales for month in own], pa.int64()),
+        "month": pa.array([_month_name(row.month) for row in own], pa.string()),
+        "sales": pa.array([row.sales for row in own], pa.int64()),
         "price_index": pa.array(levels, mask=np.isnan(levels)),
     }
     return sales.sparkSession.createDataFrame(pa.table(index))
@@ -79,7 +79,8 @@ def price_index(sales: DataFrame) -> DataFrame:
 
 def _doubled_medians(sales: DataFrame, group: list[str], min_sales: int) -> DataFrame:
     """The sum of each group's two middle amounts, read off running counts of its prices."""
-    prices = with_running_totals(sales.groupBy(*group, "amount").count(), ["count"], ["amount"], group)
+    prices = sales.groupBy(*group, "amount").count()
+    prices = with_running_totals(prices, ["count"], ["amount"], per=group)
     through, total = F.col("running_count"), F.col("total_count")
     in_the_middle = (through * 2 >= total) & ((through - F.col("count")) * 2 <= total)
     amount = F.col("amount").cast("decimal(19,0)")
@@ -87,6 +88,11 @@ def _doubled_medians(sales: DataFrame, group: list[str], min_sales: int) -> Data
     return middle.groupBy(*group).agg((F.min(amount) + F.max(amount)).alias("doubled_median"))
 
 
+def _month_name(number: int) -> str:
+    year, month = divmod(number, 12)
+    return f"{year:04d}-{month + 1:02d}"
+
+
 def _month_equations(sales: DataFrame) -> DataFrame:
     """Per two months that share items, their ``overlap``; for a month with itself also its totals.
 

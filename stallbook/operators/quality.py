@@ -57,7 +57,9 @@ def constraint_violations(
         ],
     }
     return union_all(
-        union_all(found).select(F.lit(name).alias("table_name"), "rule", F.col("id").alias("row_id"))
+        union_all(found).select(
+            F.lit(name).alias("table_name"), "rule", F.col("id").alias("row_id")
+        )
         for name, found in findings.items()
     ).distinct()
 

@@ -10,14 +10,14 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import groupby
+from itertools import batched, groupby
 from operator import or_
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import caseless, caseless_literal
+from stallbook.functions.text import caseless, caseless_literal, grams
 from stallbook.operators.frames import union_all, with_computed
 from stallbook.sources.scratch import materialize
 
@@ -25,6 +25,7 @@ from stallbook.sources.scratch import materialize
 MAX_LISTED_RULES = 200
 MAX_LISTED_KEYWORDS = 16
 
+_RULES_PER_STEP = 32
 _ANCHOR_LENGTH = 4
 _OUTCOME = "struct<priority int, profession string, category string>"
 _NAMES = ["kind", "vendor_text", "item_text"]
@@ -67,16 +68,14 @@ class RuleList:
         self.rules = sorted(rules, key=lambda rule: rule.priority)
 
     def with_first_match(self, trades: DataFrame) -> DataFrame:
-        # Neighbouring rules mostly share their vendor keyword, which is then tested only once.
-        runs = groupby(enumerate(self.rules), lambda pair: (pair[1].kind, pair[1].vendor_keyword))
-        candidates = [
-            F.when(_vendor_fits(*vendor), F.coalesce(*(F.when(_item_fits(r), n) for n, r in run)))
-            for vendor, run in runs
-        ]
+        # A few rules per step keep each generated method small enough for the JVM to compile.
+        rows, place = _with_texts(trades), F.lit(None).cast("int")
+        for step in batched(enumerate(self.rules), _RULES_PER_STEP):
+            rows = with_computed(rows, rule_place=F.coalesce(place, *_places_if_matched(step)))
+            place = F.col("rule_place")
         listed = json.dumps([rule._asdict() for rule in self.rules])
         outcomes = F.from_json(F.lit(listed), f"array<{_OUTCOME}>")
-        winner = F.get(outcomes, F.coalesce(*candidates, F.lit(-1)))
-        return with_computed(_with_texts(trades), rule=winner).drop("vendor_text", "item_text")
+        return rows.select(*trades.columns, F.get(outcomes, place).alias("rule"))
 
     def with_each_match(self, trades: DataFrame) -> DataFrame:
         priorities = [
@@ -131,15 +130,20 @@ class RuleTable:
 def _occurrences(names: DataFrame, patterns: DataFrame, field: str) -> DataFrame:
     """Each different "item" or "vendor" text with the patterns whose keyword it contains."""
     text, keyword = f"{field}_text", f"{field}_keyword"
-    anchors = (
-        names.select(text)
-        .distinct()
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(_ANCHOR_LENGTH))))
-        .select(text, F.substr(text, "start", "length").alias("anchor"))
-    )
+    substrings = (grams(text, size + 1) for size in range(_ANCHOR_LENGTH))
+    anchors = F.explode(F.concat(F.array(F.lit("")), *substrings))
+    texts = names.select(text).distinct().withColumn("anchor", anchors)
     filed = patterns.withColumn("anchor", F.left(keyword, F.lit(_ANCHOR_LENGTH)))
-    return anchors.join(filed, "anchor").where(F.contains(text, keyword)).distinct()
+    return texts.join(filed, "anchor").where(F.contains(text, keyword))
+
+
+def _places_if_matched(placed: Iterable[tuple[int, Rule]]) -> list[Column]:
+    """The first matching rule's place, per run of neighbours that share their vendor test."""
+    runs = groupby(placed, lambda pair: (pair[1].kind, pair[1].vendor_keyword))
+    return [
+        F.when(_vendor_fits(*vendor), F.coalesce(*(F.when(_item_fits(rule), n) for n, rule in run)))
+        for vendor, run in runs
+    ]
 
 
 def _with_texts(trades: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ a missing one. Sheets differ in their headers, so they are split with string fun
 """
 
 from functools import reduce
+from itertools import batched
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -124,11 +125,14 @@ def _raw_records(sheets: DataFrame) -> DataFrame:
     records = with_computed(records, fields=_quoted_fields("text"))
     places = {name: F.get("places", index) for index, name in enumerate(names)}
     ends_early = F.array_max("places") >= F.size("fields")
-    return with_computed(
-        records,
-        lacks_field=reduce(or_, (places[name].isNull() for name in REQUIRED_FIELDS), ends_early),
-        **{_raw(name): _unquoted(F.get("fields", place)) for name, place in places.items()},
-    )
+    lacks_field = reduce(or_, (places[name].isNull() for name in REQUIRED_FIELDS), ends_early)
+    fields = {_raw(name): F.get("fields", place) for name, place in places.items()}
+    records = with_computed(records, lacks_field=lacks_field, **fields)
+
+    # All seven at once would generate a method too large for the JVM to compile.
+    for some in batched(fields, 4):
+        records = with_computed(records, **{name: _unquoted(F.col(name)) for name in some})
+    return records
 
 
 def _last_place_in_header(name: str) -> Column:

@@ -10,15 +10,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.numbers import sum_or_zero
 from stallbook.functions.text import path_order
-from stallbook.operators.frames import empty_frame, lookup, union_all
-from stallbook.operators.mail import parse_mails
+from stallbook.operators.frames import lookup, union_all
+from stallbook.operators.mail import parse_mails, with_mail_id
 from stallbook.schemas import PURCHASE, SALE
 from stallbook.sources.scratch import materialize
 
 INSERTED, REPARSED, SKIPPED, FAILED = "inserted", "reparsed", "skipped", "failed"
 
-_REPARSABLE = "file_path string, kept_sale_id bigint, kept_purchase_id bigint"
+_KEPT_IDS = "struct<sale_id bigint, purchase_id bigint>"
 
 
 def by_path() -> Column:
@@ -55,7 +56,7 @@ def incomplete_mail(ledger: DataFrame, sales: DataFrame, purchases: DataFrame) -
 
 
 def reparsable(ledger: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The paths of :func:`incomplete_mail`, with the fact ids that their new facts may keep.
+    """The paths of :func:`incomplete_mail`, with the fact ids they may keep as ``reparse``.
 
     Should several ledger rows link to one fact, only the oldest may keep its id.
     """
@@ -63,10 +64,11 @@ def reparsable(ledger: DataFrame, sales: DataFrame, purchases: DataFrame) -> Dat
     owners = links.groupBy("kind", "fact_id").agg(F.min("id").alias("owner"))
     owned = F.when(F.col("id") == F.col("owner"), F.col("fact_id"))
     kept = [
-        F.max(F.when(F.col("kind") == kind, owned)).alias(f"kept_{kind}_id")
+        F.max(F.when(F.col("kind") == kind, owned)).alias(f"{kind}_id")
         for kind in (SALE, PURCHASE)
     ]
-    return lookup(links, owners, ["kind", "fact_id"]).groupBy("file_path").agg(*kept)
+    paths = lookup(links, owners, ["kind", "fact_id"]).groupBy("file_path")
+    return paths.agg(F.struct(*kept).alias("reparse"))
 
 
 def triage(
@@ -83,31 +85,38 @@ def triage(
     An unknown path is inserted if it is the first usable copy of a free id, skipped if the id is
     taken by then, and fails otherwise. Only unusable mails keep their ``content``.
     """
-    if to_reparse is None:
-        to_reparse = empty_frame(inbox.sparkSession, _REPARSABLE)
-    entry = F.struct("id", "mail_id", "sale_id", "purchase_id").alias("entry")
-    entries = (
-        ledger.join(inbox, "file_path", "semi")
-        .select("file_path", entry)
-        .join(to_reparse.withColumn("reparse", F.lit(True)), "file_path", "left")
-    )
     mails = parse_mails(inbox, zone)
     mails = mails.withColumn("content", F.when(F.isnotnull("reason"), F.col("content")))
-    files = materialize(mails.join(entries, "file_path", "left")).withColumn("turn", order())
+    entry = F.struct("id", "mail_id", "sale_id", "purchase_id").alias("entry")
+    files = mails.join(ledger.select("file_path", entry), "file_path", "left")
+    if to_reparse is None:
+        files = materialize(files).withColumn("reparse", F.lit(None).cast(_KEPT_IDS))
+    else:
+        files = materialize(files.join(to_reparse, "file_path", "left"))
+    files = files.withColumn("turn", order())
 
-    known, turn = F.isnotnull("entry"), F.col("turn")
+    usable, turn = F.isnull("reason"), F.col("turn")
+    wins_reparse = F.isnull("taken") | (turn == F.col("reparsed_turn"))
     outcome = (
-        F.when(turn == F.col("reparsed_turn"), REPARSED)
-        .when(F.col("reparse"), FAILED)
-        .when(known | F.col("taken") | (turn > F.col("first_turn")), SKIPPED)
-        .when(turn == F.col("first_turn"), INSERTED)
+        F.when(F.isnotnull("reparse"), F.when(usable & wins_reparse, REPARSED).otherwise(FAILED))
+        .when(F.isnotnull("entry") | F.col("taken") | (turn > F.col("first_turn")), SKIPPED)
+        .when(usable, INSERTED)
         .otherwise(FAILED)
     )
-    judged = files.join(materialize(_id_claims(files, ledger)), "mail_id", "left")
+    judged = files.join(materialize(_contested_ids(files, ledger)), "mail_id", "left")
     judged = judged.withColumn("outcome", outcome)
     reason = F.coalesce("reason", F.when(F.col("outcome") == FAILED, "mail_id_taken"))
-    working = ["turn", "reparse", "reparsed_turn", "first_turn", "taken"]
-    return judged.withColumn("reason", reason).drop(*working)
+    return judged.withColumn("reason", reason).drop("turn", "reparsed_turn", "first_turn", "taken")
+
+
+def entries_for(inbox: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ledger rows that share a path or an id with a mail, which are all that a load needs.
+
+    For a small batch this is a filtered scan, and saves shuffling the whole ledger.
+    """
+    ids = materialize(with_mail_id(inbox).select("mail_id").distinct())
+    by_id, by_file = ledger.join(ids, "mail_id", "semi"), ledger.join(inbox, "file_path", "semi")
+    return materialize(by_id.unionByName(by_file).distinct())
 
 
 def outcome_counts(outcomes: DataFrame) -> DataFrame:
@@ -121,37 +130,50 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _id_claims(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per mail id: the file reparsed under it, whether it is then taken, and its first new copy."""
-    holders = _holders(ledger).join(files.select("mail_id").distinct(), "mail_id", "semi")
-    usable = files.where(F.isnull("reason"))
+def _contested_ids(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The few ids that some file can't simply have.
 
-    # A file may be reparsed under an id that nobody holds, or that only its own path holds.
-    own = F.col("mail_id").eqNullSafe(F.col("entry.mail_id")).cast("int").alias("own")
-    reparsed = (
-        usable.where("reparse")
-        .groupBy("mail_id", own)
-        .agg(F.min("turn").alias("turn"), F.min_by("entry.mail_id", "turn").alias("old_id"))
-        .join(holders, "mail_id", "left")
-        .where(F.zeroifnull("holders") == F.col("own"))
-    )
-    take_new_and_free_old = F.stack(
-        F.lit(2), "mail_id", F.lit(1), "turn", "old_id", F.lit(-1), F.lit(None)
-    )
+    For each: the turn of the file reparsed under it, whether it is ``taken`` after all reparses,
+    and the turn of its first usable copy at an unknown path.
+    """
+    usable, newcomers = F.isnull("reason"), files.where(F.isnull("entry"))
+    bidders = files.where(usable & F.isnotnull("reparse"))
     claims = [
-        holders,
-        reparsed.select(take_new_and_free_old.alias("mail_id", "holders", "reparsed_turn")),
-        usable.where(F.isnull("entry")).select("mail_id", "turn"),
+        ledger.select("mail_id", F.lit(1).alias("holders")),
+        _reparse_claims(bidders, ledger),
+        bidders.select("mail_id", F.lit(1).alias("bid")),
+        newcomers.select("mail_id", "file_path", F.when(usable, F.col("turn")).alias("turn")),
     ]
+    taken, new_copies = sum_or_zero("holders") > 0, F.count("file_path")
+    lost_bid = F.count("bid") > F.count("reparsed_turn")
     return (
         union_all(claims)
         .groupBy("mail_id")
         .agg(
             F.max("reparsed_turn").alias("reparsed_turn"),
-            (F.sum("holders") > 0).alias("taken"),
+            taken.alias("taken"),
             F.min("turn").alias("first_turn"),
+            (lost_bid | (new_copies + taken.cast("int") > 1)).alias("contested"),
         )
+        .where("contested")
+        .drop("contested")
+    )
+
+
+def _reparse_claims(bidders: DataFrame, ledger: DataFrame) -> DataFrame:
+    """For each successful reparse, one more holder of its new id and one less of its old one.
+
+    The first bidder wins an id that nobody holds. Otherwise only its sole holder can keep it.
+    """
+    own = F.col("mail_id").eqNullSafe(F.col("entry.mail_id")).cast("int").alias("own")
+    reparsed = (
+        bidders.groupBy("mail_id", own)
+        .agg(F.min("turn").alias("turn"), F.min_by("entry.mail_id", "turn").alias("old_id"))
+        .join(_holders(ledger), "mail_id", "left")
+        .where(F.zeroifnull("holders") == F.col("own"))
     )
+    moves = F.stack(F.lit(2), *("mail_id", F.lit(1), "turn"), *("old_id", F.lit(-1), F.lit(None)))
+    return reparsed.select(moves.alias("mail_id", "holders", "reparsed_turn"))
 
 
 def _holders(ledger: DataFrame) -> DataFrame:

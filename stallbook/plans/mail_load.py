@@ -35,12 +35,14 @@ class MailLoad:
 class MailLoader:
     """Loads mail into ``store``. Each load is one commit, so a stopped one can simply be rerun.
 
-    ``zone`` is the time zone of the stored trade times. ``clock`` dates the ledger's rows.
+    ``zone`` is the time zone of the stored trade times, ``order`` says which copy of a mail
+    comes first, and ``clock`` dates the ledger's rows.
     """
 
     store: Store
     labeller: Labeller = Labeller()
     zone: str = "UTC"
+    order: Callable[[], Column] = triage.by_path
     clock: Callable[[], datetime] = utc_now
 
     def load(self, inbox: str | DataFrame) -> MailLoad:
@@ -49,54 +51,51 @@ class MailLoader:
         ``inbox`` is one mail file, a folder tree, a packed table, or a DataFrame of such files.
         """
         before = self.store.snapshot()
-        return self._commit(before, self._files(inbox), self._reparsable(before))
+        if not before.folders(LEDGER):
+            return self.add_new(inbox)
+        judged = self._triage(self._files(inbox), before.read(LEDGER), _reparsable(before))
+        return self._commit(before, judged, reparsing=True)
 
     def reparse(self, inbox: str | DataFrame) -> MailLoad:
         """Only replace the facts that lack labels, by parsing their mails again."""
         before = self.store.snapshot()
-        to_reparse = self._reparsable(before)
-        if to_reparse is None:
-            return self._commit(before, self._files(inbox).limit(0))
-        to_reparse = materialize(to_reparse)
+        to_reparse = materialize(_reparsable(before))
         files = self._files(inbox).join(to_reparse, "file_path", "semi")
-        return self._commit(before, files, to_reparse)
+        judged = self._triage(files, before.read(LEDGER), to_reparse)
+        return self._commit(before, judged, reparsing=True)
 
-    def add_new(
-        self,
-        inbox: str | DataFrame,
-        order: Callable[[], Column] = triage.by_path,
-        marks: dict | None = None,
-    ) -> MailLoad:
-        """Only add new mail, taking copies in ``order``. The stored facts aren't read."""
-        return self._commit(self.store.snapshot(), self._files(inbox), None, order, marks)
+    def add_new(self, inbox: str | DataFrame, marks: dict | None = None) -> MailLoad:
+        """Only add new mail, and commit ``marks`` with it. The stored facts aren't read."""
+        before, files = self.store.snapshot(), self._files(inbox)
+        ledger = before.read(LEDGER)
+        if before.folders(LEDGER):
+            ledger = triage.entries_for(files, ledger)
+        return self._commit(before, self._triage(files, ledger, None), reparsing=False, marks=marks)
 
     def _files(self, inbox: str | DataFrame) -> DataFrame:
         return inbox if isinstance(inbox, DataFrame) else read_inbox(self.store.spark, inbox)
 
-    @staticmethod
-    def _reparsable(before: Snapshot) -> DataFrame | None:
-        if not before.folders(LEDGER):
-            return None
-        return triage.reparsable(*map(before.read, (LEDGER, SALES, PURCHASES)))
+    def _triage(
+        self, files: DataFrame, ledger: DataFrame, to_reparse: DataFrame | None
+    ) -> DataFrame:
+        return triage.triage(files, ledger, to_reparse, self.order, self.zone)
 
     def _commit(
-        self,
-        before: Snapshot,
-        files: DataFrame,
-        to_reparse: DataFrame | None = None,
-        order: Callable[[], Column] = triage.by_path,
-        marks: dict | None = None,
+        self, before: Snapshot, judged: DataFrame, reparsing: bool, marks: dict | None = None
     ) -> MailLoad:
         now = self.clock()
-        judged = triage.triage(files, before.read(LEDGER), to_reparse, order, self.zone)
         is_stored = F.col("outcome").isin(triage.INSERTED, triage.REPARSED)
         trades = self.labeller.apply(judged.where(is_stored).drop("content", "reason"))
         trades = materialize(_with_ids(trades, before.last_id))
 
         entries = trades.select(
-            "id", "mail_id", "file_path", "file_mtime", moment(now).alias("inserted_at"), *fact_links()
+            "id",
+            "mail_id",
+            "file_path",
+            "file_mtime",
+            moment(now).alias("inserted_at"),
+            *fact_links(),
         )
-        reparsing = to_reparse is not None
         after = before.commit(
             *book(before, trades, trades.select("entry.*") if reparsing else None),
             upsert(LEDGER, entries) if reparsing else append(LEDGER, entries),
@@ -115,9 +114,14 @@ def quarantine_unusable(inbox: DataFrame, store: Store) -> DataFrame:
     return store.snapshot().commit(upsert(MAIL_REJECTS, unusable)).read(MAIL_REJECTS)
 
 
+def _reparsable(before: Snapshot) -> DataFrame:
+    return triage.reparsable(before.read(LEDGER), before.read(SALES), before.read(PURCHASES))
+
+
 def _with_ids(trades: DataFrame, last_id: int) -> DataFrame:
     """Add the ledger row's ``id`` and the ``fact_id``; a reparse keeps both where it can."""
-    kept = F.when(F.col("kind") == SALE, F.col("kept_sale_id")).otherwise(F.col("kept_purchase_id"))
+    old = F.col("reparse")
+    kept = F.when(F.col("kind") == SALE, old["sale_id"]).otherwise(old["purchase_id"])
     return with_new_ids(trades, "id", ["file_path"], last_id).withColumns(
         {"fact_id": F.coalesce(kept, "id"), "id": F.coalesce("entry.id", "id")}
     )

@@ -86,7 +86,8 @@ def compact(store: Store, *tables: Table, max_folders: int = 1) -> Snapshot:
     No row changes, but reads get cheaper. The old folders stay for readers of older snapshots.
     """
     before = store.snapshot()
-    scattered = [t for t in tables or before.tables.values() if len(before.folders(t)) > max_folders]
+    chosen = tables or before.tables.values()
+    scattered = [table for table in chosen if len(before.folders(table)) > max_folders]
     if not scattered:
         return before
     return before.commit(

@@ -5,13 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
 
 from stallbook.operators import sections
 from stallbook.operators.filters import Period
-from stallbook.operators.frames import constant_frame, union_all
-from stallbook.operators.ordering import numbered
-from stallbook.operators.rendering import csv_record, markdown_cell, markdown_header, markdown_row
+from stallbook.operators.frames import union_all
+from stallbook.operators.layout import BOUNDS, EXTRACTS, Report, extract_lines, markdown_lines
 from stallbook.operators.sheets import split_fields, split_records
 from stallbook.operators.tally import PERIOD, Tally
 from stallbook.schemas import CUSTOMERS, PURCHASES, SALES
@@ -19,36 +17,6 @@ from stallbook.session import run_together
 from stallbook.sources.store import Store
 from stallbook.sources.text_files import write_text_files
 
-BOUNDS = "period_bounds"
-
-# The sections in the order in which the report shows them, with their headings.
-HEADINGS = {
-    "summary_kpis": "Headline figures",
-    "monthly_sales_mom": "Sales per month",
-    "sales_by_category": "Sales by category",
-    "sales_by_profession": "Sales by profession",
-    "top_items_by_quantity": "Items sold most often",
-    "top_items_by_credits": "Items that earned most",
-    "top_vendors": "Shops that earned most",
-    "monthly_purchases": "Purchases per month",
-    "purchases_by_category": "Purchases by category",
-    "top_purchase_vendors": "Sellers paid most",
-    "category_margin": "Margin by category",
-    "customer_summary": "Customers",
-    "top_customers_by_spend": "Customers who spent most",
-    "top_customers_by_orders": "Customers who bought most often",
-}
-SUMMARIES = ("summary_kpis", "customer_summary")
-
-# The CSV extracts, and the section that each one holds.
-EXTRACTS = {
-    "monthly_sales": "monthly_sales_mom",
-    "monthly_purchases": "monthly_purchases",
-    "category_margin": "category_margin",
-}
-
-Report = dict[str, DataFrame]
-
 
 def report_on_store(store: Store, folder: str, *periods: Period, extracts: bool = False) -> Report:
     """:func:`publish_report` for one snapshot of a store; by default the last twelve months."""
@@ -72,12 +40,12 @@ def publish_report(
     spark = sales.sparkSession
     report = publish_tables(sales, purchases, customers, periods, Store(spark, folder))
     names = {period.label: period.label.lower().replace(" ", "-") for period in periods}
-    files = [partial(_write_markdown, report, names, folder)]
-    if extracts:
-        for label, name in names.items():
-            of_period = {s: report[s].where(F.col(PERIOD) == label) for s in EXTRACTS.values()}
-            files.append(partial(_write_extracts, of_period, f"{folder}/{name}"))
-    run_together(spark, files)
+    files = {label: f"{name}.md" for label, name in names.items()}
+    writes = [partial(write_text_files, markdown_lines(report, files), folder, files.values())]
+    for label, name in names.items() if extracts else ():
+        own = {part: report[part].where(F.col(PERIOD) == label) for part in EXTRACTS.values()}
+        writes.append(partial(write_text_files, extract_lines(own), f"{folder}/{name}", EXTRACTS))
+    run_together(spark, writes)
     return report
 
 
@@ -132,12 +100,12 @@ def export_extracts(sales: DataFrame, purchases: DataFrame, period: Period, fold
         "monthly_purchases": sections.monthly_purchases(bought),
         "category_margin": sections.category_margin(sold, bought),
     }
-    _write_extracts(report, folder)
+    write_text_files(extract_lines(report), folder, EXTRACTS)
 
 
 def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """What the extract files hold: each record's ``line``, from 0, and its fields joined by "|"."""
-    files = spark.read.text([f"{folder}/{name}.csv" for name in EXTRACTS], wholetext=True)
+    files = spark.read.text([f"{folder}/{name}" for name in EXTRACTS], wholetext=True)
     records = files.select(
         F.substring_index("_metadata.file_name", ".", 1).alias("extract"),
         F.posexplode(split_records("value")).alias("line", "record"),
@@ -145,74 +113,9 @@ def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
     return records.withColumn("record", F.array_join(split_fields("record"), "|"))
 
 
-def figures(report: Report) -> DataFrame:
-    """Every number of a report as one row, for dashboards and for comparing two reports."""
-    return union_all(_section_figures(name, _with_lines(name, report[name])) for name in HEADINGS)
-
-
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``section`` and ``n_rows`` for each named table, empty ones included."""
     return union_all(
         rows.agg(F.lit(name).alias("section"), F.count("*").alias("n_rows"))
         for name, rows in tables.items()
     )
-
-
-def _with_lines(name: str, section: DataFrame) -> DataFrame:
-    """A section with each row's place in it as ``position``."""
-    if name in SUMMARIES:
-        return section.withColumn("position", F.lit(1))
-    return section if "position" in section.columns else numbered(section, ["month"], [PERIOD])
-
-
-def _shown(section: DataFrame) -> list[StructField]:
-    return [field for field in section.schema if field.name not in (PERIOD, "position")]
-
-
-def _section_figures(name: str, section: DataFrame) -> DataFrame:
-    fields = _shown(section)
-    labelled = isinstance(fields[0].dataType, StringType)
-    metrics = [field.name for field in fields if isinstance(field.dataType, NumericType)]
-    values = F.map_from_arrays(F.lit(metrics), F.array(*metrics).cast("array<double>"))
-    return section.select(
-        PERIOD,
-        F.lit(name).alias("section"),
-        F.col("position").alias("line"),
-        (F.col(fields[0].name) if labelled else F.lit(None).cast("string")).alias("label"),
-        F.explode(values).alias("metric", "value"),
-    ).select(PERIOD, "section", "line", "metric", "label", "value")
-
-
-def _write_extracts(report: Report, folder: str) -> None:
-    headers, records = [], []
-    for extract, name in EXTRACTS.items():
-        section, file = _with_lines(name, report[name]), f"{extract}.csv"
-        columns = [field.name for field in _shown(section)]
-        headers.append((file, 0, ",".join(columns)))
-        records.append(section.select(F.lit(file), "position", csv_record(columns)))
-    lines = constant_frame(records[0].sparkSession, "file string, line int, text string", headers)
-    lines = union_all([lines, *(rows.toDF(*lines.columns) for rows in records)])
-    write_text_files(lines, folder, [file for file, _, _ in headers])
-
-
-def _write_markdown(report: Report, names: dict[str, str], folder: str) -> None:
-    dates = (F.coalesce(F.col(d).cast("string"), F.lit("(no data)")) for d in ("start_date", "end_date"))
-    headings, bodies = [F.format_string("# %s\n\n%s to %s", PERIOD, *dates)], []
-    for place, (name, heading) in enumerate(HEADINGS.items(), start=1):
-        section = _with_lines(name, report[name])
-        cells = {field.name.replace("_", " "): markdown_cell(field) for field in _shown(section)}
-        if name in SUMMARIES:
-            titles = ["figure", "value"]
-            text = F.concat_ws("\n", *(markdown_row(F.lit(t), cell) for t, cell in cells.items()))
-        else:
-            titles, text = list(cells), markdown_row(*cells.values())
-        headings.append(F.lit(f"\n## {heading}\n\n{markdown_header(titles)}"))
-        bodies.append(section.select(PERIOD, F.lit(place).alias("place"), "position", text.alias("text")))
-
-    frame = report[BOUNDS].select(PERIOD, F.posexplode(F.array(*headings)).alias("place", "text"))
-    files = {label: f"{name}.md" for label, name in names.items()}
-    file = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[F.col(PERIOD)]
-    lines = union_all([frame, *bodies]).select(
-        file.alias("file"), F.struct("place", "position").alias("line"), "text"
-    )
-    write_text_files(lines, folder, files.values())

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.operators import sections
+from stallbook.operators import layout, sections
 from stallbook.operators.filters import Period, in_period
 from stallbook.operators.recommend import Focus
 from stallbook.operators.tally import PERIOD, Tally
@@ -20,7 +20,7 @@ def period_report(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     facts = (tables.sales, tables.purchases, tables.customers)
     published = report.publish_report(*facts, REPORT_PERIODS, scratch_folder(spark, "report"))
-    return report.figures(published)
+    return layout.figures(published)
 
 
 def report_tables(spark: SparkSession, folder: str) -> DataFrame:

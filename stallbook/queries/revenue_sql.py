@@ -36,7 +36,8 @@ SALES_ROLLUP = f"""
 
 DAILY_CATEGORY_TREND = f"""
     WITH daily AS (
-        SELECT {CATEGORY} AS category, sale_date::DATE AS sold_on, count(*) AS n, sum(amount) AS paid
+        SELECT {CATEGORY} AS category, sale_date::DATE AS sold_on, count(*) AS n,
+               sum(amount) AS paid
         FROM shop_sales GROUP BY 1, 2),
     calendar AS (
         SELECT category, DATE '2024-10-15' + unnest(range(366))::INT AS "day"

@@ -207,18 +207,18 @@ class Snapshot:
         return {"mode": "append" if supersedes_nothing else mode, "path": path, **observation.get}
 
     def _current_rows(self, table: Table) -> DataFrame:
-        spark = self._store.spark
-        outside = [
-            spark.read.schema(table.columns).parquet(path) for path in self.folders(table, "link")
-        ] or [empty_frame(spark, table.columns)]
-        names = StructType.fromDDL(table.columns).names
-        rows = union_all(part.select(*names) for part in outside)
-        if table.dated_by:
-            rows = rows.withColumn(MONTH_PARTITION, month_of(table.dated_by))
-        rows = rows.withColumn("commit", F.lit(0))
+        spark, parts = self._store.spark, []
+        for path in self.folders(table, "link"):
+            linked = spark.read.schema(table.columns).parquet(path)
+            if table.dated_by:
+                linked = linked.withColumn(MONTH_PARTITION, month_of(table.dated_by))
+            parts.append(linked.withColumn("commit", F.lit(0)))
         if written := self.folders(table, "append", "upsert"):
-            rows = rows.unionByName(self._scan(table, written).select(*rows.columns))
+            parts.append(self._scan(table, written))
+        if not parts:
+            return empty_frame(spark, _stored_columns(table))
 
+        rows = union_all(parts)
         superseding = [
             self._scan(table, folders).select(*table.key, "commit")
             for folders in (self.folders(table, "upsert"), self.folders(table, "delete"))
@@ -228,12 +228,16 @@ class Snapshot:
             later = union_all(superseding).toDF(*(f"later_{c}" for c in (*table.key, "commit")))
             same_key = [F.col(name) == F.col(f"later_{name}") for name in table.key]
             rows = rows.join(later, [*same_key, F.col("commit") < F.col("later_commit")], "anti")
-        return rows.drop("commit")
+        return rows.drop("commit", "attempt")
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        month = f", {MONTH_PARTITION} date" if table.dated_by else ""
         reader = self._store.spark.read.option("basePath", f"{self._store.root}/{table.name}")
-        return reader.schema(f"{table.columns}, commit int, attempt string{month}").parquet(*folders)
+        columns = f"{_stored_columns(table)}, commit int, attempt string"
+        return reader.schema(columns).parquet(*folders)
+
+
+def _stored_columns(table: Table) -> str:
+    return f"{table.columns}, {MONTH_PARTITION} date" if table.dated_by else table.columns
 
 
 def _measures(rows: DataFrame) -> list:

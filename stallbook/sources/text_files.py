@@ -17,7 +17,8 @@ def write_text_files(lines: DataFrame, folder: str, names: Iterable[str]) -> Non
     spark, names = lines.sparkSession, list(names)
     staging = Location(spark, scratch_folder(spark, "text"))
     lines = lines.withColumn("file", F.array_position(F.lit(names), F.col("file")))
-    lines.orderBy("file", "line").select("file", "text").write.partitionBy("file").text(str(staging))
+    in_order = lines.orderBy("file", "line").select("file", "text")
+    in_order.write.partitionBy("file").text(str(staging))
     for number, name in enumerate(names, start=1):
         pieces = staging / f"file={number}"
         (Location(spark, folder) / name).write_joined(

@@ -1,5 +1,7 @@
 """Keep a store loaded from a growing inbox."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,11 +18,12 @@ def keep_loaded(mails: DataFrame, loader: MailLoader, every: str | None = None)
     The ledger is the stream's memory, so there is no watermark, and mail that a batch load has
     stored is known as well.
     """
+    loader = replace(loader, order=by_arrival)
     return start_stream(
         "inbox",
         mails,
         loader.store,
-        lambda files, marks: loader.add_new(spread(files, "file_path"), by_arrival, marks),
+        lambda files, marks: loader.add_new(spread(files, "file_path"), marks),
         compacted=(LEDGER, CUSTOMERS, MAIL_REJECTS, LOAD_LOG),
         every=every,
     )

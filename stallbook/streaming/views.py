@@ -62,7 +62,8 @@ class CustomerTotals:
             totals = with_lifetime(customers, sales).withColumnsRenamed(
                 {"credits": "total_spent", "orders": "total_purchases"}
             )
-            before.commit(replace(CUSTOMER_TOTALS, totals.withColumn("streamed_purchases", F.lit(0))))
+            totals = totals.withColumn("streamed_purchases", F.lit(0))
+            before.commit(replace(CUSTOMER_TOTALS, totals))
 
     def changes(self, before: Snapshot, trades: DataFrame) -> list[Change]:
         bought = _sales(trades).groupBy(F.col("customer").alias("name"))

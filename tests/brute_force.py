@@ -39,7 +39,7 @@ def read_sheets(files):
 
 def _day(text):
     try:
-        month, day, year = map(int, re.fullmatch(r"(\d\d?)/(\d\d?)/(\d\d)", text, re.ASCII).groups())
+        month, day, year = map(int, re.fullmatch(r"(?a)(\d\d?)/(\d\d?)/(\d\d)", text).groups())
         return datetime(1969 + (year - 69) % 100, month, day)
     except (AttributeError, ValueError):
         return None
@@ -51,7 +51,8 @@ def _credits(text):
         value = float(digits)
     except ValueError:
         return None
-    return int(value) if set(digits) <= set("0123456789+-.eE") and -(2**63) <= value < 2**63 else None
+    is_decimal = set(digits) <= set("0123456789+-.eE")
+    return int(value) if is_decimal and -(2**63) <= value < 2**63 else None
 
 
 def groups(nodes, links):

@@ -32,8 +32,11 @@ _ITEMS = [
     *["Ключ 🎂", "Ключ 🎁", "Tape [x].", "Tape xy", '9" Dirk', "Guide to Maps", "Table for Two"],
 ]
 _TAGS = ["", "", " | Orvex", f"|orvex{NO_BREAK}", " | Orvex | ORVEX", " | Other"]
-_NAMES = ["Ann", "ann", " Ann", "Bo", "Zoë", "ZOË", "Cy\tDoe", f"cy{NO_BREAK} doe", "", "O'Neil, Jr"]
+_NAMES = ["Ann", "ann", " Ann", "Bo", "Zoë", "ZOË", "Cy\tDoe", f"cy{NO_BREAK} doe", "", "O'Day, Jr"]
 _NEW_NAMES = ["Dee", "Eli"]
+_STRAY_BYTES = [b"\xff", b"\xe2\x82", b"\xed\xa0\x80", b"  "]
+_ODD_DATES = ["3/4/69", "03/04/68", "2/30/23", " 1/1/25", "1/1/2025", ""]
+_ODD_PRICES = ["1,000", ' "7" ', "1e3", "-0.9", "+.5", "5.", "-1", "12d", "NaN", "1e19", ""]
 _PROFESSIONS = [None, "Healer", "Healer", "Breeder", "Forger", "(unknown)", "Uncategorized", ""]
 _CATEGORIES = [None, "Boost", "Boost", "boost", "(uncategorized)", "", ' a,"b"\r\n|c ', "\\N"]
 
@@ -42,7 +45,9 @@ def mail(mail_id, body, event="Vendor Sale Complete", time=f"TIMESTAMP: {EPOCH}"
     return "\n".join([str(mail_id), "auctioneer", event, time, body, "Thank you.", ""]).encode()
 
 
-def sale_mail(mail_id, item="Laser Rifle", customer="Ann", amount=1500, vendor="North Weapons", **lines):
+def sale_mail(
+    mail_id, item="Laser Rifle", customer="Ann", amount=1500, vendor="North Weapons", **lines
+):
     body = f"Vendor: {vendor} has sold {item} to {customer} for {amount} credits."
     return mail(mail_id, body, **lines)
 
@@ -52,11 +57,19 @@ def purchase_mail(mail_id, item="Blood Sample", vendor="South Supply", amount=40
     return mail(mail_id, body, **{"event": "Vendor Item Purchased", **lines})
 
 
-def sale(number, when, item="Rifle", customer=1, amount=100, **labels):
+def sale(
+    number,
+    when,
+    item="Rifle",
+    customer=1,
+    amount=100,
+    vendor="Shop",
+    profession=None,
+    category=None,
+):
     """A stored sale; ``when`` is a datetime or its ISO text."""
     when = datetime.fromisoformat(when) if isinstance(when, str) else when
-    vendor = labels.get("vendor", "Shop")
-    return (number, when, vendor, item, customer, amount, labels.get("profession"), labels.get("category"))
+    return (number, when, vendor, item, customer, amount, profession, category)
 
 
 def write_tables(folder, rows):
@@ -80,7 +93,8 @@ def odd_rows(seed):
 
     def links():
         sold, bought = random.randrange(620), random.randrange(110)
-        return random.choice([(sold, None)] * 5 + [(None, bought)] * 3 + [(sold, bought), (None, None)])
+        sound, broken = [(sold, None)] * 5 + [(None, bought)] * 3, [(sold, bought), (None, None)]
+        return random.choice(sound + broken)
 
     return {
         "mail_files": files,
@@ -89,7 +103,14 @@ def odd_rows(seed):
         "label_rules": RULES,
         "shop_sales": _odd_sales(random),
         "shop_purchases": [
-            (n, _time(random), *map(random.choice, (_ITEMS, _VENDORS)), _amount(random), random.choice(_CATEGORIES))
+            (
+                n,
+                _time(random),
+                random.choice(_ITEMS),
+                random.choice(_VENDORS),
+                _amount(random),
+                random.choice(_CATEGORIES),
+            )
             for n in range(100)
         ],
         "shop_customers": list(enumerate(_NAMES)),
@@ -128,7 +149,7 @@ def odd_mail(random, mail_id):
     cut = random.randrange(len(content))
     damaged = [
         content.replace(b"\n", random.choice([b"\r", b"\r\n", b"\t\n\n \xc2\xa0"])),
-        content[:cut] + random.choice([b"\xff", b"\xe2\x82", b"\xed\xa0\x80", b"  "]) + content[cut:],
+        content[:cut] + random.choice(_STRAY_BYTES) + content[cut:],
         content[:cut],
         b"",
     ]
@@ -142,18 +163,19 @@ def odd_sheet(random):
         + [HEADER.replace("Customer", "customer").split(",")]
     )
     values = {
-        "Date": ["10/15/24", "1/1/25"] * 9 + ["3/4/69", "03/04/68", "2/30/23", " 1/1/25", "1/1/2025", ""],
+        "Date": ["10/15/24", "1/1/25"] * 9 + _ODD_DATES,
         "Vendor": _VENDORS[:3],
         "Customer": _NAMES[:4] + _NEW_NAMES,
         "Item": _ITEMS[:2] * 4 + ['9" Dirk', "Kit,\r\nlarge", ""],
-        "Price": ["5"] * 14 + ["1,000", ' "7" ', "1e3", "-0.9", "+.5", "5.", "-1", "12d", "NaN", "1e19", ""],
+        "Price": ["5"] * 14 + _ODD_PRICES,
     }
 
     def record():
         fields = [random.choice(values.get(name, ["", " Kit ", "a,b"])) for name in names]
         fields = random.choice([fields] * 10 + [fields[:-1], fields[:2], [*fields, "more"], []])
         quoted = ['"' + field.replace('"', '""') + '"' for field in fields]
-        return ",".join(q if "," in f or random.random() < 0.1 else f for f, q in zip(fields, quoted))
+        pairs = zip(fields, quoted)
+        return ",".join(q if "," in plain or random.random() < 0.1 else plain for plain, q in pairs)
 
     start = random.choice(["", "", BYTE_ORDER_MARK, "\n"])
     end = random.choice(["", "\n", "\n", '\n1/1/25,"unclosed\n1/1/25,a'])
@@ -171,7 +193,11 @@ def odd_events(random, count):
             str(random.randrange(count * 2 // 3)),
             datetime(2025, 10, 1) + timedelta(hours=random.randrange(60)),
             sometimes(random.choice(["sale"] * 12 + ["purchase"] * 3 + ["Sale", "refund"])),
-            sometimes(datetime(2025, 9, 30, 22) + timedelta(random.choice([0, 0, 0, 6, 7, -400]), minutes=10 * random.randrange(24))),
+            sometimes(
+                datetime(2025, 9, 30, 22)
+                + timedelta(days=random.choice([0, 0, 0, 6, 7, -400]))
+                + timedelta(minutes=10 * random.randrange(24))
+            ),
             sometimes(random.choice(_VENDORS[:2] * 4 + _VENDORS)),
             sometimes(random.choice(_ITEMS) + random.choice(_TAGS)),
             sometimes(random.choice(["Ann"] * 6 + _NAMES + _NEW_NAMES)),

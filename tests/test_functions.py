@@ -31,7 +31,8 @@ def test_decoding_drops_only_the_invalid_bytes(spark):
     random = Random(1)
     alphabet = b"a\n\x80\xa0\xbd\xbf\xc0\xc3\xe0\xe2\xed\xef\xf0\x9f\xf4\xff"
     contents = [bytes(random.choices(alphabet, k=random.randrange(9))) for _ in range(5000)]
-    expected = [c.decode(errors="ignore").replace("\N{REPLACEMENT CHARACTER}", "") for c in contents]
+    lenient = [content.decode(errors="ignore") for content in contents]
+    expected = [content.replace("\N{REPLACEMENT CHARACTER}", "") for content in lenient]
     assert applied(spark, text.decoded, contents, "binary") == expected
 
 

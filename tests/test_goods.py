@@ -41,11 +41,13 @@ def test_the_price_index_follows_chains_and_leaves_unlinked_months_empty(spark):
     trades = [(1, "a", 10), (3, "a", 20), (3, "b", 1000), (4, "b", 1500), (2, "c", 5), (5, "c", 9)]
     sales = [sale(0, f"2025-0{month}-01", item, amount=paid) for month, item, paid in trades]
     index = prices.price_index(frame(spark, SALES.columns, sales)).orderBy("month")
-    assert [row.price_index for row in index.collect()] == pytest.approx([100, None, 200, 300, None])
+    levels = [row.price_index for row in index.collect()]
+    assert levels == pytest.approx([100, None, 200, 300, None])
 
 
 @pytest.mark.parametrize("name", ["resale_margin", "price_outliers"])
-def test_prices_are_right_when_an_item_spans_many_partitions(spark, odd_tables, as_on_a_cluster, name):
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_prices_are_right_when_an_item_spans_many_partitions(spark, odd_tables, name):
     expected = run_sql(odd_tables, getattr(goods_sql, name.upper()))[1]
     assert bag(getattr(goods, name)(spark, odd_tables)) == bag(expected)
 
@@ -56,7 +58,8 @@ def test_companions_are_exact_whichever_baskets_count_as_large(spark, tmp_path,
     contents = [random.sample(range(40), random.randint(1, 9)) for _ in range(80)]
     contents += [range(20, 90), range(30, 120), range(60, 100)]
     folder = write_tables(tmp_path, {"shop_sales": basket_sales(contents)})
-    found = baskets.items_bought_together(TableFolder(spark, folder).sales, large_basket=large_basket)
+    sales = TableFolder(spark, folder).sales
+    found = baskets.items_bought_together(sales, large_basket=large_basket)
     assert bag(found) == bag(run_sql(folder, goods_sql.ITEMS_BOUGHT_TOGETHER)[1])
 
 
@@ -118,7 +121,8 @@ def test_an_edit_links_names_of_any_length_wherever_it_falls(spark):
         name = "".join(random.choices("ab🎂é", k=length))
         for _ in range(6):
             place = random.choice([0, len(name), random.randrange(len(name) + 1)])
-            name = name[:place] + random.choice(["", "c", "cd"]) + name[place + random.randrange(2) :]
+            typed, skipped = random.choice(["", "c", "cd"]), random.randrange(2)
+            name = name[:place] + typed + name[place + skipped :]
             items.append(name)
     found = names.item_name_families(frame(spark, SALES.columns, basket_sales([items])))
     assert bag(found) == bag(expected_families(items))

@@ -58,7 +58,8 @@ def test_joined_rules_give_the_same_matches_as_listed_ones(spark):
 
     kinds = ["sale", "purchase"]
     table = [(n, random.choice(kinds), text(0, 3), keywords(), None, str(n)) for n in range(60)]
-    trades = frame(spark, TRADES, [(random.choice(kinds), text(0, 6), text(0, 12)) for _ in range(800)])
+    names = [(random.choice(kinds), text(0, 6), text(0, 12)) for _ in range(800)]
+    trades = frame(spark, TRADES, names)
     listing = rules.RuleList(rules.Rule(*row) for row in reversed(table))
     joining = rules.RuleTable(frame(spark, LABEL_RULES, table))
     assert bag(joining.with_first_match(trades)) == bag(listing.with_first_match(trades))

@@ -83,7 +83,8 @@ def test_a_reparse_keeps_ids_counts_once_and_picks_up_new_rules(store, inbox):
     assert counts(MailLoader(store).load(club)) == (1, 1, 0, 0)
     assert bag(store.read(SALES)) == bag(first.read(SALES))
 
-    wiser = MailLoader(store, Labeller(RuleList([Rule(1, "sale", None, ["club"], "Smith", "Blunt")])))
+    rules = RuleList([Rule(1, "sale", None, ["club"], "Smith", "Blunt")])
+    wiser = MailLoader(store, Labeller(rules))
     assert counts(wiser.load(club)) == (1, 1, 0, 0)
     assert counts(wiser.load(club)) == (1, 0, 1, 0)
     assert listed(store.read(SALES), "category") == [("Blunt",)]

@@ -12,7 +12,7 @@ TRADE = ("mail_id", "kind", "sale_date", "vendor", "item", "customer", "amount",
 
 
 def files(spark, *contents):
-    return frame(spark, RAW_FILES, [(f"{n}.mail", 0, content) for n, content in enumerate(contents)])
+    return frame(spark, RAW_FILES, [(f"{n}.mail", 0, data) for n, data in enumerate(contents)])
 
 
 def test_line_ends_padding_and_bad_bytes_change_nothing(spark):
@@ -28,7 +28,7 @@ def test_fields_are_as_short_as_possible_and_keep_their_case(spark):
         sale_mail(1, item="Guide to Maps"): ("North Weapons", "Guide", "Maps to Ann", 1500),
         sale_mail(1, item="Table for 2"): ("North Weapons", "Table for 2", "Ann", 1500),
         sale_mail(1, item=" ", amount=2**63 - 1): ("North Weapons", "", "Ann", 2**63 - 1),
-        sale_mail(1, item="a\N{LINE SEPARATOR}$1\\"): ("North Weapons", "a\N{LINE SEPARATOR}$1\\", "Ann", 1500),
+        sale_mail(1, item="a\x85$1\\"): ("North Weapons", "a\x85$1\\", "Ann", 1500),
         mail(1, f"Re: VENDOR:A\tHAS SOLD B{NO_BREAK}TO C FOR 07 CREDITS!"): ("A", "B", "C", 7),
         purchase_mail(1, item=' 9" Dirk | Tag '): ("South Supply", '9" Dirk | Tag', None, 400),
     }

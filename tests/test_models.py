@@ -28,7 +28,8 @@ def sales_in(folder):
 
 
 def test_suggested_categories_match_later_labels(spark, medium_tables):
-    sales, found = sales_in(medium_tables), run(predictions.category_suggestions, spark, medium_tables)
+    sales = sales_in(medium_tables)
+    found = run(predictions.category_suggestions, spark, medium_tables)
     later = sales[sales.sale_date >= "2025-07-01"]
     wanted = pd.concat([later, sales[sales.category.isna()]])[["vendor", "item"]].drop_duplicates()
     assert len(found) == len(wanted) == len(found.merge(wanted))
@@ -40,7 +41,8 @@ def test_suggested_categories_match_later_labels(spark, medium_tables):
 
 def test_the_forecast_beats_repeating_last_week(spark, medium_tables):
     sales, found = sales_in(medium_tables), run(predictions.demand_forecast, spark, medium_tables)
-    daily = sales.groupby([sales.category.fillna("(uncategorized)"), sales.sale_date.dt.date]).size()
+    category = sales.category.fillna("(uncategorized)")
+    daily = sales.groupby([category, sales.sale_date.dt.date]).size()
     for row in found.itertuples():
         same_weekday = date(2025, 9, 10) + timedelta((row.day - date(2025, 9, 17)).days % 7)
         assert row.actual == daily.get((row.category, row.day), 0)
@@ -79,7 +81,9 @@ def test_return_chances_rank_and_fit_what_happened(spark, medium_tables):
 def test_recommendations_beat_the_most_popular_items(spark, medium_tables):
     sales, found = sales_in(medium_tables), run(predictions.item_recommender, spark, medium_tables)
     earlier, later = sales[sales.sale_date < "2025-04-15"], sales[sales.sale_date >= "2025-04-15"]
-    owned, bought, suggested = (t.groupby("customer_id").item.agg(set) for t in (earlier, later, found))
+    owned, bought, suggested = (
+        rows.groupby("customer_id").item.agg(set) for rows in (earlier, later, found)
+    )
     buyers = earlier.groupby("item").customer_id.nunique()
     popular = buyers.sort_values(ascending=False, kind="stable").index
     assert all(len(suggested[customer] - own) == 10 for customer, own in owned.items())
@@ -129,7 +133,8 @@ def test_every_segment_is_used_if_there_are_enough_different_customers(spark, di
     amounts = [1] * 2000 + [10**9, 2, 3, 4, 5][: different - 1]
     sales = [sale(n, "2025-01-01", customer=n, amount=paid) for n, paid in enumerate(amounts)]
     found = segments.customer_segments(frame(spark, SALES.columns, sales), date(2025, 10, 15))
-    assert sorted(bag(found, "segment", "credits")) == list(enumerate(sorted(set(amounts)), start=1))
+    one_each = list(enumerate(sorted(set(amounts)), start=1))
+    assert sorted(bag(found, "segment", "credits")) == one_each
 
 
 @pytest.mark.parametrize(
@@ -195,7 +200,8 @@ def test_a_rule_is_placed_before_the_one_that_swallows_its_goods(spark):
         for vendor, item, category, copies in goods
         for _ in range(copies)
     ]
-    found = rule_mining.suggest_rules(frame(spark, SALES.columns, sales), frame(spark, LABEL_RULES, rules))
+    sales, rules = frame(spark, SALES.columns, sales), frame(spark, LABEL_RULES, rules)
+    found = rule_mining.suggest_rules(sales, rules)
     assert listed(found) == [
         (1, 1, "sale", "arms", ["club"], "Smith", "Blunt", 8, 1.0, 3),
         (2, None, "sale", None, ["rug"], "Smith", "Decor", 7, 1.0, 0),

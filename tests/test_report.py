@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from stallbook.operators import recommend, sections
+from stallbook.operators import layout, recommend, sections
 from stallbook.operators.filters import Period, recent
 from stallbook.operators.recommend import Focus
 from stallbook.operators.tally import PERIOD, Tally
@@ -16,7 +16,7 @@ from stallbook.queries import advice_sql, customers, reports, reports_sql, reven
 from stallbook.schemas import CUSTOMERS, PURCHASES, SALES
 from stallbook.sources.store import Store, append
 from tests.samples import sale
-from tests.support import bag, frame, listed, run_sql
+from tests.support import frame, listed, run_sql
 
 AS_OF = date(2024, 5, 15)
 QUARTER = Period.rolling(AS_OF, months=3)
@@ -61,7 +61,8 @@ def test_a_report_writes_tables_markdown_and_extracts(shop, tmp_path):
 
     text = (tmp_path / "out" / "last-3-months.md").read_text(encoding="utf-8")
     assert text.startswith("# Last 3 Months\n\n2024-02-15 to 2024-05-15\n")
-    assert [line[3:] for line in text.split("\n") if line[:3] == "## "] == [*report.HEADINGS.values()]
+    headings = [line.removeprefix("## ") for line in text.split("\n") if line.startswith("## ")]
+    assert headings == list(layout.HEADINGS.values())
     assert "| gross margin | 2,005 |\n" in text
     assert "| repeat rate | 66.7 |\n" in text
     assert "| Cake\\|<br>Pie | 2 | 5 | 2024-04-20 10:00:00 |\n| Rifle | 1 | 2,000 |" in text
@@ -83,7 +84,8 @@ def test_a_rerun_on_an_empty_store_replaces_the_earlier_report(spark, shop, stor
     assert listed(published.read("customer_summary")) == [("All History", 0, 0, 0, 0, None)]
     assert published.read("top_vendors").collect() == []
     assert "(no data) to (no data)" in (out / "all-history.md").read_text()
-    assert (out / "all-history" / "monthly_purchases.csv").read_text() == "month,purchases,credits\n"
+    extract = out / "all-history" / "monthly_purchases.csv"
+    assert extract.read_text() == "month,purchases,credits\n"
 
 
 def test_extracts_keep_their_order_and_awkward_text(shop, tmp_path, as_on_a_cluster):
@@ -106,12 +108,13 @@ def test_the_repeat_rate_takes_halves_to_even(spark):
 
 def test_the_daily_run_recommends_also_when_the_inbox_is_empty(spark, shop, tmp_path):
     output = Store(spark, str(tmp_path / "advice"))
-    run = run_daily(MailLoader(shop), str(tmp_path / "nothing"), Focus(AS_OF, professions=[]), output)
+    run = run_daily(MailLoader(shop), f"{tmp_path}/nothing", Focus(AS_OF, professions=[]), output)
     assert run.load.counts() == {"found": 0, "inserted": 0, "skipped": 0, "failed": 0}
     assert listed(output.read("restock")) == [(1, "Cake|\nPie", 2, 5, datetime(2024, 4, 20, 10))]
     assert listed(output.read("trending")) == [("Chef", 2, 0, 2, 1)]
 
-    run = run_daily(MailLoader(shop), focus=Focus(AS_OF, categories=["(uncategorized)"]), output=output)
+    placeholder = Focus(AS_OF, categories=["(uncategorized)"])
+    run = run_daily(MailLoader(shop), focus=placeholder, output=output)
     assert run.load is None
     assert [rows.count() for rows in run.advice.values()] == [0, 0, 0]
 
@@ -131,11 +134,11 @@ def test_senseless_requests_are_refused(shop):
 
 
 def test_the_list_of_published_tables_has_their_sizes(spark, odd_tables):
-    statements = {name: getattr(reports_sql, name.upper()) for name in report.HEADINGS}
+    statements = {name: getattr(reports_sql, name.upper()) for name in layout.HEADINGS}
     for name in ("restock", "hot", "trending"):
         statements[name] = f"FROM ({advice_sql.RECOMMENDATIONS}) WHERE section = '{name}'"
     sizes = {name: len(run_sql(odd_tables, statement)[1]) for name, statement in statements.items()}
-    assert bag(reports.report_tables(spark, odd_tables)) == bag([*sizes.items(), (report.BOUNDS, 1)])
+    assert dict(listed(reports.report_tables(spark, odd_tables))) == sizes | {layout.BOUNDS: 1}
 
 
 def test_ordered_queries_deliver_their_rows_in_order(spark, small_tables, as_on_a_cluster):

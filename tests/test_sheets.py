@@ -78,7 +78,8 @@ def test_overlap_counts_each_record_once(spark, folder):
     expected = []
     for path, own in trades.items():
         known = [trade[4] for trade in own if trade in stored]
-        expected.append((path, len(own), len(known), sum(known), sum(files_with[t] > 1 for t in own)))
+        elsewhere = sum(files_with[trade] > 1 for trade in own)
+        expected.append((path, len(own), len(known), sum(known), elsewhere))
     assert any(row[2] for row in expected) and any(row[4] for row in expected)
     assert bag(sheets.csv_overlap(spark, folder)) == bag(expected)
 
@@ -101,7 +102,8 @@ def test_a_retry_adds_nothing_but_a_new_import_adds_everything_again(store, tmp_
 
 def test_a_rebuild_has_one_customer_table_for_both_sources(spark, folder):
     bought = defaultdict(list)
-    for _, when, _, _, name, amount, *_ in brute_force.read_sheets(table_rows(folder, "csv_files"))[0]:
+    imported, _ = brute_force.read_sheets(table_rows(folder, "csv_files"))
+    for _, when, _, _, name, amount, *_ in imported:
         bought[name].append((when, amount, "sheet"))
     mailed = f"SELECT customer, sale_date, amount FROM ({mail_sql.MAIL_INGEST}) WHERE kind = 'sale'"
     for name, when, amount in run_sql(folder, mailed)[1]:

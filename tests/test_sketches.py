@@ -55,7 +55,8 @@ def test_best_sellers_hold_all_heavy_values_and_no_light_ones(spark, folder):
     sales = table_rows(folder, "shop_sales")
     exact = Counter()
     for row in sales:
-        exact.update([("item", row.item), ("vendor", row.vendor), ("customer", str(row.customer_id))])
+        values = {"item": row.item, "vendor": row.vendor, "customer": str(row.customer_id)}
+        exact.update(values.items())
     found = listed(estimates.approx_best_sellers(spark, folder))
     assert {key for key, sold in exact.items() if sold >= 0.002 * len(sales)} <= {
         row[:2] for row in found

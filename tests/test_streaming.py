@@ -12,7 +12,14 @@ from stallbook.plans.mail_load import MailLoader
 from stallbook.plans.maintenance import recompute_totals
 from stallbook.queries import mail_sql, streams_sql
 from stallbook.queries.settings import SELLER_TAG, house_labeller
-from stallbook.schemas import CUSTOMERS, EVENT_REJECTS, LEDGER, MAIL_REJECTS, RAW_FILES, TRADE_EVENTS
+from stallbook.schemas import (
+    CUSTOMERS,
+    EVENT_REJECTS,
+    LEDGER,
+    MAIL_REJECTS,
+    RAW_FILES,
+    TRADE_EVENTS,
+)
 from stallbook.sources.arrivals import arriving_events, arriving_mail
 from stallbook.sources.store import Snapshot
 from stallbook.sources.tables import TableFolder
@@ -44,10 +51,13 @@ def stop_after_commit(monkeypatch, run):
         run()
 
 
-def test_live_views_survive_batch_cuts_stops_and_compaction(spark, odd_tables, store, tmp_path, monkeypatch):
+def test_live_views_survive_batch_cuts_stops_and_compaction(
+    spark, odd_tables, store, tmp_path, monkeypatch
+):
     monkeypatch.setattr(runner, "MAX_FOLDERS", 3)
     tables, feed = TableFolder(spark, odd_tables), tmp_path / "feed"
-    events = sorted(table_rows(odd_tables, "trade_events"), key=lambda e: (e.received_at, e.event_id))
+    events = table_rows(odd_tables, "trade_events")
+    events.sort(key=lambda event: (event.received_at, event.event_id))
     expected = {
         views.CustomerTotals(): streams_sql.STREAM_CUSTOMER_TOTALS,
         views.CategoryMargin(house_labeller(tables)): streams_sql.STREAM_CATEGORY_MARGIN,
@@ -79,7 +89,10 @@ def test_live_views_survive_batch_cuts_stops_and_compaction(spark, odd_tables, s
 def test_a_late_sale_joins_two_visits(spark, store, tmp_path):
     def visits_after(*times):
         moments = {time: sale(0, time)[1] for time in times}
-        events = [(hash(t), t, at, "sale", at, "Shop", "Cake", "Ann", 1) for t, at in moments.items()]
+        events = [
+            (at.minute, time, at, "sale", at, "Shop", "Cake", "Ann", 1)
+            for time, at in moments.items()
+        ]
         land(tmp_path / "feed", TRADE_EVENTS, events)
         feed = arriving_events(spark, str(tmp_path / "feed"))
         keep_current(feed, store, [views.ShoppingVisits()]).awaitTermination()
@@ -92,7 +105,9 @@ def test_a_late_sale_joins_two_visits(spark, store, tmp_path):
     assert visits_after("2025-02-01 00:44") == [("23:45", "00:44", 4)]
 
 
-def test_streamed_mail_is_loaded_once_from_its_first_copy_to_arrive(spark, odd_tables, store, tmp_path, monkeypatch):
+def test_streamed_mail_is_loaded_once_from_its_first_copy_to_arrive(
+    spark, odd_tables, store, tmp_path, monkeypatch
+):
     inbox = tmp_path / "inbox.parquet"
     files = table_rows(odd_tables, "mail_files")
     files.sort(key=lambda file: (file.file_mtime, file.file_path.split("/")))
@@ -117,7 +132,7 @@ def test_streamed_mail_is_loaded_once_from_its_first_copy_to_arrive(spark, odd_t
     assert bag(loaded.read(CUSTOMERS)) == bag(recompute_totals(store).read(CUSTOMERS))
 
 
-def test_a_folder_stream_takes_very_old_files_and_knows_what_batch_loads_stored(spark, store, tmp_path):
+def test_a_folder_stream_takes_very_old_files_and_knows_of_batch_loads(spark, store, tmp_path):
     inbox, loader = tmp_path / "in box" / "deep", MailLoader(store)
     inbox.mkdir(parents=True)
     (inbox / "a.mail").write_bytes(sale_mail(1, amount=1))

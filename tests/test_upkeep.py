@@ -96,7 +96,8 @@ def test_ledger_updates_apply_in_order_and_rejected_ones_are_set_aside(spark, st
 
 
 def test_the_audit_finds_missing_values_and_repeated_keys(spark):
-    sales = [sale(1, NOON), sale(1, NOON), sale(2, None, item=None, amount=-1), sale(3, NOON, amount=None)]
+    sales = [sale(1, NOON), sale(1, NOON)]
+    sales += [sale(2, None, item=None, amount=-1), sale(3, NOON, amount=None)]
     entries = [(1, None, "a", 0, NOON, 1, None), (2, None, "a", None, NOON, 2, None)]
     sales = frame(spark, SALES.columns, sales)
     violations = constraint_violations(
