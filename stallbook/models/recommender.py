@@ -8,7 +8,7 @@ share of a circle's purchases times the customer's tie to that circle, at best o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.frames import union_all
+from stallbook.operators.frames import fan_out, union_all
 from stallbook.operators.ordering import descending, top, with_running_totals
 from stallbook.sources.scratch import materialize
 
@@ -37,6 +37,7 @@ def recommend_items(sales: DataFrame, count: int = 10) -> DataFrame:
     wanted = (
         _ties(owned)
         .withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_PAGE))))
+        .transform(fan_out, "customer_id", "page")
         .withColumn("rank", F.explode(F.sequence(page, F.least(page + _RANKS_PER_PAGE - 1, depth))))
     )
     scored = (

@@ -19,7 +19,7 @@ from stallbook.sources.scratch import materialize, materialize_measured
 BASKET = ["customer_id", "vendor", "day"]
 
 # Only baskets of up to this many sales are gathered into lists and have their pairs spelled out.
-LARGE_BASKET = 64
+LARGE_BASKET = 256
 
 
 def items_bought_together(

@@ -8,7 +8,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.sources.scratch import materialize, materialize_measured
+from stallbook.operators.frames import lookup
+from stallbook.sources.scratch import materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links, measured = materialize_measured(_distinct_links(links), links=F.count("*"))
         if not measured["links"]:
             break
-        moves.append(materialize(_moves(links, seed)))
+        moves.append(_moves(links, seed))
         links = _moved(_moved(links, "a", moves[-1]), "b", moves[-1])
 
     if not moves:
@@ -48,5 +49,5 @@ def _moves(links: DataFrame, seed: int) -> DataFrame:
 
 def _moved(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their targets, where they have one."""
-    joined = rows.join(moves.toDF(name, "target"), name, "left")
+    joined = lookup(rows, moves.toDF(name, "target"), [name], "left")
     return joined.withColumn(name, F.coalesce("target", name)).select(*rows.columns)

@@ -34,6 +34,14 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
 
 
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle into the full number of partitions, for rows that cost far more than they weigh.
+
+    Adaptive execution would otherwise merge them into a few tasks by their size in bytes.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

@@ -2,16 +2,16 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.text import grams, plain_form
 from stallbook.operators.components import connected_components
-from stallbook.operators.frames import lookup, spread, with_computed, with_new_ids
+from stallbook.operators.frames import fan_out, lookup, spread, with_computed, with_new_ids
 from stallbook.operators.tiling import bucket_mates
-from stallbook.sources.scratch import materialize
+from stallbook.sources.scratch import materialize, materialize_measured
 
-HASHES_PER_BAND = 8
+MIN_BAND_WIDTH = 6
 
 
 def similar_item_names(
@@ -25,13 +25,18 @@ def similar_item_names(
     """
     if not 0 < threshold < 1 or not 0 < recall < 1:
         raise ValueError("The threshold and the recall must lie between 0 and 1.")
-    bands = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**HASHES_PER_BAND)))
 
     names = with_new_ids(sales.select("item").distinct(), "name_id", ["item"], above=0)
     hashed = F.transform(grams(F.lower("item"), 3), lambda gram: F.xxhash64(gram))
-    names = materialize(names.withColumn("grams", hashed))
-    buckets = materialize(_band_buckets(spread(names, "name_id"), bands))
-    candidates = bucket_mates(buckets, ["bucket"], "name_id").distinct()
+    names, measured = materialize_measured(names.withColumn("grams", hashed), names=F.count("*"))
+
+    # Wider bands for more names keep chance meetings from growing with the square of their number.
+    width = max(MIN_BAND_WIDTH, measured["names"].bit_length() // 2)
+    bands = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**width)))
+    buckets = materialize(_band_buckets(spread(names, "name_id"), bands, width))
+    mates = bucket_mates(buckets, ["bucket"], "name").where(_could_reach(threshold))
+    candidates = mates.select("low.name_id", "high.name_id").toDF("low", "high")
+    candidates = fan_out(candidates, "low", "high").distinct()
 
     for side in ("low", "high"):
         candidates = candidates.join(names.toDF(f"{side}_item", side, f"{side}_grams"), side)
@@ -66,13 +71,29 @@ def item_name_families(sales: DataFrame) -> DataFrame:
     return lookup(members, families, ["family"]).drop("family")
 
 
-def _band_buckets(names: DataFrame, bands: int) -> DataFrame:
-    """One ``bucket`` per name and band, made of that band's minimum gram hashes."""
+def _band_buckets(names: DataFrame, bands: int, width: int) -> DataFrame:
+    """One ``bucket`` per ``name`` and band, made of that band's minimum gram hashes."""
     banded = names.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
     banded = banded.withColumn("gram", F.explode("grams"))
-    minima = (F.min(F.xxhash64("gram", "band", F.lit(n))) for n in range(HASHES_PER_BAND))
-    buckets = banded.groupBy("name_id", "band").agg(F.xxhash64(*minima).alias("bucket"))
-    return buckets.drop("band")
+    minima = (F.min(F.xxhash64("gram", "band", F.lit(seed))) for seed in range(width))
+    parity = F.bit_xor(F.expr("shiftleft(1L, int(gram & 63))"))
+    name = F.struct("name_id", F.count("*").alias("size"), parity.alias("parity"))
+    buckets = banded.groupBy("name_id", "band")
+    buckets = buckets.agg(F.xxhash64(*minima).alias("bucket"), name.alias("name"))
+    return buckets.select("bucket", "name")
+
+
+def _could_reach(threshold: float) -> Column:
+    """A cheap test that no similar pair fails.
+
+    Each gram flips one bit of a name's parity, so two names differ in at least as many grams as
+    their parities differ in bits, and as their sizes differ.
+    """
+    low, high = F.col("low"), F.col("high")
+    bits_apart = F.bit_count(low["parity"].bitwiseXOR(high["parity"]))
+    apart = F.greatest(bits_apart, F.abs(low["size"] - high["size"]))
+    sizes = low["size"] + high["size"]
+    return (sizes - apart) / (sizes + apart) >= threshold
 
 
 def _one_edit_links(spellings: DataFrame) -> DataFrame:
@@ -113,4 +134,4 @@ def _editable_halves(spellings: DataFrame) -> DataFrame:
         .withColumn("intact", F.xxhash64("length", "first", "intact"))
     )
     shared = halves.groupBy("intact").count().where(F.col("count") > 1)
-    return lookup(halves, shared, ["intact"], "semi")
+    return fan_out(lookup(halves, shared, ["intact"], "semi"), "name_id")

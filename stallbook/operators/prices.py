@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_number
-from stallbook.operators.frames import union_all
+from stallbook.operators.frames import lookup, union_all
 from stallbook.operators.ordering import with_running_max, with_running_totals
 from stallbook.sources.scratch import materialize
 
@@ -20,9 +20,10 @@ def resale_margin(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     at equal times, and the latest purchase is carried forward. No sale meets a second purchase.
     """
     bought = F.struct("sale_date", "id", "amount").alias("purchase")
+    resold = lookup(sales, purchases.select("item").distinct(), ["item"], "semi")
     timeline = union_all(
         [
-            sales.select("item", "sale_date", "id", "amount", F.lit(True).alias("sold")),
+            resold.select("item", "sale_date", "id", "amount", F.lit(True).alias("sold")),
             purchases.select("item", "sale_date", "id", bought, F.lit(False).alias("sold")),
         ]
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.frames import fan_out
 from stallbook.sources.scratch import materialize
 
 TILE_SIZE = 256
@@ -22,10 +23,8 @@ def bucket_mates(members: DataFrame, bucket: Sequence[str], member: str) -> Data
 
     own_tile = F.pmod(F.xxhash64(member), "tiles").alias("tile")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
-    # The output is far larger than the input, so input size must not decide the task count.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     low, high = (
-        members.select(*bucket, tile, F.col(member).alias(name)).repartition(tasks, *bucket, "tile")
+        fan_out(members.select(*bucket, tile, F.col(member).alias(name)), *bucket, "tile")
         for name, tile in (("low", own_tile), ("high", every_tile))
     )
     mates = low.hint("shuffle_hash").join(high, [*bucket, "tile"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.numbers import sum_or_zero
 from stallbook.functions.text import path_order
-from stallbook.operators.frames import lookup, union_all
+from stallbook.operators.frames import union_all
 from stallbook.operators.mail import parse_mails, with_mail_id
 from stallbook.schemas import PURCHASE, SALE
 from stallbook.sources.scratch import materialize
@@ -60,14 +60,13 @@ def reparsable(ledger: DataFrame, sales: DataFrame, purchases: DataFrame) -> Dat
 
     Should several ledger rows link to one fact, only the oldest may keep its id.
     """
-    links = materialize(_incomplete_links(ledger, sales, purchases).drop("mail_id"))
-    owners = links.groupBy("kind", "fact_id").agg(F.min("id").alias("owner"))
-    owned = F.when(F.col("id") == F.col("owner"), F.col("fact_id"))
+    links = _incomplete_links(ledger, sales, purchases)
+    owners = links.groupBy("kind", "fact_id").agg(F.min_by("file_path", "id").alias("file_path"))
     kept = [
-        F.max(F.when(F.col("kind") == kind, owned)).alias(f"{kind}_id")
+        F.max(F.when(F.col("kind") == kind, F.col("fact_id"))).alias(f"{kind}_id")
         for kind in (SALE, PURCHASE)
     ]
-    paths = lookup(links, owners, ["kind", "fact_id"]).groupBy("file_path")
+    paths = union_all([links.select("file_path"), owners]).groupBy("file_path")
     return paths.agg(F.struct(*kept).alias("reparse"))
 
 

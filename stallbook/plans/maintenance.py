@@ -44,11 +44,14 @@ def adopt(store: Store, paths: dict[Table, str]) -> Snapshot:
     return empty.commit(*changes)
 
 
-def recompute_totals(store: Store) -> Snapshot:
-    """Rewrite the customer table with totals summed afresh from the stored sales."""
+def recompute_totals(
+    store: Store, customers: DataFrame | None = None, sales: DataFrame | None = None
+) -> Snapshot:
+    """Rewrite the customer table with totals summed afresh, by default from the store's own."""
     before = store.snapshot()
-    totals = customer_totals(before.read(CUSTOMERS), before.read(SALES))
-    return before.commit(replace(CUSTOMERS, totals))
+    customers = before.read(CUSTOMERS) if customers is None else customers
+    sales = before.read(SALES) if sales is None else sales
+    return before.commit(replace(CUSTOMERS, customer_totals(customers, sales)))
 
 
 def backfill_labels(store: Store, rules: Rules) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from stallbook.operators import customers
 from stallbook.plans.event_load import register_buyers
+from stallbook.plans.maintenance import recompute_totals
 from stallbook.queries.settings import AS_OF, new_store
-from stallbook.schemas import CUSTOMERS, SALES
+from stallbook.schemas import CUSTOMERS
 from stallbook.sources.tables import TableFolder
 
 
@@ -22,7 +23,8 @@ def customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Write the customer table with totals summed from the stored sales, and return it."""
-    return new_store(TableFolder(spark, folder), CUSTOMERS, SALES).read(CUSTOMERS)
+    tables = TableFolder(spark, folder)
+    return recompute_totals(new_store(tables), tables.customers, tables.sales).read(CUSTOMERS)
 
 
 def customer_kpis(spark: SparkSession, folder: str) -> DataFrame:

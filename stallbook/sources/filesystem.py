@@ -15,7 +15,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -47,7 +47,7 @@ class Location:
 
     def write_joined(self, pieces: Iterable[Location]) -> None:
         """Make this file the concatenation of ``pieces``, streaming through a fixed buffer."""
-        copy = self._spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
         with closing(self._system.create(self._path, True)) as target:
             for piece in pieces:
                 with closing(piece._system.open(piece._path)) as source:
