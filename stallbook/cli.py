@@ -3,10 +3,12 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook import schemas
+from stallbook.operators import customers, quality, revenue
 from stallbook.operators.default_rules import DEFAULT_RULES
 from stallbook.operators.filters import Period
 from stallbook.operators.labelling import Labeller
@@ -33,6 +35,16 @@ _INBOX_HELP = "a .mail file, a folder tree or a packed .parquet table"
 _SHEETS_HELP = "CSV files, folders of them or packed .parquet tables"
 _SHOWN_ROWS = 50
 
+# Each overview's operator, and the tables that it takes.
+_OVERVIEWS = {
+    "customer-kpis": (customers.customer_kpis, schemas.CUSTOMERS, schemas.SALES),
+    "category-revenue": (partial(revenue.revenue_by_label, label="category"), schemas.SALES),
+    "profession-revenue": (partial(revenue.revenue_by_label, label="profession"), schemas.SALES),
+    "yearly-totals": (revenue.yearly_totals, schemas.SALES),
+    "yearly-credits": (revenue.yearly_credits, schemas.SALES, schemas.PURCHASES),
+    "invalid-sales": (quality.invalid_sales, schemas.SALES),
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command in ``argv``, in ``spark`` or in a new session."""
@@ -140,8 +152,14 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite each table into one folder, for cheaper reads."""
-    maintenance.compact(Store(spark, args.store))
+    """Merge each table's folders, for cheaper reads."""
+    maintenance.compact(Store(spark, args.store), full=args.full)
+
+
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Show one of the all-time overviews of the store."""
+    operator, *tables = _OVERVIEWS[args.name]
+    _deliver(operator(*map(Store(spark, args.store).snapshot().read, tables)), args.out)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -233,6 +251,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=sorted(ready_made()), metavar="NAME")
     query.add_argument("folder")
 
+    command("show", _show, store, result).add_argument("name", choices=_OVERVIEWS)
     command("sql", _sql, store, result).add_argument("statement")
     command("load-events", _load_events, store, labels).add_argument("events")
     command("stream-mail", _stream_mail, store, labels, zone, stream).add_argument("inbox")
@@ -242,5 +261,5 @@ def _parser() -> ArgumentParser:
     command("backfill", _backfill, store, labels)
     command("recount", _recount, store)
     command("audit", _audit, store)
-    command("compact", _compact, store)
+    command("compact", _compact, store).add_argument("--full", action="store_true")
     return parser

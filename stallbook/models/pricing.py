@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +83,8 @@ class PriceModel:
             (F.col("prediction") + F.zeroifnull(own)).alias("level"),
         )
         drift = self.yearly_drift * _years_from(self.as_of)
-        predicted = F.exp(F.col("level") + F.zeroifnull("markup") + drift)
+        # Six places hide the order in which sums were taken, so reruns give the same prices.
+        predicted = F.exp(F.round(F.col("level") + F.zeroifnull("markup") + drift, 6))
         priced = sales.join(materialize(levels), "item").join(self.shops, "vendor", "left")
         return priced.select(*sales.columns, "new_item", predicted.alias("predicted"))
 
@@ -105,8 +106,10 @@ def _with_words(items: DataFrame) -> DataFrame:
 
 
 def _fit_words(items: DataFrame) -> PipelineModel:
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        LinearRegression(labelCol="level", weightCol="weight", regParam=1e-3, solver="normal"),
-    ]
-    return Pipeline(stages=stages).fit(_with_words(items).withColumn("weight", F.log1p("sold")))
+    """A ridge regression on the commonest words. Ties go by spelling, so reruns agree."""
+    items = _with_words(items).withColumn("weight", F.log1p("sold"))
+    counts = items.select(F.explode("words").alias("word")).groupBy("word").count()
+    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    ridge = LinearRegression(labelCol="level", weightCol="weight", regParam=1e-3, solver="normal")
+    return Pipeline(stages=[encoder, ridge]).fit(items)

@@ -51,8 +51,10 @@ def _fitted_probability(examples: DataFrame) -> Column:
     """The fitted model as a plain expression over ``features``, which stays in generated code."""
     vectors = examples.withColumn("features", array_to_vector("features"))
     model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=30).fit(vectors)
-    terms = (F.col("features")[n] * float(weight) for n, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
+    # Five places hide the order in which sums were taken, so reruns give the same chances.
+    *weights, intercept = (round(float(w), 5) for w in (*model.coefficients, model.intercept))
+    terms = (F.col("features")[place] * weight for place, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-sum(terms, intercept)))
 
 
 def _profiles(shopping_days: DataFrame) -> DataFrame:

@@ -35,8 +35,8 @@ def suggest_rules(
     trials = RuleTable(candidates).with_each_match(offers).drop("kind")
     trials = materialize(trials.join(candidates, "priority").where(reached))
 
-    judged = F.isnull("rule.category") & F.isnotnull("label")
-    agrees = judged & (F.col("label") == F.col("category"))
+    is_example = F.isnull("rule.category") & F.isnotnull("label")
+    agrees = is_example & (F.col("label") == F.col("category"))
     same_labels = (F.col("rule.category") == F.col("category")) & F.equal_null(
         "rule.profession", "profession"
     )
@@ -44,7 +44,7 @@ def suggest_rules(
         trials.groupBy("priority")
         .agg(
             _sales_where(agrees).alias("support"),
-            F.try_divide(_sales_where(agrees), _sales_where(judged)).alias("precision"),
+            F.try_divide(_sales_where(agrees), _sales_where(is_example)).alias("precision"),
             F.bool_and(F.isnull("rule.category") | same_labels).alias("harmless"),
         )
         .where(F.col("harmless") & (F.col("precision") >= min_precision))

@@ -34,6 +34,7 @@ def customer_segments(sales: DataFrame, as_of: date, count: int = 6, seed: int =
 
     clustered = model.transform(points)
     spend = clustered.groupBy("prediction").agg(F.avg("credits").alias("spend"))
+    # One row per segment, so at most ``count``.
     numbers = F.broadcast(numbered(spend, ["spend", "prediction"]))
     segment = F.col("position").alias("segment")
     return clustered.join(numbers, "prediction").select(*customers.columns, segment)

@@ -1,103 +1,39 @@
-"""What is bought together.
-
-A basket is the set of different items that one customer bought from one shop on one day.
-"""
+"""Baskets: the different items that one customer bought from one shop on one day."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.numbers import sum_or_zero
-from stallbook.operators.frames import lookup, spread, union_all
-from stallbook.operators.ordering import descending, top
-from stallbook.operators.tiling import bucket_mates
 from stallbook.sources.scratch import materialize, materialize_measured
 
 BASKET = ["customer_id", "vendor", "day"]
 
-# Only baskets of up to this many sales are gathered into lists and have their pairs spelled out.
+# Only baskets of up to this many sales are gathered into lists.
 LARGE_BASKET = 256
 
 
-def items_bought_together(
-    sales: DataFrame, companions: int = 5, large_basket: int = LARGE_BASKET
-) -> DataFrame:
-    """Each item's most frequent companions, from two shared baskets on. All counts are exact."""
-    baskets = _Baskets.of(sales, large_basket)
-    pairs = _heads_and_tails(baskets.small).withColumn("companion", F.explode("rest"))
-    pairs = _both_ways(pairs.groupBy("item", "companion").agg(F.sum("count").alias("together")))
-    if baskets.large is not None:
-        pairs = _with_large_baskets(materialize(pairs), baskets.large, companions)
-
-    repeated = pairs.where(F.col("together") > 1)
-    best = top(repeated, companions, descending("together", then="companion"), per=["item"])
-    for side in ("item", "companion"):
-        best = lookup(best, baskets.per_item().toDF(side, f"{side}_baskets"), [side])
-    confidence = F.col("together") / F.col("item_baskets")
-    lift = confidence / (F.col("companion_baskets") / baskets.total)
-    best = best.withColumns({"confidence": confidence, "lift": lift})
-    return best.select("item", "position", "companion", "together", "confidence", "lift")
-
-
-def frequent_bundles(sales: DataFrame, min_baskets: int = 3, one_in: int = 5000) -> DataFrame:
-    """Sets of two or more items found in ``min_baskets`` baskets and one in ``one_in`` of all.
-
-    Bundles grow by one item per pass, and only by items that proved frequent beside the same
-    stem. Large baskets are first cut down to frequent items, of which there can be no more than
-    ``one_in`` times the mean basket size, however many sales there are.
-    """
-    baskets = _Baskets.of(sales, LARGE_BASKET)
-    needed = max(min_baskets, -(-baskets.total // one_in))
-    common = materialize(baskets.per_item().where(F.col("count") >= needed))
-    contents = baskets.small
-    if baskets.large is not None:
-        cut_down = materialize(_contents(baskets.large.join(common, "item", "semi")))
-        contents = contents.unionByName(spread(cut_down, "items"))
-
-    stems = _heads_and_tails(contents).join(common, "item", "semi")
-    stems = stems.withColumn("bundle", F.array("item"))
-    levels = []
-    while True:
-        grown = stems.select("bundle", F.explode("rest").alias("item"), "rest", "count")
-        if not levels:
-            grown = grown.join(common, "item", "semi")
-        level, measured = materialize_measured(
-            _frequent_level(grown, needed), can_grow=F.bool_or(F.size("followers") > 0)
-        )
-        levels.append(level)
-        if not measured["can_grow"]:
-            break
-        stems = grown.join(level.where(F.size("followers") > 0), ["bundle", "item"]).select(
-            F.array_append("bundle", F.col("item")).alias("bundle"),
-            F.array_intersect("followers", "rest").alias("rest"),
-            "count",
-        )
-
-    return union_all(levels).select(
-        F.concat_ws(" + ", "bundle", "item").alias("bundle"),
-        (F.size("bundle") + 1).alias("size"),
-        "baskets",
-        (F.col("baskets") / baskets.total).alias("support"),
-    )
-
-
 @dataclass(frozen=True)
-class _Baskets:
-    """All ``total`` baskets: ``small`` ones as item lists, ``large`` ones as a row per item."""
+class Baskets:
+    """All ``total`` baskets, in two forms.
+
+    ``small`` holds the usual ones as :func:`item_lists`. ``large`` holds the others with one row
+    per basket and item, so that none has to fit into a task; it is None if there are none.
+    """
 
     small: DataFrame
     large: DataFrame | None
     total: int
 
     @classmethod
-    def of(cls, sales: DataFrame, large_basket: int) -> _Baskets:
+    def of(cls, sales: DataFrame, large_basket: int = LARGE_BASKET) -> Baskets:
         sales = sales.withColumn("day", F.to_date("sale_date")).select(*BASKET, "item")
         crowded = sales.groupBy(*BASKET).count().where(F.col("count") > large_basket)
         crowded, large = materialize_measured(crowded, baskets=F.count("*"))
-        lists = _contents(sales.join(crowded, BASKET, "anti"))
+        lists = item_lists(sales.join(crowded, BASKET, "anti") if large["baskets"] else sales)
         lists, small = materialize_measured(lists, baskets=sum_or_zero("count"))
         members = sales.join(crowded, BASKET, "semi").distinct()
         members = materialize(members) if large["baskets"] else None
@@ -105,100 +41,20 @@ class _Baskets:
 
     def per_item(self) -> DataFrame:
         """The ``count`` of baskets that hold each ``item``."""
-        holdings = [self.small.select(F.explode("items").alias("item"), "count")]
+        held = self.small.select(F.explode("items").alias("item"), "count")
         if self.large is not None:
-            holdings.append(self.large.select("item", F.lit(1).alias("count")))
-        return union_all(holdings).groupBy("item").agg(F.sum("count").alias("count"))
+            held = held.unionByName(self.large.select("item", F.lit(1).alias("count")))
+        return held.groupBy("item").agg(F.sum("count").alias("count"))
 
 
-def _contents(members: DataFrame) -> DataFrame:
+def item_lists(members: DataFrame) -> DataFrame:
     """Each different sorted list of ``items``, and the ``count`` of its baskets."""
     baskets = members.groupBy(*BASKET).agg(F.sort_array(F.collect_set("item")).alias("items"))
     return baskets.groupBy("items").count()
 
 
-def _heads_and_tails(contents: DataFrame) -> DataFrame:
-    """Each ``item`` of a list with the ``rest`` that follows it."""
-    heads = contents.select("items", "count", F.posexplode("items").alias("place", "item"))
+def heads_and_tails(lists: DataFrame) -> DataFrame:
+    """Each ``item`` of a list with the ``rest`` that follows it, and the list's ``count``."""
+    heads = lists.select("items", "count", F.posexplode("items").alias("place", "item"))
     rest = F.slice("items", F.col("place") + 2, F.size("items"))
     return heads.select("item", rest.alias("rest"), "count")
-
-
-def _frequent_level(grown: DataFrame, needed: int) -> DataFrame:
-    """The frequent extensions of each stem, each with the later ones that may follow it."""
-    later = Window.partitionBy("bundle").orderBy(F.desc("item"))
-    followers = F.collect_list("item").over(later.rowsBetween(Window.unboundedPreceding, -1))
-    counted = grown.groupBy("bundle", "item").agg(F.sum("count").alias("baskets"))
-    return counted.where(F.col("baskets") >= needed).withColumn("followers", followers)
-
-
-def _listed_pairs(members: DataFrame) -> DataFrame:
-    """``together`` for each ``item`` and ``companion``, from baskets of bounded size."""
-    pairs = _heads_and_tails(_contents(members)).withColumn("companion", F.explode("rest"))
-    return _both_ways(pairs.groupBy("item", "companion").agg(F.sum("count").alias("together")))
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    first, second, count = pairs.columns
-    return pairs.select(F.stack(F.lit(2), first, second, second, first).alias(first, second), count)
-
-
-def _with_large_baskets(pairs: DataFrame, members: DataFrame, companions: int) -> DataFrame:
-    """Count large baskets into ``pairs``, and add the pairs they alone can lift into a list.
-
-    Items that lie in exactly the same large baskets form a clan, known by a 128-bit fingerprint.
-    Baskets are counted per two clans, so one basket with a million items costs one row. Pairs
-    without a small basket rank by that count and then by name, so for them only the first few
-    names of each clan can ever be listed.
-    """
-    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), *BASKET))) for seed in range(2))
-    clans = materialize(members.groupBy("item").agg(F.concat_ws("-", *halves).alias("clan")))
-    present = materialize(members.join(clans, "item").select(*BASKET, "clan").distinct())
-    other_clans = clans.toDF("companion", "other_clan")
-    of_clans = materialize(pairs.join(clans, "item").join(other_clans, "companion"))
-    shared = materialize(_shared_baskets(present, of_clans))
-    counted = of_clans.join(shared, ["clan", "other_clan"])
-    counted = counted.withColumn("together", F.col("together") + F.col("shared"))
-
-    # One more than is listed, because an item is no companion of its own.
-    first_names = top(other_clans, companions + 1, ["companion"], per=["other_clan"])
-    offers = lookup(shared.where(F.col("shared") > 1), first_names, ["other_clan"])
-    offers = offers.select("clan", "companion", "shared")
-    best_offers = top(offers, companions + 1, descending("shared", then="companion"), per=["clan"])
-    lifted = (
-        clans.join(materialize(best_offers), "clan")
-        .where(F.col("item") != F.col("companion"))
-        .withColumn("together", F.col("shared"))
-    )
-    candidates = union_all(rows.select(*pairs.columns) for rows in (pairs, counted, lifted))
-    return candidates.groupBy("item", "companion").agg(F.max("together").alias("together"))
-
-
-def _shared_baskets(present: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The baskets ``shared`` by ``clan`` and ``other_clan``, if over one or the pair is wanted.
-
-    Two clans with two baskets in common also meet in one that is neither's largest. So a clan is
-    never paired in its largest basket, and the largest of all yields no pairs at all. What this
-    misses is at most the smaller of the two clans' largest baskets, which one lookup settles.
-    """
-    sized = lookup(present, present.groupBy(*BASKET).count(), BASKET)
-    sized = materialize(sized.select("clan", F.struct("count", *BASKET).alias("basket")))
-    largest = materialize(sized.groupBy("clan").agg(F.max("basket").alias("basket")))
-    met = bucket_mates(sized.join(largest, ["clan", "basket"], "anti"), ["basket"], "clan")
-
-    ends = ("clan", "other_clan")
-    asked = wanted.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-    pairs = union_all([met.withColumn("met", F.lit(1)), asked.where("low != high")])
-    pairs = pairs.groupBy("low", "high").agg(F.count("met").alias("met"))
-    for side in ("low", "high"):
-        pairs = pairs.join(largest.toDF(side, f"{side}_largest"), side)
-    visitor = F.when(F.col("low_largest") < F.col("high_largest"), F.col("high"))
-    across = (
-        pairs.withColumn("clan", visitor.otherwise(F.col("low")))
-        .withColumn("basket", F.least("low_largest", "high_largest"))
-        .join(sized.withColumn("found", F.lit(1)), ["clan", "basket"], "left")
-        .select("low", "high", (F.col("met") + F.zeroifnull("found")).alias("shared"))
-        .transform(_both_ways)
-    )
-    within = present.groupBy("clan").count().select("clan", "clan", "count")
-    return across.union(within).toDF(*ends, "shared")

@@ -83,6 +83,25 @@ def unlabelled_items(facts: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def label_conflicts(facts: DataFrame, rules: Rules) -> DataFrame:
+    """Stored categories that the rules contradict, per rule. A backfill never touches these."""
+    offers = rules.with_first_match(_offers(facts.dropna(subset="category"), "category"))
+    return (
+        offers.where(F.col("category") != F.col("rule.category"))
+        .groupBy(
+            "kind",
+            F.col("rule.priority").alias("priority"),
+            F.col("rule.category").alias("rule_category"),
+            F.col("category").alias("stored_category"),
+        )
+        .agg(
+            F.sum("facts").alias("facts"),
+            F.sum("credits").alias("credits"),
+            F.min("item").alias("example"),
+        )
+    )
+
+
 def rule_coverage(facts: DataFrame, rule_table: DataFrame) -> DataFrame:
     """How many facts each rule matches and wins, and whether it is unused or shadowed."""
     rules = rules_from_table(rule_table)
@@ -101,9 +120,9 @@ def rule_coverage(facts: DataFrame, rule_table: DataFrame) -> DataFrame:
     )
 
 
-def _offers(facts: DataFrame) -> DataFrame:
+def _offers(facts: DataFrame, *further: str) -> DataFrame:
     """Totals per vendor and item, so that rules run once per name rather than once per fact."""
-    return facts.groupBy("kind", "vendor", "item").agg(
+    return facts.groupBy("kind", "vendor", "item", *further).agg(
         F.count("*").alias("facts"),
         F.sum("amount").alias("credits"),
         F.max("sale_date").alias("last_seen"),

@@ -10,7 +10,7 @@ from stallbook.operators.ordering import top
 from stallbook.sources.scratch import materialize
 
 
-def judge_updates(ledger: DataFrame, updates: DataFrame) -> DataFrame:
+def check_updates(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     """Add ``reason`` to each update that applying them in ``update_id`` order would reject.
 
     - "link_count": it doesn't set exactly one of ``sale_id`` and ``purchase_id``.
@@ -38,11 +38,11 @@ def judge_updates(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     )
     other_kind = (is_sale & F.col("links.purchase")) | (is_purchase & F.col("links.sale"))
     reason = F.coalesce("reason", F.when(other_kind, "other_kind"))
-    judged = lookup(screened, kinds, ["file_path"], "left")
-    return judged.select(*updates.columns, reason.alias("reason"))
+    checked = lookup(screened, kinds, ["file_path"], "left")
+    return checked.select(*updates.columns, reason.alias("reason"))
 
 
-def updated_entries(ledger: DataFrame, judged: DataFrame, last_id: int) -> DataFrame:
+def updated_entries(ledger: DataFrame, checked: DataFrame, last_id: int) -> DataFrame:
     """The ledger rows that accepted updates change or create, and how many were ``applied``.
 
     The latest non-null mail id and link win. New rows get ids above ``last_id``.
@@ -53,7 +53,7 @@ def updated_entries(ledger: DataFrame, judged: DataFrame, last_id: int) -> DataF
         return F.max_by(name, F.when(F.isnotnull(name), F.col("update_id")))
 
     changes = (
-        judged.where(F.isnull("reason"))
+        checked.where(F.isnull("reason"))
         .groupBy("file_path")
         .agg(
             *(latest(name).alias(name) for name in (*kept_if_null, "file_mtime")),

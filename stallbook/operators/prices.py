@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_number
+from stallbook.functions.numbers import rounded_mean
 from stallbook.operators.frames import lookup, union_all
 from stallbook.operators.ordering import with_running_max, with_running_totals
 from stallbook.sources.scratch import materialize
@@ -40,6 +41,29 @@ def resale_margin(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def cheapest_suppliers(purchases: DataFrame, min_purchases: int = 2) -> DataFrame:
+    """Per item with several sellers, the one with the lowest mean price, and the ``saving``.
+
+    That is what buying everything at that price would have saved. A seller needs
+    ``min_purchases``, so that one bargain doesn't count. Amounts of 0 or less are no prices.
+    """
+    bought, spent = F.col("purchases"), F.col("spent")
+    sellers = purchases.where(F.col("amount") > 0).groupBy("item", "vendor")
+    sellers = sellers.agg(F.count("*").alias("purchases"), F.sum("amount").alias("spent"))
+    offer = F.struct(rounded_mean(spent, bought).alias("best_price"), "vendor")
+    items = sellers.groupBy("item").agg(
+        F.count("*").alias("sellers"),
+        F.sum(bought).alias("purchases"),
+        F.sum(spent).alias("spent"),
+        F.min(F.when(bought >= min_purchases, offer)).alias("best"),
+    )
+    return (
+        items.select("item", "sellers", "purchases", "spent", "best.vendor", "best.best_price")
+        .withColumn("saving", spent - bought * F.col("best_price"))
+        .where((F.col("sellers") > 1) & (F.col("saving") > 0))
+    )
+
+
 def price_outliers(sales: DataFrame, factor: int = 5, min_sales: int = 5) -> DataFrame:
     """Sales at ``factor`` times, or a ``factor``-th of, their item's exact median in that year."""
     group = ["item", "year"]

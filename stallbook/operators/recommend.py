@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,25 @@ def restock_items(sales: DataFrame, focus: Focus, per: Sequence[str] = ()) -> Da
     return top(items, focus.top, descending("last_sold", "sold", "credits", then="item"), per)
 
 
+def stalled_items(sales: DataFrame, focus: Focus, spans: int = 6, min_usual: int = 3) -> DataFrame:
+    """Items that a shop sold steadily but not at all of late, and has probably run out of.
+
+    The restock list can't show these, as it only sees recent sales. ``usual`` is the mean number
+    sold in each of the ``spans`` stretches of ``focus.days`` days before the recent one.
+    """
+    quiet_since = midnight(focus.as_of - timedelta(days=focus.days))
+    return (
+        recent(focus.chosen(sales), focus.as_of, focus.days * (spans + 1))
+        .groupBy("vendor", "item")
+        .agg(
+            (F.count("*") / spans).alias("usual"),
+            rounded_mean(F.sum("amount"), F.lit(spans)).alias("missed_credits"),
+            F.max("sale_date").alias("last_sold"),
+        )
+        .where((F.col("last_sold") < quiet_since) & (F.col("usual") >= min_usual))
+    )
+
+
 def hot_categories(sales: DataFrame, focus: Focus) -> DataFrame:
     """The categories with the most recent sales."""
     categories = (

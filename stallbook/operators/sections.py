@@ -159,7 +159,7 @@ def top_customers_by_orders(sales: Tally, customers: DataFrame, count: int = TOP
 def customer_summary(sales: Tally) -> DataFrame:
     """Active, new and returning customers, with repeat rate and spend per active customer.
 
-    New and returning are judged on a customer's whole history, so one customer can be both.
+    New and returning depend on a customer's whole history, so one customer can be both.
     """
     standing = [
         F.struct(

@@ -27,5 +27,5 @@ def bucket_mates(members: DataFrame, bucket: Sequence[str], member: str) -> Data
         fan_out(members.select(*bucket, tile, F.col(member).alias(name)), *bucket, "tile")
         for name, tile in (("low", own_tile), ("high", every_tile))
     )
-    mates = low.hint("shuffle_hash").join(high, [*bucket, "tile"])
+    mates = low.hint("merge").join(high, [*bucket, "tile"])
     return mates.where(F.col("low") < F.col("high")).select("low", "high")

@@ -102,10 +102,10 @@ def triage(
         .when(usable, INSERTED)
         .otherwise(FAILED)
     )
-    judged = files.join(materialize(_contested_ids(files, ledger)), "mail_id", "left")
-    judged = judged.withColumn("outcome", outcome)
+    triaged = files.join(materialize(_contested_ids(files, ledger)), "mail_id", "left")
+    triaged = triaged.withColumn("outcome", outcome)
     reason = F.coalesce("reason", F.when(F.col("outcome") == FAILED, "mail_id_taken"))
-    return judged.withColumn("reason", reason).drop("turn", "reparsed_turn", "first_turn", "taken")
+    return triaged.withColumn("reason", reason).drop("turn", "reparsed_turn", "first_turn", "taken")
 
 
 def entries_for(inbox: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -53,16 +53,16 @@ class MailLoader:
         before = self.store.snapshot()
         if not before.folders(LEDGER):
             return self.add_new(inbox)
-        judged = self._triage(self._files(inbox), before.read(LEDGER), _reparsable(before))
-        return self._commit(before, judged, reparsing=True)
+        triaged = self._triage(self._files(inbox), before.read(LEDGER), _reparsable(before))
+        return self._commit(before, triaged, reparsing=True)
 
     def reparse(self, inbox: str | DataFrame) -> MailLoad:
         """Only replace the facts that lack labels, by parsing their mails again."""
         before = self.store.snapshot()
         to_reparse = materialize(_reparsable(before))
         files = self._files(inbox).join(to_reparse, "file_path", "semi")
-        judged = self._triage(files, before.read(LEDGER), to_reparse)
-        return self._commit(before, judged, reparsing=True)
+        triaged = self._triage(files, before.read(LEDGER), to_reparse)
+        return self._commit(before, triaged, reparsing=True)
 
     def add_new(self, inbox: str | DataFrame, marks: dict | None = None) -> MailLoad:
         """Only add new mail, and commit ``marks`` with it. The stored facts aren't read."""
@@ -81,11 +81,11 @@ class MailLoader:
         return triage.triage(files, ledger, to_reparse, self.order, self.zone)
 
     def _commit(
-        self, before: Snapshot, judged: DataFrame, reparsing: bool, marks: dict | None = None
+        self, before: Snapshot, triaged: DataFrame, reparsing: bool, marks: dict | None = None
     ) -> MailLoad:
         now = self.clock()
         is_stored = F.col("outcome").isin(triage.INSERTED, triage.REPARSED)
-        trades = self.labeller.apply(judged.where(is_stored).drop("content", "reason"))
+        trades = self.labeller.apply(triaged.where(is_stored).drop("content", "reason"))
         trades = materialize(_with_ids(trades, before.last_id))
 
         entries = trades.select(
@@ -99,12 +99,12 @@ class MailLoader:
         after = before.commit(
             *book(before, trades, trades.select("entry.*") if reparsing else None),
             upsert(LEDGER, entries) if reparsing else append(LEDGER, entries),
-            *_quarantine(before, judged, trades),
-            log_entry("mail", now, triage.outcome_counts(judged)),
+            *_quarantine(before, triaged, trades),
+            log_entry("mail", now, triage.outcome_counts(triaged)),
             marks=marks,
         )
         file = ["file_path", "mail_id", "outcome"]
-        outcomes = [judged.where(~is_stored).select(*file), trades.select(*file, *TRADE)]
+        outcomes = [triaged.where(~is_stored).select(*file), trades.select(*file, *TRADE)]
         return MailLoad(after, union_all(outcomes))
 
 
@@ -127,9 +127,9 @@ def _with_ids(trades: DataFrame, last_id: int) -> DataFrame:
     )
 
 
-def _quarantine(before: Snapshot, judged: DataFrame, trades: DataFrame) -> list[Change]:
+def _quarantine(before: Snapshot, triaged: DataFrame, trades: DataFrame) -> list[Change]:
     """Set bad mails aside, and release those that were set aside before but have now loaded."""
     return [
-        upsert(MAIL_REJECTS, judged.where(F.isnotnull("reason"))),
+        upsert(MAIL_REJECTS, triaged.where(F.isnotnull("reason"))),
         delete(MAIL_REJECTS, before.read(MAIL_REJECTS).join(trades, "file_path", "semi")),
     ]

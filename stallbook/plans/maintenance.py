@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.customers import customer_totals
 from stallbook.operators.labelling import all_facts, backfilled
-from stallbook.operators.ledger import judge_updates, updated_entries
+from stallbook.operators.ledger import check_updates, updated_entries
 from stallbook.operators.quality import constraint_violations
 from stallbook.operators.rules import Rules
 from stallbook.schemas import (
@@ -69,9 +69,9 @@ def merge_ledger_updates(store: Store, updates: DataFrame) -> DataFrame:
     """Merge changes into the ledger by path, set rejected ones aside, and return the new rows."""
     before = store.snapshot()
     ledger = before.read(LEDGER)
-    judged = materialize(judge_updates(ledger, updates))
-    entries = materialize(updated_entries(ledger, judged, before.last_id))
-    before.commit(upsert(LEDGER, entries), upsert(UPDATE_REJECTS, judged.dropna(subset="reason")))
+    checked = materialize(check_updates(ledger, updates))
+    entries = materialize(updated_entries(ledger, checked, before.last_id))
+    before.commit(upsert(LEDGER, entries), upsert(UPDATE_REJECTS, checked.dropna(subset="reason")))
     return entries
 
 
@@ -83,16 +83,16 @@ def audit(
     return findings.publish({VIOLATIONS: violations}).read(VIOLATIONS)
 
 
-def compact(store: Store, *tables: Table, max_folders: int = 1) -> Snapshot:
-    """Rewrite tables that are spread over more than ``max_folders`` folders; all by default.
+def compact(store: Store, max_folders: int = 1, full: bool = False) -> Snapshot:
+    """Merge the newer folders, or with ``full`` all, of tables with over ``max_folders`` of them.
 
     No row changes, but reads get cheaper. The old folders stay for readers of older snapshots.
     """
     before = store.snapshot()
-    chosen = tables or before.tables.values()
-    scattered = [table for table in chosen if len(before.folders(table)) > max_folders]
-    if not scattered:
-        return before
-    return before.commit(
-        *(replace(table, before.read(table).hint("rebalance")) for table in scattered)
-    )
+    changes = [
+        change
+        for table in before.tables.values()
+        if len(before.folders(table)) > max_folders
+        for change in before.compaction(table, full)
+    ]
+    return before.commit(*changes) if changes else before

@@ -40,6 +40,11 @@ def restock_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.restock_items(TableFolder(spark, folder).sales, EVERYTHING, per=["vendor"])
 
 
+def stalled_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Items that a shop used to sell at least monthly, but hasn't sold for 30 days."""
+    return recommend.stalled_items(TableFolder(spark, folder).sales, EVERYTHING, min_usual=1)
+
+
 def hot_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The gear categories with the most sales in the last 30 days."""
     return recommend.hot_categories(TableFolder(spark, folder).sales, GEAR)

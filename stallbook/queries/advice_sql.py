@@ -62,6 +62,13 @@ RESTOCK_BY_VENDOR = f"""
           GROUP BY vendor, item HAVING count(*) >= 2)
     QUALIFY "position" <= 20"""
 
+STALLED_ITEMS = f"""
+    SELECT vendor, item, count(*) / 6 AS usual, {mean("sum(amount)", "6")} AS missed_credits,
+           max(sale_date) AS last_sold
+    FROM shop_sales ANTI JOIN ({LOOKBACK_FILTER}) USING (vendor, item)
+    WHERE sale_date >= DATE '2025-09-15' - 180
+    GROUP BY vendor, item HAVING count(*) >= 6"""
+
 INGEST_AND_RECOMMEND = f"""
     WITH {LOADED},
     chosen AS MATERIALIZED (

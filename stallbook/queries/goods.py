@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.operators import baskets, names, prices
+from stallbook.operators import bundles, companions, names, prices
+from stallbook.operators.baskets import Baskets
+from stallbook.operators.filters import in_period
+from stallbook.queries.settings import REPORT_PERIOD
 from stallbook.sources.tables import TableFolder
 
 
@@ -12,6 +15,11 @@ def resale_margin(spark: SparkSession, folder: str) -> DataFrame:
     return prices.resale_margin(tables.sales, tables.purchases)
 
 
+def cheapest_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each supply was cheapest over the last 12 months, and what buying there would save."""
+    return prices.cheapest_suppliers(in_period(TableFolder(spark, folder).purchases, REPORT_PERIOD))
+
+
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Sales priced far from their item's usual price."""
     return prices.price_outliers(TableFolder(spark, folder).sales)
@@ -24,12 +32,12 @@ def price_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's five most frequent companions."""
-    return baskets.items_bought_together(TableFolder(spark, folder).sales)
+    return companions.items_bought_together(Baskets.of(TableFolder(spark, folder).sales))
 
 
 def frequent_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """Sets of items that are often bought together and could be sold as kits."""
-    return baskets.frequent_bundles(TableFolder(spark, folder).sales)
+    return bundles.frequent_bundles(Baskets.of(TableFolder(spark, folder).sales))
 
 
 def similar_item_names(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The price and basket queries in DuckDB's SQL."""
 
+from stallbook.queries.shared_sql import LAST_12_MONTHS, mean
+
 RESALE_MARGIN = """
     SELECT s.id AS sale_id, p.id AS purchase_id, s.item, s.amount, p.amount AS cost,
            s.amount - p.amount AS margin, (s.sale_date::DATE - p.sale_date::DATE)::INT AS days_held
@@ -7,6 +9,18 @@ RESALE_MARGIN = """
         FROM shop_purchases QUALIFY id = max(id) OVER (PARTITION BY item, sale_date)) p
       ON p.item = s.item AND s.sale_date >= p.sale_date"""
 
+CHEAPEST_SUPPLIERS = f"""
+    WITH priced AS (FROM shop_purchases WHERE amount > 0 AND {LAST_12_MONTHS})
+    SELECT *, spent - purchases * best_price AS saving
+    FROM (SELECT item, count(DISTINCT vendor) AS sellers, count(*) AS purchases,
+                 sum(amount)::BIGINT AS spent
+          FROM priced GROUP BY item)
+    JOIN (SELECT item, vendor, {mean("sum(amount)", "count(*)")} AS best_price
+          FROM priced GROUP BY item, vendor HAVING count(*) >= 2
+          QUALIFY row_number() OVER (PARTITION BY item ORDER BY best_price, vendor) = 1)
+    USING (item)
+    WHERE sellers > 1 AND saving > 0"""
+
 PRICE_OUTLIERS = """
     SELECT id, item, amount, median_price, if(amount > median_price, 'high', 'low') AS direction
     FROM (SELECT *, year(sale_date) AS sold_in FROM shop_sales) JOIN (

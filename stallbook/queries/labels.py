@@ -51,6 +51,13 @@ def unlabelled_items(spark: SparkSession, folder: str) -> DataFrame:
     return labelling.unlabelled_items(facts, rules_from_table(tables.rules))
 
 
+def label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored categories that the current rules contradict, with the money they move."""
+    tables = TableFolder(spark, folder)
+    facts = labelling.all_facts(tables.sales, tables.purchases)
+    return labelling.label_conflicts(facts, rules_from_table(tables.rules))
+
+
 def _classified(tables: TableFolder, kind: str) -> DataFrame:
     events = delivered_once(tables.events.where(F.col("kind") == kind), "kind", "vendor", "item")
     return labelling.classified(events, rules_from_table(tables.rules))

@@ -43,3 +43,9 @@ UNLABELLED_ITEMS = f"""
            count(DISTINCT vendor) AS vendors, max(sale_date) AS last_seen
     FROM ({with_rule("facts")}) WHERE category IS NULL AND rule_category IS NULL
     GROUP BY kind, item"""
+
+LABEL_CONFLICTS = f"""
+    WITH {_FACTS}
+    SELECT kind, priority, rule_category, category AS stored_category, count(*) AS facts,
+           sum(amount)::BIGINT AS credits, min(item) AS example
+    FROM ({with_rule("facts")}) WHERE category <> rule_category GROUP BY 1, 2, 3, 4"""

@@ -51,4 +51,4 @@ def stream_shopping_visits(spark: SparkSession, folder: str) -> DataFrame:
 def _caught_up(tables: TableFolder, store: Store, view: views.LiveView) -> DataFrame:
     events = arriving_events(tables.spark, tables.path("trade_events"))
     keep_current(events, store, [view]).awaitTermination()
-    return store.read(view.tables[0])
+    return store.read(view.result)

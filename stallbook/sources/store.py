@@ -9,6 +9,7 @@ overwritten or removed; folders of a stopped job are simply never listed.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial
@@ -32,12 +33,13 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class Change:
-    """One table's share of a commit; made by the functions below."""
+    """One table's share of a commit. A replacement keeps the commits before ``since``."""
 
     table: Table
     mode: Literal["append", "upsert", "delete", "replace", "link"]
     rows: DataFrame | None = None
     path: str | None = None
+    since: int = 0
 
 
 def append(table: Table, rows: DataFrame) -> Change:
@@ -158,6 +160,31 @@ class Snapshot:
             self._frames[table.name] = self._current_rows(table)
         return self._frames[table.name]
 
+    def compaction(self, table: Table, full: bool = False) -> list[Change]:
+        """The changes that merge a table's newer folders, or with ``full`` all of them.
+
+        A commit with more rows than all later ones together is left alone. So a small load never
+        causes history to be rewritten, and a row is only rewritten when its folder has doubled.
+        """
+        entry = self._manifest["tables"][table.name]
+        sizes = Counter()
+        for part in entry["parts"]:
+            sizes[part["commit"]] += part["rows"]
+        oldest = min(sizes, default=0)
+        while not full and sizes and 2 * sizes[min(sizes)] > sizes.total():
+            del sizes[min(sizes)]
+        if len(sizes) < 2:
+            return []
+
+        since = min(sizes)
+        parts = [part for part in entry["parts"] if part["commit"] >= since]
+        newer = Snapshot(self._store, {"tables": {table.name: {**entry, "parts": parts}}})
+        merged = Change(table, "replace", newer.read(table).hint("rebalance"), since=since)
+        hidden = newer._superseding_keys(table)
+        if since == oldest or hidden is None:
+            return [merged]
+        return [merged, delete(table, hidden.select(*table.key).distinct())]
+
     def commit(self, *changes: Change, marks: dict | None = None) -> Snapshot:
         """Write the changes side by side, then make all of them visible in one step."""
         changes = [c for c in changes if c.mode != "delete" or self.folders(c.table)]
@@ -168,16 +195,17 @@ class Snapshot:
         manifest["marks"].update(marks or {})
         for change, part in zip(changes, parts):
             table = change.table
-            if change.mode == "replace" or table.name not in manifest["tables"]:
-                manifest["tables"][table.name] = {
-                    "columns": table.columns or change.rows.schema.toNullable().toDDL(),
-                    "key": table.key,
-                    "dated_by": table.dated_by,
-                    "parts": [],
-                }
+            earlier = manifest["tables"].get(table.name, {}).get("parts", [])
+            if change.mode == "replace":
+                earlier = [kept for kept in earlier if kept["commit"] < change.since]
             manifest["last_id"] = max(manifest["last_id"], part.pop("last_id"))
-            if part["rows"]:
-                manifest["tables"][table.name]["parts"].append(part)
+            part["commit"] = manifest["version"]
+            manifest["tables"][table.name] = {
+                "columns": table.columns or change.rows.schema.toNullable().toDDL(),
+                "key": table.key,
+                "dated_by": table.dated_by,
+                "parts": [*earlier, part] if part["rows"] else earlier,
+            }
         return self._store._save(manifest)
 
     def _write(self, change: Change) -> dict:
@@ -219,16 +247,20 @@ class Snapshot:
             return empty_frame(spark, _stored_columns(table))
 
         rows = union_all(parts)
-        superseding = [
+        if (later := self._superseding_keys(table)) is not None:
+            later = later.toDF(*(f"later_{name}" for name in later.columns))
+            same_key = [F.col(name) == F.col(f"later_{name}") for name in table.key]
+            rows = rows.join(later, [*same_key, F.col("commit") < F.col("later_commit")], "anti")
+        return rows.drop("commit", "attempt")
+
+    def _superseding_keys(self, table: Table) -> DataFrame | None:
+        """The keys that each ``commit`` upserted or deleted; None if there are none."""
+        scans = [
             self._scan(table, folders).select(*table.key, "commit")
             for folders in (self.folders(table, "upsert"), self.folders(table, "delete"))
             if folders
         ]
-        if superseding:
-            later = union_all(superseding).toDF(*(f"later_{c}" for c in (*table.key, "commit")))
-            same_key = [F.col(name) == F.col(f"later_{name}") for name in table.key]
-            rows = rows.join(later, [*same_key, F.col("commit") < F.col("later_commit")], "anti")
-        return rows.drop("commit", "attempt")
+        return union_all(scans) if scans else None
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self._store.spark.read.option("basePath", f"{self._store.root}/{table.name}")

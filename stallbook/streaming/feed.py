@@ -35,14 +35,12 @@ def keep_current(
             marks=marks,
         )
 
-    tables = tuple(table for view in views for table in view.tables)
     return start_stream(
-        "+".join(sorted(view.tables[0].name for view in views)),
+        "+".join(sorted(view.result.name for view in views)),
         union_all([events, copies]),
         store,
         commit,
         reduce=_first_copies_and_faults,
-        compacted=(*tables, EVENT_REJECTS),
         every=every,
     )
 

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from stallbook.operators.frames import spread
 from stallbook.operators.triage import by_arrival
 from stallbook.plans.mail_load import MailLoader
-from stallbook.schemas import CUSTOMERS, LEDGER, LOAD_LOG, MAIL_REJECTS
 from stallbook.streaming.runner import start_stream
 
 
@@ -24,6 +23,5 @@ def keep_loaded(mails: DataFrame, loader: MailLoader, every: str | None = None)
         mails,
         loader.store,
         lambda files, marks: loader.add_new(spread(files, "file_path"), marks),
-        compacted=(LEDGER, CUSTOMERS, MAIL_REJECTS, LOAD_LOG),
         every=every,
     )

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.plans.maintenance import compact
-from stallbook.schemas import Table
 from stallbook.sources.scratch import materialize, scratch_scope
 from stallbook.sources.store import Store
 
-# Tables that every batch reads are rewritten once they consist of more folders than this.
+# Each batch adds folders; a table's newer ones are merged once it has more than this.
 MAX_FOLDERS = 30
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -28,7 +27,6 @@ def start_stream(
     commit: Callable[[DataFrame, dict], object],
     *,
     reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    compacted: tuple[Table, ...] = (),
     every: str | None = None,
 ) -> StreamingQuery:
     """Pass each batch through ``reduce`` and hand it to ``commit``, with the marks to commit.
@@ -48,8 +46,7 @@ def start_stream(
             rows = materialize(reduce(batch), session=spark)
             if store.snapshot().marks.get(mark, -1) < batch_id:
                 commit(rows, {mark: batch_id})
-            if compacted:
-                compact(store, *compacted, max_folders=MAX_FOLDERS)
+            compact(store, MAX_FOLDERS)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).outputMode("update").trigger(**trigger)

@@ -41,9 +41,9 @@ VISITS = Table(
 
 
 class LiveView(Protocol):
-    """Keeps ``tables`` current; the first of them is the result."""
+    """Keeps the table ``result`` current."""
 
-    tables: tuple[Table, ...]
+    result: Table
 
     def changes(self, before: Snapshot, trades: DataFrame) -> list[Change]:
         """What a batch of newly accepted trades changes."""
@@ -52,7 +52,7 @@ class LiveView(Protocol):
 class CustomerTotals:
     """Each customer's lifetime spend, purchase count and latest sale."""
 
-    tables = (CUSTOMER_TOTALS,)
+    result = CUSTOMER_TOTALS
 
     @staticmethod
     def seed(store: Store, customers: DataFrame, sales: DataFrame) -> None:
@@ -81,7 +81,7 @@ class CategoryMargin:
     """Revenue, spend and margin per month and category. A late trade corrects its own month."""
 
     labeller: Labeller = Labeller()
-    tables = (CATEGORY_MARGIN,)
+    result = CATEGORY_MARGIN
 
     def changes(self, before: Snapshot, trades: DataFrame) -> list[Change]:
         is_sale, amount = F.col("kind") == SALE, F.col("amount")
@@ -110,7 +110,7 @@ class RestockSignals:
     tag: str | None = None
     days: int = 7
     min_sales: int = 2
-    tables = (RESTOCK_SIGNALS, DAILY_ITEM_SALES)
+    result = RESTOCK_SIGNALS
 
     def changes(self, before: Snapshot, trades: DataFrame) -> list[Change]:
         sales = _sales(trades) if self.tag is None else without_tag(_sales(trades), self.tag)
@@ -145,7 +145,7 @@ class ShoppingVisits:
     """
 
     gap_minutes: int = 30
-    tables = (VISITS,)
+    result = VISITS
 
     def changes(self, before: Snapshot, trades: DataFrame) -> list[Change]:
         visitor = ["customer", "vendor"]

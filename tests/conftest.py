@@ -53,7 +53,7 @@ def as_on_a_cluster(configure):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "store"))
+    return Store(spark, str(tmp_path / "my store 100%"))
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """The commands, end to end, on made-up mails and sheets."""
 
 import json
+import shlex
 
 import pytest
 
@@ -13,8 +14,8 @@ from tests.samples import HEADER, sale_mail
 
 @pytest.fixture
 def run(spark, capsys):
-    def run_command(line, *more):
-        main([*line.split(), *more], spark)
+    def run_command(line):
+        main(shlex.split(line), spark)
         return capsys.readouterr().out
 
     return run_command
@@ -41,11 +42,12 @@ def test_from_raw_files_to_advice_and_a_report(run, tmp_path):
 
     run(f"report {store} --out {tmp_path}/report --ytd --all")
     assert "| total revenue | 4,000 |" in (tmp_path / "report" / "all-history.md").read_text()
-    assert "|Ann |4000" in run(f"sql {store}", "SELECT name, total_spent FROM shop_customers")
+    assert "|Ann |4000" in run(f"sql {store} 'SELECT name, total_spent FROM shop_customers'")
+    assert "|1333.33" in run(f"show customer-kpis {store}")
 
 
 def test_upkeep_of_an_adopted_store(run, odd_tables, store):
-    target = f"--store {store.root}"
+    target = f"--store '{store.root}'"
     run(f"adopt {odd_tables} {target}")
     assert "link_count" in run(f"audit {target}")
     assert run(f"backfill {target} --rules {odd_tables}/label_rules.parquet") != "labelled: 0\n"
@@ -53,7 +55,7 @@ def test_upkeep_of_an_adopted_store(run, odd_tables, store):
     run(f"stream-events {odd_tables}/trade_events.parquet {target}")
     run(f"load-events {odd_tables}/trade_events.parquet {target}")
     run(f"recount {target}")
-    run(f"compact {target}")
+    run(f"compact {target} --full")
     state = store.snapshot()
     assert len(state.folders(SALES)) == 1
     in_visits = sum(visit.sales for visit in state.read(VISITS).collect())
@@ -62,9 +64,9 @@ def test_upkeep_of_an_adopted_store(run, odd_tables, store):
 
 def test_a_stream_finds_nothing_new_in_a_rebuilt_store(run, odd_tables, store):
     inbox = f"{odd_tables}/mail_files.parquet"
-    run(f"rebuild --store {store.root} --sheets {odd_tables}/csv_files.parquet --inbox {inbox}")
+    run(f"rebuild --store '{store.root}' --sheets {odd_tables}/csv_files.parquet --inbox {inbox}")
     loaded = store.read(LEDGER).count()
-    run(f"stream-mail {inbox} --store {store.root}")
+    run(f"stream-mail {inbox} --store '{store.root}'")
     assert store.read(LEDGER).count() == loaded > 0
 
 

@@ -7,7 +7,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from stallbook.operators import baskets, names, prices
+from stallbook.operators import names, prices
+from stallbook.operators.baskets import Baskets
+from stallbook.operators.bundles import frequent_bundles
+from stallbook.operators.companions import items_bought_together
 from stallbook.queries import goods, goods_sql
 from stallbook.schemas import SALES
 from stallbook.sources.tables import TableFolder
@@ -59,14 +62,14 @@ def test_companions_are_exact_whichever_baskets_count_as_large(spark, tmp_path,
     contents += [range(20, 90), range(30, 120), range(60, 100)]
     folder = write_tables(tmp_path, {"shop_sales": basket_sales(contents)})
     sales = TableFolder(spark, folder).sales
-    found = baskets.items_bought_together(sales, large_basket=large_basket)
+    found = items_bought_together(Baskets.of(sales, large_basket))
     assert bag(found) == bag(run_sql(folder, goods_sql.ITEMS_BOUGHT_TOGETHER)[1])
 
 
 def test_huge_baskets_are_counted_without_listing_their_pairs(spark):
     everything = [f"{number:05d}" for number in range(50_000)]
     sales = frame(spark, SALES.columns, basket_sales([everything, everything, ["00002", "49999"]]))
-    found = baskets.items_bought_together(sales, companions=3)
+    found = items_bought_together(Baskets.of(sales), companions=3)
     assert found.count() == 150_000
     assert sorted(listed(found.where("item = '00002'"), "position", "companion", "together")) == [
         (1, "49999", 3),
@@ -78,7 +81,7 @@ def test_huge_baskets_are_counted_without_listing_their_pairs(spark):
 def test_bundles_have_no_size_limit_and_huge_baskets_count(spark):
     kit = list("abcdefg")
     contents = [kit, kit, [*kit, *range(20_000)], ["a", "b"], ["z"]]
-    found = listed(baskets.frequent_bundles(frame(spark, SALES.columns, basket_sales(contents))))
+    found = frequent_bundles(Baskets.of(frame(spark, SALES.columns, basket_sales(contents))))
     subsets = [subset for size in range(2, 8) for subset in combinations(kit, size)]
     counts = {subset: 4 if subset == ("a", "b") else 3 for subset in subsets}
     assert bag(found) == bag((" + ".join(s), len(s), n, n / 5) for s, n in counts.items())

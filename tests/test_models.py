@@ -1,4 +1,4 @@
-"""Each model is judged on sales that it hasn't seen, and must not be swayed by them."""
+"""Each model is scored on sales that it hasn't seen, and must not be swayed by them."""
 
 from datetime import date, datetime, timedelta
 from itertools import islice
@@ -34,9 +34,9 @@ def test_suggested_categories_match_later_labels(spark, medium_tables):
     wanted = pd.concat([later, sales[sales.category.isna()]])[["vendor", "item"]].drop_duplicates()
     assert len(found) == len(wanted) == len(found.merge(wanted))
     assert found.suggested.notna().all() and found.confidence.between(0, 1).all()
-    judged = later.dropna(subset="category").merge(found)
-    right = judged.category == judged.suggested
-    assert right.mean() >= 0.9 and right[~judged.in_training].mean() >= 0.85
+    scored = later.dropna(subset="category").merge(found)
+    right = scored.category == scored.suggested
+    assert right.mean() >= 0.9 and right[~scored.in_training].mean() >= 0.85
 
 
 def test_the_forecast_beats_repeating_last_week(spark, medium_tables):

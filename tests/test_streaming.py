@@ -82,7 +82,7 @@ def test_live_views_survive_batch_cuts_stops_and_compaction(
 
     for view, statement in expected.items():
         columns, rows = run_sql(odd_tables, statement)
-        assert bag(store.read(view.tables[0]), *columns) == bag(rows)
+        assert bag(store.read(view.result), *columns) == bag(rows)
     assert bag(store.read(EVENT_REJECTS)) == bag(invalid_events(tables.events))
 
 
