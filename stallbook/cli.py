@@ -92,7 +92,7 @@ def _load_events(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the period report as tables and Markdown."""
     period = Period.choose(args.as_of, args.months, args.ytd, args.all)
-    report_on_store(Store(spark, args.store), args.out, period, extracts=args.csv)
+    report_on_store(_existing(spark, args), args.out, period, extracts=args.csv)
     print(f"{period.label} report written to {args.out}")
 
 
@@ -129,7 +129,7 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Fill missing labels of stored facts from the rules."""
-    changed = maintenance.backfill_labels(Store(spark, args.store), _labeller(spark, args).rules)
+    changed = maintenance.backfill_labels(_existing(spark, args), _labeller(spark, args).rules)
     print(f"labelled: {changed.count()}")
 
 
@@ -141,30 +141,30 @@ def _merge_ledger(spark: SparkSession, args: Namespace) -> None:
 
 def _recount(spark: SparkSession, args: Namespace) -> None:
     """Recompute every customer's totals from the stored sales."""
-    maintenance.recompute_totals(Store(spark, args.store))
+    maintenance.recompute_totals(_existing(spark, args))
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Check the store against its schema's rules."""
-    store = Store(spark, args.store)
+    store = _existing(spark, args)
     violations = maintenance.audit(*map(store.snapshot().read, schemas.CORE_TABLES), store)
     violations.groupBy("table_name", "rule").count().show(_SHOWN_ROWS, truncate=False)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge each table's folders, for cheaper reads."""
-    maintenance.compact(Store(spark, args.store), full=args.full)
+    maintenance.compact(_existing(spark, args), full=args.full)
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Show one of the all-time overviews of the store."""
     operator, *tables = _OVERVIEWS[args.name]
-    _deliver(operator(*map(Store(spark, args.store).snapshot().read, tables)), args.out)
+    _deliver(operator(*map(_existing(spark, args).snapshot().read, tables)), args.out)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL statement on the store's tables."""
-    snapshot = Store(spark, args.store).snapshot()
+    snapshot = _existing(spark, args).snapshot()
     for table in (*schemas.CORE_TABLES, *snapshot.tables.values()):
         snapshot.read(table).createOrReplaceTempView(table.name)
     _deliver(spark.sql(args.statement), args.out)
@@ -175,6 +175,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(ready_made()[args.name](spark, args.folder), args.out)
 
 
+def _existing(spark: SparkSession, args: Namespace) -> Store:
+    """The store, for commands that would make a mistyped path look like an empty shop."""
+    store = Store(spark, args.store)
+    if not store.snapshot().version:
+        raise FileNotFoundError(f"There is no store at {store.root}.")
+    return store
+
+
 def _labeller(spark: SparkSession, args: Namespace) -> Labeller:
     if not args.rules:
         return Labeller(DEFAULT_RULES, args.tag)

@@ -80,3 +80,9 @@ def test_a_missing_sheet_ends_with_a_message_and_no_change(spark, run, capsys, t
         run(f"import-sheets {tmp_path}/gone.csv --store {tmp_path}/store --import-id a")
     assert stop.value.code == 1 and "gone.csv" in capsys.readouterr().err
     assert Store(spark, f"{tmp_path}/store").snapshot().version == 0
+
+
+def test_a_mistyped_store_is_not_reported_as_an_empty_one(run, capsys, tmp_path):
+    with pytest.raises(SystemExit):
+        run(f"report --store {tmp_path}/stroe --out {tmp_path}/report")
+    assert "no store" in capsys.readouterr().err
