@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,11 @@ _ID_LANES = 1 << 16
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames by column name, with nulls for columns that a frame lacks."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    frames = list(frames)
+    # Spark analyses every union's whole plan, so merging in pairs is cheaper than one by one.
+    while len(frames) > 1:
+        frames = [reduce(_union, pair) for pair in batched(frames, 2)]
+    return frames[0]
 
 
 def constant_frame(spark: SparkSession, columns: str, rows: Sequence[Sequence]) -> DataFrame:
@@ -80,3 +85,7 @@ def with_new_ids(rows: DataFrame, name: str, unique_by: Sequence[str], above: in
     place = F.row_number().over(Window.partitionBy("lane").orderBy(*unique_by)).cast("bigint")
     new_id = (place - 1) * _ID_LANES + F.col("lane") + (above + 1)
     return rows.withColumn("lane", lane).withColumn(name, new_id).drop("lane")
+
+
+def _union(left: DataFrame, right: DataFrame) -> DataFrame:
+    return left.unionByName(right, allowMissingColumns=True)

@@ -8,7 +8,7 @@ rule with the lowest priority wins, even if its labels are null.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import batched, groupby
 from operator import or_
@@ -68,22 +68,36 @@ class RuleList:
         self.rules = sorted(rules, key=lambda rule: rule.priority)
 
     def with_first_match(self, trades: DataFrame) -> DataFrame:
-        # A few rules per step keep each generated method small enough for the JVM to compile.
         rows, place = _with_texts(trades), F.lit(None).cast("int")
-        for step in batched(enumerate(self.rules), _RULES_PER_STEP):
-            rows = with_computed(rows, rule_place=F.coalesce(place, *_places_if_matched(step)))
-            place = F.col("rule_place")
-        listed = json.dumps([rule._asdict() for rule in self.rules])
-        outcomes = F.from_json(F.lit(listed), f"array<{_OUTCOME}>")
-        return rows.select(*trades.columns, F.get(outcomes, place).alias("rule"))
+        for runs in self._steps():
+            firsts = (F.when(vendor_fits, F.coalesce(*places)) for vendor_fits, places in runs)
+            rows, place = with_computed(rows, place=F.coalesce(place, *firsts)), F.col("place")
+        return rows.select(*trades.columns, self._rule_at(place).alias("rule"))
 
     def with_each_match(self, trades: DataFrame) -> DataFrame:
-        priorities = [
-            F.when(_vendor_fits(rule.kind, rule.vendor_keyword) & _item_fits(rule), rule.priority)
-            for rule in self.rules
-        ]
-        each = F.explode(F.array_compact(F.array(*priorities).cast("array<int>")))
-        return _with_texts(trades).select(*trades.columns, each.alias("priority"))
+        rows, found = _with_texts(trades), F.array().cast("array<int>")
+        for runs in self._steps():
+            more = (F.when(fits, F.array(*places)).otherwise(F.array()) for fits, places in runs)
+            rows, found = with_computed(rows, places=F.concat(found, *more)), F.col("places")
+        rows = rows.withColumn("place", F.explode(found)).dropna(subset="place")
+        priority = self._rule_at(F.col("place"))["priority"]
+        return rows.select(*trades.columns, priority.alias("priority"))
+
+    def _steps(self) -> Iterator[list[tuple[Column, list[Column]]]]:
+        """Runs of neighbouring rules: their shared vendor test, and each one's place if it fits.
+
+        A few rules per step keep each generated method small enough for the JVM to compile.
+        """
+        for step in batched(enumerate(self.rules), _RULES_PER_STEP):
+            runs = groupby(step, lambda pair: (pair[1].kind, pair[1].vendor_keyword))
+            yield [
+                (_vendor_fits(*vendor), [F.when(_item_fits(rule), place) for place, rule in run])
+                for vendor, run in runs
+            ]
+
+    def _rule_at(self, place: Column) -> Column:
+        listed = json.dumps([rule._asdict() for rule in self.rules])
+        return F.get(F.from_json(F.lit(listed), f"array<{_OUTCOME}>"), place)
 
 
 class RuleTable:
@@ -137,15 +151,6 @@ def _occurrences(names: DataFrame, patterns: DataFrame, field: str) -> DataFrame
     return texts.join(filed, "anchor").where(F.contains(text, keyword))
 
 
-def _places_if_matched(placed: Iterable[tuple[int, Rule]]) -> list[Column]:
-    """The first matching rule's place, per run of neighbours that share their vendor test."""
-    runs = groupby(placed, lambda pair: (pair[1].kind, pair[1].vendor_keyword))
-    return [
-        F.when(_vendor_fits(*vendor), F.coalesce(*(F.when(_item_fits(rule), n) for n, rule in run)))
-        for vendor, run in runs
-    ]
-
-
 def _with_texts(trades: DataFrame) -> DataFrame:
     return with_computed(
         trades,

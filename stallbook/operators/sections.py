@@ -17,10 +17,11 @@ TOP = 10
 
 def period_bounds(sales: Tally, purchases: Tally) -> DataFrame:
     """The dates in a report's heading. Only those of all history depend on the facts."""
-    day = F.to_date("sale_date")
     trade_days = [
-        side.facts.select(
-            F.lit(period.label).alias(PERIOD), day.alias("start_date"), day.alias("end_date")
+        side.spans(period).select(
+            F.lit(period.label).alias(PERIOD),
+            F.to_date("first").alias("start_date"),
+            F.to_date("last").alias("end_date"),
         )
         for period in sales.periods
         if period.start is None

@@ -44,6 +44,13 @@ class Tally:
             self._precomputed[name] = totals.where(F.col("dimension") == name).drop(*unused)
         return self
 
+    def spans(self, period: Period) -> DataFrame:
+        """Rows of ``first`` and ``last`` times that together span one of the periods' facts."""
+        if "month" in self._precomputed:
+            return self.by("month").where(F.col(PERIOD) == period.label)
+        when = F.col("sale_date")
+        return dated(self.facts, period.start).withColumns({"first": when, "last": when})
+
     def period_rows(self) -> DataFrame:
         """One row per period, with or without facts: its label, start and as-of date."""
         return constant_frame(

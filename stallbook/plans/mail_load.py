@@ -11,7 +11,7 @@ from stallbook.functions.dates import moment, utc_now
 from stallbook.operators import triage
 from stallbook.operators.frames import union_all, with_new_ids
 from stallbook.operators.labelling import Labeller
-from stallbook.operators.mail import parse_mails
+from stallbook.operators.mail import only_mails, parse_mails
 from stallbook.plans.booking import TRADE, book, fact_links, log_entry
 from stallbook.schemas import LEDGER, MAIL_REJECTS, PURCHASES, SALE, SALES
 from stallbook.sources.raw_files import read_inbox
@@ -73,7 +73,9 @@ class MailLoader:
         return self._commit(before, self._triage(files, ledger, None), reparsing=False, marks=marks)
 
     def _files(self, inbox: str | DataFrame) -> DataFrame:
-        return inbox if isinstance(inbox, DataFrame) else read_inbox(self.store.spark, inbox)
+        if isinstance(inbox, DataFrame):
+            return only_mails(inbox)
+        return read_inbox(self.store.spark, inbox)
 
     def _triage(
         self, files: DataFrame, ledger: DataFrame, to_reparse: DataFrame | None

@@ -6,7 +6,10 @@ one must be accounted for, so trees are walked and read by the executors.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,50 +95,42 @@ def _read_files(spark: SparkSession, root: Location, suffix: str) -> DataFrame:
 
 def _file_tasks(root: str, suffix: str):
     """The two task functions. They are closures, so executors needn't have this package."""
-    batch_bytes = _BYTES_PER_BATCH
 
     def connect():
-        """The file system, and the prefix that its paths lack compared with Spark's."""
-        from pyarrow import fs
-
+        """The file system, and how its root is spelt by Spark and by PyArrow."""
         if root.startswith("file:"):
-            return fs.LocalFileSystem(), "file:"
+            return fs.LocalFileSystem(), "file:", ""
         scheme, _, rest = root.partition("://")
-        host = rest.partition("/")[0]
-        system, bucket = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
-        return system, f"{scheme}://" if bucket.strip("/") else f"{scheme}://{host}"
+        in_spark = f"{scheme}://{rest.partition('/')[0]}"
+        system, in_arrow = fs.FileSystem.from_uri(in_spark.replace("s3a://", "s3://") + "/")
+        return system, in_spark, in_arrow.rstrip("/")
 
-    def paths(batches, prefix):
+    def paths(batches):
         for batch in batches:
-            yield from (path.removeprefix(prefix) for path in batch["file_path"].to_pylist())
-
-    def list_folders(batches) -> Iterator:
-        import pyarrow as pa
-        from pyarrow import fs
-
-        system, prefix = connect()
-        for folder in paths(batches, prefix):
-            entries = [
-                {"file_path": prefix + entry.path, "is_folder": not entry.is_file}
-                for entry in system.get_file_info(fs.FileSelector(folder))
-                if entry.type == fs.FileType.Directory
-                or (entry.is_file and entry.path.endswith(suffix))
-            ]
-            if entries:
-                yield pa.RecordBatch.from_pylist(entries)
-
-    def read_files(batches) -> Iterator:
-        import pyarrow as pa
-
-        system, prefix = connect()
+            yield from batch["file_path"].to_pylist()
+
+    def list_folders(batches) -> Iterator[pa.RecordBatch]:
+        system, in_spark, in_arrow = connect()
+        for folder in paths(batches):
+            listing = system.get_file_info(fs.FileSelector(folder.replace(in_spark, in_arrow, 1)))
+            entries = (
+                {"file_path": in_spark + e.path.removeprefix(in_arrow), "is_folder": not e.is_file}
+                for e in listing
+                if e.type == fs.FileType.Directory or (e.is_file and e.path.endswith(suffix))
+            )
+            for some in batched(entries, _FILES_PER_TASK):
+                yield pa.RecordBatch.from_pylist(list(some))
+
+    def read_files(batches) -> Iterator[pa.RecordBatch]:
+        system, in_spark, in_arrow = connect()
         files, size = [], 0
-        for path in paths(batches, prefix):
-            mtime = system.get_file_info(path).mtime_ns // 10**9
-            with system.open_input_file(path) as file:
-                content = file.read()
-            files.append({"file_path": prefix + path, "file_mtime": mtime, "content": content})
+        for path in paths(batches):
+            info = system.get_file_info(path.replace(in_spark, in_arrow, 1))
+            with system.open_input_file(info.path) as file:
+                content, mtime = file.read(), info.mtime_ns // 10**9
+            files.append({"file_path": path, "file_mtime": mtime, "content": content})
             size += len(content)
-            if size >= batch_bytes:
+            if size >= _BYTES_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(files)
                 files, size = [], 0
         if files:

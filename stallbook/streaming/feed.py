@@ -24,6 +24,11 @@ def keep_current(
     the shuffle, so a mail with countless copies is harmless, and the winner within a batch is
     well defined. There is no watermark, since no trade is too old.
     """
+    name = "+".join(sorted(view.result.name for view in views))
+    owned = {f"fed:{view.result.name}": name for view in views}
+    if any(store.snapshot().marks.get(mark, name) != name for mark in owned):
+        raise ValueError("Another stream feeds one of these tables; events would count twice.")
+
     events = with_fault(events)
     copies = events.where(F.isnull("reason")).groupBy("mail_id").agg(F.count("*").alias("copies"))
 
@@ -32,17 +37,11 @@ def keep_current(
         before.commit(
             *(change for view in views for change in view.changes(before, accepted)),
             upsert(EVENT_REJECTS, arrived.where(F.isnotnull("reason"))),
-            marks=marks,
+            marks=marks | owned,
         )
 
-    return start_stream(
-        "+".join(sorted(view.result.name for view in views)),
-        union_all([events, copies]),
-        store,
-        commit,
-        reduce=_first_copies_and_faults,
-        every=every,
-    )
+    stream = union_all([events, copies])
+    return start_stream(name, stream, store, commit, reduce=_first_copies_and_faults, every=every)
 
 
 def _first_copies_and_faults(batch: DataFrame) -> DataFrame:

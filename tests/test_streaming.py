@@ -104,6 +104,10 @@ def test_a_late_sale_joins_two_visits(spark, store, tmp_path):
     assert visits_after("2025-02-01 00:14") == [("23:45", "00:15", 3)]
     assert visits_after("2025-02-01 00:44") == [("23:45", "00:44", 4)]
 
+    regrouped = [views.ShoppingVisits(), views.CustomerTotals()]
+    with pytest.raises(ValueError, match="count twice"):
+        keep_current(arriving_events(spark, str(tmp_path / "feed")), store, regrouped)
+
 
 def test_streamed_mail_is_loaded_once_from_its_first_copy_to_arrive(
     spark, odd_tables, store, tmp_path, monkeypatch
