@@ -84,15 +84,18 @@ def _sales_where(condition: Column) -> Column:
 
 
 def _offers(sales: DataFrame, rule_table: DataFrame) -> DataFrame:
-    """Sales counted by name and stored labels, with the ``rule`` that wins them now."""
+    """Sales counted by name, stored category (``label``) and stored profession (``craft``).
+
+    Each row also has the ``rule`` that wins it now.
+    """
 
     def stored(name):
         return F.when(~F.col(name).isin(*PLACEHOLDERS, ""), F.col(name))
 
-    labels = [stored("category").alias("label"), stored("profession").alias("trade")]
+    labels = [stored("category").alias("label"), stored("profession").alias("craft")]
     offers = sales.groupBy(F.lit(SALE).alias("kind"), "vendor", "item", *labels).count()
     offers = materialize(rules_from_table(rule_table).with_first_match(offers))
-    return offers.withColumn("offer", F.struct("vendor", "item", "label", "trade"))
+    return offers.withColumn("offer", F.struct("vendor", "item", "label", "craft"))
 
 
 def _candidates(
@@ -106,6 +109,7 @@ def _candidates(
     examples = (
         offers.where(F.isnull("rule.category") & F.isnotnull("label"))
         .withColumn("before_priority", F.col("rule.priority"))
+        .withColumn("craft", F.coalesce("craft", "rule.profession"))
         .join(catchers, "before_priority", "left")
     )
     by_item = examples.withColumn("item_keyword", F.explode(phrases("item")))
@@ -113,16 +117,16 @@ def _candidates(
     votes = (
         union_all([by_item, by_shop])
         .groupBy(*_CONDITION, "label")
-        .agg(F.sum("count").alias("votes"), F.mode("trade", True).alias("trade"))
+        .agg(F.sum("count").alias("votes"), F.mode("craft", True).alias("craft"))
     )
-    best = F.max(F.struct("votes", "label", "trade"))
+    best = F.max(F.struct("votes", "label", "craft"))
     conditions = votes.groupBy(*_CONDITION).agg(best.alias("best"), F.sum("votes").alias("votes"))
     enough = F.greatest(F.col("votes") * min_precision, F.lit(min_support))
     promising = conditions.where(F.col("best.votes") >= enough).select(
         *_CONDITION,
         F.lit(SALE).alias("kind"),
         F.array_compact(F.array("item_keyword")).alias("item_keywords"),
-        F.col("best.trade").alias("profession"),
+        F.col("best.craft").alias("profession"),
         F.col("best.label").alias("category"),
     )
     return with_new_ids(promising, "priority", _CONDITION, above=0)

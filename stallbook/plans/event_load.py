@@ -9,7 +9,7 @@ from stallbook.operators.frames import with_new_ids
 from stallbook.operators.labelling import Labeller
 from stallbook.plans.booking import book, fact_links
 from stallbook.schemas import CUSTOMERS, EVENT_LEDGER, EVENT_REJECTS, SALE
-from stallbook.sources.scratch import materialize
+from stallbook.sources.scratch import materialize, scratch_scope
 from stallbook.sources.store import Snapshot, Store, append, upsert
 
 
@@ -22,12 +22,13 @@ def load_events(events: DataFrame, store: Store, labeller: Labeller = Labeller()
     before = store.snapshot()
     unseen = accepted_events(events).join(before.read(EVENT_LEDGER), "mail_id", "anti")
     trades = with_new_ids(labeller.apply(unseen), "fact_id", ["mail_id"], before.last_id)
-    trades = materialize(trades)
-    return before.commit(
-        *book(before, trades),
-        append(EVENT_LEDGER, trades.select("mail_id", "event_id", *fact_links())),
-        upsert(EVENT_REJECTS, invalid_events(events)),
-    )
+    with scratch_scope(store.spark):
+        trades = materialize(trades)
+        return before.commit(
+            *book(before, trades),
+            append(EVENT_LEDGER, trades.select("mail_id", "event_id", *fact_links())),
+            upsert(EVENT_REJECTS, invalid_events(events)),
+        )
 
 
 def register_buyers(events: DataFrame, store: Store) -> Snapshot:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.plans.mail_load import MailLoader
 from stallbook.plans.sheet_import import import_sheets, was_imported
 from stallbook.schemas import CUSTOMERS, LEDGER, SALES
+from stallbook.sources.scratch import scratch_scope
 from stallbook.sources.store import Snapshot
 
 _IMPORT_ID = "rebuild"
@@ -27,8 +28,9 @@ def rebuild(
         return state
     if state.version and not was_imported(state, _IMPORT_ID):
         raise ValueError(f"A rebuild needs an empty store, but {loader.store.root} is in use.")
-    import_sheets(sheets, loader.store, _IMPORT_ID)
-    return loader.add_new(inbox, marks={_FINISHED: True}).snapshot
+    with scratch_scope(loader.store.spark):
+        import_sheets(sheets, loader.store, _IMPORT_ID)
+        return loader.add_new(inbox, marks={_FINISHED: True}).snapshot
 
 
 def customers_by_source(snapshot: Snapshot) -> DataFrame:

@@ -14,6 +14,7 @@ from stallbook.operators.sheets import split_fields, split_records
 from stallbook.operators.tally import PERIOD, Tally
 from stallbook.schemas import CUSTOMERS, PURCHASES, SALES
 from stallbook.session import run_together
+from stallbook.sources.scratch import scratch_scope
 from stallbook.sources.store import Store
 from stallbook.sources.text_files import write_text_files
 
@@ -62,16 +63,21 @@ def publish_tables(
     summary, which needs each customer's whole history, reads the sales again.
     """
     sold, bought = Tally(sales, *periods), Tally(purchases, *periods)
-    run_together(
-        output.spark,
-        [
-            partial(
-                sold.precompute, "month", "category", "profession", "item", "vendor", "customer_id"
-            ),
-            partial(bought.precompute, "month", "category", "vendor"),
-        ],
-    )
-    report = {
+    dimensions = ("month", "category", "vendor")
+    passes = [
+        partial(sold.precompute, *dimensions, "profession", "item", "customer_id"),
+        partial(bought.precompute, *dimensions),
+    ]
+    with scratch_scope(output.spark):
+        run_together(output.spark, passes)
+        report = all_sections(sold, bought, customers)
+        published = output.publish(report)
+    return {name: published.read(name) for name in report}
+
+
+def all_sections(sold: Tally, bought: Tally, customers: DataFrame) -> Report:
+    """The heading's dates and the fourteen sections by name, not yet computed."""
+    return {
         BOUNDS: sections.period_bounds(sold, bought),
         "summary_kpis": sections.summary_kpis(sold, bought),
         "monthly_sales_mom": sections.monthly_sales_mom(sold),
@@ -88,8 +94,6 @@ def publish_tables(
         "top_customers_by_spend": sections.top_customers_by_spend(sold, customers),
         "top_customers_by_orders": sections.top_customers_by_orders(sold, customers),
     }
-    published = output.publish(report)
-    return {name: published.read(name) for name in report}
 
 
 def export_extracts(sales: DataFrame, purchases: DataFrame, period: Period, folder: str) -> None:
