@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.sources.filesystem import Location
-from stallbook.sources.scratch import scratch_folder
+from stallbook.sources.scratch import scratch_folder, scratch_scope
 
 
 def write_text_files(lines: DataFrame, folder: str, names: Iterable[str]) -> None:
