@@ -30,8 +30,14 @@ def recommend_items(sales: DataFrame, count: int = 10) -> DataFrame:
     their circles. So the lists are exact, yet the work grows with the sales and not with
     customers times items.
     """
+    bought = materialize(sales.select("customer_id", "vendor", "item").distinct())
+
+    # An item's rank in the market stands for it from here on, which keeps the shuffles narrow.
+    market = _ranked(_in_market(bought), "item")
+    numbers = market.select("item", F.col("rank").alias("number"))
     shop = F.concat(F.lit("shop:"), "vendor").alias("circle")
-    owned = materialize(sales.select("customer_id", shop, "item").distinct())
+    owned = bought.join(numbers, "item").select("customer_id", shop, "number")
+    lists = [market.withColumn("number", F.col("rank")), _ranked(owned, "number")]
 
     depth, page = F.col("owned") + count, F.col("page")
     wanted = (
@@ -40,13 +46,19 @@ def recommend_items(sales: DataFrame, count: int = 10) -> DataFrame:
         .transform(fan_out, "customer_id", "page")
         .withColumn("rank", F.explode(F.sequence(page, F.least(page + _RANKS_PER_PAGE - 1, depth))))
     )
+    offered = wanted.join(union_all(lists), ["circle", "rank"])
+    offered = offered.withColumn("score", F.col("tie") * F.col("share"))
+    # A customer's candidates are mostly popular, so they meet on one page and are cut down there.
     scored = (
-        wanted.join(_rankings(owned), ["circle", "rank"])
-        .groupBy("customer_id", "item")
-        .agg(F.max(F.col("tie") * F.col("share")).alias("score"))
-        .join(owned, ["customer_id", "item"], "anti")
+        union_all([offered, owned.select("customer_id", "number")])
+        .withColumn("page", F.floor(F.col("number") / _RANKS_PER_PAGE))
+        .repartition("customer_id", "page")
+        .groupBy("customer_id", "page", "number")
+        .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
+        .where("is_new")
     )
-    return top(scored, count, descending("score", then="item"), per=["customer_id"])
+    best = top(scored, count, descending("score", then="number"), per=["customer_id"])
+    return best.join(numbers, "number").select("customer_id", "position", "item", "score")
 
 
 def _in_market(rows: DataFrame) -> DataFrame:
@@ -55,22 +67,19 @@ def _in_market(rows: DataFrame) -> DataFrame:
 
 def _ties(owned: DataFrame) -> DataFrame:
     """Each customer's circles, with the ``tie`` and an upper bound on the items ``owned``."""
-    shops = owned.groupBy("customer_id", "circle").agg(F.count("*").alias("tie"))
+    shops = materialize(owned.groupBy("customer_id", "circle").agg(F.count("*").alias("tie")))
     customers = shops.groupBy("customer_id").agg(F.sum("tie").alias("owned"))
     favourites = top(shops, FAVOURITE_SHOPS, descending("tie", then="circle"), ["customer_id"])
     market = _in_market(customers).withColumn("tie", F.lit(MARKET_TIE))
     return union_all([favourites.join(customers, "customer_id"), market])
 
 
-def _rankings(owned: DataFrame) -> DataFrame:
+def _ranked(bought: DataFrame, item: str) -> DataFrame:
     """Each circle's items by number of buyers, with their ``rank`` and ``share``."""
-    counts = union_all([owned, _in_market(owned)]).groupBy("circle", "item").count()
+    counts = bought.groupBy("circle", item).count().withColumn("items", F.lit(1))
     ranked = with_running_totals(
-        counts.withColumn("items", F.lit(1)),
-        ["items", "count"],
-        descending("count", then="item"),
-        per=["circle"],
+        counts, ["items", "count"], descending("count", then=item), per=["circle"]
     )
     share = F.col("count") / (F.col("total_count") + CIRCLE_DOUBT)
     rank = F.col("running_items")
-    return materialize(ranked.select("circle", "item", rank.alias("rank"), share.alias("share")))
+    return materialize(ranked.select("circle", item, rank.alias("rank"), share.alias("share")))

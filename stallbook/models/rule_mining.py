@@ -8,7 +8,7 @@ from stallbook.functions.numbers import sum_or_zero
 from stallbook.functions.text import phrases
 from stallbook.operators.frames import first_per_key, lookup, union_all, with_new_ids
 from stallbook.operators.ordering import numbered
-from stallbook.operators.rules import Rule, RuleTable, rules_from_table
+from stallbook.operators.rules import Rule, rules_from_table
 from stallbook.schemas import SALE
 from stallbook.sources.scratch import materialize
 
@@ -28,26 +28,17 @@ def suggest_rules(
     label yet. No suggestion changes the labels of a sale that the current rules categorise.
     """
     offers = _offers(sales, rule_table)
-    candidates = materialize(_candidates(offers, rule_table, min_support, min_precision))
+    open_offers = offers.where(F.isnull("rule.category"))
+    candidates = materialize(_candidates(open_offers, rule_table, min_support, min_precision))
+    trials = materialize(_trials(open_offers, candidates))
 
-    # Keywords also match inside words and in other shops, so try each where it would stand.
-    reached = F.isnull("rule") | (F.col("before_priority") <= F.col("rule.priority"))
-    trials = RuleTable(candidates).with_each_match(offers).drop("kind")
-    trials = materialize(trials.join(candidates, "priority").where(reached))
-
-    is_example = F.isnull("rule.category") & F.isnotnull("label")
-    agrees = is_example & (F.col("label") == F.col("category"))
-    same_labels = (F.col("rule.category") == F.col("category")) & F.equal_null(
-        "rule.profession", "profession"
-    )
+    agrees = F.col("label") == F.col("category")
+    precision = F.try_divide(_sales_where(agrees), _sales_where(F.isnotnull("label")))
     sound = (
         trials.groupBy("priority")
-        .agg(
-            _sales_where(agrees).alias("support"),
-            F.try_divide(_sales_where(agrees), _sales_where(is_example)).alias("precision"),
-            F.bool_and(F.isnull("rule.category") | same_labels).alias("harmless"),
-        )
-        .where(F.col("harmless") & (F.col("precision") >= min_precision))
+        .agg(_sales_where(agrees).alias("support"), precision.alias("precision"))
+        .where(F.col("precision") >= min_precision)
+        .join(_harmful(offers, candidates), "priority", "anti")
     )
 
     # Rules that only repeat earlier suggestions win nothing, and are left out.
@@ -55,7 +46,6 @@ def suggest_rules(
     rule = [name for name in Rule._fields if name != "priority"]
     needed = (
         first_per_key(lookup(trials, sound, ["priority"]), "offer", order)
-        .where(F.isnull("rule.category"))
         .groupBy("before_priority", "item_keyword", *rule, "support", "precision")
         .agg(_sales_where(agrees).alias("won"), _sales_where(F.isnull("label")).alias("gained"))
         .where(F.col("won") >= min_support)
@@ -71,6 +61,23 @@ def with_suggestions(rule_table: DataFrame, suggestions: DataFrame) -> DataFrame
     return merged.withColumn("priority", F.col("position") * PRIORITY_STEP).select(*Rule._fields)
 
 
+def _trials(offers: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each offer with every candidate that would win it from its place.
+
+    Keywords also match inside words and in other shops, so they are tried as real rules.
+    """
+    reached = F.isnull("rule") | (F.col("before_priority") <= F.col("rule.priority"))
+    matches = rules_from_table(candidates).with_each_match(offers).drop("kind")
+    return matches.join(candidates, "priority").where(reached)
+
+
+def _harmful(offers: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``priority`` of each candidate that would relabel a sale which a rule categorises."""
+    taken = _trials(offers.where(F.isnotnull("rule.category")), candidates.where("reaches_further"))
+    same = [F.equal_null(f"rule.{label}", label) for label in ("profession", "category")]
+    return taken.where(~(same[0] & same[1])).select("priority").distinct()
+
+
 def _rule_order() -> list[Column | str]:
     """By place, then support. Among equals, a long phrase without filler words reads best."""
     keyword = F.coalesce("item_keyword", "vendor_keyword")
@@ -103,30 +110,39 @@ def _candidates(
 ) -> DataFrame:
     """A rule table of the phrases, in item or shop names, that mostly go with one hand label.
 
-    An item phrase keeps the shop keyword of the rule that it would precede.
+    An item phrase keeps the shop keyword of the rule that it would precede. If that rule takes any
+    item, or there is none, the candidate can't win anything else; otherwise it ``reaches_further``.
     """
-    catchers = rule_table.select(F.col("priority").alias("before_priority"), "vendor_keyword")
+    catchers = rule_table.select(
+        F.col("priority").alias("before_priority"),
+        "vendor_keyword",
+        (F.size("item_keywords") > 0).alias("selective"),
+    )
     examples = (
-        offers.where(F.isnull("rule.category") & F.isnotnull("label"))
+        offers.dropna(subset="label")
         .withColumn("before_priority", F.col("rule.priority"))
         .withColumn("craft", F.coalesce("craft", "rule.profession"))
         .join(catchers, "before_priority", "left")
     )
     by_item = examples.withColumn("item_keyword", F.explode(phrases("item")))
     by_shop = examples.withColumn("vendor_keyword", F.explode(phrases("vendor")))
+    further = F.col("selective") | (F.isnull("item_keyword") & F.isnotnull("before_priority"))
     votes = (
         union_all([by_item, by_shop])
-        .groupBy(*_CONDITION, "label")
+        .groupBy(*_CONDITION, further.alias("reaches_further"), "label")
         .agg(F.sum("count").alias("votes"), F.mode("craft", True).alias("craft"))
     )
-    best = F.max(F.struct("votes", "label", "craft"))
-    conditions = votes.groupBy(*_CONDITION).agg(best.alias("best"), F.sum("votes").alias("votes"))
+    conditions = votes.groupBy(*_CONDITION, "reaches_further").agg(
+        F.max(F.struct("votes", "label", "craft")).alias("best"), F.sum("votes").alias("votes")
+    )
     enough = F.greatest(F.col("votes") * min_precision, F.lit(min_support))
-    promising = conditions.where(F.col("best.votes") >= enough).select(
+    promising = conditions.where(F.col("best.votes") >= enough)
+    return with_new_ids(promising, "priority", _CONDITION, above=0).select(
+        F.col("priority").cast("int"),
         *_CONDITION,
+        "reaches_further",
         F.lit(SALE).alias("kind"),
         F.array_compact(F.array("item_keyword")).alias("item_keywords"),
         F.col("best.craft").alias("profession"),
         F.col("best.label").alias("category"),
     )
-    return with_new_ids(promising, "priority", _CONDITION, above=0)

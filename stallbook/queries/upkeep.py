@@ -17,8 +17,10 @@ def load_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Load the trade feed into the existing store, and read the new facts back from it."""
     tables = TableFolder(spark, folder)
     store = new_store(tables, SALES, PURCHASES, CUSTOMERS)
+    is_new = F.col("fact_id") > store.snapshot().last_id
     loaded = load_events(tables.events, store, house_labeller(tables))
-    facts = linked_trades(loaded, EVENT_LEDGER, "mail_id", "event_id")
+    # The filter reaches the scans, which then skip the files of older facts.
+    facts = linked_trades(loaded, EVENT_LEDGER, "mail_id", "event_id").where(is_new)
     known = tables.customers.toDF("known_customer_id", "customer")
     return facts.join(known, "customer", "left").select(*facts.columns, "known_customer_id")
 
