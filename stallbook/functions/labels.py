@@ -12,8 +12,10 @@ PLACEHOLDERS = (NO_CATEGORY, NO_PROFESSION, NO_LABEL)
 
 
 def shown_category() -> Column:
+    """The ``category`` column, with its placeholder for null."""
     return F.coalesce("category", F.lit(NO_CATEGORY)).alias("category")
 
 
 def shown_profession() -> Column:
+    """The ``profession`` column, with its placeholder for null."""
     return F.coalesce("profession", F.lit(NO_PROFESSION)).alias("profession")

@@ -30,6 +30,7 @@ class Baskets:
 
     @classmethod
     def of(cls, sales: DataFrame, large_basket: int = LARGE_BASKET) -> Baskets:
+        """Gather the baskets of ``sales``. A count comes first, to find the large ones."""
         sales = sales.withColumn("day", F.to_date("sale_date")).select(*BASKET, "item")
         crowded = sales.groupBy(*BASKET).count().where(F.col("count") > large_basket)
         crowded, large = materialize_measured(crowded, baskets=F.count("*"))

@@ -23,10 +23,12 @@ class Period:
 
     @classmethod
     def all_history(cls) -> Period:
+        """Every fact, whatever its date."""
         return cls("All History")
 
     @classmethod
     def year_to_date(cls, as_of: date) -> Period:
+        """From 1 January of ``as_of``'s year."""
         return cls("Year-To-Date", date(as_of.year, 1, 1), as_of)
 
     @classmethod

@@ -66,6 +66,7 @@ def quarantine_bad_records(sheets: DataFrame, store: Store, import_id: str) -> D
 
 
 def was_imported(snapshot: Snapshot, import_id: str) -> bool:
+    """Whether an import with this id has been committed."""
     return _mark(import_id) in snapshot.marks
 
 

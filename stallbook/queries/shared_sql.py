@@ -30,6 +30,7 @@ def mean(total: str, count: str, places: int = 0) -> str:
 
 
 def rule_matches(trade: str, rule: str) -> str:
+    """The condition under which the row aliased ``rule`` matches the one aliased ``trade``."""
     vendor, item = (folded(f"coalesce({trade}.{name}, '')") for name in ("vendor", "item"))
     return f"""{rule}.kind = {trade}.kind
         AND coalesce(contains({vendor}, {folded(f"{rule}.vendor_keyword")}), true)

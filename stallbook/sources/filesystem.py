@@ -58,4 +58,5 @@ class Location:
         return not target.exists() and self._system.rename(self._path, target._path)
 
     def remove_tree(self) -> None:
+        """Remove this folder. It is only for scratch folders that the running job has made."""
         self._system.delete(self._path, True)
