@@ -1,6 +1,13 @@
 """The customer queries in DuckDB's SQL."""
 
-from stallbook.queries.shared_sql import mean, plain_form
+from stallbook.queries.shared_sql import ACCEPTED_EVENTS, mean, plain_form
+
+# The merged customer table, but for the new customers' ids, which a load is free to choose.
+MERGED_CUSTOMERS = f"""
+    SELECT name, id AS stored_id, id IS NULL AS is_new
+    FROM shop_customers FULL JOIN (
+        SELECT DISTINCT customer AS name FROM ({ACCEPTED_EVENTS}) WHERE kind = 'sale'
+    ) USING (name)"""
 
 CUSTOMER_TOTALS = """
     SELECT c.id, name, coalesce(sum(amount), 0)::BIGINT AS total_spent,

@@ -1,6 +1,13 @@
 """The upkeep queries in DuckDB's SQL."""
 
 from stallbook.queries.mail_sql import PARSED
+from stallbook.queries.shared_sql import ACCEPTED_EVENTS, TRADE, labelled
+
+# What a load of the feed stores, but for the new facts' ids, which it is free to choose.
+LOADED_EVENT_FACTS = f"""
+    WITH accepted AS ({ACCEPTED_EVENTS})
+    SELECT mail_id, event_id, {TRADE}, id AS known_customer_id
+    FROM ({labelled("accepted")}) LEFT JOIN shop_customers ON name = customer"""
 
 INVALID_SALES = """
     SELECT * FROM shop_sales

@@ -8,9 +8,8 @@ from stallbook import schemas
 from stallbook.operators.quality import constraint_violations, invalid_sales
 from stallbook.plans.event_load import load_events, register_buyers
 from stallbook.plans.maintenance import merge_ledger_updates
-from stallbook.queries import customers, upkeep
+from stallbook.queries import customers, customers_sql, upkeep, upkeep_sql
 from stallbook.queries.settings import new_store
-from stallbook.queries.shared_sql import ACCEPTED_EVENTS, TRADE, labelled
 from stallbook.schemas import CUSTOMERS, EVENT_REJECTS, LEDGER, PURCHASES, SALES, UPDATE_REJECTS
 from stallbook.sources.store import append
 from stallbook.sources.tables import TableFolder
@@ -26,12 +25,8 @@ def folder(request):
 
 
 def test_accepted_events_become_facts_with_unused_ids(spark, folder):
-    statement = f"""
-        WITH accepted AS ({ACCEPTED_EVENTS})
-        SELECT mail_id, event_id, {TRADE}, id
-        FROM ({labelled("accepted")}) LEFT JOIN shop_customers ON name = customer"""
     facts = upkeep.load_facts(spark, folder)
-    assert bag(facts.drop("fact_id")) == bag(run_sql(folder, statement)[1])
+    assert bag(facts.drop("fact_id")) == bag(run_sql(folder, upkeep_sql.LOADED_EVENT_FACTS)[1])
     stored = [(k, row.id) for k in ("sale", "purchase") for row in table_rows(folder, f"shop_{k}s")]
     assert max((bag(facts, "kind", "fact_id") + bag(stored)).values()) == 1
 
@@ -49,14 +44,10 @@ def test_a_retried_feed_load_adds_nothing_and_keeps_stored_rows(spark, odd_table
 
 
 def test_buyers_get_a_customer_and_stored_ones_keep_their_id(spark, folder):
-    stored = {name: number for number, name in table_rows(folder, "shop_customers")}
-    buyers = run_sql(folder, f"SELECT customer FROM ({ACCEPTED_EVENTS}) WHERE kind = 'sale'")[1]
-    merged = listed(customers.customer_dimension(spark, folder))
-    assert sorted(row[0] for row in merged) == sorted({*stored, *(name for (name,) in buyers)})
-    assert len({row[1] for row in merged}) == len(merged)
-    for name, number, stored_id, is_new in merged:
-        assert (stored_id, is_new) == (stored.get(name), name not in stored)
-        assert is_new or number == stored_id
+    merged = customers.customer_dimension(spark, folder)
+    assert bag(merged.drop("id")) == bag(run_sql(folder, customers_sql.MERGED_CUSTOMERS)[1])
+    assert max(bag(merged, "id").values()) == 1
+    assert merged.where("id is null or id != stored_id").isEmpty()
 
 
 def test_registering_buyers_again_changes_nothing(spark, odd_tables, store):
