@@ -1,17 +1,17 @@
-"""Find the spellings of one product that split its sales across the rankings."""
+"""Find pairs of nearly equal item names, which split one product's sales across the rankings."""
 
 import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import grams, plain_form
-from stallbook.operators.components import connected_components
+from stallbook.functions.text import grams
 from stallbook.operators.frames import fan_out, lookup, spread, with_computed, with_new_ids
 from stallbook.operators.tiling import bucket_mates
 from stallbook.sources.scratch import materialize, materialize_measured
 
 MIN_BAND_WIDTH = 6
+CROWDED_BUCKET = 1024
 
 
 def similar_item_names(
@@ -34,6 +34,7 @@ def similar_item_names(
     width = max(MIN_BAND_WIDTH, measured["names"].bit_length() // 2)
     bands = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**width)))
     buckets = materialize(_band_buckets(spread(names, "name_id"), bands, width))
+    buckets = _split_crowded(buckets, names, threshold)
     mates = bucket_mates(buckets, ["bucket"], "name").where(_could_reach(threshold))
     candidates = mates.select("low.name_id", "high.name_id").toDF("low", "high")
     candidates = fan_out(candidates, "low", "high").distinct()
@@ -49,28 +50,6 @@ def similar_item_names(
     ).where(F.col("similarity") >= threshold)
 
 
-def item_name_families(sales: DataFrame) -> DataFrame:
-    """Every item with its family: the names chained to it by case, spacing and single typos."""
-    items = materialize(
-        sales.groupBy("item").agg(F.count("*").alias("sold")).withColumn("node", plain_form("item"))
-    )
-    spellings = items.select("node").distinct()
-    spellings = materialize(with_new_ids(spellings, "name_id", ["node"], above=0))
-    components = connected_components(_one_edit_links(spellings))
-
-    members = items.join(spellings, "node").join(
-        components.toDF("name_id", "family"), "name_id", "left"
-    )
-    members = members.select("item", "sold", F.coalesce("family", "name_id").alias("family"))
-    members = materialize(members)
-    families = members.groupBy("family").agg(
-        F.min_by("item", F.struct(-F.col("sold"), "item")).alias("main_name"),
-        F.count("*").alias("family_size"),
-        F.sum("sold").alias("family_sold"),
-    )
-    return lookup(members, families, ["family"]).drop("family")
-
-
 def _band_buckets(names: DataFrame, bands: int, width: int) -> DataFrame:
     """One ``bucket`` per ``name`` and band, made of that band's minimum gram hashes."""
     banded = names.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
@@ -83,6 +62,45 @@ def _band_buckets(names: DataFrame, bands: int, width: int) -> DataFrame:
     return buckets.select("bucket", "name")
 
 
+def _split_crowded(buckets: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
+    """Divide crowded buckets by their names' rarest grams, which loses no similar pair.
+
+    A bucket fills up when a stem that many names share supplies all of a band's minima. One whose
+    names are truly alike would only get costlier by this, and stays whole.
+    """
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members"))
+    crowded, found = materialize_measured(
+        sizes.where(F.col("members") > CROWDED_BUCKET), buckets=F.count("*")
+    )
+    if not found["buckets"]:
+        return buckets
+
+    members = buckets.join(crowded, "bucket").withColumn("name_id", F.col("name.name_id"))
+    parts = materialize(members.join(_rarest_grams(names, threshold), "name_id"))
+    divided = materialize(
+        parts.groupBy("bucket", "members", "gram")
+        .count()
+        .groupBy("bucket", "members")
+        .agg(F.sum(F.col("count") ** 2).alias("meetings"))
+        .where(F.col("meetings") < F.col("members") ** 2)
+    )
+    parts = parts.join(divided, "bucket", "semi")
+    parts = parts.select(F.xxhash64("bucket", "gram").alias("bucket"), "name")
+    return buckets.join(divided, "bucket", "anti").unionByName(parts)
+
+
+def _rarest_grams(names: DataFrame, threshold: float) -> DataFrame:
+    """Just enough of each name's rarest grams that two similar names must have one in common.
+
+    A similar name can lack at most the share ``1 - threshold`` of a name's grams.
+    """
+    each = names.select("name_id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    rarer = F.row_number().over(Window.partitionBy("name_id").orderBy("count", "gram")) - 1
+    ranked = lookup(each, each.groupBy("gram").count(), ["gram"]).withColumn("rarer", rarer)
+    remaining = (F.col("size") - F.col("rarer")) / F.col("size")
+    return ranked.where(remaining >= threshold).select("name_id", "gram")
+
+
 def _could_reach(threshold: float) -> Column:
     """A cheap test that no similar pair fails.
 
@@ -94,44 +112,3 @@ def _could_reach(threshold: float) -> Column:
     apart = F.greatest(bits_apart, F.abs(low["size"] - high["size"]))
     sizes = low["size"] + high["size"]
     return (sizes - apart) / (sizes + apart) >= threshold
-
-
-def _one_edit_links(spellings: DataFrame) -> DataFrame:
-    """Links that connect exactly the spellings within one insertion, deletion or replacement.
-
-    A spelling is filed under the text before and after a blank, which stands for one of its
-    characters or for one more. Those filed together are all one edit apart, so it is enough to
-    link each to the first, and there can be no more of them than the alphabet has letters.
-    """
-    text, blank = F.col("node"), F.col("blank")
-    before, after = F.left(text, blank), F.right(text, F.col("length") - blank - 1)
-    blanks = _editable_halves(spellings).withColumn("blank", F.explode(F.sequence("first", "last")))
-    filed = blanks.select(
-        "name_id",
-        F.xxhash64(before, after).alias("key"),
-        F.xxhash64(after, blank, before).alias("check"),
-    )
-    return filed.select("name_id", F.min("name_id").over(Window.partitionBy("key", "check")))
-
-
-def _editable_halves(spellings: DataFrame) -> DataFrame:
-    """The places, ``first`` to ``last`` of ``length``, where a blank could meet another spelling.
-
-    One edit leaves a half of the text as it is. If no other spelling has that half, the other
-    half needs no blanks, which spares nearly all the work on long names.
-    """
-    text, length = F.col("node"), F.col("length")
-    middle = (length / 2).cast("int")
-    either_half = F.stack(
-        F.lit(2),
-        *(F.lit(0), middle - 1, F.right(text, length - middle)),
-        *(middle, length - 1, F.left(text, middle)),
-    )
-    halves = (
-        spellings.withColumn("length", F.explode(F.array(F.length(text), F.length(text) + 1)))
-        .select("*", either_half.alias("first", "last", "intact"))
-        .where(F.col("first") <= F.col("last"))
-        .withColumn("intact", F.xxhash64("length", "first", "intact"))
-    )
-    shared = halves.groupBy("intact").count().where(F.col("count") > 1)
-    return fan_out(lookup(halves, shared, ["intact"], "semi"), "name_id")

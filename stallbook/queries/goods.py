@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.operators import bundles, companions, names, prices
+from stallbook.operators import bundles, companions, name_families, prices, similar_names
 from stallbook.operators.baskets import Baskets
 from stallbook.operators.filters import in_period
 from stallbook.queries.settings import REPORT_PERIOD
@@ -42,9 +42,9 @@ def frequent_bundles(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_item_names(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of nearly equal item names."""
-    return names.similar_item_names(TableFolder(spark, folder).sales)
+    return similar_names.similar_item_names(TableFolder(spark, folder).sales)
 
 
 def item_name_families(spark: SparkSession, folder: str) -> DataFrame:
     """Item names merged into families of spellings and typos."""
-    return names.item_name_families(TableFolder(spark, folder).sales)
+    return name_families.item_name_families(TableFolder(spark, folder).sales)

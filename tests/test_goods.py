@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from stallbook.operators import names, prices
+from stallbook.operators import name_families, prices, similar_names
 from stallbook.operators.baskets import Baskets
 from stallbook.operators.bundles import frequent_bundles
 from stallbook.operators.companions import items_bought_together
@@ -95,9 +95,20 @@ def test_similar_names_are_never_wrong_and_nearly_all_found(spark, medium_tables
     assert len(set(found)) == len(found) >= 0.95 * len(expected)
 
 
+def test_splitting_crowded_buckets_loses_no_pair(spark, monkeypatch):
+    random = Random(9)
+    makers = ["".join(random.choices("abcdefgh", k=random.randint(5, 9))) for _ in range(600)]
+    items = {f"Masterwork Ember Stew ({maker})" for maker in makers}
+    sales = frame(spark, SALES.columns, basket_sales([items]))
+    whole = bag(similar_names.similar_item_names(sales))
+    monkeypatch.setattr(similar_names, "CROWDED_BUCKET", 5)
+    assert bag(similar_names.similar_item_names(sales)) == whole
+    assert len(whole) >= 0.95 * len(brute_force.similar_names(items, 0.8)) > 0
+
+
 def test_grams_are_runs_of_code_points(spark):
     items = ["", "ab", "AB", "aaa", "AAAAA", "🎂🎁\n🎂ключ", "🎂🎁\n🎂КЛЮЧ!", "abcdef", "abcdefg"]
-    found = names.similar_item_names(frame(spark, SALES.columns, basket_sales([items])))
+    found = similar_names.similar_item_names(frame(spark, SALES.columns, basket_sales([items])))
     assert set(listed(found)) == brute_force.similar_names(items, 0.8)
     assert found.count() == 3
 
@@ -127,5 +138,5 @@ def test_an_edit_links_names_of_any_length_wherever_it_falls(spark):
             typed, skipped = random.choice(["", "c", "cd"]), random.randrange(2)
             name = name[:place] + typed + name[place + skipped :]
             items.append(name)
-    found = names.item_name_families(frame(spark, SALES.columns, basket_sales([items])))
+    found = name_families.item_name_families(frame(spark, SALES.columns, basket_sales([items])))
     assert bag(found) == bag(expected_families(items))
