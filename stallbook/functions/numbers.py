@@ -17,3 +17,8 @@ def rounded_mean(total: Column, count: Column, places: int = 0) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0 rather than null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def sum_or_unknown(value: Column | str) -> Column:
+    """A sum that is null once it exceeds 64 bits, or if a part of it already has."""
+    return F.when(F.count(value) == F.count("*"), F.try_sum(value))

@@ -1,4 +1,7 @@
-"""Result tables that follow the trade feed. A batch rewrites only the rows that it touches."""
+"""Result tables that follow the trade feed. A batch rewrites only the rows that it touches.
+
+A total beyond 64 bits becomes null, so that one absurd amount can't block a stream for ever.
+"""
 
 from dataclasses import dataclass
 from typing import Protocol
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_of, month_text
 from stallbook.functions.labels import shown_category
-from stallbook.functions.numbers import sum_or_zero
+from stallbook.functions.numbers import sum_or_unknown
 from stallbook.operators.customers import with_lifetime
 from stallbook.operators.frames import union_all
 from stallbook.operators.labelling import Labeller, without_tag
@@ -68,7 +71,7 @@ class CustomerTotals:
     def changes(self, before: Snapshot, trades: DataFrame) -> list[Change]:
         bought = _sales(trades).groupBy(F.col("customer").alias("name"))
         bought = bought.agg(
-            F.sum("amount").alias("total_spent"),
+            sum_or_unknown("amount").alias("total_spent"),
             F.count("*").alias("total_purchases"),
             F.count("*").alias("streamed_purchases"),
             F.max("sale_date").alias("last_sale"),
@@ -85,15 +88,16 @@ class CategoryMargin:
 
     def changes(self, before: Snapshot, trades: DataFrame) -> list[Change]:
         is_sale, amount = F.col("kind") == SALE, F.col("amount")
+        earned, paid = F.when(is_sale, amount).otherwise(0), F.when(is_sale, 0).otherwise(amount)
         months = (
             self.labeller.apply(trades)
             .groupBy(month_of("sale_date").alias("month"), shown_category())
             .agg(
                 F.count_if(is_sale).alias("sales"),
                 F.count_if(~is_sale).alias("purchases"),
-                sum_or_zero(F.when(is_sale, amount)).alias("sales_credits"),
-                sum_or_zero(F.when(~is_sale, amount)).alias("purchase_credits"),
-                F.sum(F.when(is_sale, amount).otherwise(-amount)).alias("margin"),
+                sum_or_unknown(earned).alias("sales_credits"),
+                sum_or_unknown(paid).alias("purchase_credits"),
+                sum_or_unknown(earned - paid).alias("margin"),
             )
             .withColumn("month", month_text("month"))
         )
@@ -116,7 +120,7 @@ class RestockSignals:
         sales = _sales(trades) if self.tag is None else without_tag(_sales(trades), self.tag)
         sold = sales.groupBy(F.to_date("sale_date").alias("day"), "vendor", "item").agg(
             F.count("*").alias("sold"),
-            F.sum("amount").alias("credits"),
+            sum_or_unknown("amount").alias("credits"),
             F.max("sale_date").alias("last_sold"),
         )
         reach = self.days - 1
@@ -158,7 +162,7 @@ class ShoppingVisits:
                 F.min("sale_date").alias("visit_start"),
                 F.max("sale_date").alias("visit_end"),
                 F.count("*").alias("sales"),
-                F.sum("amount").alias("credits"),
+                sum_or_unknown("amount").alias("credits"),
             )
             .select(*visitor, "visit_start", "visit_end", "sales", "credits")
         )
@@ -174,8 +178,8 @@ class ShoppingVisits:
             .agg(
                 F.min("visit_start").alias("visit_start"),
                 F.max("visit_end").alias("visit_end"),
-                F.sum("sales").alias("sales"),
-                F.sum("credits").alias("credits"),
+                sum_or_unknown("sales").alias("sales"),
+                sum_or_unknown("credits").alias("credits"),
             )
         )
         return [delete(VISITS, nearby), append(VISITS, visits)]
@@ -187,8 +191,11 @@ def _sales(trades: DataFrame) -> DataFrame:
 
 def _merged(totals: DataFrame, key: tuple[str, ...]) -> list[Column]:
     """Aggregates that combine rows of totals: numbers add up, and the latest time wins."""
-    figures = [(name, kind) for name, kind in totals.dtypes if name not in key]
-    return [(F.sum if kind == "bigint" else F.max)(name).alias(name) for name, kind in figures]
+    return [
+        (sum_or_unknown(name) if kind == "bigint" else F.max(name)).alias(name)
+        for name, kind in totals.dtypes
+        if name not in key
+    ]
 
 
 def _added_to_stored(before: Snapshot, table: Table, added: DataFrame) -> DataFrame:

@@ -109,6 +109,26 @@ def test_a_late_sale_joins_two_visits(spark, store, tmp_path):
         keep_current(arriving_events(spark, str(tmp_path / "feed")), store, regrouped)
 
 
+def test_absurd_amounts_dont_block_the_feed(spark, store, tmp_path):
+    noon = sale(0, "2025-01-01 12:00")[1]
+    events = [
+        (number, str(number), noon, "sale", noon, "Shop", "Cake", "Ann", amount)
+        for number, amount in enumerate([2**63 - 1, 2**63 - 1, 5])
+    ]
+    land(tmp_path / "feed", TRADE_EVENTS, events[:2])
+    land(tmp_path / "feed", TRADE_EVENTS, events[2:])
+    figures = {
+        views.CustomerTotals(): ("total_purchases", "total_spent"),
+        views.CategoryMargin(): ("sales", "margin"),
+        views.RestockSignals(): ("sold", "credits"),
+        views.ShoppingVisits(): ("sales", "credits"),
+    }
+    feed = arriving_events(spark, str(tmp_path / "feed"), files_per_batch=1)
+    keep_current(feed, store, list(figures)).awaitTermination()
+    for view, columns in figures.items():
+        assert set(listed(store.read(view.result), *columns)) == {(3, None)}
+
+
 def test_streamed_mail_is_loaded_once_from_its_first_copy_to_arrive(
     spark, odd_tables, store, tmp_path, monkeypatch
 ):
