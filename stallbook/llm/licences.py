@@ -62,23 +62,27 @@ def standard_licences(spark: SparkSession) -> DataFrame:
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Add the sorted ``licences`` found, their strictest ``terms``, and ``is_licence_text``.
 
-    ``is_licence_text`` says that the whole document is a licence or notice. A document without
-    any, as a null or empty one is, gets an empty list and null terms. ``catalogue`` has the
-    columns of :func:`standard_licences`; terms that aren't standard rank as the strictest. A
-    paragraph that several licences share stands for the shortest of them, then the first by name.
+    ``is_licence_text`` says that the whole document is a licence or notice, which is then its only
+    one. A document without any, as a null or empty one is, gets an empty list and null terms.
+    ``catalogue`` has the columns of :func:`standard_licences`; terms that aren't standard rank as
+    the strictest. A paragraph that several licences share stands for the shortest of them, and
+    then for the first by name.
     """
     known = _known_digests(standard_licences(docs.sparkSession) if catalogue is None else catalogue)
     passages = _passages(docs.select(*key_columns(), text_or_empty().alias("text")))
     ranking = F.array_append(F.lit(list(TERMS)), F.col("terms"))
     strictness = F.array_position(ranking, F.col("terms"))
+    match = F.struct(strictness.alias("strictness"), "terms", "licence")
+    whole = F.max(F.when(F.col("whole"), match))
+    matches = F.when(whole.isNull(), F.collect_set(match)).otherwise(F.array(whole))
     found = (
         passages.select(*KEY, "whole", _digest())
         .join(known, "digest")
         .groupBy(*KEY)
         .agg(
-            F.sort_array(F.collect_set("licence")).alias("licences"),
-            F.max(F.struct(strictness, "terms"))["terms"].alias("terms"),
-            F.bool_or("whole").alias("is_licence_text"),
+            F.sort_array(F.array_distinct(matches["licence"])).alias("licences"),
+            F.array_max(matches)["terms"].alias("terms"),
+            whole.isNotNull().alias("is_licence_text"),
         )
     )
     return attach(docs, settle(found)).withColumns(

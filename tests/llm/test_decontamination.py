@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,7 +52,9 @@ def test_exact_edited_and_partial_copies_are_leaks_and_phrases_are_not(spark):
     assert [[leak.item_id for leak in row.leaks] for row in rows] == [ids for _, ids in passages]
     assert [row.contaminated for row in rows] == [bool(ids) for _, ids in passages]
     assert tuple(rows[0].leaks[0]) == tuple(rows[1].leaks[0]) == (1, 1.0, 50, 90)
-    assert rows[2].similarity == (30 - 9 / 2) / 40
+    for row in rows[:6]:
+        asked, held = (re.findall(r"\w+", text.lower()) for text in (item, row.text))
+        assert row.similarity == full_matrix_score(asked, held) / MATCH / len(asked)
 
 
 def test_an_item_in_most_documents_is_still_found(spark, as_on_a_cluster):
