@@ -117,11 +117,17 @@ def _profiles(docs: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> Da
     parts = parts.withColumns(
         {
             "own": F.coalesce("own", _guessed_language(vocabulary)),
-            "triples": _sorted_triples(words),
+            "marks": _sorted_marks(words),
             "classes": F.array(*(_occurrences(rest, members) for members in _CHARACTER_CLASSES)),
         }
     )
-    uses = F.transform("own.common", lambda w: F.size(words) - F.size(F.array_remove(words, w)))
+    places = F.transform(words, lambda word: F.array_position("own.common", word))
+    parts = parts.withColumns(
+        {"triples": _suspect_triples(words, F.col("marks")), "places": F.array_remove(places, 0)}
+    )
+    uses = F.transform(
+        "own.common", lambda _, i: F.size("places") - F.size(F.array_remove("places", i + 1))
+    )
     plain = F.col("n_chars") - F.col("spaces") - F.length(rest)
     counts = {
         "n_words": F.size(words),
@@ -170,15 +176,29 @@ def _with_remainder(counts: Column, total: Column) -> Column:
     return F.array_append(counts, F.aggregate(counts, total.cast("int"), lambda n, x: n - x))
 
 
-def _sorted_triples(words: Column) -> Column:
-    """Every run of three words with its place, sorted so that equal runs are neighbours."""
+def _sorted_marks(words: Column) -> Column:
+    """For every run of three words, one number with its hash above its place. Those sort fast."""
 
-    def triple(word: Column, i: Column) -> Column:
-        run = F.concat_ws(" ", word, F.get(words, i + 1), F.get(words, i + 2))
-        return F.struct(run.alias("run"), i.alias("place"))
+    def mark(word: Column, i: Column) -> Column:
+        run = F.hash(word, F.get(words, i + 1), F.get(words, i + 2))
+        return F.shiftleft(run.cast("bigint"), 32) + i
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.sort_array(F.transform(firsts, triple))
+    return F.sort_array(F.transform(firsts, mark))
+
+
+def _suspect_triples(words: Column, marks: Column) -> Column:
+    """The runs whose hash occurs twice, spelt out and sorted so that equal ones are neighbours."""
+
+    def shares_hash(mark: Column, i: Column) -> Column:
+        before, after = (F.shiftright(mark.bitwiseXOR(F.get(marks, i + n)), 32) for n in (-1, 1))
+        return (before == 0) | (after == 0)
+
+    def triple(mark: Column) -> Column:
+        place = mark.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.slice(words, place + 1, 3).alias("run"), place.alias("place"))
+
+    return F.sort_array(F.transform(F.filter(marks, shares_hash), triple))
 
 
 def _repeated_words(triples: Column) -> Column:
