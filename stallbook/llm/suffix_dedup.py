@@ -81,7 +81,8 @@ def _repeated_ranges(texts: DataFrame, length: int, anchor_length: int, crowd: i
     repeats = sortable.mapInArrow(partial(_sort_suffixes, length=length), _RANGES)
     if not found["crowded"]:
         return repeats
-    return repeats.unionByName(_split_crowds(pieces.where("crowded"), length, anchor_length, crowd))
+    limit = crowd if anchor_length < length else maxsize
+    return repeats.unionByName(_split_crowds(pieces.where("crowded"), length, limit))
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -94,12 +95,12 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame
     return join_by_key(texts, segments.groupBy(*KEY).agg(listed)).select(*KEY, F.inline(pieces))
 
 
-def _split_crowds(pieces: DataFrame, length: int, anchor_length: int, crowd: int) -> DataFrame:
+def _split_crowds(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
     """Search the segments of crowded anchors as a small corpus of their own.
 
-    Two copies stand for any number of equal segments, and longer anchors part the unequal ones.
-    Once an anchor is a whole window, its segments differ only in their number of windows. So few
-    are left of them that they are sorted as they are.
+    Two copies stand for any number of equal segments, and whole windows as anchors part the
+    unequal ones. A crowd that forms even then holds copies of one window, and so few are left of
+    those in a second turn that they are sorted as they are.
     """
     digest = F.struct(F.xxhash64("text").alias("doc_id"), F.xxhash64(F.lit(1), "text").alias("key"))
     variants = settle(
@@ -109,10 +110,8 @@ def _split_crowds(pieces: DataFrame, length: int, anchor_length: int, crowd: int
         .select("digest.*", "col")
         .toDF(*KEY, "text")
     )
-    longer = length - (length - anchor_length) // 12
-    limit = crowd if longer > anchor_length else maxsize
-    inside = _repeated_ranges(variants, length, longer, limit)
-    inside = settle(inside.select(F.struct(*KEY).alias("digest"), "start", "end"))
+    inside = _repeated_ranges(variants, length, length, crowd)
+    inside = inside.select(F.struct(*KEY).alias("digest"), "start", "end")
     owners = pieces.select(*KEY, digest.alias("digest"), F.col("start").alias("offset"))
     moved = [(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")]
     return owners.join(inside, "digest").select(*KEY, *moved)
