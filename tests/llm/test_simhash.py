@@ -2,6 +2,7 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -9,7 +10,7 @@ from xxhash import xxh64_intdigest
 from stallbook.llm import queries
 from stallbook.llm.simhash import close_fingerprints, drop_near_duplicates, fingerprint
 from tests.llm.corpora import documents, prose
-from tests.support import bag, frame, listed, table_rows
+from tests.support import arrow_table, bag, frame, listed, table_rows
 
 WORD_RANGE = 1 << 64
 
@@ -41,16 +42,23 @@ def test_anchors_bring_every_close_pair_together_once(spark, distance):
     assert sorted(tuple(sorted(end % WORD_RANGE for end in link)) for link in links) == close
 
 
-def test_the_query_equals_a_comparison_of_all_pairs(spark, medium_tables):
-    prints = {row.doc_id: bit_by_bit(row.text) for row in table_rows(medium_tables, "documents")}
+def test_the_query_equals_a_comparison_of_all_pairs(spark, small_tables, tmp_path):
+    texts = {row.doc_id: row.text for row in table_rows(small_tables, "documents")}
+    # Each of these differs a little from the one before, so that links form long chains.
+    drifting = prose(1, 1600).split()
+    texts |= {5000 - n: " ".join(drifting[n : n + 1500]) for n in range(100)}
+    table = arrow_table("doc_id bigint, text string", texts.items())
+    pq.write_table(table, tmp_path / "documents.parquet")
+
+    prints = {doc_id: bit_by_bit(text) for doc_id, text in texts.items()}
     groups = {doc_id: {doc_id} for doc_id in prints}
     for a, b in combinations(prints, 2):
         if (prints[a] ^ prints[b]).bit_count() <= 2:
             joined = groups[a] | groups[b]
             groups.update(dict.fromkeys(joined, joined))
     expected = [(doc_id, f"{value:016x}", min(groups[doc_id])) for doc_id, value in prints.items()]
-    assert bag(queries.near_duplicates(spark, medium_tables)) == bag(expected)
-    assert any(prints[doc_id] != prints[min(group)] for doc_id, group in groups.items())
+    assert bag(queries.near_duplicates(spark, str(tmp_path))) == bag(expected)
+    assert any((prints[a] ^ prints[min(group)]).bit_count() > 2 for a, group in groups.items())
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
