@@ -5,7 +5,7 @@ reliable clue (Yarowsky, "Decision lists for lexical ambiguity resolution", 1994
 count and prediction a join, so neither vocabulary nor categories have to fit into memory.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stallbook.functions.text import phrases
@@ -14,13 +14,17 @@ from stallbook.sources.scratch import materialize
 # Evidence assumed against every clue, so that one seen twice doesn't count as certain.
 DOUBT = 3
 
+# The clue that fits every good, and so stands for the commonest label.
+_ALWAYS = ""
+
 
 def learn_clues(sales: DataFrame) -> DataFrame:
     """Each ``clue`` with its likeliest category, ``suggested``, and the ``confidence`` in it."""
     goods = sales.dropna(subset="category").groupBy("vendor", "item", "category").count()
+    clue = F.explode(F.array_append(_clues(), _ALWAYS)).alias("clue")
     # A best seller is better evidence than a single sale, but not a thousand times better.
     evidence = (
-        goods.select("category", _clues(), F.ceil(F.log2(F.col("count") + 1)).alias("weight"))
+        goods.select("category", clue, F.ceil(F.log2(F.col("count") + 1)).alias("weight"))
         .groupBy("clue", "category")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -33,21 +37,22 @@ def learn_clues(sales: DataFrame) -> DataFrame:
 
 def suggest_categories(goods: DataFrame, clues: DataFrame) -> DataFrame:
     """Add ``suggested`` and ``confidence`` to different rows that hold ``vendor`` and ``item``."""
-    best = F.max(F.struct("confidence", "suggested"))
+    commonest = clues.where(F.col("clue") == _ALWAYS).first() or Row(confidence=0, suggested=None)
+    fallback = F.struct(
+        F.lit(float(commonest.confidence)).alias("confidence"),
+        F.lit(commonest.suggested).cast("string").alias("suggested"),
+    )
+    best = F.greatest(F.max(F.struct("confidence", "suggested")), fallback)
     return (
-        goods.select("*", _clues())
+        goods.select("*", F.explode_outer(_clues()).alias("clue"))
         .join(clues, "clue", "left")
         .groupBy(*goods.columns)
         .agg(best["suggested"].alias("suggested"), best["confidence"].alias("confidence"))
-        .fillna(0, "confidence")
     )
 
 
 def _clues() -> Column:
-    """One row per clue. The empty clue fits every good, and so stands for the commonest label."""
-
     def clues_in(name):
         return F.transform(phrases(name), lambda phrase: F.concat(F.lit(f"{name}:"), phrase))
 
-    always = F.array(F.lit(""))
-    return F.explode(F.concat(always, clues_in("item"), clues_in("vendor"))).alias("clue")
+    return F.concat(clues_in("item"), clues_in("vendor"))

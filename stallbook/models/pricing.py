@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from stallbook.functions.text import words
 from stallbook.operators.filters import dated
 from stallbook.sources.scratch import materialize, materialize_measured
 
-VOCABULARY_SIZE = 768
+WORD_SLOTS = 1 << 17
 
 # How many sales the words of a name count for against an item's own, and no markup for a shop's.
 NAME_WEIGHT = 0.5
@@ -42,8 +42,11 @@ class PriceModel:
     shops: DataFrame
 
     @classmethod
-    def fit(cls, sales: DataFrame, as_of: date) -> PriceModel:
-        """Learn from the sales before ``as_of`` that have a positive amount, in one pass."""
+    def fit(cls, sales: DataFrame, as_of: date, word_slots: int = WORD_SLOTS) -> PriceModel:
+        """Learn from the sales before ``as_of`` that have a positive amount, in one pass.
+
+        Every word counts. Words that hash to the same of the ``word_slots`` share an effect.
+        """
         years, log_price = _years_from(as_of), F.log("amount")
         # The sums that a straight-line fit of log price (y) to time (t) needs.
         sums = {
@@ -70,7 +73,7 @@ class PriceModel:
 
         markup = F.sum(y - drift * t - n * F.col("level")) / (F.sum(n) + MARKUP_DOUBT)
         shops = offers.join(items, "item").groupBy("vendor").agg(markup.alias("markup"))
-        word_model = _fit_words(items) if within["items"] else None
+        word_model = _fit_words(items, word_slots) if within["items"] else None
         return cls(as_of, drift, word_model, items, materialize(shops))
 
     def predict(self, sales: DataFrame) -> DataFrame:
@@ -101,15 +104,12 @@ def _years_from(as_of: date) -> Column:
 
 
 def _with_words(items: DataFrame) -> DataFrame:
-    """Every name also has the empty word, so that the vocabulary is never empty."""
-    return items.withColumn("words", F.array_union(words("item"), F.array(F.lit(""))))
-
-
-def _fit_words(items: DataFrame) -> PipelineModel:
-    """A ridge regression on the commonest words. Ties go by spelling, so reruns agree."""
-    items = _with_words(items).withColumn("weight", F.log1p("sold"))
-    counts = items.select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    ridge = LinearRegression(labelCol="level", weightCol="weight", regParam=1e-3, solver="normal")
-    return Pipeline(stages=[encoder, ridge]).fit(items)
+    return items.withColumn("words", words("item"))
+
+
+def _fit_words(items: DataFrame, slots: int) -> PipelineModel:
+    """A ridge regression on all words, which are hashed into ``slots`` features."""
+    encoder = HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True)
+    ridge = LinearRegression(labelCol="level", weightCol="weight", regParam=0.01, solver="l-bfgs")
+    examples = _with_words(items).withColumn("weight", F.log1p("sold"))
+    return Pipeline(stages=[encoder, ridge]).fit(examples)

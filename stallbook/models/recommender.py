@@ -1,7 +1,7 @@
 """Suggest items from what like-minded customers buy.
 
 Customers who use the same shop form a circle, and all customers form one more, the market. A
-customer belongs to the market and to the circles of their favourite shops. An item's score is its
+customer belongs to the market and to the circles of all their shops. An item's score is its
 share of a circle's purchases times the customer's tie to that circle, at best over their circles.
 """
 
@@ -12,8 +12,6 @@ from stallbook.operators.frames import fan_out, union_all
 from stallbook.operators.ordering import descending, top, with_running_totals
 from stallbook.sources.scratch import materialize
 
-FAVOURITE_SHOPS = 3
-
 # A tie to a shop is the number of different items bought there; this is the tie to the market.
 MARKET_TIE = 3
 
@@ -28,26 +26,21 @@ def recommend_items(sales: DataFrame, count: int = 10) -> DataFrame:
 
     Someone who owns n items finds their best new ones among the first n + ``count`` of each of
     their circles. So the lists are exact, yet the work grows with the sales and not with
-    customers times items.
+    customers times items. A shop's item is left out early only if the market already offers the
+    customer ``count`` better ones.
     """
     bought = materialize(sales.select("customer_id", "vendor", "item").distinct())
 
     # An item's rank in the market stands for it from here on, which keeps the shuffles narrow.
-    market = _ranked(_in_market(bought), "item")
+    market = _ranked(bought.withColumn("circle", F.lit("")), "item")
     numbers = market.select("item", F.col("rank").alias("number"))
-    shop = F.concat(F.lit("shop:"), "vendor").alias("circle")
-    owned = bought.join(numbers, "item").select("customer_id", shop, "number")
-    lists = [market.withColumn("number", F.col("rank")), _ranked(owned, "number")]
-
-    depth, page = F.col("owned") + count, F.col("page")
-    wanted = (
-        _ties(owned)
-        .withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_PAGE))))
-        .transform(fan_out, "customer_id", "page")
-        .withColumn("rank", F.explode(F.sequence(page, F.least(page + _RANKS_PER_PAGE - 1, depth))))
-    )
-    offered = wanted.join(union_all(lists), ["circle", "rank"])
-    offered = offered.withColumn("score", F.col("tie") * F.col("share"))
+    owned = bought.join(numbers, "item").select("customer_id", "vendor", "number")
+    owned = owned.withColumnRenamed("vendor", "circle")
+    ties = materialize(owned.groupBy("customer_id", "circle").agg(F.count("*").alias("tie")))
+    depths = ties.groupBy("customer_id").agg((F.sum("tie") + count).alias("depth"))
+    from_market = materialize(_market_offers(depths, market))
+    offered = union_all([from_market, _shop_offers(ties, from_market, _ranked(owned, "number"))])
+
     # A customer's candidates are mostly popular, so they meet on one page and are cut down there.
     scored = (
         union_all([offered, owned.select("customer_id", "number")])
@@ -61,17 +54,41 @@ def recommend_items(sales: DataFrame, count: int = 10) -> DataFrame:
     return best.join(numbers, "number").select("customer_id", "position", "item", "score")
 
 
-def _in_market(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("circle", F.lit("market"))
+def _market_offers(depths: DataFrame, market: DataFrame) -> DataFrame:
+    """The market's first ``depth`` items for each customer.
+
+    Everybody asks for the first ranks, so that one page is broadcast instead of being a hot key.
+    """
+    score = (F.col("share") * MARKET_TIE).alias("score")
+    listed = market.select("rank", F.col("rank").alias("number"), score)
+    wanted, is_early = _ranks(depths), F.col("rank") <= _RANKS_PER_PAGE
+    early = wanted.where(is_early).join(F.broadcast(listed.where(is_early)), "rank")
+    return early.unionByName(wanted.where(~is_early).join(listed, "rank"))
+
+
+def _shop_offers(ties: DataFrame, from_market: DataFrame, lists: DataFrame) -> DataFrame:
+    """The items of each customer's shops that can match the last of their market offers."""
+    last_score = F.min(F.when(F.col("rank") == F.col("depth"), F.col("score")))
+    floors = from_market.groupBy("customer_id", "depth").agg(last_score.alias("floor"))
+    lengths = materialize(lists.groupBy("circle").agg(F.max("rank").alias("length")))
+
+    # The item at rank r has a share below 1 / r, which bounds how deep a list can matter.
+    useful = F.ceil(F.col("tie") / F.col("floor"))
+    reach = ties.join(floors, "customer_id").join(lengths, "circle")
+    wanted = _ranks(reach.withColumn("depth", F.least("depth", "length", useful)))
+    offered = wanted.join(lists, ["circle", "rank"])
+    offered = offered.withColumn("score", F.col("tie") * F.col("share"))
+    return offered.where(F.col("score") >= F.zeroifnull("floor"))
 
 
-def _ties(owned: DataFrame) -> DataFrame:
-    """Each customer's circles, with the ``tie`` and an upper bound on the items ``owned``."""
-    shops = materialize(owned.groupBy("customer_id", "circle").agg(F.count("*").alias("tie")))
-    customers = shops.groupBy("customer_id").agg(F.sum("tie").alias("owned"))
-    favourites = top(shops, FAVOURITE_SHOPS, descending("tie", then="circle"), ["customer_id"])
-    market = _in_market(customers).withColumn("tie", F.lit(MARKET_TIE))
-    return union_all([favourites.join(customers, "customer_id"), market])
+def _ranks(rows: DataFrame) -> DataFrame:
+    """Each row with every ``rank`` up to its ``depth``. A deep one is spread over the tasks."""
+    depth, page = F.col("depth"), F.col("page")
+    return (
+        rows.withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_PAGE))))
+        .transform(fan_out, "customer_id", "page")
+        .withColumn("rank", F.explode(F.sequence(page, F.least(page + _RANKS_PER_PAGE - 1, depth))))
+    )
 
 
 def _ranked(bought: DataFrame, item: str) -> DataFrame:

@@ -7,7 +7,7 @@ from stallbook.functions.labels import PLACEHOLDERS
 from stallbook.functions.numbers import sum_or_zero
 from stallbook.functions.text import phrases
 from stallbook.operators.frames import first_per_key, lookup, union_all, with_new_ids
-from stallbook.operators.ordering import numbered
+from stallbook.operators.ordering import with_positions
 from stallbook.operators.rules import Rule, rules_from_table
 from stallbook.schemas import SALE
 from stallbook.sources.scratch import materialize
@@ -51,13 +51,14 @@ def suggest_rules(
         .where(F.col("won") >= min_support)
     )
     evidence = ["support", "precision", "gained"]
-    return numbered(needed, order).select("position", "before_priority", *rule, *evidence)
+    return with_positions(needed, order).select("position", "before_priority", *rule, *evidence)
 
 
 def with_suggestions(rule_table: DataFrame, suggestions: DataFrame) -> DataFrame:
     """The rule table with the chosen suggestions in their places, and renumbered."""
     anchor = F.coalesce("priority", "before_priority").asc_nulls_last()
-    merged = numbered(union_all([rule_table, suggestions]), [anchor, F.asc_nulls_last("position")])
+    rules = union_all([rule_table, suggestions])
+    merged = with_positions(rules, [anchor, F.asc_nulls_last("position")])
     return merged.withColumn("priority", F.col("position") * PRIORITY_STEP).select(*Rule._fields)
 
 

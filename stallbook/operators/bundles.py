@@ -16,7 +16,7 @@ def frequent_bundles(baskets: Baskets, min_baskets: int = 3, one_in: int = 5000)
     """
     needed = max(min_baskets, -(-baskets.total // one_in))
     common = materialize(baskets.per_item().where(F.col("count") >= needed))
-    grown = _grown(_single_items(baskets, common)).join(common, "item", "semi")
+    grown = _grown(_single_items(baskets, common))
 
     levels = []
     while True:
@@ -43,16 +43,21 @@ def frequent_bundles(baskets: Baskets, min_baskets: int = 3, one_in: int = 5000)
 
 
 def _single_items(baskets: Baskets, common: DataFrame) -> DataFrame:
-    """Each common item of each basket as a ``stem``, with the ``rest`` that may follow it.
+    """Each common item of each basket as a ``stem``, with the common ``rest`` that follows it.
 
-    Large baskets are first cut down to the common items. There can be no more of those than
-    ``one_in`` times the mean basket size, however many sales there are.
+    Baskets are first cut down to the common items. There can be no more of those than ``one_in``
+    times the mean basket size, however many sales there are.
     """
-    heads = heads_and_tails(baskets.small).join(common, "item", "semi")
+    members = baskets.small.where(F.size("items") > 1).select(
+        F.sha2(F.to_json("items"), 256).alias("list"), "count", F.explode("items").alias("item")
+    )
+    lists = members.join(common, "item", "semi").groupBy("list", "count")
+    lists = lists.agg(F.sort_array(F.collect_list("item")).alias("items"))
     if baskets.large is not None:
-        cut_down = item_lists(baskets.large.join(common, "item", "semi"))
-        heads = heads.unionByName(fan_out(heads_and_tails(cut_down), "rest"))
-    return heads.withColumn("stem", F.array("item"))
+        lists = union_all([lists, item_lists(baskets.large.join(common, "item", "semi"))])
+    lists = lists.groupBy("items").agg(F.sum("count").alias("count"))
+    heads = heads_and_tails(lists).where(F.size("rest") > 0)
+    return materialize(fan_out(heads, "item", "rest").withColumn("stem", F.array("item")))
 
 
 def _grown(stems: DataFrame) -> DataFrame:

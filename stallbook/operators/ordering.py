@@ -45,6 +45,13 @@ def top(rows: DataFrame, count: int, order: Order, per: Sequence[str] = ()) -> D
     return ranked.select(*per, "position", *(name for name in rows.columns if name not in per))
 
 
+def with_positions(rows: DataFrame, order: Order) -> DataFrame:
+    """Add ``position`` to any number of rows, without sorting them in one task."""
+    counted = with_running_totals(rows.withColumn("one", F.lit(1)), ["one"], order)
+    placed = counted.withColumn("position", F.col("running_one").cast("int"))
+    return placed.drop("one", "running_one", "total_one")
+
+
 def with_running_totals(
     rows: DataFrame, figures: Sequence[str], order: Order, per: Sequence[str] = ()
 ) -> DataFrame:

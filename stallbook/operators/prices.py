@@ -1,17 +1,22 @@
 """What goods cost and fetch: resale margins, odd prices and inflation."""
 
+import json
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_number
 from stallbook.functions.numbers import rounded_mean
+from stallbook.operators.components import connected_components
 from stallbook.operators.frames import lookup, union_all
 from stallbook.operators.ordering import with_running_max, with_running_totals
 from stallbook.sources.scratch import materialize
 
-MAX_MONTH_PAIRS = 1_000_000
+_LOG_PRICE_TOLERANCE = 1e-11
 
 
 def resale_margin(sales: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -84,20 +89,23 @@ def price_outliers(sales: DataFrame, factor: int = 5, min_sales: int = 5) -> Dat
 def price_index(sales: DataFrame) -> DataFrame:
     """A monthly index, 100 at first, from a least-squares fit of log price to item and month.
 
-    Spark absorbs the item effects, which leaves normal equations with one unknown per month.
-    Their size depends on the calendar, not on the sales, so they are solved exactly in memory.
+    Absorbing the item effects leaves one unknown per month. Conjugate gradients find them with one
+    pass over the (item, month) cells per step, and only a number per month leaves Spark.
     A month that no chain of shared items links to the first has no index.
     """
-    pairs = _month_equations(sales.where(F.col("amount") > 0)).take(MAX_MONTH_PAIRS + 1)
-    if len(pairs) > MAX_MONTH_PAIRS:
-        raise ValueError("The sales are spread over more than a century of months; check dates.")
-
-    own = sorted((pair for pair in pairs if pair.month == pair.other), key=lambda pair: pair.month)
-    levels = 100 * np.exp(_month_effects(own, pairs))
+    cells = _price_cells(sales.where(F.col("amount") > 0))
+    totals = cells.groupBy("month").agg(*(F.sum(name).alias(name) for name in ("sales", "excess")))
+    groups = connected_components(cells.select("month", "first_month"))
+    months = totals.join(groups.toDF("month", "group"), "month", "left")
+    months = months.withColumn("group", F.coalesce("group", "month")).toArrow().sort_by("month")
+    numbers, counts, excess, group = (column.to_numpy() for column in months.columns)
+
+    linked = group == group[:1]
+    effects = _solve(partial(_excess_from, cells, numbers), excess * linked, counts)
     index = {
-        "month": pa.array([_month_name(row.month) for row in own], pa.string()),
-        "sales": pa.array([row.sales for row in own], pa.int64()),
-        "price_index": pa.array(levels, mask=np.isnan(levels)),
+        "month": pa.array([*map(_month_name, numbers)], pa.string()),
+        "sales": counts,
+        "price_index": pa.array(100 * np.exp(effects - effects[:1]), mask=~linked),
     }
     return sales.sparkSession.createDataFrame(pa.table(index))
 
@@ -118,47 +126,43 @@ def _month_name(number: int) -> str:
     return f"{year:04d}-{month + 1:02d}"
 
 
-def _month_equations(sales: DataFrame) -> DataFrame:
-    """Per two months that share items, their ``overlap``; for a month with itself also its totals.
-
-    An item with n of its N sales in one month and m in the other adds n * m / N to the overlap.
-    ``excess`` sums by how much a month's log prices exceed their items' means.
-    """
+def _price_cells(sales: DataFrame) -> DataFrame:
+    """Per item and month: ``sales``, the sum of their ``logs``, its excess, and the first month."""
     cells = sales.groupBy("item", month_number("sale_date").alias("month")).agg(
         F.count("*").alias("sales"), F.sum(F.log("amount")).alias("logs")
     )
-    item = Window.partitionBy("item")
-    cells = cells.withColumn("share", F.col("sales") / F.sum("sales").over(item)).withColumn(
-        "excess", F.col("logs") - F.col("share") * F.sum("logs").over(item)
-    )
-    months = F.collect_list(F.struct(F.col("month").alias("other"), F.col("share").alias("weight")))
-    return (
-        cells.withColumn("months", months.over(item))
-        .select("month", "sales", "excess", F.inline("months"))
-        .where(F.col("month") <= F.col("other"))
-        .groupBy("month", "other")
-        .agg(
-            F.sum(F.col("sales") * F.col("weight")).alias("overlap"),
-            F.sum("sales").alias("sales"),
-            F.sum("excess").alias("excess"),
-        )
-    )
+    first_month = F.min("month").over(Window.partitionBy("item"))
+    return materialize(_with_excess(cells).withColumn("first_month", first_month))
 
 
-def _month_effects(months: list[Row], pairs: list[Row]) -> np.ndarray:
-    """Solve the normal equations with the first month's effect at 0; NaN for unlinked months."""
-    place = {month.month: index for index, month in enumerate(months)}
-    normal = np.diag([float(month.sales) for month in months])
-    for pair in pairs:
-        row, column = place[pair.month], place[pair.other]
-        normal[row, column] -= pair.overlap
-        normal[column, row] = normal[row, column]
-
-    is_first = linked = np.arange(len(months)) == 0
-    while (reached := linked | normal[linked].any(axis=0)).sum() > linked.sum():
-        linked = reached
-    free = linked & ~is_first
-    excess = np.array([month.excess for month in months])
-    effects = np.where(is_first, 0.0, np.nan)
-    effects[free] = np.linalg.solve(normal[np.ix_(free, free)], excess[free])
-    return effects
+def _with_excess(cells: DataFrame) -> DataFrame:
+    """Add by how much a cell's ``logs`` exceed the mean of their item."""
+    item = Window.partitionBy("item")
+    mean = F.sum("logs").over(item) / F.sum("sales").over(item)
+    return cells.withColumn("excess", F.col("logs") - F.col("sales") * mean)
+
+
+def _excess_from(cells: DataFrame, months: np.ndarray, effects: np.ndarray) -> np.ndarray:
+    """The excess that each month would show if prices had nothing but these month effects."""
+    by_number = np.zeros(months[-1] - months[0] + 1)
+    by_number[months - months[0]] = effects
+    listed = F.from_json(F.lit(json.dumps(by_number.tolist())), "array<double>")
+    logs = F.col("sales") * F.get(listed, F.col("month") - int(months[0]))
+    totals = _with_excess(cells.withColumn("logs", logs)).groupBy("month").sum("excess")
+    return totals.toArrow().sort_by("month")[1].to_numpy()
+
+
+def _solve(
+    product: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
+    """An ``x`` whose ``product`` is ``wanted``, by conjugate gradients scaled by ``scale``."""
+    solution, residual = np.zeros(len(wanted)), wanted
+    direction = residual / scale
+    error = residual @ direction
+    while np.abs(residual / scale).max(initial=0) > _LOG_PRICE_TOLERANCE:
+        change = product(direction)
+        step = error / (direction @ change)
+        solution, residual = solution + step * direction, residual - step * change
+        error, earlier = residual @ (residual / scale), error
+        direction = residual / scale + error / earlier * direction
+    return solution

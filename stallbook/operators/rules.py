@@ -27,6 +27,7 @@ MAX_LISTED_KEYWORDS = 16
 
 _RULES_PER_STEP = 32
 _ANCHOR_LENGTH = 4
+_EMPTY_KEYWORD_SALTS = 64
 _OUTCOME = "struct<priority int, profession string, category string>"
 _NAMES = ["kind", "vendor_text", "item_text"]
 
@@ -145,9 +146,14 @@ def _occurrences(names: DataFrame, patterns: DataFrame, field: str) -> DataFrame
     """Each different "item" or "vendor" text with the patterns whose keyword it contains."""
     text, keyword = f"{field}_text", f"{field}_keyword"
     substrings = (grams(text, size + 1) for size in range(_ANCHOR_LENGTH))
-    anchors = F.explode(F.concat(F.array(F.lit("")), *substrings))
-    texts = names.select(text).distinct().withColumn("anchor", anchors)
-    filed = patterns.withColumn("anchor", F.left(keyword, F.lit(_ANCHOR_LENGTH)))
+    # The empty keyword fits every text, so it is filed under many anchors and each text has one.
+    everywhere = F.lit([f"{salt:0{_ANCHOR_LENGTH + 1}d}" for salt in range(_EMPTY_KEYWORD_SALTS)])
+    own = F.slice(everywhere, F.pmod(F.hash(text), F.lit(_EMPTY_KEYWORD_SALTS)) + 1, 1)
+    texts = names.select(text).distinct()
+    texts = texts.withColumn("anchor", F.explode(F.concat(own, *substrings)))
+    start = F.array(F.left(keyword, F.lit(_ANCHOR_LENGTH)))
+    anchors = F.when(F.col(keyword) == "", everywhere).otherwise(start)
+    filed = patterns.withColumn("anchor", F.explode(anchors))
     return texts.join(filed, "anchor").where(F.contains(text, keyword))
 
 

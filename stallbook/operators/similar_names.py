@@ -10,30 +10,28 @@ from stallbook.operators.frames import fan_out, lookup, spread, with_computed, w
 from stallbook.operators.tiling import bucket_mates
 from stallbook.sources.scratch import materialize, materialize_measured
 
-MIN_BAND_WIDTH = 6
 CROWDED_BUCKET = 1024
 
 
 def similar_item_names(
-    sales: DataFrame, threshold: float = 0.8, recall: float = 0.999
+    sales: DataFrame, threshold: float = 0.8, recall: float = 0.999, band_width: int = 8
 ) -> DataFrame:
     """Pairs of item names whose three-character grams have a Jaccard similarity of ``threshold``.
 
     MinHash bands propose pairs, and each is then measured exactly. There are enough bands to find
     a pair right at the threshold with the probability ``recall``; closer pairs are safer still,
-    and names with equal grams are always found.
+    and names with equal grams are always found. Whether a pair is found depends on no other name.
+    A larger ``band_width`` takes more bands, but lets fewer unlike names meet by chance.
     """
     if not 0 < threshold < 1 or not 0 < recall < 1:
         raise ValueError("The threshold and the recall must lie between 0 and 1.")
 
     names = with_new_ids(sales.select("item").distinct(), "name_id", ["item"], above=0)
     hashed = F.transform(grams(F.lower("item"), 3), lambda gram: F.xxhash64(gram))
-    names, measured = materialize_measured(names.withColumn("grams", hashed), names=F.count("*"))
+    names = materialize(names.withColumn("grams", hashed))
 
-    # Wider bands for more names keep chance meetings from growing with the square of their number.
-    width = max(MIN_BAND_WIDTH, measured["names"].bit_length() // 2)
-    bands = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**width)))
-    buckets = materialize(_band_buckets(spread(names, "name_id"), bands, width))
+    bands = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**band_width)))
+    buckets = materialize(_band_buckets(spread(names, "name_id"), bands, band_width))
     buckets = _split_crowded(buckets, names, threshold)
     mates = bucket_mates(buckets, ["bucket"], "name").where(_could_reach(threshold))
     candidates = mates.select("low.name_id", "high.name_id").toDF("low", "high")

@@ -140,3 +140,21 @@ def test_an_edit_links_names_of_any_length_wherever_it_falls(spark):
             items.append(name)
     found = name_families.item_name_families(frame(spark, SALES.columns, basket_sales([items])))
     assert bag(found) == bag(expected_families(items))
+
+
+def test_the_price_index_covers_any_number_of_months(spark):
+    sales = [sale(n, f"{2000 + n // 12}-{n % 12 + 1:02d}-01", amount=100 + n) for n in range(1420)]
+    index = prices.price_index(frame(spark, SALES.columns, sales)).orderBy("month").collect()
+    assert [row.price_index for row in index] == pytest.approx(range(100, 1520))
+
+
+def test_unrelated_names_change_no_pair_of_similar_names(spark):
+    draw = Random(3)
+    stems = ["".join(draw.choices("abcdefgh", k=11)) for _ in range(60)]
+    alike = frame(spark, "item string", [(stem + end,) for stem in stems for end in "xy"])
+    unrelated = spark.range(17_000).selectExpr("hex(xxhash64(id)) AS item")
+    alone, among_others = (
+        bag(similar_names.similar_item_names(names, recall=0.5))
+        for names in (alike, alike.union(unrelated))
+    )
+    assert alone == among_others and 0 < len(alone) < 60

@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 
 from stallbook.models import demand, rule_mining, segments
-from stallbook.models.recommender import recommend_items
+from stallbook.models.pricing import PriceModel
+from stallbook.models.recommender import CIRCLE_DOUBT, MARKET_TIE, recommend_items
 from stallbook.operators.filters import dated
 from stallbook.operators.labelling import all_facts
 from stallbook.operators.rules import rules_from_table
@@ -105,6 +106,29 @@ def test_a_customer_who_owns_nearly_everything_gets_all_that_is_left(spark):
     assert found.where("customer_id = 2").count() == 10
 
 
+def test_recommendations_equal_scoring_every_item_in_every_shop(spark, small_tables):
+    bought = sales_in(small_tables)[["customer_id", "vendor", "item"]].drop_duplicates()
+    shops, market = pd.crosstab(bought.vendor, bought.item), bought.item.value_counts()
+    shares = shops.div(shops.sum(axis=1) + CIRCLE_DOUBT, axis=0)
+    popular = MARKET_TIE * market[shares.columns] / (market.sum() + CIRCLE_DOUBT)
+    found = recommend_items(TableFolder(spark, small_tables).sales).toArrow().to_pandas()
+    scores = found.sort_values("position").groupby("customer_id").score.agg(list)
+    assert bought.groupby("customer_id").vendor.nunique().max() > 3
+    for customer, own in bought.groupby("customer_id"):
+        ties = own.vendor.value_counts()
+        best = np.maximum(shares.loc[ties.index].mul(ties, axis=0).max(), popular)
+        assert scores[customer] == pytest.approx(list(best.drop(own.item).nlargest(10)))
+
+
+def test_even_the_rarest_word_teaches_a_price(spark):
+    names = [f"w{number} {size}" for number in range(1000) for size in ("small", "large")]
+    sales = [sale(0, "2025-01-01", name) for name in names]
+    sales.append(sale(0, "2025-01-01", "zircon small", amount=10_000))
+    model = PriceModel.fit(frame(spark, SALES.columns, sales), date(2025, 2, 1))
+    unsold = frame(spark, SALES.columns, [sale(0, "2025-02-01", "zircon large")])
+    assert model.predict(unsold).first().predicted == pytest.approx(10_000, rel=0.5)
+
+
 def test_predicted_prices_are_close_also_for_new_items(spark, medium_tables):
     sales, found = sales_in(medium_tables), run(predictions.price_model, spark, medium_tables)
     priced = sales[sales.amount > 0]
