@@ -1,5 +1,7 @@
 """Lay a report's tables out as lines of Markdown and CSV, or as one long list of figures."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, NumericType, StructField
@@ -78,13 +80,14 @@ def extract_lines(report: Report) -> DataFrame:
     return union_all([lines, *(rows.toDF(*lines.columns) for rows in records)])
 
 
-def markdown_lines(report: Report, files: dict[str, str]) -> DataFrame:
+def markdown_lines(report: Report, files: dict[str, str], generated_at: datetime) -> DataFrame:
     """``file``, ``line`` and ``text`` of each period's Markdown; ``files`` maps label to name."""
     start, end = (
         F.coalesce(F.col(name).cast("string"), F.lit("(no data)"))
         for name in ("start_date", "end_date")
     )
-    headings, bodies = [F.format_string("# %s\n\n%s to %s", PERIOD, start, end)], []
+    title = f"# %s\n\n%s to %s\n\nGenerated {generated_at:%Y-%m-%d %H:%M:%S} UTC"
+    headings, bodies = [F.format_string(title, PERIOD, start, end)], []
     for place, (name, heading) in enumerate(HEADINGS.items(), start=1):
         fields = _shown(report[name])
         titles = [field.name.replace("_", " ") for field in fields]

@@ -162,17 +162,7 @@ def customer_summary(sales: Tally) -> DataFrame:
 
     New and returning depend on a customer's whole history, so one customer can be both.
     """
-    standing = [
-        F.struct(
-            F.lit(period.label).alias(PERIOD),
-            F.bool_or(period.covers("sale_date")).alias("active"),
-            F.bool_and(period.covers("sale_date")).alias("new"),
-            (F.count("*") > 1).alias("repeated"),
-            F.sum(F.when(period.covers("sale_date"), F.col("amount"))).alias("spent"),
-        )
-        for period in sales.periods
-    ]
-    customers = sales.facts.groupBy("customer_id").agg(F.array(*standing).alias("standing"))
+    customers = _standings(sales)
     active, returning = F.count_if("active"), F.count_if(F.col("active") & F.col("repeated"))
     repeat_rate = F.bround(exact_ratio(returning * 100, active), 1).cast("double")
     return (
@@ -188,6 +178,29 @@ def customer_summary(sales: Tally) -> DataFrame:
     )
 
 
+def _standings(sales: Tally) -> DataFrame:
+    """Each customer's ``standing`` in every period, from precomputed totals if there are any."""
+    lifetime, standing = sales.lifetime_label(), []
+    if lifetime:
+        rows, ever = sales.by("customer_id"), F.col(PERIOD) == lifetime
+    else:
+        rows = sales.facts.withColumns({"trades": F.lit(1), "credits": F.col("amount")})
+        ever = F.lit(True)
+    for period in sales.periods:
+        within = F.col(PERIOD) == period.label if lifetime else period.covers("sale_date")
+        orders, all_orders = (sum_or_zero(F.when(span, F.col("trades"))) for span in (within, ever))
+        standing.append(
+            F.struct(
+                F.lit(period.label).alias(PERIOD),
+                (orders > 0).alias("active"),
+                (orders == all_orders).alias("new"),
+                (all_orders > 1).alias("repeated"),
+                F.sum(F.when(within, F.col("credits"))).alias("spent"),
+            )
+        )
+    return rows.groupBy("customer_id").agg(F.array(*standing).alias("standing"))
+
+
 def _sales_figures(sales: Tally) -> tuple[list[DataFrame], dict]:
     rows = [
         sales.by("item").select(PERIOD, "item", "trades", "credits", "largest"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from stallbook.sources.scratch import materialize
 
 PERIOD = "period_label"
 
+_MERGES = {"trades": F.sum, "credits": F.sum, "largest": F.max, "first": F.min, "last": F.max}
+
 
 class Tally:
     """Sales or purchases, seen through one or more report periods."""
@@ -31,14 +35,16 @@ class Tally:
         """
         if dimension in self._precomputed:
             return self._precomputed[dimension]
-        return self._rows([dimension]).groupBy(PERIOD, dimension).agg(*_measures())
+        bands = self._rows([dimension]).groupBy("band", dimension).agg(*_measures())
+        return self._per_period(bands, dimension)
 
     def precompute(self, *dimensions: str) -> Tally:
         """Total these dimensions for all periods in one pass, for :meth:`by` to answer from."""
-        sets = [[PERIOD, name] for name in dimensions]
+        sets = [["band", name] for name in dimensions]
         grouped_by = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in dimensions))
-        grouped = self._rows(dimensions).groupingSets(sets, PERIOD, *dimensions)
-        totals = materialize(grouped.agg(*_measures(), grouped_by.alias("dimension")), "dimension")
+        grouped = self._rows(dimensions).groupingSets(sets, "band", *dimensions)
+        bands = grouped.agg(*_measures(), grouped_by.alias("dimension"))
+        totals = materialize(self._per_period(bands, "dimension", *dimensions), "dimension")
         for name in dimensions:
             unused = ["dimension", *(other for other in dimensions if other != name)]
             self._precomputed[name] = totals.where(F.col("dimension") == name).drop(*unused)
@@ -59,15 +65,31 @@ class Tally:
             [(period.label, period.start, period.as_of) for period in self.periods],
         )
 
+    def lifetime_label(self) -> str | None:
+        """The label of all history, if its totals per customer are precomputed."""
+        whole = [period.label for period in self.periods if period.start is None]
+        return whole[0] if whole and "customer_id" in self._precomputed else None
+
+    def _widest_first(self) -> list[Period]:
+        return sorted(self.periods, key=lambda period: period.start or date.min)
+
     def _rows(self, dimensions) -> DataFrame:
-        """Each fact once for every period that covers it."""
-        starts = [period.start for period in self.periods]
-        facts = dated(self.facts, None if None in starts else min(starts))
-        values = [*map(_dimension, dimensions), "sale_date", "amount"]
-        if len(self.periods) == 1:
-            return facts.select(F.lit(self.periods[0].label).alias(PERIOD), *values)
-        labels = F.array(*(F.when(p.covers("sale_date"), p.label) for p in self.periods))
-        return facts.select(F.explode(labels).alias(PERIOD), *values).dropna(subset=PERIOD)
+        """Each fact once. Periods are nested, so its ``band`` is how many of them cover it."""
+        widest, *others = self._widest_first()
+        covering = (F.zeroifnull(period.covers("sale_date").cast("int")) for period in others)
+        band = sum(covering, F.lit(1)).alias("band")
+        facts = dated(self.facts, widest.start)
+        return facts.select(band, *map(_dimension, dimensions), "sale_date", "amount")
+
+    def _per_period(self, bands: DataFrame, *keys: str) -> DataFrame:
+        """Roll the totals of the bands up into the periods that cover them."""
+        labels = [period.label for period in self._widest_first()]
+        if len(labels) == 1:
+            return bands.select(F.lit(labels[0]).alias(PERIOD), "*").drop("band")
+        covered = bands.withColumn(PERIOD, F.explode(F.slice(F.lit(labels), 1, F.col("band"))))
+        return covered.groupBy(PERIOD, *keys).agg(
+            *(merge(name).alias(name) for name, merge in _MERGES.items())
+        )
 
 
 def _dimension(name: str) -> Column:

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.dates import utc_now
 from stallbook.operators import sections
 from stallbook.operators.filters import Period
 from stallbook.operators.frames import union_all
@@ -14,10 +15,13 @@ from stallbook.operators.sheets import split_fields, split_records
 from stallbook.operators.tally import PERIOD, Tally
 from stallbook.schemas import CUSTOMERS, PURCHASES, SALES
 from stallbook.session import run_together
+from stallbook.sources.filesystem import Location
 from stallbook.sources.scratch import scratch_scope
 from stallbook.sources.store import Store
 from stallbook.sources.text_files import write_text_files
 
+_EDITION = "edition"
+
 
 def report_on_store(store: Store, folder: str, *periods: Period, extracts: bool = False) -> Report:
     """:func:`publish_report` for one snapshot of a store; by default the last twelve months."""
@@ -37,19 +41,35 @@ def publish_report(
 
     The folder is a store with one table per section. Each period also gets a Markdown file such
     as "year-to-date.md" and, with ``extracts``, a folder of that name with the three CSV files.
+    Those files form an edition, a new subfolder that takes the place of the one before as a whole:
+    "index.md" and :func:`current_edition` lead only to the files of the latest finished run.
     """
     spark = sales.sparkSession
-    report = publish_tables(sales, purchases, customers, periods, Store(spark, folder))
+    output, generated_at = Store(spark, folder), utc_now()
+    report = publish_tables(sales, purchases, customers, periods, output)
+    published = output.snapshot()
+    edition = f"{_EDITION}-{published.version:06d}"
+
     names = {period.label: period.label.lower().replace(" ", "-") for period in periods}
-    files = {label: f"{name}.md" for label, name in names.items()}
-    writes = [partial(write_text_files, markdown_lines(report, files), folder, files.values())]
+    pages = {label: f"{name}.md" for label, name in names.items()}
+    parts = [(markdown_lines(report, pages, generated_at), edition, pages.values())]
     for label, name in names.items() if extracts else ():
         own = {part: report[part].where(F.col(PERIOD) == label) for part in EXTRACTS.values()}
-        writes.append(partial(write_text_files, extract_lines(own), f"{folder}/{name}", EXTRACTS))
+        parts.append((extract_lines(own), f"{edition}/{name}", EXTRACTS))
+    writes = [partial(write_text_files, text, f"{folder}/{to}", files) for text, to, files in parts]
     run_together(spark, writes)
+
+    links = (f"- [{to}/{file}]({to}/{file})\n" for _, to, files in parts for file in files)
+    published.commit(marks={_EDITION: edition})
+    Location(spark, f"{folder}/index.md").write_text(f"# Report\n\n{''.join(links)}", replace=True)
     return report
 
 
+def current_edition(spark: SparkSession, folder: str) -> str:
+    """The subfolder with the Markdown and CSV files of the latest report in ``folder``."""
+    return f"{folder}/{Store(spark, folder).snapshot().marks[_EDITION]}"
+
+
 def publish_tables(
     sales: DataFrame,
     purchases: DataFrame,
@@ -59,8 +79,8 @@ def publish_tables(
 ) -> Report:
     """Publish every section, with the rows of all periods, in one commit.
 
-    One pass over each fact table serves thirteen sections for all periods. Only the customer
-    summary, which needs each customer's whole history, reads the sales again.
+    One pass over each fact table serves all sections and periods. Only without all history among
+    the periods does the customer summary, which needs it, read the sales again.
     """
     sold, bought = Tally(sales, *periods), Tally(purchases, *periods)
     dimensions = ("month", "category", "vendor")

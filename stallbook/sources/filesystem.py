@@ -40,9 +40,9 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, text: str) -> None:
-        """Write a new file, with any missing folders; fails if it exists."""
-        with closing(self._system.create(self._path, False)) as stream:
+    def write_text(self, text: str, replace: bool = False) -> None:
+        """Write a file, with any missing folders; without ``replace`` it fails if one exists."""
+        with closing(self._system.create(self._path, replace)) as stream:
             stream.write(text.encode())
 
     def write_joined(self, pieces: Iterable[Location]) -> None:

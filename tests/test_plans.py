@@ -5,11 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stallbook.models.categories import learn_clues, suggest_categories
+from stallbook.operators import bundles
+from stallbook.operators.baskets import Baskets
 from stallbook.operators.frames import lookup
 from stallbook.operators.mail import TIME_LINE
-from stallbook.operators.ordering import top
+from stallbook.operators.ordering import top, with_positions
+from stallbook.operators.tally import Tally
 from stallbook.queries import advice, labels, mail, reports
-from tests.support import final_plan
+from stallbook.queries.settings import REPORT_PERIODS
+from stallbook.schemas import SALES
+from stallbook.sources.tables import TableFolder
+from tests.samples import sale
+from tests.support import final_plan, frame, listed
 
 
 def test_a_ranking_reads_only_its_columns_and_dates_and_never_sorts_all_items(spark, small_tables):
@@ -53,3 +61,28 @@ def test_a_hot_key_is_split_even_when_looked_up_in_an_aggregate(spark, configure
     rows = spark.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     plan = final_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
     assert "skew=true" in plan
+
+
+def test_facts_are_totalled_before_they_are_copied_for_each_period(spark, small_tables):
+    plan = final_plan(Tally(TableFolder(spark, small_tables).sales, *REPORT_PERIODS).by("vendor"))
+    assert plan.rindex("Generate") < plan.rindex("HashAggregate") < plan.index("FileScan")
+
+
+def test_numbering_many_rows_gives_each_task_only_a_block(spark, as_on_a_cluster):
+    placed = with_positions(spark.range(1000), [F.desc("id")])
+    assert re.search(r"windowspecdefinition\(block#\d+, id#", final_plan(placed))
+    assert all(row.position == 1000 - row.id for row in placed.collect())
+
+
+def test_the_commonest_category_is_a_constant_and_no_join_key(spark):
+    sales = frame(spark, SALES.columns, [sale(1, "2025-01-01", category="Arms")])
+    goods = frame(spark, "vendor string, item string", [("", ""), ("New", "Thing")])
+    suggested = suggest_categories(goods, learn_clues(sales))
+    assert "explode(concat(transform(" in final_plan(suggested)
+    assert listed(suggested, "suggested", "confidence") == [("Arms", 0.25)] * 2
+
+
+def test_rare_items_are_gone_before_a_basket_is_split_into_pairs(spark):
+    sales = frame(spark, SALES.columns, [sale(0, "2025-01-01", item) for item in "abcde"])
+    heads = bundles._single_items(Baskets.of(sales), frame(spark, "item string", ["b", "d"]))
+    assert listed(heads, "stem", "rest") == [(["b"], ["d"])]

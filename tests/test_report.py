@@ -1,7 +1,9 @@
 """The report and the recommendations on five sales, with figures worked out by hand."""
 
 import csv
+import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -53,21 +55,23 @@ def test_periods():
         Period.rolling(AS_OF, -1)
 
 
-def test_a_report_writes_tables_markdown_and_extracts(shop, tmp_path):
+def test_a_report_writes_tables_markdown_and_extracts(spark, shop, tmp_path):
     tables = report.report_on_store(shop, str(tmp_path / "out"), QUARTER, extracts=True)
     rows = {name: listed(table.drop(PERIOD)) for name, table in tables.items()}
     assert rows["summary_kpis"] == [(2055, 50, 2005, 4, 514.0, 25.0, 3, 3, 1)]
     assert rows["customer_summary"] == [(3, 2, 2, 66.7, 685.0)]
 
-    text = (tmp_path / "out" / "last-3-months.md").read_text(encoding="utf-8")
+    edition = Path(report.current_edition(spark, str(tmp_path / "out")))
+    text = (edition / "last-3-months.md").read_text(encoding="utf-8")
     assert text.startswith("# Last 3 Months\n\n2024-02-15 to 2024-05-15\n")
+    assert re.search(r"\nGenerated \d{4}-\d\d-\d\d \d\d:\d\d:\d\d UTC\n", text)
     headings = [line.removeprefix("## ") for line in text.split("\n") if line.startswith("## ")]
     assert headings == list(layout.HEADINGS.values())
     assert "| gross margin | 2,005 |\n" in text
     assert "| repeat rate | 66.7 |\n" in text
     assert "| Cake\\|<br>Pie | 2 | 5 | 2024-04-20 10:00:00 |\n| Rifle | 1 | 2,000 |" in text
 
-    extract = tmp_path / "out" / "last-3-months" / "monthly_sales.csv"
+    extract = edition / "last-3-months" / "monthly_sales.csv"
     assert extract.read_text().splitlines()[1:] == [
         "2024-02,1,2000,0,0,1,2000",
         "2024-04,2,5,0,0,2,5",
@@ -77,14 +81,16 @@ def test_a_report_writes_tables_markdown_and_extracts(shop, tmp_path):
 
 def test_a_rerun_on_an_empty_store_replaces_the_earlier_report(spark, shop, store, tmp_path):
     out = tmp_path / "out"
-    for source in (shop, store):
-        report.report_on_store(source, str(out), Period.all_history(), extracts=True)
-    published = Store(spark, str(out))
+    report.report_on_store(shop, str(out), Period.all_history(), QUARTER)
+    report.report_on_store(store, str(out), Period.all_history(), extracts=True)
+    published, edition = Store(spark, str(out)), Path(report.current_edition(spark, str(out)))
+    links = {out / link for link in re.findall(r"\((.+)\)", (out / "index.md").read_text())}
+    assert links == {file for file in edition.rglob("[!.]*.*")} and len(links) == 4
     assert listed(published.read("summary_kpis")) == [("All History", *[0] * 9)]
     assert listed(published.read("customer_summary")) == [("All History", 0, 0, 0, 0, None)]
     assert published.read("top_vendors").collect() == []
-    assert "(no data) to (no data)" in (out / "all-history.md").read_text()
-    extract = out / "all-history" / "monthly_purchases.csv"
+    assert "(no data) to (no data)" in (edition / "all-history.md").read_text()
+    extract = edition / "all-history" / "monthly_purchases.csv"
     assert extract.read_text() == "month,purchases,credits\n"
 
 
