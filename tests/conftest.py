@@ -17,8 +17,7 @@ def spark():
         "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.driver.memory": "4g",
-        # On tiny tables, the optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -59,13 +58,20 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_tables(sample_tables):
+    return os.path.join(sample_tables, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(sample_tables):
+    return os.path.join(sample_tables, "sf0.01")
 
 
 @pytest.fixture(scope="session")
