@@ -15,21 +15,23 @@ from stallbook.operators.labelling import Labeller
 from stallbook.operators.recommend import Focus
 from stallbook.operators.rules import rules_from_table
 from stallbook.plans import maintenance
+from stallbook.plans.closing import RESTATEMENTS, close_books
 from stallbook.plans.daily import run_daily
 from stallbook.plans.event_load import load_events
 from stallbook.plans.mail_load import MailLoader
 from stallbook.plans.rebuild import rebuild
-from stallbook.plans.report import report_on_store
-from stallbook.plans.sheet_import import import_sheets
+from stallbook.plans.repair import purge_customers, repair
+from stallbook.plans.report import current_edition, report_on_store
+from stallbook.plans.sheet_import import catch_up_from_sheets, import_sheets
 from stallbook.queries.catalog import ready_made
 from stallbook.session import build_session
-from stallbook.sources.arrivals import arriving_events, arriving_mail
+from stallbook.sources.arrivals import arriving_events, arriving_mail, is_packed
 from stallbook.sources.raw_files import pack, read_inbox
 from stallbook.sources.scratch import scratch_scope
 from stallbook.sources.store import Store
 from stallbook.streaming import views
 from stallbook.streaming.feed import keep_current
-from stallbook.streaming.inbox import keep_loaded
+from stallbook.streaming.inbox import FILES_PER_BATCH, catch_up, keep_loaded, watch
 
 _INBOX_HELP = "a .mail file, a folder tree or a packed .parquet table"
 _SHEETS_HELP = "CSV files, folders of them or packed .parquet tables"
@@ -66,7 +68,7 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
         _print_counts(run.load.counts())
     for name, rows in (run.advice or {}).items():
         print(name)
-        rows.orderBy("position").show(max(args.top, _SHOWN_ROWS), truncate=False)
+        _print_rows(rows.orderBy("position"), f"the store's table {name} has them all", args.top)
 
 
 def _import_sheets(spark: SparkSession, args: Namespace) -> None:
@@ -78,6 +80,11 @@ def _import_sheets(spark: SparkSession, args: Namespace) -> None:
         _print_counts(done.counts())
 
 
+def _catch_up_sheets(spark: SparkSession, args: Namespace) -> None:
+    """Add only those sales of overlapping CSV sheets that the store lacks."""
+    _print_counts(catch_up_from_sheets(args.sheets, _existing(spark, args)).counts())
+
+
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Fill an empty store from sheets and mails."""
     rebuild(args.sheets, args.inbox, _loader(spark, args)).read(schemas.LOAD_LOG).show()
@@ -91,23 +98,36 @@ def _load_events(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the period report as tables and Markdown."""
-    period = Period.choose(args.as_of, args.months, args.ytd, args.all)
-    report_on_store(_existing(spark, args), args.out, period, extracts=args.csv)
-    print(f"{period.label} report written to {args.out}")
+    report_on_store(_existing(spark, args), args.out, _period(args), extracts=args.csv)
+    print(f"{_period(args).label} report written to {current_edition(spark, args.out)}")
+
+
+def _close_books(spark: SparkSession, args: Namespace) -> None:
+    """Load an inbox, fill missing labels, write the report and show what was restated."""
+    closed = close_books(args.inbox, _loader(spark, args), _period(args), args.out)
+    _print_counts(closed.load.counts())
+    print(f"{_period(args).label} report written to {current_edition(spark, args.out)}")
+    restated = closed.restatements.where("restated").orderBy("kind", "month", "category")
+    _print_rows(restated, f"the store's table {RESTATEMENTS} has them all")
 
 
 def _stream_mail(spark: SparkSession, args: Namespace) -> None:
     """Keep the store loaded from a growing inbox."""
-    mails = arriving_mail(spark, args.inbox, args.files_per_batch)
-    keep_loaded(mails, _loader(spark, args), args.every).awaitTermination()
+    loader, files_per_batch = _loader(spark, args), args.files_per_batch or FILES_PER_BATCH
+    if is_packed(args.inbox):
+        mails = arriving_mail(spark, args.inbox, args.files_per_batch)
+        keep_loaded(mails, loader, args.every).awaitTermination()
+    elif args.every:
+        watch(args.inbox, loader, args.every, files_per_batch).awaitTermination()
+    else:
+        catch_up(args.inbox, loader, files_per_batch)
 
 
 def _stream_events(spark: SparkSession, args: Namespace) -> None:
-    """Keep live customer totals, margins, restock signals and visits from a trade feed."""
+    """Store a trade feed as it arrives, and keep live margins, restock signals and visits."""
     store = Store(spark, args.store)
-    views.CustomerTotals.seed(store, store.read(schemas.CUSTOMERS), store.read(schemas.SALES))
     live = [
-        views.CustomerTotals(),
+        views.StoredTrades(_labeller(spark, args)),
         views.CategoryMargin(_labeller(spark, args)),
         views.RestockSignals(args.tag),
         views.ShoppingVisits(),
@@ -148,12 +168,24 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     """Check the store against its schema's rules."""
     store = _existing(spark, args)
     violations = maintenance.audit(*map(store.snapshot().read, schemas.CORE_TABLES), store)
-    violations.groupBy("table_name", "rule").count().show(_SHOWN_ROWS, truncate=False)
+    _print_tally(violations, "table_name", "rule")
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine or correct the rows that break the schema, and recount the customer totals."""
+    repaired = repair(_existing(spark, args))
+    _print_tally(repaired.quarantined, "table_name", "reason", "action")
+    print(f"violations left: {repaired.violations.count()}")
+
+
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Erase the customers without a sale since a date, with their sales and ledger rows."""
+    _print_tally(purge_customers(_existing(spark, args), args.inactive_since), "table_name")
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge each table's folders, for cheaper reads."""
-    maintenance.compact(_existing(spark, args), full=args.full)
+    """Merge the folders of each table and month, for cheaper reads."""
+    maintenance.compact(_existing(spark, args), args.max_folders)
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
@@ -203,11 +235,29 @@ def _deliver(rows: DataFrame, out: str | None) -> None:
     if out:
         rows.write.parquet(out)
     else:
-        rows.show(_SHOWN_ROWS, truncate=False)
+        _print_rows(rows, "--out writes them all")
+
+
+def _print_rows(rows: DataFrame, where_all_are: str, at_least: int = 0) -> None:
+    shown = max(at_least, _SHOWN_ROWS)
+    first = rows.limit(shown + 1).toArrow()
+    rows.sparkSession.createDataFrame(first[:shown], rows.schema).show(shown, truncate=False)
+    if len(first) > shown:
+        print(f"These are the first {shown} rows; {where_all_are}.")
+
+
+def _print_tally(findings: DataFrame, *kinds: str) -> None:
+    for *kind, count in findings.groupBy(*kinds).count().orderBy(*kinds).collect():
+        print(f"{', '.join(kind)}: {count}")
+
+
+def _period(args: Namespace) -> Period:
+    return Period.choose(args.as_of, args.months, args.ytd, args.all)
 
 
 def _parser() -> ArgumentParser:
-    store, labels, zone, as_of, stream, result = (ArgumentParser(add_help=False) for _ in range(6))
+    groups = (ArgumentParser(add_help=False) for _ in range(7))
+    store, labels, zone, as_of, stream, result, period = groups
     store.add_argument("--store", required=True, help="the store's folder")
     labels.add_argument("--rules", help="a Parquet or JSON Lines table of labelling rules")
     labels.add_argument("--tag", help="the seller tag to strip from sold items")
@@ -218,6 +268,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help='keep running, such as "1 minute"; default: catch up once')
     stream.add_argument("--files-per-batch", type=int)
     result.add_argument("--out", help="write all rows to this new Parquet folder")
+    period.add_argument("--out", required=True, help="the report's folder")
+    period.add_argument("--months", type=int, default=12)
+    period.add_argument("--ytd", action="store_true", help="the year to date")
+    period.add_argument("--all", action="store_true", help="all history")
 
     parser = ArgumentParser(prog="stallbook", description="Load and analyse a merchant's trades.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -244,11 +298,16 @@ def _parser() -> ArgumentParser:
     rebuilding.add_argument("--sheets", nargs="+", required=True, help=_SHEETS_HELP)
     rebuilding.add_argument("--inbox", required=True, help=_INBOX_HELP)
 
-    report = command("report", _report, store, as_of)
-    report.add_argument("--out", required=True, help="the report's folder")
-    report.add_argument("--months", type=int, default=12)
-    report.add_argument("--ytd", action="store_true", help="the year to date")
-    report.add_argument("--all", action="store_true", help="all history")
+    catching_up = command("catch-up-sheets", _catch_up_sheets, store)
+    catching_up.add_argument("sheets", nargs="+", help=_SHEETS_HELP)
+
+    closing = command("close-books", _close_books, store, labels, zone, as_of, period)
+    closing.add_argument("inbox", help=_INBOX_HELP)
+
+    purge = command("purge", _purge, store)
+    purge.add_argument("--inactive-since", type=date.fromisoformat, required=True)
+
+    report = command("report", _report, store, as_of, period)
     report.add_argument("--csv", action="store_true", help="also write the three CSV extracts")
 
     packing = command("pack", _pack)
@@ -269,5 +328,6 @@ def _parser() -> ArgumentParser:
     command("backfill", _backfill, store, labels)
     command("recount", _recount, store)
     command("audit", _audit, store)
-    command("compact", _compact, store).add_argument("--full", action="store_true")
+    command("repair", _repair, store)
+    command("compact", _compact, store).add_argument("--max-folders", type=int, default=1)
     return parser

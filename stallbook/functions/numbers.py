@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stallbook.schemas import TOTAL
+
 
 def exact_ratio(dividend: Column, divisor: Column) -> Column:
     """A quotient of integers as a decimal, so that halves are true halves; null for 0 divisors."""
@@ -19,6 +21,6 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def sum_or_unknown(value: Column | str) -> Column:
-    """A sum that is null once it exceeds 64 bits, or if a part of it already has."""
-    return F.when(F.count(value) == F.count("*"), F.try_sum(value))
+def wide_sum(value: Column | str) -> Column:
+    """An exact sum that has room beyond 64 bits, for totals that are stored and added to."""
+    return F.sum((F.col(value) if isinstance(value, str) else value).cast(TOTAL))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_number, month_of, month_text
-from stallbook.functions.numbers import rounded_mean
+from stallbook.functions.numbers import rounded_mean, wide_sum
 from stallbook.functions.text import plain_form
 from stallbook.operators.frames import lookup, with_new_ids
 from stallbook.operators.ordering import with_running_totals
@@ -51,12 +51,11 @@ def with_lifetime(customers: DataFrame, sales: DataFrame) -> DataFrame:
 
 def customer_totals(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """The customer table with spend and purchase count recomputed from the sales."""
-    return with_lifetime(customers, sales).select(
-        "id",
-        "name",
-        F.col("credits").alias("total_spent"),
-        F.col("orders").alias("total_purchases"),
+    totals = sales.groupBy(F.col("customer_id").alias("id")).agg(
+        wide_sum("amount").alias("total_spent"), F.count("*").alias("total_purchases")
     )
+    figures = [F.zeroifnull(name).alias(name) for name in ("total_spent", "total_purchases")]
+    return customers.select("id", "name").join(totals, "id", "left").select("id", "name", *figures)
 
 
 def customer_kpis(customers: DataFrame, sales: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ def with_fault(events: DataFrame) -> DataFrame:
     known_kind = F.coalesce(F.col("kind").isin(SALE, PURCHASE), F.lit(False))
     reason = F.when(~known_kind, "unknown_kind")
     for name in ("sale_date", "vendor", "item", "amount"):
-        reason = reason.when(F.isnull(name), f"missing_{name}")
+        reason = reason.when(F.isnull(name), f"missing_{name.removeprefix('sale_')}")
     reason = reason.when(F.col("amount") < 0, "negative_amount")
     reason = reason.when((F.col("kind") == SALE) & F.isnull("customer"), "missing_customer")
     return events.withColumn("reason", reason)

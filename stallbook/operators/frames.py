@@ -7,6 +7,8 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallbook.schemas import TOTAL
+
 _ID_LANES = 1 << 16
 
 
@@ -84,7 +86,13 @@ def with_new_ids(rows: DataFrame, name: str, unique_by: Sequence[str], above: in
     lane = F.pmod(F.xxhash64(*unique_by), F.lit(_ID_LANES))
     place = F.row_number().over(Window.partitionBy("lane").orderBy(*unique_by)).cast("bigint")
     new_id = (place - 1) * _ID_LANES + F.col("lane") + (above + 1)
-    return rows.withColumn("lane", lane).withColumn(name, new_id).drop("lane")
+    return rows.withColumn("lane", lane).repartition("lane").withColumn(name, new_id).drop("lane")
+
+
+def with_long_totals(rows: DataFrame) -> DataFrame:
+    """Give stored totals as 64-bit integers. In ANSI mode, one that doesn't fit is an error."""
+    wide = [name for name, kind in rows.dtypes if kind == TOTAL]
+    return rows.withColumns({name: F.col(name).cast("bigint") for name in wide})
 
 
 def _union(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def check_updates(ledger: DataFrame, updates: DataFrame) -> DataFrame:
 
     - "link_count": it doesn't set exactly one of ``sale_id`` and ``purchase_id``.
     - "mail_id_taken": another path carries its mail id, in the ledger or an earlier update.
-    - "other_kind": its path's row links to the other kind of fact, so it would have both.
+    - "link_conflict": its path's row links to the other kind of fact, so it would have both.
 
     No replay is needed: a path's kind is fixed by its stored row or first passing update, and a
     mail id is only free for the first path that names it, until a second one does.
@@ -37,7 +37,7 @@ def check_updates(ledger: DataFrame, updates: DataFrame) -> DataFrame:
         .select("file_path", F.coalesce("stored", "first").alias("links"))
     )
     other_kind = (is_sale & F.col("links.purchase")) | (is_purchase & F.col("links.sale"))
-    reason = F.coalesce("reason", F.when(other_kind, "other_kind"))
+    reason = F.coalesce("reason", F.when(other_kind, "link_conflict"))
     checked = lookup(screened, kinds, ["file_path"], "left")
     return checked.select(*updates.columns, reason.alias("reason"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.frames import lookup, union_all
-from stallbook.schemas import CUSTOMERS, LEDGER, PURCHASES, SALES
+from stallbook.schemas import CUSTOMERS, LEDGER, PURCHASE, PURCHASES, SALE, SALES
 
 
 def invalid_sales(sales: DataFrame) -> DataFrame:
@@ -31,7 +31,12 @@ def duplicate_sales(sales: DataFrame) -> DataFrame:
 def constraint_violations(
     sales: DataFrame, purchases: DataFrame, customers: DataFrame, ledger: DataFrame
 ) -> DataFrame:
-    """``table_name``, ``rule`` and ``row_id`` for every rule of the schema that a row breaks."""
+    """``table_name``, ``rule`` and ``row_id`` for every rule of the schema that a row breaks.
+
+    Where the customers have their totals, as in a store, those may be neither null nor negative.
+    """
+    totals = [name for name in ("total_spent", "total_purchases") if name in customers.columns]
+    negative_totals = {f"negative_{name}": F.col(name) < 0 for name in totals}
     negative = {"negative_amount": F.col("amount") < 0}
     link_count = {"link_count": F.isnull("sale_id") == F.isnull("purchase_id")}
     trade = ["id", "sale_date", "vendor", "item", "amount"]
@@ -43,7 +48,7 @@ def constraint_violations(
         ],
         PURCHASES.name: [_row_faults(purchases, trade, negative), _repeated_ids(purchases)],
         CUSTOMERS.name: [
-            _row_faults(customers, ["id", "name"], {}),
+            _row_faults(customers, ["id", "name", *totals], negative_totals),
             _repeated_ids(customers),
             _repeated(customers, "name"),
         ],
@@ -64,6 +69,43 @@ def constraint_violations(
     ).distinct()
 
 
+def fact_drift(
+    mails: DataFrame,
+    sales: DataFrame,
+    purchases: DataFrame,
+    customers: DataFrame,
+    ledger: DataFrame,
+) -> DataFrame:
+    """Each ``field`` in which a stored fact differs from the parsed and cleaned mail it came from.
+
+    A load never rereads a mail whose fact has its labels, so edits go unnoticed. A mail of the
+    other kind differs only in ``kind``. Unusable mails and links to no fact give nothing.
+    """
+    fields = ["kind", "sale_date", "vendor", "item", "amount", "customer"]
+    as_text = F.array(*(F.col(name).cast("string") for name in fields))
+    sold, bought = (
+        ledger.select("file_path", F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")).join(
+            facts, "id"
+        )
+        for kind, facts in ((SALE, sales), (PURCHASE, purchases))
+    )
+    names = customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer"))
+    stored = union_all([sold.join(names, "customer_id", "left"), bought])
+    stored = stored.select("file_path", "kind", "id", as_text.alias("stored_value"))
+    mailed = mails.where(F.isnull("reason")).select("file_path", as_text.alias("mail_value"))
+
+    same_kind = (F.col("kind") == F.get("mail_value", 0)).alias("same_kind")
+    values = F.arrays_zip(F.lit(fields).alias("field"), "stored_value", "mail_value")
+    return (
+        stored.join(mailed, "file_path")
+        .where(F.col("stored_value") != F.col("mail_value"))
+        .select("file_path", "kind", F.col("id").alias("fact_id"), same_kind, F.inline(values))
+        .where(~F.col("stored_value").eqNullSafe(F.col("mail_value")))
+        .where(F.col("same_kind") | (F.col("field") == "kind"))
+        .select("file_path", "kind", "field", "fact_id", "stored_value", "mail_value")
+    )
+
+
 def _row_faults(rows: DataFrame, required: Sequence[str], checks: dict[str, Column]) -> DataFrame:
     """All rules that need only the row itself, in one scan."""
     checks = {f"missing_{name}": F.isnull(name) for name in required} | checks

@@ -15,7 +15,8 @@ from stallbook.functions.dates import is_midnight
 from stallbook.functions.numbers import sum_or_zero
 from stallbook.functions.text import trimmed
 from stallbook.operators.customers import with_customer_names
-from stallbook.operators.frames import lookup, union_all, with_computed
+from stallbook.operators.frames import lookup, union_all, with_computed, with_new_ids
+from stallbook.operators.ordering import with_running_totals
 from stallbook.sources.scratch import materialize
 
 # The header names of a sheet.
@@ -25,13 +26,18 @@ LABEL_FIELDS = ("Profession", "Category")
 # Two-digit years from here on mean 19xx, lower ones 20xx.
 FIRST_YEAR_OF_LAST_CENTURY = 69
 
-SALE_COLUMNS = ("sale_date", "vendor", "item", "customer", "amount", "profession", "category")
+# Two sales are the same if they agree in these columns; their labels don't matter.
+SAME_SALE = ["sale_date", "vendor", "item", "customer", "amount"]
+SALE_COLUMNS = (*SAME_SALE, "profession", "category")
+
+# In the pieces of a large sheet, the column that says how many records came earlier.
+RECORDS_BEFORE = "records_before"
 
 # A field that starts with a quote runs to the closing quote or the file's end; anything after
 # that, and any other field, is plain text up to the next comma or line break.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _QUOTED_FIELD = rf'(?s)^"({_IN_QUOTES})"?+(.*)'
 
 _DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"
@@ -41,7 +47,7 @@ _DECIMAL_NUMBER = r"^[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\
 def split_records(content: Column | str) -> Column:
     """A CSV text's records, without a leading byte-order mark and empty lines."""
     text = F.regexp_replace(content, "^\N{BYTE ORDER MARK}", "")
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
 def split_fields(record: Column | str) -> Column:
@@ -49,9 +55,9 @@ def split_fields(record: Column | str) -> Column:
     return F.transform(_quoted_fields(record), _unquoted)
 
 
-def parse_sheets(sheets: DataFrame) -> DataFrame:
-    """One row per record: its ``raw_`` fields, its sale, and the ``reason`` if it is bad."""
-    records = _raw_records(sheets)
+def parse_sheets(sheets: DataFrame, ids_above: int = 0) -> DataFrame:
+    """One row per record: a new ``fact_id``, its ``raw_`` fields, its sale or its ``reason``."""
+    records = _raw_records(sheets, ids_above)
     sales = with_computed(records, sale_date=_sale_date(), amount=_amount())
     reason = (
         F.when(F.isnotnull("raw_date") & F.isnull("sale_date"), "bad_date")
@@ -62,6 +68,7 @@ def parse_sheets(sheets: DataFrame) -> DataFrame:
     return sales.select(
         "file_path",
         "record_number",
+        "fact_id",
         reason.alias("reason"),
         *map(_raw, REQUIRED_FIELDS),
         "sale_date",
@@ -84,21 +91,16 @@ def sheet_rejects(records: DataFrame) -> DataFrame:
 
 def sheet_overlap(sheets: DataFrame, sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per sheet, how many of its sales are already stored or also stand in another sheet."""
-    trade = ["sale_date", "vendor", "item", "customer", "amount"]
-    listed = materialize(sheet_sales(parse_sheets(sheets)).groupBy("file_path", *trade).count())
-
-    # Sheets hold no time of day, so only stored sales at midnight can match.
-    at_midnight = sales.where(is_midnight("sale_date"))
-    stored = with_customer_names(at_midnight, customers).select(*trade, "id")
+    listed = materialize(sheet_sales(parse_sheets(sheets)).groupBy("file_path", *SAME_SALE).count())
     repeated = (
-        union_all([listed, stored])
-        .groupBy(*trade)
+        union_all([listed, comparable_sales(sales, customers)])
+        .groupBy(*SAME_SALE)
         .agg(F.count("file_path").alias("files"), (F.count("id") > 0).alias("stored"))
         .where((F.col("files") > 1) | ((F.col("files") == 1) & F.col("stored")))
     )
     records, is_stored = F.col("count"), F.col("stored")
     return (
-        union_all([sheets.select("file_path"), lookup(listed, repeated, trade, "left")])
+        union_all([sheets.select("file_path"), lookup(listed, repeated, SAME_SALE, "left")])
         .groupBy("file_path")
         .agg(
             sum_or_zero(records).alias("records"),
@@ -109,19 +111,59 @@ def sheet_overlap(sheets: DataFrame, sales: DataFrame, customers: DataFrame) ->
     )
 
 
-def _raw_records(sheets: DataFrame) -> DataFrame:
+def comparable_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """The stored sales that a sheet could repeat: those at midnight, as sheets hold no time."""
+    at_midnight = sales.where(is_midnight("sale_date"))
+    return with_customer_names(at_midnight, customers).select(*SAME_SALE, "id")
+
+
+def shortfall(listed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per different sale in the sheets, how many more of it the store needs, as ``added``.
+
+    Repeats within a file are true repeat buys, while files may repeat each other. So a sale is
+    ``in_sheets`` as often as in the ``file_path`` that has it most, the first by name on a tie.
+    """
+    per_file = listed.groupBy(*SAME_SALE, "file_path").count()
+    fullest = F.min(F.when(F.isnotnull("count"), F.struct(-F.col("count"), "file_path")))
+    return (
+        union_all([per_file, stored])
+        .groupBy(*SAME_SALE)
+        .agg(
+            fullest["file_path"].alias("file_path"),
+            F.max("count").alias("in_sheets"),
+            F.count("id").alias("stored_before"),
+        )
+        .dropna(subset="in_sheets")
+        .withColumn("added", F.greatest(F.col("in_sheets") - F.col("stored_before"), F.lit(0)))
+    )
+
+
+def missing_records(listed: DataFrame, lacking: DataFrame) -> DataFrame:
+    """For each sale of a :func:`shortfall`, the first ``added`` of its file's records."""
+    sale = [*SAME_SALE, "file_path"]
+    wanted = listed.join(lacking.where(F.col("added") > 0), sale).withColumn("copies", F.lit(1))
+    is_whole = F.col("stored_before") == 0
+    counted = with_running_totals(wanted.where(~is_whole), ["copies"], ["record_number"], per=sale)
+    partly = counted.where(F.col("running_copies") <= F.col("added"))
+    return union_all([wanted.where(is_whole), partly]).select(*listed.columns)
+
+
+def _raw_records(sheets: DataFrame, ids_above: int) -> DataFrame:
     """Each record's known fields as text, null where its header or the record lacks one."""
     names = REQUIRED_FIELDS + LABEL_FIELDS
     files = with_computed(sheets, records=split_records("content"))
     files = with_computed(files, header=split_fields(F.get("records", 0)))
     files = with_computed(files, places=F.array(*map(_last_place_in_header, names)))
 
-    # Sheets range from a bare header to a large share of all records, so even out the tasks.
+    before = F.col(RECORDS_BEFORE) if RECORDS_BEFORE in sheets.columns else F.lit(0).cast("bigint")
     records = (
-        files.select("file_path", "places", F.posexplode("records").alias("record_number", "text"))
-        .where(F.col("record_number") > 0)
-        .repartition("file_path", "record_number")
+        files.select("file_path", "places", before.alias("before"), F.posexplode("records"))
+        .where(F.col("pos") > 0)
+        .selectExpr("file_path", "places", "before + pos AS record_number", "col AS text")
     )
+    # Sheets range from a bare header to a large share of all records. The one shuffle that
+    # numbers the records also evens out the tasks.
+    records = with_new_ids(records, "fact_id", ["file_path", "record_number"], ids_above)
     records = with_computed(records, fields=_quoted_fields("text"))
     places = {name: F.get("places", index) for index, name in enumerate(names)}
     ends_early = F.array_max("places") >= F.size("fields")

@@ -6,15 +6,16 @@ mail is reduced before a shuffle.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.numbers import sum_or_zero
 from stallbook.functions.text import path_order
-from stallbook.operators.frames import union_all
+from stallbook.operators.frames import empty_frame, union_all
 from stallbook.operators.mail import parse_mails, with_mail_id
-from stallbook.schemas import PURCHASE, SALE
+from stallbook.schemas import LEDGER, PURCHASE, SALE
 from stallbook.sources.scratch import materialize
 
 INSERTED, REPARSED, SKIPPED, FAILED = "inserted", "reparsed", "skipped", "failed"
@@ -70,29 +71,55 @@ def reparsable(ledger: DataFrame, sales: DataFrame, purchases: DataFrame) -> Dat
     return paths.agg(F.struct(*kept).alias("reparse"))
 
 
+@dataclass(frozen=True)
+class Triage:
+    """An ``inbox``, and those of its mails that had to be ``examined``. The others are skipped."""
+
+    inbox: DataFrame
+    examined: DataFrame
+
+    def passed_over(self) -> DataFrame:
+        """The known mails that weren't parsed. Using their ``mail_id`` reads their first lines."""
+        known = with_mail_id(self.inbox.join(self.examined, "file_path", "anti"))
+        return known.select("file_path", "mail_id", F.lit(SKIPPED).alias("outcome"))
+
+    def counts(self) -> DataFrame:
+        """One row of ``found``, ``inserted`` (reparses included), ``skipped`` and ``failed``."""
+        found, outcome = F.count("file_path"), F.col("outcome")
+        inserted = F.count_if(outcome.isin(INSERTED, REPARSED))
+        failed = F.count_if(outcome == FAILED)
+        return union_all([self.inbox.select("file_path"), self.examined.select("outcome")]).agg(
+            found.alias("found"),
+            inserted.alias("inserted"),
+            (found - inserted - failed).alias("skipped"),
+            failed.alias("failed"),
+        )
+
+
 def triage(
     inbox: DataFrame,
-    ledger: DataFrame,
+    ledger: DataFrame | None = None,
     to_reparse: DataFrame | None = None,
     order: Callable[[], Column] = by_path,
     zone: str = "UTC",
-) -> DataFrame:
-    """Parse each mail, and add its ``outcome`` and its path's ledger row as the struct ``entry``.
+) -> Triage:
+    """Look the paths up in the ledger, and parse only the mails that a load may have to store.
 
     A known path is skipped unless ``to_reparse`` lists it; then it is reparsed if it is usable
     and its id is free, and fails otherwise. Reparses come first, as they can free or take ids.
     An unknown path is inserted if it is the first usable copy of a free id, skipped if the id is
-    taken by then, and fails otherwise. Only unusable mails keep their ``content``.
+    taken by then, and fails otherwise. An examined mail gets its ``outcome`` and its path's ledger
+    row as the struct ``entry``. Only unusable ones keep their ``content``.
     """
-    mails = parse_mails(inbox, zone)
-    mails = mails.withColumn("content", F.when(F.isnotnull("reason"), F.col("content")))
-    entry = F.struct("id", "mail_id", "sale_id", "purchase_id").alias("entry")
-    files = mails.join(ledger.select("file_path", entry), "file_path", "left")
-    if to_reparse is None:
-        files = materialize(files).withColumn("reparse", F.lit(None).cast(_KEPT_IDS))
+    if ledger is None:
+        ledger = empty_frame(inbox.sparkSession, LEDGER.columns)
+        files = _with_standing(parse_mails(inbox, zone), ledger, None)
     else:
-        files = materialize(files.join(to_reparse, "file_path", "left"))
-    files = files.withColumn("turn", order())
+        paths = _with_standing(inbox.select("file_path"), ledger, to_reparse)
+        due = materialize(paths.where(F.isnull("entry") | F.isnotnull("reparse")))
+        files = parse_mails(inbox.join(due, "file_path", "semi"), zone).join(due, "file_path")
+    unusable_content = F.when(F.isnotnull("reason"), F.col("content"))
+    files = materialize(files.withColumn("content", unusable_content)).withColumn("turn", order())
 
     usable, turn = F.isnull("reason"), F.col("turn")
     wins_reparse = F.isnull("taken") | (turn == F.col("reparsed_turn"))
@@ -105,28 +132,27 @@ def triage(
     triaged = files.join(materialize(_contested_ids(files, ledger)), "mail_id", "left")
     triaged = triaged.withColumn("outcome", outcome)
     reason = F.coalesce("reason", F.when(F.col("outcome") == FAILED, "mail_id_taken"))
-    return triaged.withColumn("reason", reason).drop("turn", "reparsed_turn", "first_turn", "taken")
+    working = ["turn", "reparsed_turn", "first_turn", "taken"]
+    return Triage(inbox, triaged.withColumn("reason", reason).drop(*working))
 
 
 def entries_for(inbox: DataFrame, ledger: DataFrame) -> DataFrame:
     """The ledger rows that share a path or an id with a mail, which are all that a load needs.
 
-    For a small batch this is a filtered scan, and saves shuffling the whole ledger.
+    For a small batch this is one filtered scan, and saves shuffling the whole ledger.
     """
-    ids = materialize(with_mail_id(inbox).select("mail_id").distinct())
-    by_id, by_file = ledger.join(ids, "mail_id", "semi"), ledger.join(inbox, "file_path", "semi")
-    return materialize(by_id.unionByName(by_file).distinct())
-
-
-def outcome_counts(outcomes: DataFrame) -> DataFrame:
-    """One row of ``found``, ``inserted`` (reparses included), ``skipped`` and ``failed``."""
-    outcome = F.col("outcome")
-    return outcomes.agg(
-        F.count("*").alias("found"),
-        F.count_if(outcome.isin(INSERTED, REPARSED)).alias("inserted"),
-        F.count_if(outcome == SKIPPED).alias("skipped"),
-        F.count_if(outcome == FAILED).alias("failed"),
-    )
+    names = F.explode(F.array("file_path", "mail_id")).alias("name")
+    wanted = materialize(with_mail_id(inbox).select(names).distinct())
+    found = ledger.select("*", names).join(wanted, "name", "semi")
+    return materialize(found.drop("name").distinct())
+
+
+def _with_standing(files: DataFrame, ledger: DataFrame, to_reparse: DataFrame | None) -> DataFrame:
+    entry = F.struct("id", "mail_id", "file_mtime", "sale_id", "purchase_id").alias("entry")
+    files = files.join(ledger.select("file_path", entry), "file_path", "left")
+    if to_reparse is None:
+        return files.withColumn("reparse", F.lit(None).cast(_KEPT_IDS))
+    return files.join(to_reparse, "file_path", "left")
 
 
 def _contested_ids(files: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -137,9 +163,10 @@ def _contested_ids(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     usable, newcomers = F.isnull("reason"), files.where(F.isnull("entry"))
     bidders = files.where(usable & F.isnotnull("reparse"))
+    holders = _holders(ledger.join(files.select("mail_id").distinct(), "mail_id", "semi"))
     claims = [
-        ledger.select("mail_id", F.lit(1).alias("holders")),
-        _reparse_claims(bidders, ledger),
+        holders,
+        _reparse_claims(bidders, holders),
         bidders.select("mail_id", F.lit(1).alias("bid")),
         newcomers.select("mail_id", "file_path", F.when(usable, F.col("turn")).alias("turn")),
     ]
@@ -159,7 +186,7 @@ def _contested_ids(files: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def _reparse_claims(bidders: DataFrame, ledger: DataFrame) -> DataFrame:
+def _reparse_claims(bidders: DataFrame, holders: DataFrame) -> DataFrame:
     """For each successful reparse, one more holder of its new id and one less of its old one.
 
     The first bidder wins an id that nobody holds. Otherwise only its sole holder can keep it.
@@ -168,7 +195,7 @@ def _reparse_claims(bidders: DataFrame, ledger: DataFrame) -> DataFrame:
     reparsed = (
         bidders.groupBy("mail_id", own)
         .agg(F.min("turn").alias("turn"), F.min_by("entry.mail_id", "turn").alias("old_id"))
-        .join(_holders(ledger), "mail_id", "left")
+        .join(holders, "mail_id", "left")
         .where(F.zeroifnull("holders") == F.col("own"))
     )
     moves = F.stack(F.lit(2), *("mail_id", F.lit(1), "turn"), *("old_id", F.lit(-1), F.lit(None)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import moment
 from stallbook.operators.customers import with_customer_ids, with_customer_names
 from stallbook.operators.frames import union_all
+from stallbook.operators.labelling import all_facts
 from stallbook.schemas import CUSTOMERS, LOAD_LOG, PURCHASE, PURCHASES, SALE, SALES, Table
 from stallbook.sources.scratch import materialize
 from stallbook.sources.store import Change, Snapshot, append, delete, upsert
@@ -19,30 +20,44 @@ def book(snapshot: Snapshot, trades: DataFrame, replaced: DataFrame | None = Non
     """The changes that store ``trades``, which hold the columns of ``TRADE`` and a ``fact_id``.
 
     Unknown buyers become customers, and totals move by what this load adds and takes away, so
-    the stored sales aren't summed again. ``replaced`` lists, as ``sale_id`` and ``purchase_id``,
-    the stored facts that go.
+    the stored sales aren't summed again. ``replaced`` holds the stored facts that go, in the same
+    columns.
     """
+    is_sale = F.col("kind") == SALE
     facts = trades.select(F.col("fact_id").alias("id"), *TRADE)
-    sales = facts.where(F.col("kind") == SALE)
-    customers = snapshot.read(CUSTOMERS)
-    changes, movements = [], [sales.select("customer", "amount", F.lit(1).alias("sign"))]
+    changes, movements = [], [facts.where(is_sale).withColumn("sign", F.lit(1))]
     if replaced is not None:
-        old_sales = replaced.select(F.col("sale_id").alias("id")).dropna().distinct()
-        old_purchases = replaced.select(F.col("purchase_id").alias("id")).dropna().distinct()
-        changes += [delete(SALES, old_sales), delete(PURCHASES, old_purchases)]
-        undone = with_customer_names(snapshot.read(SALES).join(old_sales, "id", "semi"), customers)
-        movements.append(undone.select("customer", "amount", F.lit(-1).alias("sign")))
+        old = replaced.select(F.col("fact_id").alias("id"), *TRADE)
+        changes += [delete(SALES, old.where(is_sale)), delete(PURCHASES, old.where(~is_sale))]
+        movements.append(old.dropna(subset="customer").withColumn("sign", F.lit(-1)))
 
-    buyers = materialize(_updated_buyers(union_all(movements), customers, snapshot.last_id))
+    buyers = _updated_buyers(union_all(movements), snapshot.read(CUSTOMERS), snapshot.last_id)
+    buyers = materialize(buyers)
     buyer_ids = buyers.select(F.col("name").alias("customer"), F.col("id").alias("customer_id"))
     return [
-        append(SALES, sales.join(buyer_ids, "customer")),
-        append(PURCHASES, facts.where(F.col("kind") == PURCHASE)),
-        upsert(CUSTOMERS, buyers),
+        append(SALES, facts.where(is_sale).join(buyer_ids, "customer")),
+        append(PURCHASES, facts.where(~is_sale)),
+        upsert(CUSTOMERS, buyers.where("moved")),
         *changes,
     ]
 
 
+def facts_behind(snapshot: Snapshot, links: DataFrame) -> DataFrame:
+    """Each stored fact that a ``sale_id`` or ``purchase_id`` names, as ``fact_id`` and trade."""
+    sales, purchases = (
+        snapshot.read(table).join(links.select(F.col(f"{kind}_id").alias("id")), "id", "semi")
+        for kind, table in ((SALE, SALES), (PURCHASE, PURCHASES))
+    )
+    names = snapshot.read(CUSTOMERS).select("id", "name").toDF("customer_id", "customer")
+    facts = all_facts(sales.join(names, "customer_id", "left"), purchases)
+    return facts.select(F.col("id").alias("fact_id"), *TRADE)
+
+
+def quarantine(snapshot: Snapshot, table: Table, rejects: DataFrame) -> Change:
+    """The change that sets rows aside. Those that are there already aren't written again."""
+    return upsert(table, snapshot.unless_stored(table, rejects))
+
+
 def fact_links() -> list[Column]:
     """A trade's ``fact_id`` as a ledger's ``sale_id`` and ``purchase_id``, of which one is set."""
     kinds = (SALE, PURCHASE)
@@ -67,10 +82,7 @@ def linked_trades(snapshot: Snapshot, ledger: Table, *columns: str) -> DataFrame
 
 
 def _updated_buyers(movements: DataFrame, customers: DataFrame, last_id: int) -> DataFrame:
-    """The new rows of the customers whose totals move.
-
-    A spend beyond 64 bits becomes null, so that one absurd mail can't block every later load.
-    """
+    """The new rows of the customers in ``movements``, and whether their totals have ``moved``."""
     moved = movements.groupBy(F.col("customer").alias("name")).agg(
         F.sum(F.col("amount").cast("decimal(19,0)") * F.col("sign")).alias("spent"),
         F.sum("sign").alias("purchases"),
@@ -82,6 +94,7 @@ def _updated_buyers(movements: DataFrame, customers: DataFrame, last_id: int) ->
     return with_customer_ids(moved, customers, last_id).select(
         "id",
         "name",
-        total("total_spent", "spent").try_cast("bigint").alias("total_spent"),
+        total("total_spent", "spent").alias("total_spent"),
         total("total_purchases", "purchases").alias("total_purchases"),
+        ((F.col("spent") != 0) | (F.col("purchases") != 0)).alias("moved"),
     )

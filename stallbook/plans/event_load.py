@@ -7,10 +7,10 @@ from stallbook.operators.customers import with_customer_ids
 from stallbook.operators.events import accepted_events, invalid_events
 from stallbook.operators.frames import with_new_ids
 from stallbook.operators.labelling import Labeller
-from stallbook.plans.booking import book, fact_links
-from stallbook.schemas import CUSTOMERS, EVENT_LEDGER, EVENT_REJECTS, SALE
+from stallbook.plans.booking import book, fact_links, quarantine
+from stallbook.schemas import CUSTOMERS, EVENT_LEDGER, EVENT_REJECTS, SALE, SALES
 from stallbook.sources.scratch import materialize, scratch_scope
-from stallbook.sources.store import Snapshot, Store, append, upsert
+from stallbook.sources.store import Change, Snapshot, Store, append
 
 
 def load_events(events: DataFrame, store: Store, labeller: Labeller = Labeller()) -> Snapshot:
@@ -20,17 +20,41 @@ def load_events(events: DataFrame, store: Store, labeller: Labeller = Labeller()
     nothing twice.
     """
     before = store.snapshot()
-    unseen = accepted_events(events).join(before.read(EVENT_LEDGER), "mail_id", "anti")
-    trades = with_new_ids(labeller.apply(unseen), "fact_id", ["mail_id"], before.last_id)
     with scratch_scope(store.spark):
-        trades = materialize(trades)
         return before.commit(
-            *book(before, trades),
-            append(EVENT_LEDGER, trades.select("mail_id", "event_id", *fact_links())),
-            upsert(EVENT_REJECTS, invalid_events(events)),
+            *book_events(before, accepted_events(events), labeller),
+            quarantine(before, EVENT_REJECTS, invalid_events(events)),
         )
 
 
+def book_events(before: Snapshot, accepted: DataFrame, labeller: Labeller) -> list[Change]:
+    """The changes that store those accepted events whose mail ids the event ledger lacks."""
+    known = before.read(EVENT_LEDGER).join(accepted, "mail_id", "semi")
+    unseen = labeller.apply(accepted.join(known, "mail_id", "anti"))
+    trades = materialize(with_new_ids(unseen, "fact_id", ["mail_id"], before.last_id))
+    entries = trades.select("mail_id", "event_id", *fact_links())
+    return [*book(before, trades), append(EVENT_LEDGER, entries)]
+
+
+def quarantine_invalid(events: DataFrame, store: Store) -> DataFrame:
+    """Set the invalid events aside without loading anything, and return the quarantine table."""
+    before = store.snapshot()
+    after = before.commit(quarantine(before, EVENT_REJECTS, invalid_events(events)))
+    return after.read(EVENT_REJECTS)
+
+
+def customers_with_feed_sales(snapshot: Snapshot) -> DataFrame:
+    """The customer table, with each one's ``last_sale`` and their number of ``feed_sales``."""
+    fed = snapshot.read(EVENT_LEDGER).select(F.col("sale_id").alias("id"), "mail_id").dropna()
+    buyers = (
+        snapshot.read(SALES)
+        .join(fed, "id", "left")
+        .groupBy(F.col("customer_id").alias("id"))
+        .agg(F.count("mail_id").alias("feed_sales"), F.max("sale_date").alias("last_sale"))
+    )
+    return snapshot.read(CUSTOMERS).join(buyers, "id", "left").fillna(0, "feed_sales")
+
+
 def register_buyers(events: DataFrame, store: Store) -> Snapshot:
     """Create a customer, with nothing bought yet, for each unknown buyer of an accepted sale."""
     before = store.snapshot()

@@ -1,6 +1,6 @@
 """Load an inbox of vendor mails into a store, whether it is empty or not."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,7 +12,7 @@ from stallbook.operators import triage
 from stallbook.operators.frames import union_all, with_new_ids
 from stallbook.operators.labelling import Labeller
 from stallbook.operators.mail import only_mails, parse_mails
-from stallbook.plans.booking import TRADE, book, fact_links, log_entry
+from stallbook.plans.booking import TRADE, book, fact_links, facts_behind, log_entry, quarantine
 from stallbook.schemas import LEDGER, MAIL_REJECTS, PURCHASES, SALE, SALES
 from stallbook.sources.raw_files import read_inbox
 from stallbook.sources.scratch import materialize
@@ -21,14 +21,22 @@ from stallbook.sources.store import Change, Snapshot, Store, append, delete, ups
 
 @dataclass(frozen=True)
 class MailLoad:
-    """A finished load: the state it left, and each file's outcome with the trade it stored."""
+    """A finished load: the state it left, how it judged the mails, and the trades it accepted."""
 
     snapshot: Snapshot
-    outcomes: DataFrame
+    triaged: triage.Triage
+    trades: DataFrame
+
+    @property
+    def outcomes(self) -> DataFrame:
+        """Each file's id and outcome, with the trade that it stands for in the store."""
+        file = ["file_path", "mail_id", "outcome"]
+        refused = self.triaged.examined.where(~_is_stored()).select(*file)
+        return union_all([refused, self.triaged.passed_over(), self.trades.select(*file, *TRADE)])
 
     def counts(self) -> dict[str, int]:
         """How many mails were found, inserted, skipped and failed."""
-        return triage.outcome_counts(self.outcomes).first().asDict()
+        return self.triaged.counts().first().asDict()
 
 
 @dataclass(frozen=True)
@@ -49,9 +57,10 @@ class MailLoader:
         """Skip known mail, reparse mail whose fact lacks labels, and add new mail once.
 
         ``inbox`` is one mail file, a folder tree, a packed table, or a DataFrame of such files.
+        Skipped mail isn't read, and a reparse writes only the rows that come out differently.
         """
         before = self.store.snapshot()
-        if not before.folders(LEDGER):
+        if not before.partitions(LEDGER):
             return self.add_new(inbox)
         triaged = self._triage(self._files(inbox), before.read(LEDGER), _reparsable(before))
         return self._commit(before, triaged, reparsing=True)
@@ -64,13 +73,15 @@ class MailLoader:
         triaged = self._triage(files, before.read(LEDGER), to_reparse)
         return self._commit(before, triaged, reparsing=True)
 
-    def add_new(self, inbox: str | DataFrame, marks: dict | None = None) -> MailLoad:
-        """Only add new mail, and commit ``marks`` with it. The stored facts aren't read."""
-        before, files = self.store.snapshot(), self._files(inbox)
-        ledger = before.read(LEDGER)
-        if before.folders(LEDGER):
-            ledger = triage.entries_for(files, ledger)
-        return self._commit(before, self._triage(files, ledger, None), reparsing=False, marks=marks)
+    def add_new(
+        self, inbox: str | DataFrame, marks: dict | None = None, also: Sequence[Change] = ()
+    ) -> MailLoad:
+        """Only add new mail, and commit ``marks`` and ``also`` with it. No stored fact is read."""
+        before, files, ledger = self.store.snapshot(), self._files(inbox), None
+        if before.partitions(LEDGER):
+            ledger = triage.entries_for(files, before.read(LEDGER))
+        triaged = self._triage(files, ledger, None)
+        return self._commit(before, triaged, *also, reparsing=False, marks=marks)
 
     def _files(self, inbox: str | DataFrame) -> DataFrame:
         if isinstance(inbox, DataFrame):
@@ -78,42 +89,59 @@ class MailLoader:
         return read_inbox(self.store.spark, inbox)
 
     def _triage(
-        self, files: DataFrame, ledger: DataFrame, to_reparse: DataFrame | None
-    ) -> DataFrame:
+        self, files: DataFrame, ledger: DataFrame | None, to_reparse: DataFrame | None
+    ) -> triage.Triage:
         return triage.triage(files, ledger, to_reparse, self.order, self.zone)
 
     def _commit(
-        self, before: Snapshot, triaged: DataFrame, reparsing: bool, marks: dict | None = None
+        self,
+        before: Snapshot,
+        triaged: triage.Triage,
+        *also: Change,
+        reparsing: bool,
+        marks: dict | None = None,
     ) -> MailLoad:
         now = self.clock()
-        is_stored = F.col("outcome").isin(triage.INSERTED, triage.REPARSED)
-        trades = self.labeller.apply(triaged.where(is_stored).drop("content", "reason"))
+        trades = self.labeller.apply(triaged.examined.where(_is_stored()).drop("content", "reason"))
         trades = materialize(_with_ids(trades, before.last_id))
-
-        entries = trades.select(
-            "id",
-            "mail_id",
-            "file_path",
-            "file_mtime",
-            moment(now).alias("inserted_at"),
-            *fact_links(),
-        )
+        entries = trades.select("*", moment(now).alias("inserted_at"), *fact_links())
+
+        is_new = F.isnull("entry")
+        changes = [append(LEDGER, entries.where(is_new))]
+        if reparsing:
+            added, removed = _differences(before, trades.where(~is_new))
+            changes += book(before, union_all([trades.where(is_new), added]), removed)
+            entry = F.struct(*entries.schema["entry"].dataType.names)
+            changes.append(upsert(LEDGER, entries.where(F.col("entry") != entry)))
+        else:
+            changes += book(before, trades)
         after = before.commit(
-            *book(before, trades, trades.select("entry.*") if reparsing else None),
-            upsert(LEDGER, entries) if reparsing else append(LEDGER, entries),
-            *_quarantine(before, triaged, trades),
-            log_entry("mail", now, triage.outcome_counts(triaged)),
+            *changes,
+            *_quarantine(before, triaged.examined, trades),
+            log_entry("mail", now, triaged.counts()),
+            *also,
             marks=marks,
         )
-        file = ["file_path", "mail_id", "outcome"]
-        outcomes = [triaged.where(~is_stored).select(*file), trades.select(*file, *TRADE)]
-        return MailLoad(after, union_all(outcomes))
+        return MailLoad(after, triaged, trades)
 
 
 def quarantine_unusable(inbox: DataFrame, store: Store) -> DataFrame:
     """Set the unusable mails aside without loading anything, and return the quarantine table."""
-    unusable = parse_mails(inbox).where(F.isnotnull("reason"))
-    return store.snapshot().commit(upsert(MAIL_REJECTS, unusable)).read(MAIL_REJECTS)
+    before, unusable = store.snapshot(), parse_mails(inbox).where(F.isnotnull("reason"))
+    return before.commit(quarantine(before, MAIL_REJECTS, unusable)).read(MAIL_REJECTS)
+
+
+def _is_stored() -> Column:
+    return F.col("outcome").isin(triage.INSERTED, triage.REPARSED)
+
+
+def _differences(before: Snapshot, reparsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The facts that reparses add and remove. One that comes out as it is stored is in neither."""
+    stored = facts_behind(before, reparsed.select("entry.*"))
+    signed = [rows.withColumn("sign", F.lit(sign)) for rows, sign in ((reparsed, 1), (stored, -1))]
+    balance = union_all(signed).groupBy("fact_id", *TRADE).agg(F.sum("sign").alias("sign"))
+    moved = materialize(balance.where("sign != 0"))
+    return moved.where("sign > 0"), moved.where("sign < 0")
 
 
 def _reparsable(before: Snapshot) -> DataFrame:
@@ -132,6 +160,6 @@ def _with_ids(trades: DataFrame, last_id: int) -> DataFrame:
 def _quarantine(before: Snapshot, triaged: DataFrame, trades: DataFrame) -> list[Change]:
     """Set bad mails aside, and release those that were set aside before but have now loaded."""
     return [
-        upsert(MAIL_REJECTS, triaged.where(F.isnotnull("reason"))),
+        quarantine(before, MAIL_REJECTS, triaged.where(F.isnotnull("reason"))),
         delete(MAIL_REJECTS, before.read(MAIL_REJECTS).join(trades, "file_path", "semi")),
     ]

@@ -8,6 +8,7 @@ from stallbook.operators.labelling import all_facts, backfilled
 from stallbook.operators.ledger import check_updates, updated_entries
 from stallbook.operators.quality import constraint_violations
 from stallbook.operators.rules import Rules
+from stallbook.plans.booking import quarantine
 from stallbook.schemas import (
     CUSTOMER_NAMES,
     CUSTOMERS,
@@ -28,8 +29,8 @@ VIOLATIONS = "constraint_violations"
 def adopt(store: Store, paths: dict[Table, str]) -> Snapshot:
     """Start a store from existing Parquet tables of sales, purchases, customers or the ledger.
 
-    Facts and ledger are read in place and never copied or changed. Customers are written anew,
-    with their totals taken from the sales.
+    Facts and ledger are read in place and never changed; the first job that alters one of their
+    rows copies that table into the store. Customers are written anew, with totals from the sales.
     """
     spark, empty = store.spark, store.snapshot()
     if empty.version:
@@ -71,10 +72,18 @@ def merge_ledger_updates(store: Store, updates: DataFrame) -> DataFrame:
     ledger = before.read(LEDGER)
     checked = materialize(check_updates(ledger, updates))
     entries = materialize(updated_entries(ledger, checked, before.last_id))
-    before.commit(upsert(LEDGER, entries), upsert(UPDATE_REJECTS, checked.dropna(subset="reason")))
+    rejects = quarantine(before, UPDATE_REJECTS, checked.dropna(subset="reason"))
+    before.commit(upsert(LEDGER, entries), rejects)
     return entries
 
 
+def quarantine_updates(store: Store, updates: DataFrame) -> DataFrame:
+    """Set aside what a merge would reject, merging nothing, and return the quarantine table."""
+    before = store.snapshot()
+    rejected = check_updates(before.read(LEDGER), updates).dropna(subset="reason")
+    return before.commit(quarantine(before, UPDATE_REJECTS, rejected)).read(UPDATE_REJECTS)
+
+
 def audit(
     sales: DataFrame, purchases: DataFrame, customers: DataFrame, ledger: DataFrame, findings: Store
 ) -> DataFrame:
@@ -83,16 +92,12 @@ def audit(
     return findings.publish({VIOLATIONS: violations}).read(VIOLATIONS)
 
 
-def compact(store: Store, max_folders: int = 1, full: bool = False) -> Snapshot:
-    """Merge the newer folders, or with ``full`` all, of tables with over ``max_folders`` of them.
+def compact(store: Store, max_folders: int = 1) -> Snapshot:
+    """Rewrite every month, or undated table, that has over ``max_folders`` folders as one folder.
 
-    No row changes, but reads get cheaper. The old folders stay for readers of older snapshots.
+    No row changes, but reads open fewer files. The old folders stay for older snapshots.
     """
     before = store.snapshot()
-    changes = [
-        change
-        for table in before.tables.values()
-        if len(before.folders(table)) > max_folders
-        for change in before.compaction(table, full)
-    ]
-    return before.commit(*changes) if changes else before
+    changes = [before.merging(table, max_folders) for table in before.tables.values()]
+    needed = [change for change in changes if change.merged]
+    return before.commit(*needed) if needed else before

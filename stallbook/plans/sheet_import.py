@@ -7,13 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import utc_now
-from stallbook.operators.frames import with_new_ids
-from stallbook.operators.sheets import parse_sheets, sheet_rejects, sheet_sales
-from stallbook.plans.booking import book, log_entry
-from stallbook.schemas import SALE, SHEET_REJECTS
+from stallbook.operators.frames import union_all
+from stallbook.operators.sheets import (
+    SAME_SALE,
+    comparable_sales,
+    missing_records,
+    parse_sheets,
+    sheet_rejects,
+    sheet_sales,
+    shortfall,
+)
+from stallbook.plans.booking import book, log_entry, quarantine
+from stallbook.schemas import CUSTOMERS, SALE, SALES, SHEET_REJECTS
 from stallbook.sources.raw_files import read_sheets
 from stallbook.sources.scratch import materialize
-from stallbook.sources.store import Change, Snapshot, Store, upsert
+from stallbook.sources.store import Change, Snapshot, Store
+
+_CATCH_UP = "catch-up"
 
 
 @dataclass(frozen=True)
@@ -31,10 +41,24 @@ class SheetImport:
 
     def counts(self) -> dict[str, int]:
         """How many records were imported, and how many were skipped as bad."""
-        counted = _counts(self.records).first()
+        counted = _counts(self.records, _good(self.records)).first()
         return {"imported": counted.inserted, "skipped": counted.failed}
 
 
+@dataclass(frozen=True)
+class SheetCatchUp:
+    """A finished catch-up: the state it left, each different sale's counts, and its log entry."""
+
+    snapshot: Snapshot
+    sales: DataFrame
+    logged: DataFrame
+
+    def counts(self) -> dict[str, int]:
+        """How many records were added, were there already, and were set aside as bad."""
+        counted = self.logged.first()
+        return {"added": counted.inserted, "present": counted.skipped, "rejected": counted.failed}
+
+
 def import_sheets(
     sheets: str | Sequence[str] | DataFrame, store: Store, import_id: str
 ) -> SheetImport:
@@ -43,26 +67,44 @@ def import_sheets(
     Sheets have no ids, so the same sheet imported twice counts twice. ``import_id`` tells a new
     import from a retry: once an import has been committed, running its id again changes nothing.
     """
-    if not isinstance(sheets, DataFrame):
-        sheets = read_sheets(store.spark, *([sheets] if isinstance(sheets, str) else sheets))
-    before, records = store.snapshot(), parse_sheets(sheets)
+    before = store.snapshot()
+    records = parse_sheets(_sheets(sheets, store), before.last_id)
     if was_imported(before, import_id):
         return SheetImport(before, records, already_done=True)
 
-    record = ["file_path", "record_number"]
-    records = materialize(with_new_ids(records, "fact_id", record, before.last_id))
+    records = materialize(records)
     after = before.commit(
-        *book(before, records.where(F.isnull("reason")).withColumn("kind", F.lit(SALE))),
-        _quarantine(records, import_id),
-        log_entry(_mark(import_id), utc_now(), _counts(records)),
+        *book(before, _good(records)),
+        _quarantine(before, records, import_id),
+        log_entry(_mark(import_id), utc_now(), _counts(records, _good(records))),
         marks={_mark(import_id): before.version + 1},
     )
     return SheetImport(after, records, already_done=False)
 
 
+def catch_up_from_sheets(sheets: str | Sequence[str] | DataFrame, store: Store) -> SheetCatchUp:
+    """Add only the sales that the store lacks, from sheets that overlap it or each other.
+
+    It is one commit and compares with what is stored, so running it again adds nothing.
+    """
+    before = store.snapshot()
+    records = materialize(parse_sheets(_sheets(sheets, store), before.last_id))
+    lacking = materialize(shortfall(_good(records), _comparable(before)))
+    added = materialize(missing_records(_good(records), lacking))
+    counts = _counts(records, added)
+    after = before.commit(
+        *book(before, added),
+        _quarantine(before, records, _CATCH_UP),
+        log_entry(_mark(_CATCH_UP), utc_now(), counts),
+    )
+    stored = _comparable(after).groupBy(*SAME_SALE).agg(F.count("*").alias("stored_after"))
+    return SheetCatchUp(after, lacking.join(stored, SAME_SALE, "left"), counts)
+
+
 def quarantine_bad_records(sheets: DataFrame, store: Store, import_id: str) -> DataFrame:
     """Set aside what an import would skip, importing nothing, and return the quarantine table."""
-    return store.snapshot().commit(_quarantine(parse_sheets(sheets), import_id)).read(SHEET_REJECTS)
+    before = store.snapshot()
+    return before.commit(_quarantine(before, parse_sheets(sheets), import_id)).read(SHEET_REJECTS)
 
 
 def was_imported(snapshot: Snapshot, import_id: str) -> bool:
@@ -74,14 +116,30 @@ def _mark(import_id: str) -> str:
     return f"sheets:{import_id}"
 
 
-def _quarantine(records: DataFrame, import_id: str) -> Change:
-    return upsert(SHEET_REJECTS, sheet_rejects(records).withColumn("import_id", F.lit(import_id)))
+def _sheets(sheets: str | Sequence[str] | DataFrame, store: Store) -> DataFrame:
+    if isinstance(sheets, DataFrame):
+        return sheets
+    return read_sheets(store.spark, *([sheets] if isinstance(sheets, str) else sheets))
+
+
+def _good(records: DataFrame) -> DataFrame:
+    return records.where(F.isnull("reason")).withColumn("kind", F.lit(SALE))
+
+
+def _comparable(state: Snapshot) -> DataFrame:
+    return comparable_sales(state.read(SALES), state.read(CUSTOMERS))
+
+
+def _quarantine(before: Snapshot, records: DataFrame, import_id: str) -> Change:
+    rejects = sheet_rejects(records).withColumn("import_id", F.lit(import_id))
+    return quarantine(before, SHEET_REJECTS, rejects)
 
 
-def _counts(records: DataFrame) -> DataFrame:
-    return records.agg(
-        F.count("*").alias("found"),
-        F.count_if(F.isnull("reason")).alias("inserted"),
-        F.lit(0).alias("skipped"),
-        F.count("reason").alias("failed"),
+def _counts(records: DataFrame, added: DataFrame) -> DataFrame:
+    found, inserted, failed = F.count("record_number"), F.count("fact_id"), F.count("reason")
+    return union_all([records.select("record_number", "reason"), added.select("fact_id")]).agg(
+        found.alias("found"),
+        inserted.alias("inserted"),
+        (found - inserted - failed).alias("skipped"),
+        failed.alias("failed"),
     )

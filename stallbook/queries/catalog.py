@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +28,13 @@ Query = Callable[[SparkSession, str], DataFrame]
 def ready_made() -> dict[str, Query]:
     """Every public function that a family module defines."""
     modules = [import_module(f"{__package__}.{family}") for family in FAMILIES]
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Query]:
+    """The functions that a module itself defines, but for those with a leading underscore."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators import customers
+from stallbook.operators.frames import with_long_totals
 from stallbook.plans.event_load import register_buyers
 from stallbook.plans.maintenance import recompute_totals
 from stallbook.queries.settings import AS_OF, new_store
@@ -24,7 +25,8 @@ def customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def customer_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Write the customer table with totals summed from the stored sales, and return it."""
     tables = TableFolder(spark, folder)
-    return recompute_totals(new_store(tables), tables.customers, tables.sales).read(CUSTOMERS)
+    recounted = recompute_totals(new_store(tables), tables.customers, tables.sales)
+    return with_long_totals(recounted.read(CUSTOMERS))
 
 
 def customer_kpis(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,7 +63,7 @@ def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run: what a load into the existing store would find, insert, skip and fail on."""
     tables = TableFolder(spark, folder)
     to_reparse = triage.reparsable(tables.ledger, tables.sales, tables.purchases)
-    return triage.outcome_counts(triage.triage(tables.inbox, tables.ledger, to_reparse))
+    return triage.triage(tables.inbox, tables.ledger, to_reparse).counts()
 
 
 def mail_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +80,8 @@ def mail_ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
     totals = load.snapshot.read(CUSTOMERS).select(
         F.col("name").alias("customer"), F.col("total_purchases").alias("customer_sales")
     )
-    outcomes = lookup(load.outcomes, totals, ["customer"], "left")
-    return outcomes.select(*load.outcomes.columns, "customer_sales")
+    sold = lookup(load.trades.dropna(subset="customer"), totals, ["customer"])
+    return load.outcomes.join(sold.select("file_path", "customer_sales"), "file_path", "left")
 
 
 def reparse_incomplete(spark: SparkSession, folder: str) -> DataFrame:

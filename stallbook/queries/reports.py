@@ -8,9 +8,17 @@ from stallbook.operators import layout, sections
 from stallbook.operators.filters import Period, in_period
 from stallbook.operators.recommend import Focus
 from stallbook.operators.tally import PERIOD, Tally
-from stallbook.plans import report
+from stallbook.plans import closing, report
 from stallbook.plans.daily import recommend
-from stallbook.queries.settings import AS_OF, REPORT_PERIOD, REPORT_PERIODS, new_store
+from stallbook.plans.mail_load import MailLoader
+from stallbook.queries.settings import (
+    AS_OF,
+    REPORT_PERIOD,
+    REPORT_PERIODS,
+    house_labeller,
+    new_store,
+)
+from stallbook.schemas import CORE_TABLES
 from stallbook.sources.scratch import scratch_folder
 from stallbook.sources.tables import TableFolder
 
@@ -23,6 +31,13 @@ def period_report(spark: SparkSession, folder: str) -> DataFrame:
     return layout.figures(published)
 
 
+def close_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the inbox, fill labels and report; return each month's figures before and after."""
+    tables, output = TableFolder(spark, folder), scratch_folder(spark, "report")
+    loader = MailLoader(new_store(tables, *CORE_TABLES), house_labeller(tables))
+    return closing.close_books(tables.inbox, loader, REPORT_PERIOD, output).restatements
+
+
 def report_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the report's and the recommendations' tables, and list them with their sizes."""
     tables = TableFolder(spark, folder)

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.operators.sheets import sheet_overlap
 from stallbook.plans.mail_load import MailLoader
 from stallbook.plans.rebuild import customers_by_source, rebuild
-from stallbook.plans.sheet_import import import_sheets, quarantine_bad_records
+from stallbook.plans.sheet_import import catch_up_from_sheets, import_sheets, quarantine_bad_records
 from stallbook.queries.settings import house_labeller, new_store
+from stallbook.schemas import CUSTOMERS, SALES
 from stallbook.sources.tables import TableFolder
 
 
@@ -30,6 +31,12 @@ def csv_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return sheet_overlap(tables.sheets, tables.sales, tables.customers)
 
 
+def csv_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the sheets' sales that the store lacks, and count each sale before and after."""
+    tables = TableFolder(spark, folder)
+    return catch_up_from_sheets(tables.path("csv_files"), new_store(tables, SALES, CUSTOMERS)).sales
+
+
 def rebuild_from_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild a store from sheets and mails, and return its customers."""
     tables = TableFolder(spark, folder)

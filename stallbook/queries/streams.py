@@ -1,11 +1,18 @@
 """The streaming jobs, each run until it has caught up with its input table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stallbook.functions.dates import midnight
+from stallbook.operators.frames import with_long_totals
+from stallbook.operators.labelling import Labeller
 from stallbook.plans.booking import linked_trades
+from stallbook.plans.event_load import customers_with_feed_sales, load_events
 from stallbook.plans.mail_load import MailLoader
 from stallbook.queries.settings import SELLER_TAG, house_labeller, new_store
-from stallbook.schemas import LEDGER
+from stallbook.schemas import CORE_TABLES, CUSTOMERS, LEDGER, MONTH_PARTITION, SALES
 from stallbook.sources.arrivals import arriving_events, arriving_mail
 from stallbook.sources.store import Store
 from stallbook.sources.tables import TableFolder
@@ -13,6 +20,8 @@ from stallbook.streaming import views
 from stallbook.streaming.feed import keep_current
 from stallbook.streaming.inbox import keep_loaded
 
+HANDOVER = date(2025, 9, 1)
+
 
 def mail_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the inbox into an empty store, and read every mail's fact back from it."""
@@ -25,9 +34,40 @@ def mail_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's lifetime totals: the stored ones, kept current from the feed."""
     tables = TableFolder(spark, folder)
-    store = new_store(tables)
-    views.CustomerTotals.seed(store, tables.customers, tables.sales)
-    return _caught_up(tables, store, views.CustomerTotals())
+    store = new_store(tables, SALES, CUSTOMERS)
+    _caught_up(tables, store, views.StoredTrades(Labeller(tag=SELLER_TAG)))
+    totals = with_long_totals(customers_with_feed_sales(store.snapshot())).drop("id")
+    return totals.withColumnRenamed("feed_sales", "streamed_purchases")
+
+
+def stream_handover(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed's backlog, stream all of it, then load mail: one store, one set of totals."""
+    tables = TableFolder(spark, folder)
+    store, labeller = new_store(tables, *CORE_TABLES), house_labeller(tables)
+    was_stored = F.col("id") <= store.snapshot().last_id
+    backlog = tables.events.where(F.col("received_at") < midnight(HANDOVER))
+    loaded = customers_with_feed_sales(load_events(backlog, store, labeller))
+    _caught_up(tables, store, views.StoredTrades(labeller))
+    streamed = customers_with_feed_sales(store.snapshot())
+    mail = MailLoader(store, labeller).load(tables.inbox)
+
+    mailed = mail.trades.groupBy(F.col("customer").alias("name")).count()
+    return (
+        with_long_totals(mail.snapshot.read(CUSTOMERS))
+        .join(loaded.select("id", F.col("feed_sales").alias("batch_sales")), "id", "left")
+        .join(streamed.select("id", "feed_sales"), "id", "left")
+        .join(mailed, "name", "left")
+        .fillna(0, ["batch_sales", "feed_sales", "count"])
+        .select(
+            "name",
+            F.when(was_stored, F.col("id")).alias("stored_id"),
+            "total_spent",
+            "total_purchases",
+            "batch_sales",
+            (F.col("feed_sales") - F.col("batch_sales")).alias("streamed_sales"),
+            F.col("count").alias("mail_sales"),
+        )
+    )
 
 
 def stream_category_margin(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,4 +91,4 @@ def stream_shopping_visits(spark: SparkSession, folder: str) -> DataFrame:
 def _caught_up(tables: TableFolder, store: Store, view: views.LiveView) -> DataFrame:
     events = arriving_events(tables.spark, tables.path("trade_events"))
     keep_current(events, store, [view]).awaitTermination()
-    return store.read(view.result)
+    return with_long_totals(store.read(view.result)).drop(MONTH_PARTITION)

@@ -1,17 +1,24 @@
 """Loading the trade feed, and keeping the ledger and the stored tables sound."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators import ledger, quality
-from stallbook.operators.mail import with_mail_id
+from stallbook.operators.frames import with_long_totals
+from stallbook.operators.labelling import without_tag
+from stallbook.operators.mail import parse_mails, with_mail_id
 from stallbook.plans import maintenance
 from stallbook.plans.booking import linked_trades
-from stallbook.plans.event_load import load_events
-from stallbook.queries.settings import house_labeller, new_store
-from stallbook.schemas import CUSTOMERS, EVENT_LEDGER, LEDGER, PURCHASES, SALES
+from stallbook.plans.event_load import load_events, quarantine_invalid
+from stallbook.plans.repair import purge_customers, repair
+from stallbook.queries.settings import SELLER_TAG, house_labeller, new_store
+from stallbook.schemas import CORE_TABLES, CUSTOMERS, EVENT_LEDGER, LEDGER, PURCHASES, SALES
 from stallbook.sources.tables import TableFolder
 
+TWO_YEARS_AGO = date(2023, 10, 15)
+
 
 def load_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Load the trade feed into the existing store, and read the new facts back from it."""
@@ -71,3 +78,44 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     stored = (tables.sales, tables.purchases, tables.customers, tables.ledger)
     return maintenance.audit(*stored, findings=new_store(tables))
+
+
+def event_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the invalid trade events, and return them with the first check that each fails."""
+    tables = TableFolder(spark, folder)
+    return _led_by_reason(quarantine_invalid(tables.events, new_store(tables)))
+
+
+def update_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the ledger changes that a merge rejects, and return them with their reason."""
+    tables = TableFolder(spark, folder)
+    store = new_store(tables, LEDGER)
+    return _led_by_reason(maintenance.quarantine_updates(store, tables.ledger_updates))
+
+
+def mail_fact_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields in which stored facts differ from what their mail files say now."""
+    tables = TableFolder(spark, folder)
+    loaded = tables.inbox.join(tables.ledger, "file_path", "semi")
+    stored = (tables.sales, tables.purchases, tables.customers, tables.ledger)
+    return quality.fact_drift(without_tag(parse_mails(loaded), SELLER_TAG), *stored)
+
+
+def store_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the store, and list the rows that were removed or corrected, with new totals."""
+    store = new_store(TableFolder(spark, folder), *CORE_TABLES)
+    quarantined = repair(store).quarantined.drop("original")
+    totals = with_long_totals(store.read(CUSTOMERS)).withColumnRenamed("id", "row_id").drop("name")
+    totals = totals.withColumn("table_name", F.lit(CUSTOMERS.name))
+    return quarantined.join(totals, ["table_name", "row_id"], "left")
+
+
+def customer_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the customers who haven't bought for two years, and list the rows that went."""
+    store = new_store(TableFolder(spark, folder), SALES, CUSTOMERS, LEDGER)
+    return purge_customers(store, TWO_YEARS_AGO)
+
+
+def _led_by_reason(rejects: DataFrame) -> DataFrame:
+    key, *others, reason = rejects.columns
+    return rejects.select(key, reason, *others)

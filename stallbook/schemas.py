@@ -26,6 +26,9 @@ MONTH_PARTITION = "sale_month"
 # dangling link never starts to point at an unrelated new row.
 ID_COLUMNS = ("id", "customer_id", "sale_id", "purchase_id")
 
+# The type of stored running totals. Two valid amounts can already add up to more than 64 bits.
+TOTAL = "decimal(38,0)"
+
 RAW_FILES = "file_path string, file_mtime bigint, content binary"
 SHEET_FILES = "file_path string, content string"
 TRADE_EVENTS = (
@@ -57,7 +60,7 @@ PURCHASES = Table(
     dated_by="sale_date",
 )
 CUSTOMERS = Table(
-    "shop_customers", f"{CUSTOMER_NAMES}, total_spent bigint, total_purchases bigint", key=("id",)
+    "shop_customers", f"{CUSTOMER_NAMES}, total_spent {TOTAL}, total_purchases bigint", key=("id",)
 )
 LEDGER = Table(
     "mail_ingests",
@@ -81,7 +84,7 @@ LOAD_LOG = Table(
 MAIL_REJECTS = Table("mail_rejects", f"{RAW_FILES}, reason string", key=("file_path",))
 SHEET_REJECTS = Table(
     "sheet_rejects",
-    "import_id string, file_path string, record_number int, reason string, raw_date string, "
+    "import_id string, file_path string, record_number bigint, reason string, raw_date string, "
     "raw_vendor string, raw_customer string, raw_item string, raw_price string",
     key=("import_id", "file_path", "record_number"),
 )

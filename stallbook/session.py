@@ -23,6 +23,8 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             # A load generates several hundred classes, and a stream needs them for every batch.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # A table has a folder for each month; listing those needs no job of its own.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
             "spark.sql.ui.explainMode": "simple",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",

@@ -1,20 +1,16 @@
-"""Files that keep landing, as streams with a declared schema.
+"""Parquet files that keep landing, as streams with a declared schema.
 
 Files arrive by modification time. Without ``files_per_batch`` a batch takes all that are waiting.
 Set it only where the files' order is also the order in which their rows arrived.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from stallbook.operators.mail import only_mails
-from stallbook.schemas import MAIL_SUFFIX, RAW_FILES, TRADE_EVENTS
+from stallbook.schemas import RAW_FILES, TRADE_EVENTS
 from stallbook.sources.filesystem import Location
 from stallbook.sources.raw_files import PACKED_SUFFIX
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 # By default Spark ignores files that are a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
@@ -27,23 +23,14 @@ def arriving_events(
 
 
 def arriving_mail(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The mails in a packed table (ending in ".parquet") or a folder tree.
-
-    In a folder, Spark's stream doesn't see empty files and names that start with "." or "_". A
-    batch load of the same folder picks those up.
-    """
-    if path.rstrip("/").endswith(PACKED_SUFFIX):
-        return only_mails(_parquet(spark, path, RAW_FILES, files_per_batch))
-    files = _reader(spark, _BINARY_FILES, files_per_batch).load(
-        path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{MAIL_SUFFIX}"
-    )
-    modified = F.unix_seconds("modificationTime")
-    return files.select(F.col("path").alias("file_path"), modified.alias("file_mtime"), "content")
+    """The mails in a packed table. For a folder of mail files, see ``streaming.inbox.watch``."""
+    if not is_packed(path):
+        raise ValueError(f"A packed table's name must end in {PACKED_SUFFIX}: {path}")
+    return only_mails(_parquet(spark, path, RAW_FILES, files_per_batch))
 
 
-def _reader(spark: SparkSession, columns: str, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(columns).option("maxFileAge", _ANY_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def is_packed(path: str) -> bool:
+    return path.rstrip("/").endswith(PACKED_SUFFIX)
 
 
 def _parquet(
@@ -54,4 +41,6 @@ def _parquet(
         # A stream refuses a plain file, but takes a pattern that matches only that file.
         parent, _, name = str(location).rpartition("/")
         path = f"{parent}/{{{name}}}"
-    return _reader(spark, columns, files_per_batch).parquet(path)
+    reader = spark.readStream.schema(columns).option("maxFileAge", _ANY_AGE)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.parquet(path)

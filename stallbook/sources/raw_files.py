@@ -5,61 +5,72 @@ names that start with "." or "_". An inbox can hold more files than that listing
 one must be accounted for, so trees are walked and read by the executors.
 """
 
-from collections.abc import Iterator
-from itertools import batched
+from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators.frames import constant_frame, empty_frame, spread, union_all
 from stallbook.operators.mail import only_mails
+from stallbook.operators.sheets import RECORD, RECORDS_BEFORE
 from stallbook.schemas import MAIL_SUFFIX, RAW_FILES, SHEET_FILES
+from stallbook.sources import file_tasks
 from stallbook.sources.filesystem import Location
 from stallbook.sources.scratch import materialize_measured
 
 PACKED_SUFFIX = ".parquet"
 SHEET_SUFFIX = ".csv"
 
-_ENTRIES = "file_path string, is_folder boolean"
+_ENTRIES = "file_path string, file_mtime bigint, is_folder boolean"
 _FILES_PER_TASK = 2000
-_BYTES_PER_BATCH = 16 << 20
 
 
 def read_inbox(spark: SparkSession, path: str) -> DataFrame:
     """The mails at ``path``, as ``file_path``, ``file_mtime`` and ``content``.
 
     ``path`` is a packed table (ending in ".parquet"), a folder tree, or one file whose suffix is
-    ".mail" in any case. Anything else, and a missing path, gives no rows.
+    ".mail" in any case. Anything else, and a missing path, gives no rows. A file is only opened
+    if its content is needed, so filters and semi joins on the path save reading it.
     """
     location = Location(spark, path)
     if not location.exists():
         return empty_frame(spark, RAW_FILES)
     if str(location).endswith(PACKED_SUFFIX):
         return spread(only_mails(spark.read.schema(RAW_FILES).parquet(str(location))), "file_path")
-    if location.is_folder() or str(location).lower().endswith(MAIL_SUFFIX):
-        return _read_files(spark, location, MAIL_SUFFIX)
-    return empty_frame(spark, RAW_FILES)
+    if not (location.is_folder() or str(location).lower().endswith(MAIL_SUFFIX)):
+        return empty_frame(spark, RAW_FILES)
+
+    @F.arrow_udf("binary")
+    def read_files(paths: pa.Array) -> pa.Array:
+        return file_tasks.contents(paths)
 
+    listing = _list_files(spark, [str(location)], MAIL_SUFFIX)
+    return listing.withColumn("content", read_files("file_path"))
 
-def read_sheets(spark: SparkSession, *paths: str) -> DataFrame:
-    """The sheets at ``paths``, as ``file_path`` and ``content``.
+
+def read_sheets(spark: SparkSession, *paths: str, piece_size: int = 1 << 20) -> DataFrame:
+    """The sheets at ``paths``, as ``file_path``, ``content`` and ``records_before``.
 
     Each path is a packed table (ending in ".parquet"), a folder tree of ".csv" files, or a file.
-    A sheet that several of the paths lead to is read once.
+    A file that several of the paths lead to is read once. It may be of any size: it comes in
+    pieces of whole records, of about ``piece_size`` characters, that each start with its header.
     """
     locations = {str(location): location for location in (Location(spark, p) for p in paths)}
     if missing := [name for name, location in locations.items() if not location.exists()]:
         raise FileNotFoundError(f"No such sheet: {', '.join(missing)}")
-    text = F.make_valid_utf8("content").alias("content")
-    sheets = union_all(
-        spark.read.schema(SHEET_FILES).parquet(name)
-        if name.endswith(PACKED_SUFFIX)
-        else _read_files(spark, location, SHEET_SUFFIX).select("file_path", text)
-        for name, location in locations.items()
-    )
-    return sheets if len(locations) == 1 else sheets.distinct()
+    sheets = []
+    if packed := [name for name in locations if name.endswith(PACKED_SUFFIX)]:
+        rows = spark.read.schema(SHEET_FILES).parquet(*packed)
+        rows = rows.dropDuplicates(["file_path"]) if len(packed) > 1 else rows
+        sheets.append(rows.withColumn(RECORDS_BEFORE, F.lit(0).cast("bigint")))
+    if plain := [name for name in locations if name not in packed]:
+        files = _list_files(spark, plain, SHEET_SUFFIX)
+        files = files.join(sheets[0], "file_path", "anti") if packed else files
+        cut = partial(file_tasks.sheet_pieces, record=RECORD, size=piece_size)
+        pieces = files.mapInArrow(cut, f"{SHEET_FILES}, {RECORDS_BEFORE} bigint")
+        sheets.append(pieces.repartition("file_path", RECORDS_BEFORE))
+    return union_all(sheets)
 
 
 def pack(files: DataFrame, destination: str) -> DataFrame:
@@ -70,70 +81,21 @@ def pack(files: DataFrame, destination: str) -> DataFrame:
     return files.sparkSession.read.schema(files.schema).parquet(destination)
 
 
-def _read_files(spark: SparkSession, root: Location, suffix: str) -> DataFrame:
-    """The file ``root``, or the files with ``suffix`` below it, listed one depth at a time."""
-    list_folders, read_files = _file_tasks(str(root), suffix)
-    start = constant_frame(spark, "file_path string", [(str(root),)])
-    if not root.is_folder():
-        return start.mapInArrow(read_files, RAW_FILES)
-
+def _list_files(spark: SparkSession, roots: list[str], suffix: str) -> DataFrame:
+    """The files among ``roots``, and those with ``suffix`` below them, one depth at a time."""
     cores = spark.sparkContext.defaultParallelism
-    folders, folder_count, depths, file_count = start, 1, [], 0
+    folders = constant_frame(spark, "file_path string", [(root,) for root in roots])
+    folder_count, depths, file_count = len(roots), [], 0
     while folder_count:
         listed = folders.repartition(min(folder_count, cores), "file_path")
         entries, found = materialize_measured(
-            listed.mapInArrow(list_folders, _ENTRIES),
+            listed.mapInArrow(partial(file_tasks.entries, suffix=suffix), _ENTRIES),
             folders=F.count_if("is_folder"),
             files=F.count_if(~F.col("is_folder")),
         )
-        depths.append(entries.where(~F.col("is_folder")))
+        depths.append(entries.where(~F.col("is_folder")).drop("is_folder"))
         folders, folder_count = entries.where("is_folder"), found["folders"]
         file_count += found["files"]
+    files = union_all(depths).dropDuplicates(["file_path"]) if roots[1:] else union_all(depths)
     tasks = max(min(file_count, cores), file_count // _FILES_PER_TASK, 1)
-    return union_all(depths).repartition(tasks, "file_path").mapInArrow(read_files, RAW_FILES)
-
-
-def _file_tasks(root: str, suffix: str):
-    """The two task functions. They are closures, so executors needn't have this package."""
-
-    def connect():
-        """The file system, and how its root is spelt by Spark and by PyArrow."""
-        if root.startswith("file:"):
-            return fs.LocalFileSystem(), "file:", ""
-        scheme, _, rest = root.partition("://")
-        in_spark = f"{scheme}://{rest.partition('/')[0]}"
-        system, in_arrow = fs.FileSystem.from_uri(in_spark.replace("s3a://", "s3://") + "/")
-        return system, in_spark, in_arrow.rstrip("/")
-
-    def paths(batches):
-        for batch in batches:
-            yield from batch["file_path"].to_pylist()
-
-    def list_folders(batches) -> Iterator[pa.RecordBatch]:
-        system, in_spark, in_arrow = connect()
-        for folder in paths(batches):
-            listing = system.get_file_info(fs.FileSelector(folder.replace(in_spark, in_arrow, 1)))
-            entries = (
-                {"file_path": in_spark + e.path.removeprefix(in_arrow), "is_folder": not e.is_file}
-                for e in listing
-                if e.type == fs.FileType.Directory or (e.is_file and e.path.endswith(suffix))
-            )
-            for some in batched(entries, _FILES_PER_TASK):
-                yield pa.RecordBatch.from_pylist(list(some))
-
-    def read_files(batches) -> Iterator[pa.RecordBatch]:
-        system, in_spark, in_arrow = connect()
-        files, size = [], 0
-        for path in paths(batches):
-            info = system.get_file_info(path.replace(in_spark, in_arrow, 1))
-            with system.open_input_file(info.path) as file:
-                content, mtime = file.read(), info.mtime_ns // 10**9
-            files.append({"file_path": path, "file_mtime": mtime, "content": content})
-            size += len(content)
-            if size >= _BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(files)
-                files, size = [], 0
-        if files:
-            yield pa.RecordBatch.from_pylist(files)
-
-    return list_folders, read_files
+    return files.repartition(tasks, "file_path")

@@ -1,22 +1,22 @@
 """A folder of Parquet tables that change together.
 
-Plain Parquet can neither update rows nor change several tables at once. So a job writes only
-its changed rows, to new folders, and then publishes a small manifest that lists every folder in
-use. Readers follow the newest manifest and thus see all of a job's changes or none. Nothing is
-overwritten or removed; folders of a stopped job are simply never listed.
+Plain Parquet can't change several tables at once. So a job writes new folders, and then publishes
+a small manifest that lists every folder in use. Readers follow the newest manifest and thus see
+all of a job's changes or none. To change rows, a job writes the partitions that hold them anew, so
+a read is always a plain scan. Nothing is overwritten or removed; folders of a stopped job are
+simply never listed.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter
-from copy import deepcopy
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,46 +25,59 @@ from stallbook.operators.frames import empty_frame, union_all
 from stallbook.schemas import ID_COLUMNS, MONTH_PARTITION, Table
 from stallbook.session import run_together
 from stallbook.sources.filesystem import Location
+from stallbook.sources.scratch import materialize_measured, scratch_scope
+
+# Spark's name for the partition of null values.
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentCommit(RuntimeError):
     """Another job changed the store after this one had read it. Running it again is safe."""
 
 
+class Partition(NamedTuple):
+    """One folder of a table: a ``month`` of a ``write``, or the path of a ``linked`` table."""
+
+    write: str
+    month: str = ""
+    linked: bool = False
+
+
 @dataclass(frozen=True)
 class Change:
-    """One table's share of a commit. A replacement keeps the commits before ``since``."""
+    """A part of a commit. Removals only ever affect the rows of earlier commits."""
 
     table: Table
-    mode: Literal["append", "upsert", "delete", "replace", "link"]
-    rows: DataFrame | None = None
-    path: str | None = None
-    since: int = 0
+    added: DataFrame | None = None
+    removed: DataFrame | None = None
+    replaces_all: bool = False
+    linked: str | None = None
+    merged: tuple[Partition, ...] = ()
 
 
 def append(table: Table, rows: DataFrame) -> Change:
     """Add rows."""
-    return Change(table, "append", rows)
+    return Change(table, added=rows)
 
 
 def upsert(table: Table, rows: DataFrame) -> Change:
-    """Add rows that take the place of earlier ones with the same key."""
-    return Change(table, "upsert", rows)
+    """Add rows that take the place of those with the same key; in a dated table, in their month."""
+    return Change(table, added=rows, removed=rows)
 
 
-def delete(table: Table, keys: DataFrame) -> Change:
-    """Hide the rows of earlier commits that have one of these keys."""
-    return Change(table, "delete", keys)
+def delete(table: Table, rows: DataFrame) -> Change:
+    """Remove the rows with these keys. For a dated table, ``rows`` also has their stored dates."""
+    return Change(table, removed=rows)
 
 
 def replace(table: Table, rows: DataFrame) -> Change:
     """Make ``rows`` the table's whole content."""
-    return Change(table, "replace", rows)
+    return Change(table, added=rows, replaces_all=True)
 
 
 def link(table: Table, path: str) -> Change:
     """Add the rows of an outside Parquet table, which is read in place and must not change."""
-    return Change(table, "link", path=path)
+    return Change(table, linked=path)
 
 
 class Store:
@@ -74,9 +87,9 @@ class Store:
         self.spark = spark
         self.root = str(Location(spark, root))
 
-    def snapshot(self) -> Snapshot:
-        """The newest committed state; empty if nothing was ever committed."""
-        version = self._newest_version()
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """A committed state, by default the newest; empty if nothing was ever committed."""
+        version = self._newest_version() if version is None else version
         if not version:
             return Snapshot(self, {"version": 0, "last_id": 0, "marks": {}, "tables": {}})
         return Snapshot(self, json.loads(self._manifest_file(version).read_text()))
@@ -109,7 +122,7 @@ class Store:
 
     def _save(self, manifest: dict) -> Snapshot:
         draft = Location(self.spark, f"{self.root}/_commits/{uuid4().hex}.draft")
-        draft.write_text(json.dumps(manifest, indent=1))
+        draft.write_text(json.dumps(manifest))
         if not draft.rename_if_free(self._manifest_file(manifest["version"])):
             raise ConcurrentCommit(f"Version {manifest['version']} of {self.root} already exists.")
         return Snapshot(self, manifest)
@@ -144,135 +157,143 @@ class Snapshot:
             for name, entry in self._manifest["tables"].items()
         }
 
-    def folders(self, table: Table, *modes: str) -> list[str]:
-        """The folders that make up a table, or only those written in one of ``modes``."""
-        parts = self._manifest["tables"].get(table.name, {}).get("parts", [])
-        return [
-            part["path"] if part["mode"] == "link" else f"{self._store.root}/{part['path']}"
-            for part in parts
-            if not modes or part["mode"] in modes
-        ]
+    def partitions(self, table: Table) -> list[Partition]:
+        """The folders that make up a table; none if it has no rows."""
+        listed = self._manifest["tables"].get(table.name, {"partitions": []})["partitions"]
+        return [Partition(*fields) for fields in listed]
 
     def read(self, table: Table | str) -> DataFrame:
         """A table's rows; none if it was never written."""
         table = self.tables[table] if isinstance(table, str) else table
         if table.name not in self._frames:
-            self._frames[table.name] = self._current_rows(table)
+            self._frames[table.name] = self._scan(table, self.partitions(table)).drop("write")
         return self._frames[table.name]
 
-    def compaction(self, table: Table, full: bool = False) -> list[Change]:
-        """The changes that merge a table's newer folders, or with ``full`` all of them.
-
-        A commit with more rows than all later ones together is left alone. So a small load never
-        causes history to be rewritten, and a row is only rewritten when its folder has doubled.
-        """
-        entry = self._manifest["tables"][table.name]
-        sizes = Counter()
-        for part in entry["parts"]:
-            sizes[part["commit"]] += part["rows"]
-        oldest = min(sizes, default=0)
-        while not full and sizes and 2 * sizes[min(sizes)] > sizes.total():
-            del sizes[min(sizes)]
-        if len(sizes) < 2:
-            return []
-
-        since = min(sizes)
-        parts = [part for part in entry["parts"] if part["commit"] >= since]
-        newer = Snapshot(self._store, {"tables": {table.name: {**entry, "parts": parts}}})
-        merged = Change(table, "replace", newer.read(table).hint("rebalance"), since=since)
-        hidden = newer._superseding_keys(table)
-        if since == oldest or hidden is None:
-            return [merged]
-        return [merged, delete(table, hidden.select(*table.key).distinct())]
+    def unless_stored(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that the table doesn't hold in just this form already."""
+        if not self.partitions(table):
+            return rows
+        new, stored = (_as_stored(table, r).select(F.struct("*")) for r in (rows, self.read(table)))
+        return new.toDF("row").join(stored.toDF("row"), "row", "anti").select("row.*")
+
+    def merging(self, table: Table, max_folders: int) -> Change:
+        """The change that writes each month with over ``max_folders`` folders as a single one."""
+        own = [partition for partition in self.partitions(table) if not partition.linked]
+        folders = Counter(partition.month for partition in own)
+        return Change(table, merged=tuple(p for p in own if folders[p.month] > max_folders))
 
     def commit(self, *changes: Change, marks: dict | None = None) -> Snapshot:
-        """Write the changes side by side, then make all of them visible in one step."""
-        changes = [c for c in changes if c.mode != "delete" or self.folders(c.table)]
-        parts = run_together(self._store.spark, [partial(self._write, c) for c in changes])
-
-        manifest = deepcopy(self._manifest)
-        manifest["version"] += 1
-        manifest["marks"].update(marks or {})
-        for change, part in zip(changes, parts):
-            table = change.table
-            earlier = manifest["tables"].get(table.name, {}).get("parts", [])
-            if change.mode == "replace":
-                earlier = [kept for kept in earlier if kept["commit"] < change.since]
-            manifest["last_id"] = max(manifest["last_id"], part.pop("last_id"))
-            part["commit"] = manifest["version"]
-            manifest["tables"][table.name] = {
-                "columns": table.columns or change.rows.schema.toNullable().toDDL(),
-                "key": table.key,
-                "dated_by": table.dated_by,
-                "parts": [*earlier, part] if part["rows"] else earlier,
+        """Write the tables side by side, then make all of the changes visible in one step."""
+        by_table = defaultdict(list)
+        for change in changes:
+            by_table[change.table].append(change)
+        with scratch_scope(self._store.spark):
+            writes = [partial(self._apply, table, own) for table, own in by_table.items()]
+            entries = run_together(self._store.spark, writes)
+        return self._store._save(
+            {
+                "version": self.version + 1,
+                "last_id": max([self.last_id, *(entry.pop("last_id") for entry in entries)]),
+                "marks": self.marks | (marks or {}),
+                "tables": self._manifest["tables"] | {t.name: e for t, e in zip(by_table, entries)},
             }
-        return self._store._save(manifest)
-
-    def _write(self, change: Change) -> dict:
-        """Write one change to a folder of its own and describe it for the manifest."""
-        spark, table, mode = self._store.spark, change.table, change.mode
-        if mode == "link":
-            rows = spark.read.schema(table.columns).parquet(change.path)
-            measured = rows.agg(*_measures(rows)).first().asDict()
-            return {"mode": mode, "path": str(Location(spark, change.path)), **measured}
-
-        rows, partitions = change.rows, []
-        if mode == "delete":
-            rows = rows.select(*table.key)
-        elif table.columns:
-            rows = rows.to(StructType.fromDDL(table.columns))
-        if mode != "delete" and table.dated_by:
-            # Rebalancing gives few files per month and still splits a month that is very large.
-            partitions = [MONTH_PARTITION]
+        )
+
+    def _apply(self, table: Table, changes: list[Change]) -> dict:
+        """Write what changes in one table, and return its entry for the manifest."""
+        spark, last_ids = self._store.spark, [0]
+        kept = [] if any(change.replaces_all for change in changes) else self.partitions(table)
+        rows = [_as_stored(table, c.added) for c in changes if c.added is not None]
+        removed = [change.removed for change in changes if change.removed is not None]
+
+        stale, keys = {partition for change in changes for partition in change.merged}, None
+        if kept and removed:
+            keys, holders = self._locate(table, kept, removed)
+            stale |= holders
+        if stale:
+            rest = self._scan(table, sorted(stale))
+            rest = rest if keys is None else rest.join(keys, list(table.key), "anti")
+            rows.append(_as_stored(table, rest))
+            kept = [partition for partition in kept if partition not in stale]
+
+        if rows:
+            written, last_id = self._write(table, union_all(rows), rebalance=bool(stale))
+            kept, last_ids = kept + written, [*last_ids, last_id]
+        for path in (change.linked for change in changes if change.linked):
+            linked = spark.read.schema(table.columns).parquet(path)
+            found = linked.agg(F.count("*").alias("rows"), _last_id(linked)).first()
+            kept += [Partition(str(Location(spark, path)), linked=True)] * bool(found.rows)
+            last_ids.append(found.last_id)
+        return {
+            "columns": table.columns or rows[0].schema.toNullable().toDDL(),
+            "key": table.key,
+            "dated_by": table.dated_by,
+            "partitions": kept,
+            "last_id": max(last_ids),
+        }
+
+    def _locate(
+        self, table: Table, partitions: list[Partition], removed: list[DataFrame]
+    ) -> tuple[DataFrame, set[Partition]]:
+        """The keys to remove and the partitions that hold any, looking only in the keys' months."""
+        month = _month_name(table).alias(MONTH_PARTITION)
+        keys, found = materialize_measured(
+            union_all(rows.select(*table.key, month) for rows in removed),
+            months=F.to_json(F.collect_set(MONTH_PARTITION)),
+        )
+        months = json.loads(found["months"])
+        if not months:
+            return keys, set()
+        nearby = self._scan(table, [p for p in partitions if p.linked or p.month in months])
+        held = nearby.join(keys, list(table.key), "semi").select("write", month).distinct()
+        hit = {(row.write, name) for row in held.collect() for name in (row[MONTH_PARTITION], "")}
+        return keys, {p for p in partitions if (p.write, p.month) in hit}
+
+    def _write(self, table: Table, rows: DataFrame, rebalance: bool) -> tuple[list[Partition], int]:
+        """Write rows to a new folder, and return its partitions and the highest id in them."""
+        by_month = [MONTH_PARTITION] if table.dated_by else []
+        if by_month:
             rows = rows.withColumn(MONTH_PARTITION, month_of(table.dated_by))
-            rows = rows.hint("rebalance", MONTH_PARTITION)
-
-        path = f"{table.name}/commit={self.version + 1}/attempt={uuid4().hex}"
-        observation = Observation()
-        writer = rows.observe(observation, *_measures(rows)).write.partitionBy(*partitions)
-        writer.parquet(f"{self._store.root}/{path}")
-        supersedes_nothing = mode == "replace" or not self.folders(table)
-        return {"mode": "append" if supersedes_nothing else mode, "path": path, **observation.get}
-
-    def _current_rows(self, table: Table) -> DataFrame:
-        spark, parts = self._store.spark, []
-        for path in self.folders(table, "link"):
+        if by_month or rebalance:
+            # This gives few files per month and still splits a month that is very large.
+            rows = rows.hint("rebalance", *by_month)
+        name, observation = uuid4().hex, Observation()
+        months = F.to_json(F.collect_set(_month_name(table))).alias("months")
+        writer = rows.observe(observation, months, _last_id(rows)).write.partitionBy(*by_month)
+        writer.parquet(self._folder(table, Partition(name)))
+        found = observation.get
+        return [Partition(name, month) for month in json.loads(found["months"])], found["last_id"]
+
+    def _scan(self, table: Table, partitions: list[Partition]) -> DataFrame:
+        """The rows of some partitions, each with the ``write`` that it comes from."""
+        spark, scans = self._store.spark, []
+        columns = table.columns + f", {MONTH_PARTITION} date" * bool(table.dated_by)
+        for path in (partition.write for partition in partitions if partition.linked):
             linked = spark.read.schema(table.columns).parquet(path)
             if table.dated_by:
                 linked = linked.withColumn(MONTH_PARTITION, month_of(table.dated_by))
-            parts.append(linked.withColumn("commit", F.lit(0)))
-        if written := self.folders(table, "append", "upsert"):
-            parts.append(self._scan(table, written))
-        if not parts:
-            return empty_frame(spark, _stored_columns(table))
-
-        rows = union_all(parts)
-        if (later := self._superseding_keys(table)) is not None:
-            later = later.toDF(*(f"later_{name}" for name in later.columns))
-            same_key = [F.col(name) == F.col(f"later_{name}") for name in table.key]
-            rows = rows.join(later, [*same_key, F.col("commit") < F.col("later_commit")], "anti")
-        return rows.drop("commit", "attempt")
-
-    def _superseding_keys(self, table: Table) -> DataFrame | None:
-        """The keys that each ``commit`` upserted or deleted; None if there are none."""
-        scans = [
-            self._scan(table, folders).select(*table.key, "commit")
-            for folders in (self.folders(table, "upsert"), self.folders(table, "delete"))
-            if folders
-        ]
-        return union_all(scans) if scans else None
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        reader = self._store.spark.read.option("basePath", f"{self._store.root}/{table.name}")
-        columns = f"{_stored_columns(table)}, commit int, attempt string"
-        return reader.schema(columns).parquet(*folders)
-
-
-def _stored_columns(table: Table) -> str:
-    return f"{table.columns}, {MONTH_PARTITION} date" if table.dated_by else table.columns
-
-
-def _measures(rows: DataFrame) -> list:
-    """How many rows there are, and the highest id among them."""
+            scans.append(linked.withColumn("write", F.lit(path)))
+        if folders := [self._folder(table, p) for p in partitions if not p.linked]:
+            reader = spark.read.option("basePath", f"{self._store.root}/{table.name}")
+            scans.append(reader.schema(f"{columns}, write string").parquet(*folders))
+        return union_all(scans) if scans else empty_frame(spark, f"{columns}, write string")
+
+    def _folder(self, table: Table, partition: Partition) -> str:
+        folder = f"{self._store.root}/{table.name}/write={partition.write}"
+        return f"{folder}/{MONTH_PARTITION}={partition.month}" if partition.month else folder
+
+
+def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.to(StructType.fromDDL(table.columns)) if table.columns else rows
+
+
+def _month_name(table: Table) -> Column:
+    """A row's month as its folder spells it; empty in a table without dates."""
+    if not table.dated_by:
+        return F.lit("")
+    return F.coalesce(month_of(table.dated_by).cast("string"), F.lit(_NO_MONTH))
+
+
+def _last_id(rows: DataFrame) -> Column:
     ids = [F.max(name) for name in ID_COLUMNS if name in rows.columns]
-    return [F.count("*").alias("rows"), F.array_max(F.array(F.lit(0), *ids)).alias("last_id")]
+    return F.array_max(F.array(F.lit(0), *ids)).alias("last_id")

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.operators.events import ARRIVAL_ORDER, with_fault
 from stallbook.operators.frames import union_all
+from stallbook.plans.booking import quarantine
 from stallbook.schemas import EVENT_REJECTS
-from stallbook.sources.store import Store, upsert
+from stallbook.sources.store import Store
 from stallbook.streaming.runner import start_stream
 from stallbook.streaming.views import LiveView
 
@@ -36,7 +37,7 @@ def keep_current(
         before, accepted = store.snapshot(), arrived.where(F.isnull("reason"))
         before.commit(
             *(change for view in views for change in view.changes(before, accepted)),
-            upsert(EVENT_REJECTS, arrived.where(F.isnotnull("reason"))),
+            quarantine(before, EVENT_REJECTS, arrived.where(F.isnotnull("reason"))),
             marks=marks | owned,
         )
 

@@ -3,25 +3,68 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.operators.frames import spread
+from stallbook.operators.ordering import with_running_totals
 from stallbook.operators.triage import by_arrival
 from stallbook.plans.mail_load import MailLoader
-from stallbook.streaming.runner import start_stream
+from stallbook.plans.maintenance import compact
+from stallbook.schemas import Table
+from stallbook.sources.raw_files import read_inbox
+from stallbook.sources.scratch import materialize, scratch_scope
+from stallbook.sources.store import append
+from stallbook.streaming import runner
+
+SEEN_FILES = Table("seen_mail_files", "file_path string, file_mtime bigint")
+FILES_PER_BATCH = 1_000_000
 
 
 def keep_loaded(mails: DataFrame, loader: MailLoader, every: str | None = None) -> StreamingQuery:
-    """Load each mail id once, from its first usable copy to arrive, however old it is.
+    """Load each mail id of a stream once, from its first usable copy to arrive, however old it is.
 
     The ledger is the stream's memory, so there is no watermark, and mail that a batch load has
     stored is known as well.
     """
     loader = replace(loader, order=by_arrival)
-    return start_stream(
+    return runner.start_stream(
         "inbox",
         mails,
         loader.store,
         lambda files, marks: loader.add_new(spread(files, "file_path"), marks),
         every=every,
     )
+
+
+def catch_up(folder: str, loader: MailLoader, files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Do what :func:`keep_loaded` does for the files that are new in a folder tree.
+
+    Spark's file stream would miss empty and hidden files, and cut its batches at random among
+    equal times. So the files come from the batch load's listing, ordered by time and then path.
+    Each batch commits the files that it has seen, so a stop loses only the batch in progress.
+    """
+    store, file = loader.store, ["file_path", "file_mtime"]
+    loader = replace(loader, order=by_arrival)
+    with scratch_scope(store.spark):
+        inbox = read_inbox(store.spark, folder)
+        listing = inbox.select(*file, F.lit(1).alias("files"))
+        unseen = listing.join(store.read(SEEN_FILES), file, "anti")
+        batch = F.floor((F.col("running_files") - 1) / files_per_batch).alias("batch")
+        queue = with_running_totals(unseen, ["files"], [by_arrival()]).select(*file, batch)
+        queue = materialize(queue, "batch")
+        for number in range(queue.agg(F.zeroifnull(F.max("batch") + 1)).first()[0]):
+            due = queue.where(F.col("batch") == number)
+            with scratch_scope(store.spark):
+                files = materialize(inbox.join(due, "file_path", "semi"))
+                loader.add_new(files, also=[append(SEEN_FILES, due)])
+                compact(store, runner.MAX_FOLDERS)
+
+
+def watch(
+    folder: str, loader: MailLoader, every: str, files_per_batch: int = FILES_PER_BATCH
+) -> StreamingQuery:
+    """Run :func:`catch_up` at every interval, such as "1 minute", until the query is stopped."""
+    ticks = loader.store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    looks = ticks.writeStream.foreachBatch(lambda *_: catch_up(folder, loader, files_per_batch))
+    return looks.trigger(processingTime=every).start()

@@ -10,7 +10,7 @@ from stallbook.plans.maintenance import compact
 from stallbook.sources.scratch import materialize, scratch_scope
 from stallbook.sources.store import Store
 
-# Each batch adds folders; a table's newer ones are merged once it has more than this.
+# Each batch adds folders; those of a month are merged once it has more than this.
 MAX_FOLDERS = 30
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"

@@ -1,7 +1,4 @@
-"""Result tables that follow the trade feed. A batch rewrites only the rows that it touches.
-
-A total beyond 64 bits becomes null, so that one absurd amount can't block a stream for ever.
-"""
+"""Tables that follow the trade feed. A batch reads and rewrites only the months it touches."""
 
 from dataclasses import dataclass
 from typing import Protocol
@@ -11,36 +8,39 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_of, month_text
 from stallbook.functions.labels import shown_category
-from stallbook.functions.numbers import sum_or_unknown
-from stallbook.operators.customers import with_lifetime
+from stallbook.functions.numbers import wide_sum
 from stallbook.operators.frames import union_all
 from stallbook.operators.labelling import Labeller, without_tag
-from stallbook.schemas import SALE, Table
-from stallbook.sources.store import Change, Snapshot, Store, append, delete, replace, upsert
-
-CUSTOMER_TOTALS = Table(
-    "live_customer_totals",
-    "name string, total_spent bigint, total_purchases bigint, streamed_purchases bigint, "
-    "last_sale timestamp_ntz",
-    key=("name",),
-)
+from stallbook.plans.event_load import book_events
+from stallbook.schemas import EVENT_LEDGER, MONTH_PARTITION, SALE, TOTAL, Table
+from stallbook.sources.scratch import materialize
+from stallbook.sources.store import Change, Snapshot, append, delete, replace, upsert
+
 CATEGORY_MARGIN = Table(
     "live_category_margin",
-    "month string, category string, sales bigint, purchases bigint, sales_credits bigint, "
-    "purchase_credits bigint, margin bigint",
+    f"month string, category string, sales bigint, purchases bigint, sales_credits {TOTAL}, "
+    f"purchase_credits {TOTAL}, margin {TOTAL}",
     key=("month", "category"),
 )
-_ITEM_SALES = "vendor string, item string, sold bigint, credits bigint, last_sold timestamp_ntz"
+_ITEM_SALES = f"vendor string, item string, sold bigint, credits {TOTAL}, last_sold timestamp_ntz"
 RESTOCK_SIGNALS = Table(
-    "live_restock_signals", f"window_start date, {_ITEM_SALES}", ("window_start", "vendor", "item")
+    "live_restock_signals",
+    f"window_start date, {_ITEM_SALES}",
+    key=("window_start", "vendor", "item"),
+    dated_by="window_start",
+)
+DAILY_ITEM_SALES = Table(
+    "live_item_sales", f"day date, {_ITEM_SALES}", key=("day", "vendor", "item"), dated_by="day"
 )
-DAILY_ITEM_SALES = Table("live_item_sales", f"day date, {_ITEM_SALES}", ("day", "vendor", "item"))
 VISITS = Table(
     "live_visits",
     "customer string, vendor string, visit_start timestamp_ntz, visit_end timestamp_ntz, "
-    "sales bigint, credits bigint",
+    f"sales bigint, credits {TOTAL}",
     key=("customer", "vendor", "visit_start"),
+    dated_by="visit_start",
 )
+# One row: how many midnights the longest visit spans, and so how far back a batch has to look.
+LONGEST_VISIT = Table("live_longest_visit", "days int")
 
 
 class LiveView(Protocol):
@@ -52,31 +52,18 @@ class LiveView(Protocol):
         """What a batch of newly accepted trades changes."""
 
 
-class CustomerTotals:
-    """Each customer's lifetime spend, purchase count and latest sale."""
+@dataclass(frozen=True)
+class StoredTrades:
+    """The store's own facts and customer totals, which batch and mail loads write as well.
 
-    result = CUSTOMER_TOTALS
+    The event ledger is shared with the batch load, so a mail counts once whichever comes first.
+    """
 
-    @staticmethod
-    def seed(store: Store, customers: DataFrame, sales: DataFrame) -> None:
-        """Start from the totals of the stored sales, unless the table has already been started."""
-        before = store.snapshot()
-        if CUSTOMER_TOTALS.name not in before.tables:
-            totals = with_lifetime(customers, sales).withColumnsRenamed(
-                {"credits": "total_spent", "orders": "total_purchases"}
-            )
-            totals = totals.withColumn("streamed_purchases", F.lit(0))
-            before.commit(replace(CUSTOMER_TOTALS, totals))
+    labeller: Labeller = Labeller()
+    result = EVENT_LEDGER
 
     def changes(self, before: Snapshot, trades: DataFrame) -> list[Change]:
-        bought = _sales(trades).groupBy(F.col("customer").alias("name"))
-        bought = bought.agg(
-            sum_or_unknown("amount").alias("total_spent"),
-            F.count("*").alias("total_purchases"),
-            F.count("*").alias("streamed_purchases"),
-            F.max("sale_date").alias("last_sale"),
-        )
-        return [upsert(CUSTOMER_TOTALS, _added_to_stored(before, CUSTOMER_TOTALS, bought))]
+        return book_events(before, trades, self.labeller)
 
 
 @dataclass(frozen=True)
@@ -95,13 +82,14 @@ class CategoryMargin:
             .agg(
                 F.count_if(is_sale).alias("sales"),
                 F.count_if(~is_sale).alias("purchases"),
-                sum_or_unknown(earned).alias("sales_credits"),
-                sum_or_unknown(paid).alias("purchase_credits"),
-                sum_or_unknown(earned - paid).alias("margin"),
+                wide_sum(earned).alias("sales_credits"),
+                wide_sum(paid).alias("purchase_credits"),
+                wide_sum(earned - paid).alias("margin"),
             )
             .withColumn("month", month_text("month"))
         )
-        return [upsert(CATEGORY_MARGIN, _added_to_stored(before, CATEGORY_MARGIN, months))]
+        stored, key = before.read(CATEGORY_MARGIN), CATEGORY_MARGIN.key
+        return [upsert(CATEGORY_MARGIN, _added_to(stored, key, materialize(months)))]
 
 
 @dataclass(frozen=True)
@@ -120,13 +108,12 @@ class RestockSignals:
         sales = _sales(trades) if self.tag is None else without_tag(_sales(trades), self.tag)
         sold = sales.groupBy(F.to_date("sale_date").alias("day"), "vendor", "item").agg(
             F.count("*").alias("sold"),
-            sum_or_unknown("amount").alias("credits"),
+            wide_sum("amount").alias("credits"),
             F.max("sale_date").alias("last_sold"),
         )
-        reach = self.days - 1
-        nearby = _stored_near(
-            before.read(DAILY_ITEM_SALES), sold, ["vendor", "item"], "day", "day", F.lit(reach)
-        )
+        sold, reach = materialize(sold), self.days - 1
+        stored = _months_around(before, DAILY_ITEM_SALES, sold, reach, reach)
+        nearby = _stored_near(stored, sold, ["vendor", "item"], "day", "day", F.lit(reach))
         starts = F.explode(F.sequence(F.date_sub("day", reach), "day"))
         signals = (
             union_all([sold.withColumn("touched", F.lit(True)), nearby])
@@ -135,7 +122,7 @@ class RestockSignals:
             .agg(*_merged(sold, DAILY_ITEM_SALES.key), F.bool_or("touched").alias("touched"))
             .where(F.col("touched") & (F.col("sold") >= self.min_sales))
         )
-        daily = _added_to_stored(before, DAILY_ITEM_SALES, sold)
+        daily = _added_to(stored, DAILY_ITEM_SALES.key, sold)
         return [upsert(RESTOCK_SIGNALS, signals), upsert(DAILY_ITEM_SALES, daily)]
 
 
@@ -162,15 +149,18 @@ class ShoppingVisits:
                 F.min("sale_date").alias("visit_start"),
                 F.max("sale_date").alias("visit_end"),
                 F.count("*").alias("sales"),
-                sum_or_unknown("amount").alias("credits"),
+                wide_sum("amount").alias("credits"),
             )
             .select(*visitor, "visit_start", "visit_end", "sales", "credits")
         )
-        nearby = _stored_near(before.read(VISITS), slots, visitor, "visit_start", "visit_end", gap)
+        slots, gap_days = materialize(slots), self.gap_minutes // (24 * 60) + 1
+        longest = max((row.days for row in before.read(LONGEST_VISIT).collect()), default=0)
+        stored = _months_around(before, VISITS, slots, longest + gap_days, gap_days)
+        nearby = _stored_near(stored, slots, visitor, "visit_start", "visit_end", gap)
 
         in_order = Window.partitionBy(*visitor).orderBy("visit_start", "visit_end")
         reached = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        visits = (
+        visits = materialize(
             union_all([slots, nearby])
             .withColumn("after_gap", F.col("visit_start") - reached >= gap)
             .withColumn("visit", F.count_if("after_gap").over(in_order))
@@ -178,11 +168,13 @@ class ShoppingVisits:
             .agg(
                 F.min("visit_start").alias("visit_start"),
                 F.max("visit_end").alias("visit_end"),
-                sum_or_unknown("sales").alias("sales"),
-                sum_or_unknown("credits").alias("credits"),
+                F.sum("sales").alias("sales"),
+                wide_sum("credits").alias("credits"),
             )
         )
-        return [delete(VISITS, nearby), append(VISITS, visits)]
+        days = F.max(F.datediff(F.to_date("visit_end"), F.to_date("visit_start")))
+        record = visits.agg(F.greatest(days, F.lit(longest)).alias("days"))
+        return [delete(VISITS, nearby), append(VISITS, visits), replace(LONGEST_VISIT, record)]
 
 
 def _sales(trades: DataFrame) -> DataFrame:
@@ -192,16 +184,29 @@ def _sales(trades: DataFrame) -> DataFrame:
 def _merged(totals: DataFrame, key: tuple[str, ...]) -> list[Column]:
     """Aggregates that combine rows of totals: numbers add up, and the latest time wins."""
     return [
-        (sum_or_unknown(name) if kind == "bigint" else F.max(name)).alias(name)
+        (F.sum(name) if kind in ("bigint", TOTAL) else F.max(name)).alias(name)
         for name, kind in totals.dtypes
         if name not in key
     ]
 
 
-def _added_to_stored(before: Snapshot, table: Table, added: DataFrame) -> DataFrame:
+def _added_to(stored: DataFrame, key: tuple[str, ...], added: DataFrame) -> DataFrame:
     """A batch's totals combined with the stored rows of the same keys."""
-    stored = before.read(table).join(added, list(table.key), "semi")
-    return union_all([added, stored]).groupBy(*table.key).agg(*_merged(added, table.key))
+    earlier = stored.join(added, list(key), "semi")
+    return union_all([added, earlier]).groupBy(*key).agg(*_merged(added, key))
+
+
+def _months_around(
+    before: Snapshot, table: Table, added: DataFrame, days_before: int, days_after: int
+) -> DataFrame:
+    """The stored rows of only those months that lie within so many days of an added row."""
+    stored, day = before.read(table), F.to_date(table.dated_by)
+    if not before.partitions(table):
+        return stored
+    reach = month_of(F.date_sub(day, days_before)), month_of(F.date_add(day, days_after))
+    months = added.select(F.explode(F.sequence(*reach, F.expr("INTERVAL 1 MONTH")))).distinct()
+    names = [name for (name,) in months.select(F.col("col").cast("string")).collect()]
+    return stored.where(F.col(MONTH_PARTITION).cast("string").isin(names))
 
 
 def _stored_near(

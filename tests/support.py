@@ -29,6 +29,7 @@ _ARROW_TYPES = {
     "binary": pa.binary(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    schemas.TOTAL: pa.decimal128(38, 0),
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
 }

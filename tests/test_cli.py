@@ -41,7 +41,8 @@ def test_from_raw_files_to_advice_and_a_report(run, tmp_path):
     assert "|Club|2   |3000" in shown and "|Blunt" in shown
 
     run(f"report {store} --out {tmp_path}/report --ytd --all")
-    assert "| total revenue | 4,000 |" in (tmp_path / "report" / "all-history.md").read_text()
+    (page,) = tmp_path.glob("report/edition-*/all-history.md")
+    assert "| total revenue | 4,000 |" in page.read_text()
     assert "|Ann |4000" in run(f"sql {store} 'SELECT name, total_spent FROM shop_customers'")
     assert "|1333.33" in run(f"show customer-kpis {store}")
 
@@ -55,11 +56,15 @@ def test_upkeep_of_an_adopted_store(run, odd_tables, store):
     run(f"stream-events {odd_tables}/trade_events.parquet {target}")
     run(f"load-events {odd_tables}/trade_events.parquet {target}")
     run(f"recount {target}")
-    run(f"compact {target} --full")
+    run(f"compact {target}")
     state = store.snapshot()
-    assert len(state.folders(SALES)) == 1
+    months = [partition.month for partition in state.partitions(SALES)]
+    assert len(months) == len(set(months))
     in_visits = sum(visit.sales for visit in state.read(VISITS).collect())
     assert in_visits == state.read(EVENT_LEDGER).dropna(subset="sale_id").count()
+    assert "first 50 rows; --out writes them all" in run(f"sql {target} 'TABLE shop_sales'")
+    assert "violations left: 0" in run(f"repair {target}")
+    assert "shop_sales: " in run(f"purge {target} --inactive-since 2999-01-01")
 
 
 def test_a_stream_finds_nothing_new_in_a_rebuilt_store(run, odd_tables, store):

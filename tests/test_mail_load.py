@@ -1,5 +1,7 @@
 """Loading made-up inboxes into a store, run after run."""
 
+import re
+
 import pytest
 
 from stallbook.operators.labelling import Labeller
@@ -7,7 +9,7 @@ from stallbook.operators.quality import constraint_violations
 from stallbook.operators.rules import Rule, RuleList
 from stallbook.plans.booking import linked_trades
 from stallbook.plans.mail_load import MailLoader
-from stallbook.plans.maintenance import recompute_totals
+from stallbook.plans.maintenance import backfill_labels, recompute_totals
 from stallbook.queries.settings import house_labeller, new_store
 from stallbook.schemas import (
     CORE_TABLES,
@@ -19,10 +21,11 @@ from stallbook.schemas import (
     RAW_FILES,
     SALES,
 )
+from stallbook.sources.raw_files import read_inbox
 from stallbook.sources.store import Store
 from stallbook.sources.tables import TableFolder
 from tests.samples import purchase_mail, sale_mail
-from tests.support import bag, frame, listed, stop_before_commit
+from tests.support import bag, final_plan, frame, listed, stop_before_commit
 
 
 @pytest.fixture
@@ -122,9 +125,41 @@ def test_a_stopped_load_shows_nothing_and_its_restart_doubles_nothing(store, inb
     assert totals(store) == bag([("Ann", 1500, 1)])
 
 
-def test_absurd_amounts_dont_block_a_load(store, inbox):
+def test_totals_stay_exact_beyond_64_bits(store, inbox):
     MailLoader(store).load(inbox(**{name: sale_mail(name, amount=2**63 - 1) for name in "ab"}))
-    assert totals(store) == bag([("Ann", None, 2)])
+    MailLoader(store).load(inbox(c=sale_mail("c", amount=7)))
+    assert totals(store) == bag([("Ann", 2**64 + 5, 3)])
+    assert bag(recompute_totals(store).read(CUSTOMERS).drop("id")) == bag([("Ann", 2**64 + 5, 3)])
+
+
+def test_a_rerun_on_an_unchanged_inbox_writes_nothing_but_its_log(store, inbox):
+    mails = inbox(a=sale_mail(1), b=sale_mail(2, item="Club"), c=purchase_mail(3, "Sand"), d=b"4")
+    first, second = (MailLoader(store).load(mails) for _ in range(2))
+    outcomes = listed(second.outcomes.orderBy("file_path"), "mail_id", "outcome")
+    assert outcomes == [("1", "skipped"), ("2", "reparsed"), ("3", "reparsed"), ("4", "failed")]
+    for table in (*CORE_TABLES, MAIL_REJECTS):
+        assert second.snapshot.partitions(table) == first.snapshot.partitions(table)
+
+
+def test_a_skipped_file_is_not_even_opened(spark, store, tmp_path):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    (folder / "known.mail").write_bytes(sale_mail(1))
+    MailLoader(store).load(str(folder))
+    (folder / "new.mail").write_bytes(sale_mail(2))
+    listed_inbox = read_inbox(spark, str(folder))
+    (folder / "known.mail").unlink()
+    assert counts(MailLoader(store).load(listed_inbox)) == (2, 1, 1, 0)
+
+
+def test_reads_are_plain_scans_after_a_reparse_and_a_backfill(spark, odd_tables, configure):
+    tables = TableFolder(spark, odd_tables)
+    store, labeller = new_store(tables, *CORE_TABLES), house_labeller(tables)
+    MailLoader(store, labeller).load(tables.inbox)
+    assert not backfill_labels(store, labeller.rules).isEmpty()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for table in CORE_TABLES:
+        assert not re.search("Join|Exchange", final_plan(store.read(table)))
 
 
 def test_running_totals_equal_a_recount_after_a_messy_load(spark, odd_tables):

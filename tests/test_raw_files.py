@@ -50,7 +50,7 @@ def test_sheets_come_from_files_and_folders(spark, tmp_path):
     (tmp_path / "old" / "notes.txt").write_text("no sheet")
     (tmp_path / "b.txt").write_text("named")
     sheets = read_sheets(spark, f"{tmp_path}/old", f"{tmp_path}/b.txt")
-    assert bag(sheets, "content") == bag([("é\r\n",), ("named",)])
+    assert bag(sheets, "content") == bag([("\né",), ("\nnamed",)])
 
 
 def test_a_sheet_that_is_named_twice_is_read_once(spark, tmp_path):

@@ -9,9 +9,10 @@ import pytest
 from stallbook.operators.sheets import parse_sheets, sheet_rejects, sheet_sales
 from stallbook.plans.mail_load import MailLoader
 from stallbook.plans.rebuild import rebuild
-from stallbook.plans.sheet_import import import_sheets
+from stallbook.plans.sheet_import import catch_up_from_sheets, import_sheets
 from stallbook.queries import mail_sql, sheets
 from stallbook.schemas import CORE_TABLES, CUSTOMERS, SALES, SHEET_FILES, SHEET_REJECTS
+from stallbook.sources.raw_files import read_sheets
 from stallbook.sources.store import Store
 from stallbook.sources.tables import TableFolder
 from tests import brute_force
@@ -137,3 +138,34 @@ def test_a_rebuild_refuses_a_store_in_use(spark, odd_tables, store):
     store.snapshot().commit()
     with pytest.raises(ValueError):
         rebuild(tables.sheets, tables.inbox, MailLoader(store))
+
+
+@pytest.mark.parametrize("piece_size", [1, 50])
+def test_a_file_read_in_pieces_gives_the_rows_of_the_packed_sheet(spark, tmp_path, piece_size):
+    draw = Random(piece_size)
+    bits = ['"', '""', ",", "\n", "\r\n", "\r", "é", "\ufeff", "\n1/2/23,Kits,Ann,Kit,5,,\n"]
+    starts = [HEADER, f"\ufeff{HEADER}", f"\n\n{HEADER}", f"\ufeff\ufeff{HEADER}", ""]
+    texts = ["", *(f"{start}\n" + "".join(draw.choices(bits, k=60)) for start in starts * 4)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    pieces = read_sheets(spark, str(tmp_path), piece_size=piece_size)
+    packed = [(f"file:{tmp_path}/{number}.csv", text) for number, text in enumerate(texts)]
+    assert pieces.count() > 2 * len(texts)
+    assert bag(parse_sheets(pieces)) == bag(parse_sheets(frame(spark, SHEET_FILES, packed)))
+
+
+def test_a_catch_up_adds_only_what_the_fullest_sheet_has_beyond_the_store(spark, store):
+    def sheets_of(**files):
+        rows = [(name, "\n".join([HEADER, *records])) for name, records in files.items()]
+        return frame(spark, SHEET_FILES, rows)
+
+    kit, cake = "1/2/23,Kits,Ann,Kit,5,,", "1/3/23,Food,Bo,Cake,70,Chef,"
+    import_sheets(sheets_of(old=[kit]), store, "old")
+    overlapping = sheets_of(b=[kit, kit + "Tools", kit, cake, "Total"], a=[kit, kit, cake])
+    first = catch_up_from_sheets(overlapping, store)
+    figures = ["item", "file_path", "in_sheets", "stored_before", "added", "stored_after"]
+    assert bag(first.sales, *figures) == bag([("Kit", "b", 3, 1, 2, 3), ("Cake", "a", 1, 0, 1, 1)])
+    assert first.counts() == {"added": 3, "present": 4, "rejected": 1}
+    assert catch_up_from_sheets(overlapping, store).counts()["added"] == 0
+    assert bag(store.read(CUSTOMERS).drop("id")) == bag([("Ann", 15, 3), ("Bo", 70, 1)])
+    assert store.read(SHEET_REJECTS).count() == 1

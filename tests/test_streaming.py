@@ -8,8 +8,9 @@ import pytest
 
 from stallbook.operators.events import invalid_events
 from stallbook.plans.booking import linked_trades
+from stallbook.plans.event_load import customers_with_feed_sales, load_events
 from stallbook.plans.mail_load import MailLoader
-from stallbook.plans.maintenance import recompute_totals
+from stallbook.plans.maintenance import adopt, recompute_totals
 from stallbook.queries import mail_sql, streams_sql
 from stallbook.queries.settings import SELLER_TAG, house_labeller
 from stallbook.schemas import (
@@ -18,6 +19,7 @@ from stallbook.schemas import (
     LEDGER,
     MAIL_REJECTS,
     RAW_FILES,
+    SALES,
     TRADE_EVENTS,
 )
 from stallbook.sources.arrivals import arriving_events, arriving_mail
@@ -25,9 +27,9 @@ from stallbook.sources.store import Snapshot
 from stallbook.sources.tables import TableFolder
 from stallbook.streaming import runner, views
 from stallbook.streaming.feed import keep_current
-from stallbook.streaming.inbox import keep_loaded
+from stallbook.streaming.inbox import catch_up, keep_loaded, watch
 from tests.samples import sale, sale_mail
-from tests.support import arrow_table, bag, listed, run_sql, stop_before_commit, table_rows
+from tests.support import arrow_table, bag, frame, listed, run_sql, stop_before_commit, table_rows
 
 
 def land(folder, columns, rows):
@@ -59,16 +61,16 @@ def test_live_views_survive_batch_cuts_stops_and_compaction(
     events = table_rows(odd_tables, "trade_events")
     events.sort(key=lambda event: (event.received_at, event.event_id))
     expected = {
-        views.CustomerTotals(): streams_sql.STREAM_CUSTOMER_TOTALS,
         views.CategoryMargin(house_labeller(tables)): streams_sql.STREAM_CATEGORY_MARGIN,
         views.RestockSignals(SELLER_TAG): streams_sql.STREAM_RESTOCK_WINDOWS,
         views.ShoppingVisits(): streams_sql.STREAM_SHOPPING_VISITS,
     }
 
     def run():
-        views.CustomerTotals.seed(store, tables.customers, tables.sales)
-        keep_current(arriving_events(spark, str(feed), 1), store, list(expected)).awaitTermination()
+        fed = [views.StoredTrades(), *expected]
+        keep_current(arriving_events(spark, str(feed), 1), store, fed).awaitTermination()
 
+    adopt(store, {table: tables.path(table.name) for table in (SALES, CUSTOMERS)})
     land(feed, TRADE_EVENTS, events[:150])
     land(feed, TRADE_EVENTS, events[150:151])
     run()
@@ -83,6 +85,8 @@ def test_live_views_survive_batch_cuts_stops_and_compaction(
     for view, statement in expected.items():
         columns, rows = run_sql(odd_tables, statement)
         assert bag(store.read(view.result), *columns) == bag(rows)
+    totals = customers_with_feed_sales(store.snapshot()).drop("id")
+    assert bag(totals) == bag(run_sql(odd_tables, streams_sql.STREAM_CUSTOMER_TOTALS)[1])
     assert bag(store.read(EVENT_REJECTS)) == bag(invalid_events(tables.events))
 
 
@@ -104,12 +108,12 @@ def test_a_late_sale_joins_two_visits(spark, store, tmp_path):
     assert visits_after("2025-02-01 00:14") == [("23:45", "00:15", 3)]
     assert visits_after("2025-02-01 00:44") == [("23:45", "00:44", 4)]
 
-    regrouped = [views.ShoppingVisits(), views.CustomerTotals()]
+    regrouped = [views.ShoppingVisits(), views.CategoryMargin()]
     with pytest.raises(ValueError, match="count twice"):
         keep_current(arriving_events(spark, str(tmp_path / "feed")), store, regrouped)
 
 
-def test_absurd_amounts_dont_block_the_feed(spark, store, tmp_path):
+def test_live_totals_stay_exact_beyond_64_bits(spark, store, tmp_path):
     noon = sale(0, "2025-01-01 12:00")[1]
     events = [
         (number, str(number), noon, "sale", noon, "Shop", "Cake", "Ann", amount)
@@ -118,15 +122,48 @@ def test_absurd_amounts_dont_block_the_feed(spark, store, tmp_path):
     land(tmp_path / "feed", TRADE_EVENTS, events[:2])
     land(tmp_path / "feed", TRADE_EVENTS, events[2:])
     figures = {
-        views.CustomerTotals(): ("total_purchases", "total_spent"),
         views.CategoryMargin(): ("sales", "margin"),
         views.RestockSignals(): ("sold", "credits"),
         views.ShoppingVisits(): ("sales", "credits"),
     }
     feed = arriving_events(spark, str(tmp_path / "feed"), files_per_batch=1)
-    keep_current(feed, store, list(figures)).awaitTermination()
+    keep_current(feed, store, [views.StoredTrades(), *figures]).awaitTermination()
     for view, columns in figures.items():
-        assert set(listed(store.read(view.result), *columns)) == {(3, None)}
+        assert set(listed(store.read(view.result), *columns)) == {(3, 2**64 + 3)}
+    assert listed(store.read(CUSTOMERS).drop("id")) == [("Ann", 2**64 + 3, 3)]
+
+
+@pytest.mark.parametrize("batch_first", [True, False])
+def test_batch_stream_and_mail_loads_share_one_set_of_totals(spark, store, tmp_path, batch_first):
+    noon, feed = sale(0, "2025-01-01 12:00")[1], tmp_path / "feed"
+    events = [(n, str(n % 2), noon, "sale", noon, "Shop", "Cake", "Ann", 10**n) for n in range(3)]
+    land(feed, TRADE_EVENTS, events)
+    if batch_first:
+        load_events(frame(spark, TRADE_EVENTS, events[:1]), store)
+    arriving = arriving_events(spark, str(feed))
+    keep_current(arriving, store, [views.StoredTrades()]).awaitTermination()
+    if not batch_first:
+        load_events(frame(spark, TRADE_EVENTS, events), store)
+    MailLoader(store).load(frame(spark, RAW_FILES, [("a.mail", 1, sale_mail(1, amount=5000))]))
+    assert listed(store.read(CUSTOMERS).drop("id")) == [("Ann", 5011, 3)]
+    assert store.read(SALES).count() == 3
+
+
+def test_a_batch_reads_only_the_months_that_it_touches(spark, store, tmp_path):
+    def feed(*times):
+        events = [(0, "", None, "sale", sale(0, t)[1], "Shop", "Cake", "Ann", 1) for t in times]
+        before, trades = store.snapshot(), frame(spark, TRADE_EVENTS, events)
+        live = (views.ShoppingVisits(), views.RestockSignals())
+        before.commit(*(change for view in live for change in view.changes(before, trades)))
+
+    feed("2024-03-15 12:00", "2025-01-15 12:00")
+    # The old month's files are corrupted for the test, so that reading them would fail.
+    old_files = list(tmp_path.glob("*/*/*/sale_month=2024-03-01/*.parquet"))
+    for file in old_files:
+        file.write_bytes(b"not a table")
+    feed("2025-01-15 12:10")
+    assert old_files
+    assert listed(store.read(views.VISITS).where("sale_month = '2025-01-01'"), "sales") == [(2,)]
 
 
 def test_streamed_mail_is_loaded_once_from_its_first_copy_to_arrive(
@@ -163,10 +200,27 @@ def test_a_folder_stream_takes_very_old_files_and_knows_of_batch_loads(spark, st
     loader.load(str(inbox.parent))
     (inbox / "a.mail").write_bytes(sale_mail(9, amount=900))
     (inbox / "b.mail").write_bytes(sale_mail(2, amount=20))
-    keep_loaded(arriving_mail(spark, str(inbox.parent)), loader).awaitTermination()
+    catch_up(str(inbox.parent), loader)
 
     shutil.copy(inbox / "b.mail", inbox / "copy.mail")
     (inbox / "old.mail").write_bytes(sale_mail(3, amount=300))
     os.utime(inbox / "old.mail", (0, 1000))
-    keep_loaded(arriving_mail(spark, str(inbox.parent)), loader).awaitTermination()
+    watching = watch(str(inbox.parent), loader, every="1 hour")
+    while not watching.lastProgress and not watching.awaitTermination(1):
+        pass
+    watching.stop()
     assert listed(store.read(CUSTOMERS).drop("id")) == [("Ann", 321, 3)]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, 100])
+def test_a_folder_gives_the_same_store_for_every_batch_size(store, tmp_path, files_per_batch):
+    files = {"_old/9.mail": sale_mail(1, amount=1), ".8.mail": sale_mail(2), "a.mail": b""}
+    for name, content in (files | {"d.mail": sale_mail(1, amount=4)}).items():
+        file = tmp_path / "inbox" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+        os.utime(file, (0, 1000))
+    catch_up(f"{tmp_path}/inbox", MailLoader(store), files_per_batch)
+    facts = linked_trades(store.snapshot(), LEDGER, "mail_id")
+    assert bag(facts, "mail_id", "amount") == bag([("1", 1), ("2", 1500)])
+    assert listed(store.read(MAIL_REJECTS), "content", "reason") == [(b"", "too_few_lines")]

@@ -78,10 +78,10 @@ def test_ledger_updates_apply_in_order_and_rejected_ones_are_set_aside(spark, st
     assert first == (7, "m1", "a", 40, NOON, 2, None)
     assert second[0] > 7 and second[1:] == ("m3", "b", 61, NOON, None, 5)
     assert dict(listed(store.read(UPDATE_REJECTS), "update_id", "reason")) == {
-        1: "other_kind",
+        1: "link_conflict",
         2: "mail_id_taken",
         3: "mail_id_taken",
-        5: "other_kind",
+        5: "link_conflict",
         6: "link_count",
     }
 
