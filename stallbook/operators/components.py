@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.frames import lookup
-from stallbook.sources.scratch import materialize_measured
+from stallbook.sources.scratch import materialize_counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,8 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     moves = []
     for seed in count():
-        links, measured = materialize_measured(_distinct_links(links), links=F.count("*"))
-        if not measured["links"]:
+        links, remaining = materialize_counted(_distinct_links(links))
+        if not remaining:
             break
         moves.append(_moves(links, seed))
         links = _moved(_moved(links, "a", moves[-1]), "b", moves[-1])

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stallbook.sources.filesystem import Location
 
+_FEW_ROWS = 100_000
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -54,6 +56,16 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize` for the narrow rows of an iteration, with their number.
+
+    If they turn out to be few they come back as one partition, which spares every later step its
+    shuffles. The last steps of a shrinking iteration are always that small.
+    """
+    written, found = materialize_measured(rows, count=F.count("*"))
+    return written.coalesce(1) if found["count"] <= _FEW_ROWS else written, found["count"]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
