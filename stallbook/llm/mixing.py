@@ -23,6 +23,7 @@ from stallbook.llm.documents import (
     text_or_empty,
 )
 from stallbook.operators.ordering import with_running_totals
+from stallbook.sources.scratch import materialize_counted
 
 _TOLERANCE = 1e-7
 _MOST_STEPS = 100
@@ -64,7 +65,7 @@ def plan_mix(
     ).withColumn("x", F.pow(F.greatest("size", F.lit(1)), size_power))
 
     # Documents of one source and size have one rate, so the iterations run over these cells.
-    cells = settle(
+    cells, _ = materialize_counted(
         units.groupBy("source", "x").agg(F.sum("words").alias("words"), F.count("*").alias("units"))
     )
     sources = cells.groupBy("source").agg(
