@@ -76,11 +76,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         .groupBy(*KEY, "item")
         .agg(F.collect_set(F.col("position") - F.col("place")).alias("origins"))
     )
-    aligned = (
-        join_by_key(texts, candidates)
-        .join(items.select("item", "item_id", "words"), "item")
-        .mapInArrow(_align, _ALIGNMENTS)
-    )
+    # A text meets all of its items in one row, so it is split into words only once.
+    suspects = F.collect_list(F.struct("item_id", "words", "origins")).alias("suspects")
+    suspected = settle(candidates.join(items, "item").groupBy(*KEY).agg(suspects))
+    holders = join_by_key(texts, candidates.select(*KEY), "left_semi")
+    aligned = join_by_key(holders, suspected).mapInArrow(_align, _ALIGNMENTS)
     size, score = F.col("size"), F.col("score") / MATCH
     needed = F.greatest(size * rules.min_similarity, F.lit(rules.least_words))
     leak = F.struct("item_id", (score / size).alias("similarity"), "start", "end")
@@ -196,20 +196,25 @@ def _spot_seeds(
 
 def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _SLICE_BYTES):
-        items, origins = (np.asarray(batch[name]) for name in ("words", "origins"))
-        best = map(_best_passage, items, _word_hashes(batch["text"]), origins)
-        score, start, end = np.array(list(best), np.int64).T
-        found = {"size": [*map(len, items)], "score": score, "start": start, "end": end}
-        yield keyed_batch(batch, np.arange(len(batch)), item_id=batch["item_id"], **found)
-
-
-def _best_passage(item: np.ndarray, words: np.ndarray, origins: np.ndarray) -> Alignment:
+        pairs = zip(_word_hashes(batch["text"]), batch["suspects"].to_pylist(), strict=True)
+        found = [
+            (row, item["item_id"], len(item["words"]), *_best_passage(words, item))
+            for row, (words, suspects) in enumerate(pairs)
+            for item in suspects
+        ]
+        rows, *results = (pa.array(column, pa.int64()) for column in zip(*found))
+        names = ("item_id", "size", *Alignment._fields)
+        yield keyed_batch(batch, rows, **dict(zip(names, results, strict=True)))
+
+
+def _best_passage(words: np.ndarray, suspect: dict) -> Alignment:
     """Align around every place where a seed says that the item would start.
 
     Added words cost half of what equal ones earn, so no alignment strays further than twice the
     item's length from its seeds.
     """
-    origins, slack, best = np.sort(origins), 2 * len(item), Alignment(0, 0, 0)
+    item, origins = np.array(suspect["words"]), np.sort(suspect["origins"])
+    slack, best = 2 * len(item), Alignment(0, 0, 0)
     for near in np.split(origins, np.flatnonzero(np.diff(origins) > 2 * slack + len(item)) + 1):
         first = max(near[0] - slack, 0)
         score, start, end = align(item, words[first : near[-1] + len(item) + slack])
