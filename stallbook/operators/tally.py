@@ -11,7 +11,7 @@ from stallbook.functions.dates import month_of
 from stallbook.functions.labels import shown_category, shown_profession
 from stallbook.operators.filters import Period, dated
 from stallbook.operators.frames import constant_frame
-from stallbook.sources.scratch import materialize
+from stallbook.sources.scratch import materialize_measured, together_if_few
 
 PERIOD = "period_label"
 
@@ -44,10 +44,12 @@ class Tally:
         grouped_by = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in dimensions))
         grouped = self._rows(dimensions).groupingSets(sets, "band", *dimensions)
         bands = grouped.agg(*_measures(), grouped_by.alias("dimension"))
-        totals = materialize(self._per_period(bands, "dimension", *dimensions), "dimension")
+        sizes = {name: F.count_if(F.col("dimension") == name) for name in dimensions}
+        totals = self._per_period(bands, "dimension", *dimensions)
+        totals, counts = materialize_measured(totals, "dimension", **sizes)
         for name in dimensions:
-            unused = ["dimension", *(other for other in dimensions if other != name)]
-            self._precomputed[name] = totals.where(F.col("dimension") == name).drop(*unused)
+            own = totals.where(F.col("dimension") == name).select(PERIOD, name, *_MERGES)
+            self._precomputed[name] = together_if_few(own, counts[name])
         return self
 
     def spans(self, period: Period) -> DataFrame:

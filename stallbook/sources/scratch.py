@@ -7,6 +7,7 @@ from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.sources.filesystem import Location
 
@@ -49,21 +50,24 @@ def materialize(
     return (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, *partition_by: str, **measures: Column
+) -> tuple[DataFrame, dict]:
     """:func:`materialize`, plus aggregates over all rows that are taken during the write."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *named), *partition_by), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialize` for the narrow rows of an iteration, with their number.
-
-    If they turn out to be few they come back as one partition, which spares every later step its
-    shuffles. The last steps of a shrinking iteration are always that small.
-    """
+    """:func:`materialize` for the narrow rows of an iteration, with their number."""
     written, found = materialize_measured(rows, count=F.count("*"))
-    return written.coalesce(1) if found["count"] <= _FEW_ROWS else written, found["count"]
+    return together_if_few(written, found["count"]), found["count"]
+
+
+def together_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Narrow rows that were counted to be few, as one partition: later steps need no shuffle."""
+    return rows.coalesce(1) if count <= _FEW_ROWS else rows
 
 
 def _shared_root(spark: SparkSession) -> str:

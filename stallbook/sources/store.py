@@ -25,7 +25,6 @@ from stallbook.operators.frames import empty_frame, union_all
 from stallbook.schemas import ID_COLUMNS, MONTH_PARTITION, Table
 from stallbook.session import run_together
 from stallbook.sources.filesystem import Location
-from stallbook.sources.scratch import materialize_measured, scratch_scope
 
 # Spark's name for the partition of null values.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
@@ -45,7 +44,10 @@ class Partition(NamedTuple):
 
 @dataclass(frozen=True)
 class Change:
-    """A part of a commit. Removals only ever affect the rows of earlier commits."""
+    """A part of a commit. Removals only ever affect the rows of earlier commits.
+
+    ``removed`` is read more than once, so rows that are costly to compute are best written first.
+    """
 
     table: Table
     added: DataFrame | None = None
@@ -187,9 +189,8 @@ class Snapshot:
         by_table = defaultdict(list)
         for change in changes:
             by_table[change.table].append(change)
-        with scratch_scope(self._store.spark):
-            writes = [partial(self._apply, table, own) for table, own in by_table.items()]
-            entries = run_together(self._store.spark, writes)
+        writes = [partial(self._apply, table, own) for table, own in by_table.items()]
+        entries = run_together(self._store.spark, writes)
         return self._store._save(
             {
                 "version": self.version + 1,
@@ -237,14 +238,11 @@ class Snapshot:
     ) -> tuple[DataFrame, set[Partition]]:
         """The keys to remove and the partitions that hold any, looking only in the keys' months."""
         month = _month_name(table).alias(MONTH_PARTITION)
-        keys, found = materialize_measured(
-            union_all(rows.select(*table.key, month) for rows in removed),
-            months=F.to_json(F.collect_set(MONTH_PARTITION)),
-        )
-        months = json.loads(found["months"])
-        if not months:
-            return keys, set()
-        nearby = self._scan(table, [p for p in partitions if p.linked or p.month in months])
+        keys = union_all(rows.select(*table.key, month) for rows in removed)
+        if any(partition.month for partition in partitions):
+            months = {name for (name,) in keys.select(MONTH_PARTITION).distinct().collect()}
+            partitions = [p for p in partitions if p.month in months or (p.linked and months)]
+        nearby = self._scan(table, partitions)
         held = nearby.join(keys, list(table.key), "semi").select("write", month).distinct()
         hit = {(row.write, name) for row in held.collect() for name in (row[MONTH_PARTITION], "")}
         return keys, {p for p in partitions if (p.write, p.month) in hit}

@@ -115,7 +115,7 @@ class RestockSignals:
         stored = _months_around(before, DAILY_ITEM_SALES, sold, reach, reach)
         nearby = _stored_near(stored, sold, ["vendor", "item"], "day", "day", F.lit(reach))
         starts = F.explode(F.sequence(F.date_sub("day", reach), "day"))
-        signals = (
+        signals = materialize(
             union_all([sold.withColumn("touched", F.lit(True)), nearby])
             .withColumn("window_start", starts)
             .groupBy(*RESTOCK_SIGNALS.key)
