@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from stallbook.llm.documents import settle
 from stallbook.operators.frames import fan_out
 
+_MOVING_SHARE = 0.75
+
 
 def exchange_classes(
     pairs: DataFrame, units: int, classes: int, rounds: int
@@ -23,13 +25,14 @@ def exchange_classes(
     """The class of each unit, and how often each class follows each other one.
 
     ``pairs`` has the ``count`` of each ``first`` and ``second`` unit, numbered below ``units``.
-    Moves made at the same time can spoil each other, so a round that doesn't raise the likelihood
-    is undone, and the next one moves half as many units.
+    The first units, which should be the commonest, start with a class each, and all others in the
+    last one. Moves made at the same time can spoil each other, so a round that lowers the
+    likelihood is undone, and the next one moves half as many units.
     """
     contexts = _contexts(pairs)
-    assigned = np.arange(units) % classes
+    assigned = np.minimum(np.arange(units), classes - 1)
     transitions = _class_pairs(contexts, assigned, classes)
-    draws, moving_share = np.random.default_rng(0), 0.5
+    draws, moving_share = np.random.default_rng(0), _MOVING_SHARE
     for _ in range(rounds):
         movable = draws.random(units) < moving_share
         choose = partial(_best_classes, assigned=assigned, transitions=transitions, movable=movable)
@@ -39,7 +42,7 @@ def exchange_classes(
         recounted = _class_pairs(contexts, proposed, classes)
         if log_likelihood(recounted) >= log_likelihood(transitions):
             assigned, transitions = proposed, recounted
-            moving_share = min(2 * moving_share, 0.5)
+            moving_share = min(2 * moving_share, _MOVING_SHARE)
         else:
             moving_share /= 2
     return assigned, transitions
