@@ -9,7 +9,7 @@ import json
 from dataclasses import dataclass
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stallbook.llm.documents import KEY, WORD, attach, key_columns, settle, text_or_empty
@@ -102,6 +102,7 @@ def _common_words(docs: DataFrame, count: int) -> DataFrame:
 def _profiles(docs: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> DataFrame:
     """All that the verdict needs of a text, in one pass and without shuffling any text."""
     words, rest = F.col("words"), F.col("rest")
+    largest = vocabulary.orderBy(*descending("uses", then="language")).take(_GUESSED_LANGUAGES)
     texts = docs.select(*key_columns(), "lang", text_or_empty().alias("text"))
     parts = texts.join(vocabulary, F.col("lang") == F.col("language"), "left").select(
         *KEY,
@@ -116,14 +117,13 @@ def _profiles(docs: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> Da
     )
     parts = parts.withColumns(
         {
-            "own": F.coalesce("own", _guessed_language(vocabulary)),
+            "own": F.coalesce("own", _guessed_language(largest)),
             "marks": _sorted_marks(words),
             "classes": F.array(*(_occurrences(rest, members) for members in _CHARACTER_CLASSES)),
         }
     )
-    places = F.transform(words, lambda word: F.array_position("own.common", word))
     parts = parts.withColumns(
-        {"triples": _suspect_triples(words, F.col("marks")), "places": F.array_remove(places, 0)}
+        {"triples": _suspect_triples(words, F.col("marks")), "places": _common_places(largest)}
     )
     uses = F.transform(
         "own.common", lambda _, i: F.size("places") - F.size(F.array_remove("places", i + 1))
@@ -155,10 +155,21 @@ def _profiles(docs: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> Da
     return settle(profiles.withColumns({"base_failed": failed, **completed}))
 
 
-def _guessed_language(vocabulary: DataFrame) -> Column:
+def _common_places(largest: list[Row]) -> Column:
+    """Each word's place among its language's common words, for those ``words`` that may have one.
+
+    If ``largest`` holds all the languages, one set lookup rules most words out beforehand.
+    """
+    words = F.col("words")
+    if len(largest) < _GUESSED_LANGUAGES:
+        anywhere = sorted({word for language in largest for word in language.common})
+        words = F.filter(words, lambda word: word.isin(anywhere))
+    return F.transform(words, lambda word: F.array_position("own.common", word))
+
+
+def _guessed_language(largest: list[Row]) -> Column:
     """The language, with its common words, of which the most are among ``words``."""
-    largest = vocabulary.orderBy(*descending("uses", then="language")).limit(_GUESSED_LANGUAGES)
-    listed = json.dumps([row.asDict() for row in largest.collect()])
+    listed = json.dumps([row.asDict() for row in largest])
     languages = F.from_json(F.lit(listed), "array<struct<language: string, common: array<string>>>")
 
     def ranked(language: Column, place: Column) -> Column:
