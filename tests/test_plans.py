@@ -33,7 +33,7 @@ def test_lists_per_shop_are_cut_before_the_shuffle(spark, small_tables):
 
 
 def test_a_long_top_list_is_cut_in_salted_groups_first(spark):
-    best = top(spark.range(5000), 1500, [F.desc("id")])
+    best = top(spark.range(5000, numPartitions=4), 1500, [F.desc("id")])
     assert "hashpartitioning(salt" in final_plan(best)
     assert [row.id for row in best.orderBy("position").collect()] == list(range(4999, 3499, -1))
 

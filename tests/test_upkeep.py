@@ -38,7 +38,7 @@ def test_a_retried_feed_load_adds_nothing_and_keeps_stored_rows(spark, odd_table
     for table in (SALES, PURCHASES, CUSTOMERS, EVENT_REJECTS):
         assert bag(retry.read(table)) == bag(first.read(table))
     assert bag(tables.sales) < bag(retry.read(SALES), *tables.sales.columns)
-    missing = {f"missing_{name}" for name in ("sale_date", "vendor", "item", "amount", "customer")}
+    missing = {f"missing_{name}" for name in ("date", "vendor", "item", "amount", "customer")}
     reasons = {reason for (reason,) in listed(retry.read(EVENT_REJECTS), "reason")}
     assert reasons == {"unknown_kind", "negative_amount"} | missing
 
