@@ -11,7 +11,8 @@ from stallbook.sources.scratch import materialize, materialize_measured
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Results are matched to documents by the id and a checksum of the text, as ids may be repeated.
+# Results are matched to documents by the id and a 64-bit checksum of the text, as any number of
+# rows may share an id or have none.
 KEY = ("doc_id", "text_key")
 KEY_COLUMNS = "doc_id bigint, text_key bigint"
 
@@ -31,7 +32,7 @@ def text_bytes() -> Column:
 
 
 def key_columns() -> list[Column]:
-    return [F.col("doc_id").cast("bigint"), F.crc32(text_bytes()).alias("text_key")]
+    return [F.col("doc_id").cast("bigint"), _checksum().alias("text_key")]
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def attach(docs: DataFrame, results: DataFrame, also_by: Sequence[str] = ()) ->
     """Add ``results``, which has at most one row per key, to the documents; null if it has none."""
     checksum = _unused_name()
     replaced = set(results.columns) - {*KEY, *also_by}
-    keyed = docs.withColumn(checksum, F.crc32(text_bytes())).drop(*replaced)
+    keyed = docs.withColumn(checksum, _checksum()).drop(*replaced)
     results = results.withColumnRenamed("text_key", checksum)
     return join_by_key(keyed, results, "left", ["doc_id", checksum, *also_by]).drop(checksum)
 
@@ -86,5 +87,9 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def _checksum() -> Column:
+    return F.xxhash64(text_bytes())
+
+
 def _unused_name() -> str:
     return f"_{uuid4().hex[:12]}"
