@@ -14,10 +14,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from stallbook.llm.alignment import MATCH, Alignment, align
 from stallbook.llm.batches import keyed_batch, small_batches
@@ -31,11 +29,11 @@ from stallbook.llm.documents import (
     settle_measured,
     text_or_empty,
 )
+from stallbook.llm.word_hashes import word_hashes
 
 _ALIGNMENTS = f"{KEY_COLUMNS}, item_id bigint, size bigint, score bigint, start bigint, end bigint"
 _SLICE_BYTES = 4 << 20
 _FILTER_BITS = 1 << 26
-_BLANK_ASCII_MARKS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _NGRAM_FACTOR = 0x2545F4914F6CDD1D
 
 
@@ -109,7 +107,7 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
 
     @F.arrow_udf("words array<bigint>, ngrams array<bigint>")
     def hashed(texts: pa.Array) -> pa.Array:
-        words = _word_hashes(texts)
+        words = word_hashes(texts)
         lists = {"words": words, "ngrams": [_ngrams(some, seed_words) for some in words]}
         columns = {name: pa.array(rows, pa.list_(pa.int64())) for name, rows in lists.items()}
         return pa.record_batch(columns).to_struct_array()
@@ -160,14 +158,6 @@ def _passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[bits >> 6] >> (bits & 63)) & 1 == 1
 
 
-def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
-    texts = pc.replace_substring_regex(
-        pc.utf8_lower(texts), r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7F\pL\pM\pN]", r" \1 "
-    )
-    plain = (text.translate(_BLANK_ASCII_MARKS) for text in texts.cast(pa.binary()).to_pylist())
-    return [np.fromiter(map(xxh3_64_intdigest, t.split()), np.uint64).view(np.int64) for t in plain]
-
-
 def _ngrams(words: np.ndarray, length: int) -> np.ndarray:
     hashes = words
     for skip in range(1, length):
@@ -178,7 +168,7 @@ def _ngrams(words: np.ndarray, length: int) -> np.ndarray:
 def _count_words(batches: Iterable[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Counts of the wanted words; all others are counted together as word 0."""
     for batch in small_batches(batches, _SLICE_BYTES):
-        words = np.concatenate(_word_hashes(batch["text"]))
+        words = np.concatenate(word_hashes(batch["text"]))
         counted = np.unique(np.where(_passes(wanted, words), words, 0), return_counts=True)
         yield pa.record_batch(list(counted), names=["word", "count"])
 
@@ -187,7 +177,7 @@ def _spot_seeds(
     batches: Iterable[pa.RecordBatch], wanted: np.ndarray, length: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _SLICE_BYTES):
-        per_text = [_ngrams(words, length) for words in _word_hashes(batch["text"])]
+        per_text = [_ngrams(words, length) for words in word_hashes(batch["text"])]
         starts, ngrams = np.cumsum([0, *map(len, per_text)]), np.concatenate(per_text)
         hits = np.flatnonzero(_passes(wanted, ngrams))
         rows = np.searchsorted(starts, hits, side="right") - 1
@@ -196,7 +186,7 @@ def _spot_seeds(
 
 def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _SLICE_BYTES):
-        pairs = zip(_word_hashes(batch["text"]), batch["suspects"].to_pylist(), strict=True)
+        pairs = zip(word_hashes(batch["text"]), batch["suspects"].to_pylist(), strict=True)
         found = [
             (row, item["item_id"], len(item["words"]), *_best_passage(words, item))
             for row, (words, suspects) in enumerate(pairs)
