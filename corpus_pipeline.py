@@ -21,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages of the labelled rows, and drop texts that aren't clearly in one.
 
     Texts that are null or have no letter go, as all do if no row has a label. A row without a
-    label is judged like any other.
+    label is judged like any other, and goes if no language's model can compress it.
     """
     rows = docs.select("text", F.struct("*").alias("row"))
     identified = identify_languages(rows, train_languages(docs))

@@ -88,6 +88,9 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     Only the text is looked at. One that is null or has no letter is ``und``, with a score of 0 and
     null bits, as is every text if no language was learned. A tie goes to the first name.
+
+    A text that every model codes in more bits than it has, such as one in a script that was never
+    learned, is in none of the languages. It gets the nearest one with a score of 0.
     """
     names = pa.array([*models.trees, UNDETERMINED])
 
@@ -97,9 +100,10 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
         unknown = (sizes == 0) | (not models.trees)
         bits = models.code_lengths(texts) if models.trees else np.zeros((len(texts), 1))
         fewest = bits.min(axis=1)
+        probability = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
         fields = {
             "lang_pred": names.take(np.where(unknown, len(models.trees), bits.argmin(axis=1))),
-            "score": np.where(unknown, 0.0, 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)),
+            "score": np.where(unknown | (fewest > 8.0 * sizes), 0.0, probability),
             "bits_per_byte": pa.array(fewest / np.maximum(sizes, 1), mask=unknown),
         }
         return pa.record_batch(fields).to_struct_array()

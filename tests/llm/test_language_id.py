@@ -68,3 +68,14 @@ def test_held_out_documents_are_identified(spark, medium_tables):
     right = [row.lang_pred == labels[row.doc_id] for row in rows if row.held_out]
     assert len(rows) == len(labels) and all(0 <= row.score <= 1 for row in rows)
     assert sum(right) >= 0.98 * len(right) > 0
+
+
+def test_a_text_in_none_of_the_languages_scores_near_zero(spark):
+    labelled = [(n, prose(n, 300, lang), lang) for n in range(10) for lang in ("north", "south")]
+    # The encoded blob is made up for the test.
+    foreign = ["Этот текст написан на другом языке.", "这段文字不属于任何一种", "Q3JXW0Z9/K7+Y2HD" * 20]
+    familiar = [prose("new"), prose("brief", 3, "south"), f"{prose('quoting')} {foreign[0]}"]
+    models = train_languages(documents(spark, labelled))
+    rows = identify_languages(documents(spark, foreign + familiar), models).collect()
+    assert {row.lang_pred for row in rows} == {"north", "south"}
+    assert all(row.score < 0.01 if row.text in foreign else row.score > 0.99 for row in rows)
