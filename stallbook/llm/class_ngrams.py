@@ -7,6 +7,7 @@ ASCII white space, with A to Z lower-cased, and then one end token, which is the
 Exchange clustering assigns *units* to classes. A frequent word is a unit by itself. A rare word has
 too few neighbours to be placed alone, so it moves together with the rare words that end like it,
 which also gives a class to words that were never seen. Every word keeps its own exact count.
+Tasks hold a shortlist of the commonest words, and get the units and classes of the rest by joins.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,16 +26,20 @@ from stallbook.llm.documents import (
     KEY,
     KEY_COLUMNS,
     attach,
+    join_by_key,
     keyed_texts,
     settle,
     settle_measured,
     text_bytes,
 )
-from stallbook.llm.exchange import exchange_classes, summed_cells
+from stallbook.llm.exchange import TILE_COLUMNS, Grid, exchange_classes, summed_cells
+from stallbook.operators.ordering import descending, with_positions
 
 _ENDINGS = 4093
 _LONGEST_LISTED_WORD = 48
 _SLICE_BYTES = 8 << 20
+# Larger tables of words are joined by a shuffle.
+_MOST_BROADCAST_BYTES = 32 << 20
 
 # Each row of transitions gets this many more tokens per class, spread as classes are overall.
 _PRIOR_TOKENS = 64
@@ -54,22 +59,22 @@ class Shortlist:
 
     def units(self, words: pa.Array, places: np.ndarray) -> np.ndarray:
         """Each word's unit: its place, or a number beyond those for its last two bytes."""
-        data, offsets = flat_bytes(words)
         rare = np.flatnonzero(places >= self.single_units)
-        starts, ends, ending = offsets[rare], offsets[rare + 1], np.zeros(len(rare), np.int64)
-        for back in (2, 1):
-            present = ends - back >= starts
-            ending[present] = ending[present] * 256 + data[ends[present] - back]
         units = places.astype(np.int64)
-        units[rare] = self.single_units + ending % _ENDINGS
+        units[rare] = self.single_units + _endings(words, rare)
         return units
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. Its ``vocabulary`` of ``word`` and ``count`` grows, and stays a table."""
+    """A trained model. What grows with the corpus stays in tables.
+
+    ``vocabulary`` has each ``word`` and its ``count``, and ``unlisted_classes`` each frequent
+    ``word`` outside the shortlist and its ``class``. ``unit_classes`` is for the shortlist's units.
+    """
 
     vocabulary: DataFrame
+    unlisted_classes: DataFrame
     train_tokens: int
     train_words: int
     shortlist: Shortlist
@@ -80,7 +85,11 @@ class ClassModel:
     def classes_of(self, words: Iterable[str]) -> list[int]:
         """The classes of some lower-case words, known or not."""
         asked = pa.array([word.encode() for word in words], pa.binary())
-        return self.unit_classes[self.shortlist.units(asked, self.shortlist.places(asked))].tolist()
+        listed = self.unit_classes[self.shortlist.units(asked, self.shortlist.places(asked))]
+        wanted = self.vocabulary.sparkSession.createDataFrame(pa.table({"word": asked.unique()}))
+        found = self.unlisted_classes.join(wanted, "word").collect()
+        joined = {bytes(word): home for word, home in found}
+        return list(map(joined.get, asked.to_pylist(), listed.tolist()))
 
 
 def train_class_model(
@@ -88,17 +97,15 @@ def train_class_model(
     classes: int = 32,
     rounds: int = 8,
     min_count: int = 20,
-    min_share: float = 2e-5,
     shortlist: int = 1 << 18,
 ) -> ClassModel:
     """Count all words and pairs in all rows of ``docs``, and cluster in ``rounds`` of exchanges.
 
-    A word is a unit by itself if it has ``min_count`` tokens and ``min_share`` of all tokens, so
-    there are at most ``1 / min_share`` such words. Tasks hold the counts of ``shortlist`` words
-    and get the others by a join; that number doesn't affect any score.
+    Every word with ``min_count`` tokens is a unit by itself. Tasks hold the counts and classes of
+    ``shortlist`` words and get the others by joins; that number doesn't affect any score.
     """
-    if classes < 1 or not 0 < min_share <= 1:
-        raise ValueError("There must be a class, and min_share must be above 0 and at most 1.")
+    if classes < 1:
+        raise ValueError("There must be a class.")
     texts = docs.select(text_bytes().alias("text"))
     vocabulary, sizes = settle_measured(
         texts.mapInArrow(_count_words, "word binary, count bigint")
@@ -107,28 +114,35 @@ def train_class_model(
         tokens=F.zeroifnull(F.sum("count")),
         words=F.count("*"),
     )
-    unit_count = max(min_count, min_share * sizes["tokens"])
-    listed = _shortlist(vocabulary, sizes["tokens"], unit_count, shortlist)
-
-    pairs = (
-        texts.mapInArrow(partial(_count_pairs, listed=listed), "first int, second int, count long")
-        .groupBy("first", "second")
-        .agg(F.sum("count").alias("count"))
+    listed = _shortlist(vocabulary, sizes["tokens"], min_count, shortlist)
+    frequent, singles = _numbered(vocabulary.where(F.col("count") >= min_count))
+    unit = F.col("unit")
+    unlisted = frequent.where(unit >= listed.single_units)
+
+    grid = Grid.fitting(singles + _ENDINGS, sizes["tokens"])
+    keyed = keyed_texts(docs if "doc_id" in docs.columns else docs.withColumn("doc_id", F.lit(0)))
+    pairs = _with_unlisted(keyed, listed, _word_table(unlisted), "unit").mapInArrow(
+        partial(_count_pairs, listed=listed, grid=grid), TILE_COLUMNS
     )
-    assigned, follows = exchange_classes(pairs, listed.single_units + _ENDINGS, classes, rounds)
+    assignment, follows = exchange_classes(pairs, grid, classes, rounds)
+    held = assignment.where((unit < listed.single_units) | (unit >= singles))
+    assigned = held.toArrow().sort_by("unit")["class"].to_numpy()
+    ending_classes = assigned[listed.single_units :]
 
     def count_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        singles = Shortlist(listed.words[: listed.single_units], listed.counts, listed.single_units)
         for batch in batches:
-            units = singles.units(batch["word"], singles.places(batch["word"]))
-            members = np.bincount(assigned[units])
+            members = np.bincount(ending_classes[_endings(batch["word"], np.arange(len(batch)))])
             yield pa.record_batch({"cell": np.arange(len(members)), "count": members})
 
-    members = summed_cells(vocabulary.mapInArrow(count_members, "cell long, count long"), classes)
+    rare = vocabulary.where(F.col("count") < min_count)
+    alone = assignment.where(unit < singles).select("class", F.lit(1))
+    grouped = rare.mapInArrow(count_members, "cell long, count long")
+    members = summed_cells(grouped.union(alone), classes)
     tokens = follows.sum(axis=1)
     prior = _PRIOR_TOKENS * classes * (tokens + 1) / (tokens + 1).sum()
     return ClassModel(
         vocabulary,
+        unlisted_classes=_word_table(unlisted.join(assignment, "unit").select("word", "class")),
         train_tokens=sizes["tokens"],
         train_words=sizes["words"],
         shortlist=listed,
@@ -148,13 +162,12 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """
     texts, listed = keyed_texts(docs), model.shortlist
     steps = np.log10(model.transitions / model.emission_totals)
-    in_task = texts.mapInArrow(
+    in_task = _with_unlisted(texts, listed, model.unlisted_classes, "class").mapInArrow(
         partial(_score_listed, listed=listed, assigned=model.unit_classes, steps=steps),
         f"{KEY_COLUMNS}, copies bigint, tokens bigint, known bigint, counts double, steps double",
     )
-    unlisted = partial(_unlisted_words, listed=listed)
     joined = (
-        texts.mapInArrow(unlisted, f"{KEY_COLUMNS}, word binary")
+        _unlisted(texts, listed)
         .join(model.vocabulary, "word")
         .select(*KEY, F.lit(1).alias("known"), F.log10(F.col("count") + 1).alias("counts"))
     )
@@ -176,15 +189,64 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     return attach(docs, settle(scores))
 
 
-def _shortlist(vocabulary: DataFrame, tokens: int, unit_count: float, size: int) -> Shortlist:
-    """The words that are units by themselves, and up to ``size`` of the next commonest."""
+def _shortlist(vocabulary: DataFrame, tokens: int, min_count: int, size: int) -> Shortlist:
+    """Up to ``size`` of the commonest short words."""
     short, count = vocabulary.where(F.length("word") <= _LONGEST_LISTED_WORD), F.col("count")
     # The floor on the count leaves at most 16 times the wanted number of words to rank.
-    further = short.where((count < unit_count) & (count >= tokens / (16 * max(size, 1))))
-    rows = short.where(count >= unit_count).union(further.orderBy(count.desc(), "word").limit(size))
+    common = short.where(count >= tokens / (16 * max(size, 1)))
+    rows = common.orderBy(count.desc(), "word").limit(size)
     table = rows.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     counts = table["count"].to_numpy()
-    return Shortlist(table["word"].combine_chunks(), counts, int((counts >= unit_count).sum()))
+    return Shortlist(table["word"].combine_chunks(), counts, int((counts >= min_count).sum()))
+
+
+def _numbered(frequent: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``word`` with its ``unit``, and how many there are. Listed words get their places."""
+    order = [F.length("word") > _LONGEST_LISTED_WORD, *descending("count", then="word")]
+    units = with_positions(frequent, order).select("word", (F.col("position") - 1).alias("unit"))
+    units, size = settle_measured(units, words=F.count("*"))
+    return units, size["words"]
+
+
+def _word_table(rows: DataFrame) -> DataFrame:
+    """Settle a number for each ``word``, to be joined in the way that suits its size."""
+    table, size = settle_measured(rows, bytes=F.zeroifnull(F.sum(F.length("word") + 64)))
+    return table.hint("broadcast") if size["bytes"] <= _MOST_BROADCAST_BYTES else table
+
+
+def _unlisted(texts: DataFrame, listed: Shortlist) -> DataFrame:
+    """Each ``word`` of a text that isn't listed, and its ``spot`` among the text's tokens."""
+    columns = f"{KEY_COLUMNS}, word binary, spot int"
+    return texts.mapInArrow(partial(_unlisted_words, listed=listed), columns)
+
+
+def _with_unlisted(texts: DataFrame, listed: Shortlist, table: DataFrame, value: str) -> DataFrame:
+    """Add the ``spots`` of each text's unlisted words that ``table`` has, and their ``values``."""
+    found = (
+        _unlisted(texts, listed)
+        .join(table, "word")
+        .groupBy(*KEY)
+        .agg(F.collect_set(F.struct("spot", F.col(value).alias("value"))).alias("found"))
+        .selectExpr(*KEY, "found.spot AS spots", "found.value AS `values`")
+    )
+    return join_by_key(texts, found.hint("shuffle_hash"), "left")
+
+
+def _fill_unlisted(values: np.ndarray, starts: np.ndarray, batch: pa.RecordBatch) -> None:
+    """Write what :func:`_with_unlisted` found into the ``values`` of the batch's tokens."""
+    found = pc.list_value_length(batch["spots"]).fill_null(0).to_numpy()
+    spots = np.repeat(starts, found) + batch["spots"].flatten().to_numpy()
+    values[spots] = batch["values"].flatten().to_numpy()
+
+
+def _endings(words: pa.Array, chosen: np.ndarray) -> np.ndarray:
+    """A number below ``_ENDINGS`` for the last two bytes of each chosen word."""
+    data, offsets = flat_bytes(words)
+    starts, ends, ending = offsets[chosen], offsets[chosen + 1], np.zeros(len(chosen), np.int64)
+    for back in (2, 1):
+        present = ends - back >= starts
+        ending[present] = ending[present] * 256 + data[ends[present] - back]
+    return ending % _ENDINGS
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -202,14 +264,17 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(words.value_counts().flatten(), names=["word", "count"])
 
 
-def _count_pairs(batches: Iterable[pa.RecordBatch], listed: Shortlist) -> Iterator[pa.RecordBatch]:
+def _count_pairs(
+    batches: Iterable[pa.RecordBatch], listed: Shortlist, grid: Grid
+) -> Iterator[pa.RecordBatch]:
     """Every text closes with the end token, which thus also stands before the next one's first."""
     for batch in small_batches(batches, _SLICE_BYTES):
-        words, _ = _tokens(batch["text"])
+        words, starts = _tokens(batch["text"])
         units = listed.units(words, listed.places(words))
-        pairs, counts = np.unique(np.roll(units, 1) << 32 | units, return_counts=True)
-        first, second = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-        yield pa.record_batch({"first": first, "second": second, "count": counts})
+        # Among all units, the endings come after the unlisted words.
+        units[units >= listed.single_units] += grid.units - _ENDINGS - listed.single_units
+        _fill_unlisted(units, starts, batch)
+        yield grid.tiles(np.roll(units, 1), units)
 
 
 def _score_listed(
@@ -221,6 +286,7 @@ def _score_listed(
         words, starts = _tokens(batch["text"])
         places = listed.places(words)
         classes = assigned[listed.units(words, places)]
+        _fill_unlisted(classes, starts, batch)
         yield keyed_batch(
             batch,
             np.arange(len(batch)),
@@ -239,4 +305,5 @@ def _unlisted_words(
         words, starts = _tokens(batch["text"])
         unlisted = np.flatnonzero(listed.places(words) == len(listed.words))
         rows = np.searchsorted(starts, unlisted, side="right") - 1
-        yield keyed_batch(batch, rows, word=words.take(unlisted))
+        spots = (unlisted - starts[rows]).astype(np.int32)
+        yield keyed_batch(batch, rows, word=words.take(unlisted), spot=spots)

@@ -3,10 +3,15 @@
 After Kneser and Ney (1993), distributed as in Uszkoreit and Brants, "Distributed word clustering
 for large scale class-based language modeling in machine translation" (2008): in each round the
 tasks move a part of the units against frozen class counts, which are then counted anew.
+
+Units are dealt into blocks, and the assignment is a table with each ``block`` and the ``homes`` of
+its units. It is joined to tiles, each of which has the pair counts between two blocks.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -14,38 +19,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.documents import settle
-from stallbook.operators.frames import fan_out
+
+TILE_COLUMNS = "first bigint, second bigint, gaps binary, counts binary"
+_ASSIGNMENT_COLUMNS = "block bigint, homes binary"
+_CONTEXT_COLUMNS = "block bigint, gaps binary, counts binary"
 
 _MOVING_SHARE = 0.75
+_TILE_TOKENS = 1 << 20
+_UNITS_AT_ONCE = 16
+# A unit's class takes a byte or two. Larger assignments are joined by a shuffle.
+_MOST_BROADCAST_UNITS = 1 << 24
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Unit ``n`` of ``units`` has the place ``n // blocks`` in the block ``n % blocks``."""
+
+    units: int
+    blocks: int
+
+    @classmethod
+    def fitting(cls, units: int, tokens: int) -> "Grid":
+        """A grid whose tiles stay small however many ``tokens`` there are."""
+        return cls(units, isqrt(tokens // _TILE_TOKENS) + 1)
+
+    @property
+    def places(self) -> int:
+        return -(-self.units // self.blocks)
+
+    def tiles(self, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
+        """Count pairs of a ``first`` and a ``second`` unit into rows of ``TILE_COLUMNS``."""
+        (row, top), (column, left) = np.divmod(first, self.blocks), np.divmod(second, self.blocks)
+        keys = ((top * self.blocks + left) * self.places + row) * self.places + column
+        keys, counts = np.unique(keys, return_counts=True)
+        tiles, cells = np.divmod(keys, self.places**2)
+        bounds = np.flatnonzero(np.diff(tiles, prepend=-1, append=-1))
+        rows = []
+        for start, end in zip(bounds, bounds[1:]):
+            blocks = dict(zip(("first", "second"), divmod(int(tiles[start]), self.blocks)))
+            rows.append(blocks | _sparse(cells[start:end], counts[start:end]))
+        return pa.RecordBatch.from_pylist(rows)
 
 
 def exchange_classes(
-    pairs: DataFrame, units: int, classes: int, rounds: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and how often each class follows each other one.
+    pairs: DataFrame, grid: Grid, classes: int, rounds: int
+) -> tuple[DataFrame, np.ndarray]:
+    """A table of each ``unit`` and its ``class``, and how often each class follows each other one.
 
-    ``pairs`` has the ``count`` of each ``first`` and ``second`` unit, numbered below ``units``.
+    ``pairs`` has rows from :meth:`Grid.tiles`, any number for each tile.
     The first units, which should be the commonest, start with a class each, and all others in the
     last one. Moves made at the same time can spoil each other, so a round that lowers the
     likelihood is undone, and the next one moves half as many units.
     """
-    contexts = _contexts(pairs)
-    assigned = np.minimum(np.arange(units), classes - 1)
-    transitions = _class_pairs(contexts, assigned, classes)
-    draws, moving_share = np.random.default_rng(0), _MOVING_SHARE
-    for _ in range(rounds):
-        movable = draws.random(units) < moving_share
-        choose = partial(_best_classes, assigned=assigned, transitions=transitions, movable=movable)
-        moves = contexts.mapInArrow(choose, "unit bigint, target bigint").toArrow()
-        proposed = assigned.copy()
-        proposed[moves["unit"].to_numpy()] = moves["target"].to_numpy()
-        recounted = _class_pairs(contexts, proposed, classes)
+    tiles = settle(pairs.groupBy("first", "second").applyInArrow(_merge_tile, TILE_COLUMNS))
+    blocks = pairs.sparkSession.range(0, grid.blocks, 1, grid.blocks)
+    start = partial(_first_classes, grid=grid, classes=classes)
+    assigned = settle(blocks.mapInArrow(start, _ASSIGNMENT_COLUMNS))
+    contexts, transitions = _contexts(tiles, assigned, grid, classes)
+    moving_share = _MOVING_SHARE
+    for turn in range(rounds):
+        choose = partial(_best_classes, transitions=transitions, turn=turn, share=moving_share)
+        proposed = settle(contexts.mapInArrow(choose, _ASSIGNMENT_COLUMNS))
+        moved, recounted = _contexts(tiles, proposed, grid, classes)
         if log_likelihood(recounted) >= log_likelihood(transitions):
-            assigned, transitions = proposed, recounted
+            assigned, contexts, transitions = proposed, moved, recounted
             moving_share = min(2 * moving_share, _MOVING_SHARE)
         else:
             moving_share /= 2
-    return assigned, transitions
+    by_unit = assigned.mapInArrow(partial(_unit_rows, grid=grid), "unit bigint, class bigint")
+    return settle(by_unit), transitions
 
 
 def log_likelihood(transitions: np.ndarray) -> float:
@@ -59,68 +101,150 @@ def summed_cells(parts: DataFrame, size: int) -> np.ndarray:
     return np.bincount(totals["cell"].to_numpy(), totals["count"].to_numpy(), size).astype(float)
 
 
-def _contexts(pairs: DataFrame) -> DataFrame:
-    """One row per unit with its neighbours, of which there are at most two per unit."""
-    sides = pairs.selectExpr(
-        "stack(2, first, second, 0, second, first, 1) AS (unit, other, side)", "count"
-    )
-    neighbours = F.collect_list(F.struct("other", "side", "count")).alias("neighbours")
-    listed = fan_out(sides, "unit").groupBy("unit").agg(neighbours)
-    return settle(listed.select("unit", "neighbours.other", "neighbours.side", "neighbours.count"))
+def _merge_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = list(_rows(batches))
+    summed = _summed(*map(np.concatenate, zip(*map(_entries, parts))))
+    yield pa.RecordBatch.from_pylist([parts[0] | _sparse(*summed)])
 
 
-def _units(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """Each unit, with arrays of its neighbours, their sides (0 after, 1 before) and counts."""
-    for batch in batches:
-        lists = (batch[name].to_numpy(zero_copy_only=False) for name in ("other", "side", "count"))
-        yield from zip(batch["unit"].to_pylist(), *lists, strict=True)
+def _first_classes(
+    batches: Iterable[pa.RecordBatch], grid: Grid, classes: int
+) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        homes = np.minimum(np.arange(grid.places) * grid.blocks + row["id"], classes - 1)
+        yield pa.record_batch({"block": [row["id"]], "homes": [_packed(homes)]})
 
 
-def _class_pairs(contexts: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros((classes, classes))
-        for unit, others, sides, counts in _units(batches):
-            cells[assigned[unit]] += np.bincount(assigned[others], counts * (sides == 0), classes)
-        yield pa.record_batch({"cell": np.arange(cells.size), "count": cells.ravel()})
+def _unit_rows(batches: Iterable[pa.RecordBatch], grid: Grid) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        units = np.arange(row["block"], grid.units, grid.blocks)
+        yield pa.record_batch({"unit": units, "class": _unpacked(row["homes"])[: len(units)]})
 
-    parts = contexts.mapInArrow(count, "cell bigint, count double")
-    return summed_cells(parts, classes * classes).reshape(classes, classes)
+
+def _contexts(
+    tiles: DataFrame, assigned: DataFrame, grid: Grid, classes: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Each block with its units' contexts, and how often each class follows each other one.
+
+    A context counts the other units after it by class, then those before it, then its own repeats.
+    """
+    width = 2 * classes + 1
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _rows(batches):
+            cells, counts = _entries(tile)
+            first, second = np.divmod(cells, grid.places)
+            itself = (first == second) & (tile["first"] == tile["second"])
+            after = np.where(itself, 2 * classes, _unpacked(tile["second_homes"])[second])
+            before = classes + _unpacked(tile["first_homes"])[first]
+            sides = {
+                "first": _summed(first * width + after, counts),
+                "second": _summed(second * width + before, counts * ~itself),
+            }
+            rows = [{"block": tile[side], **_sparse(*summed)} for side, summed in sides.items()]
+            yield pa.RecordBatch.from_pylist(rows)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(grid.places * width, np.int64)
+        for part in _rows(batches):
+            if part["homes"] is None:
+                cells, counts = _entries(part)
+                totals[cells] += counts
+            else:
+                block = part
+        homes, contexts = _unpacked(block["homes"]), totals.reshape(-1, width)
+        by_home = np.array([contexts[homes == home].sum(axis=0) for home in range(classes)])
+        follows = by_home[:, :classes] + np.diag(by_home[:, -1])
+        cells = np.flatnonzero(totals)
+        block |= _sparse(cells, totals[cells]) | {"follows": _packed(follows)}
+        yield pa.RecordBatch.from_pylist([block])
+
+    hint = "broadcast" if grid.units <= _MOST_BROADCAST_UNITS else "shuffle_hash"
+    for side in ("first", "second"):
+        tiles = tiles.join(assigned.toDF(side, f"{side}_homes").hint(hint), side)
+    contexts = settle(
+        tiles.mapInArrow(count, _CONTEXT_COLUMNS)
+        .unionByName(assigned, allowMissingColumns=True)
+        .groupBy("block")
+        .applyInArrow(merge, f"{_CONTEXT_COLUMNS}, homes binary, follows binary")
+    )
+    follows = (_unpacked(row.follows) for row in contexts.select("follows").collect())
+    return contexts, sum(follows, np.zeros(classes * classes)).reshape(classes, classes)
 
 
 def _best_classes(
-    batches: Iterable[pa.RecordBatch],
-    assigned: np.ndarray,
-    transitions: np.ndarray,
-    movable: np.ndarray,
+    batches: Iterable[pa.RecordBatch], transitions: np.ndarray, turn: int, share: float
 ) -> Iterator[pa.RecordBatch]:
-    """Take each movable unit out of its class, and find where putting it back gains most."""
-    classes, moves = len(transitions), {}
-    for unit, others, sides, counts in _units(batches):
-        if not movable[unit]:
-            continue
-        home, itself = assigned[unit], others == unit
-        by_class = np.bincount(assigned[others] + classes * sides, counts * ~itself, 2 * classes)
-        after, before = by_class.reshape(2, classes)
-        loops = counts[itself].sum() / 2
-
-        rest = transitions.copy()
-        rest[home] -= after
-        rest[:, home] -= before
-        rest[home, home] -= loops
-        gains = _gains(rest, after, before, loops)
-        if gains.max() > gains[home]:
-            moves[unit] = gains.argmax()
-    columns = {"unit": list(moves), "target": list(moves.values())}
-    yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
-
-
-def _gains(rest: np.ndarray, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
-    """The rise in log likelihood from adding a unit with these neighbours to each class."""
-    base, own, sizes = _n_log_n(rest), rest.diagonal(), rest.sum(axis=1) + before
-    changes = _n_log_n(rest + after) - base + (_n_log_n(rest.T + before) - base.T)
-    np.fill_diagonal(changes, _n_log_n(own + after + before + loops) - _n_log_n(own))
-    return changes.sum(axis=1) - 2 * (_n_log_n(sizes + after.sum() + loops) - _n_log_n(sizes))
+    """Take a ``share`` of the units out of their classes, and put each back where it gains most."""
+    classes = len(transitions)
+    for block in _rows(batches):
+        homes, (cells, counts) = _unpacked(block["homes"]), _entries(block)
+        contexts = np.zeros((len(homes), 2 * classes + 1))
+        np.put(contexts, cells, counts)
+        draws = np.random.Generator(np.random.PCG64(block["block"]).advance(turn * len(homes)))
+        movable = np.flatnonzero((draws.random(len(homes)) < share) & contexts.any(axis=1))
+        for start in range(0, len(movable), _UNITS_AT_ONCE):
+            units = movable[start : start + _UNITS_AT_ONCE]
+            each, home = np.arange(len(units)), homes[units]
+            after, before, loops = np.hsplit(contexts[units], [classes, 2 * classes])
+
+            rest = np.repeat(transitions[None], len(units), axis=0)
+            rest[each, home] -= after
+            rest[each, :, home] -= before
+            rest[each, home, home] -= loops[:, 0]
+            gains = _gains(rest, after, before, loops)
+            better = gains.max(axis=1) > gains[each, home]
+            homes[units[better]] = gains.argmax(axis=1)[better]
+        yield pa.record_batch({"block": [block["block"]], "homes": [_packed(homes)]})
+
+
+def _gains(
+    rest: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """Per unit, the rise in log likelihood from adding it with these neighbours to each class."""
+    base, own, sizes = _n_log_n(rest), rest.diagonal(0, 1, 2), rest.sum(axis=2) + before
+    changes = _n_log_n(rest + after[:, None]) - base
+    changes += (_n_log_n(rest + before[:, :, None]) - base).swapaxes(1, 2)
+    same = np.arange(rest.shape[1])
+    changes[:, same, same] = _n_log_n(own + after + before + loops) - _n_log_n(own)
+    grown = sizes + after.sum(axis=1, keepdims=True) + loops
+    return changes.sum(axis=2) - 2 * (_n_log_n(grown) - _n_log_n(sizes))
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for row in range(len(batch)):
+            yield from batch.slice(row, 1).to_pylist()
+
+
+def _summed(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in order, and their totals. Cells that lie close need no sorting."""
+    if cells.max() < 8 * len(cells):
+        totals = np.bincount(cells, counts)
+        cells = np.flatnonzero(totals > 0)
+        return cells, totals[cells]
+    cells, places = np.unique(cells, return_inverse=True)
+    return cells, np.bincount(places, counts)
+
+
+def _sparse(cells: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
+    """The columns that hold ascending ``cells`` and their ``counts``."""
+    return {"gaps": _packed(np.diff(cells, prepend=0)), "counts": _packed(counts)}
+
+
+def _entries(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    return np.cumsum(_unpacked(row["gaps"])), _unpacked(row["counts"])
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from zero up in the narrowest type that holds them, led by its width."""
+    width = np.min_scalar_type(int(numbers.max(initial=0))).itemsize
+    return bytes([width]) + numbers.astype(f"<u{width}").tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)

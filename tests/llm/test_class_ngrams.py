@@ -63,6 +63,22 @@ def test_scores_follow_from_the_counts_whatever_the_shortlist(spark, shortlist):
     assert np.allclose(model.transitions.sum(axis=1), 1)
 
 
+def test_words_with_a_tiny_share_are_placed_by_their_contexts_and_not_by_their_ending(spark):
+    nouns, verbs = ["duckling", "d" * 60 + "ing"], ["watching", "w" * 60 + "ing"]
+    # Each of the four has just 20 of over a million tokens.
+    seldom = [f"the {noun} {verb} today" for noun, verb in zip(nouns, verbs)] * 2
+    seldom += [f"a {noun} sees here" for noun in nouns] * 18
+    seldom += [f"a cat {verb} here" for verb in verbs] * 18
+    training = documents(spark, [*(sentences(n, 3000) for n in range(100)), *seldom])
+    scores = []
+    for shortlist in (5, 10_000):
+        model = train_class_model(training, classes=8, shortlist=shortlist)
+        assert set(model.classes_of(nouns)).isdisjoint(model.classes_of(verbs))
+        assert len(model.shortlist.words) <= shortlist
+        scores.append(bag(score_documents(documents(spark, seldom), model), "doc_id", "score"))
+    assert scores[0] == scores[1]
+
+
 def test_a_model_of_nothing_gives_finite_scores(spark):
     model = train_class_model(documents(spark, []), classes=10, rounds=1)
     scored = score_documents(documents(spark, ["a b"]), model)
