@@ -5,14 +5,21 @@ shouting and symbol noise don't. Both histograms are compared with the language'
 Jensen-Shannon distance, from 0 for equal ones to 1 for disjoint ones. All of it is Spark SQL.
 """
 
-import json
 from dataclasses import dataclass
 from math import log
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.documents import KEY, WORD, attach, key_columns, settle, text_or_empty
+from stallbook.llm.documents import (
+    KEY,
+    WORD,
+    attach,
+    join_by_key,
+    key_columns,
+    settle,
+    text_or_empty,
+)
 from stallbook.operators.ordering import descending, top
 
 # The character classes besides a to z, the space, and whatever is in none of them.
@@ -29,7 +36,7 @@ _CHARACTER_CLASSES = (
 _SYMBOLS = r"#*$%&|<>"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _HISTOGRAMS = ("char", "word")
-_GUESSED_LANGUAGES = 200
+_PREFILTERED_LANGUAGES = 200
 
 
 @dataclass(frozen=True)
@@ -56,7 +63,7 @@ def judge_quality(
 
     References are learned per ``lang`` from ``trusted`` documents, by default from ``docs``
     themselves; repeated rows shape them once. A row whose language is null or not among them is
-    held against the one, of the 200 largest, whose common words it uses most. Where there is no
+    held against the one whose common words it uses most; ties go to the largest. Where there is no
     reference at all, distances are null and the counts alone decide.
     """
     vocabulary = _common_words(docs if trusted is None else trusted, rules.common_words)
@@ -100,14 +107,13 @@ def _common_words(docs: DataFrame, count: int) -> DataFrame:
 
 
 def _profiles(docs: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> DataFrame:
-    """All that the verdict needs of a text, in one pass and without shuffling any text."""
+    """All that the verdict needs of a text. Only texts of no known language are joined by key."""
     words, rest = F.col("words"), F.col("rest")
-    largest = vocabulary.orderBy(*descending("uses", then="language")).take(_GUESSED_LANGUAGES)
     texts = docs.select(*key_columns(), "lang", text_or_empty().alias("text"))
-    parts = texts.join(vocabulary, F.col("lang") == F.col("language"), "left").select(
+    parts = _with_language(texts, vocabulary).select(
         *KEY,
         "lang",
-        F.when(F.col("language").isNotNull(), F.struct("language", "common")).alias("own"),
+        F.struct("language", "common").alias("own"),
         _words().alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         F.length("text").alias("n_chars"),
@@ -117,13 +123,12 @@ def _profiles(docs: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> Da
     )
     parts = parts.withColumns(
         {
-            "own": F.coalesce("own", _guessed_language(largest)),
             "marks": _sorted_marks(words),
             "classes": F.array(*(_occurrences(rest, members) for members in _CHARACTER_CLASSES)),
         }
     )
     parts = parts.withColumns(
-        {"triples": _suspect_triples(words, F.col("marks")), "places": _common_places(largest)}
+        {"triples": _suspect_triples(words, F.col("marks")), "places": _common_places(vocabulary)}
     )
     uses = F.transform(
         "own.common", lambda _, i: F.size("places") - F.size(F.array_remove("places", i + 1))
@@ -155,28 +160,45 @@ def _profiles(docs: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> Da
     return settle(profiles.withColumns({"base_failed": failed, **completed}))
 
 
-def _common_places(largest: list[Row]) -> Column:
+def _common_places(vocabulary: DataFrame) -> Column:
     """Each word's place among its language's common words, for those ``words`` that may have one.
 
-    If ``largest`` holds all the languages, one set lookup rules most words out beforehand.
+    If the languages are few, one set lookup rules most words out beforehand, to the same result.
     """
-    words = F.col("words")
-    if len(largest) < _GUESSED_LANGUAGES:
-        anywhere = sorted({word for language in largest for word in language.common})
+    words, languages = F.col("words"), vocabulary.take(_PREFILTERED_LANGUAGES)
+    if len(languages) < _PREFILTERED_LANGUAGES:
+        anywhere = sorted({word for language in languages for word in language.common})
         words = F.filter(words, lambda word: word.isin(anywhere))
     return F.transform(words, lambda word: F.array_position("own.common", word))
 
 
-def _guessed_language(largest: list[Row]) -> Column:
-    """The language, with its common words, of which the most are among ``words``."""
-    listed = json.dumps([row.asDict() for row in largest])
-    languages = F.from_json(F.lit(listed), "array<struct<language: string, common: array<string>>>")
-
-    def ranked(language: Column, place: Column) -> Column:
-        used = F.size(F.array_intersect("words", language.common))
-        return F.struct(used.alias("used"), (-place).alias("size"), language.alias("language"))
-
-    return F.array_max(F.transform(languages, ranked))["language"]
+def _with_language(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add each text's ``language``, as labelled or else as guessed, and its ``common`` words."""
+    labelled = F.col("lang") == F.col("language")
+    largest = vocabulary.orderBy(*descending("uses", then="language")).first()
+    unknown = texts.join(vocabulary, labelled, "left_anti")
+    if largest is None or unknown.isEmpty():
+        return texts.join(vocabulary, labelled, "left")
+    guessed = (
+        join_by_key(unknown, _guessed_languages(unknown, vocabulary), "left")
+        .withColumn("language", F.coalesce("language", F.lit(largest.language)))
+        .join(vocabulary, "language")
+    )
+    return texts.join(vocabulary, labelled).unionByName(guessed)
+
+
+def _guessed_languages(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per text with any common word, the ``language`` of whose common words it has the most."""
+    common = vocabulary.select("language", "uses", F.explode("common").alias("word"))
+    rank = F.struct(-F.col("count"), -F.col("uses"), "language")
+    return settle(
+        texts.select(*KEY, F.explode(F.array_distinct(_words())).alias("word"))
+        .join(common, "word")
+        .groupBy(*KEY, "language", "uses")
+        .count()
+        .groupBy(*KEY)
+        .agg(F.min(rank)["language"].alias("language"))
+    )
 
 
 def _occurrences(text: Column, members: str) -> Column:

@@ -61,6 +61,21 @@ def test_prose_is_kept_and_what_strays_from_its_language_is_not(spark):
     assert listed(judged, "kept") == [(kept,) for _, _, kept in cases]
 
 
+def test_the_smallest_of_hundreds_of_languages_is_guessed_too(spark):
+    # The larger languages are made up for the test, with 60 words of their own each.
+    larger = [
+        (n, " ".join(f"W{n}X{i} W{n}X{i} W{n}X{i}" for i in range(60)), f"lang{n}")
+        for n in range(210)
+    ]
+    text = prose(1, 80, "south")
+    trusted = documents(spark, [*larger, (210, text, "south")])
+    rows = [(1, text, "south"), (1, text, None), (1, text, None), (None, text, "east")]
+    judged = judge_quality(documents(spark, [*rows, (2, "???", None)]), trusted=trusted)
+    verdicts = listed(judged, "text", "kept", "word_distance")
+    assert [row[1:] for row in verdicts if row[0] == text] == [(True, 0)] * 4
+    assert [row[2] > 0 for row in verdicts if row[0] != text] == [True]
+
+
 def test_without_any_language_the_counts_decide(spark):
     judged = judge_quality(documents(spark, [(1, prose(1), None), (2, "Too short.", None)]))
     verdicts = bag(judged, "doc_id", "kept", "word_distance")
