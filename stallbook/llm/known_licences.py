@@ -1,5 +1,6 @@
 """Standard licence texts and notices, under their SPDX identifiers."""
 
+from importlib.resources import files
 from itertools import product
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -119,6 +120,8 @@ This {work} is free software: you can redistribute it and/or modify it under the
 {name} as published by the Free Software Foundation, either version {version} of the License, or
 (at your option) any later version."""
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def known_texts() -> list[tuple[str, str, list[str]]]:
     """Each licence's identifier, its terms, and the full texts and headers that stand for it."""
@@ -144,6 +147,18 @@ def known_texts() -> list[tuple[str, str, list[str]]]:
     return [*known, (ALL_RIGHTS_RESERVED, "reserved", ["All rights reserved."])]
 
 
+def long_texts() -> list[tuple[str, str, list[str]]]:
+    """Each long licence's identifier, its terms, and its text with and without any appendix."""
+    known = []
+    for licence, terms, _ in known_names():
+        file = files(__package__) / "licence_texts" / f"{licence}.txt"
+        if file.is_file():
+            text = file.read_text(encoding="utf-8")
+            body, end, _ = text.partition(_END_OF_TERMS)
+            known.append((licence, terms, [text, body + end] if end else [text]))
+    return known
+
+
 def known_names() -> list[tuple[str, str, list[str]]]:
     """Each licence's identifier, its terms, and what a notice may call it."""
     known = [(licence, terms, names) for licence, (terms, names) in _NAMED.items()]

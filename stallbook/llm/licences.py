@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.llm.documents import KEY, attach, key_columns, settle, settle_measured, text_or_empty
-from stallbook.llm.known_licences import TERMS, known_names, known_texts, notice_openings
+from stallbook.llm.known_licences import (
+    TERMS,
+    known_names,
+    known_texts,
+    long_texts,
+    notice_openings,
+)
 
 # Spellings that mean the same, cut to the part that differs, and the form that is kept.
 _SPELLINGS = {
@@ -46,7 +52,11 @@ _MOST_BROADCAST_DIGESTS = 200_000
 
 
 def standard_licences(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue: ``licence``, ``terms`` and ``text`` of licences and notices."""
+    """The built-in catalogue: ``licence``, ``terms`` and ``text`` of licences and notices.
+
+    Long licences are ``whole_only``: they share most paragraphs with other versions and variants,
+    whose terms may differ, so a paragraph alone doesn't stand for them.
+    """
 
     def table(rows: list[tuple[str, str, list[str]]]) -> DataFrame:
         listed = json.dumps([dict(zip(("licence", "terms", "texts"), row)) for row in rows])
@@ -56,7 +66,9 @@ def standard_licences(spark: SparkSession) -> DataFrame:
 
     openings = F.split(F.lit("\n".join(notice_openings())), "\n")
     notices = F.transform(openings, lambda opening: F.concat_ws(" ", opening, "text"))
-    return table(known_texts()).union(table(known_names()).withColumn("text", F.explode(notices)))
+    short = table(known_texts()).union(table(known_names()).withColumn("text", F.explode(notices)))
+    long = table(long_texts()).withColumn("whole_only", F.lit(True))
+    return short.withColumn("whole_only", F.lit(False)).union(long)
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -64,9 +76,9 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     ``is_licence_text`` says that the whole document is a licence or notice, which is then its only
     one. A document without any, as a null or empty one is, gets an empty list and null terms.
-    ``catalogue`` has the columns of :func:`standard_licences`; terms that aren't standard rank as
-    the strictest. A paragraph that several licences share stands for the shortest of them, and
-    then for the first by name.
+    ``catalogue`` has the columns of :func:`standard_licences`, where ``whole_only`` is optional;
+    terms that aren't standard rank as the strictest. A paragraph that several licences share stands
+    for the shortest of them, and then for the first by name.
     """
     known = _known_digests(standard_licences(docs.sparkSession) if catalogue is None else catalogue)
     passages = _passages(docs.select(*key_columns(), text_or_empty().alias("text")))
@@ -126,8 +138,11 @@ def _digest() -> Column:
 
 def _known_digests(catalogue: DataFrame) -> DataFrame:
     """One row of ``digest``, ``licence`` and ``terms`` for each text and long paragraph."""
-    passages = _passages(catalogue.select("licence", "terms", "text"), with_lines=False)
-    telling = F.col("whole") | (F.length("passage") >= _SHORTEST_TELLING_PARAGRAPH)
+    flag = F.col("whole_only") if "whole_only" in catalogue.columns else F.lit(False)
+    texts = catalogue.select("licence", "terms", "text", flag.eqNullSafe(True).alias("whole_only"))
+    passages = _passages(texts, with_lines=False)
+    long = F.length("passage") >= _SHORTEST_TELLING_PARAGRAPH
+    telling = F.col("whole") | (long & ~F.col("whole_only"))
     known, size = settle_measured(
         passages.where(telling & F.col("licence").isNotNull())
         .groupBy(_digest())

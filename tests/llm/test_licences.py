@@ -1,4 +1,5 @@
 import textwrap
+from importlib.resources import files
 
 from stallbook.llm import queries
 from stallbook.llm.known_licences import ALL_RIGHTS_RESERVED, known_texts
@@ -49,6 +50,19 @@ def test_variants_of_a_licence_have_one_digest_and_other_wording_has_another(spa
     assert findings(spark, cases) == list(cases.values())
 
 
+def test_long_licences_are_found_by_their_entire_text_but_not_by_shared_paragraphs(spark):
+    copyleft = ["GFDL-1.2", "GFDL-1.3", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    terms = {"Apache-2.0": "permissive", "CC-BY-3.0": "permissive", "CC0-1.0": "public-domain"}
+    terms |= dict.fromkeys(copyleft, "copyleft")
+    folder = files("stallbook.llm") / "licence_texts"
+    texts = {name: (folder / f"{name}.txt").read_text(encoding="utf-8") for name in terms}
+    cases = {text: ([name], terms[name], True) for name, text in texts.items()}
+    cases[texts["Apache-2.0"].split("APPENDIX")[0].upper()] = (["Apache-2.0"], "permissive", True)
+    shared = next(part for part in texts["GPL-3.0"].split("\n\n") if "in the hope" in part)
+    cases[shared] = ([], None, False)
+    assert findings(spark, cases) == list(cases.values())
+
+
 def test_a_catalogue_of_your_own_may_hold_nulls_and_ties(spark):
     rows = [("B", "internal", "Ours only."), ("A", "internal", "ours, only"), ("C", None, None)]
     catalogue = frame(spark, "licence string, terms string, text string", [*rows, (None, "", "x")])
