@@ -13,7 +13,7 @@ def main() -> None:
     named = public_functions(queries)
     parser = ArgumentParser(prog="stallbook.llm", description=main.__doc__)
     parser.add_argument("query", choices=named)
-    parser.add_argument("folder", help="holds documents.parquet, and benchmark.parquet if needed")
+    parser.add_argument("folder", help="holds documents, benchmark or pages, each as <name>.parquet")
     parser.add_argument("out", help="a new folder for the result")
     args = parser.parse_args()
     spark = build_session()

@@ -31,6 +31,22 @@ def small_batches(
             yield batch[rows]
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, size: int
+) -> Iterator[pa.RecordBatch]:
+    """:func:`small_batches` of rows that ascend by the number ``key``, splitting no key's rows."""
+    held = []
+    for batch in small_batches(batches, size):
+        keys = batch[key].to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last or (held and held[-1][key][0].as_py() != keys[0]):
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets of their starts and of the last end."""
     texts = texts.cast(pa.large_binary())
@@ -39,6 +55,14 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def run_bounds(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of bytes that are ``inside`` starts and ends. None crosses an offset."""
+    continues = np.zeros(len(inside) + 1, bool)
+    continues[1:-1] = inside[:-1] & inside[1:]
+    continues[offsets] = False
+    return np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
+
+
 def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit digest of each ``data[start:end]``."""
     pieces = map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))

@@ -1,4 +1,4 @@
-"""Each operator with its production settings, over a folder's ``documents`` table."""
+"""Each operator with its production settings, over a folder's ``documents`` or ``pages``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,22 @@ from stallbook.llm.documents import read_table, text_bytes
 from stallbook.llm.language_id import identify_languages, train_languages
 from stallbook.llm.licences import scan_licences
 from stallbook.llm.mixing import plan_mix, repeating_weights
-from stallbook.llm.settings import MIX, NEAR_DUPLICATES, REPEAT_BYTES, SHARDS, SOURCE_WEIGHTS
+from stallbook.llm.search import search
+from stallbook.llm.settings import (
+    MIX,
+    NEAR_DUPLICATES,
+    REPEAT_BYTES,
+    SEARCH_RESULTS,
+    SHARDS,
+    SOURCE_WEIGHTS,
+    SPELLINGS,
+    URL_RULES,
+)
 from stallbook.llm.sharding import assign_shards, write_shards
 from stallbook.llm.simhash import near_duplicate_groups
+from stallbook.llm.spelling import group_spellings, word_occurrences
 from stallbook.llm.suffix_dedup import remove_repeats
+from stallbook.llm.url_filter import judge_urls
 from stallbook.sources.scratch import scratch_folder
 
 
@@ -116,6 +128,26 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best, by BM25."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return search(docs, benchmark, SEARCH_RESULTS)
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every longer word of the documents, with the commoner spelling that it is a variant of."""
+    words = word_occurrences(read_table(spark, folder, "documents"), SPELLINGS["min_length"])
+    return group_spellings(words, **SPELLINGS)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page is allowed or blocked, by the house rules or by the words of its URL."""
+    judged = judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+    kinds = ("strict", "soft")
+    hits = [F.size(f"{kind}_terms").cast("bigint").alias(f"n_{kind}") for kind in kinds]
+    return judged.select("page_id", "host", "path", "rule", "verdict", *hits, "soft_weight")
+
+
 def _held_out(folds: int) -> Column:
     """Whether a document is in the fold that is kept from training. A null id never is."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

@@ -63,3 +63,29 @@ SELECT doc_id, any_value(octet_length(bytes)) AS n_bytes,
 FROM gaps JOIN texts USING (doc_id)
 GROUP BY doc_id
 """
+
+_TERMS = r"""regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"""
+
+BEST_MATCHES = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, sum(tf) AS n, count(*) OVER () AS docs, sum(sum(tf)) OVER () AS terms
+    FROM postings GROUP BY doc_id
+), gains AS (
+    SELECT doc_id, term,
+           floor(1000 * ln((2 * docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT
+           * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * docs // terms))) AS gain
+    FROM postings JOIN lengths USING (doc_id)
+), asked AS (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark),
+scores AS (
+    SELECT item_id, doc_id, sum(gain)::BIGINT AS score FROM asked JOIN gains USING (term)
+    GROUP BY ALL HAVING score > 0
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores QUALIFY rank <= 10
+"""

@@ -1,8 +1,18 @@
 """The production settings that the ready-made queries and the corpus pipeline share."""
 
+from stallbook.llm.url_filter import ALLOW, BLOCK, UrlRule
+
 MIN_LANGUAGE_SCORE = 0.5
 NEAR_DUPLICATES = {"shingle_words": 3, "max_distance": 2}
 REPEAT_BYTES = 200
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX = {"volume": 1.5, "max_copies": 2}
 SHARDS = 64
+SEARCH_RESULTS = 10
+SPELLINGS = {"min_length": 7, "min_count": 2, "dominance": 10}
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stallbook.llm.batches import flat_bytes, ranges, slices
+from stallbook.llm.batches import flat_bytes, ranges, run_bounds, slices
 
 _IDEOGRAPH_OR_WIDE_MARK = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7F\pL\pM\pN]"
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -21,18 +21,11 @@ def word_hashes(texts: pa.Array) -> list[np.ndarray]:
     hashed = []
     for rows in slices(spaced):
         data, offsets = flat_bytes(spaced[rows])
-        starts, ends = _word_bounds(data, offsets)
+        starts, ends = run_bounds(_IN_WORD.take(data), offsets)
         hashed += np.split(_hashes(data, starts, ends), np.searchsorted(starts, offsets[1:-1]))
     return hashed
 
 
-def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    inside = _IN_WORD.take(data)
-    continues = np.r_[False, inside[:-1] & inside[1:], False]
-    continues[offsets] = False
-    return np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
-
-
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Read each word in blocks of eight bytes, scramble each with its place, and add them up."""
     padded = np.append(data, np.zeros(_BLOCK, np.uint8))

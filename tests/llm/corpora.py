@@ -60,6 +60,7 @@ def sql_on_documents(folder, statement):
     """The column names and rows of a DuckDB statement on a folder's documents."""
     connection = duckdb.connect()
     connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
-    connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+    for name in ("documents", "benchmark"):
+        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     result = connection.execute(statement)
     return [column[0] for column in result.description], result.fetchall()
