@@ -1,5 +1,6 @@
 """The step that all loads share: turning accepted trades into facts and customers."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,19 @@ from stallbook.functions.dates import moment
 from stallbook.operators.customers import with_customer_ids, with_customer_names
 from stallbook.operators.frames import union_all
 from stallbook.operators.labelling import all_facts
-from stallbook.schemas import CUSTOMERS, LOAD_LOG, PURCHASE, PURCHASES, SALE, SALES, Table
+from stallbook.schemas import (
+    CUSTOMERS,
+    FACTS,
+    LOAD_LOG,
+    MONTH_PARTITION,
+    OPEN_LINKS,
+    PURCHASES,
+    SALE,
+    SALES,
+    Table,
+)
 from stallbook.sources.scratch import materialize
-from stallbook.sources.store import Change, Snapshot, append, delete, upsert
+from stallbook.sources.store import Change, Snapshot, append, delete, keep, upsert
 
 TRADE = ("kind", "sale_date", "vendor", "item", "customer", "amount", "profession", "category")
 
@@ -20,19 +31,21 @@ def book(snapshot: Snapshot, trades: DataFrame, replaced: DataFrame | None = Non
     """The changes that store ``trades``, which hold the columns of ``TRADE`` and a ``fact_id``.
 
     Unknown buyers become customers, and totals move by what this load adds and takes away, so
-    the stored sales aren't summed again. ``replaced`` holds the stored facts that go, in the same
-    columns.
+    the stored sales aren't summed again and only the buyers' buckets are touched. ``replaced``
+    holds the stored facts that go, in the same columns.
     """
     is_sale = F.col("kind") == SALE
     facts = trades.select(F.col("fact_id").alias("id"), *TRADE)
     changes, movements = [], [facts.where(is_sale).withColumn("sign", F.lit(1))]
-    if replaced is not None:
+    if replaced is None:
+        # New facts have ids that no stored link names.
+        changes.append(keep(OPEN_LINKS))
+    else:
         old = replaced.select(F.col("fact_id").alias("id"), *TRADE)
         changes += [delete(SALES, old.where(is_sale)), delete(PURCHASES, old.where(~is_sale))]
         movements.append(old.dropna(subset="customer").withColumn("sign", F.lit(-1)))
 
-    buyers = _updated_buyers(union_all(movements), snapshot.read(CUSTOMERS), snapshot.last_id)
-    buyers = materialize(buyers)
+    buyers = materialize(_updated_buyers(union_all(movements), snapshot))
     buyer_ids = buyers.select(F.col("name").alias("customer"), F.col("id").alias("customer_id"))
     return [
         append(SALES, facts.where(is_sale).join(buyer_ids, "customer")),
@@ -42,15 +55,28 @@ def book(snapshot: Snapshot, trades: DataFrame, replaced: DataFrame | None = Non
     ]
 
 
-def facts_behind(snapshot: Snapshot, links: DataFrame) -> DataFrame:
-    """Each stored fact that a ``sale_id`` or ``purchase_id`` names, as ``fact_id`` and trade."""
+def facts_behind(
+    snapshot: Snapshot, links: DataFrame, months: Collection[str] | None = None
+) -> DataFrame:
+    """Each stored fact that a ``sale_id`` or ``purchase_id`` names, as ``fact_id`` and trade.
+
+    If the first days of their ``months`` are given, no other month is read.
+    """
+    in_months = F.lit(True) if months is None else F.col(MONTH_PARTITION).isin(*months)
     sales, purchases = (
-        snapshot.read(table).join(links.select(F.col(f"{kind}_id").alias("id")), "id", "semi")
-        for kind, table in ((SALE, SALES), (PURCHASE, PURCHASES))
+        snapshot.read(table)
+        .where(in_months)
+        .join(links.select(F.col(f"{kind}_id").alias("id")), "id", "semi")
+        for kind, table in FACTS.items()
     )
-    names = snapshot.read(CUSTOMERS).select("id", "name").toDF("customer_id", "customer")
+    return named_facts(sales, purchases, snapshot.read(CUSTOMERS)).select("fact_id", *TRADE)
+
+
+def named_facts(sales: DataFrame, purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """Facts as ``fact_id``, ``customer_id`` and trade. An unknown customer has a null name."""
+    names = customers.select("id", "name").toDF("customer_id", "customer")
     facts = all_facts(sales.join(names, "customer_id", "left"), purchases)
-    return facts.select(F.col("id").alias("fact_id"), *TRADE)
+    return facts.select(F.col("id").alias("fact_id"), "customer_id", *TRADE)
 
 
 def quarantine(snapshot: Snapshot, table: Table, rejects: DataFrame) -> Change:
@@ -60,8 +86,7 @@ def quarantine(snapshot: Snapshot, table: Table, rejects: DataFrame) -> Change:
 
 def fact_links() -> list[Column]:
     """A trade's ``fact_id`` as a ledger's ``sale_id`` and ``purchase_id``, of which one is set."""
-    kinds = (SALE, PURCHASE)
-    return [F.when(F.col("kind") == kind, F.col("fact_id")).alias(f"{kind}_id") for kind in kinds]
+    return [F.when(F.col("kind") == kind, F.col("fact_id")).alias(f"{kind}_id") for kind in FACTS]
 
 
 def log_entry(source: str, loaded_at: datetime, counts: DataFrame) -> Change:
@@ -70,19 +95,20 @@ def log_entry(source: str, loaded_at: datetime, counts: DataFrame) -> Change:
     return append(LOAD_LOG, entry)
 
 
-def linked_trades(snapshot: Snapshot, ledger: Table, *columns: str) -> DataFrame:
+def linked_trades(snapshot: Snapshot, ledger: Table | DataFrame, *columns: str) -> DataFrame:
     """The named ``columns`` of a ledger, with the ``fact_id`` and trade that each row links to."""
-    sides = []
-    for kind, table in ((SALE, SALES), (PURCHASE, PURCHASES)):
-        links = snapshot.read(ledger).select(*columns, F.col(f"{kind}_id").alias("id"))
+    rows, sides = snapshot.read(ledger) if isinstance(ledger, Table) else ledger, []
+    for kind, table in FACTS.items():
+        links = rows.select(*columns, F.col(f"{kind}_id").alias("id"))
         sides.append(links.join(snapshot.read(table), "id").withColumn("kind", F.lit(kind)))
     sales, purchases = sides
     trades = union_all([with_customer_names(sales, snapshot.read(CUSTOMERS)), purchases])
     return trades.select(*columns, F.col("id").alias("fact_id"), *TRADE)
 
 
-def _updated_buyers(movements: DataFrame, customers: DataFrame, last_id: int) -> DataFrame:
+def _updated_buyers(movements: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The new rows of the customers in ``movements``, and whether their totals have ``moved``."""
+    customers = snapshot.find(CUSTOMERS, movements.select(F.col("customer").alias("name")))
     moved = movements.groupBy(F.col("customer").alias("name")).agg(
         F.sum(F.col("amount").cast("decimal(19,0)") * F.col("sign")).alias("spent"),
         F.sum("sign").alias("purchases"),
@@ -91,7 +117,7 @@ def _updated_buyers(movements: DataFrame, customers: DataFrame, last_id: int) ->
     def total(name, movement):
         return F.when(F.isnull("stored"), 0).otherwise(F.col("stored")[name]) + F.col(movement)
 
-    return with_customer_ids(moved, customers, last_id).select(
+    return with_customer_ids(moved, customers, snapshot.last_id).select(
         "id",
         "name",
         total("total_spent", "spent").alias("total_spent"),

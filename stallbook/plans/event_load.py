@@ -29,7 +29,7 @@ def load_events(events: DataFrame, store: Store, labeller: Labeller = Labeller()
 
 def book_events(before: Snapshot, accepted: DataFrame, labeller: Labeller) -> list[Change]:
     """The changes that store those accepted events whose mail ids the event ledger lacks."""
-    known = before.read(EVENT_LEDGER).join(accepted, "mail_id", "semi")
+    known = before.find(EVENT_LEDGER, accepted.select("mail_id"))
     unseen = labeller.apply(accepted.join(known, "mail_id", "anti"))
     trades = materialize(with_new_ids(unseen, "fact_id", ["mail_id"], before.last_id))
     entries = trades.select("mail_id", "event_id", *fact_links())
@@ -59,9 +59,9 @@ def register_buyers(events: DataFrame, store: Store) -> Snapshot:
     """Create a customer, with nothing bought yet, for each unknown buyer of an accepted sale."""
     before = store.snapshot()
     sales = accepted_events(events).where(F.col("kind") == SALE)
-    buyers = sales.select(F.col("customer").alias("name")).distinct()
+    buyers = materialize(sales.select(F.col("customer").alias("name")).distinct())
     unknown = (
-        with_customer_ids(buyers, before.read(CUSTOMERS), before.last_id)
+        with_customer_ids(buyers, before.find(CUSTOMERS, buyers), before.last_id)
         .where(F.isnull("stored"))
         .withColumns({"total_spent": F.lit(0), "total_purchases": F.lit(0)})
     )

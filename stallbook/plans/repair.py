@@ -88,29 +88,32 @@ def repair(store: Store) -> Repair:
 def purge_customers(store: Store, cut_off: date) -> DataFrame:
     """Erase the customers without a sale from ``cut_off`` on, with their sales and ledger rows.
 
-    It is one commit. Returns the ``table_name``, ``row_id`` and ``customer_id`` of each erased
-    row. The feed's ledger keeps the bare mail ids, so that a redelivery can't bring a sale back.
+    It is one commit. Returns the ``table_name``, ``row_id`` and ``customer_id`` of each row that
+    the store no longer holds afterwards. The feed's ledger keeps the bare mail ids, so that a
+    redelivery can't bring a sale back.
     """
     before = store.snapshot()
     sales = before.read(SALES)
     active = dated(sales, cut_off).select("customer_id").distinct()
-    customers = before.read(CUSTOMERS).select("id", F.col("id").alias("customer_id"))
+    customers = before.read(CUSTOMERS).select("id", "name", F.col("id").alias("customer_id"))
     gone = materialize(customers.join(active, "customer_id", "anti"))
     their_sales = sales.join(gone, "customer_id", "semi").select("id", "customer_id", "sale_date")
     their_sales = materialize(their_sales)
     links = their_sales.select(F.col("id").alias("sale_id"), "customer_id")
-    entries = materialize(before.read(LEDGER).join(links, "sale_id").select("id", "customer_id"))
+    entries = before.read(LEDGER).join(links, "sale_id").select("id", "file_path", "customer_id")
     unlinked = before.read(EVENT_LEDGER).join(links, "sale_id", "semi")
 
-    erased = {CUSTOMERS: gone, SALES: their_sales, LEDGER: entries}
-    before.commit(
+    erased = {CUSTOMERS: gone, SALES: their_sales, LEDGER: materialize(entries)}
+    after = before.commit(
         *(delete(table, rows) for table, rows in erased.items()),
         upsert(EVENT_LEDGER, unlinked.withColumn("sale_id", F.lit(None).cast("bigint"))),
     )
     return union_all(
-        rows.select(F.lit(table.name), "id", "customer_id").toDF(
-            "table_name", "row_id", "customer_id"
-        )
+        before.read(table)
+        .select("id")
+        .join(after.read(table), "id", "anti")
+        .join(rows, "id", "left")
+        .select(F.lit(table.name).alias("table_name"), F.col("id").alias("row_id"), "customer_id")
         for table, rows in erased.items()
     )
 

@@ -9,13 +9,17 @@ class Table:
 
     ``columns`` is a DDL string; published results leave it out and take their DataFrame's.
     ``key`` identifies a row for upserts and deletes. Files of a table with ``dated_by`` are
-    partitioned by that column's month, which readers see as ``sale_month``.
+    partitioned by that column's month, which readers see as ``sale_month``. Those of a table with
+    ``bucketed_by`` are partitioned by that column's hash instead, which readers don't see. A table
+    that is ``derived_from`` others is dropped by any commit that changes them and leaves it out.
     """
 
     name: str
     columns: str | None = None
     key: tuple[str, ...] = ()
     dated_by: str | None = None
+    bucketed_by: str | None = None
+    derived_from: tuple[str, ...] = ()
 
 
 SALE, PURCHASE = "sale", "purchase"
@@ -60,26 +64,48 @@ PURCHASES = Table(
     dated_by="sale_date",
 )
 CUSTOMERS = Table(
-    "shop_customers", f"{CUSTOMER_NAMES}, total_spent {TOTAL}, total_purchases bigint", key=("id",)
+    "shop_customers",
+    f"{CUSTOMER_NAMES}, total_spent {TOTAL}, total_purchases bigint",
+    key=("id",),
+    bucketed_by="name",
 )
 LEDGER = Table(
     "mail_ingests",
     "id bigint, mail_id string, file_path string, file_mtime bigint, inserted_at timestamp_ntz, "
     "sale_id bigint, purchase_id bigint",
     key=("id",),
+    bucketed_by="file_path",
 )
 CORE_TABLES = (SALES, PURCHASES, CUSTOMERS, LEDGER)
+FACTS = {SALE: SALES, PURCHASE: PURCHASES}
+
+# The ledger's links to facts that lack a label; see ``operators.links``.
+OPEN_LINKS = Table(
+    "open_links",
+    "file_path string, kind string, fact_id bigint, month date, shared boolean, digest bigint",
+    key=("file_path", "kind"),
+    bucketed_by="file_path",
+    derived_from=(SALES.name, PURCHASES.name, LEDGER.name),
+)
 
 EVENT_LEDGER = Table(
     "event_ingests",
     "mail_id string, event_id bigint, sale_id bigint, purchase_id bigint",
     key=("mail_id",),
+    bucketed_by="mail_id",
 )
 LOAD_LOG = Table(
     "load_log",
     "source string, loaded_at timestamp_ntz, found bigint, inserted bigint, skipped bigint, "
     "failed bigint",
 )
+RUN_LOG = Table(
+    "run_log",
+    "run_date date, found bigint, inserted bigint, reparsed bigint, skipped bigint, failed bigint, "
+    "sales bigint, purchases bigint, customers bigint, ledger_rows bigint, "
+    f"customer_spend {TOTAL}, report_revenue bigint",
+    key=("run_date",),
+)
 
 MAIL_REJECTS = Table("mail_rejects", f"{RAW_FILES}, reason string", key=("file_path",))
 SHEET_REJECTS = Table(

@@ -5,6 +5,9 @@ a small manifest that lists every folder in use. Readers follow the newest manif
 all of a job's changes or none. To change rows, a job writes the partitions that hold them anew, so
 a read is always a plain scan. Nothing is overwritten or removed; folders of a stopped job are
 simply never listed.
+
+Facts are partitioned by month. Tables that are changed a row at a time are partitioned into hash
+buckets, whose number doubles as they grow, so such a change costs about the same at any size.
 """
 
 from __future__ import annotations
@@ -21,13 +24,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallbook.functions.dates import month_of
+from stallbook.operators.bloom import bloom_filtered
 from stallbook.operators.frames import empty_frame, union_all
 from stallbook.schemas import ID_COLUMNS, MONTH_PARTITION, Table
 from stallbook.session import run_together
 from stallbook.sources.filesystem import Location
 
+FIRST_BUCKETS = 16
+BUCKET_BYTES = 128 << 20
+
+_BUCKET_PARTITION = "bucket"
 # Spark's name for the partition of null values.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+# So many values are looked up as a list, by which Parquet skips row groups without reading them.
+_FEW_VALUES = 100
+# Mail ids are spread over all buckets of the ledger, so its files say which ones they can't hold.
+_PARQUET_OPTIONS = {
+    "parquet.bloom.filter.enabled#mail_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#mail_id": "10",
+}
 
 
 class ConcurrentCommit(RuntimeError):
@@ -35,10 +51,10 @@ class ConcurrentCommit(RuntimeError):
 
 
 class Partition(NamedTuple):
-    """One folder of a table: a ``month`` of a ``write``, or the path of a ``linked`` table."""
+    """One folder of a table: a month or bucket of a ``write``, or a ``linked`` table's path."""
 
     write: str
-    month: str = ""
+    part: str = ""
     linked: bool = False
 
 
@@ -55,6 +71,11 @@ class Change:
     replaces_all: bool = False
     linked: str | None = None
     merged: tuple[Partition, ...] = ()
+    buckets: int = 0
+
+    @property
+    def alters_rows(self) -> bool:
+        return any(rows is not None for rows in (self.added, self.removed, self.linked))
 
 
 def append(table: Table, rows: DataFrame) -> Change:
@@ -63,12 +84,12 @@ def append(table: Table, rows: DataFrame) -> Change:
 
 
 def upsert(table: Table, rows: DataFrame) -> Change:
-    """Add rows that take the place of those with the same key; in a dated table, in their month."""
+    """Add rows that take the place of those with the same key in their month or bucket."""
     return Change(table, added=rows, removed=rows)
 
 
 def delete(table: Table, rows: DataFrame) -> Change:
-    """Remove the rows with these keys. For a dated table, ``rows`` also has their stored dates."""
+    """Remove the rows with these keys. ``rows`` also has the column that partitions the table."""
     return Change(table, removed=rows)
 
 
@@ -77,6 +98,11 @@ def replace(table: Table, rows: DataFrame) -> Change:
     return Change(table, added=rows, replaces_all=True)
 
 
+def keep(table: Table) -> Change:
+    """Vouch that a derived table is still right after the other changes of this commit."""
+    return Change(table)
+
+
 def link(table: Table, path: str) -> Change:
     """Add the rows of an outside Parquet table, which is read in place and must not change."""
     return Change(table, linked=path)
@@ -154,15 +180,19 @@ class Snapshot:
 
     @property
     def tables(self) -> dict[str, Table]:
-        return {
-            name: Table(name, entry["columns"], tuple(entry["key"]), entry["dated_by"])
-            for name, entry in self._manifest["tables"].items()
-        }
+        return {name: _declared(name, entry) for name, entry in self._manifest["tables"].items()}
+
+    def has(self, table: Table) -> bool:
+        """Whether a table was ever written and, if it is a derived one, is still right."""
+        return table.name in self._manifest["tables"]
 
     def partitions(self, table: Table) -> list[Partition]:
         """The folders that make up a table; none if it has no rows."""
-        listed = self._manifest["tables"].get(table.name, {"partitions": []})["partitions"]
-        return [Partition(*fields) for fields in listed]
+        return [Partition(*fields) for fields in self._entry(table).get("partitions", [])]
+
+    def buckets(self, table: Table) -> int:
+        """Into how many buckets a bucketed table's rows are hashed."""
+        return self._entry(table).get("buckets", FIRST_BUCKETS)
 
     def read(self, table: Table | str) -> DataFrame:
         """A table's rows; none if it was never written."""
@@ -171,6 +201,27 @@ class Snapshot:
             self._frames[table.name] = self._scan(table, self.partitions(table)).drop("write")
         return self._frames[table.name]
 
+    def find(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows with a value of the one-column ``wanted`` in that column, and maybe a few more.
+
+        Nothing is shuffled, and a lookup by the bucketing column opens only the values' buckets.
+        ``wanted`` is read more than once.
+        """
+        (name,), wanted, partitions = wanted.columns, wanted.dropna(), self.partitions(table)
+        if not partitions:
+            return self.read(table)
+        by_bucket = name == table.bucketed_by
+        bucket = _part_name(table, self.buckets(table)) if by_bucket else F.lit("")
+        first = wanted.select(name, bucket).take(_FEW_VALUES + 1)
+        are_all, parts = len(first) <= _FEW_VALUES, {part for _, part in first}
+        if by_bucket and not are_all and len(parts) < self.buckets(table):
+            parts = {part for (part,) in wanted.select(bucket).distinct().collect()}
+        needed = _within(partitions, parts) if by_bucket or not first else partitions
+        rows = self.read(table) if needed == partitions else self._scan(table, needed).drop("write")
+        if are_all:
+            return rows.where(F.col(name).isin([value for value, _ in first]))
+        return bloom_filtered(rows, wanted)
+
     def unless_stored(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that the table doesn't hold in just this form already."""
         if not self.partitions(table):
@@ -178,34 +229,57 @@ class Snapshot:
         new, stored = (_as_stored(table, r).select(F.struct("*")) for r in (rows, self.read(table)))
         return new.toDF("row").join(stored.toDF("row"), "row", "anti").select("row.*")
 
-    def merging(self, table: Table, max_folders: int) -> Change:
-        """The change that writes each month with over ``max_folders`` folders as a single one."""
+    def merging(self, table: Table, max_folders: int, bucket_bytes: int = BUCKET_BYTES) -> Change:
+        """The change that writes each month or bucket with over ``max_folders`` folders as one.
+
+        If a table's buckets have outgrown ``bucket_bytes``, it hashes all rows into more of them.
+        """
         own = [partition for partition in self.partitions(table) if not partition.linked]
-        folders = Counter(partition.month for partition in own)
-        return Change(table, merged=tuple(p for p in own if folders[p.month] > max_folders))
+        if table.bucketed_by and own:
+            # Hashing fills the buckets evenly, so one stands for all.
+            sample = (self._folder(table, p) for p in own if p.part == own[0].part)
+            size = sum(Location(self._store.spark, folder).size() for folder in sample)
+            if doublings := (size // bucket_bytes).bit_length():
+                return Change(table, merged=tuple(own), buckets=self.buckets(table) << doublings)
+        folders = Counter(partition.part for partition in own)
+        return Change(table, merged=tuple(p for p in own if folders[p.part] > max_folders))
 
     def commit(self, *changes: Change, marks: dict | None = None) -> Snapshot:
-        """Write the tables side by side, then make all of the changes visible in one step."""
+        """Write the tables side by side, then make all of the changes visible in one step.
+
+        Only :func:`replace` starts a derived table; until then, other changes to it are left out.
+        """
         by_table = defaultdict(list)
         for change in changes:
-            by_table[change.table].append(change)
+            if change.replaces_all or self.has(change.table) or not change.table.derived_from:
+                by_table[change.table].append(change)
         writes = [partial(self._apply, table, own) for table, own in by_table.items()]
         entries = run_together(self._store.spark, writes)
+        altered = {change.table.name for change in changes if change.alters_rows}
+        still_right = {
+            name: self._entry(table)
+            for name, table in self.tables.items()
+            if altered.isdisjoint(table.derived_from)
+        }
         return self._store._save(
             {
                 "version": self.version + 1,
                 "last_id": max([self.last_id, *(entry.pop("last_id") for entry in entries)]),
                 "marks": self.marks | (marks or {}),
-                "tables": self._manifest["tables"] | {t.name: e for t, e in zip(by_table, entries)},
+                "tables": still_right | {t.name: entry for t, entry in zip(by_table, entries)},
             }
         )
 
+    def _entry(self, table: Table) -> dict:
+        return self._manifest["tables"].get(table.name, {})
+
     def _apply(self, table: Table, changes: list[Change]) -> dict:
         """Write what changes in one table, and return its entry for the manifest."""
         spark, last_ids = self._store.spark, [0]
         kept = [] if any(change.replaces_all for change in changes) else self.partitions(table)
         rows = [_as_stored(table, c.added) for c in changes if c.added is not None]
         removed = [change.removed for change in changes if change.removed is not None]
+        buckets = max(self.buckets(table), *(change.buckets for change in changes))
 
         stale, keys = {partition for change in changes for partition in change.merged}, None
         if kept and removed:
@@ -218,7 +292,7 @@ class Snapshot:
             kept = [partition for partition in kept if partition not in stale]
 
         if rows:
-            written, last_id = self._write(table, union_all(rows), rebalance=bool(stale))
+            written, last_id = self._write(table, union_all(rows), buckets, rebalance=bool(stale))
             kept, last_ids = kept + written, [*last_ids, last_id]
         for path in (change.linked for change in changes if change.linked):
             linked = spark.read.schema(table.columns).parquet(path)
@@ -229,6 +303,9 @@ class Snapshot:
             "columns": table.columns or rows[0].schema.toNullable().toDDL(),
             "key": table.key,
             "dated_by": table.dated_by,
+            "bucketed_by": table.bucketed_by,
+            "derived_from": table.derived_from,
+            "buckets": buckets,
             "partitions": kept,
             "last_id": max(last_ids),
         }
@@ -236,31 +313,33 @@ class Snapshot:
     def _locate(
         self, table: Table, partitions: list[Partition], removed: list[DataFrame]
     ) -> tuple[DataFrame, set[Partition]]:
-        """The keys to remove and the partitions that hold any, looking only in the keys' months."""
-        month = _month_name(table).alias(MONTH_PARTITION)
-        keys = union_all(rows.select(*table.key, month) for rows in removed)
-        if any(partition.month for partition in partitions):
-            months = {name for (name,) in keys.select(MONTH_PARTITION).distinct().collect()}
-            partitions = [p for p in partitions if p.month in months or (p.linked and months)]
+        """The keys to remove and the partitions that hold any, looking only in the keys' parts."""
+        part = _part_name(table, self.buckets(table)).alias("part")
+        keys = union_all(rows.select(*table.key, part) for rows in removed)
+        if any(partition.part for partition in partitions):
+            parts = {name for (name,) in keys.select("part").distinct().collect()}
+            partitions = _within(partitions, parts)
         nearby = self._scan(table, partitions)
-        held = nearby.join(keys, list(table.key), "semi").select("write", month).distinct()
-        hit = {(row.write, name) for row in held.collect() for name in (row[MONTH_PARTITION], "")}
-        return keys, {p for p in partitions if (p.write, p.month) in hit}
+        held = nearby.join(keys, list(table.key), "semi").select("write", part).distinct()
+        hit = {(row.write, name) for row in held.collect() for name in (row.part, "")}
+        return keys, {p for p in partitions if (p.write, p.part) in hit}
 
-    def _write(self, table: Table, rows: DataFrame, rebalance: bool) -> tuple[list[Partition], int]:
+    def _write(
+        self, table: Table, rows: DataFrame, buckets: int, rebalance: bool
+    ) -> tuple[list[Partition], int]:
         """Write rows to a new folder, and return its partitions and the highest id in them."""
-        by_month = [MONTH_PARTITION] if table.dated_by else []
-        if by_month:
-            rows = rows.withColumn(MONTH_PARTITION, month_of(table.dated_by))
-        if by_month or rebalance:
-            # This gives few files per month and still splits a month that is very large.
-            rows = rows.hint("rebalance", *by_month)
+        part, by_part = _part_name(table, buckets), _partition_columns(table)
+        if by_part:
+            rows = rows.withColumn(*by_part, month_of(table.dated_by) if table.dated_by else part)
+        if by_part or rebalance:
+            # This gives few files per part and still splits a part that is very large.
+            rows = rows.hint("rebalance", *by_part)
         name, observation = uuid4().hex, Observation()
-        months = F.to_json(F.collect_set(_month_name(table))).alias("months")
-        writer = rows.observe(observation, months, _last_id(rows)).write.partitionBy(*by_month)
-        writer.parquet(self._folder(table, Partition(name)))
+        parts = F.to_json(F.collect_set(part)).alias("parts")
+        writer = rows.observe(observation, parts, _last_id(rows)).write.partitionBy(*by_part)
+        writer.options(**_PARQUET_OPTIONS).parquet(self._folder(table, Partition(name)))
         found = observation.get
-        return [Partition(name, month) for month in json.loads(found["months"])], found["last_id"]
+        return [Partition(name, part) for part in json.loads(found["parts"])], found["last_id"]
 
     def _scan(self, table: Table, partitions: list[Partition]) -> DataFrame:
         """The rows of some partitions, each with the ``write`` that it comes from."""
@@ -271,25 +350,46 @@ class Snapshot:
             if table.dated_by:
                 linked = linked.withColumn(MONTH_PARTITION, month_of(table.dated_by))
             scans.append(linked.withColumn("write", F.lit(path)))
-        if folders := [self._folder(table, p) for p in partitions if not p.linked]:
-            reader = spark.read.option("basePath", f"{self._store.root}/{table.name}")
-            scans.append(reader.schema(f"{columns}, write string").parquet(*folders))
+        # Folders from before a table was partitioned lie one level higher, and need their own scan.
+        for in_parts in (True, False):
+            own = (p for p in partitions if not p.linked and bool(p.part) == in_parts)
+            if folders := [self._folder(table, partition) for partition in own]:
+                reader = spark.read.option("basePath", f"{self._store.root}/{table.name}")
+                scan = reader.schema(f"{columns}, write string").parquet(*folders)
+                scans.append(scan.drop(_BUCKET_PARTITION) if table.bucketed_by else scan)
         return union_all(scans) if scans else empty_frame(spark, f"{columns}, write string")
 
     def _folder(self, table: Table, partition: Partition) -> str:
+        levels = (f"/{name}={partition.part}" for name in _partition_columns(table))
         folder = f"{self._store.root}/{table.name}/write={partition.write}"
-        return f"{folder}/{MONTH_PARTITION}={partition.month}" if partition.month else folder
+        return folder + "".join(levels) if partition.part else folder
+
+
+def _declared(name: str, entry: dict) -> Table:
+    layout = entry["dated_by"], entry.get("bucketed_by"), tuple(entry.get("derived_from", ()))
+    return Table(name, entry["columns"], tuple(entry["key"]), *layout)
+
+
+def _within(partitions: list[Partition], parts: set[str]) -> list[Partition]:
+    """The partitions that may hold rows of these months or buckets."""
+    return [p for p in partitions if p.part in parts or (parts and not p.part)]
 
 
 def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
     return rows.to(StructType.fromDDL(table.columns)) if table.columns else rows
 
 
-def _month_name(table: Table) -> Column:
-    """A row's month as its folder spells it; empty in a table without dates."""
-    if not table.dated_by:
-        return F.lit("")
-    return F.coalesce(month_of(table.dated_by).cast("string"), F.lit(_NO_MONTH))
+def _partition_columns(table: Table) -> list[str]:
+    return [MONTH_PARTITION] if table.dated_by else [_BUCKET_PARTITION] * bool(table.bucketed_by)
+
+
+def _part_name(table: Table, buckets: int) -> Column:
+    """A row's month or bucket as its folder spells it; empty in a table that has neither."""
+    if table.dated_by:
+        return F.coalesce(month_of(table.dated_by).cast("string"), F.lit(_NO_MONTH))
+    if table.bucketed_by:
+        return F.pmod(F.xxhash64(table.bucketed_by), F.lit(buckets)).cast("string")
+    return F.lit("")
 
 
 def _last_id(rows: DataFrame) -> Column:

@@ -58,7 +58,7 @@ def test_upkeep_of_an_adopted_store(run, odd_tables, store):
     run(f"recount {target}")
     run(f"compact {target}")
     state = store.snapshot()
-    months = [partition.month for partition in state.partitions(SALES)]
+    months = [partition.part for partition in state.partitions(SALES)]
     assert len(months) == len(set(months))
     in_visits = sum(visit.sales for visit in state.read(VISITS).collect())
     assert in_visits == state.read(EVENT_LEDGER).dropna(subset="sale_id").count()
