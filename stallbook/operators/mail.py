@@ -12,6 +12,7 @@ from stallbook.operators.frames import with_computed
 from stallbook.schemas import MAIL_SUFFIX, PURCHASE, SALE
 
 MIN_LINES = 6
+UNREADABLE = "unreadable"
 
 # The game's wording: the two event phrases, the time line and the two kinds of body.
 SALE_EVENT = "Vendor Sale Complete"
@@ -71,7 +72,8 @@ def parse_mails(files: DataFrame, zone: str = "UTC") -> DataFrame:
     """Add ``mail_id``, the trade a mail describes, and the ``reason`` if it is unusable.
 
     The trade is ``kind``, ``sale_date``, ``vendor``, ``item``, ``customer`` and ``amount``; it
-    only means something where ``reason`` is null. No content makes this fail.
+    only means something where ``reason`` is null. No content makes this fail, and null content
+    stands for a file that couldn't be read.
     """
     event, is_sale = F.col("event"), F.col("kind") == SALE
     kind = F.when(event.contains(SALE_EVENT), SALE).when(event.contains(PURCHASE_EVENT), PURCHASE)
@@ -89,7 +91,8 @@ def parse_mails(files: DataFrame, zone: str = "UTC") -> DataFrame:
         }
     )
     reason = (
-        F.when(F.col("n_lines") < MIN_LINES, "too_few_lines")
+        F.when(F.isnull("content"), UNREADABLE)
+        .when(F.col("n_lines") < MIN_LINES, "too_few_lines")
         .when(F.isnull("epoch"), "missing_timestamp")
         .when(F.isnull("sale_date"), "invalid_timestamp")
         .when(F.isnull("kind"), "unknown_event")

@@ -1,11 +1,13 @@
 """What executors do with raw files: list folders, read mails and cut sheets into pieces."""
 
+import codecs
 import io
 import os
 import re
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from contextlib import suppress
+from itertools import batched, islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,6 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LOCAL = "file:"
 _ENTRIES_PER_BATCH = 2000
+_BLOCK_BYTES = 4096
+_LINE_BREAK = re.compile(rb"[\r\n]")
+_CONTENT = pa.struct({"content": pa.binary(), "cut_short": pa.bool_()})
 
 
 class _Files:
@@ -28,19 +33,23 @@ class _Files:
         system, inside = self._resolve(path)
         return system.open_input_file(inside)
 
-    def below(self, path: str) -> Iterator[tuple[str, int, bool]]:
-        """The path, modification time and kind of each entry of a folder, or of a file itself."""
+    def below(self, path: str) -> Iterator[tuple[str, int, int, bool]]:
+        """The path, time, size and kind of each entry of a folder, or of a file itself.
+
+        A folder that has vanished has no entries.
+        """
         system, inside = self._resolve(path)
         if (info := system.get_file_info(inside)).is_file:
-            yield path, info.mtime_ns // 10**9, False
+            yield path, info.mtime_ns // 10**9, info.size, False
         elif path.startswith(_LOCAL):
             # Unlike PyArrow's listing, this one is read a page at a time.
-            with os.scandir(inside) as listing:
-                for entry in (e for e in listing if e.is_file() or e.is_dir()):
-                    yield f"{path}/{entry.name}", entry.stat().st_mtime_ns // 10**9, entry.is_dir()
+            with suppress(FileNotFoundError), os.scandir(inside) as listing:
+                for entry in listing:
+                    yield from _local_entry(path, entry)
         else:
-            for info in system.get_file_info(fs.FileSelector(inside)):
-                yield f"{path}/{info.base_name}", (info.mtime_ns or 0) // 10**9, not info.is_file
+            for info in system.get_file_info(fs.FileSelector(inside, allow_not_found=True)):
+                mtime = (info.mtime_ns or 0) // 10**9
+                yield f"{path}/{info.base_name}", mtime, info.size or 0, not info.is_file
 
     def _resolve(self, path: str) -> tuple[fs.FileSystem, str]:
         root = _LOCAL if path.startswith(_LOCAL) else "/".join(path.split("/")[:3])
@@ -54,52 +63,141 @@ def entries(batches: Iterable[pa.RecordBatch], suffix: str) -> Iterator[pa.Recor
     """The subfolders and the files with ``suffix`` in each folder. A named file needs no suffix."""
     files = _Files()
     wanted = (
-        {"file_path": path, "file_mtime": mtime, "is_folder": is_folder}
-        for folder in _paths(batches)
-        for path, mtime, is_folder in files.below(folder)
-        if is_folder or path == folder or path.endswith(suffix)
+        {"file_path": path, "file_mtime": mtime, "size": size, "is_folder": is_folder}
+        for folder in _rows(batches)
+        for path, mtime, size, is_folder in files.below(folder["file_path"])
+        if is_folder or path == folder["file_path"] or path.endswith(suffix)
     )
     for some in batched(wanted, _ENTRIES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(some))
 
 
-def contents(paths: pa.Array) -> pa.Array:
-    """The bytes of each file."""
-    files, read = _Files(), []
-    for path in paths.to_pylist():
-        with files.open(path) as file:
-            read.append(file.read())
-    return pa.array(read, pa.binary())
+def contents(paths: pa.Array, glances: pa.Array) -> pa.Array:
+    """Each file's ``content``, null if it can't be read, and whether that was ``cut_short``.
+
+    A glance stops at the block in which the first line with any text ends.
+    """
+    files = _Files()
+
+    def read(path: str | None, glance: bool) -> tuple[bytes | None, bool]:
+        if path is not None:
+            with suppress(OSError), files.open(path) as file:
+                content = _through_first_line(file) if glance else file.read()
+                return content, glance and len(content) < file.size()
+        return None, False
+
+    return pa.array(map(read, paths.to_pylist(), glances.to_pylist()), _CONTENT)
+
+
+def survey_ranges(batches: Iterable[pa.RecordBatch], record: str) -> Iterator[pa.RecordBatch]:
+    """What the lines that start in each byte range hold, if they start outside or inside quotes.
+
+    That is the number of ``records`` that begin there, and whether the last line ``ends_quoted``.
+    """
+    files, pattern = _Files(), re.compile(record.encode())
+
+    def survey(lines: bytes, quoted: bool) -> dict:
+        text, records, end = b'"' * quoted + lines, 0, -1
+        for match in pattern.finditer(text):
+            records, end = records + 1, match.end()
+        # Only an open quote lets a record take in the closing line break.
+        return {"records": records - quoted, "ends_quoted": end == len(text)}
+
+    for row in _rows(batches):
+        with files.open(row["file_path"]) as file:
+            start = _line_start(file, row["start"], row["stop"])
+            stop = _line_start(file, row["stop"], file.size()) if start < row["stop"] else start
+            lines = file.read_at(stop - start, start)
+        lines = lines if start else lines.removeprefix(codecs.BOM_UTF8)
+        both = {"if_outside": survey(lines, False), "if_inside": survey(lines, True)}
+        yield pa.RecordBatch.from_pylist([row | both])
 
 
 def sheet_pieces(
     batches: Iterable[pa.RecordBatch], record: str, size: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each sheet as small sheets with its header, and the number of records before each."""
+    """Each byte range as small sheets with the file's header, and the records before each.
+
+    A range says whether it starts ``quoted``, how many records begin ``earlier``, and how many
+    ``records`` begin in it; null stands for all the rest.
+    """
     files, pattern = _Files(), re.compile(record)
-    for path in _paths(batches):
-        with io.TextIOWrapper(files.open(path), "utf-8-sig", "replace", newline="") as text:
-            header, before = [], 0
-            for records in _whole_records(text, pattern, size):
-                lines = header + records
-                header = lines[:1]
-                piece = [[path], ["\n".join(["", *lines])], [before]]
-                if records or not header:
-                    yield pa.record_batch(piece, names=["file_path", "content", "records_before"])
-                before += len(lines) - len(header)
-
-
-def _whole_records(text: io.TextIOBase, record: re.Pattern, size: int) -> Iterator[list[str]]:
-    """The records of a text, about ``size`` characters at a time."""
-    unfinished = ""
-    while more := text.read(max(size, len(unfinished))):
-        found = list(record.finditer(block := unfinished + more))
-        unfinished = found.pop()[0] if found and found[-1].end() == len(block) else ""
-        if found:
-            yield [match[0] for match in found]
-    yield [unfinished] if unfinished else []
-
-
-def _paths(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
+    for row in _rows(batches):
+        path, before = row["file_path"], max(row["earlier"] - 1, 0)
+        records = _records(files.open(path), row["start"], row["quoted"], pattern, size)
+        records = islice(records, row["records"])
+        from_top = _records(files.open(path), 0, False, pattern, 1) if row["earlier"] else records
+        header = list(islice(from_top, 1))
+        for some in _about(records, size):
+            piece = [[path], ["\n".join(["", *header, *some])], [before]]
+            yield pa.record_batch(piece, names=["file_path", "content", "records_before"])
+            before += len(some)
+
+
+def _local_entry(folder: str, entry: os.DirEntry) -> Iterator[tuple[str, int, int, bool]]:
+    """A file or folder. Broken links and garbled names are listed too, to be reported when read."""
+    path = f"{folder}/{os.fsencode(entry.name).decode(errors='replace')}"
+    try:
+        status = entry.stat()
+    except OSError:
+        yield path, 0, 0, False
+    else:
+        if entry.is_file() or entry.is_dir():
+            yield path, status.st_mtime_ns // 10**9, status.st_size, entry.is_dir()
+
+
+def _through_first_line(file: pa.NativeFile) -> bytes:
+    read = b""
+    while more := file.read(max(_BLOCK_BYTES, len(read))):
+        read += more
+        text = read.decode(errors="ignore").replace("\N{REPLACEMENT CHARACTER}", "").lstrip()
+        if "\n" in text or "\r" in text:
+            break
+    return read
+
+
+def _line_start(file: pa.NativeFile, offset: int, limit: int) -> int:
+    """The first place from ``offset`` on where a line starts, but no later than ``limit``."""
+    if not offset:
+        return 0
+    for block in range(offset - 1, limit, _BLOCK_BYTES):
+        if found := _LINE_BREAK.search(file.read_at(min(_BLOCK_BYTES, limit - block), block)):
+            return block + found.end()
+    return limit
+
+
+def _records(
+    file: pa.NativeFile, offset: int, quoted: bool, record: re.Pattern, size: int
+) -> Iterator[str]:
+    """The records that begin from ``offset`` on, read at least ``size`` characters at a time."""
+
+    def all_records() -> Iterator[str]:
+        file.seek(_line_start(file, offset, file.size()))
+        encoding, unfinished = "utf-8" if offset else "utf-8-sig", '"' * quoted
+        with io.TextIOWrapper(file, encoding, "replace", newline="") as text:
+            while more := text.read(max(size, len(unfinished))):
+                found = list(record.finditer(block := unfinished + more))
+                unfinished = found.pop()[0] if found and found[-1].end() == len(block) else ""
+                yield from (match[0] for match in found)
+        if unfinished:
+            yield unfinished
+
+    # Inside quotes, what comes first is the rest of an earlier record.
+    return islice(all_records(), int(quoted), None)
+
+
+def _about(records: Iterable[str], size: int) -> Iterator[list[str]]:
+    """The records in lists of about ``size`` characters; one empty list if there are none."""
+    some, held = [], 0
+    for record in records:
+        if held >= size:
+            yield some
+            some, held = [], 0
+        some.append(record)
+        held += len(record)
+    yield some
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        yield from batch["file_path"].to_pylist()
+        yield from batch.to_pylist()

@@ -3,58 +3,113 @@
 Spark's ``binaryFile`` source lists a whole tree on one machine, and leaves out empty files and
 names that start with "." or "_". An inbox can hold more files than that listing can, and every
 one must be accounted for, so trees are walked and read by the executors.
+
+Listing and fetching are separate steps. An inbox without a ``content`` column is a bare listing,
+which a job narrows down before it opens any file.
 """
 
 from functools import partial
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators.frames import constant_frame, empty_frame, spread, union_all
 from stallbook.operators.mail import only_mails
-from stallbook.operators.sheets import RECORD, RECORDS_BEFORE
+from stallbook.operators.sheets import RECORDS_BEFORE
 from stallbook.schemas import MAIL_SUFFIX, RAW_FILES, SHEET_FILES
 from stallbook.sources import file_tasks
 from stallbook.sources.filesystem import Location
 from stallbook.sources.scratch import materialize_measured
+from stallbook.sources.sheet_ranges import read_in_ranges
 
 PACKED_SUFFIX = ".parquet"
 SHEET_SUFFIX = ".csv"
 
-_ENTRIES = "file_path string, file_mtime bigint, is_folder boolean"
+_ENTRIES = "file_path string, file_mtime bigint, size bigint, is_folder boolean"
 _FILES_PER_TASK = 2000
 
+# The listing behind each DataFrame that ``read_inbox`` has handed out.
+_listings: WeakKeyDictionary[DataFrame, DataFrame] = WeakKeyDictionary()
 
-def read_inbox(spark: SparkSession, path: str) -> DataFrame:
-    """The mails at ``path``, as ``file_path``, ``file_mtime`` and ``content``.
 
-    ``path`` is a packed table (ending in ".parquet"), a folder tree, or one file whose suffix is
-    ".mail" in any case. Anything else, and a missing path, gives no rows. A file is only opened
-    if its content is needed, so filters and semi joins on the path save reading it.
+def list_inbox(spark: SparkSession, inbox: str | DataFrame) -> DataFrame:
+    """The ``file_path`` and ``file_mtime`` of each mail, with ``content`` only if it is in a table.
+
+    ``inbox`` is a DataFrame of files, a packed table (ending in ".parquet"), a folder tree, or one
+    file whose suffix is ".mail" in any case. Anything else, and a missing path, gives no rows.
     """
-    location = Location(spark, path)
+    if isinstance(inbox, DataFrame):
+        return _listings[inbox] if inbox in _listings else only_mails(inbox)
+    location = Location(spark, inbox)
     if not location.exists():
         return empty_frame(spark, RAW_FILES)
     if str(location).endswith(PACKED_SUFFIX):
         return spread(only_mails(spark.read.schema(RAW_FILES).parquet(str(location))), "file_path")
     if not (location.is_folder() or str(location).lower().endswith(MAIL_SUFFIX)):
         return empty_frame(spark, RAW_FILES)
+    return _list_files(spark, [str(location)], MAIL_SUFFIX).drop("size")
+
+
+def read_inbox(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`list_inbox` with every mail's ``content``. A load still opens only what it needs."""
+    listing = list_inbox(spark, path)
+    mails = with_content(listing)
+    if mails is not listing:
+        _listings[mails] = listing
+    return mails
+
+
+def with_content(inbox: DataFrame, glance: bool = False) -> DataFrame:
+    """An inbox with ``content``, which is null for a file that has vanished or can't be read.
+
+    A ``glance`` needs only the first line, and may leave out the rest of a file.
+    """
+    if "content" in inbox.columns:
+        return inbox
+    return inbox.withColumn("content", _fetched(F.col("file_path"), F.lit(glance))["content"])
 
-    @F.arrow_udf("binary")
-    def read_files(paths: pa.Array) -> pa.Array:
-        return file_tasks.contents(paths)
 
-    listing = _list_files(spark, [str(location)], MAIL_SUFFIX)
-    return listing.withColumn("content", read_files("file_path"))
+def open_mails(inbox: DataFrame, chosen: DataFrame, glance: Column) -> DataFrame:
+    """Add the ``content`` of an inbox's ``chosen`` paths. No other file is opened.
 
+    Where ``glance`` holds, a long file is only read through its first line, until
+    :func:`read_to_end` is asked for the rest.
+    """
+    chosen, found = materialize_measured(chosen, files=F.count("*"))
+    if "content" in inbox.columns:
+        return inbox.select("file_path", "content").join(chosen, "file_path")
+    fetched = _fetched(F.col("file_path"), glance)
+    opened = {name: fetched[name] for name in ("content", "cut_short")}
+    return dealt_out(chosen, found["files"]).withColumns(opened)
+
+
+def read_to_end(opened: DataFrame) -> DataFrame:
+    """Complete what :func:`open_mails` cut short. A file that changed meanwhile is unreadable."""
+    if "cut_short" not in opened.columns:
+        return opened
+    start, cut_short = F.col("content"), F.col("cut_short")
+    whole = _fetched(F.when(cut_short, F.col("file_path")), F.lit(False))["content"]
+    content = F.when(~cut_short, start).when(F.startswith(whole, start), whole)
+    return opened.withColumn("content", content).drop("cut_short")
+
+
+def dealt_out(files: DataFrame, count: int) -> DataFrame:
+    """``count`` files in tasks of a few thousand, since opening one costs far more than its row."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(min(count, cores), count // _FILES_PER_TASK, 1), "file_path")
 
-def read_sheets(spark: SparkSession, *paths: str, piece_size: int = 1 << 20) -> DataFrame:
+
+def read_sheets(
+    spark: SparkSession, *paths: str, piece_size: int = 1 << 20, range_bytes: int = 16 << 20
+) -> DataFrame:
     """The sheets at ``paths``, as ``file_path``, ``content`` and ``records_before``.
 
     Each path is a packed table (ending in ".parquet"), a folder tree of ".csv" files, or a file.
-    A file that several of the paths lead to is read once. It may be of any size: it comes in
-    pieces of whole records, of about ``piece_size`` characters, that each start with its header.
+    A file that several of the paths lead to is read once. It may be of any size: tasks read it
+    ``range_bytes`` each, and it comes in pieces of whole records, of about ``piece_size``
+    characters, that each start with its header.
     """
     locations = {str(location): location for location in (Location(spark, p) for p in paths)}
     if missing := [name for name, location in locations.items() if not location.exists()]:
@@ -67,20 +122,27 @@ def read_sheets(spark: SparkSession, *paths: str, piece_size: int = 1 << 20) ->
     if plain := [name for name in locations if name not in packed]:
         files = _list_files(spark, plain, SHEET_SUFFIX)
         files = files.join(sheets[0], "file_path", "anti") if packed else files
-        cut = partial(file_tasks.sheet_pieces, record=RECORD, size=piece_size)
-        pieces = files.mapInArrow(cut, f"{SHEET_FILES}, {RECORDS_BEFORE} bigint")
+        pieces = read_in_ranges(files, range_bytes, piece_size)
         sheets.append(pieces.repartition("file_path", RECORDS_BEFORE))
     return union_all(sheets)
 
 
 def pack(files: DataFrame, destination: str) -> DataFrame:
-    """Write many small files as one new Parquet table, so later loads needn't open them again."""
+    """Write many small files as one new Parquet table, so later loads needn't open them again.
+
+    A file that can't be read keeps its row, without content, and a load sets it aside.
+    """
     if not destination.endswith(PACKED_SUFFIX):
         raise ValueError(f"A packed table's name must end in {PACKED_SUFFIX}: {destination}")
+    files = with_content(files)
     files.hint("rebalance").write.parquet(destination)
     return files.sparkSession.read.schema(files.schema).parquet(destination)
 
 
+def _fetched(path: Column, glance: Column) -> Column:
+    return F.arrow_udf(file_tasks.contents, "content binary, cut_short boolean")(path, glance)
+
+
 def _list_files(spark: SparkSession, roots: list[str], suffix: str) -> DataFrame:
     """The files among ``roots``, and those with ``suffix`` below them, one depth at a time."""
     cores = spark.sparkContext.defaultParallelism
@@ -97,5 +159,4 @@ def _list_files(spark: SparkSession, roots: list[str], suffix: str) -> DataFrame
         folders, folder_count = entries.where("is_folder"), found["folders"]
         file_count += found["files"]
     files = union_all(depths).dropDuplicates(["file_path"]) if roots[1:] else union_all(depths)
-    tasks = max(min(file_count, cores), file_count // _FILES_PER_TASK, 1)
-    return files.repartition(tasks, "file_path")
+    return dealt_out(files, file_count)
