@@ -13,9 +13,11 @@ from stallbook.sources.scratch import materialize
 def check_updates(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     """Add ``reason`` to each update that applying them in ``update_id`` order would reject.
 
+    It is the first of these that applies:
+
     - "link_count": it doesn't set exactly one of ``sale_id`` and ``purchase_id``.
+    - "link_conflict": its path's row links to the other kind of fact by then.
     - "mail_id_taken": another path carries its mail id, in the ledger or an earlier update.
-    - "link_conflict": its path's row links to the other kind of fact, so it would have both.
 
     No replay is needed: a path's kind is fixed by its stored row or first passing update, and a
     mail id is only free for the first path that names it, until a second one does.
@@ -27,17 +29,14 @@ def check_updates(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     screened = lookup(updates, _first_two_claims(ledger, updates), ["mail_id"], "left")
     screened = materialize(screened.select(*updates.columns, reason.alias("reason")))
 
-    links = F.struct(is_sale.alias("sale"), is_purchase.alias("purchase"))
-    stored = ledger.where(is_sale | is_purchase).select("file_path", links.alias("stored"))
-    kinds = (
-        screened.where(F.isnull("reason"))
-        .groupBy("file_path")
-        .agg(F.min_by(links, "update_id").alias("first"))
-        .join(stored, "file_path", "left")
-        .select("file_path", F.coalesce("stored", "first").alias("links"))
-    )
+    passed = screened.where(F.isnull("reason"))
+    turn = _turn(F.col("update_id"))
+    links = F.struct(turn.alias("turn"), is_sale.alias("sale"), is_purchase.alias("purchase"))
+    linking = union_all([ledger.where(is_sale | is_purchase), passed])
+    kinds = linking.groupBy("file_path").agg(F.min(links).alias("links"))
     other_kind = (is_sale & F.col("links.purchase")) | (is_purchase & F.col("links.sale"))
-    reason = F.coalesce("reason", F.when(other_kind, "link_conflict"))
+    conflicts = (is_sale != is_purchase) & other_kind & (turn > F.col("links.turn"))
+    reason = F.when(conflicts, "link_conflict").otherwise(F.col("reason"))
     checked = lookup(screened, kinds, ["file_path"], "left")
     return checked.select(*updates.columns, reason.alias("reason"))
 
