@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from functools import cached_property, reduce
+from hashlib import sha256
 from itertools import batched, groupby
 from operator import or_
 from typing import NamedTuple, Protocol
@@ -17,6 +18,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.numbers import wide_sum
 from stallbook.functions.text import caseless, caseless_literal, grams
 from stallbook.operators.frames import union_all, with_computed
 from stallbook.sources.scratch import materialize
@@ -46,6 +48,10 @@ class Rule(NamedTuple):
 class Rules(Protocol):
     """A rule set, applied to rows with ``kind``, ``vendor`` and ``item``."""
 
+    @property
+    def fingerprint(self) -> str:
+        """A short text that changes whenever a rule does."""
+
     def with_first_match(self, trades: DataFrame) -> DataFrame:
         """Add ``rule``: the winner's priority, profession and category; null without a match."""
 
@@ -68,6 +74,10 @@ class RuleList:
     def __init__(self, rules: Iterable[Rule]):
         self.rules = sorted(rules, key=lambda rule: rule.priority)
 
+    @property
+    def fingerprint(self) -> str:
+        return sha256(json.dumps(self.rules).encode()).hexdigest()
+
     def with_first_match(self, trades: DataFrame) -> DataFrame:
         rows, place = _with_texts(trades), F.lit(None).cast("int")
         for runs in self._steps():
@@ -118,6 +128,10 @@ class RuleTable:
             F.struct("priority", "profession", "category").alias("rule"),
         )
 
+    @cached_property
+    def fingerprint(self) -> str:
+        return str(self._patterns.agg(wide_sum(F.xxhash64(F.to_json(F.struct("*"))))).first()[0])
+
     def with_first_match(self, trades: DataFrame) -> DataFrame:
         texts = _with_texts(trades)
         winners = self._matches(texts).groupBy(*_NAMES).agg(F.min("rule").alias("rule"))

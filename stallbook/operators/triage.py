@@ -3,6 +3,9 @@
 The rules read as if files were taken one at a time: the first usable copy of an id wins, and
 later ones are skipped. Here each becomes a minimum per mail id, so any number of copies of one
 mail is reduced before a shuffle.
+
+A mail is looked at no further than needed: first its path, then its first line or its digest, and
+only then is it parsed.
 """
 
 from collections.abc import Callable
@@ -13,14 +16,18 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.numbers import sum_or_zero
 from stallbook.functions.text import path_order
-from stallbook.operators.frames import empty_frame, union_all
+from stallbook.operators.bloom import bloom_filtered
+from stallbook.operators.frames import empty_frame, lookup, union_all
+from stallbook.operators.links import reparsable
 from stallbook.operators.mail import parse_mails, with_mail_id
-from stallbook.schemas import LEDGER, PURCHASE, SALE
-from stallbook.sources.scratch import materialize
+from stallbook.schemas import LEDGER, OPEN_LINKS, PURCHASE, SALE
+from stallbook.sources.raw_files import open_mails, read_to_end, with_content
+from stallbook.sources.scratch import materialize, materialize_measured
 
 INSERTED, REPARSED, SKIPPED, FAILED = "inserted", "reparsed", "skipped", "failed"
 
-_KEPT_IDS = "struct<sale_id bigint, purchase_id bigint>"
+# Takes one column of paths or mail ids, and gives at least the ledger rows that have one of them.
+LedgerSearch = Callable[[DataFrame], DataFrame]
 
 
 def by_path() -> Column:
@@ -28,21 +35,22 @@ def by_path() -> Column:
     return path_order("file_path")
 
 
-def by_arrival() -> Column:
+def by_arrival(mtime: Column | str = "file_mtime", path: Column | str = "file_path") -> Column:
     """The order in which a stream takes files."""
-    return F.struct(F.col("file_mtime"), by_path().alias("path"))
+    return F.struct(mtime, path_order(path)).cast("struct<mtime bigint, path string>")
 
 
 def new_mail(inbox: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per unknown mail id, its first usable copy at an unknown path, and how many there are."""
+    known_paths = bloom_filtered(ledger, inbox.select("file_path"))
+    newcomers = materialize(with_mail_id(inbox.join(known_paths, "file_path", "anti")))
+    known_ids = _holders(bloom_filtered(ledger, newcomers.select("mail_id")))
     first = F.min_by(F.struct("file_path", "file_mtime"), by_path())
     return (
-        parse_mails(inbox.join(ledger, "file_path", "anti"))
+        parse_mails(lookup(newcomers, known_ids, ["mail_id"], "anti").drop("mail_id"))
         .where(F.isnull("reason"))
         .groupBy("mail_id")
         .agg(first.alias("first"), F.count("*").alias("copies"))
-        .join(_holders(ledger), "mail_id", "left")
-        .where(F.isnull("holders"))
         .select("mail_id", "first.*", "copies")
     )
 
@@ -56,106 +64,119 @@ def incomplete_mail(ledger: DataFrame, sales: DataFrame, purchases: DataFrame) -
     )
 
 
-def reparsable(ledger: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The paths of :func:`incomplete_mail`, with the fact ids they may keep as ``reparse``.
-
-    Should several ledger rows link to one fact, only the oldest may keep its id.
-    """
-    links = _incomplete_links(ledger, sales, purchases)
-    owners = links.groupBy("kind", "fact_id").agg(F.min_by("file_path", "id").alias("file_path"))
-    kept = [
-        F.max(F.when(F.col("kind") == kind, F.col("fact_id"))).alias(f"{kind}_id")
-        for kind in (SALE, PURCHASE)
-    ]
-    paths = union_all([links.select("file_path"), owners]).groupBy("file_path")
-    return paths.agg(F.struct(*kept).alias("reparse"))
-
-
 @dataclass(frozen=True)
 class Triage:
-    """An ``inbox``, and those of its mails that had to be ``examined``. The others are skipped."""
+    """What becomes of each mail of an ``inbox``.
+
+    Those that had to be parsed are ``examined``. Those that are ``unchanged`` count as reparsed,
+    though nothing has to be done for them. All others are skipped.
+    """
 
     inbox: DataFrame
     examined: DataFrame
+    unchanged: DataFrame
 
     def passed_over(self) -> DataFrame:
         """The known mails that weren't parsed. Using their ``mail_id`` reads their first lines."""
-        known = with_mail_id(self.inbox.join(self.examined, "file_path", "anti"))
-        return known.select("file_path", "mail_id", F.lit(SKIPPED).alias("outcome"))
+        others = union_all(rows.select("file_path") for rows in (self.examined, self.unchanged))
+        known = with_content(self.inbox.join(others, "file_path", "anti"), glance=True)
+        return with_mail_id(known).select("file_path", "mail_id", F.lit(SKIPPED).alias("outcome"))
+
+    def tally(self) -> DataFrame:
+        """One row with the number of mails ``found``, and of each outcome."""
+        outcomes = (rows.select("outcome") for rows in (self.examined, self.unchanged))
+        counted = {n: F.count_if(F.col("outcome") == n) for n in (INSERTED, REPARSED, FAILED)}
+        found = F.count("file_path")
+        counted |= {"found": found, SKIPPED: found - sum(counted.values())}
+        return union_all([self.inbox.select("file_path"), *outcomes]).agg(
+            *(counted[name].alias(name) for name in ("found", INSERTED, REPARSED, SKIPPED, FAILED))
+        )
 
     def counts(self) -> DataFrame:
         """One row of ``found``, ``inserted`` (reparses included), ``skipped`` and ``failed``."""
-        found, outcome = F.count("file_path"), F.col("outcome")
-        inserted = F.count_if(outcome.isin(INSERTED, REPARSED))
-        failed = F.count_if(outcome == FAILED)
-        return union_all([self.inbox.select("file_path"), self.examined.select("outcome")]).agg(
-            found.alias("found"),
-            inserted.alias("inserted"),
-            (found - inserted - failed).alias("skipped"),
-            failed.alias("failed"),
-        )
+        return self.tally().withColumn(INSERTED, F.col(INSERTED) + F.col(REPARSED)).drop(REPARSED)
 
 
 def triage(
     inbox: DataFrame,
-    ledger: DataFrame | None = None,
-    to_reparse: DataFrame | None = None,
+    search: LedgerSearch | None = None,
+    open_links: DataFrame | None = None,
     order: Callable[[], Column] = by_path,
     zone: str = "UTC",
+    settings: str = "",
 ) -> Triage:
-    """Look the paths up in the ledger, and parse only the mails that a load may have to store.
+    """Look the mails up in the ledger, if there is one, and parse those that may have to be stored.
+
+    A known path is skipped unless it has one of the ``open_links``; then it is reparsed if it is
+    usable and its id is free, and fails otherwise. Reparses come first, as they can free or take
+    ids. An unknown path is inserted if it is the first usable copy of a free id, skipped if the id
+    is taken by then, and fails otherwise.
 
-    A known path is skipped unless ``to_reparse`` lists it; then it is reparsed if it is usable
-    and its id is free, and fails otherwise. Reparses come first, as they can free or take ids.
-    An unknown path is inserted if it is the first usable copy of a free id, skipped if the id is
-    taken by then, and fails otherwise. An examined mail gets its ``outcome`` and its path's ledger
-    row as the struct ``entry``. Only unusable ones keep their ``content``.
+    An examined mail gets its ``outcome``, its path's ledger row as the struct ``entry``, and a
+    ``digest`` of the file, the zone and the load's other ``settings``. Only unusable ones keep
+    their ``content``. A mail whose open link has that digest already is unchanged.
     """
-    if ledger is None:
-        ledger = empty_frame(inbox.sparkSession, LEDGER.columns)
-        files = _with_standing(parse_mails(inbox, zone), ledger, None)
+    spark, is_new = inbox.sparkSession, F.isnull("entry")
+    digest = F.xxhash64("content", "file_mtime", F.lit(zone), F.lit(settings))
+    if open_links is None:
+        open_links = empty_frame(spark, OPEN_LINKS.columns)
+    if search is None:
+        ledger = empty_frame(spark, LEDGER.columns)
+        wanted = _with_standing(with_content(inbox), ledger, open_links)
+        holders, unchanged = _holders(ledger), with_mail_id(wanted).limit(0)
     else:
-        paths = _with_standing(inbox.select("file_path"), ledger, to_reparse)
-        due = materialize(paths.where(F.isnull("entry") | F.isnotnull("reparse")))
-        files = parse_mails(inbox.join(due, "file_path", "semi"), zone).join(due, "file_path")
+        ledger = search(inbox.select("file_path"))
+        paths = _with_standing(inbox.select("file_path", "file_mtime"), ledger, open_links)
+        opened = open_mails(inbox, paths.where(is_new | F.isnotnull("reparse")), glance=is_new)
+        opened, unchanged = _split_by_digest(with_mail_id(opened), digest)
+        holders = materialize(_holders(search(opened.select("mail_id"))))
+        wanted = read_to_end(_without_known_copies(opened, holders)).drop("mail_id")
+
     unusable_content = F.when(F.isnotnull("reason"), F.col("content"))
-    files = materialize(files.withColumn("content", unusable_content)).withColumn("turn", order())
+    files = parse_mails(wanted, zone).withColumns({"digest": digest, "content": unusable_content})
+    examined = _with_outcomes(materialize(files).withColumn("turn", order()), holders)
+    unchanged = unchanged.select("file_path", "mail_id", "entry", F.lit(REPARSED).alias("outcome"))
+    return Triage(inbox, examined, unchanged)
+
+
+def _with_standing(files: DataFrame, ledger: DataFrame, open_links: DataFrame) -> DataFrame:
+    entry = F.struct("id", "mail_id", "file_mtime", "sale_id", "purchase_id").alias("entry")
+    files = files.join(ledger.select("file_path", entry), "file_path", "left")
+    return files.join(reparsable(open_links), "file_path", "left")
+
+
+def _split_by_digest(opened: DataFrame, digest: Column) -> tuple[DataFrame, DataFrame]:
+    """The mails that need a closer look, and those that would come out just as they are stored."""
+    same = F.col("reparse.digest").eqNullSafe(digest)
+    marked = opened.withColumns({"same": same, "content": F.when(~same, F.col("content"))})
+    marked, found = materialize_measured(marked, same=F.count_if("same"))
+    unchanged = marked.where("same") if found["same"] else marked.limit(0)
+    return marked.where(~F.col("same")).drop("same"), unchanged
 
+
+def _without_known_copies(opened: DataFrame, holders: DataFrame) -> DataFrame:
+    """Drop the mails at unknown paths whose id the ledger holds, unless a reparse may free it."""
+    given_up = opened.where(F.col("mail_id") != F.col("entry.mail_id")).select("entry.mail_id")
+    held = holders.join(given_up, "mail_id", "anti").select(F.col("mail_id").alias("held_id"))
+    return opened.join(held, F.isnull("entry") & (F.col("mail_id") == F.col("held_id")), "anti")
+
+
+def _with_outcomes(files: DataFrame, holders: DataFrame) -> DataFrame:
     usable, turn = F.isnull("reason"), F.col("turn")
     wins_reparse = F.isnull("taken") | (turn == F.col("reparsed_turn"))
     outcome = (
         F.when(F.isnotnull("reparse"), F.when(usable & wins_reparse, REPARSED).otherwise(FAILED))
-        .when(F.isnotnull("entry") | F.col("taken") | (turn > F.col("first_turn")), SKIPPED)
+        .when(F.col("taken") | (turn > F.col("first_turn")), SKIPPED)
         .when(usable, INSERTED)
         .otherwise(FAILED)
     )
-    triaged = files.join(materialize(_contested_ids(files, ledger)), "mail_id", "left")
-    triaged = triaged.withColumn("outcome", outcome)
+    judged = files.join(materialize(_contested_ids(files, holders)), "mail_id", "left")
     reason = F.coalesce("reason", F.when(F.col("outcome") == FAILED, "mail_id_taken"))
     working = ["turn", "reparsed_turn", "first_turn", "taken"]
-    return Triage(inbox, triaged.withColumn("reason", reason).drop(*working))
-
-
-def entries_for(inbox: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ledger rows that share a path or an id with a mail, which are all that a load needs.
-
-    For a small batch this is one filtered scan, and saves shuffling the whole ledger.
-    """
-    names = F.explode(F.array("file_path", "mail_id")).alias("name")
-    wanted = materialize(with_mail_id(inbox).select(names).distinct())
-    found = ledger.select("*", names).join(wanted, "name", "semi")
-    return materialize(found.drop("name").distinct())
-
-
-def _with_standing(files: DataFrame, ledger: DataFrame, to_reparse: DataFrame | None) -> DataFrame:
-    entry = F.struct("id", "mail_id", "file_mtime", "sale_id", "purchase_id").alias("entry")
-    files = files.join(ledger.select("file_path", entry), "file_path", "left")
-    if to_reparse is None:
-        return files.withColumn("reparse", F.lit(None).cast(_KEPT_IDS))
-    return files.join(to_reparse, "file_path", "left")
+    return judged.withColumn("outcome", outcome).withColumn("reason", reason).drop(*working)
 
 
-def _contested_ids(files: DataFrame, ledger: DataFrame) -> DataFrame:
+def _contested_ids(files: DataFrame, holders: DataFrame) -> DataFrame:
     """The few ids that some file can't simply have.
 
     For each: the turn of the file reparsed under it, whether it is ``taken`` after all reparses,
@@ -163,7 +184,6 @@ def _contested_ids(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     usable, newcomers = F.isnull("reason"), files.where(F.isnull("entry"))
     bidders = files.where(usable & F.isnotnull("reparse"))
-    holders = _holders(ledger.join(files.select("mail_id").distinct(), "mail_id", "semi"))
     claims = [
         holders,
         _reparse_claims(bidders, holders),

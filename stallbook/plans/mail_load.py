@@ -1,8 +1,10 @@
 """Load an inbox of vendor mails into a store, whether it is empty or not."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +13,26 @@ from stallbook.functions.dates import moment, utc_now
 from stallbook.operators import triage
 from stallbook.operators.frames import union_all, with_new_ids
 from stallbook.operators.labelling import Labeller
-from stallbook.operators.mail import only_mails, parse_mails
-from stallbook.plans.booking import TRADE, book, fact_links, facts_behind, log_entry, quarantine
-from stallbook.schemas import LEDGER, MAIL_REJECTS, PURCHASES, SALE, SALES
-from stallbook.sources.raw_files import read_inbox
-from stallbook.sources.scratch import materialize
+from stallbook.operators.mail import parse_mails
+from stallbook.plans import link_upkeep
+from stallbook.plans.booking import (
+    TRADE,
+    book,
+    fact_links,
+    facts_behind,
+    linked_trades,
+    log_entry,
+    quarantine,
+)
+from stallbook.schemas import LEDGER, MAIL_REJECTS, OPEN_LINKS, SALE
+from stallbook.sources.raw_files import list_inbox
+from stallbook.sources.scratch import materialize, materialize_measured
 from stallbook.sources.store import Change, Snapshot, Store, append, delete, upsert
 
 
 @dataclass(frozen=True)
 class MailLoad:
-    """A finished load: the state it left, how it judged the mails, and the trades it accepted."""
+    """A finished load: the state it left, how it judged the mails, and the trades it parsed."""
 
     snapshot: Snapshot
     triaged: triage.Triage
@@ -32,13 +43,30 @@ class MailLoad:
         """Each file's id and outcome, with the trade that it stands for in the store."""
         file = ["file_path", "mail_id", "outcome"]
         refused = self.triaged.examined.where(~_is_stored()).select(*file)
-        return union_all([refused, self.triaged.passed_over(), self.trades.select(*file, *TRADE)])
+        links = self.triaged.unchanged.select(*file, "entry.sale_id", "entry.purchase_id")
+        stored = union_all([self.trades, linked_trades(self.snapshot, links, *file)])
+        return union_all([refused, self.triaged.passed_over(), stored.select(*file, *TRADE)])
 
     def counts(self) -> dict[str, int]:
         """How many mails were found, inserted, skipped and failed."""
         return self.triaged.counts().first().asDict()
 
 
+@dataclass(frozen=True)
+class PlannedLoad:
+    """A load whose ``changes`` to the state ``before`` it are worked out, but not yet made."""
+
+    before: Snapshot
+    triaged: triage.Triage
+    trades: DataFrame
+    changes: Sequence[Change]
+
+    def commit(self, *also: Change, marks: dict | None = None) -> MailLoad:
+        """Make the changes, in one step with the caller's own."""
+        after = self.before.commit(*self.changes, *also, marks=marks)
+        return MailLoad(after, self.triaged, self.trades)
+
+
 @dataclass(frozen=True)
 class MailLoader:
     """Loads mail into ``store``. Each load is one commit, so a stopped one can simply be rerun.
@@ -57,72 +85,52 @@ class MailLoader:
         """Skip known mail, reparse mail whose fact lacks labels, and add new mail once.
 
         ``inbox`` is one mail file, a folder tree, a packed table, or a DataFrame of such files.
-        Skipped mail isn't read, and a reparse writes only the rows that come out differently.
+        A known path isn't opened, and a known id is read no further than its first line. A reparse
+        is spared if neither the file nor the rules have changed since the last one, and otherwise
+        writes only the rows that come out differently. A file that can't be read is set aside.
         """
-        before = self.store.snapshot()
-        if not before.partitions(LEDGER):
-            return self.add_new(inbox)
-        triaged = self._triage(self._files(inbox), before.read(LEDGER), _reparsable(before))
-        return self._commit(before, triaged, reparsing=True)
+        return self.plan(inbox).commit()
 
     def reparse(self, inbox: str | DataFrame) -> MailLoad:
         """Only replace the facts that lack labels, by parsing their mails again."""
-        before = self.store.snapshot()
-        to_reparse = materialize(_reparsable(before))
-        files = self._files(inbox).join(to_reparse, "file_path", "semi")
-        triaged = self._triage(files, before.read(LEDGER), to_reparse)
-        return self._commit(before, triaged, reparsing=True)
-
-    def add_new(
-        self, inbox: str | DataFrame, marks: dict | None = None, also: Sequence[Change] = ()
-    ) -> MailLoad:
-        """Only add new mail, and commit ``marks`` and ``also`` with it. No stored fact is read."""
-        before, files, ledger = self.store.snapshot(), self._files(inbox), None
-        if before.partitions(LEDGER):
-            ledger = triage.entries_for(files, before.read(LEDGER))
-        triaged = self._triage(files, ledger, None)
-        return self._commit(before, triaged, *also, reparsing=False, marks=marks)
+        links = link_upkeep.with_open_links(self.store.snapshot()).read(OPEN_LINKS)
+        return self._plan(self._files(inbox).join(links, "file_path", "semi"), True).commit()
+
+    def add_new(self, inbox: str | DataFrame, marks: dict | None = None) -> MailLoad:
+        """Only add new mail, and commit ``marks`` with it. No stored fact is read."""
+        return self.plan(inbox, reparsing=False).commit(marks=marks)
+
+    def plan(self, inbox: str | DataFrame, reparsing: bool = True) -> PlannedLoad:
+        """Work out a :meth:`load`, or without ``reparsing`` an :meth:`add_new`."""
+        return self._plan(self._files(inbox), reparsing)
 
     def _files(self, inbox: str | DataFrame) -> DataFrame:
-        if isinstance(inbox, DataFrame):
-            return only_mails(inbox)
-        return read_inbox(self.store.spark, inbox)
-
-    def _triage(
-        self, files: DataFrame, ledger: DataFrame | None, to_reparse: DataFrame | None
-    ) -> triage.Triage:
-        return triage.triage(files, ledger, to_reparse, self.order, self.zone)
-
-    def _commit(
-        self,
-        before: Snapshot,
-        triaged: triage.Triage,
-        *also: Change,
-        reparsing: bool,
-        marks: dict | None = None,
-    ) -> MailLoad:
-        now = self.clock()
-        trades = self.labeller.apply(triaged.examined.where(_is_stored()).drop("content", "reason"))
-        trades = materialize(_with_ids(trades, before.last_id))
-        entries = trades.select("*", moment(now).alias("inserted_at"), *fact_links())
+        return list_inbox(self.store.spark, inbox)
 
-        is_new = F.isnull("entry")
-        changes = [append(LEDGER, entries.where(is_new))]
+    def _plan(self, files: DataFrame, reparsing: bool) -> PlannedLoad:
+        before, links, now = self.store.snapshot(), None, self.clock()
         if reparsing:
-            added, removed = _differences(before, trades.where(~is_new))
-            changes += book(before, union_all([trades.where(is_new), added]), removed)
-            entry = F.struct(*entries.schema["entry"].dataType.names)
-            changes.append(upsert(LEDGER, entries.where(F.col("entry") != entry)))
-        else:
-            changes += book(before, trades)
-        after = before.commit(
-            *changes,
-            *_quarantine(before, triaged.examined, trades),
-            log_entry("mail", now, triaged.counts()),
-            *also,
-            marks=marks,
+            before = link_upkeep.with_open_links(before)
+            links = before.find(OPEN_LINKS, files.select("file_path"))
+        search = partial(before.find, LEDGER) if before.partitions(LEDGER) else None
+        settings = json.dumps([self.labeller.rules.fingerprint, self.labeller.tag])
+        triaged = triage.triage(files, search, links, self.order, self.zone, settings)
+
+        trades = self.labeller.apply(triaged.examined.where(_is_stored()).drop("content", "reason"))
+        old_month = F.when(F.isnotnull("entry"), F.struct("reparse.month"))
+        trades, found = materialize_measured(
+            _with_ids(trades, before.last_id), replaced=F.to_json(F.collect_set(old_month))
         )
-        return MailLoad(after, triaged, trades)
+        months = [known.get("month") for known in json.loads(found["replaced"])]
+        entries = trades.select("*", moment(now).alias("inserted_at"), *fact_links())
+        changes = [
+            *(_with_reparses(before, entries, months) if months else book(before, trades)),
+            append(LEDGER, entries.where(F.isnull("entry"))),
+            link_upkeep.after_load(before, trades),
+            *_quarantine(before, triaged, trades),
+            log_entry("mail", now, triaged.counts()),
+        ]
+        return PlannedLoad(before, triaged, trades, changes)
 
 
 def quarantine_unusable(inbox: DataFrame, store: Store) -> DataFrame:
@@ -135,17 +143,25 @@ def _is_stored() -> Column:
     return F.col("outcome").isin(triage.INSERTED, triage.REPARSED)
 
 
-def _differences(before: Snapshot, reparsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The facts that reparses add and remove. One that comes out as it is stored is in neither."""
-    stored = facts_behind(before, reparsed.select("entry.*"))
+def _with_reparses(before: Snapshot, trades: DataFrame, months: list[str | None]) -> list[Change]:
+    """Book trades of which some replace facts in these ``months``; None stands for any month.
+
+    A fact or ledger row that comes out just as it is stored is left alone.
+    """
+    is_new = F.isnull("entry")
+    reparsed = trades.where(~is_new)
+    old_entries = reparsed.select("file_path", "entry.*")
+    stored = facts_behind(before, old_entries, None if None in months else months)
     signed = [rows.withColumn("sign", F.lit(sign)) for rows, sign in ((reparsed, 1), (stored, -1))]
     balance = union_all(signed).groupBy("fact_id", *TRADE).agg(F.sum("sign").alias("sign"))
     moved = materialize(balance.where("sign != 0"))
-    return moved.where("sign > 0"), moved.where("sign < 0")
-
-
-def _reparsable(before: Snapshot) -> DataFrame:
-    return triage.reparsable(before.read(LEDGER), before.read(SALES), before.read(PURCHASES))
+    added = union_all([trades.where(is_new), moved.where("sign > 0")])
+    entry = F.struct(*trades.schema["entry"].dataType.names)
+    return [
+        *book(before, added, moved.where("sign < 0")),
+        upsert(LEDGER, reparsed.where(F.col("entry") != entry)),
+        *link_upkeep.after_reparse(before, old_entries),
+    ]
 
 
 def _with_ids(trades: DataFrame, last_id: int) -> DataFrame:
@@ -157,9 +173,10 @@ def _with_ids(trades: DataFrame, last_id: int) -> DataFrame:
     )
 
 
-def _quarantine(before: Snapshot, triaged: DataFrame, trades: DataFrame) -> list[Change]:
+def _quarantine(before: Snapshot, triaged: triage.Triage, trades: DataFrame) -> list[Change]:
     """Set bad mails aside, and release those that were set aside before but have now loaded."""
+    loaded = union_all(rows.select("file_path") for rows in (trades, triaged.unchanged))
     return [
-        quarantine(before, MAIL_REJECTS, triaged.where(F.isnotnull("reason"))),
-        delete(MAIL_REJECTS, before.read(MAIL_REJECTS).join(trades, "file_path", "semi")),
+        quarantine(before, MAIL_REJECTS, triaged.examined.where(F.isnotnull("reason"))),
+        delete(MAIL_REJECTS, before.read(MAIL_REJECTS).join(loaded, "file_path", "semi")),
     ]

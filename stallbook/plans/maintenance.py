@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.customers import customer_totals
+from stallbook.operators.frames import union_all
 from stallbook.operators.labelling import all_facts, backfilled
 from stallbook.operators.ledger import check_updates, updated_entries
+from stallbook.operators.links import open_links
 from stallbook.operators.quality import constraint_violations
 from stallbook.operators.rules import Rules
+from stallbook.plans import link_upkeep
 from stallbook.plans.booking import quarantine
 from stallbook.schemas import (
     CUSTOMER_NAMES,
     CUSTOMERS,
+    FACTS,
     LEDGER,
+    OPEN_LINKS,
     PURCHASE,
     PURCHASES,
     SALE,
@@ -21,27 +26,36 @@ from stallbook.schemas import (
     Table,
 )
 from stallbook.sources.scratch import materialize
-from stallbook.sources.store import Snapshot, Store, link, replace, upsert
+from stallbook.sources.store import BUCKET_BYTES, Snapshot, Store, link, replace, upsert
 
 VIOLATIONS = "constraint_violations"
+# Each load adds folders. Jobs that run by themselves merge a part's once it has more than this.
+MAX_FOLDERS = 30
 
 
 def adopt(store: Store, paths: dict[Table, str]) -> Snapshot:
     """Start a store from existing Parquet tables of sales, purchases, customers or the ledger.
 
-    Facts and ledger are read in place and never changed; the first job that alters one of their
-    rows copies that table into the store. Customers are written anew, with totals from the sales.
+    Facts are read in place and never changed; the first job that alters one of their rows copies
+    that table into the store. The ledger and the customers, with totals from the sales, are copied
+    into buckets at once, so that even the first small load is cheap.
     """
     spark, empty = store.spark, store.snapshot()
     if empty.version:
         raise ValueError(f"Only an empty store can adopt tables, but {store.root} is in use.")
-    changes = [link(table, path) for table, path in paths.items() if table != CUSTOMERS]
+
+    def given(table: Table, columns: str | None = None) -> DataFrame:
+        reader = spark.read.schema(columns or table.columns)
+        return reader.parquet(paths[table]) if table in paths else empty.read(table)
+
+    changes = [link(table, path) for table, path in paths.items() if not table.bucketed_by]
     if CUSTOMERS in paths:
-        names = spark.read.schema(CUSTOMER_NAMES).parquet(paths[CUSTOMERS])
-        sales = empty.read(SALES)
-        if SALES in paths:
-            sales = spark.read.schema(SALES.columns).parquet(paths[SALES])
-        changes.append(replace(CUSTOMERS, customer_totals(names, sales)))
+        totals = customer_totals(given(CUSTOMERS, CUSTOMER_NAMES), given(SALES))
+        changes.append(replace(CUSTOMERS, totals))
+    if LEDGER in paths:
+        changes.append(replace(LEDGER, given(LEDGER)))
+    if LEDGER in paths and paths.keys() & FACTS.values():
+        changes.append(replace(OPEN_LINKS, open_links(*map(given, (LEDGER, SALES, PURCHASES)))))
     return empty.commit(*changes)
 
 
@@ -62,25 +76,29 @@ def backfill_labels(store: Store, rules: Rules) -> DataFrame:
     before.commit(
         upsert(SALES, changed.where(F.col("kind") == SALE)),
         upsert(PURCHASES, changed.where(F.col("kind") == PURCHASE)),
+        *link_upkeep.after_backfill(before, changed),
     )
     return changed
 
 
 def merge_ledger_updates(store: Store, updates: DataFrame) -> DataFrame:
-    """Merge changes into the ledger by path, set rejected ones aside, and return the new rows."""
+    """Merge changes into the ledger by path, set rejected ones aside, and return the new rows.
+
+    Only the buckets of the changed paths are written anew.
+    """
     before = store.snapshot()
-    ledger = before.read(LEDGER)
+    ledger = _entries_concerned(before, updates)
     checked = materialize(check_updates(ledger, updates))
     entries = materialize(updated_entries(ledger, checked, before.last_id))
     rejects = quarantine(before, UPDATE_REJECTS, checked.dropna(subset="reason"))
-    before.commit(upsert(LEDGER, entries), rejects)
+    before.commit(upsert(LEDGER, entries), rejects, *link_upkeep.after_relinking(before, entries))
     return entries
 
 
 def quarantine_updates(store: Store, updates: DataFrame) -> DataFrame:
     """Set aside what a merge would reject, merging nothing, and return the quarantine table."""
     before = store.snapshot()
-    rejected = check_updates(before.read(LEDGER), updates).dropna(subset="reason")
+    rejected = check_updates(_entries_concerned(before, updates), updates).dropna(subset="reason")
     return before.commit(quarantine(before, UPDATE_REJECTS, rejected)).read(UPDATE_REJECTS)
 
 
@@ -92,12 +110,19 @@ def audit(
     return findings.publish({VIOLATIONS: violations}).read(VIOLATIONS)
 
 
-def compact(store: Store, max_folders: int = 1) -> Snapshot:
-    """Rewrite every month, or undated table, that has over ``max_folders`` folders as one folder.
+def compact(store: Store, max_folders: int = 1, bucket_bytes: int = BUCKET_BYTES) -> Snapshot:
+    """Rewrite every month, bucket or plain table with over ``max_folders`` folders as one folder.
 
-    No row changes, but reads open fewer files. The old folders stay for older snapshots.
+    A table whose buckets have outgrown ``bucket_bytes`` gets more of them. No row changes, but
+    reads open fewer files and changes rewrite less. The old folders stay for older snapshots.
     """
     before = store.snapshot()
-    changes = [before.merging(table, max_folders) for table in before.tables.values()]
+    changes = [before.merging(table, max_folders, bucket_bytes) for table in before.tables.values()]
     needed = [change for change in changes if change.merged]
     return before.commit(*needed) if needed else before
+
+
+def _entries_concerned(before: Snapshot, updates: DataFrame) -> DataFrame:
+    """The ledger rows that share a path or a mail id with an update; no other one matters."""
+    found = (before.find(LEDGER, updates.select(name)) for name in ("file_path", "mail_id"))
+    return materialize(union_all(found).distinct())

@@ -1,10 +1,14 @@
 """From the inbox to the store: scanning, parsing and loading mail."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators import mail, triage
+from stallbook.operators.bloom import bloom_filtered
 from stallbook.operators.frames import lookup
+from stallbook.operators.links import open_links
 from stallbook.plans.booking import linked_trades
 from stallbook.plans.mail_load import MailLoader, quarantine_unusable
 from stallbook.queries.settings import house_labeller, new_store
@@ -62,8 +66,8 @@ def incomplete_mail(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run: what a load into the existing store would find, insert, skip and fail on."""
     tables = TableFolder(spark, folder)
-    to_reparse = triage.reparsable(tables.ledger, tables.sales, tables.purchases)
-    return triage.triage(tables.inbox, tables.ledger, to_reparse).counts()
+    links = open_links(tables.ledger, tables.sales, tables.purchases)
+    return triage.triage(tables.inbox, partial(bloom_filtered, tables.ledger), links).counts()
 
 
 def mail_ingest(spark: SparkSession, folder: str) -> DataFrame:
