@@ -115,8 +115,8 @@ def _stream_mail(spark: SparkSession, args: Namespace) -> None:
     """Keep the store loaded from a growing inbox."""
     loader, files_per_batch = _loader(spark, args), args.files_per_batch or FILES_PER_BATCH
     if is_packed(args.inbox):
-        mails = arriving_mail(spark, args.inbox, args.files_per_batch)
-        keep_loaded(mails, loader, args.every).awaitTermination()
+        mails = arriving_mail(spark, args.inbox)
+        keep_loaded(mails, loader, args.every, files_per_batch).awaitTermination()
     elif args.every:
         watch(args.inbox, loader, args.every, files_per_batch).awaitTermination()
     else:
@@ -138,7 +138,10 @@ def _stream_events(spark: SparkSession, args: Namespace) -> None:
 
 def _pack(spark: SparkSession, args: Namespace) -> None:
     """Pack an inbox's many small files into one table."""
-    print(f"packed: {pack(read_inbox(spark, args.inbox), args.table).count()}")
+    files = pack(read_inbox(spark, args.inbox), args.table)
+    print(f"packed: {files.dropna(subset='content').count()}")
+    if unreadable := files.where("content IS NULL").count():
+        print(f"unreadable: {unreadable}")
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
@@ -184,7 +187,7 @@ def _purge(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the folders of each table and month, for cheaper reads."""
+    """Merge the folders of each month and bucket, and split buckets that have grown large."""
     maintenance.compact(_existing(spark, args), args.max_folders)
 
 

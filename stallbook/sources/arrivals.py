@@ -1,8 +1,4 @@
-"""Parquet files that keep landing, as streams with a declared schema.
-
-Files arrive by modification time. Without ``files_per_batch`` a batch takes all that are waiting.
-Set it only where the files' order is also the order in which their rows arrived.
-"""
+"""Parquet files that keep landing, as streams with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,15 +14,23 @@ _ANY_AGE = "36500d"
 def arriving_events(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The trade events in a Parquet file or folder."""
+    """The trade events in a Parquet file or folder.
+
+    Files arrive by modification time, and without ``files_per_batch`` a batch takes all that are
+    waiting. Set it only where the files' order is also the order in which their rows arrived.
+    """
     return _parquet(spark, path, TRADE_EVENTS, files_per_batch)
 
 
-def arriving_mail(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The mails in a packed table. For a folder of mail files, see ``streaming.inbox.watch``."""
+def arriving_mail(spark: SparkSession, path: str) -> DataFrame:
+    """The mails in a packed table. For a folder of mail files, see ``streaming.inbox.watch``.
+
+    Which Parquet file holds a mail says nothing about when it arrived, so each trigger takes all
+    waiting files, and ``streaming.inbox.keep_loaded`` cuts their mails into batches.
+    """
     if not is_packed(path):
         raise ValueError(f"A packed table's name must end in {PACKED_SUFFIX}: {path}")
-    return only_mails(_parquet(spark, path, RAW_FILES, files_per_batch))
+    return only_mails(_parquet(spark, path, RAW_FILES, None))
 
 
 def is_packed(path: str) -> bool:

@@ -1,63 +1,79 @@
-"""Keep a store loaded from a growing inbox."""
+"""Keep a store loaded from a growing inbox.
+
+The mails that are waiting are queued by modification time and then path, and loaded in batches of
+that order. So neither the layout of a packed table nor the size of the batches affects the result.
+"""
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stallbook.operators.frames import spread
+from stallbook.operators.frames import first_per_key
+from stallbook.operators.mail import UNREADABLE
 from stallbook.operators.ordering import with_running_totals
 from stallbook.operators.triage import by_arrival
 from stallbook.plans.mail_load import MailLoader
 from stallbook.plans.maintenance import compact
 from stallbook.schemas import Table
-from stallbook.sources.raw_files import read_inbox
-from stallbook.sources.scratch import materialize, scratch_scope
+from stallbook.sources.raw_files import dealt_out, list_inbox
+from stallbook.sources.scratch import materialize, materialize_measured, scratch_scope
 from stallbook.sources.store import append
 from stallbook.streaming import runner
 
 SEEN_FILES = Table("seen_mail_files", "file_path string, file_mtime bigint")
 FILES_PER_BATCH = 1_000_000
 
+# While a trigger's mails are only partly loaded: the time and path of the last one that is.
+_REACHED = "stream:inbox:reached"
+
 
-def keep_loaded(mails: DataFrame, loader: MailLoader, every: str | None = None) -> StreamingQuery:
+def keep_loaded(
+    mails: DataFrame,
+    loader: MailLoader,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
     """Load each mail id of a stream once, from its first usable copy to arrive, however old it is.
 
     The ledger is the stream's memory, so there is no watermark, and mail that a batch load has
-    stored is known as well.
+    stored is known as well. Each batch of ``files_per_batch`` mails commits how far the queue has
+    got, so a stop loses only the batch in progress. A path that is waiting in several versions
+    counts as a folder would show it, in the newest.
     """
-    loader = replace(loader, order=by_arrival)
-    return runner.start_stream(
-        "inbox",
-        mails,
-        loader.store,
-        lambda files, marks: loader.add_new(spread(files, "file_path"), marks),
-        every=every,
-    )
+    store, loader = loader.store, replace(loader, order=by_arrival)
 
+    def load(arrived: DataFrame, marks: dict) -> None:
+        waiting = first_per_key(arrived, "file_path", [-F.col("file_mtime"), "content"])
+        if reached := store.snapshot().marks.get(_REACHED):
+            waiting = waiting.where(by_arrival() > by_arrival(*map(F.lit, reached)))
+        for files, last in _queue(waiting, files_per_batch):
+            with scratch_scope(store.spark):
+                loader.add_new(files, {_REACHED: last} | ({} if last else marks))
+                compact(store, runner.MAX_FOLDERS)
 
-def catch_up(folder: str, loader: MailLoader, files_per_batch: int = FILES_PER_BATCH) -> None:
+    return runner.start_stream("inbox", mails, store, load, every=every)
+
+
+def catch_up(inbox: str, loader: MailLoader, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Do what :func:`keep_loaded` does for the files that are new in a folder tree.
 
-    Spark's file stream would miss empty and hidden files, and cut its batches at random among
-    equal times. So the files come from the batch load's listing, ordered by time and then path.
-    Each batch commits the files that it has seen, so a stop loses only the batch in progress.
+    Spark's file stream would miss empty and hidden files, so these come from the batch load's
+    listing. Each batch commits the files that it has seen; one that couldn't be read isn't among
+    them, and is tried again next time.
     """
-    store, file = loader.store, ["file_path", "file_mtime"]
-    loader = replace(loader, order=by_arrival)
+    store, loader = loader.store, replace(loader, order=by_arrival)
     with scratch_scope(store.spark):
-        inbox = read_inbox(store.spark, folder)
-        listing = inbox.select(*file, F.lit(1).alias("files"))
-        unseen = listing.join(store.read(SEEN_FILES), file, "anti")
-        batch = F.floor((F.col("running_files") - 1) / files_per_batch).alias("batch")
-        queue = with_running_totals(unseen, ["files"], [by_arrival()]).select(*file, batch)
-        queue = materialize(queue, "batch")
-        for number in range(queue.agg(F.zeroifnull(F.max("batch") + 1)).first()[0]):
-            due = queue.where(F.col("batch") == number)
+        listed = list_inbox(store.spark, inbox)
+        unseen = listed.join(store.read(SEEN_FILES), ["file_path", "file_mtime"], "anti")
+        if unseen.isEmpty():
+            return
+        for files, _ in _queue(unseen, files_per_batch):
             with scratch_scope(store.spark):
-                files = materialize(inbox.join(due, "file_path", "semi"))
-                loader.add_new(files, also=[append(SEEN_FILES, due)])
+                planned = loader.plan(files, reparsing=False)
+                unread = planned.triaged.examined.where(F.col("reason") == UNREADABLE)
+                planned.commit(append(SEEN_FILES, files.join(unread, "file_path", "anti")))
                 compact(store, runner.MAX_FOLDERS)
 
 
@@ -67,4 +83,21 @@ def watch(
     """Run :func:`catch_up` at every interval, such as "1 minute", until the query is stopped."""
     ticks = loader.store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
     looks = ticks.writeStream.foreachBatch(lambda *_: catch_up(folder, loader, files_per_batch))
+    looks = looks.option("checkpointLocation", runner.checkpoint_folder(loader.store, "watch"))
     return looks.trigger(processingTime=every).start()
+
+
+def _queue(waiting: DataFrame, files_per_batch: int) -> list[tuple[DataFrame, Row | None]]:
+    """Batches in order of arrival. All but the final one come with their last time and path."""
+    waiting, found = materialize_measured(waiting, files=F.count("*"))
+    if found["files"] <= files_per_batch:
+        return [(dealt_out(waiting, found["files"]), None)]
+    counted = with_running_totals(waiting.withColumn("files", F.lit(1)), ["files"], [by_arrival()])
+    batch = F.floor((F.col("running_files") - 1) / files_per_batch).alias("batch")
+    queue = materialize(counted.select(*waiting.columns, batch), "batch")
+    last = F.max_by(F.struct("file_mtime", "file_path"), by_arrival())
+    ends = [end for _, end in queue.groupBy("batch").agg(last).orderBy("batch").collect()]
+    return [
+        (dealt_out(queue.where(F.col("batch") == number).drop("batch"), files_per_batch), end)
+        for number, end in enumerate([*ends[:-1], None])
+    ]

@@ -6,13 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stallbook.plans.maintenance import compact
+from stallbook.plans.maintenance import MAX_FOLDERS, compact
 from stallbook.sources.scratch import materialize, scratch_scope
 from stallbook.sources.store import Store
 
-# Each batch adds folders; those of a month are merged once it has more than this.
-MAX_FOLDERS = 30
-
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -51,7 +48,12 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).outputMode("update").trigger(**trigger)
     with _state_on_disk(spark):
-        return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
+        return writer.option("checkpointLocation", checkpoint_folder(store, name)).start()
+
+
+def checkpoint_folder(store: Store, name: str) -> str:
+    """Where in the store the named stream keeps Spark's checkpoint."""
+    return f"{store.root}/_streams/{name}"
 
 
 @contextmanager

@@ -175,7 +175,7 @@ def test_streamed_mail_is_loaded_once_from_its_first_copy_to_arrive(
     loader = MailLoader(store, house_labeller(TableFolder(spark, odd_tables)))
 
     def run():
-        keep_loaded(arriving_mail(spark, str(inbox), 1), loader).awaitTermination()
+        keep_loaded(arriving_mail(spark, str(inbox)), loader).awaitTermination()
 
     land(inbox, RAW_FILES, files[:80])
     stop_after_commit(monkeypatch, run)
