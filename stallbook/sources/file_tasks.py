@@ -20,6 +20,7 @@ _LOCAL = "file:"
 _ENTRIES_PER_BATCH = 2000
 _BLOCK_BYTES = 4096
 _LINE_BREAK = re.compile(rb"[\r\n]")
+_SURVEY = pa.struct({"records": pa.int64(), "ends_quoted": pa.bool_()})
 _CONTENT = pa.struct({"content": pa.binary(), "cut_short": pa.bool_()})
 
 
@@ -96,12 +97,12 @@ def survey_ranges(batches: Iterable[pa.RecordBatch], record: str) -> Iterator[pa
     """
     files, pattern = _Files(), re.compile(record.encode())
 
-    def survey(lines: bytes, quoted: bool) -> dict:
+    def survey(lines: bytes, quoted: bool) -> pa.Array:
         text, records, end = b'"' * quoted + lines, 0, -1
         for match in pattern.finditer(text):
             records, end = records + 1, match.end()
         # Only an open quote lets a record take in the closing line break.
-        return {"records": records - quoted, "ends_quoted": end == len(text)}
+        return pa.array([(records - quoted, end == len(text))], _SURVEY)
 
     for row in _rows(batches):
         with files.open(row["file_path"]) as file:
@@ -110,7 +111,7 @@ def survey_ranges(batches: Iterable[pa.RecordBatch], record: str) -> Iterator[pa
             lines = file.read_at(stop - start, start)
         lines = lines if start else lines.removeprefix(codecs.BOM_UTF8)
         both = {"if_outside": survey(lines, False), "if_inside": survey(lines, True)}
-        yield pa.RecordBatch.from_pylist([row | both])
+        yield pa.record_batch({name: [value] for name, value in row.items()} | both)
 
 
 def sheet_pieces(

@@ -13,6 +13,7 @@ from stallbook.plans.sheet_import import catch_up_from_sheets, import_sheets
 from stallbook.queries import mail_sql, sheets
 from stallbook.schemas import CORE_TABLES, CUSTOMERS, SALES, SHEET_FILES, SHEET_REJECTS
 from stallbook.sources.raw_files import read_sheets
+from stallbook.sources.sheet_ranges import read_in_ranges
 from stallbook.sources.store import Store
 from stallbook.sources.tables import TableFolder
 from tests import brute_force
@@ -140,20 +141,34 @@ def test_a_rebuild_refuses_a_store_in_use(spark, odd_tables, store):
         rebuild(tables.sheets, tables.inbox, MailLoader(store))
 
 
-@pytest.mark.parametrize("piece_size", [1, 50])
-def test_a_file_read_in_pieces_gives_the_rows_of_the_packed_sheet(spark, tmp_path, piece_size):
+@pytest.mark.parametrize(("piece_size", "range_bytes"), [(1, 9999), (50, 9999), (9, 1), (40, 97)])
+def test_a_file_read_in_pieces_gives_the_rows_of_the_packed_sheet(
+    spark, tmp_path, piece_size, range_bytes
+):
     draw = Random(piece_size)
     bits = ['"', '""', ",", "\n", "\r\n", "\r", "é", "\ufeff", "\n1/2/23,Kits,Ann,Kit,5,,\n"]
     starts = [HEADER, f"\ufeff{HEADER}", f"\n\n{HEADER}", f"\ufeff\ufeff{HEADER}", ""]
     texts = ["", *(f"{start}\n" + "".join(draw.choices(bits, k=60)) for start in starts * 4)]
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
-    pieces = read_sheets(spark, str(tmp_path), piece_size=piece_size)
+    pieces = read_sheets(spark, str(tmp_path), piece_size=piece_size, range_bytes=range_bytes)
     packed = [(f"file:{tmp_path}/{number}.csv", text) for number, text in enumerate(texts)]
     assert pieces.count() > 2 * len(texts)
     assert bag(parse_sheets(pieces)) == bag(parse_sheets(frame(spark, SHEET_FILES, packed)))
 
 
+def test_several_tasks_read_one_sheet_although_a_field_spans_their_ranges(spark, tmp_path):
+    lines = ['1/2/23,Kits,Ann,9" Kit,5,,'] * 300
+    quoted = "\n".join(lines).replace('"', '""')
+    text = "\r\n".join([HEADER, *lines, f'1/3/23,Kits,Bo,"{quoted}",7,,', *lines])
+    (tmp_path / "all.csv").write_bytes(text.encode())
+    path = f"file:{tmp_path}/all.csv"
+    files = frame(spark, "file_path string, size bigint", [(path, len(text))])
+    pieces = read_in_ranges(files, range_bytes=1000, piece_size=1 << 20)
+    assert len(bag(pieces.selectExpr("spark_partition_id()"))) > 1
+    assert bag(parse_sheets(pieces)) == bag(parse_sheets(frame(spark, SHEET_FILES, [(path, text)])))
+
+
 def test_a_catch_up_adds_only_what_the_fullest_sheet_has_beyond_the_store(spark, store):
     def sheets_of(**files):
         rows = [(name, "\n".join([HEADER, *records])) for name, records in files.items()]
