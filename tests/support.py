@@ -2,6 +2,7 @@
 
 from collections import Counter, namedtuple
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -89,6 +90,25 @@ def stop_before_commit(version=None):
             yield
 
 
+@contextmanager
+def spoiled(files):
+    """Corrupt these Parquet files for the test, so that a job which opens one of them fails."""
+    originals = {file: file.read_bytes() for file in files}
+    assert originals
+    for file, content in originals.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in originals.items():
+            file.write_bytes(content)
+
+
+def stored_files(store, table):
+    """All Parquet files that were ever written for a table of a store."""
+    return sorted(Path(store.root.removeprefix("file:"), table.name).rglob("*.parquet"))
+
+
 def final_plan(data):
     """The physical plan with which a DataFrame was run."""
     data.collect()

@@ -17,17 +17,19 @@ from stallbook.schemas import (
     CUSTOMERS,
     EVENT_REJECTS,
     LEDGER,
+    LOAD_LOG,
     MAIL_REJECTS,
     RAW_FILES,
     SALES,
     TRADE_EVENTS,
 )
 from stallbook.sources.arrivals import arriving_events, arriving_mail
+from stallbook.sources.filesystem import Location
 from stallbook.sources.store import Snapshot
 from stallbook.sources.tables import TableFolder
 from stallbook.streaming import runner, views
 from stallbook.streaming.feed import keep_current
-from stallbook.streaming.inbox import catch_up, keep_loaded, watch
+from stallbook.streaming.inbox import SEEN_FILES, catch_up, keep_loaded, watch
 from tests.samples import sale, sale_mail
 from tests.support import arrow_table, bag, frame, listed, run_sql, stop_before_commit, table_rows
 
@@ -210,6 +212,43 @@ def test_a_folder_stream_takes_very_old_files_and_knows_of_batch_loads(spark, st
         pass
     watching.stop()
     assert listed(store.read(CUSTOMERS).drop("id")) == [("Ann", 321, 3)]
+    assert Location(spark, runner.checkpoint_folder(store, "watch")).is_folder()
+
+
+def test_a_restarted_watch_tries_an_unreadable_file_again(store, tmp_path):
+    def look():
+        watching = watch(str(tmp_path / "inbox"), MailLoader(store), every="1 hour")
+        while not watching.lastProgress and not watching.awaitTermination(1):
+            pass
+        watching.stop()
+        return store.read(SEEN_FILES).count(), store.read(MAIL_REJECTS).count()
+
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.mail").symlink_to(tmp_path / "elsewhere")
+    with stop_before_commit():
+        look()
+    assert look() == (0, 1)
+    (tmp_path / "elsewhere").write_bytes(sale_mail(1))
+    assert look() == (1, 0)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, 100])
+def test_a_shuffled_packed_table_gives_one_ledger_for_every_batch_size(
+    spark, store, tmp_path, monkeypatch, files_per_batch
+):
+    def run():
+        mails = arriving_mail(spark, str(inbox))
+        keep_loaded(mails, MailLoader(store), files_per_batch=files_per_batch).awaitTermination()
+
+    inbox = tmp_path / "inbox.parquet"
+    land(inbox, RAW_FILES, [("a late.mail", 30, sale_mail(1)), ("box-b/1.mail", 5, sale_mail(2))])
+    land(inbox, RAW_FILES, [("early.mail", 10, sale_mail(1)), ("box/9.mail", 5, sale_mail(2))])
+    land(inbox, RAW_FILES, [("early.mail", 10, sale_mail(1)), ("box/9.mail", 4, b"half written")])
+    stop_after_commit(monkeypatch, run)
+    run()
+    winners = bag([("1", "early.mail"), ("2", "box/9.mail")])
+    assert bag(store.read(LEDGER), "mail_id", "file_path") == winners
+    assert sum(found for (found,) in listed(store.read(LOAD_LOG), "found")) == 4
 
 
 @pytest.mark.parametrize("files_per_batch", [1, 2, 100])

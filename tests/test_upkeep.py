@@ -1,6 +1,8 @@
 """Loading the trade feed, merging ledger changes and auditing."""
 
+from collections import defaultdict
 from datetime import datetime
+from random import Random
 
 import pytest
 
@@ -13,7 +15,7 @@ from stallbook.queries.settings import new_store
 from stallbook.schemas import CUSTOMERS, EVENT_REJECTS, LEDGER, PURCHASES, SALES, UPDATE_REJECTS
 from stallbook.sources.store import append
 from stallbook.sources.tables import TableFolder
-from tests.samples import sale
+from tests.samples import sale, write_tables
 from tests.support import bag, frame, listed, run_sql, stop_before_commit, table_rows
 
 NOON = datetime(2025, 1, 1, 12)
@@ -86,6 +88,50 @@ def test_ledger_updates_apply_in_order_and_rejected_ones_are_set_aside(spark, st
     }
 
 
+def rejects_by_replaying(folder):
+    carriers, kinds = defaultdict(set), defaultdict(set)
+
+    def links(row):
+        return {name for name in ("sale_id", "purchase_id") if getattr(row, name) is not None}
+
+    for row in table_rows(folder, "mail_ingests"):
+        carriers[row.mail_id].add(row.file_path)
+        kinds[row.file_path] = links(row)
+    for update in sorted(table_rows(folder, "ledger_updates")):
+        if len(links(update)) != 1:
+            yield update.update_id, "link_count"
+        elif kinds[update.file_path] - links(update):
+            yield update.update_id, "link_conflict"
+        elif update.mail_id is not None and carriers[update.mail_id] - {update.file_path}:
+            yield update.update_id, "mail_id_taken"
+        else:
+            kinds[update.file_path] = links(update)
+        carriers[update.mail_id].add(update.file_path)
+
+
+@pytest.fixture
+def tangled_updates(tmp_path):
+    """Made-up changes to few paths and mail ids, so that many have several faults."""
+    draw = Random(2)
+
+    def mail_id():
+        return draw.choice([None, str(draw.randrange(150))])
+
+    def links():
+        return draw.choices([(1, None), (None, 2), (3, 4), (None, None)], [5, 5, 1, 1])[0]
+
+    stored = [(n, mail_id(), f"{n}", 0, NOON, *links()) for n in range(40)]
+    updates = [(n - 99, NOON, f"{draw.randrange(160)}", mail_id(), 0, *links()) for n in range(700)]
+    return write_tables(tmp_path, {"mail_ingests": stored, "ledger_updates": updates})
+
+
+@pytest.mark.parametrize("tables", ["medium_tables", "tangled_updates"])
+def test_rejected_updates_have_the_reasons_of_a_replay(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    rejects = upkeep.update_rejects(spark, folder)
+    assert bag(rejects, "update_id", "reason") == bag(rejects_by_replaying(folder))
+
+
 def test_the_audit_finds_missing_values_and_repeated_keys(spark):
     sales = [sale(1, NOON), sale(1, NOON)]
     sales += [sale(2, None, item=None, amount=-1), sale(3, NOON, amount=None)]
