@@ -1,13 +1,25 @@
-"""The daily run: bring the store up to date, then say what to craft and list next."""
+"""The daily run: bring the store up to date, then report on it or say what to craft next."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stallbook.functions.numbers import sum_or_zero
+from stallbook.operators.filters import Period
+from stallbook.operators.frames import union_all
 from stallbook.operators.recommend import Focus, recommendations
 from stallbook.plans.mail_load import MailLoad, MailLoader
-from stallbook.schemas import SALES
-from stallbook.sources.store import Store
+from stallbook.plans.maintenance import MAX_FOLDERS, compact
+from stallbook.plans.report import write_report_file
+from stallbook.schemas import CUSTOMERS, LEDGER, PURCHASES, RUN_LOG, SALES
+from stallbook.sources.scratch import scratch_scope
+from stallbook.sources.store import Store, append
+
+# The date and counts of a run that has loaded its inbox, but isn't in the log yet.
+_UNFINISHED = "daily:unfinished"
+_COUNTED = {"sales": SALES, "purchases": PURCHASES, "customers": CUSTOMERS, "ledger_rows": LEDGER}
 
 
 @dataclass(frozen=True)
@@ -41,3 +53,43 @@ def run_daily(
     load = None if inbox is None else loader.load(inbox)
     advice = None if focus is None else recommend(loader.store, focus, output or loader.store)
     return DailyRun(load, advice)
+
+
+def run_day(
+    inbox: str | DataFrame, loader: MailLoader, run_date: date, report_path: str
+) -> DataFrame:
+    """Load the inbox, overwrite the report of the last twelve months, and log what was done.
+
+    Returns the run's row of the store's ``run_log``. A date has one run: calling this again goes
+    on where a stop left it, and changes nothing once it is logged. The load commits its counts
+    along with its rows, so they survive a stop, even if it is the next day's run that logs them.
+    """
+    store, is_own = loader.store, F.col("run_date") == run_date
+    with scratch_scope(store.spark):
+        _finish_run(store, report_path)
+        if store.read(RUN_LOG).where(is_own).isEmpty():
+            planned = loader.plan(inbox)
+            counts = planned.triaged.tally().first().asDict()
+            planned.commit(marks={_UNFINISHED: {"run_date": run_date.isoformat(), **counts}})
+            _finish_run(store, report_path)
+        return compact(store, MAX_FOLDERS).read(RUN_LOG).where(is_own)
+
+
+def _finish_run(store: Store, report_path: str) -> None:
+    """Write the report and the log's row for the run that has loaded its inbox, if there is one."""
+    state = store.snapshot()
+    if not (run := state.marks.get(_UNFINISHED)):
+        return
+    period = Period.rolling(date.fromisoformat(run["run_date"]))
+    summary = write_report_file(store, period, report_path)["summary_kpis"]
+    figures = union_all(
+        [
+            *(state.read(table).select(F.lit(1).alias(name)) for name, table in _COUNTED.items()),
+            state.read(CUSTOMERS).select(F.col("total_spent").alias("customer_spend")),
+            summary.select(F.col("total_revenue").alias("report_revenue")),
+        ]
+    )
+    totals = figures.agg(*(sum_or_zero(name).alias(name) for name in figures.columns))
+    row = totals.withColumns({name: F.lit(value) for name, value in run.items()})
+    row = row.withColumn("run_date", F.to_date("run_date"))
+    state.commit(append(RUN_LOG, row), marks={_UNFINISHED: None})

@@ -16,10 +16,12 @@ from stallbook.operators.tally import PERIOD, Tally
 from stallbook.schemas import CUSTOMERS, PURCHASES, SALES
 from stallbook.session import run_together
 from stallbook.sources.filesystem import Location
-from stallbook.sources.scratch import scratch_scope
+from stallbook.sources.scratch import scratch_folder, scratch_scope
 from stallbook.sources.store import Store
 from stallbook.sources.text_files import write_text_files
 
+REPORT_FILE = "report.md"
+
 _EDITION = "edition"
 
 
@@ -43,6 +45,7 @@ def publish_report(
     as "year-to-date.md" and, with ``extracts``, a folder of that name with the three CSV files.
     Those files form an edition, a new subfolder that takes the place of the one before as a whole:
     "index.md" and :func:`current_edition` lead only to the files of the latest finished run.
+    "report.md" is overwritten with that run's Markdown, for those who want a path that stays.
     """
     spark = sales.sparkSession
     output, generated_at = Store(spark, folder), utc_now()
@@ -61,7 +64,19 @@ def publish_report(
 
     links = (f"- [{to}/{file}]({to}/{file})\n" for _, to, files in parts for file in files)
     published.commit(marks={_EDITION: edition})
-    Location(spark, f"{folder}/index.md").write_text(f"# Report\n\n{''.join(links)}", replace=True)
+    top = Location(spark, folder)
+    (top / "index.md").write_text(f"# Report\n\n{''.join(links)}", replace=True)
+    (top / REPORT_FILE).write_joined(top / edition / page for page in pages.values())
+    return report
+
+
+def write_report_file(store: Store, period: Period, path: str) -> Report:
+    """Write only a period's Markdown, over any earlier file, and return the report's tables."""
+    tables = map(store.snapshot().read, (SALES, PURCHASES, CUSTOMERS))
+    output = Store(store.spark, scratch_folder(store.spark, "report"))
+    report = publish_tables(*tables, [period], output)
+    folder, _, name = str(Location(store.spark, path)).rpartition("/")
+    write_text_files(markdown_lines(report, {period.label: name}, utc_now()), folder, [name])
     return report
 
 

@@ -1,15 +1,18 @@
 """The period report, whole and section by section. Single sections cover the last 12 months."""
 
-from datetime import date
+from calendar import timegm
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.operators import layout, sections
 from stallbook.operators.filters import Period, in_period
+from stallbook.operators.frames import with_long_totals
 from stallbook.operators.recommend import Focus
 from stallbook.operators.tally import PERIOD, Tally
 from stallbook.plans import closing, report
-from stallbook.plans.daily import recommend
+from stallbook.plans.daily import recommend, run_day
 from stallbook.plans.mail_load import MailLoader
 from stallbook.queries.settings import (
     AS_OF,
@@ -18,7 +21,7 @@ from stallbook.queries.settings import (
     house_labeller,
     new_store,
 )
-from stallbook.schemas import CORE_TABLES
+from stallbook.schemas import CORE_TABLES, RUN_LOG
 from stallbook.sources.scratch import scratch_folder
 from stallbook.sources.tables import TableFolder
 
@@ -38,6 +41,21 @@ def close_books(spark: SparkSession, folder: str) -> DataFrame:
     return closing.close_books(tables.inbox, loader, REPORT_PERIOD, output).restatements
 
 
+def daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the shop for three days, on the mail that had come by each, and return the run log.
+
+    The last run takes all of the mail.
+    """
+    tables, page = TableFolder(spark, folder), f"{scratch_folder(spark, 'report')}/report.md"
+    loader = MailLoader(new_store(tables, *CORE_TABLES), house_labeller(tables))
+    *earlier_days, last_day = (AS_OF + timedelta(days) for days in range(3))
+    for day in earlier_days:
+        has_come = F.col("file_mtime") < timegm((day + timedelta(1)).timetuple())
+        run_day(tables.inbox.where(has_come), loader, day, page)
+    run_day(tables.inbox, loader, last_day, page)
+    return with_long_totals(loader.store.read(RUN_LOG))
+
+
 def report_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the report's and the recommendations' tables, and list them with their sizes."""
     tables = TableFolder(spark, folder)

@@ -9,6 +9,7 @@ from stallbook.queries.catalog import ready_made
 from tests.support import bag, run_sql
 
 QUERIES = ready_made()
+ALWAYS_WITH_ROWS = ("report_tables", "daily_runs")
 
 
 def sql_for(name):
@@ -27,7 +28,7 @@ def test_query_matches_its_sql(spark, request, name, tables):
 
 
 @pytest.mark.parametrize(
-    "name", [name for name in QUERIES if not sql_for(name) and name != "report_tables"]
+    "name", [name for name in QUERIES if not sql_for(name) and name not in ALWAYS_WITH_ROWS]
 )
 def test_other_queries_give_no_rows_for_empty_tables(spark, empty_tables, name):
     assert QUERIES[name](spark, empty_tables).collect() == []
