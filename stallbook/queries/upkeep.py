@@ -12,7 +12,10 @@ from stallbook.operators.mail import parse_mails, with_mail_id
 from stallbook.plans import maintenance
 from stallbook.plans.booking import linked_trades
 from stallbook.plans.event_load import load_events, quarantine_invalid
+from stallbook.plans.mail_load import MailLoader
+from stallbook.plans.rebuild import rebuild
 from stallbook.plans.repair import purge_customers, repair
+from stallbook.plans.store_merge import merge_stores
 from stallbook.queries.settings import SELLER_TAG, house_labeller, new_store
 from stallbook.schemas import CORE_TABLES, CUSTOMERS, EVENT_LEDGER, LEDGER, PURCHASES, SALES
 from stallbook.sources.tables import TableFolder
@@ -116,6 +119,22 @@ def customer_purge(spark: SparkSession, folder: str) -> DataFrame:
     return purge_customers(store, TWO_YEARS_AGO)
 
 
+def store_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge a store rebuilt from sheets and mails into the existing one, and list the new facts."""
+    tables = TableFolder(spark, folder)
+    second = MailLoader(new_store(tables), house_labeller(tables))
+    rebuild(tables.sheets, tables.inbox, second)
+    merge = merge_stores(new_store(tables, *CORE_TABLES), second.store)
+    buyers = with_long_totals(merge.after.read(CUSTOMERS)).withColumnRenamed("id", "customer_id")
+    was_stored = F.col("customer_id") <= merge.before.last_id
+    facts = merge.added_facts().join(buyers, "customer_id", "left")
+    return facts.select(
+        *("kind", "file_path", "mail_id", "sale_date", "vendor", "item", "amount", "customer"),
+        F.when(was_stored, F.col("customer_id")).alias("stored_id"),
+        "total_spent",
+    )
+
+
 def _led_by_reason(rejects: DataFrame) -> DataFrame:
     key, *others, reason = rejects.columns
     return rejects.select(key, reason, *others)
