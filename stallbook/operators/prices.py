@@ -16,6 +16,7 @@ from stallbook.operators.frames import lookup, union_all
 from stallbook.operators.ordering import with_running_max, with_running_totals
 from stallbook.sources.scratch import materialize
 
+_STEPS_PER_UNKNOWN = 10
 _LOG_PRICE_TOLERANCE = 1e-11
 
 
@@ -159,10 +160,13 @@ def _solve(
     solution, residual = np.zeros(len(wanted)), wanted
     direction = residual / scale
     error = residual @ direction
-    while np.abs(residual / scale).max(initial=0) > _LOG_PRICE_TOLERANCE:
+    # Without rounding errors, there would be at most one step for each unknown.
+    for _ in range(_STEPS_PER_UNKNOWN * (len(wanted) + 1)):
+        if np.abs(residual / scale).max(initial=0) <= _LOG_PRICE_TOLERANCE:
+            return solution
         change = product(direction)
         step = error / (direction @ change)
         solution, residual = solution + step * direction, residual - step * change
         error, earlier = residual @ (residual / scale), error
         direction = residual / scale + error / earlier * direction
-    return solution
+    raise ArithmeticError("The price index doesn't converge.")
