@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook import schemas
-from stallbook.operators import customers, quality, revenue
+from stallbook.operators import backtest, bridge, customers, quality, revenue, stock
 from stallbook.operators.default_rules import DEFAULT_RULES
 from stallbook.operators.filters import Period
 from stallbook.operators.labelling import Labeller
@@ -16,13 +16,14 @@ from stallbook.operators.recommend import Focus
 from stallbook.operators.rules import rules_from_table
 from stallbook.plans import maintenance
 from stallbook.plans.closing import RESTATEMENTS, close_books
-from stallbook.plans.daily import run_daily
+from stallbook.plans.daily import run_daily, run_day
 from stallbook.plans.event_load import load_events
 from stallbook.plans.mail_load import MailLoader
 from stallbook.plans.rebuild import rebuild
 from stallbook.plans.repair import purge_customers, repair
 from stallbook.plans.report import current_edition, report_on_store
 from stallbook.plans.sheet_import import catch_up_from_sheets, import_sheets
+from stallbook.plans.store_merge import merge_stores
 from stallbook.queries.catalog import ready_made
 from stallbook.session import build_session
 from stallbook.sources.arrivals import arriving_events, arriving_mail, is_packed
@@ -45,6 +46,8 @@ _OVERVIEWS = {
     "yearly-totals": (revenue.yearly_totals, schemas.SALES),
     "yearly-credits": (revenue.yearly_credits, schemas.SALES, schemas.PURCHASES),
     "invalid-sales": (quality.invalid_sales, schemas.SALES),
+    "revenue-bridge": (bridge.revenue_bridge, schemas.SALES),
+    "stock-valuation": (stock.stock_valuation, schemas.SALES, schemas.PURCHASES),
 }
 
 
@@ -71,6 +74,20 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
         _print_rows(rows.orderBy("position"), f"the store's table {name} has them all", args.top)
 
 
+def _run_day(spark: SparkSession, args: Namespace) -> None:
+    """Load an inbox, overwrite one report file and log the run, once for each date."""
+    _print_counts(run_day(args.inbox, _loader(spark, args), args.as_of, args.out).first().asDict())
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> None:
+    """Replay the restock advice for all history, ranked by recency and by frequency."""
+    sales = _existing(spark, args).read(schemas.SALES)
+    lists = backtest.restock_backtest(sales, args.days, args.min_sales, args.top, args.days_ahead)
+    if args.out:
+        lists.write.parquet(args.out)
+    backtest.ranking_scores(lists).orderBy("ranking").show()
+
+
 def _import_sheets(spark: SparkSession, args: Namespace) -> None:
     """Import CSV sheets of historical sales."""
     done = import_sheets(args.sheets, Store(spark, args.store), args.import_id)
@@ -150,6 +167,13 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
     maintenance.adopt(Store(spark, args.store), paths)
 
 
+def _merge_store(spark: SparkSession, args: Namespace) -> None:
+    """Add what only another store holds, without doubling the trades that both have."""
+    merge = merge_stores(_existing(spark, args), _existing(spark, Namespace(store=args.other)))
+    for table, added, present in merge.counts().collect():
+        print(f"{table}: {added} added, {present} present")
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Fill missing labels of stored facts from the rules."""
     changed = maintenance.backfill_labels(_existing(spark, args), _labeller(spark, args).rules)
@@ -259,8 +283,8 @@ def _period(args: Namespace) -> Period:
 
 
 def _parser() -> ArgumentParser:
-    groups = (ArgumentParser(add_help=False) for _ in range(7))
-    store, labels, zone, as_of, stream, result, period = groups
+    groups = (ArgumentParser(add_help=False) for _ in range(8))
+    store, labels, zone, as_of, stream, result, period, lists = groups
     store.add_argument("--store", required=True, help="the store's folder")
     labels.add_argument("--rules", help="a Parquet or JSON Lines table of labelling rules")
     labels.add_argument("--tag", help="the seller tag to strip from sold items")
@@ -275,6 +299,9 @@ def _parser() -> ArgumentParser:
     period.add_argument("--months", type=int, default=12)
     period.add_argument("--ytd", action="store_true", help="the year to date")
     period.add_argument("--all", action="store_true", help="all history")
+    lists.add_argument("--days", type=int, default=Focus.days)
+    lists.add_argument("--min-sales", type=int, default=Focus.min_sales)
+    lists.add_argument("--top", type=int, default=Focus.top)
 
     parser = ArgumentParser(prog="stallbook", description="Load and analyse a merchant's trades.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -284,15 +311,19 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    daily = command("daily", _daily, store, labels, zone, as_of)
+    daily = command("daily", _daily, store, labels, zone, as_of, lists)
     daily.add_argument("inbox", nargs="?", help=_INBOX_HELP)
     daily.add_argument("--recommend", action="store_true")
-    daily.add_argument("--days", type=int, default=Focus.days)
-    daily.add_argument("--min-sales", type=int, default=Focus.min_sales)
-    daily.add_argument("--top", type=int, default=Focus.top)
     daily.add_argument("--profession", nargs="*")
     daily.add_argument("--category", nargs="*")
 
+    day = command("run-day", _run_day, store, labels, zone, as_of)
+    day.add_argument("inbox", help=_INBOX_HELP)
+    day.add_argument("--out", required=True, help="the Markdown file of the report")
+
+    replay = command("backtest", _backtest, store, lists, result)
+    replay.add_argument("--days-ahead", type=int, default=7)
+
     sheets = command("import-sheets", _import_sheets, store)
     sheets.add_argument("sheets", nargs="+", help=_SHEETS_HELP)
     sheets.add_argument("--import-id", required=True, help="reuse it to retry a stopped import")
@@ -327,6 +358,7 @@ def _parser() -> ArgumentParser:
     command("stream-mail", _stream_mail, store, labels, zone, stream).add_argument("inbox")
     command("stream-events", _stream_events, store, labels, stream).add_argument("events")
     command("adopt", _adopt, store).add_argument("folder")
+    command("merge-store", _merge_store, store).add_argument("other", help="it stays unchanged")
     command("merge-ledger", _merge_ledger, store).add_argument("updates")
     command("backfill", _backfill, store, labels)
     command("recount", _recount, store)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.operators import recommend
+from stallbook.operators import backtest, recommend
 from stallbook.operators.filters import recent
 from stallbook.operators.recommend import Focus
 from stallbook.plans import daily
@@ -40,6 +40,11 @@ def restock_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.restock_items(TableFolder(spark, folder).sales, EVERYTHING, per=["vendor"])
 
 
+def restock_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day's restock list by recency and by frequency, and what its items sold next week."""
+    return backtest.restock_backtest(TableFolder(spark, folder).sales)
+
+
 def stalled_items(spark: SparkSession, folder: str) -> DataFrame:
     """Items that a shop used to sell at least monthly, but hasn't sold for 30 days."""
     return recommend.stalled_items(TableFolder(spark, folder).sales, EVERYTHING, min_usual=1)

@@ -75,3 +75,27 @@ INGEST_AND_RECOMMEND = f"""
         FROM (FROM kept_sales UNION ALL BY NAME FROM stored)
         WHERE profession IN ('Healer', 'Breeder'))
     {_one_list("chosen", "2025-07-17", 30)}"""
+
+RESTOCK_BACKTEST = """
+    WITH days AS (SELECT DISTINCT sale_date::DATE AS as_of FROM shop_sales),
+    candidates AS (
+        SELECT as_of, item, count(*) AS sold, sum(amount)::BIGINT AS credits,
+               max(sale_date) AS last_sold
+        FROM days JOIN shop_sales ON sale_date >= as_of - 30 AND sale_date < as_of
+        GROUP BY ALL HAVING sold >= 2),
+    lists AS (
+        SELECT as_of, ranking, row_number() OVER (
+                   PARTITION BY as_of, ranking
+                   ORDER BY if(ranking = 'recent', last_sold, NULL) DESC, sold DESC, credits DESC,
+                            item)::INT AS "position",
+               item, sold, credits, last_sold
+        FROM candidates, (VALUES ('recent'), ('frequent')) rankings(ranking)
+        QUALIFY "position" <= 20),
+    next_week AS (
+        SELECT as_of, item, count(*) AS next_sold, sum(amount)::BIGINT AS next_credits,
+               count(*) / sum(count(*)) OVER (PARTITION BY as_of) AS next_share
+        FROM days JOIN shop_sales ON sale_date >= as_of AND sale_date < as_of + 7
+        GROUP BY as_of, item)
+    SELECT lists.*, coalesce(next_sold, 0) AS next_sold, coalesce(next_credits, 0) AS next_credits,
+           coalesce(next_share, 0) AS next_share
+    FROM lists LEFT JOIN next_week USING (as_of, item)"""

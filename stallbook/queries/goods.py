@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.operators import bundles, companions, name_families, prices, similar_names
+from stallbook.operators import bundles, companions, name_families, prices, similar_names, stock
 from stallbook.operators.baskets import Baskets
 from stallbook.operators.filters import in_period
 from stallbook.queries.settings import REPORT_PERIOD
@@ -15,6 +15,12 @@ def resale_margin(spark: SparkSession, folder: str) -> DataFrame:
     return prices.resale_margin(tables.sales, tables.purchases)
 
 
+def stock_valuation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bought item's monthly stock and its cost, first in, first out."""
+    tables = TableFolder(spark, folder)
+    return stock.stock_valuation(tables.sales, tables.purchases)
+
+
 def cheapest_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """Where each supply was cheapest over the last 12 months, and what buying there would save."""
     return prices.cheapest_suppliers(in_period(TableFolder(spark, folder).purchases, REPORT_PERIOD))

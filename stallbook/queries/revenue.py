@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.operators import revenue
+from stallbook.operators import bridge, revenue
 from stallbook.operators.filters import in_period
 from stallbook.queries.settings import AS_OF, HOME_ZONE, REPORT_PERIOD
 from stallbook.sources.tables import TableFolder
@@ -34,6 +34,11 @@ def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.sales_rollup(TableFolder(spark, folder).sales)
 
 
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's monthly change in revenue, split into volume, price, new and dropped."""
+    return bridge.revenue_bridge(TableFolder(spark, folder).sales)
+
+
 def daily_category_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Gap-free daily sales per category over the last 12 months, with trailing totals."""
     sales = TableFolder(spark, folder).sales

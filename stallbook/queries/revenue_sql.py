@@ -68,3 +68,26 @@ ITEM_REVENUE_SHARE = f"""
           FROM (SELECT item, sum(amount)::BIGINT AS credits FROM shop_sales
                 WHERE {LAST_12_MONTHS} GROUP BY item HAVING credits > 0)
           WINDOW best_first AS (ORDER BY credits DESC, item))"""
+
+REVENUE_BRIDGE = """
+    WITH items AS (
+        SELECT date_trunc('month', sale_date) AS first_day,
+               coalesce(category, '(uncategorized)') AS category, item,
+               count(*) AS sold, sum(amount) AS earned
+        FROM shop_sales GROUP BY ALL),
+    earlier AS (
+        SELECT first_day + INTERVAL 1 MONTH AS first_day, category, item,
+               sold AS prev_sold, earned AS prev_earned
+        FROM items WHERE first_day < (SELECT max(first_day) FROM items)),
+    paired AS (
+        SELECT *, (sold - prev_sold) * prev_earned AS product,
+               sign(product) * ((2 * abs(product) + prev_sold) // (2 * prev_sold)) AS volume
+        FROM items FULL JOIN earlier USING (first_day, category, item))
+    SELECT strftime(first_day, '%Y-%m') AS "month", category,
+           coalesce(sum(prev_earned), 0)::BIGINT AS prev_credits,
+           coalesce(sum(earned), 0)::BIGINT AS credits,
+           coalesce(sum(volume), 0)::BIGINT AS volume_effect,
+           coalesce(sum(earned - prev_earned - volume), 0)::BIGINT AS price_effect,
+           coalesce(sum(earned) FILTER (prev_sold IS NULL), 0)::BIGINT AS new_effect,
+           coalesce(-sum(prev_earned) FILTER (sold IS NULL), 0)::BIGINT AS dropped_effect
+    FROM paired GROUP BY first_day, category"""

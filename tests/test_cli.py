@@ -9,7 +9,7 @@ from stallbook.cli import main
 from stallbook.schemas import EVENT_LEDGER, LEDGER, SALES
 from stallbook.sources.store import Store
 from stallbook.streaming.views import VISITS
-from tests.samples import HEADER, sale_mail
+from tests.samples import EPOCH, HEADER, sale_mail
 
 
 @pytest.fixture
@@ -43,10 +43,25 @@ def test_from_raw_files_to_advice_and_a_report(run, tmp_path):
     run(f"report {store} --out {tmp_path}/report --ytd --all")
     (page,) = tmp_path.glob("report/edition-*/all-history.md")
     assert "| total revenue | 4,000 |" in page.read_text()
+    assert (tmp_path / "report" / "report.md").read_text() == page.read_text()
     assert "|Ann |4000" in run(f"sql {store} 'SELECT name, total_spent FROM shop_customers'")
     assert "|1333.33" in run(f"show customer-kpis {store}")
 
 
+def test_two_shops_are_run_merged_and_replayed(run, tmp_path):
+    for shop, numbers in {"north": (1, 2), "south": (2, 3)}.items():
+        (tmp_path / shop).mkdir()
+        for number in numbers:
+            time = f"TIMESTAMP: {EPOCH + number * 86400}"
+            (tmp_path / shop / f"{number}.mail").write_bytes(sale_mail(number, time=time))
+        day = f"--store {tmp_path}/{shop}-store --as-of 2024-03-05 --out {tmp_path}/{shop}.md"
+        assert "found: 2, inserted: 2" in run(f"run-day {tmp_path}/{shop} {day}")
+
+    store = f"--store {tmp_path}/north-store"
+    assert "shop_sales: 1 added, 1 present" in run(f"merge-store {tmp_path}/south-store {store}")
+    assert "|  recent|    1|  1.0|" in run(f"backtest {store}")
+
+
 def test_upkeep_of_an_adopted_store(run, odd_tables, store):
     target = f"--store '{store.root}'"
     run(f"adopt {odd_tables} {target}")
