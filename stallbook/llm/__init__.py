@@ -1,7 +1,8 @@
 """Preparing text for language-model training: scoring, filtering, de-duplicating and mixing.
 
-Every operator takes documents with an integer ``doc_id`` and a ``text``, and returns the same rows
-with its results added. Each one's docstring says how it treats odd rows; all of them share this:
+Every operator's docstring says how it treats odd rows. All but the search, the spelling groups and
+the URL filter take documents with an integer ``doc_id`` and a ``text``, return the same rows with
+their results added, and share this:
 
 - One row comes out for each row that goes in, so an empty table gives an empty table.
 - A null text is an empty text. Texts are processed whole, however long they are.

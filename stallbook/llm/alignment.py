@@ -15,23 +15,27 @@ class Alignment(NamedTuple):
     end: int
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
-    """The best local alignment; its start is found by aligning backwards from its end."""
-    score, item_end, end = _best_cell(item, passage)
-    _, _, length = _best_cell(item[:item_end][::-1], passage[:end][::-1])
+def align(item: np.ndarray, passage: np.ndarray, own: np.ndarray | None = None) -> Alignment:
+    """The best local alignment that ends first; its start is found by aligning backwards.
+
+    An item's word that isn't its ``own`` earns nothing where it is found, and is free to leave out.
+    """
+    own = np.ones(len(item), bool) if own is None else own
+    score, item_end, end = _best_cell(item, own, passage)
+    _, _, length = _best_cell(item[:item_end][::-1], own[:item_end][::-1], passage[:end][::-1])
     return Alignment(score, end - length, end)
 
 
-def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The highest score with its first row and column. Only one row is held at a time."""
+def _best_cell(item: np.ndarray, own: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+    """The highest score with its row and first column. Only one row is held at a time."""
     gaps = GAP * np.arange(len(passage) + 1)
     row, best = np.zeros(len(passage) + 1, np.int64), (0, 0, 0)
-    for place, word in enumerate(item, start=1):
-        paired = row[:-1] + np.where(passage == word, MATCH, MISMATCH)
-        row[1:] = np.maximum(np.maximum(paired, row[1:] + GAP), 0)
+    for place, (word, counts) in enumerate(zip(item, own.tolist(), strict=True), start=1):
+        paired = row[:-1] + np.where(passage == word, MATCH * counts, MISMATCH)
+        row[1:] = np.maximum(np.maximum(paired, row[1:] + GAP * counts), 0)
         # With a linear gap cost, the best run of skipped passage words is a running maximum.
         row = np.maximum.accumulate(row - gaps) + gaps
         column = int(row.argmax())
-        if row[column] > best[0]:
+        if (row[column], -column) > (best[0], -best[2]):
             best = (int(row[column]), place, column)
     return best

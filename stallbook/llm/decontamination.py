@@ -1,20 +1,19 @@
 """Finding benchmark items in training text, also where they were edited or reworded.
 
 Seed and extend: the rare word n-grams of each item are joined to the places where documents have
-them, and Smith-Waterman alignment then scores the passage around each place. An n-gram is rare if
-its words are unlikely to meet by chance. Its own count isn't used, since an item that has leaked
-into many documents would then hide itself.
+them, and Smith-Waterman alignment then scores the passage around those places. Text that many items
+share, such as an instruction, tells nothing about any of them, so it neither seeds nor scores.
 
 Words are runs of letters and digits in any case; each Chinese or Japanese character is a word.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.alignment import MATCH, Alignment, align
@@ -29,12 +28,11 @@ from stallbook.llm.documents import (
     settle_measured,
     text_or_empty,
 )
+from stallbook.llm.leak_seeds import PHRASE_WORDS, distinct_items, own_pairs, rare_pairs, sightings
 from stallbook.llm.word_hashes import word_hashes
 
-_ALIGNMENTS = f"{KEY_COLUMNS}, item_id bigint, size bigint, score bigint, start bigint, end bigint"
+_ALIGNMENTS = f"{KEY_COLUMNS}, item bigint, score bigint, start bigint, end bigint"
 _SLICE_BYTES = 4 << 20
-_FILTER_BITS = 1 << 26
-_NGRAM_FACTOR = 0x2545F4914F6CDD1D
 
 
 @dataclass(frozen=True)
@@ -42,17 +40,22 @@ class LeakRules:
     """What counts as a seed and as a leak. Scores are in words: an equal one is worth 1, and a
     changed, added or missing one costs a half.
 
-    A seed is ``seed_words`` long and has ``rare_bits`` of surprise, or is in the rarest quarter of
-    its item, so that every item has seeds. A passage leaks an item if it scores ``min_similarity``
-    of the item's length. It never needs more than ``enough_words``, and never less than
-    ``least_words`` unless it is the whole item.
+    An item's *own* words are those outside the phrases that over ``most_sharers`` items have. A
+    passage leaks the item if it scores ``min_similarity`` of their number. It never needs more than
+    ``enough_words``, and never less than ``least_words`` unless that is all of them. An item no
+    longer than that, or with too little of its own to be told by, only leaks word for word.
+
+    Seeds have ``rare_bits`` of surprise or are in the rarer half of their item's. With ``exact``,
+    every pair of own words is one. That is slower, but for items without shared text it finds just
+    what aligning every document would.
     """
 
-    seed_words: int = 3
     rare_bits: float = 28.0
     min_similarity: float = 0.5
     least_words: int = 8
     enough_words: int = 13
+    most_sharers: int = 8
+    exact: bool = False
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -60,30 +63,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     ``benchmark`` has an integer ``item_id`` and a ``text``, and may be of any size. Each leak has
     the ``item_id``, its ``similarity`` from 0 to 1, and the document's words ``start`` up to
-    ``end`` that align best, the earliest on a tie. Null and empty documents are clean. Items that
-    are null or shorter than a seed match nothing, and repeated items are reported once.
+    ``end`` that align best, the earliest on a tie. Null and empty documents are clean, as all are
+    if the benchmark is empty. Items without a word match nothing, but a single word is an item.
+    Items with the same words are reported once, under their lowest id.
     """
     texts = docs.select(*key_columns(), F.make_valid_utf8(text_or_empty()).alias("text"))
-    items = _items(benchmark, rules.seed_words)
-    seeds = _rare_seeds(items, texts, rules)
-
-    spot = partial(_spot_seeds, wanted=_filter_of(seeds, "seed"), length=rules.seed_words)
-    candidates = settle(
-        texts.mapInArrow(spot, f"{KEY_COLUMNS}, seed bigint, position bigint")
-        .join(seeds, "seed")
-        .groupBy(*KEY, "item")
-        .agg(F.collect_set(F.col("position") - F.col("place")).alias("origins"))
-    )
+    items, seeds, lengths = _seeded(distinct_items(benchmark, rules.most_sharers), texts, rules)
+
+    # One pair is a coincidence; any leak has several.
+    positions = F.collect_set("position")
+    telling = (F.size(positions) > 1) | (F.min("seed") != F.max("seed")) | F.bool_or("verbatim")
+    seen = sightings(texts, seeds, lengths).groupBy(*KEY, "item")
+    candidates = seen.agg(positions.alias("positions"), telling.alias("telling")).where("telling")
+    candidates = settle(candidates)
+
     # A text meets all of its items in one row, so it is split into words only once.
-    suspects = F.collect_list(F.struct("item_id", "words", "origins")).alias("suspects")
+    suspects = F.collect_list(F.struct("item", "words", "own", "positions")).alias("suspects")
     suspected = settle(candidates.join(items, "item").groupBy(*KEY).agg(suspects))
     holders = join_by_key(texts, candidates.select(*KEY), "left_semi")
     aligned = join_by_key(holders, suspected).mapInArrow(_align, _ALIGNMENTS)
-    size, score = F.col("size"), F.col("score") / MATCH
-    needed = F.greatest(size * rules.min_similarity, F.lit(rules.least_words))
-    leak = F.struct("item_id", (score / size).alias("similarity"), "start", "end")
+    score = F.col("score") / MATCH
+    leak = F.struct("item_id", (score / F.col("size")).alias("similarity"), "start", "end")
     leaks = (
-        aligned.where(score >= F.least(needed, size, F.lit(rules.enough_words)))
+        aligned.join(items.select("item", "item_id", "size", "needed"), "item")
+        .where(score >= F.col("needed"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
     )
@@ -102,112 +105,59 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     return judged.where(~F.col("contaminated")).select("row.*")
 
 
-def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Each distinct ``item`` with its ``item_id``, and its hashed ``words`` and ``ngrams``."""
-
-    @F.arrow_udf("words array<bigint>, ngrams array<bigint>")
-    def hashed(texts: pa.Array) -> pa.Array:
-        words = word_hashes(texts)
-        lists = {"words": words, "ngrams": [_ngrams(some, seed_words) for some in words]}
-        columns = {name: pa.array(rows, pa.list_(pa.int64())) for name, rows in lists.items()}
-        return pa.record_batch(columns).to_struct_array()
-
-    text = F.make_valid_utf8(text_or_empty()).alias("text")
-    items = benchmark.select(F.col("item_id").cast("bigint"), text).distinct()
-    items = items.select(F.xxhash64("item_id", "text"), "item_id", hashed("text"))
-    return settle(items.toDF("item", "item_id", "hashes").select("item", "item_id", "hashes.*"))
-
-
-def _rare_seeds(items: DataFrame, texts: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each ``seed`` with its ``item`` and ``place``, by word counts over all the documents."""
-    words = items.select("item", F.posexplode(F.arrays_zip("words", "ngrams")))
-    words = words.select("item", "pos", "col.*").toDF("item", "place", "word", "seed")
-    count = partial(_count_words, wanted=_filter_of(words, "word"))
-    counts, corpus = settle_measured(
-        texts.select("text")
-        .mapInArrow(count, "word bigint, count bigint")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count")),
-        size=F.zeroifnull(F.sum("count")),
-    )
-    surprise = F.log2((corpus["size"] + 1) / (F.zeroifnull("count") + 1))
-    item = Window.partitionBy("item")
-    ngram = item.orderBy("place").rowsBetween(0, rules.seed_words - 1)
-    return settle(
-        words.join(counts, "word", "left")
-        .withColumn("bits", F.sum(surprise).over(ngram))
-        .where(F.col("seed").isNotNull())
-        .withColumn("rank", F.percent_rank().over(item.orderBy(F.desc("bits"))))
-        .where((F.col("bits") >= rules.rare_bits) | (F.col("rank") <= 0.25))
-        .select("seed", "item", "place")
+def _seeded(
+    items: DataFrame, texts: DataFrame, rules: LeakRules
+) -> tuple[DataFrame, DataFrame, list[int]]:
+    """The items with the score ``needed`` of their ``size``, their seeds, and the different lengths
+    of those that only leak ``verbatim``. Such an item's one seed is its whole text.
+    """
+    length, size = F.size("words"), F.size(F.array_remove("own", False))
+    pairs = own_pairs(items.where((length > rules.least_words) & (size >= PHRASE_WORDS)))
+    if not rules.exact:
+        pairs = rare_pairs(pairs, texts, rules.rare_bits, rules.most_sharers)
+    listed = pairs.groupBy("item").agg(F.collect_set("seed").alias("seeds"))
+    items = items.join(listed.where(F.size("seeds") > 1), "item", "left")
+
+    verbatim = F.isnull("seeds")
+    share = F.greatest(size * rules.min_similarity, F.lit(rules.least_words))
+    terms = {
+        "own": (F.array_repeat(F.lit(True), length), F.col("own")),
+        "size": (length, size),
+        "needed": (length, F.least(share, size, F.lit(rules.enough_words))),
+        "seeds": (F.array("whole"), F.col("seeds")),
+    }
+    chosen = {name: F.when(verbatim, one).otherwise(other) for name, (one, other) in terms.items()}
+    items, found = settle_measured(
+        items.withColumns(chosen | {"verbatim": verbatim}),
+        lengths=F.to_json(F.collect_set(F.when(F.col("verbatim"), length))),
     )
-
-
-def _filter_of(rows: DataFrame, name: str) -> np.ndarray:
-    """A bitmap of a column's hashes, always 8 MB, that keeps most other hashes out of a join."""
-    bit = F.col(name).bitwiseAND(_FILTER_BITS - 1).cast("int").alias("bit")
-    cells = rows.select(bit).groupBy(F.shiftright("bit", 6).alias("cell"))
-    filled = cells.agg(F.expr("bit_or(shiftleft(1L, bit % 64)) AS bits")).toArrow()
-    bitmap = np.zeros(_FILTER_BITS // 64, np.int64)
-    bitmap[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return bitmap
-
-
-def _passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bits = hashes & (_FILTER_BITS - 1)
-    return (bitmap[bits >> 6] >> (bits & 63)) & 1 == 1
-
-
-def _ngrams(words: np.ndarray, length: int) -> np.ndarray:
-    hashes = words
-    for skip in range(1, length):
-        hashes = hashes[:-1] * _NGRAM_FACTOR + words[skip:]
-    return hashes
-
-
-def _count_words(batches: Iterable[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of the wanted words; all others are counted together as word 0."""
-    for batch in small_batches(batches, _SLICE_BYTES):
-        words = np.concatenate(word_hashes(batch["text"]))
-        counted = np.unique(np.where(_passes(wanted, words), words, 0), return_counts=True)
-        yield pa.record_batch(list(counted), names=["word", "count"])
-
-
-def _spot_seeds(
-    batches: Iterable[pa.RecordBatch], wanted: np.ndarray, length: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, _SLICE_BYTES):
-        per_text = [_ngrams(words, length) for words in word_hashes(batch["text"])]
-        starts, ngrams = np.cumsum([0, *map(len, per_text)]), np.concatenate(per_text)
-        hits = np.flatnonzero(_passes(wanted, ngrams))
-        rows = np.searchsorted(starts, hits, side="right") - 1
-        yield keyed_batch(batch, rows, seed=ngrams[hits], position=hits - starts[rows])
+    seeds = settle(items.select("item", "verbatim", F.explode("seeds").alias("seed")))
+    return items, seeds, json.loads(found["lengths"])
 
 
 def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, _SLICE_BYTES):
         pairs = zip(word_hashes(batch["text"]), batch["suspects"].to_pylist(), strict=True)
         found = [
-            (row, item["item_id"], len(item["words"]), *_best_passage(words, item))
+            (row, suspect["item"], *_best_passage(words, suspect))
             for row, (words, suspects) in enumerate(pairs)
-            for item in suspects
+            for suspect in suspects
         ]
         rows, *results = (pa.array(column, pa.int64()) for column in zip(*found))
-        names = ("item_id", "size", *Alignment._fields)
+        names = ("item", *Alignment._fields)
         yield keyed_batch(batch, rows, **dict(zip(names, results, strict=True)))
 
 
 def _best_passage(words: np.ndarray, suspect: dict) -> Alignment:
-    """Align around every place where a seed says that the item would start.
+    """Align the item around every position at which one of its seeds was seen.
 
-    Added words cost half of what equal ones earn, so no alignment strays further than twice the
-    item's length from its seeds.
+    Added words cost half of what equal ones earn, so no alignment is over three times as long.
     """
-    item, origins = np.array(suspect["words"]), np.sort(suspect["origins"])
-    slack, best = 2 * len(item), Alignment(0, 0, 0)
-    for near in np.split(origins, np.flatnonzero(np.diff(origins) > 2 * slack + len(item)) + 1):
-        first = max(near[0] - slack, 0)
-        score, start, end = align(item, words[first : near[-1] + len(item) + slack])
+    item, own = np.array(suspect["words"]), np.array(suspect["own"])
+    reach, best, positions = 3 * len(item), Alignment(0, 0, 0), np.sort(suspect["positions"])
+    for near in np.split(positions, np.flatnonzero(np.diff(positions) > 2 * reach) + 1):
+        first = max(near[0] - reach, 0)
+        score, start, end = align(item, words[first : near[-1] + reach], own)
         if score > best.score:
             best = Alignment(score, first + start, first + end)
     return best

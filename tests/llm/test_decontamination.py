@@ -1,12 +1,14 @@
+import random
 import re
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stallbook.llm import queries
+from stallbook.llm import decontamination, queries
 from stallbook.llm.alignment import GAP, MATCH, MISMATCH, align
-from stallbook.llm.decontamination import drop_leaks, find_leaks
+from stallbook.llm.decontamination import LeakRules, drop_leaks, find_leaks
+from stallbook.llm.leak_seeds import sightings
 from tests.llm.corpora import documents, prose
 from tests.support import bag, frame, table_rows
 
@@ -42,11 +44,13 @@ def test_exact_edited_and_partial_copies_are_leaks_and_phrases_are_not(spark):
         (f"请问：{chinese}？ What is seven squared? {item}", [1, 2, 3]),
         (" ".join(words[:6]), []),
         (" ".join(reversed(words)), []),
-        ("What is seven? Yes.", []),
+        ("What is seven? Squared root.", [3]),
+        ("What is seven? Sine die, or cosine rule?", []),
+        ("Photosynthesis? The sine rule!", [4, 6]),
     ]
     texts = [f"{prose(n, 50)} {text} {prose(-n - 1)}" for n, (text, _) in enumerate(passages)]
-    items = [(1, item), (1, item), (2, chinese), (3, "What is seven squared?")]
-    benchmark = frame(spark, ITEMS, [*items, (4, "Yes"), (5, None)])
+    items = [(1, item), (1, item), (7, item.upper()), (2, chinese), (3, "What is seven squared?")]
+    benchmark = frame(spark, ITEMS, [*items, (4, "photosynthesis"), (5, None), (6, "Sine rule")])
     rows = find_leaks(documents(spark, texts), benchmark).orderBy("doc_id").collect()
 
     assert [[leak.item_id for leak in row.leaks] for row in rows] == [ids for _, ids in passages]
@@ -65,6 +69,71 @@ def test_an_item_in_most_documents_is_still_found(spark, as_on_a_cluster):
     assert bag(kept, "doc_id") == bag([(n,) for n in range(0, 300, 10)])
 
 
+def edited(words, kind, draw):
+    """A copy that is spoiled for the test: at every n-th word, or at random with a given chance."""
+    how, rate = kind
+    for place, word in enumerate(words, start=1):
+        if not (draw.random() < rate if rate < 1 else place % rate == 0):
+            yield word
+        else:
+            forms = {"replace": ["other"], "insert": [word, "indeed"], "delete": []}
+            yield from forms[how] if how in forms else draw.choice(list(forms.values()))
+
+
+def test_recall_against_aligning_all_documents_with_all_items(spark):
+    def words(text):
+        return np.array([hash(word) for word in re.findall(r"\w+", text.lower())])
+
+    draw, items = random.Random(4), [prose(f"item {n}", 16 + 3 * n) for n in range(20)]
+    kinds = [("replace", 2), ("replace", 3), ("insert", 1), ("delete", 2)]
+    kinds += [("any", 0.2), ("any", 0.4)]
+    copies = [" ".join(edited(item.split(), kind, draw)) for kind in kinds for item in items]
+    texts = [f"{prose(n, 30)} {copy} {prose(-n - 1, 30)}" for n, copy in enumerate(copies)]
+    truth = {
+        (doc_id, item_id)
+        for item_id, item in enumerate(map(words, items))
+        for doc_id, text in enumerate(map(words, texts))
+        if align(item, text).score / MATCH >= min(len(item) / 2, 13)
+    }
+
+    def found(rules):
+        leaks = find_leaks(documents(spark, texts), frame(spark, ITEMS, [*enumerate(items)]), rules)
+        return {(row.doc_id, leak.item_id) for row in leaks.collect() for leak in row.leaks}
+
+    assert found(LeakRules(exact=True)) == truth
+    by_rare_seeds = found(LeakRules())
+    assert by_rare_seeds <= truth
+    for number, kind in enumerate(kinds):
+        planted = {leak for leak in truth if leak[0] // len(items) == number}
+        assert len(planted & by_rare_seeds) >= 0.9 * len(planted) > 0, kind
+
+
+def test_text_that_many_items_share_flags_nothing_and_is_never_aligned(spark, monkeypatch):
+    def counting(*arguments):
+        seen.append(sightings(*arguments))
+        return seen[-1]
+
+    asking, ending, seen = prose("instruction", 16), "answer briefly please", []
+    questions = [prose(f"question {n}", 12) for n in range(60)]
+    items = [f"{asking} {question} {ending}" for question in questions] + [f"{asking} 17 25"]
+    clean = [f"{prose(n, 20)} {asking} {prose(-n - 1, 20)} {ending} 17 25" for n in range(60)]
+    texts = [items[3], questions[4], f"So: {items[60]}!", *clean]
+    monkeypatch.setattr(decontamination, "sightings", counting)
+    judged = find_leaks(documents(spark, texts), frame(spark, ITEMS, [*enumerate(items)]))
+    leaks = judged.selectExpr("doc_id", "inline(leaks)").select("doc_id", "item_id", "similarity")
+    # The ending is shorter than a phrase, so it counts towards the score, though not as a seed.
+    assert bag(leaks) == bag([(0, 3, 1.0), (1, 4, 12 / 15), (2, 60, 1.0)])
+    assert seen[0].count() < 3 * len(texts)
+
+
+def test_the_earliest_passage_wins_a_tie_and_an_empty_benchmark_flags_nothing(spark):
+    words = [f"w{n}" for n in range(20)]
+    docs = documents(spark, [" ".join([*words[10:], "and", *words[:10]]), None])
+    judged = find_leaks(docs, frame(spark, ITEMS, [(1, " ".join(words))]))
+    assert bag(judged.selectExpr("inline(leaks)")) == bag([(1, 0.5, 0, 10)])
+    assert bag(drop_leaks(docs, frame(spark, ITEMS, []))) == bag(docs)
+
+
 def test_the_query_finds_the_verbatim_copies_and_little_else(spark, medium_tables):
     items = [row.text for row in table_rows(medium_tables, "benchmark")]
     docs = table_rows(medium_tables, "documents")
