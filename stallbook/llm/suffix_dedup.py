@@ -24,6 +24,7 @@ from stallbook.llm.batches import (
     ranges,
     sliding_min,
     small_batches,
+    whole_groups,
 )
 from stallbook.llm.documents import (
     KEY,
@@ -40,6 +41,8 @@ from stallbook.operators.frames import fan_out
 _SEGMENTS = f"{KEY_COLUMNS}, anchor bigint, start int, windows int, recurs boolean"
 _RANGES = f"{KEY_COLUMNS}, start int, end int"
 _LONGEST_SEGMENT = 512
+# However few windows a segment has, its row and bytes cost as much as this many would.
+_WINDOWS_PER_ROW = 64
 _BLOCK_BYTES = 1 << 18
 _BYTE_HASHES = byte_table(np.uint32)
 
@@ -65,11 +68,12 @@ def _repeated_ranges(texts: DataFrame, length: int, anchor_length: int, crowd: i
     """Rows of a text's key and a byte range in it that consists of repeated windows."""
     cut = partial(_segments, length=length, anchor_length=anchor_length)
     segments = texts.mapInArrow(cut, _SEGMENTS)
+    many_rows = F.count("*") > max(crowd // _WINDOWS_PER_ROW, 2)
     shared, found = settle_measured(
         segments.groupBy("anchor")
         .agg(
             ((F.count("*") > 1) | F.bool_or("recurs")).alias("shared"),
-            (F.sum("windows") > crowd).alias("crowded"),
+            ((F.sum("windows") > crowd) | many_rows).alias("crowded"),
         )
         .where("shared")
         .drop("shared"),
@@ -110,11 +114,13 @@ def _split_crowds(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
         .select("digest.*", "col")
         .toDF(*KEY, "text")
     )
-    inside = _repeated_ranges(variants, length, length, crowd)
-    inside = inside.select(F.struct(*KEY).alias("digest"), "start", "end")
+    # With one row for each variant, the join gives no more rows than there are segments.
+    inside = merged_spans(_repeated_ranges(variants, length, length, crowd))
+    inside = settle(inside.select(F.struct(*KEY).alias("digest"), "spans"))
     owners = pieces.select(*KEY, digest.alias("digest"), F.col("start").alias("offset"))
+    found = owners.join(inside, "digest").select(*KEY, "offset", F.inline("spans"))
     moved = [(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")]
-    return owners.join(inside, "digest").select(*KEY, *moved)
+    return found.select(*KEY, *moved)
 
 
 def _segments(
@@ -163,7 +169,7 @@ def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
 
 def _sort_suffixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The ranges of windows that share all their bytes with a neighbour in the suffix array."""
-    for block in _blocks(batches):
+    for block in whole_groups(batches, "anchor", _BLOCK_BYTES):
         data, offsets = flat_bytes(block["text"])
         order = suffix_array(data, ranges(offsets[:-1], block["windows"].to_numpy()), length)
         equal = common_prefixes(data, order, length) == length
@@ -178,17 +184,3 @@ def _sort_suffixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
         shift = block["start"].to_numpy()[rows] - offsets[rows]
         start, end = (first + shift).astype(np.int32), (last + shift + length).astype(np.int32)
         yield keyed_batch(block, rows, start=start, end=end)
-
-
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup segments that are ordered by anchor into small blocks that split no anchor."""
-    held = []
-    for batch in small_batches(batches, _BLOCK_BYTES):
-        anchors = batch["anchor"].to_numpy()
-        last = int(np.searchsorted(anchors, anchors[-1]))
-        if last or (held and held[-1]["anchor"][0].as_py() != anchors[0]):
-            yield pa.concat_batches([*held, batch[:last]])
-            held = []
-        held.append(batch[last:])
-    if held:
-        yield pa.concat_batches(held)

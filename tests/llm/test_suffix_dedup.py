@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stallbook.llm import queries, queries_sql
+from stallbook.llm import queries, queries_sql, suffix_dedup
+from stallbook.llm.spans import merged_spans
 from stallbook.llm.suffix_dedup import remove_repeats
 from stallbook.llm.suffix_sort import common_prefixes, suffix_array
 from tests.llm.corpora import documents, prose, sql_on_documents
@@ -92,6 +93,24 @@ def test_crowded_anchors_are_split_without_loss(spark, as_on_a_cluster, length,
     assert found == Counter(by_counting_windows(rows, length))
 
 
+def test_near_copies_cost_no_more_ranges_each_as_their_group_grows(spark, monkeypatch):
+    def near_copies(count):
+        draw, words = random.Random(count), prose("original", 60).split()
+        changed = (draw.randrange(len(words)) for _ in range(count))
+        return [(n, " ".join([*words[:at], f"{n}", *words[at:]])) for n, at in enumerate(changed)]
+
+    def counting(ranges):
+        merged.append(ranges)
+        return merged_spans(ranges)
+
+    monkeypatch.setattr(suffix_dedup, "merged_spans", counting)
+    merged, per_copy = [], []
+    for rows in map(near_copies, (100, 400)):
+        assert removals(spark, rows, length=40, crowd=256) == Counter(by_counting_windows(rows, 40))
+        per_copy.append(merged[-1].count() / len(rows))
+    assert per_copy[1] < 1.2 * per_copy[0] < 60
+
+
 def test_the_query_matches_its_sql(spark, small_tables):
     columns, rows = sql_on_documents(small_tables, queries_sql.EXACT_REPEATS)
     result = queries.exact_repeats(spark, small_tables)
