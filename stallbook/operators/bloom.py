@@ -11,12 +11,16 @@ _BITS_PER_KEY = 4
 
 
 def bloom_filtered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows with a value of the one-column ``wanted`` in that column, and a few others.
+    """The rows with a value of the one-column ``wanted`` in that column, and some others.
 
     ``rows`` isn't shuffled, and ``wanted`` may be of any size: more keys only let more rows pass.
     A key's bits all lie in one cell, so the filter is a small table and its test a join condition.
     Spark's own runtime filters only apply where the smaller side has a selective predicate.
+
+    A table that Spark would broadcast anyway gains nothing from this, and is returned whole.
     """
+    if _is_broadcast_anyway(rows):
+        return rows
     (name,) = wanted.columns
     digest, one = F.xxhash64(name), F.lit(1).cast("bigint")
     cell = F.shiftrightunsigned(digest, 64 - _CELL_NUMBER_BITS)
@@ -26,3 +30,8 @@ def bloom_filtered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     cells = wanted.groupBy(cell.alias("bloom_cell")).agg(F.bit_or(bits).alias("bloom_bits"))
     passes = (cell == F.col("bloom_cell")) & (F.col("bloom_bits").bitwiseAND(bits) == bits)
     return rows.dropna(subset=name).join(F.broadcast(cells), passes, "semi")
+
+
+def _is_broadcast_anyway(rows: DataFrame) -> bool:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

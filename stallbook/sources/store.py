@@ -202,10 +202,10 @@ class Snapshot:
         return self._frames[table.name]
 
     def find(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The rows with a value of the one-column ``wanted`` in that column, and maybe a few more.
+        """The rows with a value of the one-column ``wanted`` in that column, and maybe others.
 
-        Nothing is shuffled, and a lookup by the bucketing column opens only the values' buckets.
-        ``wanted`` is read more than once.
+        The table isn't shuffled, and a lookup by the bucketing column opens only the values'
+        buckets, unless those are most of them. ``wanted`` is read more than once.
         """
         (name,), wanted, partitions = wanted.columns, wanted.dropna(), self.partitions(table)
         if not partitions:
@@ -214,9 +214,10 @@ class Snapshot:
         bucket = _part_name(table, self.buckets(table)) if by_bucket else F.lit("")
         first = wanted.select(name, bucket).take(_FEW_VALUES + 1)
         are_all, parts = len(first) <= _FEW_VALUES, {part for _, part in first}
-        if by_bucket and not are_all and len(parts) < self.buckets(table):
+        prunes = by_bucket and (are_all or 2 * len(parts) < self.buckets(table))
+        if prunes and not are_all:
             parts = {part for (part,) in wanted.select(bucket).distinct().collect()}
-        needed = _within(partitions, parts) if by_bucket or not first else partitions
+        needed = _within(partitions, parts) if prunes or not first else partitions
         rows = self.read(table) if needed == partitions else self._scan(table, needed).drop("write")
         if are_all:
             return rows.where(F.col(name).isin([value for value, _ in first]))

@@ -3,8 +3,6 @@
 from collections import Counter
 from datetime import date, datetime, timezone
 
-import pytest
-
 from stallbook.plans import daily
 from stallbook.plans.mail_load import MailLoader
 from stallbook.queries import mail_sql, reports
@@ -74,23 +72,32 @@ class Shop:
         return *sizes, spend, sum(fact["amount"] for fact in sales if fact["sale_date"] >= since)
 
 
-def by_replaying(folder):
+def parsed(folder):
     every_mail = f"""WITH {mail_sql.PARSED} FROM ({labelled("usable")})
         UNION ALL BY NAME FROM mails WHERE reason IS NOT NULL"""
     columns, rows = run_sql(folder, every_mail)
+    mails = (dict(zip(columns, row)) for row in rows)
+    return sorted(mails, key=lambda mail: mail["file_path"].split("/"))
+
+
+def by_replaying(folder):
     times = {file.file_path: file.file_mtime for file in table_rows(folder, "mail_files")}
-    shop, mails = Shop(folder), [dict(zip(columns, row)) for row in rows]
-    mails.sort(key=lambda mail: mail["file_path"].split("/"))
+    shop, mails = Shop(folder), parsed(folder)
     for day in (15, 16, 17):
         end = datetime(2025, 10, day + 1, tzinfo=timezone.utc).timestamp()
         counts = shop.load([mail for mail in mails if times[mail["file_path"]] < end or day == 17])
         yield date(2025, 10, day), *counts, *shop.figures(datetime(2024, 10, day))
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
-def test_three_days_equal_a_replay(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    assert bag(reports.daily_runs(spark, folder)) == bag(by_replaying(folder))
+def test_three_days_equal_a_replay(spark, medium_tables):
+    assert bag(reports.daily_runs(spark, medium_tables)) == bag(by_replaying(medium_tables))
+
+
+def test_loads_of_damaged_mail_equal_a_replay(spark, odd_tables, as_on_a_cluster):
+    tables, shop = TableFolder(spark, odd_tables), Shop(odd_tables)
+    loader = MailLoader(new_store(tables, *CORE_TABLES), house_labeller(tables))
+    for _ in range(2):
+        assert listed(loader.load(tables.inbox).triaged.tally()) == [shop.load(parsed(odd_tables))]
 
 
 def test_a_link_to_a_fact_that_another_mail_replaced_leads_nowhere(spark, tmp_path):

@@ -99,7 +99,7 @@ def test_one_update_reads_and_rewrites_one_bucket_of_the_ledger(spark, shop):
     assert shop.read(LEDGER).count() == 400
 
 
-def test_buckets_multiply_as_a_table_grows_and_older_layouts_stay_readable(spark, store):
+def test_buckets_multiply_with_growth_and_older_layouts_still_read(spark, store, as_on_a_cluster):
     rows = [(n, f"name {n}" if n else None, "old") for n in range(300)]
     unbucketed = Table(NOTES.name, NOTES.columns, NOTES.key)
     store.snapshot().commit(append(unbucketed, frame(spark, NOTES.columns, rows[:100])))
