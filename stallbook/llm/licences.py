@@ -2,9 +2,10 @@
 
 Two copies of a licence differ in case, punctuation, wrapping, list marks, copyright lines and a few
 spellings, much as the SPDX matching guidelines describe. With those taken out they are equal, so a
-digest and a hash join find them. A licence may be a whole document, or a paragraph or a line of
-one; each is matched in its entirety, so prose that merely mentions a licence isn't reported. All
-of it is Spark SQL.
+digest and a hash join find them. Only an entire text counts, so neither an altered licence nor
+prose that mentions one is reported. A notice must be a line, a paragraph or all of a document. A
+text of several lines may start at any line: where its opening letters do, as many letters as it has
+are hashed. All of it is Spark SQL.
 """
 
 import json
@@ -12,7 +13,15 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.llm.documents import KEY, attach, key_columns, settle, settle_measured, text_or_empty
+from stallbook.llm.documents import (
+    KEY,
+    attach,
+    join_by_key,
+    key_columns,
+    settle,
+    settle_measured,
+    text_or_empty,
+)
 from stallbook.llm.known_licences import (
     TERMS,
     known_names,
@@ -39,24 +48,23 @@ _SPELLINGS = {
 }
 
 _MARGIN = r"\n[^\p{L}\p{N}\n©(]*+"
-_COPYRIGHT_LINE = (
-    rf"{_MARGIN}(?:copyright[ :]*+(?:\(c\)|©|\d{{4}}|[<\[{{])|©|\(c\) *+\d{{4}})[^\n]*+"
-    rf"(?:{_MARGIN}all rights reserved\.?)?"
-)
+_COPYRIGHT = rf"{_MARGIN}(?:copyright[ :]*+(?:\(c\)|©|\d{{4}}|[<\[{{])|©|\(c\) *+\d{{4}})"
+_RESERVATION = "all rights reserved"
+_COPYRIGHT_LINE = rf"{_COPYRIGHT}[^\n]*+(?:{_MARGIN}{_RESERVATION}\.?)?"
+_RESERVING_COPYRIGHT = rf"{_COPYRIGHT}[^\n]*?(?:{_MARGIN})?{_RESERVATION}"
 _LIST_MARK = rf"{_MARGIN}\(?(?:\d{{1,2}}|[a-z]|[ivx]{{2,4}})[.)] "
 
-# Shorter paragraphs of a licence, such as its title or address, don't identify it.
+# Shorter paragraphs of a licence, such as its title or address, aren't worth reporting as parts.
 _SHORTEST_TELLING_PARAGRAPH = 100
-# A row is a digest and two short names, so this many are some tens of megabytes.
+_OPENING_LETTERS = 12
+# Tells an opening from a line of the same letters.
+_OPENING_MARK = "^"
+# A row is a digest and a few short names, so this many are some tens of megabytes.
 _MOST_BROADCAST_DIGESTS = 200_000
 
 
 def standard_licences(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue: ``licence``, ``terms`` and ``text`` of licences and notices.
-
-    Long licences are ``whole_only``: they share most paragraphs with other versions and variants,
-    whose terms may differ, so a paragraph alone doesn't stand for them.
-    """
+    """The built-in catalogue: ``licence``, ``terms`` and ``text`` of licences and notices."""
 
     def table(rows: list[tuple[str, str, list[str]]]) -> DataFrame:
         listed = json.dumps([dict(zip(("licence", "terms", "texts"), row)) for row in rows])
@@ -66,88 +74,158 @@ def standard_licences(spark: SparkSession) -> DataFrame:
 
     openings = F.split(F.lit("\n".join(notice_openings())), "\n")
     notices = F.transform(openings, lambda opening: F.concat_ws(" ", opening, "text"))
-    short = table(known_texts()).union(table(known_names()).withColumn("text", F.explode(notices)))
-    long = table(long_texts()).withColumn("whole_only", F.lit(True))
-    return short.withColumn("whole_only", F.lit(False)).union(long)
+    texts = table(known_texts() + long_texts())
+    return texts.union(table(known_names()).withColumn("text", F.explode(notices)))
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """Add the sorted ``licences`` found, their strictest ``terms``, and ``is_licence_text``.
+    """Add the sorted ``licences`` found, their strictest ``terms``, ``is_licence_text``, ``parts``.
 
     ``is_licence_text`` says that the whole document is a licence or notice, which is then its only
-    one. A document without any, as a null or empty one is, gets an empty list and null terms.
-    ``catalogue`` has the columns of :func:`standard_licences`, where ``whole_only`` is optional;
-    terms that aren't standard rank as the strictest. A paragraph that several licences share stands
-    for the shortest of them, and then for the first by name.
+    one. ``parts`` names the licences of which a long paragraph is there, but not the entire text;
+    they give no terms, since the rest may have been changed. A paragraph that several licences
+    share is named after the shortest, and equal texts after the first by name. A copyright line's
+    "all rights reserved" is customary above a licence, so it only counts where there is none.
+
+    A document without any, as a null or empty one is, gets empty lists and null terms.
+    ``catalogue`` has the columns of :func:`standard_licences`; unknown terms rank as the strictest.
     """
     known = _known_digests(standard_licences(docs.sparkSession) if catalogue is None else catalogue)
-    passages = _passages(docs.select(*key_columns(), text_or_empty().alias("text")))
+    texts = docs.select(*key_columns(), text_or_empty().alias("text"))
+    opening = F.when(F.startswith("passage", F.lit(_OPENING_MARK)), F.substr("passage", F.lit(2)))
+    passages = _passages(texts).select(*KEY, "whole", "weak", opening.alias("opening"), _digest())
+    hits, found = settle_measured(passages.join(known, "digest"), openings=F.count("opening"))
+    if found["openings"]:
+        runs = _runs(texts, hits.dropna(subset="opening")).select(*KEY, _digest())
+        hits = hits.unionByName(runs.join(known, "digest"), allowMissingColumns=True)
+
     ranking = F.array_append(F.lit(list(TERMS)), F.col("terms"))
-    strictness = F.array_position(ranking, F.col("terms"))
-    match = F.struct(strictness.alias("strictness"), "terms", "licence")
+    strictness = F.array_position(ranking, F.col("terms")).alias("strictness")
+    match = F.when(F.isnotnull("licence"), F.struct(strictness, "terms", "licence"))
     whole = F.max(F.when(F.col("whole"), match))
-    matches = F.when(whole.isNull(), F.collect_set(match)).otherwise(F.array(whole))
-    found = (
-        passages.select(*KEY, "whole", _digest())
-        .join(known, "digest")
-        .groupBy(*KEY)
-        .agg(
-            F.sort_array(F.array_distinct(matches["licence"])).alias("licences"),
-            F.array_max(matches)["terms"].alias("terms"),
-            whole.isNotNull().alias("is_licence_text"),
-        )
+    firm = F.collect_set(F.when(~F.col("weak").eqNullSafe(True), match))
+    matches = F.when(whole.isNotNull(), F.array(whole)).when(F.size(firm) > 0, firm)
+    gathered = hits.groupBy(*KEY).agg(
+        matches.otherwise(F.collect_set(match)).alias("matches"),
+        F.collect_set("part_of").alias("part_of"),
+        whole.isNotNull().alias("is_licence_text"),
     )
-    return attach(docs, settle(found)).withColumns(
-        {
-            "licences": F.coalesce("licences", F.array()),
-            "is_licence_text": F.coalesce("is_licence_text", F.lit(False)),
-        }
+    names = F.col("matches")["licence"]
+    strays = F.filter("part_of", lambda owners: ~F.arrays_overlap(owners, names))
+    findings = gathered.select(
+        *KEY,
+        F.sort_array(F.array_distinct(names)).alias("licences"),
+        F.array_max("matches")["terms"].alias("terms"),
+        "is_licence_text",
+        F.sort_array(F.array_distinct(F.transform(strays, lambda own: own[0]))).alias("parts"),
     )
+    nothing = {"licences": F.array(), "is_licence_text": F.lit(False), "parts": F.array()}
+    filled = {name: F.coalesce(name, value) for name, value in nothing.items()}
+    return attach(docs, settle(findings)).withColumns(filled)
 
 
 def canonical_lines(text: Column) -> Column:
     """The text's lower-case letters and digits in standard spelling, and its line breaks."""
-    text = F.concat(F.lit("\n"), F.lower(F.regexp_replace(text, r"\r\n?", "\n")))
-    text = F.regexp_replace(text, f"{_COPYRIGHT_LINE}|{_LIST_MARK}", "\n")
+    return _canonical(_lowered(text))
+
+
+def _lowered(text: Column) -> Column:
+    return F.concat(F.lit("\n"), F.lower(F.regexp_replace(text, r"\r\n?", "\n")))
+
+
+def _canonical(lowered: Column) -> Column:
+    text = F.regexp_replace(lowered, f"{_COPYRIGHT_LINE}|{_LIST_MARK}", "\n")
     text = F.regexp_replace(text, r"copyright(\W++)owner", "copyright$1holder")
     for variant, standard in _SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
     return F.regexp_replace(text, r"[^a-z\n\p{L}\p{N}]+", "")
 
 
-def _passages(texts: DataFrame, with_lines: bool = True) -> DataFrame:
-    """Replace ``text`` by each canonical ``passage``: the ``whole``, its paragraphs and lines."""
-    others = [name for name in texts.columns if name != "text"]
-    lines, joined = F.col("lines"), F.col("joined")
-    texts = texts.select(*others, canonical_lines(F.col("text")).alias("lines"))
-    texts = texts.withColumn("joined", F.replace(lines, F.lit("\n")))
-    paragraphs = F.split(F.replace(F.replace(lines, F.lit("\n\n"), F.lit(" ")), F.lit("\n")), " ")
-    parts = [F.array(joined), paragraphs, *([F.split(lines, "\n")] if with_lines else [])]
-    passages = texts.select(
+def _with_forms(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its canonical ``lines`` and ``paragraphs``, and all of it ``joined``.
+
+    ``reserves`` says that a copyright line, which is in none of these, reserved all rights.
+    """
+    others, lowered = [name for name in texts.columns if name != "text"], F.col("lowered")
+    reserves = lowered.contains(_RESERVATION) & lowered.rlike(_RESERVING_COPYRIGHT)
+    texts = texts.select(*others, _lowered(F.col("text")).alias("lowered"))
+    texts = texts.select(*others, _canonical(lowered).alias("text"), reserves.alias("reserves"))
+    spaced = F.replace(F.replace("text", F.lit("\n\n"), F.lit(" ")), F.lit("\n"))
+    return texts.select(
         *others,
-        F.octet_length(joined).alias("text_bytes"),
-        F.explode_outer(F.array_distinct(F.concat(*parts))).alias("passage"),
+        "reserves",
+        F.array_remove(F.split("text", "\n"), "").alias("lines"),
+        F.split(spaced, " ").alias("paragraphs"),
+        F.replace("text", F.lit("\n")).alias("joined"),
     )
-    size = F.octet_length("passage")
-    return passages.where(size > 0).withColumn("whole", size == F.col("text_bytes"))
 
 
-def _digest() -> Column:
-    return F.sha2("passage", 256).alias("digest")
+def _passages(texts: DataFrame) -> DataFrame:
+    """Each ``passage`` of a text to look up, and whether it is the ``whole`` or only ``weak``."""
+
+    def opening(line: Column, place: Column) -> Column:
+        onwards = F.array_join(F.slice("lines", place + 1, _OPENING_LETTERS), "")
+        is_long = F.substring(line, _OPENING_LETTERS, 1) != ""
+        return _opening(F.when(is_long, line).otherwise(onwards))
+
+    reservation = F.array(F.when(F.col("reserves"), _RESERVATION.replace(" ", "")))
+    parts = F.concat(F.array("joined"), "paragraphs", "lines", F.transform("lines", opening))
+    passages = _with_forms(texts).select(
+        *KEY,
+        F.octet_length("joined").alias("text_bytes"),
+        F.posexplode_outer(F.concat(reservation, F.array_distinct(parts))).alias("at", "passage"),
+    )
+    size, is_weak = F.octet_length("passage"), F.col("at") == 0
+    kinds = {"weak": is_weak, "whole": ~is_weak & (size == F.col("text_bytes"))}
+    return passages.where(size > 0).withColumns(kinds)
+
+
+def _runs(texts: DataFrame, openings: DataFrame) -> DataFrame:
+    """As ``passage``, each run of whole lines that has a known text's ``opening`` and length."""
+    wanted = openings.withColumn("size", F.explode("sizes")).groupBy(*KEY)
+    wanted = settle(wanted.agg(F.collect_set(F.struct("opening", "size")).alias("wanted")))
+    lines = F.concat(canonical_lines(F.col("text")), F.lit("\n")).alias("lines")
+    searches = join_by_key(texts, wanted).select(*KEY, lines, "wanted")
+
+    across_lines = F.regexp_replace("opening", ".", "$0\n*+")
+    run = F.format_string("\n(?=%s)(?=((?:.\n*+){%d}+)(?<=\n))", across_lines, "size")
+    found = F.explode_outer(F.regexp_extract_all("lines", run, 1)).alias("run")
+    runs = searches.select(*KEY, "lines", F.inline("wanted")).select(*KEY, found)
+    return runs.withColumn("passage", F.replace("run", F.lit("\n")))
+
+
+def _opening(text: Column | str) -> Column:
+    return F.concat(F.lit(_OPENING_MARK), F.substring(text, 1, _OPENING_LETTERS))
+
+
+def _digest(passage: Column | str = "passage") -> Column:
+    return F.sha2(passage, 256).alias("digest")
 
 
 def _known_digests(catalogue: DataFrame) -> DataFrame:
-    """One row of ``digest``, ``licence`` and ``terms`` for each text and long paragraph."""
-    flag = F.col("whole_only") if "whole_only" in catalogue.columns else F.lit(False)
-    texts = catalogue.select("licence", "terms", "text", flag.eqNullSafe(True).alias("whole_only"))
-    passages = _passages(texts, with_lines=False)
-    long = F.length("passage") >= _SHORTEST_TELLING_PARAGRAPH
-    telling = F.col("whole") | (long & ~F.col("whole_only"))
-    known, size = settle_measured(
-        passages.where(telling & F.col("licence").isNotNull())
+    """One row for each ``digest`` that means something; the other columns are null unless it is:
+
+    - an entire text, with its ``licence`` and ``terms``;
+    - a long paragraph, with the licences that it is ``part_of``, the shortest first;
+    - an opening, with the ``sizes`` of the texts of several lines that start so.
+    """
+    texts = _with_forms(catalogue.select("licence", "terms", "text").dropna(subset="licence"))
+    size, role = F.length("joined"), F.col("role")
+    long = F.filter("paragraphs", lambda text: F.length(text) >= _SHORTEST_TELLING_PARAGRAPH)
+    opening = F.when(F.size("lines") > 1, _opening("joined"))
+    passages = F.posexplode_outer(F.concat(F.array("joined", opening), long))
+    owners = F.sort_array(F.collect_set(F.when(role > 1, F.struct("size", "licence"))))["licence"]
+    known, found = settle_measured(
+        texts.select("licence", "terms", size.alias("size"), passages.alias("role", "passage"))
+        .where(F.col("passage") != "")
         .groupBy(_digest())
-        .agg(F.min(F.struct(~F.col("whole"), "text_bytes", "licence", "terms")).alias("best"))
-        .select("digest", "best.licence", "best.terms"),
+        .agg(
+            F.min(F.when(role == 0, F.struct("licence", "terms"))).alias("entire"),
+            F.when(F.size(owners) > 0, F.array_distinct(owners)).alias("part_of"),
+            F.collect_set(F.when(role == 1, F.col("size"))).alias("sizes"),
+        )
+        .select("digest", "entire.*", "part_of", "sizes"),
         digests=F.count("*"),
     )
-    return known.hint("broadcast" if size["digests"] <= _MOST_BROADCAST_DIGESTS else "shuffle_hash")
+    is_small = found["digests"] <= _MOST_BROADCAST_DIGESTS
+    return known.hint("broadcast" if is_small else "shuffle_hash")

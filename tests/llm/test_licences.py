@@ -1,5 +1,7 @@
+import random
 import textwrap
 from importlib.resources import files
+from itertools import combinations
 
 from stallbook.llm import queries
 from stallbook.llm.known_licences import ALL_RIGHTS_RESERVED, known_texts
@@ -63,6 +65,47 @@ def test_long_licences_are_found_by_their_entire_text_but_not_by_shared_paragrap
     assert findings(spark, cases) == list(cases.values())
 
 
+def test_an_altered_licence_gives_no_terms_and_an_embedded_one_is_found_whole(spark):
+    mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
+    lesser = (files("stallbook.llm") / "licence_texts" / "LGPL-3.0.txt").read_text(encoding="utf-8")
+    # The restrictions and the copyright holder are made up for the test.
+    warranty, holder = mit.split("\n\n")[-1], "Copyright (c) 2020 Acme. All rights reserved."
+    cases = {
+        f"This software is proprietary. You may not copy it.\n\n{warranty}": ([], None, ["MIT"]),
+        mit.replace("free of charge", "for a fee"): ([], None, ["MIT"]),
+        mit.replace("without restriction", "for non-commercial purposes only"): ([], None, ["MIT"]),
+        "\n\n".join(reversed(mit.split("\n\n"))): ([], None, ["MIT"]),
+        f"{mit} Not for sale.": ([], None, ["MIT"]),
+        f"Our terms\n{lesser}": (["LGPL-3.0"], "copyleft", []),
+        f"Our terms\n{lesser.replace('may convey', 'may not convey')}": ([], None, ["LGPL-3.0"]),
+        f"Intro\n{rewrapped(bsd, 18)}\n{mit}\nEnd": (["BSD-3-Clause", "MIT"], "permissive", []),
+        f"{holder}\n\n{bsd}\n\n{prose(2)}": (["BSD-3-Clause"], "permissive", []),
+        f"{prose(3)}\n{holder}": ([ALL_RIGHTS_RESERVED], "reserved", []),
+    }
+    scanned = scan_licences(documents(spark, cases)).orderBy("doc_id")
+    assert listed(scanned, "licences", "terms", "parts") == list(cases.values())
+
+
+def test_texts_of_several_lines_equal_a_search_of_all_runs_of_lines(spark):
+    draw = random.Random(6)
+
+    def lines(count):
+        return "\n".join(draw.choices(["abab", "ABAB ab", "a, b", "éé", ""], k=count))
+
+    def letters(text):
+        return "".join(filter(str.isalpha, text.lower()))
+
+    def runs(text):
+        parts = text.split("\n")
+        return {letters("".join(parts[a:b])) for a, b in combinations(range(len(parts) + 1), 2)}
+
+    known = {letters(text): text for text in map(lines, [5] * 40) if len(letters(text)) >= 12}
+    texts = [f"start\n{lines(12)}" for _ in range(200)]
+    rows = [(name, "permissive", text) for name, text in known.items()]
+    found = findings(spark, texts, frame(spark, "licence string, terms string, text string", rows))
+    assert [names for names, *_ in found] == [sorted(runs(text) & known.keys()) for text in texts]
+
+
 def test_a_catalogue_of_your_own_may_hold_nulls_and_ties(spark):
     rows = [("B", "internal", "Ours only."), ("A", "internal", "ours, only"), ("C", None, None)]
     catalogue = frame(spark, "licence string, terms string, text string", [*rows, (None, "", "x")])
