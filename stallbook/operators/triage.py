@@ -104,6 +104,7 @@ def triage(
     order: Callable[[], Column] = by_path,
     zone: str = "UTC",
     settings: str = "",
+    vet_copies: bool = False,
 ) -> Triage:
     """Look the mails up in the ledger, if there is one, and parse those that may have to be stored.
 
@@ -114,7 +115,8 @@ def triage(
 
     An examined mail gets its ``outcome``, its path's ledger row as the struct ``entry``, and a
     ``digest`` of the file, the zone and the load's other ``settings``. Only unusable ones keep
-    their ``content``. A mail whose open link has that digest already is unchanged.
+    their ``content``. A mail whose open link has that digest already is unchanged. Copies of known
+    mail are only examined with ``vet_copies``, which changes no outcome.
     """
     spark, is_new = inbox.sparkSession, F.isnull("entry")
     digest = F.xxhash64("content", "file_mtime", F.lit(zone), F.lit(settings))
@@ -130,7 +132,8 @@ def triage(
         opened = open_mails(inbox, paths.where(is_new | F.isnotnull("reparse")), glance=is_new)
         opened, unchanged = _split_by_digest(with_mail_id(opened), digest)
         holders = materialize(_holders(search(opened.select("mail_id"))))
-        wanted = read_to_end(_without_known_copies(opened, holders)).drop("mail_id")
+        wanted = opened if vet_copies else _without_known_copies(opened, holders)
+        wanted = read_to_end(wanted).drop("mail_id")
 
     unusable_content = F.when(F.isnotnull("reason"), F.col("content"))
     files = parse_mails(wanted, zone).withColumns({"digest": digest, "content": unusable_content})

@@ -72,7 +72,8 @@ class MailLoader:
     """Loads mail into ``store``. Each load is one commit, so a stopped one can simply be rerun.
 
     ``zone`` is the time zone of the stored trade times, ``order`` says which copy of a mail
-    comes first, and ``clock`` dates the ledger's rows.
+    comes first, and ``clock`` dates the ledger's rows. With ``vet_copies``, new copies of known
+    mail are parsed too, so that the unusable ones among them are set aside.
     """
 
     store: Store
@@ -80,6 +81,7 @@ class MailLoader:
     zone: str = "UTC"
     order: Callable[[], Column] = triage.by_path
     clock: Callable[[], datetime] = utc_now
+    vet_copies: bool = False
 
     def load(self, inbox: str | DataFrame) -> MailLoad:
         """Skip known mail, reparse mail whose fact lacks labels, and add new mail once.
@@ -114,7 +116,9 @@ class MailLoader:
             links = before.find(OPEN_LINKS, files.select("file_path"))
         search = partial(before.find, LEDGER) if before.partitions(LEDGER) else None
         settings = json.dumps([self.labeller.rules.fingerprint, self.labeller.tag])
-        triaged = triage.triage(files, search, links, self.order, self.zone, settings)
+        triaged = triage.triage(
+            files, search, links, self.order, self.zone, settings, self.vet_copies
+        )
 
         trades = self.labeller.apply(triaged.examined.where(_is_stored()).drop("content", "reason"))
         old_month = F.when(F.isnotnull("entry"), F.struct("reparse.month"))

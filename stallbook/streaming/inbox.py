@@ -2,6 +2,7 @@
 
 The mails that are waiting are queued by modification time and then path, and loaded in batches of
 that order. So neither the layout of a packed table nor the size of the batches affects the result.
+A stream meets each file once, so it vets even copies of known mail and sets every bad one aside.
 """
 
 from dataclasses import replace
@@ -42,7 +43,7 @@ def keep_loaded(
     got, so a stop loses only the batch in progress. A path that is waiting in several versions
     counts as a folder would show it, in the newest.
     """
-    store, loader = loader.store, replace(loader, order=by_arrival)
+    store, loader = loader.store, replace(loader, order=by_arrival, vet_copies=True)
 
     def load(arrived: DataFrame, marks: dict) -> None:
         waiting = first_per_key(arrived, "file_path", [-F.col("file_mtime"), "content"])
@@ -63,7 +64,7 @@ def catch_up(inbox: str, loader: MailLoader, files_per_batch: int = FILES_PER_BA
     listing. Each batch commits the files that it has seen; one that couldn't be read isn't among
     them, and is tried again next time.
     """
-    store, loader = loader.store, replace(loader, order=by_arrival)
+    store, loader = loader.store, replace(loader, order=by_arrival, vet_copies=True)
     with scratch_scope(store.spark):
         listed = list_inbox(store.spark, inbox)
         unseen = listed.join(store.read(SEEN_FILES), ["file_path", "file_mtime"], "anti")
