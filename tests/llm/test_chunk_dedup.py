@@ -1,5 +1,9 @@
+import re
+from itertools import compress, pairwise
+
 import numpy as np
 
+from stallbook.llm.batches import byte_table
 from stallbook.llm.chunk_dedup import chunks, gear_hashes, remove_repeated_chunks
 from tests.llm.corpora import documents, prose
 from tests.support import bag
@@ -50,6 +54,37 @@ def test_a_repeated_passage_stays_only_in_its_first_document(spark, as_on_a_clus
         assert text[start + 16 : end - 16] in passages[row.doc_id % 20].encode()
 
 
+def chunks_byte_by_byte(text, radius, longest):
+    gears, state, hashes = byte_table(np.uint16).tolist(), 0, []
+    for byte in text:
+        state = (2 * state + gears[byte]) % (1 << 16)
+        hashes.append(0xFFFF if byte >> 6 == 2 else state)
+    cuts = {0, len(text)}
+    for at, value in enumerate(hashes):
+        around = hashes[max(at - radius, 0) : at] + hashes[at + 1 : at + 1 + radius]
+        if value < min(0xFFFF, *around):
+            cuts.add(at)
+    for start, end in pairwise(sorted(cuts)):
+        for forced in range(start + longest, end, longest):
+            cuts.add(max(at for at in range(forced - 3, forced + 1) if text[at] >> 6 != 2))
+    return [text[start:end] for start, end in pairwise(sorted(cuts))]
+
+
+def test_removal_equals_reading_the_texts_in_order_with_a_set_of_chunks(spark):
+    passages = [prose(f"passage {n}", 5 * n) for n in range(1, 8)] + ["ña😀" * 90]
+    texts = [f"{prose(n, n)} {passages[n % 8]} {passages[n * n % 8]}" for n in range(60)]
+    seen, expected = set(), []
+    for doc_id, text in enumerate(map(str.encode, texts)):
+        marks = b""
+        for chunk in chunks_byte_by_byte(text, radius=8, longest=64):
+            marks += (b"x" if chunk in seen else b" ") * len(chunk)
+            seen.add(chunk)
+        marks = re.sub(b"x{40,}", lambda run: bytes(len(run[0])), marks)
+        expected.append((doc_id, bytes(compress(text, marks)).decode()))
+    found = remove_repeated_chunks(documents(spark, texts), mean_bytes=16, min_run=40)
+    assert bag(found, "doc_id", "kept") == bag(expected)
+
+
 def test_who_keeps_the_first_copy(spark):
     one, two, three = prose(1), prose(2), prose(3)
     rows = [(None, one), (9, one), (5, one), (7, two), (7, two), (8, f"{three} {three}"), (6, None)]

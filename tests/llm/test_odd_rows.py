@@ -1,5 +1,7 @@
 """What all operators promise about nulls, repeats, empty tables and clashing columns."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from stallbook.llm.mixing import plan_mix, repeating_weights
 from stallbook.llm.sharding import assign_shards
 from stallbook.llm.simhash import near_duplicate_groups
 from stallbook.llm.suffix_dedup import remove_repeats
-from tests.llm.corpora import documents, odd_rows
+from stallbook.sources import scratch
+from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import bag
 
 
@@ -55,3 +58,26 @@ def test_every_odd_row_comes_back_once_with_a_result(spark, name):
 def test_an_empty_table_stays_empty(spark, name):
     operator, result = OPERATORS[name]
     assert operator(documents(spark, [])).select("doc_id", result).collect() == []
+
+
+@pytest.fixture(scope="module")
+def ten_megabytes():
+    draw, words = random.Random(1), prose("book", 50_000).split()
+    return "\n".join(" ".join(draw.choices(words, k=160)) for _ in range(10_000))
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_a_text_of_ten_megabytes_gets_a_result(spark, ten_megabytes, name):
+    operator, result = OPERATORS[name]
+    (row,) = operator(documents(spark, [ten_megabytes])).collect()
+    assert row.text == ten_megabytes and len(row.text.encode()) > 10**7
+    assert row[result] is not None
+
+
+@pytest.mark.parametrize("name", ["simhash", "mixing"])
+def test_iterations_give_the_same_rows_in_many_partitions(spark, monkeypatch, name):
+    operator, _ = OPERATORS[name]
+    rows = [(n, f"{prose(n % 9, 600)} {n % 4}", "north", f"site {n % 5}") for n in range(80)]
+    together = bag(operator(documents(spark, rows)).drop("rate", "target"))
+    monkeypatch.setattr(scratch, "_FEW_ROWS", 0)
+    assert bag(operator(documents(spark, rows)).drop("rate", "target")) == together

@@ -1,6 +1,8 @@
+import struct
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_digest, xxh64_intdigest
 
 from stallbook.llm import queries
 from stallbook.llm.sharding import assign_shards, lookup_table, shard_manifest, write_shards
@@ -13,6 +15,23 @@ def test_shards_own_equal_shares_of_the_table_or_shares_by_their_turns():
     assert Counter(lookup_table([7, 3, 7, 7], 101)) == {3: 26, 7: 75}
 
 
+def test_placement_equals_filling_the_table_from_whole_preference_lists(spark):
+    slots, wishes, owners = 53, {}, {}
+    for shard in range(5):
+        first, stride = (xxh64_intdigest(f"{shard}".encode(), seed) for seed in (0, 1))
+        wishes[shard] = [(first + n * (stride % (slots - 1) + 1)) % slots for n in range(slots)]
+    for turn in range(slots):
+        owners[[slot for slot in wishes[turn % 5] if slot not in owners][0]] = turn % 5
+
+    def placed(doc_id, text, *_):
+        seed = 42 if doc_id is None else xxh64_intdigest(struct.pack("<q", doc_id), 42)
+        (digest,) = struct.unpack(">q", xxh64_digest((text or "").encode(), seed))
+        return doc_id, digest % slots, owners[digest % slots]
+
+    found = assign_shards(documents(spark, odd_rows()), 5, slots)
+    assert bag(found, "doc_id", "slot", "shard") == bag(placed(*row) for row in odd_rows())
+
+
 def test_few_slots_move_when_a_shard_leaves():
     before, after = lookup_table(50), lookup_table(set(range(50)) - {17})
     moved = sum(old not in (new, 17) for old, new in zip(before, after))
