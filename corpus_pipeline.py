@@ -2,7 +2,8 @@
 
 Each stage takes all that its predecessor kept. Its result is written as Parquet to the shared
 scratch folder and read again, so a lost executor costs part of one stage at most. Rows pass through
-unchanged, with any extra columns; only the last stage adds to them. An empty table stays empty.
+unchanged, with any extra columns; only the last stage adds to them. Texts are read whole, however
+long they are, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from stallbook.llm.documents import read_table, settle
 from stallbook.llm.language_id import identify_languages, train_languages
 from stallbook.llm.mixing import mix, repeating_weights
 from stallbook.llm.settings import MIN_LANGUAGE_SCORE, MIX, NEAR_DUPLICATES, SHARDS, SOURCE_WEIGHTS
-from stallbook.llm.sharding import assign_shards
+from stallbook.llm.sharding import assign_shards, write_shards
 from stallbook.llm.simhash import drop_near_duplicates
+from stallbook.sources.scratch import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,23 +31,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the lowest id of each SimHash group; of repeated rows, one."""
+    """Keep the row with the lowest id of each SimHash group; of repeated rows, one.
+
+    Null and empty texts have the same fingerprint, so one of them stays.
+    """
     return drop_near_duplicates(docs, **NEAR_DUPLICATES)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table."""
+    """Drop the documents that hold an item of the folder's ``benchmark`` table, anywhere in them.
+
+    Null and empty texts stay, as all do if the benchmark is empty. A score that just ties with the
+    threshold is a leak, and repeated rows stay or go together.
+    """
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat rows until each source, null included, has its share of the words."""
+    """Leave out or repeat rows until each source, null included, has its share of the words.
+
+    A text of any length is taken whole or not at all, and a null or empty one has no words. Copies
+    are drawn by a hash of the row, so ties fall the same way in every run and repeated rows alike.
+    """
     return mix(docs, repeating_weights(docs, SOURCE_WEIGHTS), **MIX)
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``slot`` and ``shard``, replacing any columns of those names."""
-    return assign_shards(docs, SHARDS)
+    """Write the rows as shards, and return them with their ``slot`` and ``shard``.
+
+    Any columns of those names are replaced. Every row is placed, by a hash of its id and its whole
+    text, which may be null or empty; so repeated rows lie side by side in one shard.
+    """
+    return write_shards(assign_shards(docs, SHARDS), scratch_folder(spark, "shards"))
 
 
 STAGES = [
