@@ -32,7 +32,7 @@ from stallbook.llm.documents import (
     settle_measured,
     text_bytes,
 )
-from stallbook.llm.exchange import TILE_COLUMNS, Grid, exchange_classes, summed_cells
+from stallbook.llm.exchange import PAIR_COLUMNS, Grid, exchange_classes, summed_cells
 from stallbook.operators.ordering import descending, with_positions
 
 _ENDINGS = 4093
@@ -122,7 +122,7 @@ def train_class_model(
     grid = Grid.fitting(singles + _ENDINGS, sizes["tokens"])
     keyed = keyed_texts(docs if "doc_id" in docs.columns else docs.withColumn("doc_id", F.lit(0)))
     pairs = _with_unlisted(keyed, listed, _word_table(unlisted), "unit").mapInArrow(
-        partial(_count_pairs, listed=listed, grid=grid), TILE_COLUMNS
+        partial(_count_pairs, listed=listed, grid=grid), PAIR_COLUMNS
     )
     assignment, follows = exchange_classes(pairs, grid, classes, rounds)
     held = assignment.where((unit < listed.single_units) | (unit >= singles))

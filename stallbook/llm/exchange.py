@@ -18,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.llm.batches import flat_bytes
 from stallbook.llm.documents import settle
 
-TILE_COLUMNS = "first bigint, second bigint, gaps binary, counts binary"
+PAIR_COLUMNS = "first bigint, second bigint, pairs binary"
+_TILE_COLUMNS = "first bigint, second bigint, gaps binary, counts binary"
 _ASSIGNMENT_COLUMNS = "block bigint, homes binary"
 _CONTEXT_COLUMNS = "block bigint, gaps binary, counts binary"
 
@@ -47,18 +49,27 @@ class Grid:
     def places(self) -> int:
         return -(-self.units // self.blocks)
 
+    @property
+    def pair_type(self) -> np.dtype:
+        """How a batch's ``count`` for one ``cell`` of a tile is packed."""
+        return np.dtype([("cell", np.min_scalar_type(self.places**2)), ("count", np.uint32)])
+
     def tiles(self, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
-        """Count pairs of a ``first`` and a ``second`` unit into rows of ``TILE_COLUMNS``."""
+        """Count pairs of a ``first`` and a ``second`` unit into a row of ``PAIR_COLUMNS`` per tile.
+
+        The rows are slices of one buffer, so the work depends on the pairs and not on the grid.
+        """
         (row, top), (column, left) = np.divmod(first, self.blocks), np.divmod(second, self.blocks)
         keys = ((top * self.blocks + left) * self.places + row) * self.places + column
         keys, counts = np.unique(keys, return_counts=True)
         tiles, cells = np.divmod(keys, self.places**2)
         bounds = np.flatnonzero(np.diff(tiles, prepend=-1, append=-1))
-        rows = []
-        for start, end in zip(bounds, bounds[1:]):
-            blocks = dict(zip(("first", "second"), divmod(int(tiles[start]), self.blocks)))
-            rows.append(blocks | _sparse(cells[start:end], counts[start:end]))
-        return pa.RecordBatch.from_pylist(rows)
+        packed = np.rec.fromarrays([cells, counts], self.pair_type)
+        offsets = (bounds * packed.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(packed.tobytes())]
+        pairs = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+        blocks = np.divmod(tiles[bounds[:-1]], self.blocks)
+        return pa.record_batch([*blocks, pairs], names=["first", "second", "pairs"])
 
 
 def exchange_classes(
@@ -71,7 +82,11 @@ def exchange_classes(
     last one. Moves made at the same time can spoil each other, so a round that lowers the
     likelihood is undone, and the next one moves half as many units.
     """
-    tiles = settle(pairs.groupBy("first", "second").applyInArrow(_merge_tile, TILE_COLUMNS))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _merged_tile(batches, grid.pair_type)
+
+    tiles = settle(pairs.groupBy("first", "second").applyInArrow(merge, _TILE_COLUMNS))
     blocks = pairs.sparkSession.range(0, grid.blocks, 1, grid.blocks)
     start = partial(_first_classes, grid=grid, classes=classes)
     assigned = settle(blocks.mapInArrow(start, _ASSIGNMENT_COLUMNS))
@@ -101,10 +116,17 @@ def summed_cells(parts: DataFrame, size: int) -> np.ndarray:
     return np.bincount(totals["cell"].to_numpy(), totals["count"].to_numpy(), size).astype(float)
 
 
-def _merge_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = list(_rows(batches))
-    summed = _summed(*map(np.concatenate, zip(*map(_entries, parts))))
-    yield pa.RecordBatch.from_pylist([parts[0] | _sparse(*summed)])
+def _merged_tile(batches: Iterator[pa.RecordBatch], pair_type: np.dtype) -> pa.RecordBatch:
+    """Add up a tile's parts as they come, whenever they have grown as large as the sum so far."""
+    held, waiting = [], 0
+    for batch in batches:
+        pairs = flat_bytes(batch["pairs"])[0].view(pair_type)
+        held.append((pairs["cell"].astype(np.int64), pairs["count"]))
+        waiting += len(pairs)
+        if waiting >= len(held[0][0]):
+            held, waiting = [_summed(*map(np.concatenate, zip(*held)))], 0
+    tile = batch.select(["first", "second"]).slice(0, 1).to_pylist()[0]
+    return pa.RecordBatch.from_pylist([tile | _sparse(*_summed(*map(np.concatenate, zip(*held))))])
 
 
 def _first_classes(
