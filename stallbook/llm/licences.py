@@ -170,11 +170,13 @@ def _passages(texts: DataFrame) -> DataFrame:
 
     reservation = F.array(F.when(F.col("reserves"), _RESERVATION.replace(" ", "")))
     parts = F.concat(F.array("joined"), "paragraphs", "lines", F.transform("lines", opening))
-    passages = _with_forms(texts).select(
+    # The text is measured in a step of its own, or each of its passages would carry a copy of it.
+    listed = _with_forms(texts).select(
         *KEY,
         F.octet_length("joined").alias("text_bytes"),
-        F.posexplode_outer(F.concat(reservation, F.array_distinct(parts))).alias("at", "passage"),
+        F.concat(reservation, F.array_distinct(parts)).alias("all"),
     )
+    passages = listed.select(*KEY, "text_bytes", F.posexplode_outer("all").alias("at", "passage"))
     size, is_weak = F.octet_length("passage"), F.col("at") == 0
     kinds = {"weak": is_weak, "whole": ~is_weak & (size == F.col("text_bytes"))}
     return passages.where(size > 0).withColumns(kinds)
