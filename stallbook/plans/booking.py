@@ -22,7 +22,7 @@ from stallbook.schemas import (
     Table,
 )
 from stallbook.sources.scratch import materialize
-from stallbook.sources.store import Change, Snapshot, append, delete, keep, upsert
+from stallbook.sources.store import Change, Snapshot, append, delete, keep, update, upsert
 
 TRADE = ("kind", "sale_date", "vendor", "item", "customer", "amount", "profession", "category")
 
@@ -42,7 +42,8 @@ def book(snapshot: Snapshot, trades: DataFrame, replaced: DataFrame | None = Non
         changes.append(keep(OPEN_LINKS))
     else:
         old = replaced.select(F.col("fact_id").alias("id"), *TRADE)
-        changes += [delete(SALES, old.where(is_sale)), delete(PURCHASES, old.where(~is_sale))]
+        changes.append(delete(SALES, old.where(is_sale), stored=True))
+        changes.append(delete(PURCHASES, old.where(~is_sale), stored=True))
         movements.append(old.dropna(subset="customer").withColumn("sign", F.lit(-1)))
 
     buyers = materialize(_updated_buyers(union_all(movements), snapshot))
@@ -50,7 +51,8 @@ def book(snapshot: Snapshot, trades: DataFrame, replaced: DataFrame | None = Non
     return [
         append(SALES, facts.where(is_sale).join(buyer_ids, "customer")),
         append(PURCHASES, facts.where(~is_sale)),
-        upsert(CUSTOMERS, buyers.where("moved")),
+        append(CUSTOMERS, buyers.where("moved AND is_new")),
+        update(CUSTOMERS, buyers.where("moved AND NOT is_new")),
         *changes,
     ]
 
@@ -107,7 +109,7 @@ def linked_trades(snapshot: Snapshot, ledger: Table | DataFrame, *columns: str)
 
 
 def _updated_buyers(movements: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The new rows of the customers in ``movements``, and whether their totals have ``moved``."""
+    """The new row of each customer in ``movements``, and whether it ``is_new`` or has ``moved``."""
     customers = snapshot.find(CUSTOMERS, movements.select(F.col("customer").alias("name")))
     moved = movements.groupBy(F.col("customer").alias("name")).agg(
         F.sum(F.col("amount").cast("decimal(19,0)") * F.col("sign")).alias("spent"),
@@ -122,5 +124,6 @@ def _updated_buyers(movements: DataFrame, snapshot: Snapshot) -> DataFrame:
         "name",
         total("total_spent", "spent").alias("total_spent"),
         total("total_purchases", "purchases").alias("total_purchases"),
+        F.isnull("stored").alias("is_new"),
         ((F.col("spent") != 0) | (F.col("purchases") != 0)).alias("moved"),
     )

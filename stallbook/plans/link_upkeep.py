@@ -31,7 +31,7 @@ def after_reparse(before: Snapshot, entries: DataFrame) -> list[Change]:
     """Close the links that these ledger rows had, and those of others to the same, gone facts."""
     old = each_link(entries)
     dangling = before.read(OPEN_LINKS).where("shared").join(old, FACT, "semi")
-    return [delete(OPEN_LINKS, old), delete(OPEN_LINKS, dangling)]
+    return [delete(OPEN_LINKS, links, stored=True) for links in (old, dangling)]
 
 
 def after_backfill(before: Snapshot, facts: DataFrame) -> list[Change]:

@@ -27,7 +27,7 @@ from stallbook.plans.booking import (
 from stallbook.schemas import LEDGER, MAIL_REJECTS, OPEN_LINKS, SALE
 from stallbook.sources.raw_files import list_inbox
 from stallbook.sources.scratch import materialize, materialize_measured
-from stallbook.sources.store import Change, Snapshot, Store, append, delete, upsert
+from stallbook.sources.store import Change, Snapshot, Store, append, delete, update
 
 
 @dataclass(frozen=True)
@@ -163,7 +163,7 @@ def _with_reparses(before: Snapshot, trades: DataFrame, months: list[str | None]
     entry = F.struct(*trades.schema["entry"].dataType.names)
     return [
         *book(before, added, moved.where("sign < 0")),
-        upsert(LEDGER, reparsed.where(F.col("entry") != entry)),
+        update(LEDGER, reparsed.where(F.col("entry") != entry)),
         *link_upkeep.after_reparse(before, old_entries),
     ]
 

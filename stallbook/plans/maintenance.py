@@ -26,7 +26,7 @@ from stallbook.schemas import (
     Table,
 )
 from stallbook.sources.scratch import materialize
-from stallbook.sources.store import BUCKET_BYTES, Snapshot, Store, link, replace, upsert
+from stallbook.sources.store import BUCKET_BYTES, Snapshot, Store, link, replace, update, upsert
 
 VIOLATIONS = "constraint_violations"
 # Each load adds folders. Jobs that run by themselves merge a part's once it has more than this.
@@ -74,8 +74,8 @@ def backfill_labels(store: Store, rules: Rules) -> DataFrame:
     before = store.snapshot()
     changed = materialize(backfilled(all_facts(before.read(SALES), before.read(PURCHASES)), rules))
     before.commit(
-        upsert(SALES, changed.where(F.col("kind") == SALE)),
-        upsert(PURCHASES, changed.where(F.col("kind") == PURCHASE)),
+        update(SALES, changed.where(F.col("kind") == SALE)),
+        update(PURCHASES, changed.where(F.col("kind") == PURCHASE)),
         *link_upkeep.after_backfill(before, changed),
     )
     return changed

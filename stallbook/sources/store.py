@@ -63,11 +63,14 @@ class Change:
     """A part of a commit. Removals only ever affect the rows of earlier commits.
 
     ``removed`` is read more than once, so rows that are costly to compute are best written first.
+    If they are said to be ``stored``, a month or bucket that has just one folder is written anew
+    without being searched first. Saying so wrongly costs that write, but changes no result.
     """
 
     table: Table
     added: DataFrame | None = None
     removed: DataFrame | None = None
+    stored: bool = False
     replaces_all: bool = False
     linked: str | None = None
     merged: tuple[Partition, ...] = ()
@@ -88,9 +91,14 @@ def upsert(table: Table, rows: DataFrame) -> Change:
     return Change(table, added=rows, removed=rows)
 
 
-def delete(table: Table, rows: DataFrame) -> Change:
+def update(table: Table, rows: DataFrame) -> Change:
+    """A cheaper :func:`upsert` for rows whose keys are known to be stored."""
+    return Change(table, added=rows, removed=rows, stored=True)
+
+
+def delete(table: Table, rows: DataFrame, stored: bool = False) -> Change:
     """Remove the rows with these keys. ``rows`` also has the column that partitions the table."""
-    return Change(table, removed=rows)
+    return Change(table, removed=rows, stored=stored)
 
 
 def replace(table: Table, rows: DataFrame) -> Change:
@@ -279,12 +287,12 @@ class Snapshot:
         spark, last_ids = self._store.spark, [0]
         kept = [] if any(change.replaces_all for change in changes) else self.partitions(table)
         rows = [_as_stored(table, c.added) for c in changes if c.added is not None]
-        removed = [change.removed for change in changes if change.removed is not None]
+        removals = [change for change in changes if change.removed is not None]
         buckets = max(self.buckets(table), *(change.buckets for change in changes))
 
         stale, keys = {partition for change in changes for partition in change.merged}, None
-        if kept and removed:
-            keys, holders = self._locate(table, kept, removed)
+        if kept and removals:
+            keys, holders = self._locate(table, kept, removals)
             stale |= holders
         if stale:
             rest = self._scan(table, sorted(stale))
@@ -312,18 +320,22 @@ class Snapshot:
         }
 
     def _locate(
-        self, table: Table, partitions: list[Partition], removed: list[DataFrame]
+        self, table: Table, partitions: list[Partition], removals: list[Change]
     ) -> tuple[DataFrame, set[Partition]]:
         """The keys to remove and the partitions that hold any, looking only in the keys' parts."""
         part = _part_name(table, self.buckets(table)).alias("part")
-        keys = union_all(rows.select(*table.key, part) for rows in removed)
-        if any(partition.part for partition in partitions):
+        keys = union_all(change.removed.select(*table.key, part) for change in removals)
+        are_stored = all(change.stored for change in removals)
+        if are_stored or any(partition.part for partition in partitions):
             parts = {name for (name,) in keys.select("part").distinct().collect()}
             partitions = _within(partitions, parts)
-        nearby = self._scan(table, partitions)
-        held = nearby.join(keys, list(table.key), "semi").select("write", part).distinct()
-        hit = {(row.write, name) for row in held.collect() for name in (row.part, "")}
-        return keys, {p for p in partitions if (p.write, p.part) in hit}
+        holders = _sole_folders(partitions) if are_stored else set()
+        if doubtful := [partition for partition in partitions if partition not in holders]:
+            nearby = self._scan(table, doubtful)
+            held = nearby.join(keys, list(table.key), "semi").select("write", part).distinct()
+            hit = {(row.write, name) for row in held.collect() for name in (row.part, "")}
+            holders |= {p for p in doubtful if (p.write, p.part) in hit}
+        return keys, holders
 
     def _write(
         self, table: Table, rows: DataFrame, buckets: int, rebalance: bool
@@ -376,6 +388,14 @@ def _within(partitions: list[Partition], parts: set[str]) -> list[Partition]:
     return [p for p in partitions if p.part in parts or (parts and not p.part)]
 
 
+def _sole_folders(partitions: list[Partition]) -> set[Partition]:
+    """The partitions that share no month or bucket with another of them."""
+    folders = Counter(partition.part for partition in partitions)
+    if folders[""] and len(partitions) > 1:
+        return set()
+    return {partition for partition in partitions if folders[partition.part] == 1}
+
+
 def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
     return rows.to(StructType.fromDDL(table.columns)) if table.columns else rows
 

@@ -31,7 +31,7 @@ from stallbook.schemas import (
     Table,
 )
 from stallbook.sources.raw_files import list_inbox, open_mails, pack, read_inbox, read_to_end
-from stallbook.sources.store import FIRST_BUCKETS, append, delete, upsert
+from stallbook.sources.store import FIRST_BUCKETS, Snapshot, append, delete, update, upsert
 from stallbook.sources.tables import TableFolder
 from tests.samples import EPOCH, RULES, sale, sale_mail, write_tables
 from tests.support import bag, final_plan, frame, listed, spoiled, stored_files
@@ -118,6 +118,39 @@ def test_buckets_multiply_with_growth_and_older_layouts_still_read(spark, store,
     assert bag(changed.read(NOTES)) == bag([(1, "name 1", "new"), *rows[2:]])
 
 
+def test_an_update_searches_only_the_buckets_that_have_several_folders(spark, store):
+    def notes(*rows):
+        return frame(spark, NOTES.columns, rows)
+
+    def updated(state, *rows):
+        with patch.object(Snapshot, "_scan", autospec=True, side_effect=Snapshot._scan) as scan:
+            after = state.commit(update(NOTES, notes(*rows)))
+        return after, [len(call.args[2]) for call in scan.call_args_list]
+
+    old = {n: (n, f"name {n}", "old") for n in range(100)}
+    start = store.snapshot().commit(append(NOTES, notes(*old.values())))
+    start = start.commit(append(NOTES, notes((100, "name 1", "old"))))
+    new = {2: (2, "name 2", "new"), 100: (100, "name 1", "new")}
+    first, folders_read = updated(start, new[2])
+    assert folders_read == [1]
+    second, folders_read = updated(first, *new.values())
+    assert folders_read == [2, 2] and rewritten(first, second, NOTES) == 2
+
+    never_stored = (101, "name 2", "new")
+    third, _ = updated(second, never_stored)
+    assert bag(third.read(NOTES)) == bag([*(old | new).values(), never_stored])
+    assert updated(third)[1] == []
+
+
+def test_an_update_finds_its_row_in_an_older_layout(spark, store):
+    rows = [(1, "same name", "old"), (2, "same name", "old"), (1, "same name", "new")]
+    earlier, later, change = (frame(spark, NOTES.columns, [row]) for row in rows)
+    store.snapshot().commit(append(Table(NOTES.name, NOTES.columns, NOTES.key), earlier))
+    mixed = store.snapshot().commit(append(NOTES, later))
+    changed = mixed.commit(update(NOTES, change))
+    assert bag(changed.read(NOTES)) == bag(rows[1:]) and rewritten(mixed, changed, NOTES) == 1
+
+
 def test_a_bloom_filter_keeps_every_match_and_shuffles_only_the_keys(spark, as_on_a_cluster):
     rows, wanted = spark.range(300_000), spark.range(0, 600_000, 6)
     kept = bloom_filtered(rows.withColumn("payload", F.rand()), wanted)
