@@ -1,16 +1,91 @@
-from math import log2, sqrt
+from collections import Counter
+from math import log, log2, sqrt
+from statistics import fmean
+from unicodedata import category
 
 import pytest
 from pyspark.sql import functions as F
 
 from stallbook.llm import queries, queries_sql
-from stallbook.llm.divergence import jensen_shannon, judge_quality
+from stallbook.llm.divergence import QualityRules, jensen_shannon, judge_quality
 from tests.llm.corpora import documents, prose, sql_on_documents
 from tests.support import bag, listed, table_rows
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
+def character_class(character):
+    kind = category(character)
+    classes = [
+        "a" <= character <= "z",
+        character == " ",
+        kind == "Ll",
+        kind in ("Lu", "Lt"),
+        kind[0] in "LM",
+        kind[0] == "N",
+        "\t" <= character <= "\r",
+        character in ".,",
+        kind[0] == "P",
+        kind[0] == "S",
+        True,
+    ]
+    return classes.index(True)
+
+
+def has_enough_new_words(words, rules):
+    runs = list(zip(words, words[1:], words[2:]))
+    uses = Counter(runs)
+    repeated = {i + step for i, run in enumerate(runs) if uses[run] > 1 for step in range(3)}
+    is_varied = 100 * len(repeated) <= rules.max_repeated_percent * len(words)
+    return len(words) >= rules.min_words and is_varied
+
+
+def judged_one_by_one(texts, rules=QualityRules()):
+    """Both distances and the verdict of each text of one language, in plain Python."""
+    uses = Counter(word for text in texts for word in text.split())
+    common = sorted(uses, key=lambda word: (-uses[word], word))[: rules.common_words]
+    histograms = {}
+    for text in texts:
+        classes, words = Counter(map(character_class, text)), text.split()
+        by_word = [*map(words.count, common), sum(word not in common for word in words)]
+        histograms[text] = [classes[number] for number in range(11)], by_word
+
+    def shares(counts):
+        return [count / sum(counts) for count in counts]
+
+    def judged(text, examples):
+        distances, kept = [], has_enough_new_words(text.split(), rules)
+        for kind, limit in enumerate((rules.max_char_distance, rules.max_word_distance)):
+            counts = histograms[text][kind]
+            reference = map(fmean, zip(*(shares(histograms[other][kind]) for other in examples)))
+            pairs = zip(shares(counts), reference)
+            divergence = sum(x * log2(2 * x / sum(pair)) for pair in pairs for x in pair if x) / 2
+            chance = (len(counts) - 1) / (8 * sum(counts) * log(2))
+            distances.append(pytest.approx(sqrt(divergence)))
+            kept &= divergence <= limit**2 + rules.noise * chance
+        return *distances, kept
+
+    sound = [text for text in histograms if has_enough_new_words(text.split(), rules)]
+    typical = [text for text in sound if judged(text, sound)[-1]]
+    return [judged(text, typical or sound) for text in texts]
+
+
+def test_references_and_verdicts_equal_those_worked_out_text_by_text(spark):
+    rows, expected = [], []
+    for lang in ("north", "south"):
+        texts, words = [prose(n, 40 + 15 * n, lang) for n in range(24)], prose(0, 300, lang).split()
+        # The junk is made up for the test, by spoiling more and more of a good text.
+        for spoilt in range(30, 301, 45):
+            for spoil in (str.upper, "«{}»€1\n漢\x00".format):
+                texts.append(" ".join([*map(spoil, words[:spoilt]), *words[spoilt:]]))
+        texts.append(" ".join(words[:20] * 5))
+        rows += [(len(rows) + place, text, lang) for place, text in enumerate(texts)]
+        expected += judged_one_by_one(texts)
+    judged = judge_quality(documents(spark, rows)).orderBy("doc_id")
+    assert listed(judged, "char_distance", "word_distance", "kept") == expected
+    assert len(set(listed(judged, "base_failed", "kept"))) == 3
+
+
 def test_the_distance_is_jensen_shannon(spark):
     def distance(counts, shares):
         return jensen_shannon(F.lit(counts), F.lit(sum(counts)), F.lit(shares))

@@ -1,13 +1,16 @@
 from collections import Counter, defaultdict
 from math import log2
+from zlib import crc32
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
 from stallbook.llm import queries
 from stallbook.llm.language_id import identify_languages, train_languages
-from tests.llm.corpora import documents, prose
-from tests.support import listed, table_rows
+from tests.llm.corpora import COLUMNS, documents, prose
+from tests.support import arrow_table, listed, table_rows
 
 
 def coded_byte_by_byte(training, text, order):
@@ -79,3 +82,45 @@ def test_a_text_in_none_of_the_languages_scores_near_zero(spark):
     rows = identify_languages(documents(spark, foreign + familiar), models).collect()
     assert {row.lang_pred for row in rows} == {"north", "south"}
     assert all(row.score < 0.01 if row.text in foreign else row.score > 0.99 for row in rows)
+
+
+def test_the_sample_equals_taking_distinct_texts_in_hash_order(spark):
+    texts = {lang: [prose(n, 5 + n % 9, lang) for n in range(80)] for lang in ("north", "south")}
+    rows = [(0, text, lang) for lang in texts for text in texts[lang] * 2]
+    models = train_languages(documents(spark, rows), sample_bytes=3000)
+    probe, expected = prose("probe", 50) + prose("probe", 50, "south"), []
+    for own in texts.values():
+        sample = []
+        for text in sorted(own, key=lambda text: xxh64_intdigest(text.encode(), 42)):
+            if len("".join(sample).encode()) < 1500:
+                sample.append(text)
+        assert len(sample) < len(own)
+        expected.append(coded_byte_by_byte(sample, probe, 3))
+    assert models.code_lengths(pa.array([probe]))[0].tolist() == pytest.approx(expected)
+
+
+def test_the_query_equals_coding_every_text_with_the_plain_coder(spark, tmp_path):
+    names = ("north", "south")
+    labelled = [(prose(n, 1 + n % 20, lang), lang) for n in range(24) for lang in names]
+    labelled += [(prose(1, 9, "south"), "north"), (prose(2, 9), None), *labelled[:4]]
+    labelled += [(text, "north") for text in (None, "", "12 + 3", "a", "l", "漢字")]
+    rows = [(doc_id, text, lang, "web") for doc_id, (text, lang) in enumerate(labelled)]
+    pq.write_table(arrow_table(COLUMNS, rows), tmp_path / "documents.parquet")
+
+    held_out = {doc_id for doc_id, *_ in rows if crc32(str(doc_id).encode()) % 4 == 2}
+    training = defaultdict(set)
+    for doc_id, text, lang, _ in rows:
+        if text and doc_id not in held_out:
+            training[lang].add(text)
+
+    def predicted(text):
+        if not any(map(str.isalpha, text or "")):
+            return "und", 0.0
+        bits = {lang: coded_byte_by_byte(training[lang], text, 3) for lang in names}
+        best = min(bits, key=bits.get)
+        share = 1 / sum(2 ** (bits[best] - other) for other in bits.values())
+        return best, pytest.approx(share if bits[best] <= 8 * len(text.encode()) else 0.0)
+
+    found = queries.languages(spark, str(tmp_path)).orderBy("doc_id")
+    expected = [(doc_id, doc_id in held_out, *predicted(text)) for doc_id, text, *_ in rows]
+    assert listed(found, "doc_id", "held_out", "lang_pred", "score") == expected
