@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import moment
+from stallbook.operators.bloom import bloom_filtered
 from stallbook.operators.customers import with_customer_ids, with_customer_names
 from stallbook.operators.frames import union_all
 from stallbook.operators.labelling import all_facts
@@ -62,7 +63,8 @@ def facts_behind(
 ) -> DataFrame:
     """Each stored fact that a ``sale_id`` or ``purchase_id`` names, as ``fact_id`` and trade.
 
-    If the first days of their ``months`` are given, no other month is read.
+    If the first days of their ``months`` are given, no other month is read. Of the customers,
+    hardly any but the buyers are shuffled.
     """
     in_months = F.lit(True) if months is None else F.col(MONTH_PARTITION).isin(*months)
     sales, purchases = (
@@ -71,7 +73,8 @@ def facts_behind(
         .join(links.select(F.col(f"{kind}_id").alias("id")), "id", "semi")
         for kind, table in FACTS.items()
     )
-    return named_facts(sales, purchases, snapshot.read(CUSTOMERS)).select("fact_id", *TRADE)
+    buyers = bloom_filtered(snapshot.read(CUSTOMERS), sales.select("customer_id").toDF("id"))
+    return named_facts(sales, purchases, buyers).select("fact_id", *TRADE)
 
 
 def named_facts(sales: DataFrame, purchases: DataFrame, customers: DataFrame) -> DataFrame:
@@ -83,7 +86,9 @@ def named_facts(sales: DataFrame, purchases: DataFrame, customers: DataFrame) ->
 
 def quarantine(snapshot: Snapshot, table: Table, rejects: DataFrame) -> Change:
     """The change that sets rows aside. Those that are there already aren't written again."""
-    return upsert(table, snapshot.unless_stored(table, rejects))
+    if not snapshot.partitions(table):
+        return append(table, rejects)
+    return upsert(table, materialize(snapshot.unless_stored(table, rejects)))
 
 
 def fact_links() -> list[Column]:

@@ -232,10 +232,15 @@ class Snapshot:
         return bloom_filtered(rows, wanted)
 
     def unless_stored(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` that the table doesn't hold in just this form already."""
+        """Those of ``rows`` that the table doesn't hold in just this form already.
+
+        ``rows`` is read twice, so that only the stored rows that may have their keys are shuffled.
+        """
         if not self.partitions(table):
             return rows
-        new, stored = (_as_stored(table, r).select(F.struct("*")) for r in (rows, self.read(table)))
+        rows, key = _as_stored(table, rows), F.xxhash64(*table.key).alias("key_hash")
+        nearby = bloom_filtered(self.read(table).select("*", key), rows.select(key))
+        new, stored = (_as_stored(table, r).select(F.struct("*")) for r in (rows, nearby))
         return new.toDF("row").join(stored.toDF("row"), "row", "anti").select("row.*")
 
     def merging(self, table: Table, max_folders: int, bucket_bytes: int = BUCKET_BYTES) -> Change:

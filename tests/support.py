@@ -113,3 +113,17 @@ def final_plan(data):
     """The physical plan with which a DataFrame was run."""
     data.collect()
     return data._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(data):
+    """How many rows all shuffles wrote when a DataFrame was run."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    data.collect()
+    return below(data._jdf.queryExecution().executedPlan().executedPlan())

@@ -12,6 +12,7 @@ from stallbook.operators.bloom import bloom_filtered
 from stallbook.operators.labelling import Labeller
 from stallbook.operators.links import open_links
 from stallbook.operators.rules import Rule, RuleList, RuleTable
+from stallbook.plans.booking import facts_behind
 from stallbook.plans.event_load import load_events
 from stallbook.plans.mail_load import MailLoader
 from stallbook.plans.maintenance import adopt, backfill_labels, compact, merge_ledger_updates
@@ -34,7 +35,7 @@ from stallbook.sources.raw_files import list_inbox, open_mails, pack, read_inbox
 from stallbook.sources.store import FIRST_BUCKETS, Snapshot, append, delete, update, upsert
 from stallbook.sources.tables import TableFolder
 from tests.samples import EPOCH, RULES, sale, sale_mail, write_tables
-from tests.support import bag, final_plan, frame, listed, spoiled, stored_files
+from tests.support import bag, final_plan, frame, listed, shuffled_rows, spoiled, stored_files
 
 NOON = datetime(2025, 1, 1, 12)
 NOTES = Table("notes", "id bigint, name string, text string", key=("id",), bucketed_by="name")
@@ -160,6 +161,21 @@ def test_a_bloom_filter_keeps_every_match_and_shuffles_only_the_keys(spark, as_o
     assert "Exchange" in filter_side and "Exchange" not in own_side
 
 
+def test_looking_up_one_fact_does_not_shuffle_all_customers(spark, shop, as_on_a_cluster):
+    link = frame(spark, "sale_id bigint, purchase_id bigint", [(7, None)])
+    found = facts_behind(shop.snapshot(), F.broadcast(link))
+    assert listed(found, "fact_id", "customer") == [(7, "Buyer 7")]
+    assert 0 < shuffled_rows(found) < 10
+
+
+def test_a_few_rejects_do_not_shuffle_all_earlier_ones(spark, store, as_on_a_cluster):
+    earlier = [(f"{n}.mail" if n else None, 1, b"", "too_short") for n in range(400)]
+    fresh = [("2.mail", 2, None, "unreadable"), ("new.mail", 1, b"", "too_short")]
+    old, new = (frame(spark, MAIL_REJECTS.columns, rows) for rows in (earlier, earlier[:2] + fresh))
+    unknown = store.snapshot().commit(append(MAIL_REJECTS, old)).unless_stored(MAIL_REJECTS, new)
+    assert bag(unknown) == bag(fresh) and 0 < shuffled_rows(unknown) < 20
+
+
 def test_a_known_id_is_not_parsed_and_a_known_path_is_not_opened(spark, store, tmp_path, parsed):
     folder, long = tmp_path / "inbox", b"P.S.\n" * 10_000
     folder.mkdir()
