@@ -7,9 +7,12 @@ ASCII white space, with A to Z lower-cased, and then one end token, which is the
 Exchange clustering assigns *units* to classes. A frequent word is a unit by itself. A rare word has
 too few neighbours to be placed alone, so it moves together with the rare words that end like it,
 which also gives a class to words that were never seen. Every word keeps its own exact count.
-Tasks hold a shortlist of the commonest words, and get the units and classes of the rest by joins.
+
+Tasks hold a shortlist of the commonest words, and deal with pairs of those where they read them.
+Any other word is joined to its unit or class as a row of its own, so no text is ever shuffled.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,7 +21,7 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.batches import flat_bytes, keyed_batch, small_batches
@@ -26,7 +29,6 @@ from stallbook.llm.documents import (
     KEY,
     KEY_COLUMNS,
     attach,
-    join_by_key,
     keyed_texts,
     settle,
     settle_measured,
@@ -64,6 +66,11 @@ class Shortlist:
         units[rare] = self.single_units + _endings(words, rare)
         return units
 
+    def holds_pairs(self, places: np.ndarray) -> np.ndarray:
+        """Whether each token of some whole texts is listed, and the one before it too."""
+        is_listed = places < len(self.words)
+        return is_listed & np.roll(is_listed, 1)
+
 
 @dataclass(frozen=True)
 class ClassModel:
@@ -121,9 +128,15 @@ def train_class_model(
 
     grid = Grid.fitting(singles + _ENDINGS, sizes["tokens"])
     keyed = keyed_texts(docs if "doc_id" in docs.columns else docs.withColumn("doc_id", F.lit(0)))
-    pairs = _with_unlisted(keyed, listed, _word_table(unlisted), "unit").mapInArrow(
-        partial(_count_pairs, listed=listed, grid=grid), PAIR_COLUMNS
+    numbers = np.r_[: listed.single_units, singles : grid.units]
+    in_task = partial(_count_listed_pairs, listed=listed, numbers=numbers, grid=grid)
+    joined = (
+        _unlisted(keyed, listed, numbers, _word_table(unlisted))
+        .select(F.stack(F.lit(2), "before", "own", "own", "after").alias("first", "second"))
+        .dropna()
+        .mapInArrow(partial(_count_pairs, grid=grid), PAIR_COLUMNS)
     )
+    pairs = texts.mapInArrow(in_task, PAIR_COLUMNS).union(joined)
     assignment, follows = exchange_classes(pairs, grid, classes, rounds)
     held = assignment.where((unit < listed.single_units) | (unit >= singles))
     assigned = held.toArrow().sort_by("unit")["class"].to_numpy()
@@ -162,14 +175,24 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """
     texts, listed = keyed_texts(docs), model.shortlist
     steps = np.log10(model.transitions / model.emission_totals)
-    in_task = _with_unlisted(texts, listed, model.unlisted_classes, "class").mapInArrow(
+    in_task = texts.mapInArrow(
         partial(_score_listed, listed=listed, assigned=model.unit_classes, steps=steps),
         f"{KEY_COLUMNS}, copies bigint, tokens bigint, known bigint, counts double, steps double",
     )
+    step_table = F.from_json(F.lit(json.dumps(steps.tolist())), "array<array<double>>")
+
+    def step(first: str, second: str) -> Column:
+        return F.zeroifnull(F.get(F.get(step_table, first), second))
+
     joined = (
-        _unlisted(texts, listed)
-        .join(model.vocabulary, "word")
-        .select(*KEY, F.lit(1).alias("known"), F.log10(F.col("count") + 1).alias("counts"))
+        _unlisted(texts, listed, model.unit_classes, model.unlisted_classes)
+        .join(model.vocabulary, "word", "left")
+        .select(
+            *KEY,
+            F.isnotnull("count").cast("bigint").alias("known"),
+            F.log10(F.col("count") + 1).alias("counts"),
+            (step("before", "own") + step("own", "after")).alias("steps"),
+        )
     )
     tokens, known, counts, stepped = (
         F.sum(name) / F.sum("copies") for name in ("tokens", "known", "counts", "steps")
@@ -214,29 +237,26 @@ def _word_table(rows: DataFrame) -> DataFrame:
     return table.hint("broadcast") if size["bytes"] <= _MOST_BROADCAST_BYTES else table
 
 
-def _unlisted(texts: DataFrame, listed: Shortlist) -> DataFrame:
-    """Each ``word`` of a text that isn't listed, and its ``spot`` among the text's tokens."""
-    columns = f"{KEY_COLUMNS}, word binary, spot int"
-    return texts.mapInArrow(partial(_unlisted_words, listed=listed), columns)
+def _unlisted(
+    texts: DataFrame, listed: Shortlist, numbers: np.ndarray, table: DataFrame
+) -> DataFrame:
+    """Each ``word`` that isn't listed, with its ``own`` number and those ``before`` and ``after``.
 
-
-def _with_unlisted(texts: DataFrame, listed: Shortlist, table: DataFrame, value: str) -> DataFrame:
-    """Add the ``spots`` of each text's unlisted words that ``table`` has, and their ``values``."""
-    found = (
-        _unlisted(texts, listed)
-        .join(table, "word")
-        .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("spot", F.col(value).alias("value"))).alias("found"))
-        .selectExpr(*KEY, "found.spot AS spots", "found.value AS `values`")
+    A word has its number from the ``table``, or else from the ``numbers`` of the shortlist's units.
+    Two unlisted words in a row are a pair of the second, so ``after`` is null for the first.
+    """
+    words = texts.mapInArrow(
+        partial(_unlisted_words, listed=listed, numbers=numbers.astype(np.int32)),
+        f"{KEY_COLUMNS}, word binary, previous binary, before int, own int, after int",
+    )
+    # Most rows have no unlisted word before them, and a null key would send them all to one task.
+    follows = (F.coalesce("previous", "word") == F.col("other")) & F.isnotnull("previous")
+    return (
+        words.join(table.toDF("word", "joined_own"), "word", "left")
+        .join(table.toDF("other", "joined_before"), follows, "left")
+        .withColumns({name: F.coalesce(f"joined_{name}", name) for name in ("before", "own")})
+        .select(*KEY, "word", "before", "own", "after")
     )
-    return join_by_key(texts, found.hint("shuffle_hash"), "left")
-
-
-def _fill_unlisted(values: np.ndarray, starts: np.ndarray, batch: pa.RecordBatch) -> None:
-    """Write what :func:`_with_unlisted` found into the ``values`` of the batch's tokens."""
-    found = pc.list_value_length(batch["spots"]).fill_null(0).to_numpy()
-    spots = np.repeat(starts, found) + batch["spots"].flatten().to_numpy()
-    values[spots] = batch["values"].flatten().to_numpy()
 
 
 def _endings(words: pa.Array, chosen: np.ndarray) -> np.ndarray:
@@ -264,29 +284,33 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(words.value_counts().flatten(), names=["word", "count"])
 
 
-def _count_pairs(
-    batches: Iterable[pa.RecordBatch], listed: Shortlist, grid: Grid
+def _count_listed_pairs(
+    batches: Iterable[pa.RecordBatch], listed: Shortlist, numbers: np.ndarray, grid: Grid
 ) -> Iterator[pa.RecordBatch]:
     """Every text closes with the end token, which thus also stands before the next one's first."""
     for batch in small_batches(batches, _SLICE_BYTES):
-        words, starts = _tokens(batch["text"])
-        units = listed.units(words, listed.places(words))
-        # Among all units, the endings come after the unlisted words.
-        units[units >= listed.single_units] += grid.units - _ENDINGS - listed.single_units
-        _fill_unlisted(units, starts, batch)
-        yield grid.tiles(np.roll(units, 1), units)
+        words, _ = _tokens(batch["text"])
+        places = listed.places(words)
+        units, both = numbers[listed.units(words, places)], listed.holds_pairs(places)
+        if both.any():
+            yield grid.tiles(np.roll(units, 1)[both], units[both])
+
+
+def _count_pairs(batches: Iterable[pa.RecordBatch], grid: Grid) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        yield grid.tiles(*(units.to_numpy().astype(np.int64) for units in batch.columns))
 
 
 def _score_listed(
     batches: Iterable[pa.RecordBatch], listed: Shortlist, assigned: np.ndarray, steps: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's sums of logarithms, leaving out only the counts of unlisted words."""
+    """Each text's sums of logarithms, without unlisted words and the steps to and from them."""
     log_counts = np.log10(np.append(listed.counts, 0) + 1)
     for batch in small_batches(batches, _SLICE_BYTES):
         words, starts = _tokens(batch["text"])
         places = listed.places(words)
         classes = assigned[listed.units(words, places)]
-        _fill_unlisted(classes, starts, batch)
+        taken = steps[np.roll(classes, 1), classes] * listed.holds_pairs(places)
         yield keyed_batch(
             batch,
             np.arange(len(batch)),
@@ -294,16 +318,28 @@ def _score_listed(
             tokens=np.diff(starts, append=len(words)).astype(np.int64),
             known=np.add.reduceat(places < len(listed.words), starts, dtype=np.int64),
             counts=np.add.reduceat(log_counts[places], starts),
-            steps=np.add.reduceat(steps[np.roll(classes, 1), classes], starts),
+            steps=np.add.reduceat(taken, starts),
         )
 
 
 def _unlisted_words(
-    batches: Iterable[pa.RecordBatch], listed: Shortlist
+    batches: Iterable[pa.RecordBatch], listed: Shortlist, numbers: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
+    """``previous`` is only set if it is unlisted too. After a text's end comes its own start."""
     for batch in small_batches(batches, _SLICE_BYTES):
         words, starts = _tokens(batch["text"])
-        unlisted = np.flatnonzero(listed.places(words) == len(listed.words))
-        rows = np.searchsorted(starts, unlisted, side="right") - 1
-        spots = (unlisted - starts[rows]).astype(np.int32)
-        yield keyed_batch(batch, rows, word=words.take(unlisted), spot=spots)
+        places = listed.places(words)
+        values, is_listed = numbers[listed.units(words, places)], places < len(listed.words)
+        spots = np.flatnonzero(~is_listed)
+        rows = np.searchsorted(starts, spots, side="right") - 1
+        is_end = spots + 1 == np.append(starts, len(words))[rows + 1]
+        before, after = (spots - 1) % len(words), np.where(is_end, starts[rows], spots + 1)
+        yield keyed_batch(
+            batch,
+            rows,
+            word=words.take(spots),
+            previous=words.take(pa.array(before, mask=is_listed[before])),
+            before=values[before],
+            own=values[spots],
+            after=pa.array(values[after], mask=~is_listed[after]),
+        )

@@ -93,3 +93,16 @@ def test_the_query_matches_its_sql_and_beats_word_frequencies(spark, medium_tabl
     ]
     held_out = [row for row in result if row.held_out]
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
+
+
+@pytest.mark.parametrize("shortlist", [0, 1, 3])
+def test_runs_of_unlisted_words_and_unlisted_ends_score_like_listed_ones(spark, shortlist):
+    long = "x" * 60
+    texts = [None, "", "a", "b b b", f"{long} {long} a", f"a {long}", "c a b once", "twice a a a a"]
+    docs = documents(spark, [*texts, *enumerate(texts[:6]), (7, "c c twice")])
+    asked = docs.union(documents(spark, ["unseen words a unseen", f"{long}y {long}"]))
+    with_few, with_all = (
+        score_documents(asked, train_class_model(docs, 3, rounds=1, min_count=3, shortlist=size))
+        for size in (shortlist, 100)
+    )
+    assert bag(with_few) == bag(with_all)
