@@ -130,12 +130,10 @@ def train_class_model(
     keyed = keyed_texts(docs if "doc_id" in docs.columns else docs.withColumn("doc_id", F.lit(0)))
     numbers = np.r_[: listed.single_units, singles : grid.units]
     in_task = partial(_count_listed_pairs, listed=listed, numbers=numbers, grid=grid)
-    joined = (
-        _unlisted(keyed, listed, numbers, _word_table(unlisted))
-        .select(F.stack(F.lit(2), "before", "own", "own", "after").alias("first", "second"))
-        .dropna()
-        .mapInArrow(partial(_count_pairs, grid=grid), PAIR_COLUMNS)
-    )
+    both_sides = F.stack(F.lit(2), "before", "own", "own", "after").alias("first", "second")
+    joined = _unlisted(keyed, listed, numbers, _word_table(unlisted)).select(both_sides).dropna()
+    # Writing these first keeps a task to one Python worker, where two would double their memory.
+    joined = settle(joined).mapInArrow(partial(_count_pairs, grid=grid), PAIR_COLUMNS)
     pairs = texts.mapInArrow(in_task, PAIR_COLUMNS).union(joined)
     assignment, follows = exchange_classes(pairs, grid, classes, rounds)
     held = assignment.where((unit < listed.single_units) | (unit >= singles))
