@@ -1,6 +1,6 @@
 import random
 from collections import defaultdict
-from math import log
+from math import exp, log
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.llm import queries
 from stallbook.llm.mixing import mix, plan_mix, repeating_weights
 from tests.llm.corpora import documents
-from tests.support import bag, frame, table_rows
+from tests.support import bag, frame, listed, table_rows
 
 
 def reshared(sizes, weights, volume, cap):
@@ -24,6 +24,17 @@ def reshared(sizes, weights, volume, cap):
         capped |= over
 
 
+def rates_by_bisection(sizes, target, cap, power):
+    """Each size's rate, from the multiplier at which the expected words reach the target."""
+    low, high = -50.0, 50.0
+    for _ in range(100):
+        middle = (low + high) / 2
+        rates = {size: exp(min(middle * size**power, log(cap))) for size in sizes}
+        is_short = sum(rates[size] * size for size in sizes) < target
+        low, high = (middle, high) if is_short else (low, middle)
+    return rates
+
+
 def sized_documents(spark, counts):
     draw = random.Random(1)
     sources = [source for source, count in counts.items() for _ in range(count)]
@@ -60,6 +71,23 @@ def test_tilted_rates_meet_the_targets_and_copies_come_close(spark, size_power):
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
 
 
+@pytest.mark.parametrize("size_power", [0.25, 1.0])
+def test_newton_steps_give_the_rates_that_bisection_does(spark, size_power):
+    weights = {"thinned": 3, "partly capped": 8, None: 3, "exhausted": 9}
+    docs = sized_documents(spark, {"thinned": 400, "partly capped": 200, None: 200, "exhausted": 9})
+    table = frame(spark, "source string, weight int", weights.items())
+    sizes = defaultdict(list)
+    for source, text in listed(docs, "source", "text"):
+        sizes[source].append(len(text.split()))
+    targets = reshared({source: sum(own) for source, own in sizes.items()}, weights, 1.1, 3)
+    rates = {name: rates_by_bisection(sizes[name], targets[name], 3, size_power) for name in sizes}
+
+    rows = plan_mix(docs, table, 1.1, max_copies=3, size_power=size_power).collect()
+    expected = [rates[row.source][row.size] for row in rows]
+    assert len(rows) == 809 and [row.rate for row in rows] == pytest.approx(expected, rel=1e-5)
+    assert {row.rate == 3 for row in rows if row.source == "partly capped"} == {True, False}
+
+
 def test_the_mix_holds_the_planned_copies_however_the_rows_are_partitioned(spark):
     docs = sized_documents(spark, {"a": 600, "b": 200}).withColumn("copies", F.lit("mine"))
     weights = frame(spark, "source string, weight int", [("a", 3), ("b", 2)])
