@@ -1,6 +1,6 @@
 """The production settings that the ready-made queries and the corpus pipeline share."""
 
-from stallbook.llm.url_filter import ALLOW, BLOCK, UrlRule
+from stallbook.llm.url_rules import ALLOW, BLOCK, UrlRule
 
 MIN_LANGUAGE_SCORE = 0.5
 NEAR_DUPLICATES = {"shingle_words": 3, "max_distance": 2}

@@ -7,24 +7,27 @@ words together, so the edge of another counted hit is a boundary too, as in "cas
 
 import re
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
 from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.documents import with_fields
+from stallbook.llm.url_rules import (
+    ALLOW,
+    BLOCK,
+    Rulebook,
+    UrlRule,
+    deciding_rules,
+    host_and_path,
+    place_of,
+)
 from stallbook.llm.url_terms import SOFT_LIMIT, SOFT_TERMS, STRICT_TERMS
 
-ALLOW, BLOCK = "allow", "block"
-
-_HOST_AND_PATH = r"://(?P<host>[^/?#]*)(?P<path>[^?#]*)"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _FINDINGS = {
     "host": ("string", pa.string()),
@@ -42,18 +45,6 @@ def _plain_words(text: str) -> str:
     return _NOT_LETTERS.sub(" ", unicodedata.normalize("NFKC", unquote(text)).casefold()).strip()
 
 
-class UrlRule(NamedTuple):
-    """A ``verdict`` for a ``host`` and its subdomains, wherever the path starts with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = ""
-
-    @property
-    def name(self) -> str:
-        return self.host + self.path
-
-
 @dataclass(frozen=True)
 class UrlVocabulary:
     """One ``strict`` term blocks, and so do different ``soft`` ones whose weights reach ``limit``.
@@ -73,9 +64,11 @@ class UrlVocabulary:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Iterable[UrlRule] = (), vocabulary: UrlVocabulary = UrlVocabulary()
+    pages: DataFrame,
+    rules: Iterable[UrlRule] | DataFrame = (),
+    vocabulary: UrlVocabulary = UrlVocabulary(),
 ) -> DataFrame:
-    """Add each ``url``'s ``host``, ``path``, ``rule`` and ``verdict``, without a shuffle.
+    """Add each ``url``'s ``host``, ``path``, ``rule`` and ``verdict``.
 
     The host follows the first "://" up to a "/", "?" or "#", with A to Z in lower case, and the
     path goes on up to a "?" or "#". Both are empty without a "://". The longest rule that fits
@@ -83,14 +76,41 @@ def judge_urls(
     then null, the vocabulary decides. It sees the whole address, however long, with its percent
     escapes undone; ``strict_terms``, ``soft_terms`` and ``soft_weight`` tell what it found.
 
+    Listed ``rules`` travel with the tasks, and nothing is shuffled. Give a long blocklist as a
+    table of ``verdict``, ``host`` and ``path`` instead: it is joined, and may be of any size.
+
     A null or empty address is allowed. Each row is judged by itself, so repeated rows stay and an
     empty table stays empty. Other columns pass through, unless a result has their name.
     """
-    rulebook = _Rulebook(rules)
+    if not isinstance(rules, DataFrame):
+        return _with_findings(pages, Rulebook(rules), vocabulary)
+    judged = _with_findings(pages, Rulebook(()), vocabulary)
+    ruled = deciding_rules(pages.select(*host_and_path(_address())).toDF("host", "path"), rules)
+    place, fit = ruled["place"], ruled["fit"]
+    joined = judged.join(ruled, place_of(judged["host"], judged["path"]) == place, "left")
+    decided = {"rule": fit["rule"], "verdict": F.coalesce(fit["verdict"], "verdict")}
+    return joined.withColumns(decided).drop(place, fit)
+
+
+def drop_blocked(
+    pages: DataFrame,
+    rules: Iterable[UrlRule] | DataFrame = (),
+    vocabulary: UrlVocabulary = UrlVocabulary(),
+) -> DataFrame:
+    """The rows of ``pages``, unchanged, that :func:`judge_urls` allows."""
+    judged = judge_urls(pages.select("url", F.struct("*").alias("row")), rules, vocabulary)
+    return judged.where(F.col("verdict") == ALLOW).select("row.*")
+
+
+def _address() -> Column:
+    return F.coalesce(F.make_valid_utf8("url"), F.lit(""))
+
+
+def _with_findings(pages: DataFrame, rulebook: Rulebook, vocabulary: UrlVocabulary) -> DataFrame:
     shape = pa.struct({name: arrow_type for name, (_, arrow_type) in _FINDINGS.items()})
 
     @F.arrow_udf(", ".join(f"{name} {sql_type}" for name, (sql_type, _) in _FINDINGS.items()))
-    def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def judged(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         spotter = _Spotter(vocabulary)
 
         def findings(url: str, host: str, path: str) -> tuple:
@@ -100,44 +120,10 @@ def judge_urls(
             verdict = BLOCK if strict or weight >= vocabulary.limit else ALLOW
             return host, path, None, verdict, strict, soft, weight
 
-        for urls in batches:
-            hosts, paths = pc.extract_regex(urls, _HOST_AND_PATH).flatten()
-            parts = urls, pc.ascii_lower(hosts), paths
-            columns = (part.fill_null("").to_pylist() for part in parts)
-            yield pa.array(map(findings, *columns), shape)
-
-    return with_fields(pages, judged(F.make_valid_utf8("url")), list(_FINDINGS))
-
-
-def drop_blocked(
-    pages: DataFrame, rules: Iterable[UrlRule] = (), vocabulary: UrlVocabulary = UrlVocabulary()
-) -> DataFrame:
-    """The rows of ``pages``, unchanged, that :func:`judge_urls` allows."""
-    judged = judge_urls(pages.select("url", F.struct("*").alias("row")), rules, vocabulary)
-    return judged.where(F.col("verdict") == ALLOW).select("row.*")
-
+        for parts in batches:
+            yield pa.array(map(findings, *(part.to_pylist() for part in parts)), shape)
 
-class _Rulebook:
-    """Rules by host, so that an address costs one lookup for each of its parent domains."""
-
-    def __init__(self, rules: Iterable[UrlRule]):
-        self._by_host = defaultdict(list)
-        for rule in rules:
-            if rule.verdict not in (ALLOW, BLOCK) or not rule.host:
-                raise ValueError(f"A rule needs a host, and must allow or block: {rule}")
-            host = rule.host.encode().lower().decode()
-            self._by_host[host].append(rule._replace(host=host))
-        self._most_labels = max((host.count(".") + 1 for host in self._by_host), default=0)
-
-    def longest_fit(self, host: str, path: str) -> UrlRule | None:
-        labels = host.rsplit(".", self._most_labels)
-        fitting = [
-            rule
-            for first in range(len(labels))
-            for rule in self._by_host.get(".".join(labels[first:]), ())
-            if path.startswith(rule.path)
-        ]
-        return max(fitting, key=lambda rule: (len(rule.name), rule.verdict == BLOCK), default=None)
+    return with_fields(pages, judged(_address(), *host_and_path(_address())), list(_FINDINGS))
 
 
 class _Spotter:

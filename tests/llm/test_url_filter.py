@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from stallbook.llm import queries
 from stallbook.llm.settings import URL_RULES
-from stallbook.llm.url_filter import ALLOW, BLOCK, UrlRule, UrlVocabulary, drop_blocked, judge_urls
-from tests.support import bag, final_plan, frame, listed, table_rows
+from stallbook.llm.url_filter import UrlVocabulary, drop_blocked, judge_urls
+from stallbook.llm.url_rules import ALLOW, BLOCK, UrlRule, fitting_rules
+from tests.support import bag, final_plan, frame, listed, shuffled_rows, table_rows
+
+RULE_COLUMNS = "verdict string, host string, path string"
+
+
+@pytest.fixture(params=["list", "table"])
+def given_as(request, spark):
+    return list if request.param == "list" else lambda rules: frame(spark, RULE_COLUMNS, rules)
 
 
 def pages(spark, urls):
@@ -20,7 +28,7 @@ def judged(spark, urls, *columns, **options):
     return listed(judge_urls(pages(spark, urls), **options).orderBy("page_id"), *columns)
 
 
-def test_the_longest_rule_that_fits_the_host_and_path_decides(spark):
+def test_the_longest_rule_that_fits_the_host_and_path_decides(spark, given_as):
     cases = {
         "http://A.Example.NET/en/X?q=/#f": ("a.example.net", "/en/X", "example.net/en/", ALLOW),
         "http://example.net/en/porn": ("example.net", "/en/porn", "example.net/en/", ALLOW),
@@ -37,16 +45,61 @@ def test_the_longest_rule_that_fits_the_host_and_path_decides(spark):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    found = judged(spark, cases, "host", "path", "rule", "verdict", rules=URL_RULES)
+    found = judged(spark, cases, "host", "path", "rule", "verdict", rules=given_as(URL_RULES))
     assert found == list(cases.values())
 
 
-def test_of_equally_long_rules_a_block_wins_and_then_the_longer_host(spark):
+def test_of_equally_long_rules_a_block_wins_and_then_the_longer_host(spark, given_as):
     rules = [UrlRule(ALLOW, "A.b", "/"), UrlRule(BLOCK, "b", "/xy"), UrlRule(ALLOW, "b", "/zz")]
-    found = judged(spark, ["s://a.b/xy", "s://a.b/zz"], "rule", "verdict", rules=rules)
+    found = judged(spark, ["s://a.b/xy", "s://a.b/zz"], "rule", "verdict", rules=given_as(rules))
     assert found == [("b/xy", BLOCK), ("a.b/", ALLOW)]
 
 
+def test_rules_decide_as_if_each_were_tried_on_every_address(spark, given_as, as_on_a_cluster):
+    draw = random.Random(2)
+
+    def place(most):
+        host = ".".join(draw.choices(["a", "b", "ab", "É", "😀", ""], k=draw.randint(1, most)))
+        return host, "/".join(["", *draw.choices(["a", "A", "😀", ""], k=draw.randint(0, most))])
+
+    drawn = [UrlRule(draw.choice([ALLOW, BLOCK]), *place(3)) for _ in range(120)]
+    rules, places = [rule for rule in drawn if rule.host], [place(5) for _ in range(1500)]
+    places.append(("a." * 200_000 + rules[0].host, rules[0].path + "/a" * 200_000))
+
+    def decision(host, path):
+        own = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        own.sort(key=lambda rule: (len(rule.name), rule.verdict == BLOCK, len(rule.host)))
+        return (own[-1].name, own[-1].verdict) if own else (None, ALLOW)
+
+    urls = [f"s://{host}{path}" for host, path in places]
+    found = judged(spark, urls, "rule", "verdict", rules=given_as(rules))
+    assert found == [decision(*place) for place in places] and len(set(found)) > 30
+
+
+def test_a_large_site_is_not_paired_with_all_of_its_rules(spark, as_on_a_cluster):
+    site = spark.range(5000).selectExpr("'big.test' AS host", "concat('/', id, '/') AS path")
+    fits = fitting_rules(site, site.withColumn("verdict", F.lit(BLOCK)))
+    assert len(fits.collect()) == 5000 and 0 < shuffled_rows(fits) < 10 * 5000
+
+
+def test_a_table_of_rules_may_be_empty_or_hold_odd_rows(spark):
+    extras = dict.fromkeys(["place", "fit", "domain", "Rule", "start"], F.lit("mine"))
+    given = pages(spark, ["s://a.test/x", "s://a.test/x", "s://b.test", None]).withColumns(extras)
+    rules = frame(spark, RULE_COLUMNS, [(BLOCK, "A.test", None)] * 2).withColumns(extras)
+    by_table, by_list = judge_urls(given, rules), judge_urls(given, [UrlRule(BLOCK, "a.test")])
+    assert by_table.columns == by_list.columns
+    assert sorted(by_table.collect()) == sorted(by_list.collect())
+    assert bag(drop_blocked(given, rules)) == bag(given.where("page_id > 1"))
+    assert bag(drop_blocked(given, rules.limit(0))) == bag(given)
+    assert judge_urls(given.limit(0), rules).collect() == []
+
+
+@pytest.mark.parametrize("rule", [("deny", "a"), (None, "a"), (BLOCK, ""), (BLOCK, None)])
+def test_a_senseless_rule_is_refused(spark, given_as, rule):
+    with pytest.raises(ValueError, match="needs a host"):
+        judge_urls(pages(spark, []), given_as([UrlRule(ALLOW, "a.test"), UrlRule(*rule)]))
+
+
 def test_one_strict_or_several_different_soft_terms_block(spark):
     cases = {
         "http://x.test/a/HENTAI2": (BLOCK, ["hentai"], []),
