@@ -22,7 +22,7 @@ from stallbook.schemas import (
     SALES,
     Table,
 )
-from stallbook.sources.scratch import materialize
+from stallbook.sources.scratch import materialize, materialize_measured
 from stallbook.sources.store import Change, Snapshot, append, delete, keep, update, upsert
 
 TRADE = ("kind", "sale_date", "vendor", "item", "customer", "amount", "profession", "category")
@@ -86,9 +86,10 @@ def named_facts(sales: DataFrame, purchases: DataFrame, customers: DataFrame) ->
 
 def quarantine(snapshot: Snapshot, table: Table, rejects: DataFrame) -> Change:
     """The change that sets rows aside. Those that are there already aren't written again."""
-    if not snapshot.partitions(table):
+    if not snapshot.has(table):
         return append(table, rejects)
-    return upsert(table, materialize(snapshot.unless_stored(table, rejects)))
+    fresh, found = materialize_measured(snapshot.unless_stored(table, rejects), count=F.count("*"))
+    return upsert(table, fresh) if found["count"] else keep(table)
 
 
 def fact_links() -> list[Column]:

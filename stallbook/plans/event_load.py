@@ -9,7 +9,7 @@ from stallbook.operators.frames import with_new_ids
 from stallbook.operators.labelling import Labeller
 from stallbook.plans.booking import book, fact_links, quarantine
 from stallbook.schemas import CUSTOMERS, EVENT_LEDGER, EVENT_REJECTS, SALE, SALES
-from stallbook.sources.scratch import materialize, scratch_scope
+from stallbook.sources.scratch import materialize, materialize_measured, scratch_scope
 from stallbook.sources.store import Change, Snapshot, Store, append
 
 
@@ -31,7 +31,10 @@ def book_events(before: Snapshot, accepted: DataFrame, labeller: Labeller) -> li
     """The changes that store those accepted events whose mail ids the event ledger lacks."""
     known = before.find(EVENT_LEDGER, accepted.select("mail_id"))
     unseen = labeller.apply(accepted.join(known, "mail_id", "anti"))
-    trades = materialize(with_new_ids(unseen, "fact_id", ["mail_id"], before.last_id))
+    numbered = with_new_ids(unseen, "fact_id", ["mail_id"], before.last_id)
+    trades, found = materialize_measured(numbered, count=F.count("*"))
+    if not found["count"] and before.has(EVENT_LEDGER):
+        return []
     entries = trades.select("mail_id", "event_id", *fact_links())
     return [*book(before, trades), append(EVENT_LEDGER, entries)]
 

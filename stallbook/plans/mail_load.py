@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from stallbook.plans.booking import (
     quarantine,
 )
 from stallbook.schemas import LEDGER, MAIL_REJECTS, OPEN_LINKS, SALE
+from stallbook.session import run_together
 from stallbook.sources.raw_files import list_inbox
 from stallbook.sources.scratch import materialize, materialize_measured
 from stallbook.sources.store import Change, Snapshot, Store, append, delete, update
@@ -90,6 +92,7 @@ class MailLoader:
         A known path isn't opened, and a known id is read no further than its first line. A reparse
         is spared if neither the file nor the rules have changed since the last one, and otherwise
         writes only the rows that come out differently. A file that can't be read is set aside.
+        A load that finds no trade to store leaves facts, customers and the ledger untouched.
         """
         return self.plan(inbox).commit()
 
@@ -123,17 +126,17 @@ class MailLoader:
         trades = self.labeller.apply(triaged.examined.where(_is_stored()).drop("content", "reason"))
         old_month = F.when(F.isnotnull("entry"), F.struct("reparse.month"))
         trades, found = materialize_measured(
-            _with_ids(trades, before.last_id), replaced=F.to_json(F.collect_set(old_month))
+            _with_ids(trades, before.last_id),
+            count=F.count("*"),
+            replaced=F.to_json(F.collect_set(old_month)),
         )
-        months = [known.get("month") for known in json.loads(found["replaced"])]
-        entries = trades.select("*", moment(now).alias("inserted_at"), *fact_links())
-        changes = [
-            *(_with_reparses(before, entries, months) if months else book(before, trades)),
-            append(LEDGER, entries.where(F.isnull("entry"))),
-            link_upkeep.after_load(before, trades),
-            *_quarantine(before, triaged, trades),
-            log_entry("mail", now, triaged.counts()),
-        ]
+        steps = [partial(_quarantine, before, triaged, trades)]
+        # The first load declares the store's tables, even if it has nothing to put in them.
+        if found["count"] or not before.has(LEDGER):
+            months = [known.get("month") for known in json.loads(found["replaced"])]
+            steps.append(partial(_store_trades, before, trades, months, now))
+        steps.append(lambda: [log_entry("mail", now, triaged.counts())])
+        changes = list(chain.from_iterable(run_together(self.store.spark, steps)))
         return PlannedLoad(before, triaged, trades, changes)
 
 
@@ -147,6 +150,18 @@ def _is_stored() -> Column:
     return F.col("outcome").isin(triage.INSERTED, triage.REPARSED)
 
 
+def _store_trades(
+    before: Snapshot, trades: DataFrame, months: list[str | None], now: datetime
+) -> list[Change]:
+    """Book the trades and enter their mails. ``months`` is empty if none replaces a fact."""
+    entries = trades.select("*", moment(now).alias("inserted_at"), *fact_links())
+    return [
+        *(_with_reparses(before, entries, months) if months else book(before, trades)),
+        append(LEDGER, entries.where(F.isnull("entry"))),
+        link_upkeep.after_load(before, trades),
+    ]
+
+
 def _with_reparses(before: Snapshot, trades: DataFrame, months: list[str | None]) -> list[Change]:
     """Book trades of which some replace facts in these ``months``; None stands for any month.
 

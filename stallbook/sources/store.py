@@ -107,7 +107,7 @@ def replace(table: Table, rows: DataFrame) -> Change:
 
 
 def keep(table: Table) -> Change:
-    """Vouch that a derived table is still right after the other changes of this commit."""
+    """Leave a table as it is, and vouch that a derived one is still right after this commit."""
     return Change(table)
 
 
@@ -236,9 +236,9 @@ class Snapshot:
 
         ``rows`` is read twice, so that only the stored rows that may have their keys are shuffled.
         """
+        rows, key = _as_stored(table, rows), F.xxhash64(*table.key).alias("key_hash")
         if not self.partitions(table):
             return rows
-        rows, key = _as_stored(table, rows), F.xxhash64(*table.key).alias("key_hash")
         nearby = bloom_filtered(self.read(table).select("*", key), rows.select(key))
         new, stored = (_as_stored(table, r).select(F.struct("*")) for r in (rows, nearby))
         return new.toDF("row").join(stored.toDF("row"), "row", "anti").select("row.*")

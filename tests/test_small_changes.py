@@ -23,6 +23,7 @@ from stallbook.schemas import (
     LABEL_RULES,
     LEDGER,
     LEDGER_UPDATES,
+    LOAD_LOG,
     MAIL_REJECTS,
     OPEN_LINKS,
     PURCHASES,
@@ -90,6 +91,26 @@ def test_one_new_sale_reads_and_rewrites_one_bucket_of_customers(spark, shop, in
     assert changed == bag([(7, "Buyer 7", 1620, 3)]) and mailed.read(CUSTOMERS).count() == 400
 
 
+def test_loads_that_find_nothing_new_write_only_to_the_log(spark, store, inbox, tmp_path):
+    def folders():
+        return set(tmp_path.glob("*/*/write=*"))
+
+    mails = inbox(labelled=sale_mail(1), unlabelled=sale_mail(2, "Club"), unusable=b"3")
+    events = frame(spark, TRADE_EVENTS, [(1, "e", NOON, "sale", NOON, "Shop", "Cake", "Ann", 20)])
+    MailLoader(store).load(mails)
+    start, earlier = load_events(events, store), folders()
+
+    assert list(MailLoader(store).load(mails).counts().values()) == [3, 1, 1, 1]
+    end = load_events(events, store)
+    assert [folder.parent.name for folder in folders() - earlier] == [LOAD_LOG.name]
+    assert end.tables == start.tables and end.last_id == start.last_id
+    assert bag(end.read(OPEN_LINKS)) == bag(start.read(OPEN_LINKS)) != bag([])
+
+
+def test_a_first_load_of_no_mail_still_declares_the_tables(store, inbox):
+    assert set(MailLoader(store).load(inbox()).snapshot.tables.values()) > set(CORE_TABLES)
+
+
 def test_one_update_reads_and_rewrites_one_bucket_of_the_ledger(spark, shop):
     start, update = shop.snapshot(), (1, NOON, "7.mail", None, 99, 7, None)
     with spoiled(other_buckets(shop, LEDGER, "7.mail")):
