@@ -26,8 +26,8 @@ def recommend_items(sales: DataFrame, count: int = 10) -> DataFrame:
 
     Someone who owns n items finds their best new ones among the first n + ``count`` of each of
     their circles. So the lists are exact, yet the work grows with the sales and not with
-    customers times items. A shop's item is left out early only if the market already offers the
-    customer ``count`` better ones.
+    customers times items. An item is left out early only if one of the customer's circles already
+    offers them ``count`` better ones.
     """
     bought = materialize(sales.select("customer_id", "vendor", "item").distinct())
 
@@ -35,11 +35,12 @@ def recommend_items(sales: DataFrame, count: int = 10) -> DataFrame:
     market = _ranked(bought.withColumn("circle", F.lit("")), "item")
     numbers = market.select("item", F.col("rank").alias("number"))
     owned = bought.join(numbers, "item").select("customer_id", "vendor", "number")
-    owned = owned.withColumnRenamed("vendor", "circle")
+    owned = materialize(owned.withColumnRenamed("vendor", "circle"))
+    lists = _ranked(owned, "number")
     ties = materialize(owned.groupBy("customer_id", "circle").agg(F.count("*").alias("tie")))
-    depths = ties.groupBy("customer_id").agg((F.sum("tie") + count).alias("depth"))
-    from_market = materialize(_market_offers(depths, market))
-    offered = union_all([from_market, _shop_offers(ties, from_market, _ranked(owned, "number"))])
+    bounds = _bounds(ties, market, lists, count)
+    offered = union_all([_market_offers(bounds, market), _shop_offers(ties, bounds, lists)])
+    offered = offered.where(F.col("score") >= F.zeroifnull("floor"))
 
     # A customer's candidates are mostly popular, so they meet on one page and are cut down there.
     scored = (
@@ -54,6 +55,22 @@ def recommend_items(sales: DataFrame, count: int = 10) -> DataFrame:
     return best.join(numbers, "number").select("customer_id", "position", "item", "score")
 
 
+def _bounds(ties: DataFrame, market: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """The ``depth`` to which a customer's lists matter, and a ``floor`` under their best scores.
+
+    Every list holds ``count`` new items down to that depth, so its score there is such a floor,
+    and the highest one counts. It is null if no list is that long.
+    """
+    depths = materialize(ties.groupBy("customer_id").agg((F.sum("tie") + count).alias("rank")))
+    in_market = depths.join(market, "rank", "left").withColumn("tie", F.lit(MARKET_TIE))
+    in_shops = ties.join(depths, "customer_id").join(lists, ["circle", "rank"])
+    return materialize(
+        union_all([in_market, in_shops])
+        .groupBy("customer_id", F.col("rank").alias("depth"))
+        .agg(F.max(F.col("tie") * F.col("share")).alias("floor"))
+    )
+
+
 def _market_offers(depths: DataFrame, market: DataFrame) -> DataFrame:
     """The market's first ``depth`` items for each customer.
 
@@ -66,29 +83,36 @@ def _market_offers(depths: DataFrame, market: DataFrame) -> DataFrame:
     return early.unionByName(wanted.where(~is_early).join(listed, "rank"))
 
 
-def _shop_offers(ties: DataFrame, from_market: DataFrame, lists: DataFrame) -> DataFrame:
-    """The items of each customer's shops that can match the last of their market offers."""
-    last_score = F.min(F.when(F.col("rank") == F.col("depth"), F.col("score")))
-    floors = from_market.groupBy("customer_id", "depth").agg(last_score.alias("floor"))
+def _shop_offers(ties: DataFrame, bounds: DataFrame, lists: DataFrame) -> DataFrame:
+    """The items of each customer's shops that may reach their ``floor``.
+
+    Lists are joined a page at a time, so that no row is shuffled for an item that falls short.
+    """
     lengths = materialize(lists.groupBy("circle").agg(F.max("rank").alias("length")))
+    first_rank = F.col("rank") - (F.col("rank") - 1) % _RANKS_PER_PAGE
+    entries = F.sort_array(F.collect_list(F.struct("rank", "number", "share"))).alias("entries")
+    pages = materialize(lists.groupBy("circle", first_rank.alias("page")).agg(entries))
 
     # The item at rank r has a share below 1 / r, which bounds how deep a list can matter.
     useful = F.ceil(F.col("tie") / F.col("floor"))
-    reach = ties.join(floors, "customer_id").join(lengths, "circle")
-    wanted = _ranks(reach.withColumn("depth", F.least("depth", "length", useful)))
-    offered = wanted.join(lists, ["circle", "rank"])
-    offered = offered.withColumn("score", F.col("tie") * F.col("share"))
-    return offered.where(F.col("score") >= F.zeroifnull("floor"))
+    reach = ties.join(bounds, "customer_id").join(lengths, "circle")
+    wanted = _pages(reach.withColumn("depth", F.least("depth", "length", useful)))
+    within_depth = F.slice("entries", 1, (F.col("depth") - F.col("page") + 1).cast("int"))
+    offered = wanted.join(pages, ["circle", "page"])
+    offered = offered.select("customer_id", "tie", "floor", F.inline(within_depth))
+    return offered.withColumn("score", F.col("tie") * F.col("share"))
+
+
+def _pages(rows: DataFrame) -> DataFrame:
+    """Each row with every ``page`` up to its ``depth``. A page goes by its first rank."""
+    first_ranks = F.sequence(F.lit(1), F.col("depth"), F.lit(_RANKS_PER_PAGE))
+    return rows.withColumn("page", F.explode(first_ranks))
 
 
 def _ranks(rows: DataFrame) -> DataFrame:
     """Each row with every ``rank`` up to its ``depth``. A deep one is spread over the tasks."""
-    depth, page = F.col("depth"), F.col("page")
-    return (
-        rows.withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_PAGE))))
-        .transform(fan_out, "customer_id", "page")
-        .withColumn("rank", F.explode(F.sequence(page, F.least(page + _RANKS_PER_PAGE - 1, depth))))
-    )
+    ranks = F.sequence("page", F.least(F.col("page") + _RANKS_PER_PAGE - 1, "depth"))
+    return fan_out(_pages(rows), "customer_id", "page").withColumn("rank", F.explode(ranks))
 
 
 def _ranked(bought: DataFrame, item: str) -> DataFrame:

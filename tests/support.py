@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stallbook import schemas
 from stallbook.sources.filesystem import Location
@@ -127,3 +128,39 @@ def shuffled_rows(data):
 
     data.collect()
     return below(data._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def plan_counts(data, name, metric):
+    """Run a DataFrame, and list the columns and one metric of each plan node with this name."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        elif node.nodeName() == name:
+            yield set(node.schema().fieldNames()), node.metrics().apply(metric).value()
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    data.collect()
+    return list(below(data._jdf.queryExecution().executedPlan()))
+
+
+def shuffled_values(data):
+    """How many values of each column were shuffled when a DataFrame was run."""
+    shuffles = plan_counts(data, "Exchange", "shuffleRecordsWritten")
+    return sum((Counter(dict.fromkeys(columns, rows)) for columns, rows in shuffles), Counter())
+
+
+@contextmanager
+def watching_writes():
+    """Add up the :func:`shuffled_values` of all tables that the block writes."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        counts.append(shuffled_values(writer._df))
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield lambda column: sum(counted[column] for counted in counts)

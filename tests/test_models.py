@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from stallbook.models import demand, rule_mining, segments
+from stallbook.models import demand, recommender, rule_mining, segments
 from stallbook.models.pricing import PriceModel
 from stallbook.models.recommender import CIRCLE_DOUBT, MARKET_TIE, recommend_items
 from stallbook.operators.filters import dated
@@ -17,7 +17,7 @@ from stallbook.queries import predictions
 from stallbook.schemas import LABEL_RULES, SALES
 from stallbook.sources.tables import TableFolder
 from tests.samples import sale, write_tables
-from tests.support import bag, frame, listed, table_rows
+from tests.support import bag, frame, listed, shuffled_values, table_rows
 
 
 def run(query, spark, folder):
@@ -120,6 +120,21 @@ def test_recommendations_equal_scoring_every_item_in_every_shop(spark, small_tab
         assert scores[customer] == pytest.approx(list(best.drop(own.item).nlargest(10)))
 
 
+def test_items_of_seldom_used_shops_are_not_shuffled(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(recommender, "_RANKS_PER_PAGE", 32)
+    at_home = {buyer: {f"{(buyer * 20 + n) % 100:02d}" for n in range(20)} for buyer in range(40)}
+    bought = [(buyer, "Home", item) for buyer, items in at_home.items() for item in items]
+    bought += [(buyer, f"Stall {n}", f"{n}/{buyer % 30}") for buyer in at_home for n in range(20)]
+    found = recommend_items(frame(spark, "customer_id bigint, vendor string, item string", bought))
+    stock = set().union(*at_home.values())
+    assert bag(found.collect()) == bag(
+        (buyer, position, item, 20 * 8 / (800 + CIRCLE_DOUBT))
+        for buyer, items in at_home.items()
+        for position, item in enumerate(sorted(stock - items)[:10], 1)
+    )
+    assert shuffled_values(found)["score"] < 5 * len(bought)
+
+
 def test_even_the_rarest_word_teaches_a_price(spark):
     names = [f"w{number} {size}" for number in range(1000) for size in ("small", "large")]
     sales = [sale(0, "2025-01-01", name) for name in names]
