@@ -1,10 +1,13 @@
 """Thinning out a large table before a join, with a Bloom filter of the other side's keys."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.frames import union_all
+
 # At most 2**20 cells of 64 bits are broadcast. With five million keys, under 1% of the rest pass.
 _CELL_NUMBER_BITS = 20
 _BITS_PER_KEY = 4
@@ -19,19 +22,54 @@ def bloom_filtered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     A table that Spark would broadcast anyway gains nothing from this, and is returned whole.
     """
-    if _is_broadcast_anyway(rows):
+    if is_broadcast_anyway(rows):
         return rows
     (name,) = wanted.columns
-    digest, one = F.xxhash64(name), F.lit(1).cast("bigint")
+    return _sifted(rows.dropna(subset=name), wanted, "semi")
+
+
+def sparse_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, semi, left or anti join that shuffles hardly any of the ``rows`` without a partner.
+
+    Both sides may be read more than once, so they should be plain scans.
+    """
+    wanted = other.select(*keys)
+    other = wanted if how in ("semi", "anti") else other
+    if is_broadcast_anyway(other) or is_broadcast_anyway(rows) or not _hash_alike(rows, wanted):
+        return rows.join(other, list(keys), how)
+    joined = _sifted(rows, wanted, "semi").join(other, list(keys), how)
+    return union_all([joined, _sifted(rows, wanted, "anti")]) if how in ("left", "anti") else joined
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """An anti join in two parts: the rows that stay in their tasks, and the few that are moved."""
+    if not _hash_alike(rows, keys):
+        return rows.limit(0), rows.join(keys, keys.columns, "anti")
+    if is_broadcast_anyway(keys):
+        return rows.join(keys, keys.columns, "anti"), rows.limit(0)
+    return _sifted(rows, keys, "anti"), _sifted(rows, keys, "semi").join(keys, keys.columns, "anti")
+
+
+def is_broadcast_anyway(rows: DataFrame) -> bool:
+    """Whether Spark takes these rows to be small enough to join them without a shuffle."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _sifted(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+    """With "semi" the rows that pass the filter of the ``wanted`` keys, with "anti" the others."""
+    digest, one = F.xxhash64(*wanted.columns), F.lit(1).cast("bigint")
     cell = F.shiftrightunsigned(digest, 64 - _CELL_NUMBER_BITS)
     places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
 
     cells = wanted.groupBy(cell.alias("bloom_cell")).agg(F.bit_or(bits).alias("bloom_bits"))
     passes = (cell == F.col("bloom_cell")) & (F.col("bloom_bits").bitwiseAND(bits) == bits)
-    return rows.dropna(subset=name).join(F.broadcast(cells), passes, "semi")
+    return rows.join(F.broadcast(cells), passes, how)
 
 
-def _is_broadcast_anyway(rows: DataFrame) -> bool:
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _hash_alike(rows: DataFrame, wanted: DataFrame) -> bool:
+    """Equal keys only have equal hashes if they are of one type."""
+    return set(wanted.dtypes) <= set(rows.dtypes)

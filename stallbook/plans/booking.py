@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import moment
-from stallbook.operators.bloom import bloom_filtered
+from stallbook.operators.bloom import bloom_filtered, sparse_join
 from stallbook.operators.customers import with_customer_ids, with_customer_names
 from stallbook.operators.frames import union_all
 from stallbook.operators.labelling import all_facts
@@ -63,14 +63,17 @@ def facts_behind(
 ) -> DataFrame:
     """Each stored fact that a ``sale_id`` or ``purchase_id`` names, as ``fact_id`` and trade.
 
-    If the first days of their ``months`` are given, no other month is read. Of the customers,
-    hardly any but the buyers are shuffled.
+    If the first days of their ``months`` are given, no other month is read. Hardly any facts but
+    the named ones are shuffled, and hardly any customers but their buyers.
     """
     in_months = F.lit(True) if months is None else F.col(MONTH_PARTITION).isin(*months)
     sales, purchases = (
-        snapshot.read(table)
-        .where(in_months)
-        .join(links.select(F.col(f"{kind}_id").alias("id")), "id", "semi")
+        sparse_join(
+            snapshot.read(table).where(in_months),
+            links.select(F.col(f"{kind}_id").alias("id")),
+            ["id"],
+            "semi",
+        )
         for kind, table in FACTS.items()
     )
     buyers = bloom_filtered(snapshot.read(CUSTOMERS), sales.select("customer_id").toDF("id"))

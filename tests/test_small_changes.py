@@ -189,6 +189,13 @@ def test_looking_up_one_fact_does_not_shuffle_all_customers(spark, shop, as_on_a
     assert 0 < shuffled_rows(found) < 10
 
 
+def test_looking_up_one_fact_does_not_shuffle_all_facts(spark, shop, as_on_a_cluster):
+    link = frame(spark, "sale_id bigint, purchase_id bigint", [(7, None)])
+    found = facts_behind(shop.snapshot(), link)
+    assert listed(found, "fact_id", "customer") == [(7, "Buyer 7")]
+    assert 0 < shuffled_rows(found) < 20
+
+
 def test_a_few_rejects_do_not_shuffle_all_earlier_ones(spark, store, as_on_a_cluster):
     earlier = [(f"{n}.mail" if n else None, 1, b"", "too_short") for n in range(400)]
     fresh = [("2.mail", 2, None, "unreadable"), ("new.mail", 1, b"", "too_short")]
