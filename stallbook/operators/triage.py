@@ -79,8 +79,15 @@ class Triage:
     def passed_over(self) -> DataFrame:
         """The known mails that weren't parsed. Using their ``mail_id`` reads their first lines."""
         others = union_all(rows.select("file_path") for rows in (self.examined, self.unchanged))
-        known = with_content(self.inbox.join(others, "file_path", "anti"), glance=True)
-        return with_mail_id(known).select("file_path", "mail_id", F.lit(SKIPPED).alias("outcome"))
+        if "content" in self.inbox.columns:
+            # Spark would move an anti join ahead of reading the ids, and so shuffle whole mails.
+            marked = others.withColumn("is_other", F.lit(True))
+            known = with_mail_id(self.inbox).join(marked, "file_path", "left")
+            known = known.where(F.isnull("is_other"))
+        else:
+            known = self.inbox.join(others, "file_path", "anti")
+            known = with_mail_id(with_content(known, glance=True))
+        return known.select("file_path", "mail_id", F.lit(SKIPPED).alias("outcome"))
 
     def tally(self) -> DataFrame:
         """One row with the number of mails ``found``, and of each outcome."""

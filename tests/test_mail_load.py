@@ -7,6 +7,7 @@ import pytest
 from stallbook.operators.labelling import Labeller
 from stallbook.operators.quality import constraint_violations
 from stallbook.operators.rules import Rule, RuleList
+from stallbook.operators.triage import Triage
 from stallbook.plans.booking import linked_trades
 from stallbook.plans.mail_load import MailLoader
 from stallbook.plans.maintenance import backfill_labels, recompute_totals
@@ -25,7 +26,7 @@ from stallbook.sources.raw_files import read_inbox
 from stallbook.sources.store import Store
 from stallbook.sources.tables import TableFolder
 from tests.samples import purchase_mail, sale_mail
-from tests.support import bag, final_plan, frame, listed, stop_before_commit
+from tests.support import bag, final_plan, frame, listed, shuffled_values, stop_before_commit
 
 
 @pytest.fixture
@@ -170,3 +171,10 @@ def test_running_totals_equal_a_recount_after_a_messy_load(spark, odd_tables):
     assert bag(tables.customers) <= bag(loaded.read(CUSTOMERS), "id", "name")
     violations = constraint_violations(*map(loaded.read, CORE_TABLES))
     assert violations.where("rule in ('repeated_id', 'repeated_file_path')").collect() == []
+
+
+def test_listing_skipped_mails_shuffles_their_ids_but_not_their_content(inbox, as_on_a_cluster):
+    mails = inbox(known=sale_mail(1), empty=b"", new=sale_mail(2), same=sale_mail(3))
+    skipped = Triage(mails, inbox(new=None), inbox(same=None)).passed_over()
+    assert bag(skipped) == bag([("known.mail", "1", "skipped"), ("empty.mail", None, "skipped")])
+    assert shuffled_values(skipped)["content"] == 0
