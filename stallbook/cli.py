@@ -32,7 +32,7 @@ from stallbook.sources.scratch import scratch_scope
 from stallbook.sources.store import Store
 from stallbook.streaming import views
 from stallbook.streaming.feed import keep_current
-from stallbook.streaming.inbox import FILES_PER_BATCH, catch_up, keep_loaded, watch
+from stallbook.streaming.inbox import catch_up, keep_loaded, watch
 
 _INBOX_HELP = "a .mail file, a folder tree or a packed .parquet table"
 _SHEETS_HELP = "CSV files, folders of them or packed .parquet tables"
@@ -130,7 +130,7 @@ def _close_books(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_mail(spark: SparkSession, args: Namespace) -> None:
     """Keep the store loaded from a growing inbox."""
-    loader, files_per_batch = _loader(spark, args), args.files_per_batch or FILES_PER_BATCH
+    loader, files_per_batch = _loader(spark, args), args.files_per_batch
     if is_packed(args.inbox):
         mails = arriving_mail(spark, args.inbox)
         keep_loaded(mails, loader, args.every, files_per_batch).awaitTermination()

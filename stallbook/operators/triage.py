@@ -127,7 +127,8 @@ def triage(
     """
     spark, is_new = inbox.sparkSession, F.isnull("entry")
     digest = F.xxhash64("content", "file_mtime", F.lit(zone), F.lit(settings))
-    if open_links is None:
+    reparsing = open_links is not None
+    if not reparsing:
         open_links = empty_frame(spark, OPEN_LINKS.columns)
     if search is None:
         ledger = empty_frame(spark, LEDGER.columns)
@@ -135,9 +136,16 @@ def triage(
         holders, unchanged = _holders(ledger), with_mail_id(wanted).limit(0)
     else:
         ledger = search(inbox.select("file_path"))
-        paths = _with_standing(inbox.select("file_path", "file_mtime"), ledger, open_links)
-        opened = open_mails(inbox, paths.where(is_new | F.isnotnull("reparse")), glance=is_new)
-        opened, unchanged = _split_by_digest(with_mail_id(opened), digest)
+        if reparsing or "content" not in inbox.columns:
+            paths = _with_standing(inbox.select("file_path", "file_mtime"), ledger, open_links)
+            opened = open_mails(inbox, paths.where(is_new | F.isnotnull("reparse")), glance=is_new)
+            opened, unchanged = _split_by_digest(with_mail_id(opened), digest)
+        else:
+            # Few paths of arriving mail are known. Once Spark sees that, it shuffles no mail.
+            mails = inbox.select("file_path", "file_mtime", "content")
+            mails = _with_standing(mails, materialize(ledger), open_links)
+            opened = with_mail_id(mails.where(is_new))
+            unchanged = opened.limit(0)
         holders = materialize(_holders(search(opened.select("mail_id"))))
         wanted = opened if vet_copies else _without_known_copies(opened, holders)
         wanted = read_to_end(wanted).drop("mail_id")

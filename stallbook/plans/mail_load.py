@@ -194,8 +194,12 @@ def _with_ids(trades: DataFrame, last_id: int) -> DataFrame:
 
 def _quarantine(before: Snapshot, triaged: triage.Triage, trades: DataFrame) -> list[Change]:
     """Set bad mails aside, and release those that were set aside before but have now loaded."""
-    loaded = union_all(rows.select("file_path") for rows in (trades, triaged.unchanged))
-    return [
-        quarantine(before, MAIL_REJECTS, triaged.examined.where(F.isnotnull("reason"))),
-        delete(MAIL_REJECTS, before.read(MAIL_REJECTS).join(loaded, "file_path", "semi")),
-    ]
+    changes = [quarantine(before, MAIL_REJECTS, triaged.examined.where(F.isnotnull("reason")))]
+    if before.partitions(MAIL_REJECTS):
+        # An inner join broadcasts its smaller side, where a semi join would take all loaded paths.
+        loaded = union_all(rows.select("file_path") for rows in (trades, triaged.unchanged))
+        mended = before.read(MAIL_REJECTS).select("file_path").join(loaded, "file_path")
+        mended, found = materialize_measured(mended, count=F.count("*"))
+        if found["count"]:
+            changes.append(delete(MAIL_REJECTS, mended))
+    return changes

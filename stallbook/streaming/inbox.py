@@ -3,15 +3,19 @@
 The mails that are waiting are queued by modification time and then path, and loaded in batches of
 that order. So neither the layout of a packed table nor the size of the batches affects the result.
 A stream meets each file once, so it vets even copies of known mail and sets every bad one aside.
+
+A large batch searches the whole ledger and rewrites every bucket of customers. With batches of one
+size, that work grows with the square of the backlog. So unless ``files_per_batch`` fixes their
+size, the first has ``FILES_PER_BATCH`` mails, and each further one twice as many as the one before.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stallbook.operators.frames import first_per_key
+from stallbook.operators.frames import first_per_key, spread
 from stallbook.operators.mail import UNREADABLE
 from stallbook.operators.ordering import with_running_totals
 from stallbook.operators.triage import by_arrival
@@ -34,14 +38,14 @@ def keep_loaded(
     mails: DataFrame,
     loader: MailLoader,
     every: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Load each mail id of a stream once, from its first usable copy to arrive, however old it is.
 
     The ledger is the stream's memory, so there is no watermark, and mail that a batch load has
-    stored is known as well. Each batch of ``files_per_batch`` mails commits how far the queue has
-    got, so a stop loses only the batch in progress. A path that is waiting in several versions
-    counts as a folder would show it, in the newest.
+    stored is known as well. Each batch commits how far the queue has got, so a stop loses only the
+    batch in progress. A path that is waiting in several versions counts as a folder would show it,
+    in the newest.
     """
     store, loader = loader.store, replace(loader, order=by_arrival, vet_copies=True)
 
@@ -57,7 +61,7 @@ def keep_loaded(
     return runner.start_stream("inbox", mails, store, load, every=every)
 
 
-def catch_up(inbox: str, loader: MailLoader, files_per_batch: int = FILES_PER_BATCH) -> None:
+def catch_up(inbox: str, loader: MailLoader, files_per_batch: int | None = None) -> None:
     """Do what :func:`keep_loaded` does for the files that are new in a folder tree.
 
     Spark's file stream would miss empty and hidden files, so these come from the batch load's
@@ -79,7 +83,7 @@ def catch_up(inbox: str, loader: MailLoader, files_per_batch: int = FILES_PER_BA
 
 
 def watch(
-    folder: str, loader: MailLoader, every: str, files_per_batch: int = FILES_PER_BATCH
+    folder: str, loader: MailLoader, every: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Run :func:`catch_up` at every interval, such as "1 minute", until the query is stopped."""
     ticks = loader.store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
@@ -88,17 +92,36 @@ def watch(
     return looks.trigger(processingTime=every).start()
 
 
-def _queue(waiting: DataFrame, files_per_batch: int) -> list[tuple[DataFrame, Row | None]]:
+def _queue(waiting: DataFrame, files_per_batch: int | None) -> list[tuple[DataFrame, Row | None]]:
     """Batches in order of arrival. All but the final one come with their last time and path."""
+    size = files_per_batch or FILES_PER_BATCH
     waiting, found = materialize_measured(waiting, files=F.count("*"))
-    if found["files"] <= files_per_batch:
-        return [(dealt_out(waiting, found["files"]), None)]
-    counted = with_running_totals(waiting.withColumn("files", F.lit(1)), ["files"], [by_arrival()])
-    batch = F.floor((F.col("running_files") - 1) / files_per_batch).alias("batch")
-    queue = materialize(counted.select(*waiting.columns, batch), "batch")
+    if found["files"] <= size:
+        return [(_in_tasks(waiting, found["files"]), None)]
+    arrivals = waiting.select("file_mtime", "file_path", F.lit(1).alias("files"))
+    counted = with_running_totals(arrivals, ["files"], [by_arrival()])
+    place = F.floor((F.col("running_files") - 1) / size)
+    batch = place if files_per_batch else F.length(F.bin(place + 1)) - 1
     last = F.max_by(F.struct("file_mtime", "file_path"), by_arrival())
-    ends = [end for _, end in queue.groupBy("batch").agg(last).orderBy("batch").collect()]
+    batches = counted.groupBy(batch.alias("batch")).agg(F.count("*"), last).orderBy("batch")
+    _, sizes, (*ends, _) = zip(*batches.collect())
+    queue = materialize(waiting.withColumn("batch", _batch_number(ends)), "batch")
     return [
-        (dealt_out(queue.where(F.col("batch") == number).drop("batch"), files_per_batch), end)
-        for number, end in enumerate([*ends[:-1], None])
+        (_in_tasks(queue.where(F.col("batch") == number).drop("batch"), sizes[number]), end)
+        for number, end in enumerate([*ends, None])
     ]
+
+
+def _batch_number(ends: list[Row], first: int = 0) -> Column:
+    """Bisect the batches' last times and paths for a mail's, so that no content is sorted."""
+    if not ends:
+        return F.lit(first)
+    middle = len(ends) // 2
+    earlier = _batch_number(ends[:middle], first)
+    later = _batch_number(ends[middle + 1 :], first + middle + 1)
+    return F.when(by_arrival() <= by_arrival(*map(F.lit, ends[middle])), earlier).otherwise(later)
+
+
+def _in_tasks(files: DataFrame, count: int) -> DataFrame:
+    """Only mails that have yet to be opened need many small tasks."""
+    return spread(files, "file_path") if "content" in files.columns else dealt_out(files, count)

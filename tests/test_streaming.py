@@ -31,7 +31,16 @@ from stallbook.streaming import runner, views
 from stallbook.streaming.feed import keep_current
 from stallbook.streaming.inbox import SEEN_FILES, catch_up, keep_loaded, watch
 from tests.samples import sale, sale_mail
-from tests.support import arrow_table, bag, frame, listed, run_sql, stop_before_commit, table_rows
+from tests.support import (
+    arrow_table,
+    bag,
+    frame,
+    listed,
+    run_sql,
+    stop_before_commit,
+    table_rows,
+    watching_writes,
+)
 
 
 def land(folder, columns, rows):
@@ -263,3 +272,25 @@ def test_a_folder_gives_the_same_store_for_every_batch_size(store, tmp_path, fil
     facts = linked_trades(store.snapshot(), LEDGER, "mail_id")
     assert bag(facts, "mail_id", "amount") == bag([("1", 1), ("2", 1500)])
     assert listed(store.read(MAIL_REJECTS), "content", "reason") == [(b"", "too_few_lines")]
+
+
+def test_the_batches_of_a_backlog_double(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("stallbook.streaming.inbox.FILES_PER_BATCH", 1)
+    inbox = tmp_path / "inbox.parquet"
+    land(inbox, RAW_FILES, [(f"{9 - n}.mail", n, sale_mail(n % 5)) for n in range(7)])
+    keep_loaded(arriving_mail(spark, str(inbox)), MailLoader(store)).awaitTermination()
+    assert bag(store.read(LOAD_LOG), "found", "inserted") == bag([(1, 1), (2, 2), (4, 2)])
+    first_copies = bag((str(n), f"{9 - n}.mail") for n in range(5))
+    assert bag(store.read(LEDGER), "mail_id", "file_path") == first_copies
+
+
+def test_arriving_mail_is_not_shuffled_to_look_it_up(spark, store, configure, tmp_path):
+    inbox, loader = tmp_path / "inbox.parquet", MailLoader(store, vet_copies=True)
+    mails = [(f"{n}.mail", n, sale_mail(n)) for n in range(3000)]
+    loader.add_new(frame(spark, RAW_FILES, mails[:1]))
+    land(inbox, RAW_FILES, mails)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    with watching_writes() as shuffled:
+        planned = loader.plan(spark.read.parquet(str(inbox)), reparsing=False)
+    assert listed(planned.triaged.counts()) == [(3000, 2999, 1, 0)]
+    assert shuffled("content") == 0
