@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.operators.bloom import sparse_join
 from stallbook.operators.frames import constant_frame, empty_frame, spread, union_all
 from stallbook.operators.mail import only_mails
 from stallbook.operators.sheets import RECORDS_BEFORE
@@ -79,7 +80,7 @@ def open_mails(inbox: DataFrame, chosen: DataFrame, glance: Column) -> DataFrame
     """
     chosen, found = materialize_measured(chosen, files=F.count("*"))
     if "content" in inbox.columns:
-        return inbox.select("file_path", "content").join(chosen, "file_path")
+        return sparse_join(inbox.select("file_path", "content"), chosen, ["file_path"])
     fetched = _fetched(F.col("file_path"), glance)
     opened = {name: fetched[name] for name in ("content", "cut_short")}
     return dealt_out(chosen, found["files"]).withColumns(opened)

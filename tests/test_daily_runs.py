@@ -3,15 +3,26 @@
 from collections import Counter
 from datetime import date, datetime, timezone
 
+from pyspark.sql import functions as F
+
 from stallbook.plans import daily
 from stallbook.plans.mail_load import MailLoader
 from stallbook.queries import mail_sql, reports
 from stallbook.queries.settings import house_labeller, new_store
 from stallbook.queries.shared_sql import labelled
 from stallbook.schemas import CORE_TABLES, RAW_FILES, RUN_LOG
+from stallbook.sources.raw_files import open_mails
 from stallbook.sources.tables import TableFolder
 from tests.samples import sale, sale_mail, write_tables
-from tests.support import bag, frame, listed, run_sql, stop_before_commit, table_rows
+from tests.support import (
+    bag,
+    frame,
+    listed,
+    run_sql,
+    shuffled_values,
+    stop_before_commit,
+    table_rows,
+)
 
 MARCH = datetime(2024, 3, 1)
 
@@ -133,3 +144,11 @@ def test_stopped_runs_lose_and_double_nothing_and_the_report_stays_at_its_path(s
     assert listed(run(1)) == [(date(2024, 3, 1), 1, 1, 0, 0, 0, 1, 0, 1, 1, 1500, 1500)]
     assert listed(run(2)) == [second_row]
     assert (store.snapshot().version, store.read(RUN_LOG).count()) == (version, 2)
+
+
+def test_a_rescan_shuffles_only_the_packed_mails_that_it_opens(spark, as_on_a_cluster):
+    mails = [(f"{n}.mail", 1, sale_mail(n)) for n in range(400)]
+    chosen = frame(spark, "file_path string", [("7.mail",)])
+    opened = open_mails(frame(spark, RAW_FILES, mails), chosen, F.lit(True))
+    assert listed(opened) == [("7.mail", sale_mail(7))]
+    assert shuffled_values(opened)["content"] == 1
