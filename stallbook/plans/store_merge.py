@@ -6,16 +6,18 @@ that the first has used. So references follow without a join, and broken ones st
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.dates import month_of
 from stallbook.functions.numbers import wide_sum
-from stallbook.operators.bloom import bloom_filtered
+from stallbook.operators.bloom import bloom_filtered, sparse_join
 from stallbook.operators.frames import lookup, union_all
+from stallbook.operators.labelling import all_facts
 from stallbook.operators.links import FACT, each_link
 from stallbook.operators.ordering import with_running_totals
 from stallbook.operators.sheets import SAME_SALE
-from stallbook.plans.booking import named_facts
+from stallbook.plans.booking import TRADE
 from stallbook.schemas import (
     CORE_TABLES,
     CUSTOMERS,
@@ -30,6 +32,8 @@ from stallbook.schemas import (
 from stallbook.sources.scratch import materialize
 from stallbook.sources.store import Snapshot, Store, append, upsert
 
+_UNNAMED = ["fact_id", "customer_id", *(name for name in TRADE if name != "customer")]
+
 
 @dataclass(frozen=True)
 class StoreMerge:
@@ -51,11 +55,17 @@ class StoreMerge:
 
         return union_all(map(counted, CORE_TABLES))
 
-    def added_facts(self) -> DataFrame:
-        """The facts that the merged store has gained, each with its ledger rows' path and id."""
-        is_new = F.col("fact_id") > self.before.last_id
-        mails = each_link(self.after.read(LEDGER)).select(*FACT, "file_path", "mail_id")
-        return _facts(self.after).where(is_new).join(mails.where(is_new), FACT, "left")
+    def added_facts(self, *totals: str) -> DataFrame:
+        """The facts that the merged store has gained, each with its ledger rows' path and id.
+
+        ``totals`` names columns of the merged customer table to show beside a sale.
+        """
+        is_new, mail = F.col("fact_id") > self.before.last_id, ["file_path", "mail_id"]
+        mails = each_link(self.after.read(LEDGER)).select(*FACT, *mail).where(is_new)
+        facts = sparse_join(_facts(self.after).where(is_new), mails, FACT, "left")
+        trade = [name for name in TRADE if name not in FACT]
+        named = _named(facts, self.after, *totals)
+        return named.select(*FACT, "customer_id", *trade, *mail, *totals)
 
 
 def merge_stores(store: Store, other_store: Store) -> StoreMerge:
@@ -70,10 +80,9 @@ def merge_stores(store: Store, other_store: Store) -> StoreMerge:
     shift = before.last_id + 1 - _lowest_id(other)
     entries = materialize(_unknown(before, LEDGER, other.read(LEDGER), "file_path", "mail_id"))
 
-    theirs = materialize(_facts(other))
-    mailed = theirs.join(each_link(entries), FACT, "semi")
-    loose = materialize(theirs.join(each_link(other.read(LEDGER)), FACT, "anti"))
-    added = materialize(union_all([mailed, _surplus(loose, _facts(before))]))
+    mailed = sparse_join(_facts(other), each_link(entries), FACT, "semi")
+    loose = materialize(sparse_join(_facts(other), each_link(other.read(LEDGER)), FACT, "anti"))
+    added = materialize(union_all([mailed, _missing(loose, other, before)]))
 
     buyers = materialize(_united_customers(before, other.read(CUSTOMERS), added, shift))
     buyer = F.coalesce("id", F.col("customer_id") + shift)
@@ -89,7 +98,14 @@ def merge_stores(store: Store, other_store: Store) -> StoreMerge:
 
 
 def _facts(state: Snapshot) -> DataFrame:
-    return named_facts(*map(state.read, (SALES, PURCHASES, CUSTOMERS)))
+    facts = all_facts(state.read(SALES), state.read(PURCHASES))
+    return facts.withColumnRenamed("id", "fact_id").select(*_UNNAMED)
+
+
+def _named(facts: DataFrame, state: Snapshot, *totals: str) -> DataFrame:
+    """Add the buyer's name as ``customer``, which is null if there is none or it is unknown."""
+    names = state.read(CUSTOMERS).select("id", "name", *totals)
+    return facts.join(names.toDF("customer_id", "customer", *totals), "customer_id", "left")
 
 
 def _lowest_id(state: Snapshot) -> int:
@@ -105,16 +121,38 @@ def _unknown(state: Snapshot, table: Table, rows: DataFrame, *names: str) -> Dat
     """The rows that agree with no stored row in any of the named columns."""
     unknown = rows
     for name in names:
-        known = state.find(table, rows.select(name)).select(name).distinct()
-        unknown = lookup(unknown, known, [name], "anti")
+        known = state.find(table, rows.select(name)).select(name)
+        unknown = unknown.join(known, name, "anti")
     return unknown
 
 
+def _missing(offered: DataFrame, other: Snapshot, before: Snapshot) -> DataFrame:
+    """Those ``offered`` facts of the ``other`` store that aren't stored ``before`` the merge.
+
+    Facts are first compared by a hash that needs no buyer's name. Only those that look like one
+    of the opposite store are named, shuffled and compared in full.
+    """
+    month = month_of("sale_date")
+    months = F.broadcast(offered.select(month.alias("month")).distinct())
+    stored = _facts(before).join(months, month.eqNullSafe(F.col("month")), "semi")
+    offered, stored = (facts.withColumn("look", _look()) for facts in (offered, stored))
+    # Hashes don't compress like the files by whose size Spark would choose to broadcast them.
+    looks = offered.select("look")
+    alike = materialize(bloom_filtered(stored, looks).join(looks.hint("merge"), "look", "semi"))
+    doubtful, unlike = (sparse_join(offered, alike, ["look"], how) for how in ("semi", "anti"))
+    surplus = _surplus(_named(doubtful, other), _named(alike, before))
+    return union_all([unlike, surplus]).select(*_UNNAMED)
+
+
+def _look() -> Column:
+    return F.xxhash64("kind", *(name for name in SAME_SALE if name != "customer"))
+
+
 def _surplus(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """Of each set of equal ``offered`` facts, those beyond the number that is ``stored``."""
     same = F.struct("kind", *SAME_SALE).alias("same")
     offered = offered.select("*", same, F.lit(1).alias("copies"))
-    held = bloom_filtered(stored.select(same), offered.select("same")).groupBy("same").count()
+    held = stored.select(same).groupBy("same").count()
     compared = materialize(lookup(offered, held, ["same"], "left"))
     in_both = compared.dropna(subset="count")
     counted = with_running_totals(in_both, ["copies"], ["fact_id"], per=["same"])

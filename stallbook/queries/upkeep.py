@@ -125,9 +125,8 @@ def store_merge(spark: SparkSession, folder: str) -> DataFrame:
     second = MailLoader(new_store(tables), house_labeller(tables))
     rebuild(tables.sheets, tables.inbox, second)
     merge = merge_stores(new_store(tables, *CORE_TABLES), second.store)
-    buyers = with_long_totals(merge.after.read(CUSTOMERS)).withColumnRenamed("id", "customer_id")
     was_stored = F.col("customer_id") <= merge.before.last_id
-    facts = merge.added_facts().join(buyers, "customer_id", "left")
+    facts = with_long_totals(merge.added_facts("total_spent"))
     return facts.select(
         *("kind", "file_path", "mail_id", "sale_date", "vendor", "item", "amount", "customer"),
         F.when(was_stored, F.col("customer_id")).alias("stored_id"),
