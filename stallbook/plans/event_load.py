@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.bloom import sparse_join
 from stallbook.operators.customers import with_customer_ids
 from stallbook.operators.events import accepted_events, invalid_events
 from stallbook.operators.frames import with_new_ids
@@ -49,13 +50,11 @@ def quarantine_invalid(events: DataFrame, store: Store) -> DataFrame:
 def customers_with_feed_sales(snapshot: Snapshot) -> DataFrame:
     """The customer table, with each one's ``last_sale`` and their number of ``feed_sales``."""
     fed = snapshot.read(EVENT_LEDGER).select(F.col("sale_id").alias("id"), "mail_id").dropna()
-    buyers = (
-        snapshot.read(SALES)
-        .join(fed, "id", "left")
-        .groupBy(F.col("customer_id").alias("id"))
-        .agg(F.count("mail_id").alias("feed_sales"), F.max("sale_date").alias("last_sale"))
-    )
-    return snapshot.read(CUSTOMERS).join(buyers, "id", "left").fillna(0, "feed_sales")
+    sales, buyer = snapshot.read(SALES), F.col("customer_id").alias("id")
+    counts = sparse_join(sales, fed, ["id"]).groupBy(buyer).agg(F.count("*").alias("feed_sales"))
+    latest = sales.groupBy("customer_id").agg(F.max("sale_date")).toDF("id", "last_sale")
+    customers = snapshot.read(CUSTOMERS).join(counts, "id", "left").join(latest, "id", "left")
+    return customers.fillna(0, "feed_sales")
 
 
 def register_buyers(events: DataFrame, store: Store) -> Snapshot:

@@ -8,7 +8,7 @@ import pytest
 
 from stallbook import schemas
 from stallbook.operators.quality import constraint_violations, invalid_sales
-from stallbook.plans.event_load import load_events, register_buyers
+from stallbook.plans.event_load import customers_with_feed_sales, load_events, register_buyers
 from stallbook.plans.maintenance import merge_ledger_updates
 from stallbook.queries import customers, customers_sql, upkeep, upkeep_sql
 from stallbook.queries.settings import new_store
@@ -16,7 +16,15 @@ from stallbook.schemas import CUSTOMERS, EVENT_REJECTS, LEDGER, PURCHASES, SALES
 from stallbook.sources.store import append
 from stallbook.sources.tables import TableFolder
 from tests.samples import sale, write_tables
-from tests.support import bag, frame, listed, run_sql, stop_before_commit, table_rows
+from tests.support import (
+    bag,
+    frame,
+    listed,
+    run_sql,
+    shuffled_values,
+    stop_before_commit,
+    table_rows,
+)
 
 NOON = datetime(2025, 1, 1, 12)
 
@@ -157,3 +165,16 @@ def test_the_audit_finds_missing_values_and_repeated_keys(spark):
         ("shop_sales", "repeated_id", 1),
     ]
     assert listed(invalid_sales(sales), "id") == [(2,), (3,)]
+
+
+def test_counting_feed_sales_does_not_shuffle_the_other_sales(spark, store, as_on_a_cluster):
+    rows = {
+        SALES: [sale(n, NOON, customer=1 + n % 2) for n in range(1000)],
+        CUSTOMERS: [(1, "Ann", 50_000, 500), (2, "Bo", 50_000, 500), (3, "Idle", 0, 0)],
+        schemas.EVENT_LEDGER: [("a", 1, 4, None), ("b", 2, 6, None), ("c", 3, None, 5)],
+    }
+    changes = (append(table, frame(spark, table.columns, own)) for table, own in rows.items())
+    found = customers_with_feed_sales(store.snapshot().commit(*changes))
+    expected = bag([("Ann", 2, NOON), ("Bo", 0, NOON), ("Idle", 0, None)])
+    assert bag(found, "name", "feed_sales", "last_sale") == expected
+    assert max(shuffled_values(found).values()) < 50
