@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallbook.functions.dates import month_of
-from stallbook.operators.bloom import bloom_filtered
+from stallbook.operators.bloom import bloom_filtered, is_broadcast_anyway, sparse_join, without_keys
 from stallbook.operators.frames import empty_frame, union_all
 from stallbook.schemas import ID_COLUMNS, MONTH_PARTITION, Table
 from stallbook.session import run_together
@@ -34,6 +34,9 @@ FIRST_BUCKETS = 16
 BUCKET_BYTES = 128 << 20
 
 _BUCKET_PARTITION = "bucket"
+_FILE_BYTES = "_file_bytes"
+# When a folder is written anew, smaller files are merged. Larger ones aren't worth that shuffle.
+_LARGE_FILE_BYTES = 1 << 20
 # Spark's name for the partition of null values.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 # So many values are looked up as a list, by which Parquet skips row groups without reading them.
@@ -296,17 +299,21 @@ class Snapshot:
         buckets = max(self.buckets(table), *(change.buckets for change in changes))
 
         stale, keys = {partition for change in changes for partition in change.merged}, None
+        merging, copied = bool(stale), None
         if kept and removals:
             keys, holders = self._locate(table, kept, removals)
             stale |= holders
         if stale:
-            rest = self._scan(table, sorted(stale))
-            rest = rest if keys is None else rest.join(keys, list(table.key), "anti")
+            rest = self._scan(table, sorted(stale), F.col("_metadata.file_size").alias(_FILE_BYTES))
+            if merging or is_broadcast_anyway(rest):
+                rest = rest if keys is None else rest.join(keys, list(table.key), "anti")
+            else:
+                copied, rest = _left_over(table, rest, keys)
             rows.append(_as_stored(table, rest))
             kept = [partition for partition in kept if partition not in stale]
 
         if rows:
-            written, last_id = self._write(table, union_all(rows), buckets, rebalance=bool(stale))
+            written, last_id = self._write(table, union_all(rows), buckets, bool(stale), copied)
             kept, last_ids = kept + written, [*last_ids, last_id]
         for path in (change.linked for change in changes if change.linked):
             linked = spark.read.schema(table.columns).parquet(path)
@@ -337,21 +344,26 @@ class Snapshot:
         holders = _sole_folders(partitions) if are_stored else set()
         if doubtful := [partition for partition in partitions if partition not in holders]:
             nearby = self._scan(table, doubtful)
-            held = nearby.join(keys, list(table.key), "semi").select("write", part).distinct()
+            held = sparse_join(nearby, keys, table.key, "semi").select("write", part).distinct()
             hit = {(row.write, name) for row in held.collect() for name in (row.part, "")}
             holders |= {p for p in doubtful if (p.write, p.part) in hit}
         return keys, holders
 
     def _write(
-        self, table: Table, rows: DataFrame, buckets: int, rebalance: bool
+        self, table: Table, rows: DataFrame, buckets: int, rebalance: bool, copied: DataFrame | None
     ) -> tuple[list[Partition], int]:
-        """Write rows to a new folder, and return its partitions and the highest id in them."""
+        """Write rows to a new folder, and return its partitions and the highest id in them.
+
+        The rows of ``copied`` go there too, written by the tasks that read them.
+        """
         part, by_part = _part_name(table, buckets), _partition_columns(table)
-        if by_part:
-            rows = rows.withColumn(*by_part, month_of(table.dated_by) if table.dated_by else part)
+        place = dict.fromkeys(by_part, month_of(table.dated_by) if table.dated_by else part)
+        rows = rows.withColumns(place)
         if by_part or rebalance:
             # This gives few files per part and still splits a part that is very large.
             rows = rows.hint("rebalance", *by_part)
+        if copied is not None:
+            rows = rows.unionByName(copied.withColumns(place))
         name, observation = uuid4().hex, Observation()
         parts = F.to_json(F.collect_set(part)).alias("parts")
         writer = rows.observe(observation, parts, _last_id(rows)).write.partitionBy(*by_part)
@@ -359,12 +371,12 @@ class Snapshot:
         found = observation.get
         return [Partition(name, part) for part in json.loads(found["parts"])], found["last_id"]
 
-    def _scan(self, table: Table, partitions: list[Partition]) -> DataFrame:
-        """The rows of some partitions, each with the ``write`` that it comes from."""
+    def _scan(self, table: Table, partitions: list[Partition], *extra: Column) -> DataFrame:
+        """The rows of some partitions, each with its ``write`` and any ``extra`` columns."""
         spark, scans = self._store.spark, []
         columns = table.columns + f", {MONTH_PARTITION} date" * bool(table.dated_by)
         for path in (partition.write for partition in partitions if partition.linked):
-            linked = spark.read.schema(table.columns).parquet(path)
+            linked = spark.read.schema(table.columns).parquet(path).select("*", *extra)
             if table.dated_by:
                 linked = linked.withColumn(MONTH_PARTITION, month_of(table.dated_by))
             scans.append(linked.withColumn("write", F.lit(path)))
@@ -374,6 +386,7 @@ class Snapshot:
             if folders := [self._folder(table, partition) for partition in own]:
                 reader = spark.read.option("basePath", f"{self._store.root}/{table.name}")
                 scan = reader.schema(f"{columns}, write string").parquet(*folders)
+                scan = scan.select("*", *extra)
                 scans.append(scan.drop(_BUCKET_PARTITION) if table.bucketed_by else scan)
         return union_all(scans) if scans else empty_frame(spark, f"{columns}, write string")
 
@@ -401,6 +414,13 @@ def _sole_folders(partitions: list[Partition]) -> set[Partition]:
     return {partition for partition in partitions if folders[partition.part] == 1}
 
 
+def _left_over(table: Table, rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that a removal leaves: those to copy as they lie, and those to gather into files."""
+    unmoved, moved = without_keys(rows, keys.select(*table.key))
+    is_large = F.col(_FILE_BYTES) >= _LARGE_FILE_BYTES
+    return _as_stored(table, unmoved.where(is_large)), union_all([unmoved.where(~is_large), moved])
+
+
 def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
     return rows.to(StructType.fromDDL(table.columns)) if table.columns else rows
 
