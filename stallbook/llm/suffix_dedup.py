@@ -105,22 +105,25 @@ def _split_crowds(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
     Two copies stand for any number of equal segments, and whole windows as anchors part the
     unequal ones. A crowd that forms even then holds copies of one window, and so few are left of
     those in a second turn that they are sorted as they are.
+
+    A segment that has a copy is repeated from end to end. So only the spans of the single ones are
+    carried back to their texts, and a group of copies costs none, however large it is.
     """
     digest = F.struct(F.xxhash64("text").alias("doc_id"), F.xxhash64(F.lit(1), "text").alias("key"))
-    variants = settle(
-        pieces.groupBy("text")
-        .agg(F.least(F.count("*"), F.lit(2)).cast("int").alias("copies"))
-        .select(digest.alias("digest"), F.explode(F.array_repeat("text", F.col("copies"))))
-        .select("digest.*", "col")
-        .toDF(*KEY, "text")
-    )
-    # With one row for each variant, the join gives no more rows than there are segments.
-    inside = merged_spans(_repeated_ranges(variants, length, length, crowd))
+    owner = F.min(F.struct(*KEY, F.col("start").alias("offset"))).alias("owner")
+    copies = F.least(F.count("*"), F.lit(2)).cast("int").alias("copies")
+    counted = settle(pieces.groupBy("text").agg(copies, owner).withColumn("digest", digest))
+    repeated = F.explode(F.array_repeat("text", F.col("copies")))
+    variants = counted.select("digest.*", repeated).toDF(*KEY, "text")
+    inside = merged_spans(_repeated_ranges(settle(variants), length, length, crowd))
     inside = settle(inside.select(F.struct(*KEY).alias("digest"), "spans"))
-    owners = pieces.select(*KEY, digest.alias("digest"), F.col("start").alias("offset"))
-    found = owners.join(inside, "digest").select(*KEY, "offset", F.inline("spans"))
+
+    found = counted.where("copies = 1").join(inside, "digest").select("owner.*", F.inline("spans"))
     moved = [(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")]
-    return found.select(*KEY, *moved)
+    end = (F.col("start") + F.length("text")).alias("end")
+    whole = pieces.select(*KEY, "start", end, digest.alias("digest"))
+    whole = whole.join(counted.where("copies > 1").select("digest"), "digest").drop("digest")
+    return found.select(*KEY, *moved).unionByName(whole)
 
 
 def _segments(

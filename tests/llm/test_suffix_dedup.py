@@ -12,7 +12,7 @@ from stallbook.llm.spans import merged_spans
 from stallbook.llm.suffix_dedup import remove_repeats
 from stallbook.llm.suffix_sort import common_prefixes, suffix_array
 from tests.llm.corpora import documents, prose, sql_on_documents
-from tests.support import bag
+from tests.support import bag, plan_counts
 
 
 def by_counting_windows(rows, length):
@@ -111,6 +111,18 @@ def test_near_copies_cost_no_more_ranges_each_as_their_group_grows(spark, monkey
     assert per_copy[1] < 1.2 * per_copy[0] < 60
 
 
+def test_spans_are_not_listed_for_each_copy_of_a_crowded_segment(spark, monkeypatch):
+    def counting(ranges):
+        merged.append(ranges)
+        return merged_spans(ranges)
+
+    monkeypatch.setattr(suffix_dedup, "merged_spans", counting)
+    merged, text = [], prose("original", 60)
+    rows = [*enumerate([text] * 200), (200, f"{text[:150]}#{text[150:]}")]
+    assert removals(spark, rows, length=40, crowd=256) == Counter(by_counting_windows(rows, 40))
+    assert 0 < sum(made for _, made in plan_counts(merged[-1], "Generate", "numOutputRows")) < 10
+
+
 def test_the_query_matches_its_sql(spark, small_tables):
     columns, rows = sql_on_documents(small_tables, queries_sql.EXACT_REPEATS)
     result = queries.exact_repeats(spark, small_tables)
