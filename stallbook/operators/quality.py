@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.bloom import sparse_join
 from stallbook.operators.frames import lookup, union_all
 from stallbook.schemas import CUSTOMERS, LEDGER, PURCHASE, PURCHASES, SALE, SALES
 
@@ -83,12 +84,12 @@ def fact_drift(
     """
     fields = ["kind", "sale_date", "vendor", "item", "amount", "customer"]
     as_text = F.array(*(F.col(name).cast("string") for name in fields))
-    sold, bought = (
-        ledger.select("file_path", F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")).join(
-            facts, "id"
-        )
-        for kind, facts in ((SALE, sales), (PURCHASE, purchases))
-    )
+
+    def linked(kind: str, facts: DataFrame) -> DataFrame:
+        links = ledger.select("file_path", F.col(f"{kind}_id").alias("id"))
+        return sparse_join(facts, links, ["id"]).withColumn("kind", F.lit(kind))
+
+    sold, bought = linked(SALE, sales), linked(PURCHASE, purchases)
     names = customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer"))
     stored = union_all([sold.join(names, "customer_id", "left"), bought])
     stored = stored.select("file_path", "kind", "id", as_text.alias("stored_value"))

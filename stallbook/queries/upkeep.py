@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators import ledger, quality
+from stallbook.operators.bloom import sparse_join
 from stallbook.operators.frames import with_long_totals
 from stallbook.operators.labelling import without_tag
 from stallbook.operators.mail import parse_mails, with_mail_id
@@ -99,7 +100,7 @@ def update_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def mail_fact_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The fields in which stored facts differ from what their mail files say now."""
     tables = TableFolder(spark, folder)
-    loaded = tables.inbox.join(tables.ledger, "file_path", "semi")
+    loaded = sparse_join(tables.inbox, tables.ledger, ["file_path"], "semi")
     stored = (tables.sales, tables.purchases, tables.customers, tables.ledger)
     return quality.fact_drift(without_tag(parse_mails(loaded), SELLER_TAG), *stored)
 

@@ -15,7 +15,7 @@ from stallbook.queries.settings import new_store
 from stallbook.schemas import CORE_TABLES, CUSTOMERS, LEDGER, PURCHASES, SALES
 from stallbook.sources.tables import TableFolder
 from tests.samples import purchase_mail, sale, sale_mail, write_tables
-from tests.support import bag, frame, listed, stop_before_commit
+from tests.support import bag, frame, listed, shuffled_values, stop_before_commit
 
 MARCH = datetime(2024, 3, 1)
 
@@ -125,6 +125,19 @@ def test_facts_that_differ_from_their_mails_are_listed_field_by_field(spark, tmp
     )
 
 
+def test_the_audit_of_mails_shuffles_only_what_the_ledger_links(spark, tmp_path, as_on_a_cluster):
+    stored = {"item": "Laser Rifle", "vendor": "North Weapons"}
+    rows = {
+        "mail_files": [(f"{number}.mail", 1, sale_mail(number)) for number in range(400)],
+        "mail_ingests": [entry(7, "7", 7)],
+        "shop_sales": [sale(number, MARCH, **stored) for number in range(400)],
+        "shop_customers": [(1, "Ann")],
+    }
+    drift = upkeep.mail_fact_drift(spark, write_tables(tmp_path, rows))
+    assert listed(drift) == [("7.mail", "sale", "amount", 7, "100", "1500")]
+    assert max(shuffled_values(drift).values()) < 20
+
+
 def test_rejected_events_and_updates_carry_their_first_reason(spark, tmp_path):
     events = [event(1, "a", kind="Sale", when=None), *[event(2, "a", when=None, amount=-1)] * 2]
     events += [event(3, "a", customer=None, amount=-1), event(4, "a", customer=None), event(5, "a")]
