@@ -9,7 +9,7 @@ and a segment whose anchor occurs nowhere else has no neighbour to find and need
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from sys import maxsize
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from stallbook.llm.batches import (
     flat_bytes,
     keyed_batch,
     ranges,
+    run_bounds,
     sliding_min,
     small_batches,
     whole_groups,
@@ -39,6 +40,7 @@ from stallbook.llm.suffix_sort import common_prefixes, suffix_array
 from stallbook.operators.frames import fan_out
 
 _SEGMENTS = f"{KEY_COLUMNS}, anchor bigint, start int, windows int, recurs boolean"
+_RUNS = f"{KEY_COLUMNS}, anchor bigint, start int, windows int, repeated boolean"
 _RANGES = f"{KEY_COLUMNS}, start int, end int"
 _LONGEST_SEGMENT = 512
 # However few windows a segment has, its row and bytes cost as much as this many would.
@@ -55,19 +57,19 @@ def remove_repeats(docs: DataFrame, length: int = 200, crowd: int = 1 << 16) ->
     Repeats may overlap or lie in one document, but never reach across documents. Repeated rows
     are repeats of each other whatever their ids; null, empty and short texts lose nothing.
 
-    ``crowd`` is the most windows of one anchor that are sorted together. It bounds a task's
+    ``crowd`` is about the most windows of one anchor that are sorted together. It bounds a task's
     memory and doesn't affect the result.
     """
     if length < 1 or crowd < 2:
         raise ValueError("The length must be at least 1, and the crowd at least 2.")
-    repeats = _repeated_ranges(keyed_texts(docs), length, max(1, length // 4), crowd)
+    texts = keyed_texts(docs)
+    cut = partial(_segments, length=length, anchor_length=max(1, length // 4))
+    repeats = _repeated_ranges(texts.mapInArrow(cut, _SEGMENTS), texts, length, crowd)
     return cut_spans(docs, settle(merged_spans(repeats)))
 
 
-def _repeated_ranges(texts: DataFrame, length: int, anchor_length: int, crowd: int) -> DataFrame:
-    """Rows of a text's key and a byte range in it that consists of repeated windows."""
-    cut = partial(_segments, length=length, anchor_length=anchor_length)
-    segments = texts.mapInArrow(cut, _SEGMENTS)
+def _repeated_ranges(segments: DataFrame, texts: DataFrame, length: int, crowd: int) -> DataFrame:
+    """Rows of a text's key and a byte range in it whose windows are repeated among ``segments``."""
     many_rows = F.count("*") > max(crowd // _WINDOWS_PER_ROW, 2)
     shared, found = settle_measured(
         segments.groupBy("anchor")
@@ -85,8 +87,7 @@ def _repeated_ranges(texts: DataFrame, length: int, anchor_length: int, crowd: i
     repeats = sortable.mapInArrow(partial(_sort_suffixes, length=length), _RANGES)
     if not found["crowded"]:
         return repeats
-    limit = crowd if anchor_length < length else maxsize
-    return repeats.unionByName(_split_crowds(pieces.where("crowded"), length, limit))
+    return repeats.unionByName(_split_crowds(pieces.where("crowded"), length, crowd))
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -100,30 +101,49 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, length: int) -> DataFrame
 
 
 def _split_crowds(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
-    """Search the segments of crowded anchors as a small corpus of their own.
+    """Search the distinct segments of crowded anchors as a small corpus of their own.
 
-    Two copies stand for any number of equal segments, and whole windows as anchors part the
-    unequal ones. A crowd that forms even then holds copies of one window, and so few are left of
-    those in a second turn that they are sorted as they are.
-
-    A segment that has a copy is repeated from end to end. So only the spans of the single ones are
-    carried back to their texts, and a group of copies costs none, however large it is.
+    A segment that has a copy is repeated from end to end, so only the spans of the single ones are
+    carried back to their texts. The others are told by not being in a single one's place; a lookup
+    by their bytes would send a whole group of copies to one task.
     """
     digest = F.struct(F.xxhash64("text").alias("doc_id"), F.xxhash64(F.lit(1), "text").alias("key"))
-    owner = F.min(F.struct(*KEY, F.col("start").alias("offset"))).alias("owner")
-    copies = F.least(F.count("*"), F.lit(2)).cast("int").alias("copies")
-    counted = settle(pieces.groupBy("text").agg(copies, owner).withColumn("digest", digest))
-    repeated = F.explode(F.array_repeat("text", F.col("copies")))
-    variants = counted.select("digest.*", repeated).toDF(*KEY, "text")
-    inside = merged_spans(_repeated_ranges(settle(variants), length, length, crowd))
+    owner = F.min(F.struct(*KEY, "start")).alias("owner")
+    content = ("anchor", "windows", "text")
+    counted = pieces.groupBy(*content).agg((F.count("*") == 1).alias("single"), owner)
+    counted, most = settle_measured(counted.withColumn("digest", digest), windows=F.max("windows"))
+    singles = counted.where("single")
+    copies = join_by_key(pieces, singles.select("owner.*"), "left_anti", [*KEY, "start"])
+    # Distinct segments of one window each have no window in common.
+    if most["windows"] == 1:
+        return _covered(copies, length)
+
+    variants = counted.select("digest.*", *content).toDF(*KEY, *content)
+    inside = merged_spans(_repeats_by_blocks(variants, length, crowd))
     inside = settle(inside.select(F.struct(*KEY).alias("digest"), "spans"))
-
-    found = counted.where("copies = 1").join(inside, "digest").select("owner.*", F.inline("spans"))
+    owners = singles.select("digest", "owner.*").withColumnRenamed("start", "offset")
+    found = owners.join(inside, "digest").select(*KEY, "offset", F.inline("spans"))
     moved = [(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")]
-    end = (F.col("start") + F.length("text")).alias("end")
-    whole = pieces.select(*KEY, "start", end, digest.alias("digest"))
-    whole = whole.join(counted.where("copies > 1").select("digest"), "digest").drop("digest")
-    return found.select(*KEY, *moved).unionByName(whole)
+    return found.select(*KEY, *moved).unionByName(_covered(copies, length))
+
+
+def _repeats_by_blocks(variants: DataFrame, length: int, crowd: int) -> DataFrame:
+    """The repeated ranges of segments that are too many to be sorted together.
+
+    They are sorted in blocks, where a common window meets its copies. Of each distinct window, a
+    block sends only one on to be compared with those of the other blocks.
+    """
+    thin_out = partial(_thin_out, length=length, crowd=crowd)
+    runs = settle(variants.orderBy("anchor", *KEY).mapInArrow(thin_out, _RUNS))
+    leaders = runs.where(F.col("anchor").isNotNull()).withColumn("recurs", F.lit(False))
+    across = _repeated_ranges(leaders, variants.select(*KEY, "text"), length, crowd)
+    return across.unionByName(_covered(runs.where("repeated"), length))
+
+
+def _covered(runs: DataFrame, length: int) -> DataFrame:
+    """The byte range of each run of ``windows``."""
+    end = F.col("start") + F.col("windows") + (length - 1)
+    return runs.select(*KEY, "start", end.alias("end"))
 
 
 def _segments(
@@ -187,3 +207,42 @@ def _sort_suffixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
         shift = block["start"].to_numpy()[rows] - offsets[rows]
         start, end = (first + shift).astype(np.int32), (last + shift + length).astype(np.int32)
         yield keyed_batch(block, rows, start=start, end=end)
+
+
+def _thin_out(
+    batches: Iterable[pa.RecordBatch], length: int, crowd: int
+) -> Iterator[pa.RecordBatch]:
+    """Sort each block of segments, and list its windows as ``repeated`` in the block or not.
+
+    One of each distinct window leads: it is a run of its own, with all its bytes as the ``anchor``.
+    Those that follow it in the suffix array are joined into runs, which have no anchor.
+    """
+    for block in _blocks(batches, crowd):
+        data, offsets = flat_bytes(block["text"])
+        windows = ranges(offsets[:-1], block["windows"].to_numpy())
+        order = suffix_array(data, windows, length)
+        equal = common_prefixes(data, order, length) == length
+        followed, follows = np.zeros((2, len(data)), bool)
+        followed[order[:-1][equal]] = follows[order[1:][equal]] = True
+
+        leaders = windows[~follows[windows]]
+        firsts, stops = run_bounds(follows, offsets)
+        firsts, stops = np.r_[leaders, firsts], np.r_[leaders + 1, stops]
+        rows = np.searchsorted(offsets, firsts, side="right") - 1
+        yield keyed_batch(
+            block,
+            rows,
+            anchor=pa.array(digests(data, firsts, firsts + length), mask=follows[firsts]),
+            start=(firsts - offsets[rows]).astype(np.int32),
+            windows=(stops - firsts).astype(np.int32),
+            repeated=(followed | follows)[firsts],
+        )
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], crowd: int) -> Iterator[pa.RecordBatch]:
+    """The same segments, in batches that cost about as much as ``crowd`` windows."""
+    for batch in batches:
+        costs = np.maximum(batch["windows"].to_numpy(), _WINDOWS_PER_ROW)
+        bounds = np.flatnonzero(np.diff(np.cumsum(costs) // crowd, prepend=-1, append=-1))
+        for first, stop in pairwise(bounds.tolist()):
+            yield batch[first:stop]

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stallbook.llm import queries, queries_sql, suffix_dedup
+from stallbook.llm.documents import settle
 from stallbook.llm.spans import merged_spans
 from stallbook.llm.suffix_dedup import remove_repeats
 from stallbook.llm.suffix_sort import common_prefixes, suffix_array
@@ -123,6 +124,28 @@ def test_spans_are_not_listed_for_each_copy_of_a_crowded_segment(spark, monkeypa
     assert 0 < sum(made for _, made in plan_counts(merged[-1], "Generate", "numOutputRows")) < 10
 
 
+def test_a_common_passage_is_not_joined_window_by_window(spark, as_on_a_cluster, monkeypatch):
+    def counting(step):
+        joined.extend(made for _, made in plan_counts(step, "SortMergeJoin", "numOutputRows"))
+        return settle(step)
+
+    monkeypatch.setattr(suffix_dedup, "settle", counting)
+    joined, passage = [], prose("passage")[:260]
+    rows = [(n, f"{prose(n, 8)} {n}{passage}{n} {prose(-n, 8)}") for n in range(400)]
+    assert removals(spark, rows, crowd=1 << 13) == Counter(by_counting_windows(rows, 200))
+    assert len(rows) <= max(joined) < 6 * len(rows)
+
+
+@pytest.mark.parametrize("crowd", [2, 500])
+def test_windows_of_a_crowd_meet_across_blocks_whatever_their_ids(spark, crowd):
+    draw, passage = random.Random(crowd), prose("passage")[:30]
+    sides = ["".join(draw.choices("ab", k=12)) for _ in range(240)]
+    texts = [before + passage + after for before, after in zip(sides[::2], sides[1::2])]
+    rows = [(n % 5 or None, text) for n, text in enumerate(texts)]
+    rows += rows[:10]
+    assert removals(spark, rows, length=40, crowd=crowd) == Counter(by_counting_windows(rows, 40))
+
+
 def test_the_query_matches_its_sql(spark, small_tables):
     columns, rows = sql_on_documents(small_tables, queries_sql.EXACT_REPEATS)
     result = queries.exact_repeats(spark, small_tables)
