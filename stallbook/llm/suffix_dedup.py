@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.batches import (
@@ -22,7 +22,6 @@ from stallbook.llm.batches import (
     flat_bytes,
     keyed_batch,
     ranges,
-    run_bounds,
     sliding_min,
     small_batches,
     whole_groups,
@@ -37,10 +36,13 @@ from stallbook.llm.documents import (
 )
 from stallbook.llm.spans import cut_spans, merged_spans
 from stallbook.llm.suffix_sort import common_prefixes, suffix_array
-from stallbook.operators.frames import fan_out
+from stallbook.operators.frames import fan_out, union_all
 
 _SEGMENTS = f"{KEY_COLUMNS}, anchor bigint, start int, windows int, recurs boolean"
-_RUNS = f"{KEY_COLUMNS}, anchor bigint, start int, windows int, repeated boolean"
+_RUNS = (
+    f"{KEY_COLUMNS}, anchor bigint, start int, windows int, repeated boolean, "
+    "pivot int, text binary"
+)
 _RANGES = f"{KEY_COLUMNS}, start int, end int"
 _LONGEST_SEGMENT = 512
 # However few windows a segment has, its row and bytes cost as much as this many would.
@@ -63,11 +65,15 @@ def remove_repeats(docs: DataFrame, length: int = 200, crowd: int = 1 << 16) ->
     if length < 1 or crowd < 2:
         raise ValueError("The length must be at least 1, and the crowd at least 2.")
     texts = keyed_texts(docs)
-    cut = partial(_segments, length=length, anchor_length=max(1, length // 4))
+    cut = partial(_segments, length=length, anchor_length=_anchor_length(length))
     repeats = _repeated_ranges(texts.mapInArrow(cut, _SEGMENTS), texts, length, crowd)
     return cut_spans(docs, settle(merged_spans(repeats)))
 
 
+def _anchor_length(length: int) -> int:
+    return max(1, length // 4)
+
+
 def _repeated_ranges(segments: DataFrame, texts: DataFrame, length: int, crowd: int) -> DataFrame:
     """Rows of a text's key and a byte range in it whose windows are repeated among ``segments``."""
     many_rows = F.count("*") > max(crowd // _WINDOWS_PER_ROW, 2)
@@ -130,14 +136,46 @@ def _split_crowds(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
 def _repeats_by_blocks(variants: DataFrame, length: int, crowd: int) -> DataFrame:
     """The repeated ranges of segments that are too many to be sorted together.
 
-    They are sorted in blocks, where a common window meets its copies. Of each distinct window, a
-    block sends only one on to be compared with those of the other blocks.
+    They are ordered across tasks and suffix-sorted in blocks, three times: by their anchor alone,
+    by the bytes after its place, and by those before it. A block decides the windows whose copies
+    can't lie outside it, and sends on one of each other window, in runs. What is left is common on
+    both sides of its anchor or lay at a block's edge, and is compared window by window.
     """
-    thin_out = partial(_thin_out, length=length, crowd=crowd)
-    runs = settle(variants.orderBy("anchor", *KEY).mapInArrow(thin_out, _RUNS))
-    leaders = runs.where(F.col("anchor").isNotNull()).withColumn("recurs", F.lit(False))
-    across = _repeated_ranges(leaders, variants.select(*KEY, "text"), length, crowd)
-    return across.unionByName(_covered(runs.where("repeated"), length))
+    runs = variants.withColumns({"start": F.lit(0), "repeated": F.lit(False)})
+    decided = []
+    for side, context in _contexts(length).items():
+        ordered = runs.withColumn("context", context).orderBy("anchor", "context", *KEY, "start")
+        thin_out = partial(_thin_out, length=length, crowd=crowd, side=side)
+        thinned = settle(ordered.drop("context").mapInArrow(thin_out, _RUNS))
+        decided.append(thinned.where(F.col("text").isNull()))
+        runs = thinned.where(F.col("text").isNotNull())
+    rest = _single_windows(runs, length)
+    across = _repeated_ranges(rest, variants.select(*KEY, "text"), length, crowd)
+    return across.unionByName(_covered(union_all([*decided, rest]).where("repeated"), length))
+
+
+def _contexts(length: int) -> dict[str, Column]:
+    """For each side of a run's ``pivot``, a sort key of the bytes there, the nearest first."""
+    pivot = F.col("pivot")
+    return {
+        "neither": F.lit(""),
+        "after": F.substring("text", pivot + 1, length),
+        # Spark reverses characters, not bytes.
+        "before": F.reverse(F.hex(F.substring("text", 1, pivot))),
+    }
+
+
+def _single_windows(runs: DataFrame, length: int) -> DataFrame:
+    """Each window of ``runs`` as a segment of its own, with all its bytes as the ``anchor``."""
+    step = F.col("step")
+    return runs.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("windows") - 1))).select(
+        *KEY,
+        F.xxhash64(F.substring("text", step + 1, length)).alias("anchor"),
+        (F.col("start") + step).alias("start"),
+        F.lit(1).alias("windows"),
+        F.lit(False).alias("recurs"),
+        "repeated",
+    )
 
 
 def _covered(runs: DataFrame, length: int) -> DataFrame:
@@ -210,35 +248,76 @@ def _sort_suffixes(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
 
 
 def _thin_out(
-    batches: Iterable[pa.RecordBatch], length: int, crowd: int
+    batches: Iterable[pa.RecordBatch], length: int, crowd: int, side: str
 ) -> Iterator[pa.RecordBatch]:
-    """Sort each block of segments, and list its windows as ``repeated`` in the block or not.
+    """Sort each block of runs, which must ascend by their anchor and their context on ``side``.
 
-    One of each distinct window leads: it is a run of its own, with all its bytes as the ``anchor``.
-    Those that follow it in the suffix array are joined into runs, which have no anchor.
+    Of equal windows that may have a copy in another block, the first goes on, in a run with its
+    ``text`` and one ``pivot``. The other ``repeated`` windows form runs without text. No window is
+    in two runs, so their ranges never nest.
     """
     for block in _blocks(batches, crowd):
         data, offsets = flat_bytes(block["text"])
-        windows = ranges(offsets[:-1], block["windows"].to_numpy())
+        counts = block["windows"].to_numpy()
+        windows, rows = ranges(offsets[:-1], counts), np.repeat(np.arange(len(block)), counts)
         order = suffix_array(data, windows, length)
         equal = common_prefixes(data, order, length) == length
-        followed, follows = np.zeros((2, len(data)), bool)
-        followed[order[:-1][equal]] = follows[order[1:][equal]] = True
+        copied, leads = np.zeros((2, len(data)), bool)
+        copied[order[:-1][equal]] = copied[order[1:][equal]] = True
+        leads[np.minimum.reduceat(order, np.flatnonzero(np.r_[True, ~equal]))] = True
 
-        leaders = windows[~follows[windows]]
-        firsts, stops = run_bounds(follows, offsets)
-        firsts, stops = np.r_[leaders, firsts], np.r_[leaders + 1, stops]
-        rows = np.searchsorted(offsets, firsts, side="right") - 1
+        pivots = _pivots(data, windows, length)
+        repeated = copied[windows] | block["repeated"].to_numpy(zero_copy_only=False)[rows]
+        held = {"neither": 0, "after": windows + length - pivots, "before": pivots - windows}[side]
+        shared = _shared_with_edges(block, data, pivots[np.cumsum(counts) - 1], length, side)
+        goes_on = leads[windows] & (held <= shared[rows])
+
+        labels = np.stack([rows, repeated, np.where(goes_on, pivots, -1)])
+        firsts = np.flatnonzero(np.r_[True, (labels[:, 1:] != labels[:, :-1]).any(axis=0)])
+        listed = (goes_on | repeated)[firsts]
+        firsts, sizes = firsts[listed], np.diff(firsts, append=len(windows))[listed]
+        owners, starts = rows[firsts], windows[firsts]
+        texts = [data[a:b].tobytes() for a, b in zip(starts, starts + sizes + length - 1)]
         yield keyed_batch(
             block,
-            rows,
-            anchor=pa.array(digests(data, firsts, firsts + length), mask=follows[firsts]),
-            start=(firsts - offsets[rows]).astype(np.int32),
-            windows=(stops - firsts).astype(np.int32),
-            repeated=(followed | follows)[firsts],
+            owners,
+            anchor=block["anchor"].take(owners),
+            start=(block["start"].to_numpy()[owners] + starts - offsets[owners]).astype(np.int32),
+            windows=sizes.astype(np.int32),
+            repeated=repeated[firsts],
+            pivot=(pivots[firsts] - starts).astype(np.int32),
+            text=pa.array(texts, pa.binary(), mask=~goes_on[firsts]),
         )
 
 
+def _pivots(data: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
+    """The first or the last place of each window's anchor, whichever lies deeper in the window.
+
+    Equal windows have theirs at the same offset. Where periodic text begins or ends, the deeper
+    place stays the same from one window to the next, so those windows still form long runs.
+    """
+    hashes = _rolling_hashes(data, _anchor_length(length)).astype(np.uint64) << 32
+    places, width = np.arange(len(hashes), dtype=np.uint32), length - _anchor_length(length) + 1
+    first = sliding_min(hashes | places, width)[windows].astype(np.uint32)
+    last = ~sliding_min(hashes | ~places, width)[windows].astype(np.uint32)
+    return np.where(first - windows >= windows + width - 1 - last, first, last).astype(np.int64)
+
+
+def _shared_with_edges(
+    block: pa.RecordBatch, data: np.ndarray, pivots: np.ndarray, length: int, side: str
+) -> np.ndarray:
+    """At most how many bytes of context each run shares with the block's first or last one.
+
+    As the runs are in order, none outside the block shares more. It is -1 if the anchors differ.
+    Bytes that are read beyond a run's text can only raise the bound.
+    """
+    steps = -1 - np.arange(length) if side == "before" else np.arange(length)
+    contexts = data.take(pivots[:, None] + steps, mode="clip")
+    keys = np.column_stack([block["anchor"].to_numpy(), contexts])
+    agree = np.logical_and.accumulate(keys == keys[[0, -1], None], axis=2)
+    return agree.sum(axis=2).max(axis=0) - 1
+
+
 def _blocks(batches: Iterable[pa.RecordBatch], crowd: int) -> Iterator[pa.RecordBatch]:
     """The same segments, in batches that cost about as much as ``crowd`` windows."""
     for batch in batches:

@@ -146,6 +146,43 @@ def test_windows_of_a_crowd_meet_across_blocks_whatever_their_ids(spark, crowd):
     assert removals(spark, rows, length=40, crowd=crowd) == Counter(by_counting_windows(rows, 40))
 
 
+def near_copy(n):
+    words = prose("original", 70).split()
+    at = random.Random(n).randrange(len(words))
+    return " ".join([*words[:at], f"{n}", *words[at:]])
+
+
+def around_a_passage(n):
+    return f"{prose(n, 25)} {prose('passage')[:260]} {prose(-n, 25)}"
+
+
+def around_periodic_text(n):
+    return f"{prose(n, 25)} {'ka ri to mu ' * 30} {prose(-n, 25)}"
+
+
+@pytest.mark.parametrize("text", [near_copy, around_a_passage, around_periodic_text])
+def test_unique_windows_of_a_crowd_do_not_cost_a_row_each(spark, monkeypatch, text):
+    def counting(step):
+        made.extend(plan_counts(step, "MapInArrow", "pythonNumRowsReceived"))
+        made.extend(plan_counts(step.select("*"), "Generate", "numOutputRows"))
+        return settle(step)
+
+    monkeypatch.setattr(suffix_dedup, "settle", counting)
+    made, rows = [], [(n, text(n)) for n in range(400)]
+    assert removals(spark, rows, crowd=1 << 13) == Counter(by_counting_windows(rows, 200))
+    assert any("repeated" in columns for columns, _ in made)
+    assert max(count for _, count in made) < 15 * len(rows)
+
+
+@pytest.mark.parametrize("crowd", [200, 2000])
+def test_windows_that_are_common_on_both_sides_meet_their_one_copy(spark, as_on_a_cluster, crowd):
+    draw, passage = random.Random(crowd), prose("passage")[:24]
+    # Made up for the test, with zero bytes and characters that a window cuts in two.
+    sides = ["".join(draw.choices("a\0é漢", k=10)) for _ in range(25)]
+    rows = [(n, draw.choice(sides) + passage + draw.choice(sides)) for n in range(600)]
+    assert removals(spark, rows, length=40, crowd=crowd) == Counter(by_counting_windows(rows, 40))
+
+
 def test_the_query_matches_its_sql(spark, small_tables):
     columns, rows = sql_on_documents(small_tables, queries_sql.EXACT_REPEATS)
     result = queries.exact_repeats(spark, small_tables)
